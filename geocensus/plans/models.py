@@ -1,0 +1,212 @@
+"""Models learned from the tables: a name matcher, population estimates, segments and trends."""
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geocensus.functions.counts import if_positive_finite
+from geocensus.functions.geometry import bounds
+from geocensus.levels import WARD
+from geocensus.operators import clustering, learning
+from geocensus.operators.cleaning import normalize_labels
+from geocensus.operators.grouping import join_alike
+from geocensus.operators.pivots import ROW
+from geocensus.plans.atlas import atlas
+from geocensus.plans.boundaries import national_units
+from geocensus.plans.census import SIZE_GROUPS, households_by_size
+from geocensus.session import side_by_side
+from geocensus.sources.tables import SURVEY_YEARS, Inputs, Tables
+from geocensus.storage import OutputFolder, materialize
+
+N_SEGMENTS = 4
+PROJECTION_YEAR = 2025
+
+
+def _likeness(name: str) -> str:
+    """SQL for how alike a name is on both sides, in steps of 0.1 so that pairs fall into few patterns."""
+    edits = f"levenshtein({name}, unit.{name}) / greatest(length({name}), length(unit.{name}), 1)"
+    return f"coalesce(round(1 - {edits}, 1), 0)"
+
+
+def _same(expression: str) -> str:
+    return f"coalesce({expression.format('')} = {expression.format('unit.')}, false)"
+
+
+PAIR_FEATURES = {
+    "ward_likeness": _likeness("ward_en"),
+    "accented_likeness": _likeness("ward"),
+    "district_likeness": _likeness("dist_en"),
+    "city_likeness": _likeness("city_en"),
+    "same_key": _same("{}ward_en"),
+    "same_title": _same("{}ward_title_en"),
+    "same_number": _same("nullif(regexp_extract({}ward_en, '[1-9][0-9]*', 0), '')"),
+    "map_is_numbered": "coalesce(unit.ward_en RLIKE '[0-9]', false)",
+    "name_missing": "ward_en IS NULL OR unit.ward_en IS NULL",
+}
+
+# The groups of peers whose counts inform a ward's estimate.
+_PEER_GROUPS = {
+    "by_titles": ["dist_title_en", "ward_title_en"],
+    "by_city": ["city"],
+    "by_district": ["dist_id"],
+    "by_district_and_title": ["dist_id", "ward_title_en"],
+    "by_vicinity": ["vicinity"],
+}
+_VICINITY_DEGREES = 0.05
+# A group's mean is drawn toward the overall one as if it had this many average members more.
+_SHRINKAGE = 1.0
+_MAX_LOG_PERSONS = 40
+
+
+def pair_features(pairs: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the `PAIR_FEATURES` to pairs of census labels (`city`, `district`, `ward`) and a map ward `gid_3`."""
+    wards = national_units(inputs, WARD).selectExpr("ward_id AS gid_3", f"struct({', '.join(WARD.match_columns)}) AS unit")
+    compared = normalize_labels(pairs, WARD, inputs.rules).join(wards, "gid_3", "left")
+    return compared.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in PAIR_FEATURES.items())).drop("unit")
+
+
+def score_pairs(pairs: DataFrame, inputs: Inputs, model_path: str) -> DataFrame:
+    """Add `score` and `predicted` to new pairs, with the model that `learned_matcher` saved."""
+    model = LogisticRegressionModel.load(model_path)
+    return _with_score(pair_features(pairs, inputs), learning.linear_score(model, PAIR_FEATURES))
+
+
+def _with_score(pairs: DataFrame, log_odds: str) -> DataFrame:
+    return pairs.selectExpr("*", f"round(1 / (1 + exp(-({log_odds}))), 6) AS score").selectExpr("*", "score >= 0.5 AS predicted")
+
+
+def learned_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score how likely each pair of a census label and a map ward is one place, learning from the verdicts.
+
+    Each pair is scored by a logistic regression trained on the other folds; recurrences of a pair
+    share its fold. One more model, trained on all verdicts, is saved for `score_pairs`.
+    """
+    tables = Tables(spark, data_dir)
+    compared = learning.with_fold(pair_features(tables.read("reviewed_pairs"), tables), *WARD.keys, "gid_3")
+    pairs = materialize(compared.select("pair_id", "same_place", "fold", *PAIR_FEATURES))
+    # One certain match and one certain miss, in no fold, keep a model defined however few verdicts there are.
+    anchors = spark.range(2).selectExpr("-1 AS fold", "double(id) AS label", *("double(id)" for _ in PAIR_FEATURES), "1L")
+    # Training reads the counts of the few possible feature patterns, in a fixed order.
+    verdicts = pairs.where("same_place IS NOT NULL").groupBy("fold", F.expr("double(same_place) AS label"), *PAIR_FEATURES).count()
+    patterns = materialize(verdicts.union(anchors).repartition(1).sortWithinPartitions(*verdicts.columns))
+
+    def train(rows: DataFrame) -> LogisticRegressionModel:
+        examples = rows.select("label", "count", learning.feature_vector(PAIR_FEATURES))
+        return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+
+    def log_odds_without(fold: int) -> str:
+        return learning.linear_score(train(patterns.where(f"fold != {fold}")), PAIR_FEATURES)
+
+    model_path = OutputFolder.for_input(spark, data_dir, out_dir, "learned_matcher").claim("matcher_model").path
+    log_odds, _ = side_by_side(
+        spark,
+        [
+            lambda: learning.out_of_fold(pairs, log_odds_without),
+            lambda: train(patterns).write().overwrite().save(model_path),
+        ],
+    )
+    return _with_score(pairs, log_odds).select("pair_id", "same_place", "score", "predicted")
+
+
+def estimate_totals(wards: DataFrame) -> DataFrame:
+    """Give `ward_id`, `total` and `estimate` for atlas wards with their bounding `box`.
+
+    A ridge regression of log population on log area and on how populous and how large the ward's
+    peers are. Neither the model for a fold nor any of its features sees that fold's counts.
+    """
+    vicinity = f"struct(floor(box.min_x / {_VICINITY_DEGREES}D) AS x, floor(box.min_y / {_VICINITY_DEGREES}D) AS y)"
+    described = materialize(
+        learning.with_fold(wards, "ward_id").selectExpr(
+            "ward_id",
+            "total",
+            "fold",
+            "city",
+            "dist_id",
+            *WARD.title_keys,
+            f"{vicinity} AS vicinity",
+            "log1p(total) AS label",
+            "ln(area_sqm) AS log_area",
+        )
+    )
+    values = ["label", "log_area"]
+    informed = described.withColumn("everyone", learning.fold_sums(described, [], values, "sums").scalar())
+    for name, keys in _PEER_GROUPS.items():
+        informed = join_alike(informed, learning.fold_sums(described, keys, values, name), keys, "left")
+    informed = materialize(informed)
+
+    def log_estimate_without(fold: int) -> str:
+        def summed(group: str, field: str) -> str:
+            return learning.from_other_folds(group, field, fold)
+
+        usual = {value: f"({summed('everyone', value)} / greatest({summed('everyone', 'n')}, 1))" for value in values}
+        features = [f"coalesce(log_area - {usual['log_area']}, 0)", "log_area IS NULL"] + [
+            f"({summed(group, value)} - {summed(group, 'n')} * {usual[value]}) / ({summed(group, 'n')} + {_SHRINKAGE}D)"
+            for group in _PEER_GROUPS
+            for value in values
+        ]
+        examples = informed.where(f"fold != {fold} AND label IS NOT NULL").select("label", learning.feature_vector(features))
+        if examples.isEmpty():
+            return "0D"
+        return learning.linear_score(LinearRegression(regParam=1e-3, solver="normal").fit(examples), features)
+
+    log_estimate = learning.out_of_fold(informed, log_estimate_without)
+    return informed.selectExpr(
+        "ward_id", "total", f"round(expm1(least(greatest({log_estimate}, 0D), {_MAX_LOG_PERSONS}D)), 2) AS estimate"
+    )
+
+
+def estimate_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate every ward's population from its area, titles and peers, never from its own counts.
+
+    This fills the wards that no census row reached and gives the others a value to check against.
+    """
+    return estimate_totals(atlas(Tables(spark, data_dir), box=bounds))
+
+
+def household_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group wards into four segments by their mix of household sizes, and write the segments' centres.
+
+    Segments are numbered from the one with the fewest large households.
+    """
+    shares = [f"{name}_share" for name in SIZE_GROUPS]
+    mixes = materialize(
+        households_by_size(Tables(spark, data_dir))
+        .where(f"households > 0 AND least({', '.join(SIZE_GROUPS)}) >= 0")
+        .selectExpr(*ROW, "households", *(f"{name} / households AS {name}_share" for name in SIZE_GROUPS))
+    )
+    seeds, centres = clustering.k_means(mixes, shares, N_SEGMENTS, tolerance=0.002)
+    ranked = sorted(range(len(centres)), key=lambda cluster: centres[cluster][::-1].tolist())
+    table = spark.createDataFrame(
+        [(segment, *centres[cluster].tolist()) for segment, cluster in enumerate(ranked, start=1)],
+        ", ".join(["segment int", *(f"{name} double" for name in shares)]),
+    )
+    outputs = OutputFolder.for_input(spark, data_dir, out_dir, "household_segments")
+    outputs.write_table(table.repartition(1), "household_segment_centres")
+    if not ranked:
+        return mixes.selectExpr(*ROW, "households", "int(NULL) AS segment", "double(NULL) AS distance")
+    distances = ", ".join(clustering.distance_to(shares, centre) for centre in centres)
+    segments = ", ".join(str(ranked.index(cluster) + 1) for cluster in range(len(centres)))
+    return clustering.with_nearest_centre(mixes, shares, seeds).selectExpr(
+        *ROW, "households", f"array({segments})[cluster] AS segment", f"array({distances})[cluster] AS distance"
+    )
+
+
+def growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit steady exponential growth to each surveyed district's yearly figures, and carry it on to 2025."""
+    figures = {year: f"pop_{year}" for year in SURVEY_YEARS}
+    points = [
+        F.struct(F.lit(year - PROJECTION_YEAR).alias("year"), F.ln(if_positive_finite(name)).alias("log_persons"))
+        for year, name in figures.items()
+    ]
+    return (
+        Tables(spark, data_dir)
+        .read("survey_districts", "fid", "dist_name", *figures.values())
+        .select("fid", "dist_name", F.inline(F.array(*points)))
+        .groupBy("fid", "dist_name")
+        .agg(
+            F.expr("int(count(log_persons)) AS n_years"),
+            F.expr("exp(regr_slope(log_persons, year)) AS yearly_factor"),
+            F.expr(f"exp(regr_intercept(log_persons, year)) AS pop_{PROJECTION_YEAR}"),
+        )
+    )
