@@ -49,7 +49,7 @@ def link_to_boundaries(rows: DataFrame, units: DataFrame, level: Level, counts:
     labels = [*level.names, *(TITLE_OF[name] for name in level.names)]
     distinct_rows = with_plain_keys(rows.select(*labels, *counts).distinct(), level.spelling)
     linked = linkage.all_matches(distinct_rows, units, level, [*labels, *counts], ["area_sqm"])
-    return linked.select(level.id, *labels, "area_sqm", *counts)
+    return linked.select(level.id, *labels, "area_sqm", *counts).distinct()
 
 
 def population_table(named: DataFrame, wards: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def publish_release(inputs: Inputs, outputs: OutputFolder, input_version: str) -
         return materialize(output.read(outputs).withColumn("area_sqm", area_sqm("geometry")).drop("geometry"))
 
     def written_records(output: CensusOutput) -> DataFrame:
-        path, rows = outputs.claim(output.name).path, output.rows(inputs, written[output.boundaries.name])
+        path = outputs.claim(output.name).path
+        rows = output.rows(inputs, written[output.boundaries.name].distinct())
         run.write_once(output.name, lambda: write_csv(rows, path, mode="overwrite"))
         return read_csv(inputs.spark, path, rows.schema)
 
