@@ -35,16 +35,20 @@ def clean_district_names(features: DataFrame, rules: NameRules) -> DataFrame:
     return with_plain_keys(renamed, ["city", "district", "dist_title"])
 
 
-def clean_ward_names(features: DataFrame, rules: NameRules) -> DataFrame:
-    """Turn gid_3, gid_2, name_3 and type_3 into a ward's ids, name, title and plain keys."""
+def clean_ward_names(features: DataFrame, districts: DataFrame, rules: NameRules) -> DataFrame:
+    """Turn gid_3, name_3 and type_3 into a ward's id, name, title and plain keys.
+
+    Each ward gets the columns of its gid_2 among the cleaned `districts`, and is dropped without one.
+    """
+    with_parents = features.withColumnRenamed("gid_2", "dist_id").join(districts, "dist_id")
     corrected = names.replace_values(bare_map_name("name_3", rules), rules.pairs("ward_name"))
-    cleaned = features.withColumns(
+    cleaned = with_parents.withColumns(
         {
             "ward": names.override_by_id(corrected, "gid_3", rules.pairs("ward_id")),
             "ward_title": names.canonical_title("type_3", rules.pairs("title")),
         }
     )
-    renamed = cleaned.withColumnsRenamed({"gid_3": "ward_id", "gid_2": "dist_id"}).drop("name_3", "type_3")
+    renamed = cleaned.withColumnRenamed("gid_3", "ward_id").drop("name_3", "type_3")
     return with_plain_keys(renamed, ["ward", "ward_title"])
 
 

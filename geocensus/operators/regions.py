@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocensus.operators.grouping import join_alike
+
 
 def split_region(units: DataFrame, city: str) -> tuple[DataFrame, DataFrame]:
     """The units of `city`, and all others, those without a city included."""
@@ -20,4 +22,4 @@ def replace_region(units: DataFrame, refined: DataFrame, city: str, keys: Sequen
     """
     region, rest = split_region(units, city)
     replaced = [name for name in refined.columns if name not in keys]
-    return rest.unionByName(region.drop(*replaced).join(refined, list(keys)))
+    return rest.unionByName(join_alike(region.drop(*replaced), refined.dropna(subset=list(keys)), keys))

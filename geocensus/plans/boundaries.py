@@ -44,8 +44,8 @@ def national_units(inputs: Inputs, level: Level, *, drop_copies: bool = False, *
         units = cleaning.clean_district_names(features.distinct() if drop_copies else features, inputs.rules)
     else:
         features = _read(inputs, "national_wards", ["gid_3", "gid_2", "name_3", "type_3"], shape)
-        wards = cleaning.clean_ward_names(features.distinct() if drop_copies else features, inputs.rules)
-        units = wards.join(national_units(inputs, DISTRICT, drop_copies=drop_copies), "dist_id")
+        districts = national_units(inputs, DISTRICT, drop_copies=drop_copies)
+        units = cleaning.clean_ward_names(features.distinct() if drop_copies else features, districts, inputs.rules)
     return units.select(*level.boundary_columns, *shape)
 
 

@@ -1,5 +1,6 @@
 """GeoJSON FeatureCollections of polygons, parsed and printed by Spark's own JSON functions."""
 
+import struct
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -103,14 +104,17 @@ def write_geojson(
 def _collections(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Wrap runs of printed features that share a folder into collections of about `max_bytes`."""
 
-    def collection(folder: str | None, texts: list[bytes]) -> pa.RecordBatch:
-        text = b'{"type":"FeatureCollection","features":[\n' + b",\n".join(texts) + b"\n]}"
-        return pa.record_batch({"folder": pa.array([folder], pa.string()), "text": pa.array([text], pa.string())})
+    def collection(folder: str | None, texts: list[pa.Buffer]) -> pa.RecordBatch:
+        # Working on Arrow's own buffers, the text is copied only once.
+        separated = [piece for text in texts for piece in (b",\n", text)][1:]
+        content = pa.py_buffer(b"".join([b'{"type":"FeatureCollection","features":[\n', *separated, b"\n]}"]))
+        text = pa.StringArray.from_buffers(1, pa.py_buffer(struct.pack("2i", 0, len(content))), content)
+        return pa.record_batch({"folder": pa.array([folder], pa.string()), "text": text})
 
-    rows = (row for batch in batches for row in zip(batch["folder"].to_pylist(), batch["text"].to_pylist()))
+    rows = (row for batch in batches for row in zip(batch["folder"].to_pylist(), batch["text"]))
     for folder, members in groupby(rows, key=itemgetter(0)):
         texts, n_bytes = [], 0
-        for _, text in members:
+        for text in (feature.as_buffer() for _, feature in members):
             if texts and n_bytes + len(text) > max_bytes:
                 yield collection(folder, texts)
                 texts, n_bytes = [], 0

@@ -4,6 +4,7 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geocensus.functions.counts import SETTLEMENTS, age_columns, size_columns
 from geocensus.functions.geometry import GEOMETRY_TYPE
@@ -12,7 +13,8 @@ from geocensus.storage import Location
 
 SURVEY_YEARS = (*range(2009, 2018), 2019)
 
-_MIN_BYTES_PER_TASK = 256 * 1024
+_MIN_BYTES_PER_TASK = 192 * 1024
+_MIN_BYTES_PER_SPLIT = 4 * 1024 * 1024
 _MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
@@ -104,10 +106,12 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._folder = Location(spark, data_dir)
-        self._stored: dict[str, DataFrame] = {}
+        self._declared: dict[str, DataFrame] = {}
+        self._spread_over: dict[str, int | None] = {}
 
     @cached_property
     def rules(self) -> NameRules:
+        """The pack in the table name_rules. Assign another one to use that instead."""
         return NameRules.from_table(self.read("name_rules"))
 
     def location(self, table: str) -> Location:
@@ -120,29 +124,37 @@ class Tables:
     def read(self, table: str, *columns: str) -> DataFrame:
         """These columns of a table with their declared types, or all declared columns.
 
-        Spark would fill an absent column with nulls, so the stored schema is checked first.
+        Polygons and raw files are costly to process, so they are shared out first if the way
+        they are stored would leave most cores idle.
         """
-        needed = {name: SCHEMAS[table][name] for name in columns or SCHEMAS[table]}
-        location = self.location(table)
-        if table not in self._stored:
-            self._stored[table] = self.spark.read.parquet(location.path)
-        present = {name.lower() for name in self._stored[table].columns}
-        if missing := [name for name in needed if name not in present]:
-            raise MissingColumnError(f"Table {table} at {location.path} lacks the columns {', '.join(missing)}")
-        rows = self.spark.read.schema(ddl(needed)).parquet(location.path).select(*needed)
-        return self._spread(table, rows) if {"geometry", "content"} & set(needed) else rows
-
-    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Share out rows that are costly to process if their few files would leave cores idle.
-
-        A table large enough to fill the cluster by its own splits is left alone.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        n_files = len(self._stored[table].inputFiles())
-        if n_files >= cores:
+        needed, stored = columns or tuple(SCHEMAS[table]), self._open(table)
+        if missing := [name for name in needed if name not in stored.columns]:
+            raise MissingColumnError(f"{self.location(table).path} lacks the columns {', '.join(missing)}")
+        rows = stored.selectExpr(*needed)
+        if "geometry" not in needed and "content" not in needed:
             return rows
-        n_bytes = self.location(table).n_bytes()
+        if table not in self._spread_over:
+            self._spread_over[table] = self._useful_spread(table)
+        return rows.repartition(self._spread_over[table]) if self._spread_over[table] else rows
+
+    def _open(self, table: str) -> DataFrame:
+        """The declared columns that the table has. Spark would fill the others with nulls unasked."""
+        if table not in self._declared:
+            path = self.location(table).path
+            present = {name.lower() for name in self.spark.read.parquet(path).columns}
+            declared = {name: sql_type for name, sql_type in SCHEMAS[table].items() if name in present}
+            if not declared:
+                raise MissingColumnError(f"{path} lacks the columns {', '.join(SCHEMAS[table])}")
+            self._declared[table] = self.spark.read.schema(ddl(declared)).parquet(path)
+        return self._declared[table]
+
+    def _useful_spread(self, table: str) -> int | None:
+        """The number of tasks to spread a table over, or None if its files and row groups suffice."""
+        cores, stored = self.spark.sparkContext.defaultParallelism, self._open(table)
+        n_readers = len(stored.inputFiles())
+        if n_readers >= cores or (n_bytes := self.location(table).n_bytes()) > cores * _MAX_BYTES_PER_TASK:
+            return None
+        if n_bytes > _MIN_BYTES_PER_SPLIT:
+            n_readers = stored.select(F.spark_partition_id()).distinct().count()
         n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
-        if n_tasks <= n_files or n_bytes > cores * _MAX_BYTES_PER_TASK:
-            return rows
-        return rows.repartition(n_tasks)
+        return n_tasks if n_tasks > 2 * n_readers else None
