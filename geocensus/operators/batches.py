@@ -22,9 +22,20 @@ def map_rows(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        incoming = (row for batch in batches for row in zip(*map(_to_python, batch.columns)))
         outgoing = iter(walk(incoming))
         while chunk := list(islice(outgoing, batch_rows)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     return rows.mapInArrow(over_batches, schema)
+
+
+def _to_python(column: pa.Array) -> list:
+    """`to_pylist`, many times faster for numbers and nested lists of them."""
+    if column.null_count:
+        return column.to_pylist()
+    if pa.types.is_list(column.type):
+        items, ends = _to_python(column.flatten()), column.value_lengths().to_numpy().cumsum().tolist()
+        return [items[start:end] for start, end in zip([0, *ends], ends)]
+    is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+    return column.to_numpy().tolist() if is_number else column.to_pylist()

@@ -50,7 +50,7 @@ def fold_sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str], name:
     return rows.dropna(subset=list(values)).groupBy(*keys).agg(per_fold)
 
 
-def from_other_folds(name: str, field: str, held_out: int) -> str:
-    """SQL for one sum of `fold_sums` over the folds other than the row's own and `held_out`."""
-    terms = (f"if(fold = {fold}, 0, {name}[{fold}].{field})" for fold in range(N_FOLDS) if fold != held_out)
+def from_other_folds(name: str, field: str) -> str:
+    """SQL for one sum of `fold_sums` over the folds other than those in the columns `fold` and `held_out`."""
+    terms = (f"if({fold} IN (fold, held_out), 0, {name}[{fold}].{field})" for fold in range(N_FOLDS))
     return f"coalesce({' + '.join(terms)}, 0)"

@@ -98,3 +98,8 @@ def with_tier_of(rows: DataFrame, units: DataFrame, level: Level, id_column: str
     """Add the column `name`: the strictest tier in which each row meets the unit in its `id_column`."""
     given = units.select(F.col(level.id).alias(id_column), F.struct(*level.match_columns).alias("unit"))
     return _with_tiers(rows.join(given, id_column, "left"), level).selectExpr(*rows.columns, f"match_tier AS {name}")
+
+
+def within_reach(units: DataFrame, rows: DataFrame, level: Level) -> DataFrame:
+    """The units that `rows` could match. For a small batch of rows, this spares shuffling the whole map."""
+    return units.join(rows.select(*level.keys), list(level.keys), "left_semi")

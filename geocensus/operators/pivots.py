@@ -10,7 +10,7 @@ from geocensus.rules import SUBTOTAL_MARKER
 
 ROW = ("file", "row_no")
 GROUP_LABELS = ("city", "district")
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 8_192
 
 
 def with_last_above(report: DataFrame, sources: Mapping[str, str], block_rows: int = BLOCK_ROWS) -> DataFrame:

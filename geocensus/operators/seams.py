@@ -3,8 +3,9 @@
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from geocensus.operators.topology import EDGE, edges, vertices
 
 Point = tuple[float, float]
 
-# The border between two snapped vertices may be this many times longer than the straight way.
-_MAX_DETOUR = 6
+# A ring that would grow or shrink by more than this factor is a lake or islet that merely lies
+# close to the fine shapes, and is left alone.
+_MAX_AREA_CHANGE = 1.5
 
 
 def snap_to_outline(pairs: DataFrame, coarse: DataFrame, fine: DataFrame, tolerance_m: float) -> DataFrame:
@@ -64,11 +66,14 @@ def _redraw(tolerance_m: float, shapes: Iterator[tuple]) -> Iterator[tuple]:
         for x1, y1, x2, y2 in target:
             neighbours[x1, y1].append((x2, y2))
             neighbours[x2, y2].append((x1, y1))
-        nearest = {tuple(vertex): min((_metres(vertex, other), other) for other in neighbours) for vertex in movable}
+        nearest = {tuple(vertex): min((abs(_offset_m(vertex, other)), other) for other in neighbours) for vertex in movable}
         moves = {vertex: other for vertex, (distance, other) in nearest.items() if distance <= tolerance_m}
-        if moves:
-            redraw = partial(_redraw_ring, moves, set(map(tuple, outer or ())), neighbours, tolerance_m)
-            yield shape_id, [[redraw(list(map(tuple, ring))) for ring in polygon] for polygon in geometry], len(moves)
+        redraw = partial(_redraw_ring, moves, set(map(tuple, outer or ())), neighbours, tolerance_m)
+        before = [[list(map(tuple, ring)) for ring in polygon] for polygon in geometry]
+        after = [[redraw(ring) if moves.keys() & ring else ring for ring in polygon] for polygon in before]
+        changed = {vertex for old, new in zip(chain(*before), chain(*after)) if old != new for vertex in old}
+        if changed:
+            yield shape_id, after, len(moves.keys() & changed)
 
 
 def _redraw_ring(moves: dict, outer: set, neighbours: dict, tolerance_m: float, ring: list[Point]) -> list[Point]:
@@ -76,7 +81,7 @@ def _redraw_ring(moves: dict, outer: set, neighbours: dict, tolerance_m: float,
     for a, b in zip(ring, ring[1:] + ring[:1]):
         steps = [moves.get(a, a)]
         if a in moves and b in moves and min(a, b) + max(a, b) in outer:
-            steps += _shortest_path(neighbours, moves[a], moves[b], _MAX_DETOUR * (_metres(a, b) + tolerance_m))
+            steps += _shortest_path(neighbours, moves[a], moves[b], partial(_is_near, a, b, tolerance_m))
         for step in steps:
             if path[-2:-1] == [step]:
                 path.pop()
@@ -86,24 +91,36 @@ def _redraw_ring(moves: dict, outer: set, neighbours: dict, tolerance_m: float,
         path.append(path[0])
     while len(path) > 3 and path[1] == path[-2]:
         path = path[1:-1]
-    # An islet just off the fine shapes would collapse onto their shore.
-    return path if len(path) > 3 else ring
+    smaller, larger = sorted((_area(ring), _area(path)))
+    return path if larger < _MAX_AREA_CHANGE * smaller else ring
 
 
-def _shortest_path(neighbours: dict, start: Point, goal: Point, limit_m: float) -> list[Point]:
-    """The vertices from `start` to `goal` by Dijkstra's search, or none if that is beyond the limit."""
+def _shortest_path(neighbours: dict, start: Point, goal: Point, allowed: Callable[[Point], bool]) -> list[Point]:
+    """The vertices from `start` to `goal` by Dijkstra's search, or none if no allowed ones lead there."""
     queue, onward = [(0.0, goal, goal)], {}
     while queue and start not in onward:
         length, vertex, toward = heapq.heappop(queue)
-        if vertex not in onward and length <= limit_m:
+        if vertex not in onward:
             onward[vertex] = toward
-            for other in neighbours[vertex]:
-                heapq.heappush(queue, (length + _metres(vertex, other), other, vertex))
+            for other in filter(allowed, neighbours[vertex]):
+                heapq.heappush(queue, (length + abs(_offset_m(vertex, other)), other, vertex))
     path = [start] if start in onward else []
     while path and path[-1] != goal:
         path.append(onward[path[-1]])
     return path
 
 
-def _metres(a: Point, b: Point) -> float:
-    return METRES_PER_DEGREE * math.hypot((a[0] - b[0]) * math.cos(math.radians(a[1])), a[1] - b[1])
+def _offset_m(origin: Point, point: Point) -> complex:
+    """Metres east and north from `origin` to a point nearby."""
+    return METRES_PER_DEGREE * complex((point[0] - origin[0]) * math.cos(math.radians(origin[1])), point[1] - origin[1])
+
+
+def _is_near(a: Point, b: Point, tolerance_m: float, point: Point) -> bool:
+    """Whether `point` is within the tolerance of the edge from `a` to `b`."""
+    edge, offset = _offset_m(a, b), _offset_m(a, point)
+    return abs(offset - edge * min(max((offset / edge).real, 0), 1)) <= tolerance_m
+
+
+def _area(ring: list[Point]) -> float:
+    offsets = [_offset_m(ring[0], vertex) for vertex in ring]
+    return abs(sum((a.conjugate() * b).imag for a, b in pairwise(offsets))) / 2

@@ -88,7 +88,10 @@ def best_survey_records(inputs: Inputs, *columns: str) -> DataFrame:
 
 
 def wards_with_fallback(inputs: Inputs) -> DataFrame:
-    """Every ward once with `geometry`, its `source` ("survey" or "national") and the survey's `fid`."""
+    """Every ward once with `geometry`, its `source` ("survey" or "national") and the survey's `fid`.
+
+    Where the survey's shape is taken, the national one is kept in `replaced`.
+    """
     region, rest = split_region(national_units(inputs, WARD, geometry=as_is), inputs.rules.surveyed_city)
     surveyed = best_survey_records(inputs, "geometry").select(
         *WARD.survey_keys, "fid", from_utm(inputs.rules.survey_epsg).of_geometry("geometry").alias("surveyed")
@@ -99,6 +102,24 @@ def wards_with_fallback(inputs: Inputs) -> DataFrame:
         "if(fid IS NULL, 'national', 'survey') AS source",
         "fid",
         "coalesce(surveyed, geometry) AS geometry",
+        "if(fid IS NULL, NULL, geometry) AS replaced",
+    )
+
+
+def swap_partners(inputs: Inputs, level: Level) -> DataFrame:
+    """Each unit of the surveyed city and each survey record, with its number of partners on the other side."""
+    keys = level.survey_keys
+    region, _ = split_region(national_units(inputs, level), inputs.rules.surveyed_city)
+    both = region.selectExpr("'national' AS side", f"{level.id} AS unit_id", *keys).union(
+        survey_records(inputs, level, "fid").selectExpr("'survey'", "string(fid)", *keys)
+    )
+    sizes = both.groupBy(*keys).agg(
+        F.expr("count_if(side = 'national') AS n_national"), F.expr("count_if(side = 'survey') AS n_survey")
+    )
+    return (
+        join_alike(both, sizes.dropna(), keys, "left")
+        .selectExpr("side", "unit_id", *keys, "coalesce(if(side = 'survey', n_national, n_survey), 0) AS n_partners")
+        .selectExpr("*", "CASE n_partners WHEN 0 THEN 'unmatched' WHEN 1 THEN 'single' ELSE 'multiple' END AS outcome")
     )
 
 
@@ -128,27 +149,13 @@ def survey_swap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The swap drops a ward with no partner and repeats one with several.
     """
-    tables = Tables(spark, data_dir)
-    keys = WARD.survey_keys
-    region, _ = split_region(national_units(tables, WARD), tables.rules.surveyed_city)
-    both = region.selectExpr("'national' AS side", "ward_id AS unit_id", *keys).union(
-        survey_records(tables, WARD, "fid").selectExpr("'survey'", "string(fid)", *keys)
-    )
-    sizes = both.groupBy(*keys).agg(
-        F.expr("count_if(side = 'national') AS n_national"), F.expr("count_if(side = 'survey') AS n_survey")
-    )
-    n_partners = "CASE WHEN dist_en IS NULL OR ward_en IS NULL THEN 0 WHEN side = 'survey' THEN n_national ELSE n_survey END"
-    return (
-        join_alike(both, sizes, keys)
-        .selectExpr("side", "unit_id", *keys, f"{n_partners} AS n_partners")
-        .selectExpr("*", "CASE n_partners WHEN 0 THEN 'unmatched' WHEN 1 THEN 'single' ELSE 'multiple' END AS outcome")
-    )
+    return swap_partners(Tables(spark, data_dir), WARD)
 
 
 def ward_boundaries_with_fallback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a ward map as GeoJSON that loses and repeats no ward, keeping national polygons where the survey has none."""
     path = OutputFolder.for_input(spark, data_dir, out_dir, "fallback").claim("ward_boundaries_with_fallback").path
     wards = wards_with_fallback(Tables(spark, data_dir)).withColumn("area_sqm", area_sqm("geometry"))
-    write_geojson(wards, path, mode="overwrite")
+    write_geojson(wards.drop("replaced"), path, mode="overwrite")
     summary = wards.select("ward_id", "dist_id", "city", "source", "fid", "area_sqm")
     return read_geojson(spark, path, dict(summary.dtypes))

@@ -129,33 +129,52 @@ def estimate_totals(wards: DataFrame) -> DataFrame:
             "ln(area_sqm) AS log_area",
         )
     )
-    values = ["label", "log_area"]
-    informed = described.withColumn("everyone", learning.fold_sums(described, [], values, "sums").scalar())
-    for name, keys in _PEER_GROUPS.items():
-        informed = join_alike(informed, learning.fold_sums(described, keys, values, name), keys, "left")
-    informed = materialize(informed)
+    examples = materialize(_with_peer_features(described))
+    features = [name for name in examples.columns if name.startswith("feature_")]
 
     def log_estimate_without(fold: int) -> str:
-        def summed(group: str, field: str) -> str:
-            return learning.from_other_folds(group, field, fold)
-
-        usual = {value: f"({summed('everyone', value)} / greatest({summed('everyone', 'n')}, 1))" for value in values}
-        features = [f"coalesce(log_area - {usual['log_area']}, 0)", "log_area IS NULL"] + [
-            f"({summed(group, value)} - {summed(group, 'n')} * {usual[value]}) / ({summed(group, 'n')} + {_SHRINKAGE}D)"
-            for group in _PEER_GROUPS
-            for value in values
-        ]
-        examples = informed.where(f"fold != {fold} AND label IS NOT NULL").select("label", learning.feature_vector(features))
-        if examples.isEmpty():
+        known = examples.where(f"held_out = {fold} AND fold != {fold} AND label IS NOT NULL")
+        if known.isEmpty():
             return "0D"
-        return learning.linear_score(LinearRegression(regParam=1e-3, solver="normal").fit(examples), features)
+        model = LinearRegression(regParam=1e-3, solver="normal").fit(known.select("label", learning.feature_vector(features)))
+        return learning.linear_score(model, features)
 
-    log_estimate = learning.out_of_fold(informed, log_estimate_without)
-    return informed.selectExpr(
+    log_estimate = learning.out_of_fold(examples, log_estimate_without)
+    return examples.where("fold = held_out").selectExpr(
         "ward_id", "total", f"round(expm1(least(greatest({log_estimate}, 0D), {_MAX_LOG_PERSONS}D)), 2) AS estimate"
     )
 
 
+def _with_peer_features(wards: DataFrame) -> DataFrame:
+    """Each ward once per `held_out` fold, with features from the peers outside that fold and its own."""
+    values = ["label", "log_area"]
+    informed = wards.withColumn("everyone", learning.fold_sums(wards, [], values, "everyone").scalar())
+    for group, keys in _PEER_GROUPS.items():
+        informed = join_alike(informed, learning.fold_sums(wards, keys, values, group), keys, "left")
+    sums = [
+        f"{learning.from_other_folds(group, field)} AS {group}_{field}"
+        for group in ("everyone", *_PEER_GROUPS)
+        for field in ("n", *values)
+    ]
+    deviations = [
+        f"({group}_{value} - {group}_n * usual_{value}) / ({group}_n + {_SHRINKAGE}D) AS feature_{group}_{value}"
+        for group in _PEER_GROUPS
+        for value in values
+    ]
+    kept = ["ward_id", "total", "fold", "held_out", "label"]
+    return (
+        informed.selectExpr("*", f"explode(sequence(0, {learning.N_FOLDS - 1})) AS held_out")
+        .selectExpr(*kept, "log_area", *sums)
+        .selectExpr("*", *(f"everyone_{value} / greatest(everyone_n, 1) AS usual_{value}" for value in values))
+        .selectExpr(
+            *kept,
+            "coalesce(log_area - usual_log_area, 0) AS feature_area",
+            "log_area IS NULL AS feature_no_area",
+            *deviations,
+        )
+    )
+
+
 def estimate_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every ward's population from its area, titles and peers, never from its own counts.
 

@@ -1,21 +1,5 @@
--- uses: current_stores, ward_sources, shape_measures, shape_edges
-WITH tested AS (
-    SELECT store_id, ward_id, dist_id, id, polygon_no,
-           (b.lon - a.lon) * (s.lat - a.lat) = (s.lon - a.lon) * (b.lat - a.lat)
-               AND (s.lon - a.lon) * (s.lon - b.lon) <= 0 AND (s.lat - a.lat) * (s.lat - b.lat) <= 0 AS touches,
-           (a.lat > s.lat) <> (b.lat > s.lat)
-               AND s.lon < a.lon + (b.lon - a.lon) * (s.lat - a.lat) / (b.lat - a.lat) AS crosses
-    FROM ward_sources
-    JOIN shape_measures USING (source, id)
-    JOIN current_stores s ON active AND s.lon BETWEEN min_lon AND max_lon AND s.lat BETWEEN min_lat AND max_lat
-    JOIN shape_edges USING (source, id)
-), covered AS (
-    SELECT DISTINCT store_id, ward_id, dist_id
-    FROM tested
-    GROUP BY store_id, ward_id, dist_id, id, polygon_no
-    HAVING bool_or(touches) OR count(*) FILTER (crosses) % 2 = 1
-)
+-- uses: current_stores, covered_positions
 SELECT store_id, min(c.ward_id) AS ward_id, arg_min(c.dist_id, c.ward_id) AS dist_id, count(c.ward_id) AS n_wards
-FROM current_stores LEFT JOIN covered c USING (store_id)
+FROM current_stores LEFT JOIN covered_positions c USING (lon, lat)
 WHERE active
 GROUP BY store_id

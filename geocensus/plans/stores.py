@@ -53,11 +53,14 @@ def with_ward(stores: DataFrame, index: PolygonIndex) -> DataFrame:
     return join_alike(stores, located, ["active", *_POSITION], "left").fillna({"n_wards": 0})
 
 
-def _centres_and_sites(tables: Tables) -> list[DataFrame]:
+def _centres_and_sites(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The atlas wards with an area at their centroids, and the active stores; both checkpointed."""
-    wards = with_centroid_in_degrees(atlas(tables, centroid=equal_area_centroid).where("area_sqm > 0"))
-    stores = current_records(tables, "chain").where("active").withColumnsRenamed(dict(zip(_POSITION, _SITE)))
-    return materialize_all(wards.select("ward_id", "total", *_POSITION), stores.select("store_id", "chain", *_SITE))
+    active = current_records(tables, "chain").where("active")
+    wards, stores = materialize_all(
+        atlas(tables, centroid=equal_area_centroid).select("ward_id", "total", "area_sqm", "centroid"),
+        active.selectExpr("store_id", "chain", "lon AS site_lon", "lat AS site_lat"),
+    )
+    return with_centroid_in_degrees(wards.where("area_sqm > 0")), stores
 
 
 def current_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from geocensus.functions.counts import per_km2
 from geocensus.levels import WARD
 from geocensus.operators import linkage
-from geocensus.operators.cleaning import normalize_labels
+from geocensus.operators.cleaning import normalize_labels, with_plain_keys
 from geocensus.operators.grouping import latest
 from geocensus.plans.atlas import assign_to_wards, with_place_totals
 from geocensus.plans.boundaries import mapped_units, single_wards
@@ -60,10 +60,9 @@ def stream_revised_density(spark: SparkSession, data_dir: str, out_dir: str | No
     densities.upsert(unrevised, 0)
 
     def apply_batch(revisions: DataFrame, batch: int) -> None:
-        revised = materialize(assign_to_wards(latest(revisions, PLACE, REVISION_ORDER), wards))
-        places.upsert(revised, batch + 1)
-        touched = revised.select("ward_id")
-        densities.upsert(densities_of(wards.join(touched, "ward_id", "left_semi"), places.read(touched)), batch + 1)
+        touched = materialize(linkage.within_reach(wards, with_plain_keys(revisions, WARD.names), WARD))
+        places.upsert(assign_to_wards(latest(revisions, PLACE, REVISION_ORDER), touched), batch + 1)
+        densities.upsert(densities_of(touched, places.read(touched.select("ward_id"))), batch + 1)
 
     stream = usable_revisions(arrivals(tables, "census_revisions", "received_at", outputs), tables.rules)
     catch_up(stream, apply_batch, outputs, "revised_density")
@@ -107,10 +106,10 @@ def stream_match_rate(spark: SparkSession, data_dir: str, out_dir: str | None =
     rates = KeyedTable(outputs.claim("daily_match_rate"), columns, ["day", "match_tier"])
 
     def apply_batch(updates: DataFrame, batch: int) -> None:
-        distinct = materialize(updates.distinct())
-        seen.upsert(distinct, batch)
-        new = distinct.join(seen.read(distinct.select("update_id"), before=batch), "update_id", "left_anti")
-        matched = linkage.best_match(normalize_labels(new, WARD, tables.rules), wards, WARD, ["update_id", "day", "n_late"])
+        named = materialize(normalize_labels(updates.distinct(), WARD, tables.rules))
+        seen.upsert(named, batch)
+        new = named.join(seen.read(named.select("update_id"), before=batch), "update_id", "left_anti")
+        matched = linkage.best_match(new, linkage.within_reach(wards, named, WARD), WARD, ["update_id", "day", "n_late"])
         changes = matched.selectExpr(
             "day", "coalesce(match_tier, 0) AS match_tier", "1 AS n_updates", "int(n_candidates > 1) AS n_ambiguous", "n_late"
         )
