@@ -163,8 +163,8 @@ def covers(polygon: ColumnOrName, x: str, y: str) -> Column:
 def edge_runs(geometry: ColumnOrName) -> Column:
     """Cut all rings into runs of consecutive edges: an array of structs (box, edges).
 
-    Comparing the boxes first spares most comparisons of edges. A ring of n vertices has
-    about the square root of n runs.
+    Comparing the boxes first spares most comparisons of edges. Runs as long as the cube root of
+    their ring balance the two.
     """
     path = "slice(closed, start, step + 1)"
     edges = """zip_with(slice(path, 1, size(path) - 1), slice(path, 2, size(path)),
@@ -173,7 +173,7 @@ def edge_runs(geometry: ColumnOrName) -> Column:
     runs = let(
         "closed",
         "concat(ring, slice(ring, 1, 1))",
-        let("step", "greatest(8, int(sqrt(size(ring))))", f"transform(sequence(1, size(ring), step), start -> {run})"),
+        let("step", "greatest(8, int(cbrt(size(ring))))", f"transform(sequence(1, size(ring), step), start -> {run})"),
     )
     rings = "filter(flatten(shape), ring -> size(ring) > 0)"
     return apply_to(geometry, f"shape -> flatten(transform({rings}, ring -> {runs}))")

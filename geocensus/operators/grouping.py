@@ -20,6 +20,23 @@ def join_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.drop(*theirs.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 1_000) -> DataFrame:
+    """An inner join of many rows to many, with each large key's pairs shared among tasks.
+
+    Adaptive execution sizes tasks by their input, which says little about such a join. Here the
+    right rows of a large key are dealt into salts, and its left rows go to each of them.
+    """
+    large = right.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS n_salts")).where("n_salts > 1")
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        counted = join_alike(rows, large, keys, "left").fillna({"n_salts": 1})
+        return counted.selectExpr(*rows.columns, f"{salt} AS salt").repartition(n_tasks, *keys, "salt")
+
+    copied, dealt = salted(left, "explode(sequence(0, n_salts - 1))"), salted(right, "pmod(hash(*), n_salts)")
+    return copied.join(dealt.hint("merge"), [*keys, "salt"]).drop("salt")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in the SQL expressions `order`, null being least.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocensus.operators.batches import map_rows
+from geocensus.operators.grouping import salted_join
 from geocensus.storage import materialize, materialize_all
 
 # One below the limit up to which Spark ranks the top rows of a group before the shuffle.
@@ -61,39 +62,33 @@ def _one_pass(waiting: DataFrame, free: DataFrame, n_names: int) -> DataFrame:
         .withColumn("horizon", first_left_out.over(Window.partitionBy("group")))
         .where(f"place <= {n_names}")
     )
-    # A large group's units are dealt into hands, each of which meets the group's first names.
-    n_hands = free.groupBy("group").agg(F.expr(f"int(ceil(count(*) / {n_names})) AS n_hands"))
-    n_tasks = int(free.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hands = free.join(n_hands, "group").selectExpr("group", "unit_id", "unit_name", "pmod(hash(unit_id), n_hands) AS hand")
-    # Its rivals can take fewer than `n_names` units from a name, so that many choices always suffice.
+    # Of a name's pairs beyond the horizon only the least distance matters, as its next bound. Of the
+    # others, `n_names` suffice, since its rivals in this pass can take fewer than that.
     choices = (
-        first_names.join(n_hands, "group")
-        .selectExpr("group", "name", "horizon", "explode(sequence(0, n_hands - 1)) AS hand")
-        .repartition(n_tasks, "group", "hand")
-        .join(hands.repartition(n_tasks, "group", "hand"), ["group", "hand"])
+        salted_join(first_names, free, ["group"], n_names)
         .withColumn("distance", F.levenshtein("name", "unit_name"))
-        .selectExpr(
+        .groupBy(
             "group",
             "name",
-            "unit_id",
-            "distance",
-            "horizon IS NOT NULL AS others_wait",
-            "horizon IS NULL OR struct(distance AS bound, name) < horizon AS is_due",
+            F.expr("if(struct(distance AS bound, name) > horizon, NULL, unit_id) AS unit_id"),
+            F.expr("horizon IS NOT NULL AS others_wait"),
         )
+        .agg(F.min("distance").alias("distance"))
         .withColumn("choice", F.row_number().over(Window.partitionBy("group", "name").orderBy("distance", "unit_id")))
         .where(f"choice <= {n_names}")
         .drop("choice")
     )
     in_order = choices.repartition("group").sortWithinPartitions("group", "distance", "name", "unit_id")
-    return map_rows(in_order, _accept_in_order, choices.drop("is_due").schema.toNullable())
+    return map_rows(in_order, _accept_in_order, choices.schema.toNullable())
 
 
 def _accept_in_order(choices: Iterator[tuple]) -> Iterator[tuple]:
+    """Pass on each name's first choice that is not taken yet."""
     for _, of_group in groupby(choices, key=itemgetter(0)):
         settled, taken = set(), set()
-        for group, name, unit_id, distance, others_wait, is_due in of_group:
-            if name not in settled and unit_id not in taken:
+        for choice in of_group:
+            _, name, unit_id, *_ = choice
+            if name not in settled and (unit_id is None or unit_id not in taken):
                 settled.add(name)
-                if is_due:
-                    taken.add(unit_id)
-                yield group, name, unit_id if is_due else None, distance, others_wait
+                taken.add(unit_id)
+                yield choice

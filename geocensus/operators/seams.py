@@ -3,17 +3,19 @@
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.functions.sphere import METRES_PER_DEGREE
 from geocensus.operators.batches import map_rows
+from geocensus.operators.grouping import latest
+from geocensus.operators.proximity import within_distance
 from geocensus.operators.topology import EDGE, edges, vertices
+from geocensus.storage import materialize_all
 
 Point = tuple[float, float]
 
@@ -34,23 +36,28 @@ def snap_to_outline(pairs: DataFrame, coarse: DataFrame, fine: DataFrame, tolera
     """
     coarse_id, fine_id = pairs.columns
     nearby = coarse.join(pairs, coarse_id, "left_semi")
-    own_outline = _outer_edges(nearby, coarse_id)
-    outer_vertices = own_outline.selectExpr("stack(2, x1, y1, x2, y2) AS (x, y)")
-    edge_list = F.collect_list(F.array(*EDGE))
-    # Each list holds only what belongs to one shape or to its direct neighbours.
+    own_outline, fine_outline = materialize_all(_outer_edges(nearby, coarse_id), _outer_edges(fine, fine_id))
+    own_vertices, fine_vertices = (
+        outline.selectExpr(f"stack(2, x1, y1, x2, y2) AS ({prefix}lon, {prefix}lat)").distinct()
+        for outline, prefix in ((own_outline, ""), (fine_outline, "site_"))
+    )
+    moves = latest(
+        within_distance(own_vertices, fine_vertices, tolerance_m),
+        ["lon", "lat"],
+        ["-distance_m", "site_lon", "site_lat"],
+    ).selectExpr("lon AS x", "lat AS y", "site_lon", "site_lat")
+
+    def listed(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+        # Each list holds only what belongs to one shape or to its direct neighbours.
+        return rows.groupBy(coarse_id).agg(F.collect_list(F.array(*columns)).alias(name))
+
     surroundings = (
         nearby.select(coarse_id, "geometry")
-        .join(pairs.join(_outer_edges(fine, fine_id), fine_id).groupBy(coarse_id).agg(edge_list.alias("target")), coarse_id)
-        .join(own_outline.groupBy(coarse_id).agg(edge_list.alias("outer")), coarse_id, "left")
-        .join(
-            vertices(nearby, coarse_id)
-            .join(outer_vertices, ["x", "y"], "left_semi")
-            .groupBy(coarse_id)
-            .agg(F.collect_set(F.array("x", "y")).alias("movable")),
-            coarse_id,
-        )
+        .join(listed(vertices(nearby, coarse_id).join(moves, ["x", "y"]), moves.columns, "moves"), coarse_id)
+        .join(listed(pairs.join(fine_outline, fine_id), EDGE, "target"), coarse_id)
+        .join(listed(own_outline, EDGE, "outer"), coarse_id, "left")
     )
-    schema = f"`{coarse_id}` {pairs.schema[coarse_id].dataType.simpleString()}, geometry {GEOMETRY_TYPE}, n_snapped long"
+    schema = nearby.select(coarse_id, "geometry").schema.add("n_snapped", "long")
     return map_rows(surroundings, partial(_redraw, tolerance_m), schema, batch_rows=256)
 
 
@@ -61,13 +68,12 @@ def _outer_edges(shapes: DataFrame, id_column: str) -> DataFrame:
 
 
 def _redraw(tolerance_m: float, shapes: Iterator[tuple]) -> Iterator[tuple]:
-    for shape_id, geometry, target, outer, movable in shapes:
+    for shape_id, geometry, listed_moves, target, outer in shapes:
         neighbours = defaultdict(list)
         for x1, y1, x2, y2 in target:
             neighbours[x1, y1].append((x2, y2))
             neighbours[x2, y2].append((x1, y1))
-        nearest = {tuple(vertex): min((abs(_offset_m(vertex, other)), other) for other in neighbours) for vertex in movable}
-        moves = {vertex: other for vertex, (distance, other) in nearest.items() if distance <= tolerance_m}
+        moves = {(x, y): (new_x, new_y) for x, y, new_x, new_y in listed_moves}
         redraw = partial(_redraw_ring, moves, set(map(tuple, outer or ())), neighbours, tolerance_m)
         before = [[list(map(tuple, ring)) for ring in polygon] for polygon in geometry]
         after = [[redraw(ring) if moves.keys() & ring else ring for ring in polygon] for polygon in before]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.functions.formulas import double
-from geocensus.operators.grouping import join_alike
+from geocensus.operators.grouping import join_alike, salted_join
+from geocensus.storage import materialize
 
 # Names with more trigrams than this sign with single trigrams, as they have too many pairs.
 _MAX_TRIGRAMS_FOR_PAIRS = 32
@@ -39,7 +40,7 @@ def within_edits(
     ).selectExpr("*", f"substring({right_name}, {start} + 1, {end} - {start}) AS segment")
     signature = ["name_length", "segment_no", "segment"]
     return (
-        probes.join(segments, [*group, *signature])
+        salted_join(probes, segments, [*group, *signature])
         .drop("shift", *signature)
         .withColumn("distance", F.levenshtein(left_name, right_name, max_edits))
         .where("distance >= 0")
@@ -58,7 +59,7 @@ def similar_by_trigrams(names: DataFrame, threshold: float) -> DataFrame:
     trigrams = names.where("length(name) >= 3").selectExpr(
         "*", "explode(array_distinct(transform(sequence(1, length(name) - 2), i -> substring(name, i, 3)))) AS trigram"
     )
-    ordered = (
+    ordered = materialize(
         join_alike(trigrams, trigrams.groupBy("trigram").count(), ["trigram"])
         .groupBy("name", "is_left")
         .agg(F.expr("sort_array(collect_list(struct(count, trigram))).trigram AS trigrams"))
@@ -70,20 +71,19 @@ def similar_by_trigrams(names: DataFrame, threshold: float) -> DataFrame:
     pairs = """flatten(transform(slice(trigrams, 1, spare + 2), (second, i) ->
                    transform(slice(trigrams, 1, i), one -> struct(one || second AS signature, n - i + 1 AS at_most))))"""
     needs_singles = f"n * {least} <= 1 + {_ROUNDING} OR n > {_MAX_TRIGRAMS_FOR_PAIRS} * {least}"
-    signatures = f"concat(if({needs_singles}, {singles}, array()), if(n <= {_MAX_TRIGRAMS_FOR_PAIRS}, {pairs}, array()))"
-    signed = ordered.selectExpr("name", "is_left", "trigrams", "n", f"inline({signatures})")
+    needs_pairs = f"n <= {_MAX_TRIGRAMS_FOR_PAIRS}"
+    signatures = f"concat(if({needs_singles}, {singles}, array()), if({needs_pairs}, {pairs}, array()))"
+    left, right = (
+        ordered.where(chosen)
+        .selectExpr("name", "trigrams", "n", f"inline({signatures})")
+        .toDF(f"{side}_name", f"{side}_trigrams", f"{side}_n", "signature", f"{side}_at_most")
+        for side, chosen in (("left", "is_left"), ("right", "NOT is_left"))
+    )
     return (
-        signed.where("is_left")
-        .alias("l")
-        .join(signed.where("NOT is_left").alias("r"), "signature")
-        .where(f"least(l.at_most, r.at_most) * (1 + {least}) >= (l.n + r.n) * {least} - {_ROUNDING}")
-        .selectExpr(
-            "l.name AS left_name",
-            "r.name AS right_name",
-            "l.n + r.n AS n_both",
-            "size(array_intersect(l.trigrams, r.trigrams)) AS n_common",
-        )
-        .selectExpr("left_name", "right_name", "n_common / (n_both - n_common) AS similarity")
+        salted_join(left, right, ["signature"])
+        .where(f"least(left_at_most, right_at_most) * (1 + {least}) >= (left_n + right_n) * {least} - {_ROUNDING}")
+        .selectExpr("*", "size(array_intersect(left_trigrams, right_trigrams)) AS n_common")
+        .selectExpr("left_name", "right_name", "n_common / (left_n + right_n - n_common) AS similarity")
         .where(f"similarity >= {least}")
         .distinct()
     )

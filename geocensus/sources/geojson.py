@@ -2,10 +2,12 @@
 
 import struct
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +94,7 @@ def write_geojson(
     if split_by:
         printed = printed.hint("rebalance", "folder").sortWithinPartitions("folder")
     collections = printed.selectExpr("folder", "binary(text) AS text").mapInArrow(
-        lambda batches: _collections(batches, max_file_bytes), "folder string, text string"
+        partial(_collections, max_file_bytes, split_by is None), "folder string, text string"
     )
     if split_by:
         writer = collections.withColumnRenamed("folder", split_by).write.partitionBy(split_by)
@@ -101,7 +103,7 @@ def write_geojson(
     writer.mode(mode).option("maxRecordsPerFile", 1).text(path)
 
 
-def _collections(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+def _collections(max_bytes: int, is_flat: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Wrap runs of printed features that share a folder into collections of about `max_bytes`."""
 
     def collection(folder: str | None, texts: list[pa.Buffer]) -> pa.RecordBatch:
@@ -112,6 +114,7 @@ def _collections(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[
         return pa.record_batch({"folder": pa.array([folder], pa.string()), "text": text})
 
     rows = (row for batch in batches for row in zip(batch["folder"].to_pylist(), batch["text"]))
+    texts = []
     for folder, members in groupby(rows, key=itemgetter(0)):
         texts, n_bytes = [], 0
         for text in (feature.as_buffer() for _, feature in members):
@@ -121,6 +124,9 @@ def _collections(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[
             texts.append(text)
             n_bytes += len(text)
         yield collection(folder, texts)
+    # In a flat folder the first task writes a file even without rows, and it should be valid too.
+    if is_flat and not texts and TaskContext.get().partitionId() == 0:
+        yield collection(None, [])
 
 
 def read_geojson(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:

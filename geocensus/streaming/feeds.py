@@ -21,8 +21,7 @@ from geocensus.sources.tables import Tables
 from geocensus.storage import OutputFolder, materialize
 from geocensus.streaming.arrivals import arrivals, catch_up
 
-LATE_AFTER = "INTERVAL 24 HOURS"
-
+_LATE_AFTER_MICROS = 24 * 3600 * 10**6
 _STORE_COLUMNS = {
     "store_id": "bigint",
     "updated_at": "timestamp",
@@ -96,22 +95,23 @@ def stream_store_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_match_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count store updates per UTC day and tier of their address's match, with the ambiguous and the late ones.
 
-    Tier 0 stands for no match.
+    Tier 0 stands for no match, and an update is late if it took more than 24 hours to arrive.
     """
     tables = Tables(spark, data_dir)
     outputs = OutputFolder.for_state(spark, out_dir, "stream_match_rate")
     wards = materialize(mapped_units(tables, WARD))
-    seen = KeyedTable(outputs.claim("seen_updates"), {"update_id": "bigint"}, ["update_id"])
     columns = {"day": "date", "match_tier": "int", **dict.fromkeys(["n_updates", "n_ambiguous", "n_late"], "bigint")}
     rates = KeyedTable(outputs.claim("daily_match_rate"), columns, ["day", "match_tier"])
 
     def apply_batch(updates: DataFrame, batch: int) -> None:
-        named = materialize(normalize_labels(updates.distinct(), WARD, tables.rules))
-        seen.upsert(named, batch)
-        new = named.join(seen.read(named.select("update_id"), before=batch), "update_id", "left_anti")
-        matched = linkage.best_match(new, linkage.within_reach(wards, named, WARD), WARD, ["update_id", "day", "n_late"])
-        changes = matched.selectExpr(
-            "day", "coalesce(match_tier, 0) AS match_tier", "1 AS n_updates", "int(n_candidates > 1) AS n_ambiguous", "n_late"
+        named = materialize(updates)
+        candidates = linkage.within_reach(wards, named, WARD)
+        changes = linkage.best_match(named, candidates, WARD, ["update_id", "day", "is_late"]).selectExpr(
+            "day",
+            "coalesce(match_tier, 0) AS match_tier",
+            "1 AS n_updates",
+            "int(n_candidates > 1) AS n_ambiguous",
+            "int(is_late) AS n_late",
         )
         _add_to(rates, changes, batch)
 
@@ -119,7 +119,8 @@ def stream_match_rate(spark: SparkSession, data_dir: str, out_dir: str | None =
         "update_id",
         *WARD.names,
         "date_from_unix_date(int(floor(unix_seconds(updated_at) / 86400))) AS day",
-        f"int(received_at > updated_at + {LATE_AFTER}) AS n_late",
+        f"unix_micros(received_at) - unix_micros(updated_at) > {_LATE_AFTER_MICROS} AS is_late",
     )
-    catch_up(stream, apply_batch, outputs, "match_rate")
+    first_arrivals = normalize_labels(stream.dropDuplicates(["update_id"]), WARD, tables.rules)
+    catch_up(first_arrivals, apply_batch, outputs, "match_rate")
     return rates.read()
