@@ -15,6 +15,14 @@ def apply_to(value: ColumnOrName, sql_lambda: str) -> Column:
     return F.get(F.call_function("transform", F.array(value), F.expr(sql_lambda)), 0)
 
 
+def fields_of(struct: ColumnOrName) -> Column:
+    """The fields of a costly struct as columns, for a `select`.
+
+    It is evaluated once. Under a plain alias, each later filter would get its own copy of the formula.
+    """
+    return F.inline_outer(F.array(struct))
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL for `body`, in which `name` stands for `value`, evaluated once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -8,7 +8,7 @@ whether or not it repeats it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geocensus.functions.formulas import ColumnOrName, apply_to, let, summed
+from geocensus.functions.formulas import ColumnOrName, apply_to, fields_of, let, summed
 from geocensus.functions.projections import TO_EQUAL_AREA
 
 GEOMETRY_TYPE = "array<array<array<array<double>>>>"
@@ -65,7 +65,7 @@ def bounds(geometry: ColumnOrName) -> Column:
 
 def extent_columns(geometry: ColumnOrName) -> list[Column]:
     """The columns n_vertices, min_lon, min_lat, max_lon and max_lat, for a `select`."""
-    box = F.inline(F.array(bounds(geometry))).alias("min_lon", "min_lat", "max_lon", "max_lat")
+    box = fields_of(bounds(geometry)).alias("min_lon", "min_lat", "max_lon", "max_lat")
     return [n_vertices(geometry).alias("n_vertices"), box]
 
 

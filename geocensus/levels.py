@@ -27,6 +27,7 @@ class Level:
 
     @property
     def name(self) -> str:
+        """The level's own name column, as opposed to those of its parents."""
         return self.names[-1]
 
     @property
@@ -41,14 +42,17 @@ class Level:
 
     @property
     def keys(self) -> tuple[str, ...]:
+        """The plain keys of the names."""
         return tuple(KEY_OF[name] for name in self.names)
 
     @property
     def title_keys(self) -> tuple[str, ...]:
+        """The plain keys of the titles."""
         return tuple(KEY_OF[title] for title in self.titles)
 
     @property
     def match_columns(self) -> tuple[str, ...]:
+        """Every column that some tier of matching compares."""
         return self.spelling + self.keys + self.title_keys
 
     @property

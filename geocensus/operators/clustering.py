@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.functions.formulas import double
@@ -16,7 +16,9 @@ _MAX_SEEDING_STEPS = 100
 
 def with_nearest_centre(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add `cluster`, the position of the nearest of `centres`, and the Euclidean `distance` to it."""
-    distances = ", ".join(f"struct({distance_to(columns, centre)} AS distance, {i} AS cluster)" for i, centre in enumerate(centres))
+    distances = ", ".join(
+        f"struct({distance_to(columns, centre)} AS distance, {i} AS cluster)" for i, centre in enumerate(centres)
+    )
     return points.selectExpr("*", f"inline(array(array_min(array({distances}))))")
 
 
@@ -37,7 +39,7 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int, tolerance: float)
         groups = (
             with_nearest_centre(points, columns, seeds)
             .groupBy("cluster")
-            .agg(_mean(columns).alias("mean"), F.max(F.struct("distance", F.array(*columns).alias("point"))).alias("outlier"))
+            .agg(_mean(columns), F.max(F.struct("distance", F.array(*columns).alias("point"))).alias("outlier"))
             .collect()
         )
         groups.sort(key=lambda group: group.cluster)
@@ -50,13 +52,13 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int, tolerance: float)
     return means, means
 
 
-def _mean(columns: Sequence[str]):
-    """The mean point. Decimal sums are exact, so the order of the rows leaves no trace."""
+def _mean(columns: Sequence[str]) -> Column:
+    """The `mean` point. Decimal sums are exact, so the order of the rows leaves no trace."""
     means = (
         f"if(min({name}) = max({name}), min({name}), double(sum(cast({name} AS decimal(28, 14)))) / count(*))"
         for name in columns
     )
-    return F.expr(f"array({', '.join(means)})")
+    return F.expr(f"array({', '.join(means)}) AS mean")
 
 
 def _seeds(points: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
@@ -69,7 +71,7 @@ def _seeds(points: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
         F.expr(f"rint(({name} - {double(low)}) / {double((high - low) or 1)} * {steps})")
         for name, (low, high) in zip(columns, ranges)
     ]
-    summary = sorted(points.groupBy(*cell).agg(_mean(columns).alias("mean"), F.count("*").alias("n")).select("mean", "n").collect())
+    summary = sorted(points.groupBy(*cell).agg(_mean(columns), F.count("*").alias("n")).collect())
     cells, weights = np.array([row.mean for row in summary]), np.array([row.n for row in summary], dtype=float)
     if len(cells) <= k:
         return cells
@@ -88,7 +90,8 @@ def _weighted_k_means(cells: np.ndarray, weights: np.ndarray, k: int, random: np
         odds = weights * _squared_distances(cells, centres).min(axis=1)
     for _ in range(_MAX_SEEDING_STEPS):
         nearest = _squared_distances(cells, centres).argmin(axis=1)
-        moved = np.array([np.average(cells[nearest == i], axis=0, weights=weights[nearest == i]) for i in np.unique(nearest)])
+        clusters = [nearest == i for i in np.unique(nearest)]
+        moved = np.array([np.average(cells[members], axis=0, weights=weights[members]) for members in clusters])
         if np.array_equal(moved, centres):
             break
         centres = moved

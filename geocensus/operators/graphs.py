@@ -7,6 +7,7 @@ Ids that sort by place, as administrative codes do, make that little; any ids gi
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -29,6 +30,7 @@ def connected_groups(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -
     Brand and Todor, "In-database connected component analysis", 2020).
     """
     id_type = edges.schema["id_a"].dataType.simpleString()
+    schema = f"node {id_type}, rank long, leader {id_type}"
     labels, seed = None, 0
     edges = materialize(edges.select("id_a", "id_b"))
     while labels is None or not edges.isEmpty():
@@ -36,11 +38,12 @@ def connected_groups(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -
         ranked = edges.repartitionByRange("id_a", "id_b").selectExpr(
             f"xxhash64(id_a, {seed}) AS rank_a", "id_a", f"xxhash64(id_b, {seed}) AS rank_b", "id_b"
         )
-        found = map_rows(ranked, lambda rows: _local_groups(rows, edges_in_memory), f"node {id_type}, rank long, leader {id_type}")
+        found = map_rows(ranked, partial(_local_groups, edges_in_memory), schema)
         step = materialize(found.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS label")))
         labels = step if labels is None else materialize(_relabel(labels, "label", step))
         contracted = _relabel(_relabel(edges, "id_a", step), "id_b", step).where("id_a != id_b")
-        edges = materialize(contracted.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b").distinct())
+        ordered = contracted.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+        edges = materialize(ordered.distinct())
     return labels
 
 
@@ -49,7 +52,7 @@ def _relabel(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
 
 
-def _local_groups(edges: Iterator[tuple], chunk_size: int) -> Iterator[tuple]:
+def _local_groups(chunk_size: int, edges: Iterator[tuple]) -> Iterator[tuple]:
     """For each node of each chunk, the lowest (rank, id) that the chunk's edges connect it to."""
     parent: dict[tuple, tuple] = {}
 
@@ -75,11 +78,13 @@ def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Gives `node`, `hops` to the nearest known value, and `value`; both are null if none can be
     reached. Edges to anything outside `nodes` are ignored.
     """
-    links = edges.selectExpr("inline(array(struct(id_a AS node, id_b AS source), struct(id_b AS node, id_a AS source)))")
+    links = edges.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (node, source)")
     sources = nodes.selectExpr("node AS source", "if(value IS NULL, NULL, 0) AS hops", "value")
-    inbound = in_slices(links.join(nodes.where("value IS NULL").select("node"), "node").join(sources, "source"), ["node"])
+    blanks = nodes.where("value IS NULL").select("node")
+    inbound = in_slices(links.join(blanks, "node").join(sources, "source"), ["node"])
     homes = inbound.selectExpr("node AS source", "slice AS home").distinct()
-    watched = materialize(join_alike(inbound, homes, ["source"]).where("slice != home").select("slice", "source").distinct())
+    crossing = join_alike(inbound, homes, ["source"]).where("slice != home")
+    watched = materialize(crossing.select("slice", "source").distinct())
     schema = f"node {nodes.schema['node'].dataType.simpleString()}, hops int, value double"
 
     def fill_slices(informed: DataFrame) -> DataFrame:

@@ -46,4 +46,5 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     if not others or not order:
         return rows.dropDuplicates(list(keys))
     winner = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS winner")
-    return rows.groupBy(*keys).agg(winner).select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
+    columns = [name if name in keys else f"winner.{name}" for name in rows.columns]
+    return rows.groupBy(*keys).agg(winner).selectExpr(*columns)

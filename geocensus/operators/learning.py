@@ -21,7 +21,8 @@ def with_fold(rows: DataFrame, *identity: str) -> DataFrame:
 
 def feature_vector(features: Sequence[str]) -> Column:
     """These SQL expressions as the `features` column that MLlib expects."""
-    return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")).alias("features")
+    doubles = ", ".join(f"double({feature})" for feature in features)
+    return array_to_vector(F.expr(f"array({doubles})")).alias("features")
 
 
 def linear_score(model: Model, features: Sequence[str]) -> str:

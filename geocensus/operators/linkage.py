@@ -74,23 +74,25 @@ def best_match(rows: DataFrame, units: DataFrame, level: Level, keep: Sequence[s
     )
 
 
-def all_matches(rows: DataFrame, units: DataFrame, level: Level, keep: Sequence[str], attach: Sequence[str] = ()) -> DataFrame:
+def all_matches(
+    rows: DataFrame, units: DataFrame, level: Level, keep: Sequence[str], attach: Sequence[str] = ()
+) -> DataFrame:
     """Like `best_match`, with one result per candidate of the best tier and its columns `attach`."""
     by_tier = Window.partitionBy(*keep).orderBy(F.asc_nulls_last("match_tier"))
-    spelling = ", ".join(level.spelling)
+    matched_spelling = ", ".join(f"unit.{name}" for name in level.spelling)
     winners = (
         _agreements(rows, units, level)
         .select(
             *keep,
             "match_tier",
-            F.expr(f"if(match_tier IS NULL, NULL, struct({', '.join(f'unit.{name}' for name in level.spelling)}))").alias("spelling"),
+            F.expr(f"if(match_tier IS NULL, NULL, struct({matched_spelling})) AS spelling"),
             F.rank().over(by_tier).alias("tier_rank"),
             F.row_number().over(by_tier).alias("pair_no"),
             F.sum(F.expr("if(match_tier IS NULL, 0, n_units)")).over(by_tier).alias("n_candidates"),
         )
         .where("if(match_tier IS NULL, pair_no, tier_rank) = 1")
     )
-    members = units.selectExpr(f"struct({spelling}) AS spelling", level.id, *attach)
+    members = units.select(F.struct(*level.spelling).alias("spelling"), level.id, *attach)
     return winners.join(members, "spelling", "left").select(*keep, level.id, "match_tier", "n_candidates", *attach)
 
 

@@ -4,43 +4,62 @@ A polygon is the signed sum of the vertical strips beneath its edges: added for
 west, taken away for those that run east. So no intersection ever has to be built as a shape.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
-from geocensus.functions.formulas import double
+from geocensus.functions.formulas import double, fields_of
 from geocensus.functions.projections import TO_EQUAL_AREA
 
 # A sum this much smaller than its terms is what rounding leaves of zero.
 _ROUNDING = double(1e-9)
 
 
+def _oriented_plane() -> Column:
+    return geometry.orient(TO_EQUAL_AREA.of_geometry("geometry"))
+
+
 def common_areas(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Those `pairs` of ids whose shapes in degrees overlap, with `common_sqm`, `left_sqm` and `right_sqm`.
 
     The first column of `pairs` is the id in `left`, and the second that in `right`.
     """
+
+    def height_gap(x: str) -> str:
+        rises = [f"({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1) / ({edge}.x2 - {edge}.x1)" for edge in "ef"]
+        return f"(e.y1 - f.y1) + {rises[0]} - {rises[1]}"
+
+    # Two strips share the area under the lower edge, which is their mean less half the area
+    # between them. The means cancel over a closed ring, which leaves the area between.
+    mean_gap = "if(gap1 * gap2 < 0, (gap1 * gap1 + gap2 * gap2) / abs(gap1 - gap2), abs(gap1 + gap2)) / 2D"
+    pair = (*pairs.columns, "left_sqm", "right_sqm")
+    return (
+        _stacked_edges(pairs, left, right)
+        .selectExpr("*", f"{height_gap('west')} AS gap1", f"{height_gap('east')} AS gap2")
+        .selectExpr(*pair, f"-sign((e.x2 - e.x1) * (f.x2 - f.x1)) * (east - west) * {mean_gap} / 2D AS term")
+        .groupBy(*pair)
+        .agg(F.expr("sum(term) AS common_sqm"), F.expr("sum(abs(term)) AS magnitude"))
+        .where(f"common_sqm > {_ROUNDING} * magnitude")
+        .drop("magnitude")
+    )
+
+
+def _stacked_edges(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each pair, the edges `e` and `f` of its two shapes that both span from `west` to `east`."""
     left_id, right_id = pairs.columns
 
     def prepared(shapes: DataFrame, id_column: str, side: str) -> DataFrame:
-        plane = geometry.orient(TO_EQUAL_AREA.of_geometry("geometry"))
         measures = F.struct(geometry.planar_area("plane"), geometry.edge_runs("plane"))
         return (
             shapes.join(pairs, id_column, "left_semi")
-            .select(id_column, F.explode(F.array(plane)).alias("plane"))
-            .select(id_column, F.inline(F.array(measures)).alias(f"{side}_sqm", f"{side}_runs"))
+            .select(id_column, _oriented_plane().alias("plane"))
+            .select(id_column, fields_of(measures).alias(f"{side}_sqm", f"{side}_runs"))
             .where(f"{side}_sqm > 0")
         )
 
     pair = (left_id, right_id, "left_sqm", "right_sqm")
-
-    def height_gap(x: str) -> str:
-        rises = [f"({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1) / ({edge}.x2 - {edge}.x1)" for edge in "ef"]
-        return f"(e.y1 - f.y1) + {rises[0]} - {rises[1]}"
-
-    # Two strips share the area under the lower edge, which is their mean less half the area
-    # between them. The means cancel over a closed ring, which leaves the area between.
-    mean_gap = "if(gap1 * gap2 < 0, (gap1 * gap1 + gap2 * gap2) / abs(gap1 - gap2), abs(gap1 + gap2)) / 2D"
     return (
         pairs.join(prepared(left, left_id, "left"), left_id)
         .join(prepared(right, right_id, "right"), right_id)
@@ -55,40 +74,46 @@ def common_areas(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFra
             "least(greatest(e.x1, e.x2), greatest(f.x1, f.x2)) AS east",
         )
         .where("west < east")
-        .selectExpr("*", f"{height_gap('west')} AS gap1", f"{height_gap('east')} AS gap2")
-        .selectExpr(*pair, f"-sign((e.x2 - e.x1) * (f.x2 - f.x1)) * (east - west) * {mean_gap} / 2D AS term")
-        .groupBy(*pair)
-        .agg(F.expr("sum(term) AS common_sqm"), F.expr("sum(abs(term)) AS magnitude"))
-        .where(f"common_sqm > {_ROUNDING} * magnitude")
-        .drop("magnitude")
     )
 
 
-def grid_shares(shapes: DataFrame, keep: list[str], cell_m: float) -> DataFrame:
+def grid_shares(shapes: DataFrame, keep: Sequence[str], cell_m: float) -> DataFrame:
     """Cut shapes in degrees along an equal-area grid.
 
     Gives the columns `keep`, which identify a shape, `cell_x`, `cell_y` and the `share` of the
     shape in that cell. A shape's shares add up to 1; parts that count negative, as in a ring
     that crosses itself, get none, and a sliver too thin to measure is shared out along its edges.
     """
-    cell = double(cell_m)
-    plane = geometry.orient(TO_EQUAL_AREA.of_geometry("geometry"))
-
-    def height(x: str) -> str:
-        return f"y1 + (y2 - y1) * ({x} - x1) / (x2 - x1)"
+    # The mean filled height of a cell under a piece that rises from `low` to `high` above its floor.
+    start, end = (f"least(greatest({height}, 0D), 1D)" for height in ("low", "high"))
+    under_slope = f"({end} - {start}) * ({end} + {start}) / 2D + (greatest(high, 1D) - greatest(low, 1D))"
+    filled = f"if(high = low, {start}, ({under_slope}) / (high - low))"
+    cell = (*keep, "cell_x", "cell_y")
+    return (
+        _pieces_by_column(shapes, keep, cell_m)
+        .selectExpr("*", "explode(sequence(bottom, greatest(bottom, floor(y_west), floor(y_east)))) AS cell_y")
+        .selectExpr("*", "least(y_west, y_east) - cell_y AS low", "greatest(y_west, y_east) - cell_y AS high")
+        .selectExpr(*cell, f"width * {filled} AS term", "high >= 0 AND low < 1 AS crosses")
+        .groupBy(*cell)
+        .agg(
+            F.expr(f"if(sum(term) > {_ROUNDING} * sum(abs(term)), sum(term), 0D) AS area"),
+            F.expr("count_if(crosses) AS n_edges"),
+        )
+        .withColumns({f"all_{name}": F.sum(name).over(Window.partitionBy(*keep)) for name in ("area", "n_edges")})
+        .selectExpr(*cell, "coalesce(try_divide(area, all_area), try_divide(n_edges, all_n_edges)) AS share")
+        .where("share > 0")
+    )
 
-    def clamped(y: str) -> str:
-        return f"least(greatest({y}, 0D), 1D)"
 
-    # The mean filled height of a cell under an edge that rises from `low` to `high` above its floor.
-    filled = f"""if(high = low, {clamped("low")},
-                    (({clamped("high")} - {clamped("low")}) * ({clamped("high")} + {clamped("low")}) / 2D
-                     + (greatest(high, 1D) - greatest(low, 1D))) / (high - low))"""
+def _pieces_by_column(shapes: DataFrame, keep: Sequence[str], cell_m: float) -> DataFrame:
+    """Each edge's piece in each grid column, in cell units, with the `bottom` row of its ring."""
+    size = double(cell_m)
+    ends = {"x1": "a[0]", "y1": "a[1]", "x2": "b[0]", "y2": "b[1]"}
     return (
-        shapes.select(*keep, F.explode(F.flatten(plane)).alias("ring"))
-        .selectExpr(*keep, "ring", f"floor(array_min(transform(ring, v -> v[1])) / {cell}) AS bottom")
+        shapes.select(*keep, F.explode(F.flatten(_oriented_plane())).alias("ring"))
+        .selectExpr(*keep, "ring", f"floor(array_min(transform(ring, v -> v[1])) / {size}) AS bottom")
         .selectExpr(*keep, "bottom", f"inline(arrays_zip(ring, {geometry.NEXT_VERTICES})) AS (a, b)")
-        .selectExpr(*keep, "bottom", f"a[0] / {cell} AS x1", f"a[1] / {cell} AS y1", f"b[0] / {cell} AS x2", f"b[1] / {cell} AS y2")
+        .selectExpr(*keep, "bottom", *(f"{metres} / {size} AS {name}" for name, metres in ends.items()))
         .where("x1 != x2")
         .selectExpr("*", "explode(sequence(floor(x1), floor(x2))) AS cell_x")
         .selectExpr("*", "greatest(least(x1, x2), cell_x) AS west", "least(greatest(x1, x2), cell_x + 1) AS east")
@@ -97,20 +122,6 @@ def grid_shares(shapes: DataFrame, keep: list[str], cell_m: float) -> DataFrame:
             "bottom",
             "cell_x",
             "sign(x1 - x2) * (east - west) AS width",
-            f"{height('west')} AS y_west",
-            f"{height('east')} AS y_east",
-        )
-        .selectExpr("*", "explode(sequence(bottom, greatest(bottom, floor(y_west), floor(y_east)))) AS cell_y")
-        .selectExpr("*", "least(y_west, y_east) - cell_y AS low", "greatest(y_west, y_east) - cell_y AS high")
-        .selectExpr(*keep, "cell_x", "cell_y", f"width * {filled} AS term", "high >= 0 AND low < 1 AS crosses")
-        .groupBy(*keep, "cell_x", "cell_y")
-        .agg(
-            F.expr(f"if(sum(term) > {_ROUNDING} * sum(abs(term)), sum(term), 0D) AS area"),
-            F.expr("count_if(crosses) AS n_edges"),
+            *(f"y1 + (y2 - y1) * ({side} - x1) / (x2 - x1) AS y_{side}" for side in ("west", "east")),
         )
-        .withColumns({f"all_{name}": F.sum(name).over(Window.partitionBy(*keep)) for name in ("area", "n_edges")})
-        .selectExpr(
-            *keep, "cell_x", "cell_y", "coalesce(try_divide(area, all_area), try_divide(n_edges, all_n_edges)) AS share"
-        )
-        .where("share > 0")
     )

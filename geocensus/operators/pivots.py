@@ -60,7 +60,9 @@ def flatten(report: DataFrame, level: Level) -> DataFrame:
     return drop_subtotals(forward_fill(report), level.names[:-1])
 
 
-def reconcile_subtotals(report: DataFrame, label: str, counts: Sequence[str], marker: str = SUBTOTAL_MARKER) -> DataFrame:
+def reconcile_subtotals(
+    report: DataFrame, label: str, counts: Sequence[str], marker: str = SUBTOTAL_MARKER
+) -> DataFrame:
     """Set each row labelled "<name> <marker>" against the rows since the label before it.
 
     Gives `file`, `row_no`, the name in `label`, `n_rows`, and per count `stated_<count>` and `<count>_gap`.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
-from geocensus.functions.formulas import double
+from geocensus.functions.formulas import double, fields_of
 from geocensus.functions.sphere import METRES_PER_DEGREE
 from geocensus.session import side_by_side
 from geocensus.storage import materialize
@@ -21,7 +21,7 @@ _BOX = ("min_x", "min_y", "max_x", "max_y")
 
 def _with_box(shapes: DataFrame, margin_m: float = 0) -> DataFrame:
     """Add the box of `geometry` and the `cell_size` of its grid, dropping shapes without a vertex."""
-    boxes = shapes.select("*", F.inline(F.array(geometry.bounds("geometry")))).where("min_x IS NOT NULL")
+    boxes = shapes.select("*", fields_of(geometry.bounds("geometry"))).where("min_x IS NOT NULL")
     if margin_m:
         north = double(margin_m / METRES_PER_DEGREE)
         east = f"{north} / cos(radians(least(greatest(-min_y, max_y) + {north}, 89.9D)))"
@@ -66,7 +66,8 @@ class PolygonIndex:
             .join(probes, ["grid", "cell_x", "cell_y"])
             .where("lon >= min_x AND lon <= max_x AND lat >= min_y AND lat <= max_y")
         )
-        return candidates.where(geometry.covers(F.get("geometry", 0), "lon", "lat")).select(*points.columns, *self._keep)
+        inside = geometry.covers(F.get("geometry", 0), "lon", "lat")
+        return candidates.where(inside).select(*points.columns, *self._keep)
 
 
 def overlapping_boxes(left: DataFrame, left_id: str, right: DataFrame, right_id: str, margin_m: float = 0) -> DataFrame:
@@ -86,9 +87,10 @@ def overlapping_boxes(left: DataFrame, left_id: str, right: DataFrame, right_id:
         visiting = f"transform({grids_to_visit}, size -> struct('{other_side}' AS host, size AS grid))"
         return _in_cells(boxes.selectExpr("*", f"inline(concat(array({at_home}), {visiting}))")).alias(side)
 
+    left_cells = filed(left_boxes, "l", "r", f"filter({right_sizes}, size -> size > cell_size)")
+    right_cells = filed(right_boxes, "r", "l", f"filter({left_sizes}, size -> size >= cell_size)")
     return (
-        filed(left_boxes, "l", "r", f"filter({right_sizes}, size -> size > cell_size)")
-        .join(filed(right_boxes, "r", "l", f"filter({left_sizes}, size -> size >= cell_size)"), ["host", "grid", "cell_x", "cell_y"])
+        left_cells.join(right_cells, ["host", "grid", "cell_x", "cell_y"])
         .where(
             """l.min_x <= r.max_x AND r.min_x <= l.max_x AND l.min_y <= r.max_y AND r.min_y <= l.max_y
                AND cell_x = floor(greatest(l.min_x, r.min_x) / grid)

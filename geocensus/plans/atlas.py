@@ -21,7 +21,7 @@ from geocensus.operators.cleaning import with_plain_keys
 from geocensus.operators.grouping import join_alike, latest
 from geocensus.operators.ordering import scan_in_order
 from geocensus.operators.pivots import ROW
-from geocensus.operators.topology import shared_borders
+from geocensus.operators.topology import shared_borders, spanning_links
 from geocensus.plans.boundaries import FromGeometry, as_is, best_survey_records, mapped_units, single_wards
 from geocensus.plans.census import COUNTS, PLACE, named_report, places
 from geocensus.plans.shapes import national_shapes
@@ -43,7 +43,8 @@ def assign_to_wards(place_rows: DataFrame, wards: DataFrame) -> DataFrame:
 
 def with_place_totals(wards: DataFrame, assigned: DataFrame) -> DataFrame:
     """Add `n_places` and the summed counts of each ward's `assigned` places; the counts are null without any."""
-    sums = assigned.groupBy("ward_id").agg(F.count("*").alias("n_places"), *(F.sum(name).alias(name) for name in COUNTS))
+    counts = [F.sum(name).alias(name) for name in COUNTS]
+    sums = assigned.groupBy("ward_id").agg(F.count("*").alias("n_places"), *counts)
     return wards.join(sums, "ward_id", "left").fillna({"n_places": 0})
 
 
@@ -71,7 +72,8 @@ def _district_age_rows(tables: Tables, counts: Sequence[str], **sums) -> DataFra
 def ward_atlas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one record per ward with its shape, population and density, counting nobody twice."""
     rows = atlas(Tables(spark, data_dir), geometry=as_is).select(*ATLAS_COLUMNS, "geometry")
-    return OutputFolder.for_input(spark, data_dir, out_dir, "ward_atlas").write_table(rows, "ward_atlas").drop("geometry")
+    outputs = OutputFolder.for_input(spark, data_dir, out_dir, "ward_atlas")
+    return outputs.write_table(rows, "ward_atlas").drop("geometry")
 
 
 def density_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +87,8 @@ def density_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("density").alias("class_min"), F.max("density").alias("class_max"))
         .selectExpr("collect_list(struct(*))")
     )
-    return wards.withColumn("legend", legend.scalar()).selectExpr(
-        "ward_id", "density", "inline_outer(filter(legend, entry -> density >= entry.class_min AND density <= entry.class_max))"
-    )
+    own_class = "filter(legend, entry -> density >= entry.class_min AND density <= entry.class_max)"
+    return wards.withColumn("legend", legend.scalar()).selectExpr("ward_id", "density", f"inline_outer({own_class})")
 
 
 def densest_wards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,8 @@ def district_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     wards = materialize(mapped_units(tables, WARD))
     homes = places(tables, "census_households", ["total", "urban_total", "rural_total"])
-    households = assign_to_wards(homes.select(*PLACE, "total"), wards).groupBy("ward_id").agg(F.sum("total").alias("households"))
+    assigned_homes = assign_to_wards(homes.select(*PLACE, "total"), wards)
+    households = assigned_homes.groupBy("ward_id").agg(F.sum("total").alias("households"))
     sums = (
         _with_population(wards, tables, wards)
         .join(households, "ward_id", "left")
@@ -180,7 +182,10 @@ def ward_young_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each ward's people aged 15 to 34, applying its district's urban and rural shares to its own counts."""
     tables = Tables(spark, data_dir)
     shares = {
-        f"{settlement}_share": F.try_divide(*(add_valid_counts(age_columns([settlement], bands)) for bands in (YOUNG_BANDS, AGE_BANDS)))
+        f"{settlement}_share": F.try_divide(
+            add_valid_counts(age_columns([settlement], YOUNG_BANDS)),
+            add_valid_counts(age_columns([settlement], AGE_BANDS)),
+        )
         for settlement in SETTLEMENTS
     }
     young = "urban * coalesce(urban_share, rural_share) + rural * coalesce(rural_share, urban_share)"
@@ -216,7 +221,7 @@ def urban_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     dense = materialize(atlas(tables).where(f"density >= {URBAN_DENSITY}").select("ward_id", "total"))
     shapes = national_shapes(tables).withColumnRenamed("gid_3", "ward_id").join(dense, "ward_id", "left_semi")
-    groups = graphs.connected_groups(shared_borders(shapes, "ward_id")).toDF("ward_id", "label")
+    groups = graphs.connected_groups(spanning_links(shapes, "ward_id")).toDF("ward_id", "label")
     members = dense.join(groups, "ward_id", "left").withColumn("label", F.coalesce("label", "ward_id"))
     clusters = members.groupBy("label").agg(
         F.min("ward_id").alias("cluster_id"), F.count("*").alias("cluster_wards"), F.sum("total").alias("cluster_total")
@@ -228,5 +233,7 @@ def fill_density_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give wards without a density the mean of their neighbours, working inwards from the edge of each gap."""
     tables = Tables(spark, data_dir)
     wards = materialize(atlas(tables).selectExpr("ward_id AS node", "density AS value"))
-    filled = graphs.fill_from_neighbours(wards, shared_borders(national_shapes(tables), "gid_3"))
+    shapes = national_shapes(tables).withColumnRenamed("gid_3", "node")
+    gaps = shapes.join(wards.where("value IS NULL"), "node", "left_semi")
+    filled = graphs.fill_from_neighbours(wards, shared_borders(shapes, "node", around=gaps))
     return filled.toDF("ward_id", "hops", "density")

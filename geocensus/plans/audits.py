@@ -18,7 +18,7 @@ from geocensus.storage import materialize, materialize_all
 
 
 def district_swap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the partners of each surveyed district and survey record, to see which districts the swap loses or repeats."""
+    """Count the partners of each surveyed district and survey record, to see what the swap loses or repeats."""
     return swap_partners(Tables(spark, data_dir), DISTRICT)
 
 
@@ -31,7 +31,8 @@ def release_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     published = WARD_POPULATION.rows(tables, mapped_units(tables, WARD, area_sqm=area_sqm))
     summed = published.groupBy("city").agg(F.count("*").alias("n_rows"), F.sum("total").alias("published_total"))
     once = places(tables).groupBy("city").agg(F.count("*").alias("n_places"), F.sum("total").alias("census_total"))
-    return join_alike(summed, once, ["city"], "full").fillna(0).selectExpr("*", "published_total - census_total AS excess")
+    compared = join_alike(summed, once, ["city"], "full").fillna(0)
+    return compared.selectExpr("*", "published_total - census_total AS excess")
 
 
 def pair_survey_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,7 @@ def survey_swap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ward_boundaries_with_fallback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a ward map as GeoJSON that loses and repeats no ward, keeping national polygons where the survey has none."""
+    """Write a ward map as GeoJSON that has every ward once, keeping national polygons where the survey has none."""
     path = OutputFolder.for_input(spark, data_dir, out_dir, "fallback").claim("ward_boundaries_with_fallback").path
     wards = wards_with_fallback(Tables(spark, data_dir)).withColumn("area_sqm", area_sqm("geometry"))
     write_geojson(wards.drop("replaced"), path, mode="overwrite")

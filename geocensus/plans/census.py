@@ -77,9 +77,8 @@ def households_by_size(inputs: Inputs) -> DataFrame:
         flat_report(inputs, "census_households", size_columns(SETTLEMENTS))
         .withColumns({name: add_counts(size_columns(SETTLEMENTS, sizes)) for name, sizes in SIZE_GROUPS.items()})
         .withColumn("households", add_counts(SIZE_GROUPS))
-        .selectExpr(
-            *ROW, *WARD.names, *SIZE_GROUPS, "households", f"if(households > 0, ({persons}) / households, NULL) AS mean_size"
-        )
+        .withColumn("mean_size", F.expr(f"if(households > 0, ({persons}) / households, NULL)"))
+        .select(*ROW, *WARD.names, *SIZE_GROUPS, "households", "mean_size")
     )
 
 

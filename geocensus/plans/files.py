@@ -68,18 +68,24 @@ def scan_excel_multiheader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each delivered file a status, name the first upload of each copy, and quarantine what is unreadable."""
-    files = _delivered(spark, data_dir).selectExpr("*", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS digest")
+    files = _delivered(spark, data_dir).selectExpr(
+        "*",
+        "substring_index(path, '.', -1) AS format",
+        "bigint(length(content)) AS n_bytes",
+        "sha2(content, 256) AS digest",
+    )
     checks = [
         decode_geojson(files.where(path_ends_in(".geojson"))).drop("features"),
         check_workbooks(files.where(path_ends_in(".xlsx"))),
         decode_shapefiles(files),
     ]
-    checked = materialize(reduce(DataFrame.unionByName, checks).withColumn("format", F.substring_index("path", ".", -1)))
+    checked = materialize(reduce(DataFrame.unionByName, checks))
     described = ["path", "format", "n_bytes", "status"]
     outputs = OutputFolder.for_input(spark, data_dir, out_dir, "source_file_audit")
     outputs.write_table(checked.where(f"status != '{OK}'").select(*described), "quarantined_files")
     originals = checked.where(f"status = '{OK}'").groupBy("status", "digest").agg(F.min("path").alias("original"))
-    return join_alike(checked, originals, ["status", "digest"], "left").selectExpr(*described, "nullif(original, path) AS copy_of")
+    compared = join_alike(checked, originals, ["status", "digest"], "left")
+    return compared.selectExpr(*described, "nullif(original, path) AS copy_of")
 
 
 def sink_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

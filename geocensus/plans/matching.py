@@ -91,12 +91,13 @@ def stale_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List wards and districts whose title in the census is not that on the map, as after an upgrade."""
     spellings, wards = _spellings_and_wards(Tables(spark, data_dir))
     matched = linkage.best_match(spellings, wards, WARD, [*WARD.spelling, *WARD.title_keys, "n_rows"])
+    titles = wards.selectExpr("ward_id", "dist_id", "ward_title_en AS ward_on_map", "dist_title_en AS dist_on_map")
     return (
         matched.where("n_candidates = 1")
-        .join(wards.selectExpr("ward_id", "dist_id", "ward_title_en AS ward_on_map", "dist_title_en AS dist_on_map"), "ward_id")
+        .join(titles, "ward_id")
         .selectExpr(
-            """stack(2, 'ward', ward_id, ward_title_en, ward_on_map,
-                        'district', dist_id, dist_title_en, dist_on_map) AS (level, unit_id, census_title, map_title)""",
+            """stack(2, 'ward', ward_id, ward_title_en, ward_on_map, 'district', dist_id, dist_title_en, dist_on_map)
+               AS (level, unit_id, census_title, map_title)""",
             "n_rows",
         )
         .where("census_title != map_title")

@@ -61,7 +61,7 @@ _MAX_LOG_PERSONS = 40
 
 def pair_features(pairs: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the `PAIR_FEATURES` to pairs of census labels (`city`, `district`, `ward`) and a map ward `gid_3`."""
-    wards = national_units(inputs, WARD).selectExpr("ward_id AS gid_3", f"struct({', '.join(WARD.match_columns)}) AS unit")
+    wards = national_units(inputs, WARD).select("ward_id", F.struct(*WARD.match_columns)).toDF("gid_3", "unit")
     compared = normalize_labels(pairs, WARD, inputs.rules).join(wards, "gid_3", "left")
     return compared.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in PAIR_FEATURES.items())).drop("unit")
 
@@ -73,7 +73,8 @@ def score_pairs(pairs: DataFrame, inputs: Inputs, model_path: str) -> DataFrame:
 
 
 def _with_score(pairs: DataFrame, log_odds: str) -> DataFrame:
-    return pairs.selectExpr("*", f"round(1 / (1 + exp(-({log_odds}))), 6) AS score").selectExpr("*", "score >= 0.5 AS predicted")
+    scored = pairs.selectExpr("*", f"round(1 / (1 + exp(-({log_odds}))), 6) AS score")
+    return scored.selectExpr("*", "score >= 0.5 AS predicted")
 
 
 def learned_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,9 +87,11 @@ def learned_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = No
     compared = learning.with_fold(pair_features(tables.read("reviewed_pairs"), tables), *WARD.keys, "gid_3")
     pairs = materialize(compared.select("pair_id", "same_place", "fold", *PAIR_FEATURES))
     # One certain match and one certain miss, in no fold, keep a model defined however few verdicts there are.
-    anchors = spark.range(2).selectExpr("-1 AS fold", "double(id) AS label", *("double(id)" for _ in PAIR_FEATURES), "1L")
+    all_or_nothing = [f"double(id) AS {name}" for name in ("label", *PAIR_FEATURES)]
+    anchors = spark.range(2).selectExpr("-1 AS fold", *all_or_nothing, "1L AS count")
     # Training reads the counts of the few possible feature patterns, in a fixed order.
-    verdicts = pairs.where("same_place IS NOT NULL").groupBy("fold", F.expr("double(same_place) AS label"), *PAIR_FEATURES).count()
+    judged = pairs.where("same_place IS NOT NULL").selectExpr("*", "double(same_place) AS label")
+    verdicts = judged.groupBy("fold", "label", *PAIR_FEATURES).count()
     patterns = materialize(verdicts.union(anchors).repartition(1).sortWithinPartitions(*verdicts.columns))
 
     def train(rows: DataFrame) -> LogisticRegressionModel:
@@ -136,7 +139,8 @@ def estimate_totals(wards: DataFrame) -> DataFrame:
         known = examples.where(f"held_out = {fold} AND fold != {fold} AND label IS NOT NULL")
         if known.isEmpty():
             return "0D"
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(known.select("label", learning.feature_vector(features)))
+        training = known.select("label", learning.feature_vector(features))
+        model = LinearRegression(regParam=1e-3, solver="normal").fit(training)
         return learning.linear_score(model, features)
 
     log_estimate = learning.out_of_fold(examples, log_estimate_without)

@@ -63,11 +63,11 @@ def correction_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         numbers = F.lit([rule.rule_no for rule in rules.of_kind(kind)]).cast("array<long>")
         return F.transform(names.applied_replacements(label, rules.pairs(kind)), lambda turn: F.get(numbers, turn))
 
+    district_rule = rule_for(bare_map_name("name_2", rules), "district_name")
+    ward_rules = rule_for(bare_map_name("name_3", rules), "ward_name"), rule_for("gid_3", "ward_id")
     applied = [
-        tables.read("national_districts", "name_2").select(F.array(rule_for(bare_map_name("name_2", rules), "district_name"))),
-        tables.read("national_wards", "gid_3", "name_3").select(
-            F.array(rule_for(bare_map_name("name_3", rules), "ward_name"), rule_for("gid_3", "ward_id"))
-        ),
+        tables.read("national_districts", "name_2").select(F.array(district_rule)),
+        tables.read("national_wards", "gid_3", "name_3").select(F.array(*ward_rules)),
         flat_report(tables, "census_population").select(F.concat(rules_for("city"), rules_for("ward"))),
     ]
     hits = reduce(DataFrame.union, applied).toDF("rule_nos").selectExpr("explode_outer(rule_nos) AS rule_no")

@@ -68,7 +68,7 @@ def young_population_table(named: DataFrame, districts: DataFrame) -> DataFrame:
 def household_table(named: DataFrame, wards: DataFrame) -> DataFrame:
     """The published households for named rows of the household report. Single sizes keep their blanks."""
     sources = {name: size_columns([settlement], sizes) for name, (settlement, sizes) in HOUSEHOLD_BUCKETS.items()}
-    buckets = {name: add_counts(columns) if len(columns) > 1 else named[columns[0]] for name, columns in sources.items()}
+    buckets = {name: add_counts(sizes) if len(sizes) > 1 else named[sizes[0]] for name, sizes in sources.items()}
     return link_to_boundaries(named.withColumns(buckets), wards, WARD, list(buckets))
 
 
@@ -80,7 +80,9 @@ class BoundaryOutput:
     level: Level
 
     def write(self, inputs: Inputs, outputs: OutputFolder) -> None:
-        write_geojson(refined_units(inputs, self.level, geometry=as_is), outputs.claim(self.name).path, mode="overwrite")
+        """Replace the output by the boundaries refined from `inputs`."""
+        features = refined_units(inputs, self.level, geometry=as_is)
+        write_geojson(features, outputs.claim(self.name).path, mode="overwrite")
 
     def read(self, outputs: OutputFolder, *columns: str) -> DataFrame:
         """These columns of the written features, or all."""
@@ -106,6 +108,7 @@ class CensusOutput:
 
     @property
     def level(self) -> Level:
+        """The level of the boundaries that the report is linked to."""
         return self.boundaries.level
 
     def rows(self, inputs: Inputs, units: DataFrame) -> DataFrame:
@@ -142,7 +145,9 @@ def receive_delivery(tables: Tables, outputs: OutputFolder, needed: Sequence[str
     return delivery
 
 
-def _publish(output: BoundaryOutput | CensusOutput, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+def _publish(
+    output: BoundaryOutput | CensusOutput, spark: SparkSession, data_dir: str, out_dir: str | None
+) -> DataFrame:
     return output.publish(Tables(spark, data_dir), OutputFolder.for_input(spark, data_dir, out_dir, output.name))
 
 

@@ -36,6 +36,7 @@ class _Run:
             self.mark("started")
 
     def mark(self, step: str) -> None:
+        """Record that this run has finished `step`."""
         (self._markers / step).touch()
 
     def write_once(self, name: str, write: Callable[[], None]) -> None:
@@ -90,7 +91,7 @@ def full_release(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def full_release_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the whole release from delivered GeoJSON files, shapefiles and workbooks, listing those it cannot read."""
+    """Publish the whole release from delivered GeoJSON files, shapefiles and workbooks, listing unreadable ones."""
     tables = Tables(spark, data_dir)
     outputs = OutputFolder.for_input(spark, data_dir, out_dir, "full_release_from_files")
     delivery = publish.receive_delivery(tables, outputs, list(FILE_NAMES))

@@ -71,4 +71,5 @@ def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "total",
         "total - previous.total AS total_change",
     )
-    return OutputFolder.for_input(spark, data_dir, out_dir, "revision_history").write_table(versions, "revision_history")
+    outputs = OutputFolder.for_input(spark, data_dir, out_dir, "revision_history")
+    return outputs.write_table(versions, "revision_history")

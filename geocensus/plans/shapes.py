@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
+from geocensus.functions.formulas import fields_of
 from geocensus.functions.projections import FROM_EQUAL_AREA, TO_EQUAL_AREA, from_utm
 from geocensus.operators import topology
 from geocensus.operators.overlay import common_areas
@@ -23,7 +24,7 @@ def national_shapes(tables: Tables) -> DataFrame:
 
 def with_centroid_in_degrees(rows: DataFrame) -> DataFrame:
     """Replace `centroid`, from `equal_area_centroid`, by `lon` and `lat`."""
-    plane = rows.select("*", F.inline_outer(F.array("centroid")).alias("lon", "lat")).drop("centroid")
+    plane = rows.select("*", fields_of("centroid").alias("lon", "lat")).drop("centroid")
     return FROM_EQUAL_AREA.of_points(plane, ("lon", "lat"), ("lon", "lat"))
 
 

@@ -10,5 +10,6 @@ WITH wards AS (
     WHERE source = 'age' AND city_en IS NOT NULL AND dist_en IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY city_en, dist_en, dist_title_en ORDER BY file DESC, row_no DESC) = 1
 )
-SELECT city_en, dist_en, dist_title_en, coalesce(n_wards, 0) AS n_wards, ward_total, age_total, age_total - ward_total AS gap
+SELECT city_en, dist_en, dist_title_en, coalesce(n_wards, 0) AS n_wards,
+       ward_total, age_total, age_total - ward_total AS gap
 FROM wards FULL JOIN ages USING (city_en, dist_en, dist_title_en)

@@ -3,7 +3,8 @@ WITH points AS (
     FROM (SELECT fid, COLUMNS('^pop_') FROM survey_districts) UNPIVOT (persons FOR figure IN (COLUMNS('^pop_')))
     WHERE persons > 0 AND isfinite(persons)
 ), fitted AS (
-    SELECT fid, count(*) AS n, (n * sum(x * y) - sum(x) * sum(y)) / nullif(n * sum(x * x) - sum(x) * sum(x), 0) AS slope,
+    SELECT fid, count(*) AS n,
+           (n * sum(x * y) - sum(x) * sum(y)) / nullif(n * sum(x * x) - sum(x) * sum(x), 0) AS slope,
            avg(y) - slope * avg(x) AS intercept
     FROM points
     GROUP BY fid

@@ -11,7 +11,7 @@ WITH compact AS (
     QUALIFY row_number() OVER (PARTITION BY field, label ORDER BY rule_no) = 1
 )
 SELECT field, label, corrected, title,
-       CASE WHEN regexp_full_match(bare, '[0-9]+') THEN coalesce(nullif(ltrim(bare, '0'), ''), '0') ELSE bare END AS name,
+       if(regexp_full_match(bare, '[0-9]+'), coalesce(nullif(ltrim(bare, '0'), ''), '0'), bare) AS name,
        lower(translate(strip_accents(name), 'ĐđÐð ' || chr(160), 'dddd')) AS name_en,
        lower(translate(strip_accents(title), 'ĐđÐð ' || chr(160), 'dddd')) AS title_en
 FROM split

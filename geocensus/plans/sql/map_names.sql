@@ -1,6 +1,7 @@
 -- The cleaned name and title of each district and ward of the national map.
 WITH features AS (
-    SELECT 'district' AS layer, gid_2 AS id, regexp_extract(name_2, '^[^(]*') AS text, type_2 AS type FROM national_districts
+    SELECT 'district' AS layer, gid_2 AS id, regexp_extract(name_2, '^[^(]*') AS text, type_2 AS type
+    FROM national_districts
     UNION ALL SELECT 'ward', gid_3, regexp_extract(name_3, '^[^(]*'), type_3 FROM national_wards
 ), split AS (
     SELECT layer, id,

@@ -2,7 +2,8 @@ WITH documents AS (
     SELECT path, try(decode(content)::JSON) AS document FROM source_files WHERE path LIKE '%.geojson'
 ), features AS (
     SELECT path, generate_subscripts(listed, 1) - 1 AS feature_no, unnest(listed) AS feature
-    FROM (SELECT path, document -> '$.features[*]' AS listed FROM documents WHERE (document ->> 'type') = 'FeatureCollection')
+    FROM (SELECT *, document -> '$.features[*]' AS listed FROM documents)
+    WHERE (document ->> 'type') = 'FeatureCollection'
 ), shaped AS (
     SELECT path, feature_no, feature -> 'properties' AS p,
            CASE feature ->> '$.geometry.type'

@@ -1,6 +1,7 @@
 -- uses: shape_measures
 WITH authalic AS (
-    SELECT *, (2 - 1 / 298.257223563e0) / 298.257223563e0 AS e2, sqrt(e2) AS e, cos(radians(30)) / sqrt(1 - e2 / 4) AS k0,
+    SELECT *, (2 - 1 / 298.257223563e0) / 298.257223563e0 AS e2, sqrt(e2) AS e,
+           cos(radians(30)) / sqrt(1 - e2 / 4) AS k0,
            asin(2 * k0 * centre_y / (6378137 * (1 + (1 - e2) * atanh(e) / e))) AS beta
     FROM shape_measures
 )

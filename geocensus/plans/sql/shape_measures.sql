@@ -4,7 +4,8 @@ WITH crossed AS (
 ), rings AS (
     SELECT source, id, count(*) AS n, min(a.lon) AS west, min(a.lat) AS south, max(a.lon) AS east, max(a.lat) AS north,
            if(ring_no = 0, 0.5, -0.5) * abs(sum(w ORDER BY vertex_no)) AS area,
-           if(ring_no = 0, 0.5, -0.5) * abs(sum((a.u - o.u) * (b.v - o.v) - (b.u - o.u) * (a.v - o.v) ORDER BY vertex_no)) AS plane,
+           if(ring_no = 0, 0.5, -0.5)
+               * abs(sum((a.u - o.u) * (b.v - o.v) - (b.u - o.u) * (a.v - o.v) ORDER BY vertex_no)) AS plane,
            sum(sqrt((b.u - a.u)^2 + (b.v - a.v)^2)) AS around,
            min(o.x) + sum(w * (a.x + b.x - 2 * o.x)) / nullif(3 * sum(w), 0) AS cx,
            min(o.y) + sum(w * (a.y + b.y - 2 * o.y)) / nullif(3 * sum(w), 0) AS cy

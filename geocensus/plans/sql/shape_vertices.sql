@@ -1,9 +1,11 @@
 -- uses: all_shapes
 -- Each vertex as stored (u, v), in degrees (lon, lat) and in equal-area metres (x, y).
 WITH polygons AS (
-    SELECT source, id, generate_subscripts(geometry, 1)::INT - 1 AS polygon_no, unnest(geometry) AS polygon FROM all_shapes
+    SELECT source, id, generate_subscripts(geometry, 1)::INT - 1 AS polygon_no, unnest(geometry) AS polygon
+    FROM all_shapes
 ), rings AS (
-    SELECT * EXCLUDE (polygon), generate_subscripts(polygon, 1)::INT - 1 AS ring_no, unnest(polygon) AS ring FROM polygons
+    SELECT * EXCLUDE (polygon), generate_subscripts(polygon, 1)::INT - 1 AS ring_no, unnest(polygon) AS ring
+    FROM polygons
 ), points AS (
     SELECT * EXCLUDE (ring), generate_subscripts(ring, 1)::INT - 1 AS vertex_no, unnest(ring) AS vertex FROM rings
 ), scaled AS (
@@ -14,8 +16,10 @@ WITH polygons AS (
     FROM points
 ), spherical AS (
     SELECT *,
-           xi - b1 * sin(2 * xi) * cosh(2 * eta) - b2 * sin(4 * xi) * cosh(4 * eta) - b3 * sin(6 * xi) * cosh(6 * eta) AS p,
-           eta - b1 * cos(2 * xi) * sinh(2 * eta) - b2 * cos(4 * xi) * sinh(4 * eta) - b3 * cos(6 * xi) * sinh(6 * eta) AS q,
+           xi - b1 * sin(2 * xi) * cosh(2 * eta) - b2 * sin(4 * xi) * cosh(4 * eta)
+              - b3 * sin(6 * xi) * cosh(6 * eta) AS p,
+           eta - b1 * cos(2 * xi) * sinh(2 * eta) - b2 * cos(4 * xi) * sinh(4 * eta)
+               - b3 * cos(6 * xi) * sinh(6 * eta) AS q,
            asin(sin(p) / cosh(q)) AS chi
     FROM scaled
 ), in_degrees AS (

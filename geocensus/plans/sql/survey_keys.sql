@@ -1,5 +1,6 @@
 WITH labels AS (
-    SELECT 'district' AS layer, fid, 'dist' AS field, replace(dist_name, 'District', 'Quan') AS label FROM survey_districts
+    SELECT 'district' AS layer, fid, 'dist' AS field, replace(dist_name, 'District', 'Quan') AS label
+    FROM survey_districts
     UNION ALL SELECT 'ward', fid, 'dist', replace(dist_name, 'District', 'Quan') FROM survey_wards
     UNION ALL SELECT 'ward', fid, 'ward', replace(com_name, 'Ward', 'Phuong') FROM survey_wards
 ), stripped AS (

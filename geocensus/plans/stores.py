@@ -30,7 +30,8 @@ _SITE = ["site_lon", "site_lat"]
 def current_records(tables: Tables, *columns: str) -> DataFrame:
     """Each store's newest update: `store_id`, `lon`, `lat`, `active` and these further `columns`."""
     updates = tables.read("store_updates", "store_id", *STORE_VERSION, "status", *_POSITION, *columns)
-    return latest(updates, ["store_id"], STORE_VERSION).selectExpr("store_id", *_POSITION, *columns, f"{IS_ACTIVE} AS active")
+    newest = latest(updates, ["store_id"], STORE_VERSION)
+    return newest.selectExpr("store_id", *_POSITION, *columns, f"{IS_ACTIVE} AS active")
 
 
 def ward_index(inputs: Inputs) -> PolygonIndex:
@@ -69,7 +70,8 @@ def current_stores(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     A store is active if it is open and has a plausible position.
     """
     columns = ["store_id", "update_id", "chain", "status", *_POSITION, "floor_sqm", "updated_at"]
-    updates = Tables(spark, data_dir).read("store_updates", *columns, "received_at").selectExpr("*", f"{IS_ACTIVE} AS active")
+    feed = Tables(spark, data_dir).read("store_updates", *columns, "received_at")
+    updates = feed.selectExpr("*", f"{IS_ACTIVE} AS active")
     folder = OutputFolder.for_state(spark, out_dir, "current_stores").claim("current_stores")
     stores = KeyedTable(folder, dict(updates.drop("received_at").dtypes), ["store_id"], STORE_VERSION)
     for batch in split_by_time(updates, "received_at"):
@@ -131,7 +133,8 @@ def store_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = wards.dropna().groupBy(*_POSITION).agg(F.count("*").alias("n_wards"), F.sum("total").alias("residents"))
     sites = stores.groupBy(*_SITE).agg(F.count("*").alias("n_stores"))
     # Joining twice lets both sums combine before their shuffle, so the pairs never leave their task.
-    contested = proximity.within_distance(origins, sites, CATCHMENT_M).groupBy(*origins.columns).agg(F.sum("n_stores").alias("n_rivals"))
+    reached = proximity.within_distance(origins, sites, CATCHMENT_M)
+    contested = reached.groupBy(*origins.columns).agg(F.sum("n_stores").alias("n_rivals"))
     catchments = (
         proximity.within_distance(contested, sites, CATCHMENT_M)
         .groupBy(*_SITE)

@@ -53,10 +53,13 @@ class NameRules:
         return cls(tuple(Rule(rule_no, *rule) for rule_no, rule in enumerate(listed, start=1)))
 
     def of_kind(self, *kinds: str) -> list[Rule]:
+        """The rules of these kinds, in their order of use."""
         return [rule for rule in self.rules if rule.kind in kinds]
 
     def pairs(self, kind: str) -> list[tuple[str, str]]:
+        """The pattern and replacement of each rule of this kind."""
         return [(rule.pattern, rule.replacement) for rule in self.of_kind(kind)]
 
     def patterns(self, kind: str) -> list[str]:
+        """The pattern of each rule of this kind."""
         return [rule.pattern for rule in self.of_kind(kind)]

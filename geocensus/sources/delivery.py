@@ -73,6 +73,7 @@ class Delivery:
         self._decoded = dict(side_by_side(self.spark, [partial(decode, table) for table in tables]))
 
     def read(self, table: str, *columns: str) -> DataFrame:
+        """These columns of a decoded table, or all."""
         return table_rows(self._decoded[table], table).select(*columns or "*")
 
     def unreadable(self) -> DataFrame:

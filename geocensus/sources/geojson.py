@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocensus.functions.formulas import fields_of
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.sources.files import DAMAGED, EMPTY, OK
 from geocensus.sources.tables import ddl
@@ -37,11 +38,10 @@ def decode_geojson(files: DataFrame, properties: Sequence[str] = ()) -> DataFram
     # Spark stops after the first JSON value; inside an envelope, anything trailing is an error.
     envelope = F.concat(F.lit('{"documents": ['), text, F.lit('], "closed": true}'))
     kept = [name for name in files.columns if name != "content"]
-    # A generator parses each file exactly once, whatever is later filtered on the result.
     parsed = files.select(
         *kept,
         F.expr("length(content) = 0 AS is_empty"),
-        F.inline_outer(F.array(F.from_json(envelope, schema, _STRICT_JSON))),
+        fields_of(F.from_json(envelope, schema, _STRICT_JSON)),
     )
     complete = """malformed IS NULL AND closed AND size(documents) = 1
                   AND get(documents, 0).type = 'FeatureCollection' AND get(documents, 0).features IS NOT NULL"""

@@ -115,6 +115,7 @@ class Tables:
         return NameRules.from_table(self.read("name_rules"))
 
     def location(self, table: str) -> Location:
+        """Where the table is stored."""
         return self._folder / f"{table}.parquet"
 
     def version(self, *tables: str) -> str:

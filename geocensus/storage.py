@@ -25,9 +25,11 @@ class Location:
         return getattr(path.getFileSystem(self.spark._jsc.hadoopConfiguration()), method)(path)
 
     def exists(self) -> bool:
+        """Whether there is anything at this path."""
         return self._call("exists")
 
     def is_file(self) -> bool:
+        """Whether this is a single file rather than a folder."""
         return self._call("isFile")
 
     def is_committed(self) -> bool:
@@ -41,6 +43,7 @@ class Location:
         return sorted(status.getPath().getName() for status in self._call("listStatus"))
 
     def n_bytes(self) -> int:
+        """The size of the file, or of all files in the folder."""
         return self._call("getContentSummary").getLength()
 
     def version(self) -> str:
@@ -120,7 +123,7 @@ class OutputFolder:
         """Replace the Parquet output `name` by `rows` and return it as stored."""
         path = self.claim(name).path
         rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return self.root.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def _application_folder(spark: SparkSession) -> Location:

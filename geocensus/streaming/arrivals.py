@@ -5,7 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from geocensus.sources.tables import SCHEMAS, Tables, ddl
+from geocensus.operators.ordering import split_by_time
+from geocensus.sources.tables import Tables
 from geocensus.storage import OutputFolder
 
 N_BATCHES = 3
@@ -18,12 +19,16 @@ def arrivals(tables: Tables, table: str, arrival_time: str, outputs: OutputFolde
     cannot grow; it is replayed from a copy that is cut up by `arrival_time`.
     """
     rows, source = tables.read(table), tables.location(table)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / N_BATCHES))
     if source.is_file():
         source = outputs.claim(f"{table}_replay")
         if not source.is_committed():
-            rows.repartitionByRange(N_BATCHES, arrival_time, rows.columns[0]).write.parquet(source.path, mode="overwrite")
-    return tables.spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+            for number, batch in enumerate(split_by_time(rows, arrival_time, N_BATCHES)):
+                batch.write.parquet((source / f"batch_{number}").path, mode="overwrite")
+            (source / "_SUCCESS").touch()
+    options = {"format": "parquet", "schema": rows.schema, "recursiveFileLookup": True}
+    n_files = len(tables.spark.read.load(source.path, **options).inputFiles())
+    files_per_batch = max(1, math.ceil(n_files / N_BATCHES))
+    return tables.spark.readStream.load(source.path, maxFilesPerTrigger=files_per_batch, **options)
 
 
 def catch_up(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], outputs: OutputFolder, job: str) -> None:

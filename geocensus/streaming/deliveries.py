@@ -69,7 +69,9 @@ def stream_boundary_files(spark: SparkSession, data_dir: str, out_dir: str | Non
         newest = F.max_by(F.struct(*_EDITION_COLUMNS), F.struct(*_EDITION_ORDER)).alias("newest")
         arrived = table_rows(decode_table(files, "national_wards"), "national_wards").where("gid_3 IS NOT NULL")
         incoming = materialize(
-            arrived.groupBy("gid_3").agg(newest, F.count_distinct("path").alias("n_files")).select("gid_3", "newest.*", "n_files")
+            arrived.groupBy("gid_3")
+            .agg(newest, F.count_distinct("path").alias("n_files"))
+            .select("gid_3", "newest.*", "n_files")
         )
         known = features.read(matching=incoming.select("gid_3"), before=batch)
         merged = incoming.unionByName(known).groupBy("gid_3").agg(newest, F.sum("n_files").alias("n_files"))
@@ -77,6 +79,5 @@ def stream_boundary_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     stream = arrivals(Tables(spark, data_dir), "source_files", "modified_at", outputs)
     catch_up(stream, apply_batch, outputs, "boundary_files")
-    return features.read().select(
-        "gid_3", "path", "modified_at", "gid_2", "name_3", "type_3", n_vertices("geometry").alias("n_vertices"), "n_files"
-    )
+    described = features.read().withColumn("n_vertices", n_vertices("geometry"))
+    return described.select("gid_3", "path", "modified_at", "gid_2", "name_3", "type_3", "n_vertices", "n_files")

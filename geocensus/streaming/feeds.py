@@ -104,7 +104,8 @@ def stream_match_rate(spark: SparkSession, data_dir: str, out_dir: str | None =
     rates = KeyedTable(outputs.claim("daily_match_rate"), columns, ["day", "match_tier"])
 
     def apply_batch(updates: DataFrame, batch: int) -> None:
-        named = materialize(updates)
+        # A stateful stream's own session has adaptive execution off; staging leads back to the caller's.
+        named = outputs.write_table(updates, "match_rate_batch")
         candidates = linkage.within_reach(wards, named, WARD)
         changes = linkage.best_match(named, candidates, WARD, ["update_id", "day", "is_late"]).selectExpr(
             "day",

@@ -128,7 +128,8 @@ def _add_maps(tables: dict, rng: random.Random) -> list[tuple[str, str, str]]:
         holed = [[whole[0][0], square(easting + 90, northing + 70, 110)]]
         for shape in rng.choice([[whole], [whole], [holed], [whole, whole], [holed, whole], [None], [None, holed]]):
             numbers = [name for name, kind in SCHEMAS[table].items() if kind == "double"]
-            figures = {name: rng.choice([None, 0.0, -5.0, math.inf, *(rng.uniform(1e3, 1e4) for _ in range(5))]) for name in numbers}
+            odd = [None, 0.0, -5.0, math.inf]
+            figures = {name: rng.choice([*odd, *(rng.uniform(1e3, 1e4) for _ in range(5))]) for name in numbers}
             tables[table].append({"fid": next(fids), "dist_id": "007", "geometry": shape, **labels, **figures})
 
     for row, (city, district, title, city_label, district_label) in enumerate(_DISTRICTS):
@@ -224,7 +225,8 @@ def _add_feeds(tables: dict, addresses: list[tuple], rng: random.Random) -> None
         ward_no = rng.randrange(len(addresses))
         row, column = divmod(ward_no, _WARDS_PER_DISTRICT)
         lon, lat = _WEST + (column + rng.random()) * _SIDE, _SOUTH + (row + rng.random()) * _SIDE
-        odd_positions = [(lat, lon), (0.0, 0.0), (None, lat), (math.nan, lat), (-179.5, -89.0), (_WEST + _SIDE, _SOUTH + 5 * _SIDE)]
+        on_a_corner = (_WEST + _SIDE, _SOUTH + 5 * _SIDE)
+        odd_positions = [(lat, lon), (0.0, 0.0), (None, lat), (math.nan, lat), (-179.5, -89.0), on_a_corner]
         update = {
             "update_id": number,
             "store_id": rng.randrange(70),
@@ -243,7 +245,8 @@ def _add_feeds(tables: dict, addresses: list[tuple], rng: random.Random) -> None
         else:
             verdict = rng.choice([True, False, None])
             candidate = f"W.{row}.{column if verdict else column + 3}"
-            tables["reviewed_pairs"].append({"pair_id": number, "gid_3": candidate, "same_place": verdict, **labels(ward_no)})
+            pair = {"pair_id": number, "gid_3": candidate, "same_place": verdict, **labels(ward_no)}
+            tables["reviewed_pairs"].append(pair)
 
 
 def as_files(tables: dict[str, list[dict]]) -> dict[str, bytes]:
@@ -254,15 +257,19 @@ def as_files(tables: dict[str, list[dict]]) -> dict[str, bytes]:
         "rest/wards.geojson": raw_files.geojson(tables["national_wards"][20:]),
     }
     for table in ("survey_districts", "survey_wards"):
-        shapes = [row["geometry"] and [ring for polygon in row["geometry"] for ring in polygon[::-1]] for row in tables[table]]
+        # Holes are written ahead of their shell, so the reader has to nest them.
+        shapes = [row["geometry"] and row["geometry"][0][::-1] for row in tables[table]]
         files[f"city/{table}.shp"] = raw_files.shp(shapes)
-        files[f"city/{table}.dbf"] = raw_files.dbf({"Com_Name": "C", "DIST_NAME": "C", "Dist_ID": "C", "Pop_2019": "N"}, tables[table])
+        fields = {"Com_Name": "C", "DIST_NAME": "C", "Dist_ID": "C", "Pop_2019": "N"}
+        files[f"city/{table}.dbf"] = raw_files.dbf(fields, tables[table])
     for table in ("census_population", "census_households", "census_age"):
         columns = list(SCHEMAS[table])[2:]
-        header = {3: columns} if table == "census_population" else {3: ["labels", None, None, "counts"], 4: [None, *columns[1:]]}
+        two_rows = {3: ["labels", None, None, "counts"], 4: [None, *columns[1:]]}
+        header = {1: ["Table 1"], **({3: columns} if table == "census_population" else two_rows)}
         for number, file in enumerate(sorted({row["file"] for row in tables[table]})):
-            body = {max(header) + 1 + row["row_no"]: [row[name] for name in columns] for row in tables[table] if row["file"] == file}
-            files[f"{file}/{FILE_NAMES[table]}"] = raw_files.xlsx({1: ["Table 1"], **header, **body}, shared=number % 2 == 0)
+            rows = [row for row in tables[table] if row["file"] == file]
+            body = {max(header) + 1 + row["row_no"]: [row[name] for name in columns] for row in rows}
+            files[f"{file}/{FILE_NAMES[table]}"] = raw_files.xlsx(header | body, shared=number % 2 == 0)
     for path, content in list(files.items()):
         name = path.rpartition("/")[2]
         files |= {f"cut/{name}": content[:-9], f"empty/{name}": b""}

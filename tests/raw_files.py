@@ -39,7 +39,8 @@ def shp(shapes: list[list | None]) -> bytes:
         if rings is not None:
             points = [value for ring in rings for vertex in ring for value in vertex]
             starts = [sum(map(len, rings[:i])) for i in range(len(rings))]
-            record = struct.pack(f"<i32x2i{len(rings)}i{len(points)}d", 5, len(rings), len(points) // 2, *starts, *points)
+            layout = f"<i32x2i{len(rings)}i{len(points)}d"
+            record = struct.pack(layout, 5, len(rings), len(points) // 2, *starts, *points)
         body += struct.pack(">2i", number, len(record) // 2) + record
     return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, 5) + body
 

@@ -1,5 +1,6 @@
 """Projections and polygon measures against known values."""
 
+import json
 import math
 import random
 
@@ -15,7 +16,7 @@ from tests.country import square, star
 
 
 def shapes_frame(spark, shapes):
-    as_floats = [shape and [[[[float(x), float(y)] for x, y in ring] for ring in polygon] for polygon in shape] for shape in shapes]
+    as_floats = json.loads(json.dumps(shapes), parse_int=float)
     return spark.createDataFrame(list(enumerate(as_floats)), f"id long, geometry {geometry.GEOMETRY_TYPE}")
 
 
@@ -61,7 +62,8 @@ def meridian_arc(lat: float) -> float:
 def test_utm_points(spark):
     points = [[686_000, 1_192_000], [400_000, 2_300_000], [500_000, 0]]
     (converted,) = evaluate(spark, from_utm(32648).of_geometry, [[[points]]])
-    np.testing.assert_allclose(converted[0][0], [[106.70112123, 10.77845714], [104.03912886, 20.797189], [105, 0]], atol=1e-8, rtol=0)
+    expected = [[106.70112123, 10.77845714], [104.03912886, 20.797189], [105, 0]]
+    np.testing.assert_allclose(converted[0][0], expected, atol=1e-8, rtol=0)
 
 
 @pytest.mark.parametrize(("epsg", "meridian", "sign", "false_northing"), [(32648, 105, 1, 0), (32701, -177, -1, 1e7)])
@@ -96,7 +98,8 @@ def test_covers_includes_borders_and_excludes_holes(spark):
     expected |= {(1.5, 1.5): False, (5, 4): False, (-1, 0): False, (-1, 1): False}
     polygon = F.lit([square(0, 0, 4)[:-1], square(1, 1, 1)])
     points = spark.createDataFrame([(float(x), float(y)) for x, y in expected], ["x", "y"])
-    assert {(x, y): found for x, y, found in points.select("*", geometry.covers(polygon, "x", "y")).collect()} == expected
+    tested = points.select("*", geometry.covers(polygon, "x", "y"))
+    assert {(x, y): covered for x, y, covered in tested.collect()} == expected
 
 
 def test_only_true_crossings_are_defects_also_in_long_rings(spark):
@@ -105,9 +108,11 @@ def test_only_true_crossings_are_defects_also_in_long_rings(spark):
     touching = [[0, 0], [4, 0], [4, 4], [2, 0], [0, 4], [0, 0]]
     doubling_back = [[0, 0], [6, 0], [4, 0], [4, 4], [0, 0]]
     shapes = [[[ring]] for ring in (long_ring, crossed, touching, doubling_back, square(179.5, 0, 1))]
-    assert sorted(find_defects(shapes_frame(spark, shapes), "id").collect()) == [(1, "self_crossing", 1), (4, "out_of_range", 1)]
+    defects = find_defects(shapes_frame(spark, shapes), "id")
+    assert sorted(defects.collect()) == [(1, "self_crossing", 1), (4, "out_of_range", 1)]
 
 
 def test_published_density_rounds_halves_to_even(spark):
-    rows = spark.createDataFrame([(1, 2e6), (3, 2e6), (-3, 2e6), (5, 0.0), (None, 1.0), (5, None)], "n long, area_sqm double")
+    cases = [(1, 2e6), (3, 2e6), (-3, 2e6), (5, 0.0), (None, 1.0), (5, None)]
+    rows = spark.createDataFrame(cases, "n long, area_sqm double")
     assert [row[0] for row in rows.select(published_density("n")).collect()] == [0, 2, -2, None, None, None]

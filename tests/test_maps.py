@@ -73,7 +73,11 @@ def web_map(ring) -> np.ndarray:
 
 def test_pieces_add_up_to_the_shape_and_survive_encoding(spark):
     shell, hole = [[106.0, 10.0], [106.9, 10.1], [106.5, 10.4], [106.8, 10.9], [105.9, 10.7]], square(106.1, 10.3, 0.2)
-    rows = [("large", -5, 0.5, [[shell, hole]]), ("speck", None, None, [[square(106.05, 10.1, 1e-7)]]), ("none", 1, 1.0, None)]
+    rows = [
+        ("large", -5, 0.5, [[shell, hole]]),
+        ("speck", None, None, [[square(106.05, 10.1, 1e-7)]]),
+        ("none", 1, 1.0, None),
+    ]
     wards = spark.createDataFrame(rows, f"ward_id string, total long, density double, geometry {GEOMETRY_TYPE}")
     properties = wards.columns[:3]
     cut = cut_into_tiles(wards, properties, [7, 11])
@@ -81,26 +85,30 @@ def test_pieces_add_up_to_the_shape_and_survive_encoding(spark):
 
     whole = abs(planar.signed_area(web_map(shell))) - abs(planar.signed_area(web_map(hole)))
     for zoom in (7, 11):
-        rings = [ring for row in pieces if (row.zoom, row.ward_id) == (zoom, "large") for polygon in row.geometry for ring in polygon]
+        of_large = [row.geometry for row in pieces if (row.zoom, row.ward_id) == (zoom, "large")]
+        rings = [ring for piece in of_large for polygon in piece for ring in polygon]
         drawn = sum(planar.signed_area(planar.clip(ring, square(0, 0, TILE_EXTENT)[:-1])) for ring in rings)
         assert drawn / (TILE_EXTENT * 2**zoom) ** 2 == pytest.approx(whole, rel=2e-3)
         assert -TILE_MARGIN <= np.concatenate(rings).min() and np.concatenate(rings).max() <= TILE_EXTENT + TILE_MARGIN
     assert sorted(row.zoom for row in pieces if row.ward_id == "speck") == [7, 11]
 
     expected = {
-        row[:4]: ({name: row[name] for name in properties if row[name] is not None}, sum(row.geometry, [])) for row in pieces
+        row[:4]: ({name: row[name] for name in properties if row[name] is not None}, sum(row.geometry, []))
+        for row in pieces
     }
     for max_features in (1, 100):
         tiles = encode_tiles(cut, "wards", properties, max_features).collect()
         assert max(tile.n_features for tile in tiles) == min(2, max_features)
-        assert {(*tile[:3], found[0]["ward_id"]): found for tile in tiles for found in decode_tile(tile.tile)} == expected
+        decoded = {(*tile[:3], found[0]["ward_id"]): found for tile in tiles for found in decode_tile(tile.tile)}
+        assert decoded == expected
 
 
 def test_every_ward_with_an_area_is_on_every_zoom(spark, awkward_dir, tmp_path):
     listed = maps.vector_tiles(spark, awkward_dir, str(tmp_path)).collect()
     tiles = spark.read.parquet(str(tmp_path / "vector_tiles")).collect()
     assert sum(tile.n_features for tile in tiles) == len(listed)
-    totals = {ward["ward_id"]: ward["total"] for ward in stated("ward_atlas", awkward_dir).to_pylist() if ward["area_sqm"]}
+    wards = stated("ward_atlas", awkward_dir).to_pylist()
+    totals = {ward["ward_id"]: ward["total"] for ward in wards if ward["area_sqm"]}
     for zoom in maps.PYRAMID_ZOOMS:
         drawn = [properties for tile in tiles if tile.zoom == zoom for properties, _ in decode_tile(tile.tile)]
         assert {found["ward_id"]: found.get("total") for found in drawn}.items() >= totals.items()
@@ -142,7 +150,8 @@ def test_the_seamless_map_has_one_ward_on_either_side_of_every_seam(spark, sampl
     corners = np.concatenate([polygon[0] for shape in survey for polygon in shape])
     points = np.random.default_rng(0).uniform(corners.min(axis=0), corners.max(axis=0), (200_000, 2))
     surveyed = np.sum([planar.contains(shape, points) for shape in survey], axis=0)
-    in_before, in_after = (sum(planar.contains(shapes[ward], points) * 1 for ward in moved) for shapes in (before, after))
+    in_before = np.sum([planar.contains(before[ward], points) for ward in moved], axis=0)
+    in_after = np.sum([planar.contains(after[ward], points) for ward in moved], axis=0)
     assert (surveyed + in_before > 1).sum() > 100
     assert (surveyed + in_after > 1).sum() == 0
     assert (surveyed + in_after == 0).sum() < (surveyed + in_before == 0).sum() - 100

@@ -25,13 +25,15 @@ def test_matcher_is_accurate_and_its_saved_model_scores_new_pairs(spark, sample_
     scored = models.learned_matcher(spark, sample_dir, str(tmp_path)).collect()
     assert len(scored) == pq.read_metadata(f"{sample_dir}/reviewed_pairs.parquet").num_rows
     judged = [row for row in scored if row.same_place is not None]
-    same, different = (np.array([row.score for row in judged if row.same_place is verdict]) for verdict in (True, False))
+    same = np.array([row.score for row in judged if row.same_place])
+    different = np.array([row.score for row in judged if not row.same_place])
     assert np.mean([row.predicted == row.same_place for row in judged]) >= 0.95
     assert np.mean(same[:, None] > different) >= 0.95
 
     tables = Tables(spark, sample_dir)
     unjudged = tables.read("reviewed_pairs").where("same_place IS NULL")
-    rescored = dict(models.score_pairs(unjudged, tables, str(tmp_path / "matcher_model")).select("pair_id", "predicted").collect())
+    by_saved_model = models.score_pairs(unjudged, tables, str(tmp_path / "matcher_model"))
+    rescored = dict(by_saved_model.select("pair_id", "predicted").collect())
     assert np.mean([rescored[row.pair_id] == row.predicted for row in scored if row.same_place is None]) >= 0.95
 
 
@@ -71,7 +73,8 @@ def test_every_awkward_ward_gets_an_estimate(spark, awkward_dir):
 def test_segments_are_stable_and_near_the_best_of_many_restarts(spark, request, settings, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
     rows = sorted(models.household_segments(spark, data_dir, str(tmp_path)).collect())
-    sizes = {(row["file"], row["row_no"]): [row[name] for name in SIZE_GROUPS] for row in stated("household_sizes", data_dir).to_pylist()}
+    wards = stated("household_sizes", data_dir).to_pylist()
+    sizes = {(ward["file"], ward["row_no"]): [ward[name] for name in SIZE_GROUPS] for ward in wards}
     assert [row[:2] for row in rows] == sorted(key for key, counts in sizes.items() if min(counts) >= 0 < sum(counts))
     mixes = np.array([np.divide(sizes[row[:2]], row.households) for row in rows])
     segments = np.array([row.segment - 1 for row in rows])
@@ -84,7 +87,8 @@ def test_segments_are_stable_and_near_the_best_of_many_restarts(spark, request,
 
     own = np.linalg.norm(mixes - means(segments)[segments], axis=1)
     np.testing.assert_allclose([row.distance for row in rows], own, atol=1e-12)
-    np.testing.assert_allclose(np.array(sorted(spark.read.parquet(str(tmp_path / "household_segment_centres")).collect()))[:, 1:], means(segments))
+    written = spark.read.parquet(str(tmp_path / "household_segment_centres"))
+    np.testing.assert_allclose(written.orderBy("segment").drop("segment").collect(), means(segments))
     assert len(means(segments)) == 4 and (np.diff(means(segments)[:, -1]) >= 0).all()
     assert (own - distances(means(segments)).min(axis=1)).max() <= 0.005
     for seed in range(30):
@@ -107,7 +111,8 @@ def test_few_distinct_points_each_get_their_own_cluster(spark, values):
 def test_quantiles_hold_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     groups = defaultdict(list)
-    for city, density in atlas(Tables(spark, data_dir)).where("density IS NOT NULL").select("city", "density").collect():
+    populated = atlas(Tables(spark, data_dir)).where("density IS NOT NULL")
+    for city, density in populated.select("city", "density").collect():
         groups["city", city].append(density)
         groups["country", None].append(density)
     found = density_quantiles(spark, data_dir).collect()

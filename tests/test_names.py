@@ -33,7 +33,8 @@ def test_fold_removes_accents_case_and_spaces_only(spark):
 
 def test_folding_twice_changes_nothing(spark):
     characters = [chr(code) for code in range(1, 0x2200)]
-    assert evaluate(spark, lambda label: names.fold(names.fold(label)), characters) == evaluate(spark, names.fold, characters)
+    twice = evaluate(spark, lambda label: names.fold(names.fold(label)), characters)
+    assert twice == evaluate(spark, names.fold, characters)
 
 
 def test_every_title_is_split_off_in_any_case(spark):
@@ -76,7 +77,8 @@ def test_substring_corrections_run_once_each_in_order(spark, n_idle_rules):
     corrections = [("b", "c"), ("a", "b"), ("b", "bb"), *((f"#{i}", "") for i in range(n_idle_rules))]
     expected = {"a b a": "bb c bb", "A": "A", None: None}
     assert evaluate(spark, names.replace_substrings, expected, corrections) == expected
-    assert evaluate(spark, names.applied_replacements, ["a", "b", None], corrections) == {"a": [1, 2], "b": [0], None: []}
+    applied = {"a": [1, 2], "b": [0], None: []}
+    assert evaluate(spark, names.applied_replacements, applied, corrections) == applied
 
 
 def test_census_labels_with_the_vietnamese_rules(spark):
@@ -112,7 +114,8 @@ def test_map_names_with_the_vietnamese_rules(spark):
         ["gid_2", "name_1", "name_2", "type_2"],
     )
     districts = cleaning.clean_district_names(features, VIETNAM_2019)
-    assert sorted(districts.select("district", "dist_title").collect()) == [("BắcKạn", "NA"), ("CaoLãnh", "ThànhPhố"), ("QuyNhơn", None)]
+    titles = dict(districts.select("district", "dist_title").collect())
+    assert titles == {"BắcKạn": "NA", "CaoLãnh": "ThànhPhố", "QuyNhơn": None}
     wards = spark.createDataFrame(
         [("VNM.39.1.15_1", "a", None, "Xã"), ("w", "b", "XãCưYang(Xã)", "Xã"), ("orphan", "z", "An", "Xã")],
         ["gid_3", "gid_2", "name_3", "type_3"],
@@ -122,12 +125,19 @@ def test_map_names_with_the_vietnamese_rules(spark):
 
 
 def test_survey_labels_keep_their_quirks(spark):
-    expected = {"District 1": "1", "Binh Tan": "binhtan", "Binh Tan District": "binhtanquan", "Quang Trung": "gtrung", "District 01": "01"}
+    expected = {
+        "District 1": "1",
+        "District 01": "01",
+        "Binh Tan": "binhtan",
+        "Binh Tan District": "binhtanquan",
+        "Quang Trung": "gtrung",
+    }
     records = spark.createDataFrame([(label, label) for label in expected], ["label", "dist_name"])
     assert dict(cleaning.clean_survey_names(records, DISTRICT, VIETNAM_2019).collect()) == expected
 
 
 def test_an_oversized_rule_pack_is_refused(spark):
-    table = spark.range(rule_packs.MAX_RULES + 1).selectExpr("id AS rule_no", "'title' AS kind", "'a' AS pattern", "'b' AS replacement")
+    numbers = spark.range(rule_packs.MAX_RULES + 1)
+    table = numbers.selectExpr("id AS rule_no", "'title' AS kind", "'a' AS pattern", "'b' AS replacement")
     with pytest.raises(ValueError, match="at most"):
         rule_packs.NameRules.from_table(table)

@@ -41,7 +41,8 @@ def test_filling_down_does_not_depend_on_the_blocks(spark, block_rows):
             labels = [above if own is None else own for own, above in zip(printed, labels)]
             rows.append((file, row_no, *printed))
             expected.append((file, row_no, *labels))
-    report = spark.createDataFrame(rng.sample(rows, len(rows)), "file string, row_no long, city string, district string")
+    rng.shuffle(rows)
+    report = spark.createDataFrame(rows, "file string, row_no long, city string, district string")
     assert sorted(pivots.forward_fill(report, block_rows=block_rows).collect()) == expected
 
 
@@ -65,9 +66,11 @@ def test_ordinals_follow_code_points(spark):
 def test_the_strictest_tier_with_a_candidate_wins(spark):
     def named(rows, first_column):
         frame = spark.createDataFrame(rows, [first_column, "ward", "ward_title"])
-        return with_plain_keys(frame.selectExpr("*", "'C' AS city", "'D' AS district", "'T' AS dist_title"), WARD.spelling)
+        in_one_district = frame.selectExpr("*", "'C' AS city", "'D' AS district", "'T' AS dist_title")
+        return with_plain_keys(in_one_district, WARD.spelling)
 
-    units = named([("a", "Hòa", "Xã"), ("b", "Hòa", "Xã"), ("c", "Hoà", "Phường"), ("d", "An", None), ("e", None, "Xã")], "ward_id")
+    on_map = [("a", "Hòa", "Xã"), ("b", "Hòa", "Xã"), ("c", "Hoà", "Phường"), ("d", "An", None), ("e", None, "Xã")]
+    units = named(on_map, "ward_id")
     cases = {
         "tie": ("Hòa", "Xã", 1, ["a", "b"]),
         "title beats accents": ("Hòa", "Phường", 2, ["c"]),
@@ -101,7 +104,11 @@ def test_trigram_join_misses_no_pair_of_any_length(spark, threshold):
     vocabulary = sorted({*words(rng, 400, range(1, 9)), *(text[rng.randrange(9) : end] for end in range(10, 90))})
     sides = {name: rng.random() < 0.5 for name in vocabulary}
     pieces = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in vocabulary if len(name) >= 3}
-    pairs = [(a, b, len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b])) for a, b in product(pieces, pieces) if sides[a] > sides[b]]
+    pairs = [
+        (a, b, len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b]))
+        for a, b in product(pieces, pieces)
+        if sides[a] and not sides[b]
+    ]
     found = similar_by_trigrams(spark.createDataFrame(list(sides.items()), ["name", "is_left"]), threshold)
     assert sorted(found.collect()) == sorted(pair for pair in pairs if pair[2] >= threshold)
 
@@ -111,15 +118,26 @@ def test_pairing_equals_the_sequential_rule(spark, names_per_pass):
     rng = random.Random(4)
     sizes = {"even": (22, 25), "few units": (20, 3), "few names": (2, 40), "no units": (12, 0), "no names": (0, 3)}
     names = [(group, name) for group, (n, _) in sizes.items() for name in words(rng, n, range(7))]
-    units = [(group, f"{group} {i}", rng.choice(["ab", *words(rng, 2, range(7))])) for group, (_, n) in sizes.items() for i in range(n)]
-    pairs = sorted((edit_distance(name, other), name, unit, g) for (g, name), (h, unit, other) in product(names, units) if g == h)
+    units = [
+        (group, f"{group} {i}", rng.choice(["ab", *words(rng, 2, range(7))]))
+        for group, (_, n) in sizes.items()
+        for i in range(n)
+    ]
+    pairs = sorted(
+        (edit_distance(name, other), name, unit, group)
+        for (group, name), (its_group, unit, other) in product(names, units)
+        if group == its_group
+    )
     expected, used = [], set()
     for distance, name, unit, group in pairs:
         if not used & {(group, name), unit}:
             used |= {(group, name), unit}
             expected.append((group, name, unit, distance))
     found = pair_closest_first(
-        spark.createDataFrame(names, ["g", "name"]), spark.createDataFrame(units, ["g", "unit_id", "unit_name"]), ["g"], names_per_pass
+        spark.createDataFrame(names, ["g", "name"]),
+        spark.createDataFrame(units, ["g", "unit_id", "unit_name"]),
+        ["g"],
+        names_per_pass,
     )
     assert sorted(found.collect()) == sorted(expected)
 
@@ -162,10 +180,13 @@ def test_filling_a_graph_equals_breadth_first_search(spark):
     while layer:
         hops = next(iter(layer.values()))[0] + 1
         reached = set().union(*(neighbours[node] for node in layer)) - set(expected)
-        layer = {node: (hops, mean(layer[other][1] for other in neighbours[node] if other in layer)) for node in reached}
+        layer = {node: (hops, mean(layer[other][1] for other in neighbours[node] & layer.keys())) for node in reached}
         expected = expected | layer
     nodes = [(node, known.get(node)) for node in {*neighbours, 5000}]
     found = graphs.fill_from_neighbours(
-        spark.createDataFrame(nodes, "node long, value double"), spark.createDataFrame([*edges, (0, 7777), (5000, 7777)], ["id_a", "id_b"])
+        spark.createDataFrame(nodes, "node long, value double"),
+        spark.createDataFrame([*edges, (0, 7777), (5000, 7777)], ["id_a", "id_b"]),
     )
-    assert {row.node: row[1:] for row in found.collect()} == {node: pytest.approx(expected.get(node, (None, None))) for node, _ in nodes}
+    assert {row.node: row[1:] for row in found.collect()} == {
+        node: pytest.approx(expected.get(node, (None, None))) for node, _ in nodes
+    }

@@ -28,7 +28,8 @@ def test_raw_files_give_the_same_as_their_tables(spark, awkward_dir, tmp_path, n
 
 def test_a_second_upload_of_everything_changes_no_population_row(spark, awkward_dir, tmp_path):
     uploads = country.awkward_tables()["source_files"]
-    data_dir = country.write_tables(tmp_path, {"source_files": uploads + [{**file, "path": "2" + file["path"]} for file in uploads]})
+    copies = [{**file, "path": "again " + file["path"]} for file in uploads]
+    data_dir = country.write_tables(tmp_path, {"source_files": uploads + copies})
     assert_same_rows(publish.ward_population_from_files(spark, data_dir), stated("ward_population", awkward_dir))
 
 
@@ -58,7 +59,8 @@ def test_a_stopped_release_is_completed_and_a_new_one_replaces_it(spark, awkward
     assert not any(file.exists() for file in finished | of_other_inputs)
 
     n_rows = {row["output"]: row["n_rows"] for row in expected.to_pylist()}
-    features = [feature for file in part_files(tmp_path / "ward_boundaries") for feature in json.loads(file.read_bytes())["features"]]
+    collections = [json.loads(file.read_bytes()) for file in part_files(tmp_path / "ward_boundaries")]
+    features = [feature for collection in collections for feature in collection["features"]]
     assert len(features) == n_rows["ward_boundaries"]
     records = []
     for file in part_files(tmp_path / "ward_population"):
@@ -70,7 +72,8 @@ def test_a_stopped_release_is_completed_and_a_new_one_replaces_it(spark, awkward
 
 def test_validation_puts_every_row_in_exactly_one_table(spark, awkward_dir, tmp_path):
     faults = census.count_validation(spark, awkward_dir, str(tmp_path))
-    sound, quarantined = (spark.read.parquet(str(tmp_path / f"{kind}_census_rows")) for kind in ("sound", "quarantined"))
+    sound = spark.read.parquet(str(tmp_path / "sound_census_rows"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantined_census_rows"))
     assert quarantined.count() == faults.select("file", "row_no").distinct().count()
     assert_same_rows(sound.union(quarantined.drop("faults")), stated("flatten_pivot", awkward_dir))
 
@@ -91,7 +94,8 @@ def test_every_revision_is_usable_or_quarantined(spark, awkward_dir, tmp_path):
     revisions.merge_revisions(spark, awkward_dir, str(tmp_path))
     quarantined = [row.revision_id for row in spark.read.parquet(str(tmp_path / "quarantined_revisions")).collect()]
     usable = stated("revision_history", awkward_dir)["revision_id"].to_pylist()
-    assert quarantined and sorted(quarantined + usable) == sorted({row["revision_id"] for row in country.awkward_tables()["census_revisions"]})
+    received = {row["revision_id"] for row in country.awkward_tables()["census_revisions"]}
+    assert quarantined and sorted(quarantined + usable) == sorted(received)
 
 
 def test_command_line_from_a_folder_of_files_to_csv(spark, tmp_path, capsys):

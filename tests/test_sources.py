@@ -19,7 +19,8 @@ from geocensus.sources.workbook import check_workbooks, decode_workbooks, sheet_
 from tests import country, planar, raw_files
 from tests.country import square
 
-ODD_TEXTS = [None, "", " a ", "\t", 'say "x", y', '""', "a\r\nb\rc\n", "#", "\\", "null", "<&>", unicodedata.normalize("NFD", "Hòa")]
+DECOMPOSED = unicodedata.normalize("NFD", "Hòa")
+ODD_TEXTS = [None, "", " a ", "\t", 'say "x", y', '""', "a\r\nb\rc\n", "#", "\\", "null", "<&>", DECOMPOSED]
 
 
 def files_frame(spark, contents: dict[str, bytes]):
@@ -44,7 +45,9 @@ def test_only_a_whole_feature_collection_is_readable(spark):
     expected = dict.fromkeys(readable, "ok") | dict.fromkeys(damaged, "damaged") | {"empty": "empty"}
     assert dict(decoded.select("path", "status").collect()) == expected
     assert sorted(geojson_features(decoded).collect()) == [
-        (path, *feature) for path in ("marked", "whole") for feature in [(0, 'Đà "Lạt"', [[square(1, 2, 3)]]), (1, None, None)]
+        (path, *feature)
+        for path in ("marked", "whole")
+        for feature in [(0, 'Đà "Lạt"', [[square(1, 2, 3)]]), (1, None, None)]
     ]
 
 
@@ -62,7 +65,11 @@ def test_written_geojson_is_exact_complete_and_split(spark, tmp_path, split_by):
     assert sorted(decoded.selectExpr("bigint(id)", "city", "name", "geometry").collect()) == rows
     written = list((tmp_path / "out").rglob("part-*"))
     assert len(written) > 20 and max(file.stat().st_size for file in written) < 2_200
-    folders = {(file.parent, feature["properties"]["city"]) for file in written for feature in json.loads(file.read_bytes())["features"]}
+    folders = {
+        (file.parent, feature["properties"]["city"])
+        for file in written
+        for feature in json.loads(file.read_bytes())["features"]
+    }
     assert len(folders) == 3 and len(dict(folders)) == (3 if split_by else 1)
 
 
@@ -102,8 +109,10 @@ def test_a_shapefile_needs_both_parts_whole(spark):
         (shapes[:-1], attributes, "damaged"),
         (shapes, raw_files.dbf({"A": "C"}, [{}] * 1_499), "damaged"),
     ]
-    contents = {f"{i}.{kind}": part for i, case in enumerate(cases) for kind, part in zip(("shp", "dbf"), case) if part is not None}
-    assert [row.status for row in sorted(decode_shapefiles(files_frame(spark, contents)).collect())] == [case[2] for case in cases]
+    contents = {f"{i}.shp": shp for i, (shp, _, _) in enumerate(cases)}
+    contents |= {f"{i}.dbf": dbf for i, (_, dbf, _) in enumerate(cases) if dbf is not None}
+    checked = sorted(decode_shapefiles(files_frame(spark, contents)).collect())
+    assert [row.status for row in checked] == [status for _, _, status in cases]
     records = shapefile_records(decode_shapefiles(files_frame(spark, contents), {"a": "string"}))
     assert dict(records.groupBy("path").count().collect()) == {"0.shp": 1_500, "1.shp": 1_500}
 
@@ -112,22 +121,30 @@ def test_a_shapefile_needs_both_parts_whole(spark):
 def test_workbook_rows_come_back_as_stored(spark, shared):
     values = [(7, 7), (-3.0, -3), (2.5, None), ("12", None), (2**62 + 1, 2**62 + 1), (1e30, None)]
     body = {3 * i: (ODD_TEXTS[i % len(ODD_TEXTS)], *values[i % 5], values[5][0]) for i in range(1_200)}
-    rows = {2: ["title"], 3: ["header"], 5: [None, None]} | {4 + i: [text, None, value, huge] for i, (text, value, _, huge) in body.items()}
+    rows = {2: ["title"], 3: ["header"], 5: [None, None]}
+    rows |= {4 + i: [text, None, value, huge] for i, (text, value, _, huge) in body.items()}
     decoded = decode_workbooks(files_frame(spark, {"a": raw_files.xlsx(rows, shared)}))
-    table = sheet_table(decoded, {"text": "string", "blank": "string", "n": "bigint", "huge": "bigint", "beyond": "bigint"})
-    assert sorted(table.drop("path").collect()) == [(i, text, None, n, None, None) for i, (text, _, n, _) in body.items()]
+    columns = {"text": "string", "blank": "string", "n": "bigint", "huge": "bigint", "beyond": "bigint"}
+    expected = [("a", i, text, None, n, None, None) for i, (text, _, n, _) in body.items()]
+    assert sorted(sheet_table(decoded, columns).collect()) == expected
 
 
 def test_workbook_cells_in_less_common_forms(spark):
     cells = '<c t="s"><v>0</v></c><c s="1"/><c t="str"><f>A1</f><v>text</v></c><c><v>12</v></c><c t="e"><v>#N/A</v></c>'
     runs = "<si><r><t>Bến </t></r><r><rPr><b/></rPr><t>Nghé</t></r><rPh><t>hint</t></rPh></si>"
-    decoded = decode_workbooks(files_frame(spark, {"a": raw_files.xlsx_from_xml(f"<row/><row/><row/><row>{cells}</row>", runs)}))
-    assert sheet_table(decoded, dict.fromkeys("abcde", "string")).collect() == [("a", 0, "Bến Nghé", None, "text", "12", None)]
+    book = raw_files.xlsx_from_xml(f"<row/><row/><row/><row>{cells}</row>", runs)
+    table = sheet_table(decode_workbooks(files_frame(spark, {"a": book})), dict.fromkeys("abcde", "string"))
+    assert table.collect() == [("a", 0, "Bến Nghé", None, "text", "12", None)]
 
 
 def test_group_labels_span_to_the_right(spark):
-    rows = {3: [None, "Total", "Urban", None, "Rural"], 4: [None, None, "0-4", "5-9", "0-4"], 6: ["A", 9, None, 0, 4, None, 1]}
-    cells = sheet_cells(decode_workbooks(files_frame(spark, {"a": raw_files.xlsx(rows), "b": raw_files.xlsx({5: [1]})}), header_rows=2))
+    rows = {
+        3: [None, "Total", "Urban", None, "Rural"],
+        4: [None, None, "0-4", "5-9", "0-4"],
+        6: ["A", 9, None, 0, 4, None, 1],
+    }
+    books = files_frame(spark, {"a": raw_files.xlsx(rows), "b": raw_files.xlsx({5: [1]})})
+    cells = sheet_cells(decode_workbooks(books, header_rows=2))
     assert sorted(cells.collect()) == [
         ("a", 1, 0, None, None, "A", None),
         ("a", 1, 1, "Total", None, None, 9),
@@ -153,7 +170,8 @@ def test_random_damage_never_fails_a_job(spark):
         "dbf": raw_files.dbf({"A": "N"}, [{"a": 1}, {}]),
         "geojson": raw_files.geojson([{"a": "x", "geometry": [[square(0, 0, 3)]]}]),
     }
-    delivered = files_frame(spark, {f"{i}.{kind}": garbled(content) for kind, content in originals.items() for i in range(3_000)})
+    variants = {f"{i}.{kind}": garbled(content) for kind, content in originals.items() for i in range(3_000)}
+    delivered = files_frame(spark, variants)
     for decoded in (
         check_workbooks(delivered.where("path LIKE '%.xlsx'")),
         decode_workbooks(delivered.where("path LIKE '%.xlsx'")),
@@ -201,8 +219,9 @@ def test_audit_quarantines_unreadable_files_and_names_the_first_copy(spark, tmp_
         "a/x.geojson": (b"", "empty", None),
         "a/x.shp": (raw_files.shp([]), "incomplete", None),
     }
-    rows = [{"path": path, "content": case[0]} for path, case in expected.items()] + [{"path": "b/x.dbf", "content": b""}]
-    audit = files.source_file_audit(spark, country.write_tables(tmp_path / "in", {"source_files": rows}), str(tmp_path / "out"))
+    rows = [{"path": path, "content": case[0]} for path, case in expected.items()]
+    data_dir = country.write_tables(tmp_path / "in", {"source_files": [*rows, {"path": "b/x.dbf", "content": b""}]})
+    audit = files.source_file_audit(spark, data_dir, str(tmp_path / "out"))
     assert {row.path: row[1:] for row in audit.collect()} == {
         path: (path.split(".")[1], len(content), *verdict) for path, (content, *verdict) in expected.items()
     }
@@ -212,7 +231,8 @@ def test_audit_quarantines_unreadable_files_and_names_the_first_copy(spark, tmp_
 
 def test_a_missing_column_stops_only_the_jobs_that_need_it(spark, tmp_path):
     data_dir = country.write_tables(tmp_path, {})
-    pq.write_table(country.as_arrow("census_population", []).drop_columns("urban"), tmp_path / "census_population.parquet")
+    incomplete = country.as_arrow("census_population", []).drop_columns("urban")
+    pq.write_table(incomplete, tmp_path / "census_population.parquet")
     with pytest.raises(MissingColumnError, match="census_population.* urban"):
         publish.ward_population(spark, data_dir)
     assert Tables(spark, data_dir).read("census_population", "total").count() == 0

@@ -42,8 +42,10 @@ def test_point_lookup_across_very_different_sizes(spark):
     rng = random.Random(1)
     geometries = [*scattered_shapes(rng, 60, [0.001, 0.01, 0.03, 20]), None, [], [[]]]
     points = np.random.default_rng(1).uniform(-0.08, 0.08, (500, 2))
-    expected = [(*point, i) for i, shape in enumerate(geometries) for point in points[planar.contains(shape, points)].tolist()]
-    found = PolygonIndex(frame(spark, geometries), ["id"]).covering(spark.createDataFrame(points.tolist(), ["lon", "lat"]))
+    inside = [points[planar.contains(shape, points)].tolist() for shape in geometries]
+    expected = [(*point, i) for i, covered in enumerate(inside) for point in covered]
+    index = PolygonIndex(frame(spark, geometries), ["id"])
+    found = index.covering(spark.createDataFrame(points.tolist(), ["lon", "lat"]))
     assert sorted(found.collect()) == sorted(expected)
 
 
@@ -68,7 +70,10 @@ def test_common_areas_equal_those_of_clipping(spark):
     convex = [[[x + 0.03 * math.cos(turn), y + 0.02 * math.sin(turn)] for turn in range(6)] for x, y in centres]
     # The last left shape equals one of these squares and only touches the other.
     convex += [square(0.5, 0.5, 0.25)[:-1], square(0.75, 0.5, 0.25)[:-1]]
-    areas = {(i, j): planar.area_within(shape, planar.equal_area(ring)) for i, shape in enumerate(left) for j, ring in enumerate(convex)}
+    areas = {
+        (i, j): planar.area_within(shape, planar.equal_area(ring))
+        for (i, shape), (j, ring) in product(enumerate(left), enumerate(convex))
+    }
     sides = frame(spark, left, "i"), frame(spark, [[[ring[::-1]]] for ring in convex], "j")
     found = common_areas(overlapping_boxes(sides[0], "i", sides[1], "j"), *sides)
     expected = {pair: area for pair, area in areas.items() if area > 1e-3}
@@ -105,7 +110,8 @@ def test_survey_overlay_agrees_with_sampled_points(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     national = dict(shapes.national_shapes(tables).collect())
     survey = dict(tables.read("survey_wards").select("fid", from_utm(32648).of_geometry("geometry")).collect())
-    crossing = {row["gid_3"] for row in stated("geometry_validation", sample_dir).to_pylist() if row["defect"] == "self_crossing"}
+    defects = stated("geometry_validation", sample_dir).to_pylist()
+    crossing = {row["gid_3"] for row in defects if row["defect"] == "self_crossing"}
     found = shapes.survey_overlay(spark, sample_dir).collect()
     assert len({row.fid for row in found}) > 0.95 * len(survey)
     for fid, shape in list(survey.items())[::8]:
@@ -142,7 +148,9 @@ def test_nearest_site_at_any_distance(spark, n_sites):
     rng = random.Random(6)
     origins, sites = scattered_points(rng, 150), scattered_points(rng, n_sites)
     origins.append((sites[0][0] - 180, -sites[0][1]))
-    found = proximity.nearest_site(spark.createDataFrame(origins, ["lon", "lat"]), spark.createDataFrame(sites, ["site_lon", "site_lat"]))
+    found = proximity.nearest_site(
+        spark.createDataFrame(origins, ["lon", "lat"]), spark.createDataFrame(sites, ["site_lon", "site_lat"])
+    )
     expected = {origin: min(planar.great_circle_m(origin, site) for site in sites) for origin in origins}
     assert {(row.lon, row.lat): row.distance_m for row in found.collect()} == pytest.approx(expected, rel=1e-7)
 
@@ -176,11 +184,13 @@ def test_simplified_rings_stay_close_and_sparse(spark, request, tables):
     for ward in pq.read_table(f"{data_dir}/national_wards.parquet").to_pylist():
         for polygon_no, polygon in enumerate(ward["geometry"] or ()):
             for ring_no, ring in filter(lambda entry: entry[1], enumerate(polygon)):
-                positions = [i for i, vertex in enumerate(ring) if kept.get((ward["gid_3"], polygon_no, ring_no, i)) == vertex]
+                ring_id = (ward["gid_3"], polygon_no, ring_no)
+                positions = [i for i, vertex in enumerate(ring) if kept.get((*ring_id, i)) == vertex]
                 plane = planar.equal_area(ring)
                 assert (positions[0], positions[-1]) == (0, len(ring) - 1) and len(positions) >= min(4, len(ring))
                 for start, end in pairwise(positions):
-                    assert all(planar.segment_distance(point, plane[start], plane[end]) <= 50 for point in plane[start:end])
+                    segment = plane[start], plane[end]
+                    assert all(planar.segment_distance(point, *segment) <= 50 for point in plane[start:end])
                 budget += max(4, douglas_peucker_count(plane))
     assert len(kept) <= 1.01 * budget
 
