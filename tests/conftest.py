@@ -6,6 +6,9 @@ import pytest
 from geocensus.session import build_session
 from tests import country
 
+# These keep small inputs spread over many partitions and join them by shuffling, as on a cluster.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,8 +39,16 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Keep small inputs spread over many partitions and join them by shuffling, as on a cluster."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A second session that always works as if its inputs were large, in a time zone far from UTC."""
+    session = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")

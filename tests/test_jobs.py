@@ -1,5 +1,7 @@
 """Every job against its SQL statement, and every job on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from geocensus.jobs import all_jobs
@@ -12,16 +14,29 @@ STATED = [name for name in JOBS if has_statement(name)]
 ROWS_WITHOUT_INPUT = {"full_release": 5, "full_release_from_files": 5, "name_profile": 8}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement_on_the_sample(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), stated(name, sample_dir))
+@pytest.fixture(scope="module")
+def started_jobs():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement_on_awkward_rows(spark, as_if_large, awkward_dir, name):
-    expected = stated(name, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+@pytest.fixture
+def result_on(request, started_jobs):
+    """A function that gives the result of this test's job.
+
+    Small jobs mostly wait for planning, so those of all selected cases of a test are started together.
+    """
+    pool, results = started_jobs
+
+    def result(session, data_dir):
+        for case in request.session.items:
+            if case.function is request.function and case not in results:
+                job = JOBS[case.callspec.params["name"]]
+                results[case] = pool.submit(lambda job=job: job(session, data_dir).toArrow())
+        return results[request.node].result()
+
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +44,18 @@ def empty_dir(tmp_path_factory):
     return country.write_tables(tmp_path_factory.mktemp("empty"), {"name_rules": []})
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_job_equals_its_statement_on_the_sample(spark, result_on, sample_dir, name):
+    assert_same_rows(result_on(spark, sample_dir), stated(name, sample_dir))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_equals_its_statement_on_awkward_rows(shuffling_spark, result_on, awkward_dir, name):
+    expected = stated(name, awkward_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(result_on(shuffling_spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_accepts_empty_tables(spark, result_on, empty_dir, name):
+    assert result_on(spark, empty_dir).num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -109,7 +109,8 @@ def test_population_grid_loses_nobody(spark, request, tables):
 def test_survey_overlay_agrees_with_sampled_points(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     national = dict(shapes.national_shapes(tables).collect())
-    survey = dict(tables.read("survey_wards").select("fid", from_utm(32648).of_geometry("geometry")).collect())
+    records = tables.read("survey_wards").where("size(geometry) > 0")
+    survey = dict(records.select("fid", from_utm(32648).of_geometry("geometry")).collect())
     defects = stated("geometry_validation", sample_dir).to_pylist()
     crossing = {row["gid_3"] for row in defects if row["defect"] == "self_crossing"}
     found = shapes.survey_overlay(spark, sample_dir).collect()
