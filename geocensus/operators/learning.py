@@ -13,6 +13,8 @@ from geocensus.session import side_by_side
 
 N_FOLDS = 5
 
+_FIXED_POINT = 100_000
+
 
 def with_fold(rows: DataFrame, *identity: str) -> DataFrame:
     """Add `fold`, which is the same for rows that agree in the columns `identity`."""
@@ -38,20 +40,23 @@ def out_of_fold(rows: DataFrame, predictor_without: Callable[[int], str]) -> str
 
 
 def fold_sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
-    """One row per value of `keys` with the array `name`: per fold, the count `n` and the sums of `values`.
+    """One row per value of `keys` with the array `name`: the count `n` and the sums of `values`.
 
-    Rows with a null among `values` are not counted. Sums are exact, so row order leaves no trace.
+    It has one entry per fold and a last one for all folds. Rows with a null among `values` are not
+    counted. Sums are in fixed point, so neither row order nor a subtracted fold leaves a trace.
     """
-
-    def of_fold(fold: int) -> str:
-        sums = (f"double(sum(if(fold = {fold}, cast({value} AS decimal(8, 5)), 0))) AS {value}" for value in values)
-        return f"struct(count_if(fold = {fold}) AS n, {', '.join(sums)})"
-
-    per_fold = F.expr(f"array({', '.join(map(of_fold, range(N_FOLDS)))}) AS {name}")
-    return rows.dropna(subset=list(values)).groupBy(*keys).agg(per_fold)
+    terms = {"n": "1", **{value: value for value in values}}
+    fixed = rows.dropna(subset=list(values)).selectExpr(
+        *keys, "fold", *(f"bigint(rint({term} * {_FIXED_POINT})) AS {field}" for field, term in terms.items())
+    )
+    entries = [
+        F.struct(*(F.expr(f"sum(if({member}, {field}, 0)) AS {field}") for field in terms))
+        for member in (*(f"fold = {fold}" for fold in range(N_FOLDS)), "true")
+    ]
+    return fixed.groupBy(*keys).agg(F.array(*entries).alias(name))
 
 
 def from_other_folds(name: str, field: str) -> str:
     """SQL for one sum of `fold_sums` over the folds other than those in the columns `fold` and `held_out`."""
-    terms = (f"if({fold} IN (fold, held_out), 0, {name}[{fold}].{field})" for fold in range(N_FOLDS))
-    return f"coalesce({' + '.join(terms)}, 0)"
+    everything, own, held_out = (f"get({name}, {entry}).{field}" for entry in (N_FOLDS, "fold", "held_out"))
+    return f"coalesce({everything} - {own} - if(fold = held_out, 0, {held_out}), 0) / {_FIXED_POINT}"

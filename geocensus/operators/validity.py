@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
-from geocensus.operators.topology import rings
 
 _RING_DEFECTS = {
     "short_ring": "size(ring) < 4",
@@ -13,35 +12,34 @@ _RING_DEFECTS = {
     "wrong_winding": geometry.WOUND_WRONGLY,
     "out_of_range": "exists(ring, v -> abs(v[0]) > 180 OR abs(v[1]) > 90)",
 }
+_RUNS_MEET = """one.box.min_x <= other.box.max_x AND other.box.min_x <= one.box.max_x
+                AND one.box.min_y <= other.box.max_y AND other.box.min_y <= one.box.max_y"""
 
 
 def find_defects(features: DataFrame, id_column: str) -> DataFrame:
-    """One row per feature and `defect` that it has, with the number of rings affected in `n_rings`."""
-    all_rings = rings(features, id_column)
-    flags = ", ".join(f"if({test}, '{defect}', NULL)" for defect, test in _RING_DEFECTS.items())
-    flagged = all_rings.selectExpr(id_column, f"explode(array_compact(array({flags}))) AS defect")
-    crossing = _self_crossing(all_rings, id_column).selectExpr(id_column, "'self_crossing' AS defect")
-    missing = features.where(geometry.n_rings("geometry") == 0).selectExpr(id_column, "'missing'", "0L")
-    return flagged.union(crossing).groupBy(id_column, "defect").agg(F.count("*").alias("n_rings")).union(missing)
-
+    """One row per feature and `defect` that it has, with the number of rings affected in `n_rings`.
 
-def _self_crossing(all_rings: DataFrame, id_column: str) -> DataFrame:
-    """The rings in which two edges cross at a point inside both."""
-    ring_id = (id_column, "polygon_no", "ring_no")
-    runs = geometry.edge_runs(F.array(F.array("ring")))
+    The polygons are read once. Every ring is suspected of crossing itself, and the suspicion
+    survives only if two of its edges cross at a point inside both.
+    """
+    flags = ", ".join(f"if({test}, '{defect}', NULL)" for defect, test in _RING_DEFECTS.items())
+    suspected = f"if(is_missing, array('missing'), array_compact(array({flags}, 'self_crossing')))"
+    runs = F.when(F.expr("defect = 'self_crossing'"), geometry.edge_runs(F.array(F.array("ring"))))
+    finding = (id_column, "polygon_no", "ring_no", "defect")
     return (
-        all_rings.select(*ring_id, F.explode(F.array(runs)).alias("runs"))
-        .selectExpr(*ring_id, "runs", "posexplode(runs) AS (i, one)")
-        .selectExpr(*ring_id, "i", "one", "posexplode(runs) AS (j, other)")
-        .where(
-            """i <= j AND one.box.min_x <= other.box.max_x AND other.box.min_x <= one.box.max_x
-                      AND one.box.min_y <= other.box.max_y AND other.box.min_y <= one.box.max_y"""
-        )
-        .selectExpr(*ring_id, "other", "explode(one.edges) AS e")
-        .selectExpr(*ring_id, "e", "explode(other.edges) AS f")
-        .where(f"{_separates('e', 'f')} AND {_separates('f', 'e')}")
-        .select(*ring_id)
-        .distinct()
+        features.withColumn("is_missing", geometry.n_rings("geometry") == 0)
+        .selectExpr(id_column, "is_missing", "posexplode_outer(geometry) AS (polygon_no, polygon)")
+        .selectExpr(id_column, "is_missing", "polygon_no", "posexplode_outer(polygon) AS (ring_no, ring)")
+        .withColumn("defect", F.explode(F.expr(suspected)))
+        .select(*finding, runs.alias("runs"))
+        .selectExpr(*finding, "runs", "posexplode_outer(runs) AS (i, one)")
+        .selectExpr(*finding, "i", "one", "posexplode_outer(runs) AS (j, other)")
+        .where(f"defect != 'self_crossing' OR (i <= j AND {_RUNS_MEET})")
+        .selectExpr(*finding, "other", "explode_outer(one.edges) AS e")
+        .selectExpr(*finding, "e", "explode_outer(other.edges) AS f")
+        .where(f"defect != 'self_crossing' OR ({_separates('e', 'f')} AND {_separates('f', 'e')})")
+        .groupBy(id_column, "defect")
+        .agg(F.count_distinct("polygon_no", "ring_no").alias("n_rings"))
     )
 
 
