@@ -29,7 +29,7 @@ def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str | None)
     result = job(spark, data_dir, out_dir) if writes_output(job) else job(spark, data_dir)
     if out_dir:
         result = OutputFolder(Location(spark, out_dir)).write_table(result, f"{name}_result")
-    result.show()
+    result.show(truncate=40)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -47,8 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:31} {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
     elif options.command == "import":
         import_files(build_session(), options.files, options.data)
     else:

@@ -16,7 +16,7 @@ counted as rows of `units`, so for distinct ids pass each id once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocensus.levels import Level
@@ -46,7 +46,7 @@ def _with_tiers(paired: DataFrame, level: Level) -> DataFrame:
     return paired.selectExpr("*", *meets).selectExpr("*", f"CASE {strictest} END AS match_tier")
 
 
-def _units_per_tier() -> list:
+def _units_per_tier() -> list[Column]:
     return [F.expr(f"sum(if({tier}, n_units, 0)) AS {tier}") for tier in TIERS.values()]
 
 

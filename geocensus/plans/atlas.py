@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geocensus.functions.counts import (
@@ -62,7 +62,7 @@ def _populated(tables: Tables, *columns: str) -> DataFrame:
     return atlas(tables).where("density IS NOT NULL").select(*columns)
 
 
-def _district_age_rows(tables: Tables, counts: Sequence[str], **sums) -> DataFrame:
+def _district_age_rows(tables: Tables, counts: Sequence[str], **sums: Column) -> DataFrame:
     """Per `dist_id`, these `sums` of the last age row that has it as its only candidate."""
     rows = named_report(tables, "census_age", counts).withColumns(sums)
     matched = linkage.best_match(rows, mapped_units(tables, DISTRICT), DISTRICT, [*ROW, *sums])

@@ -26,7 +26,12 @@ class UnreadableFile(Exception):
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """All files under `folder`, in the form of the source_files table."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return found.selectExpr("path", "modificationTime AS modified_at", "content")
+    filled = found.selectExpr("input_file_name() AS uri", "modificationTime AS modified_at", "content")
+    # The scan skips files without bytes, but its listing has them, and they should be reported.
+    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string")
+    empty = listed.join(filled, "uri", "left_anti").selectExpr("uri", "timestamp_seconds(0)", "X''")
+    path = "url_decode(replace(uri, '+', '%2B')) AS path"
+    return filled.union(empty).selectExpr(path, "modified_at", "content")
 
 
 def path_ends_in(*endings: str) -> Column:

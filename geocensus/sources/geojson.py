@@ -16,7 +16,7 @@ from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.sources.files import DAMAGED, EMPTY, OK
 from geocensus.sources.tables import ddl
 
-# A collection can only be parsed whole, so files are kept small.
+# Most readers parse a collection whole, so files are kept small.
 MAX_FILE_BYTES = 16 * 1024 * 1024
 
 _STRICT_JSON = {
@@ -130,13 +130,15 @@ def _collections(max_bytes: int, is_flat: bool, batches: Iterator[pa.RecordBatch
 
 
 def read_geojson(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read back these columns, given with their SQL types, of what `write_geojson` wrote."""
+    """Read back these columns, given with their SQL types, of what `write_geojson` wrote.
+
+    Those files have one feature per line, so no collection is ever held in memory whole.
+    """
     properties = {name: sql_type for name, sql_type in columns.items() if name != "geometry"}
     members = {"properties": f"struct<{ddl(properties)}>"}
     if "geometry" in columns:
         members["geometry"] = f"struct<coordinates: {GEOMETRY_TYPE}>"
-    collections = spark.read.json(
-        path, f"features array<struct<{ddl(members)}>>", multiLine=True, mode="FAILFAST", recursiveFileLookup=True
-    )
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").startswith('{"type":"Feature",'))
+    feature = F.from_json(F.rtrim("value", F.lit(",")), ddl(members), {"mode": "FAILFAST"})
     values = (f"properties.`{name}`" if name in properties else "geometry.coordinates AS geometry" for name in columns)
-    return collections.selectExpr("inline(features)").selectExpr(*values)
+    return lines.select(fields_of(feature)).selectExpr(*values)

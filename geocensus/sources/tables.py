@@ -1,5 +1,6 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Callable
 from functools import cached_property
 from typing import Protocol
 
@@ -26,7 +27,7 @@ def _report(labels: list[str], counts: list[str]) -> dict[str, str]:
     return {"file": "string", "row_no": "bigint"} | _columns("string", *labels) | _columns("bigint", "total", *counts)
 
 
-def _banded(band_columns) -> list[str]:
+def _banded(band_columns: Callable[[list[str]], list[str]]) -> list[str]:
     return [column for settlement in SETTLEMENTS for column in (f"{settlement}_total", *band_columns([settlement]))]
 
 

@@ -2,22 +2,33 @@
 
 from geocensus.rules import NameRules
 
-# Administrative titles, from province down, and the lower-case prefixes that stand for each.
-TITLE_PREFIXES = {
-    "Thành Phố": ["tp."],
-    "ThànhPhố": ["thành phố", "thànhphố"],
-    "Tỉnh": ["t.", "tỉnh"],
-    "Quận": ["q.", "quận"],
-    "ThịXã": ["tx.", "thị xã", "thịxã"],
-    "Huyện": ["h.", "huyện", "đảo"],
-    "Phường": ["p.", "phường"],
-    "ThịTrấn": ["tt.", "thị trấn", "thịtrấn"],
-    "Xã": ["x.", "xã"],
-    "TTHL": ["trungtâmhuấnluyện"],
-}
+# The lower-case prefixes of administrative titles, from province down, and the title each stands for.
+TITLES = [
+    ("tp.", "Thành Phố"),
+    ("thành phố", "ThànhPhố"),
+    ("thànhphố", "ThànhPhố"),
+    ("t.", "Tỉnh"),
+    ("tỉnh", "Tỉnh"),
+    ("q.", "Quận"),
+    ("quận", "Quận"),
+    ("tx.", "ThịXã"),
+    ("thị xã", "ThịXã"),
+    ("thịxã", "ThịXã"),
+    ("h.", "Huyện"),
+    ("huyện", "Huyện"),
+    ("đảo", "Huyện"),
+    ("p.", "Phường"),
+    ("phường", "Phường"),
+    ("tt.", "ThịTrấn"),
+    ("thị trấn", "ThịTrấn"),
+    ("thịtrấn", "ThịTrấn"),
+    ("x.", "Xã"),
+    ("xã", "Xã"),
+    ("trungtâmhuấnluyện", "TTHL"),
+]
 
 # The same titles as the city survey writes them, without accents.
-SURVEY_TITLES = ["thanhpho", "tinh", "quan", "thixa", "huyen", "dao", "phuong", "thitran", "xa", "trungtamhuanluyen"]
+SURVEY_TITLES = ["thanhpho", "tinh", "quan", "thixa", "huyen", "phuong", "thitran", "xa", "trungtamhuanluyen", "dao"]
 
 # Outdated or variant spellings in the map and the census, and the spelling that both should use.
 CORRECTIONS = {
@@ -58,9 +69,5 @@ CORRECTIONS = {
 }
 
 VIETNAM_2019 = NameRules.from_pairs(
-    {
-        "title": [(prefix, title) for title, prefixes in TITLE_PREFIXES.items() for prefix in prefixes],
-        "survey_title": [(prefix, "") for prefix in SURVEY_TITLES],
-        **CORRECTIONS,
-    }
+    {"title": TITLES, "survey_title": [(prefix, "") for prefix in SURVEY_TITLES], **CORRECTIONS}
 )

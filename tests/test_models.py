@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from geocensus.functions.geometry import bounds
 from geocensus.functions.names import fold
 from geocensus.operators.clustering import k_means
-from geocensus.plans import models
 from geocensus.plans.atlas import atlas, density_quantiles
 from geocensus.plans.census import SIZE_GROUPS
+from geocensus.plans.estimates import estimate_population, estimate_totals
+from geocensus.plans.matcher import learned_matcher, score_pairs
 from geocensus.plans.naming import name_profile
+from geocensus.plans.segments import household_segments
 from geocensus.sources.tables import Tables
 from geocensus.storage import materialize
 from tests import country
@@ -22,7 +24,7 @@ from tests.comparing import stated
 
 
 def test_matcher_is_accurate_and_its_saved_model_scores_new_pairs(spark, sample_dir, tmp_path):
-    scored = models.learned_matcher(spark, sample_dir, str(tmp_path)).collect()
+    scored = learned_matcher(spark, sample_dir, str(tmp_path)).collect()
     assert len(scored) == pq.read_metadata(f"{sample_dir}/reviewed_pairs.parquet").num_rows
     judged = [row for row in scored if row.same_place is not None]
     same = np.array([row.score for row in judged if row.same_place])
@@ -32,7 +34,7 @@ def test_matcher_is_accurate_and_its_saved_model_scores_new_pairs(spark, sample_
 
     tables = Tables(spark, sample_dir)
     unjudged = tables.read("reviewed_pairs").where("same_place IS NULL")
-    by_saved_model = models.score_pairs(unjudged, tables, str(tmp_path / "matcher_model"))
+    by_saved_model = score_pairs(unjudged, tables, str(tmp_path / "matcher_model"))
     rescored = dict(by_saved_model.select("pair_id", "predicted").collect())
     assert np.mean([rescored[row.pair_id] == row.predicted for row in scored if row.same_place is None]) >= 0.95
 
@@ -42,7 +44,7 @@ def test_a_pairs_own_verdict_does_not_move_its_score(spark, awkward_dir, tmp_pat
     pair = next(pair for pair in tables["reviewed_pairs"] if pair["same_place"])
     pair["same_place"] = False
     before, after = (
-        dict(models.learned_matcher(spark, data_dir).select("pair_id", "score").collect())
+        dict(learned_matcher(spark, data_dir).select("pair_id", "score").collect())
         for data_dir in (awkward_dir, country.write_tables(tmp_path, tables))
     )
     assert all(0 <= score <= 1 for score in before.values())
@@ -51,20 +53,20 @@ def test_a_pairs_own_verdict_does_not_move_its_score(spark, awkward_dir, tmp_pat
 
 def test_estimates_beat_a_constant_without_seeing_their_own_ward(spark, sample_dir):
     wards = materialize(atlas(Tables(spark, sample_dir), box=bounds))
-    estimated = sorted(models.estimate_totals(wards).collect())
+    estimated = sorted(estimate_totals(wards).collect())
     assert len(estimated) == wards.count() and all(0 <= row.estimate < math.inf for row in estimated)
     actual, guessed = np.log1p([(row.total, row.estimate) for row in estimated if row.total is not None]).T
     assert np.abs(actual - guessed).mean() <= 0.7 * np.abs(actual - np.median(actual)).mean()
 
     chosen = next(row for row in estimated if row.total)
     inflated = wards.withColumn("total", F.expr(f"if(ward_id = '{chosen.ward_id}', 1000 * total, total)"))
-    again = dict(models.estimate_totals(inflated.repartition(5)).select("ward_id", "estimate").collect())
+    again = dict(estimate_totals(inflated.repartition(5)).select("ward_id", "estimate").collect())
     assert again[chosen.ward_id] == chosen.estimate
     assert again != {row.ward_id: row.estimate for row in estimated}
 
 
 def test_every_awkward_ward_gets_an_estimate(spark, awkward_dir):
-    estimated = models.estimate_population(spark, awkward_dir).collect()
+    estimated = estimate_population(spark, awkward_dir).collect()
     assert len(estimated) == stated("ward_atlas", awkward_dir).num_rows
     assert all(0 <= row.estimate < math.inf for row in estimated)
 
@@ -72,7 +74,7 @@ def test_every_awkward_ward_gets_an_estimate(spark, awkward_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_segments_are_stable_and_near_the_best_of_many_restarts(spark, request, settings, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
-    rows = sorted(models.household_segments(spark, data_dir, str(tmp_path)).collect())
+    rows = sorted(household_segments(spark, data_dir, str(tmp_path)).collect())
     wards = stated("household_sizes", data_dir).to_pylist()
     sizes = {(ward["file"], ward["row_no"]): [ward[name] for name in SIZE_GROUPS] for ward in wards}
     assert [row[:2] for row in rows] == sorted(key for key, counts in sizes.items() if min(counts) >= 0 < sum(counts))
@@ -98,7 +100,7 @@ def test_segments_are_stable_and_near_the_best_of_many_restarts(spark, request,
         assert own @ own <= 1.1 * (distances(centres).min(axis=1) ** 2).sum()
 
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert sorted(models.household_segments(spark, data_dir).collect()) == rows
+    assert sorted(household_segments(spark, data_dir).collect()) == rows
 
 
 @pytest.mark.parametrize("values", [[0.3], [0.1, 0.9], [0.0, 1e-4, 2e-4, 1.0]])

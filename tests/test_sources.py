@@ -27,6 +27,16 @@ def files_frame(spark, contents: dict[str, bytes]):
     return spark.createDataFrame(list(contents.items()), "path string, content binary")
 
 
+def test_a_folder_is_read_whole_with_its_empty_files(spark, tmp_path):
+    folder = tmp_path / "Quận 1+2 %41"
+    folder.mkdir()
+    contents = {"a.shp": b"\x00\xff", "a.dbf": b""}
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    found = read_files(spark, str(tmp_path)).select("path", "content")
+    assert dict(found.collect()) == {f"file://{folder / name}": content for name, content in contents.items()}
+
+
 def test_only_a_whole_feature_collection_is_readable(spark):
     whole = raw_files.geojson([{"name": 'Đà "Lạt"', "geometry": [[square(1, 2, 3)]]}, {"geometry": None}])
     readable = {"whole": whole, "marked": b"\xef\xbb\xbf" + whole + b"\n", "no features": raw_files.geojson([])}
