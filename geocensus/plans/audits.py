@@ -12,6 +12,7 @@ from geocensus.operators.spatial_join import overlapping_boxes
 from geocensus.plans.boundaries import as_is, mapped_units, national_units, survey_records, swap_partners
 from geocensus.plans.census import places
 from geocensus.plans.publish import WARD_POPULATION
+from geocensus.plans.shapes import national_shapes
 from geocensus.plans.stores import current_records, ward_index, with_ward
 from geocensus.sources.tables import Tables
 from geocensus.storage import materialize, materialize_all
@@ -57,6 +58,16 @@ def pair_survey_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ward_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs of national wards that claim the same land, with its area and its share of the smaller ward."""
+    wards = national_shapes(Tables(spark, data_dir))
+    lower, higher = wards.withColumnRenamed("gid_3", "gid_a"), wards.withColumnRenamed("gid_3", "gid_b")
+    pairs = materialize(overlapping_boxes(lower, "gid_a", higher, "gid_b").where("gid_a < gid_b"))
+    return common_areas(pairs, lower, higher).selectExpr(
+        "gid_a", "gid_b", "common_sqm", "least(common_sqm / least(left_sqm, right_sqm), 1D) AS smaller_share"
+    )
+
+
 def swapped_store_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stores that lie in no ward as recorded but in one with longitude and latitude exchanged.
 

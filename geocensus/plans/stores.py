@@ -10,9 +10,10 @@ from geocensus.operators import linkage, proximity
 from geocensus.operators.cleaning import normalize_labels
 from geocensus.operators.grouping import join_alike, latest
 from geocensus.operators.ordering import split_by_time
+from geocensus.operators.regions import split_region
 from geocensus.operators.spatial_join import PolygonIndex
 from geocensus.plans.atlas import atlas
-from geocensus.plans.boundaries import as_is, mapped_units
+from geocensus.plans.boundaries import as_is, mapped_units, national_units, survey_records
 from geocensus.plans.shapes import with_centroid_in_degrees
 from geocensus.sources.keyed_table import KeyedTable
 from geocensus.sources.tables import Inputs, Tables
@@ -35,8 +36,16 @@ def current_records(tables: Tables, *columns: str) -> DataFrame:
 
 
 def ward_index(inputs: Inputs) -> PolygonIndex:
-    """The published ward polygons, ready for point lookups."""
-    return PolygonIndex(mapped_units(inputs, WARD, geometry=as_is), ["ward_id", "dist_id"])
+    """The published ward polygons, each with the `lowest` ward that it stands for and the number of those.
+
+    Namesakes in the surveyed city share all their polygons, so these are filed once for all of them.
+    """
+    wards = national_units(inputs, WARD, geometry=as_is).withColumn("lowest", F.struct("ward_id", "dist_id"))
+    region, rest = split_region(wards, inputs.rules.surveyed_city)
+    namesakes = region.groupBy(*WARD.survey_keys).agg(F.min("lowest").alias("lowest"), F.count("*").alias("n_wards"))
+    records = survey_records(inputs, WARD, geometry=as_is).dropna(subset=list(WARD.survey_keys))
+    surveyed = join_alike(records, namesakes, WARD.survey_keys).select("lowest", "n_wards", "geometry")
+    return PolygonIndex(surveyed.union(rest.selectExpr("lowest", "1L", "geometry")), ["lowest", "n_wards"])
 
 
 def with_ward(stores: DataFrame, index: PolygonIndex) -> DataFrame:
@@ -48,7 +57,7 @@ def with_ward(stores: DataFrame, index: PolygonIndex) -> DataFrame:
         index.covering(stores.where("active").select("active", *_POSITION).distinct())
         .distinct()
         .groupBy("active", *_POSITION)
-        .agg(F.min(F.struct("ward_id", "dist_id")).alias("lowest"), F.count("*").alias("n_wards"))
+        .agg(F.min("lowest").alias("lowest"), F.sum("n_wards").alias("n_wards"))
         .select("active", *_POSITION, "lowest.*", "n_wards")
     )
     return join_alike(stores, located, ["active", *_POSITION], "left").fillna({"n_wards": 0})

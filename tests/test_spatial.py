@@ -205,3 +205,17 @@ def test_wards_whose_survey_names_are_lost_are_paired_by_shape(spark, sample_dir
     by_name = stated("ward_boundaries_with_fallback", sample_dir).to_pylist()
     held_out = {(ward["ward_id"], ward["fid"]) for ward in by_name if ward["source"] == "survey"}
     assert len(held_out & set(proposed.collect())) >= 0.9 * len(held_out)
+
+
+def test_neighbours_and_enclaves_do_not_overlap_but_a_shifted_ward_does(spark, tmp_path):
+    enclave = star(106.1, 10.1, 0.05, 40, random.Random(8))
+    wards = {
+        "host": [[square(106, 10, 0.25), enclave]],
+        "enclave": [[enclave]],
+        "east": [[square(106.25, 10, 0.25)]],
+        "shifted": [[square(106.4375, 10, 0.25, clockwise=True)]],
+        "blank": None,
+    }
+    rows = [{"gid_3": name, "geometry": shape} for name, shape in wards.items()]
+    found = audits.ward_overlaps(spark, country.write_tables(tmp_path, {"national_wards": rows}))
+    assert found.drop("common_sqm").collect() == [("east", "shifted", pytest.approx(0.25))]
