@@ -61,6 +61,16 @@ def test_only_a_whole_feature_collection_is_readable(spark):
     ]
 
 
+def test_features_in_less_common_forms(spark):
+    text = b"""{"bbox": [0, 0, 1, 1], "crs": {"type": "name"}, "type": "FeatureCollection", "features": [
+        {"properties": null, "geometry": {"type": "Polygon", "coordinates": [\r\n ]}},
+        {"properties": {"name": "lower case", "OTHER": {"NAME": [1]}}},
+        {"properties": {"NAME": "\\u0110\\n"}, "geometry": {"coordinates": [[[1, 2e-1]]], "type": "Polygon"}}
+    ]}"""
+    features = geojson_features(decode_geojson(files_frame(spark, {"a": text}), ["NAME"]))
+    assert features.drop("path").collect() == [(0, None, []), (1, None, None), (2, "Đ\n", [[[[1, 0.2]]]])]
+
+
 @pytest.mark.parametrize("split_by", [None, "city"])
 def test_written_geojson_is_exact_complete_and_split(spark, tmp_path, split_by):
     rng = random.Random(0)
@@ -84,7 +94,8 @@ def test_written_geojson_is_exact_complete_and_split(spark, tmp_path, split_by):
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
-    rows = spark.createDataFrame([(text, i, text) for i, text in enumerate(ODD_TEXTS)], "a string, i long, b string")
+    records = [(text, i, text) for i, text in enumerate(ODD_TEXTS)] + [(None, None, None), ("long" * 20_000, -1, "")]
+    rows = spark.createDataFrame(records, "a string, i long, b string")
     write_csv(rows.coalesce(1), str(tmp_path / "out"))
     assert read_csv(spark, str(tmp_path / "out"), rows.schema).collect() == rows.collect()
     assert next((tmp_path / "out").glob("part-*")).read_bytes().startswith(b'a,i,b\n,0,\n"",1,""\n')
