@@ -83,11 +83,17 @@ def _redraw(tolerance_m: float, shapes: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _redraw_ring(moves: dict, outer: set, neighbours: dict, tolerance_m: float, ring: list[Point]) -> list[Point]:
+    """Reroute each edge that has a moved end, and drop every stretch that is walked there and back."""
     path = []
     for a, b in zip(ring, ring[1:] + ring[:1]):
-        steps = [moves.get(a, a)]
-        if a in moves and b in moves and min(a, b) + max(a, b) in outer:
-            steps += _shortest_path(neighbours, moves[a], moves[b], partial(_is_near, a, b, tolerance_m))
+        steps, allowed = [moves.get(a, a)], partial(_is_near, a, b, tolerance_m)
+        if a in moves and b in moves:
+            if min(a, b) + max(a, b) in outer:
+                steps += _shortest_path(neighbours, moves[a], moves[b], allowed)
+        elif a in moves:
+            steps += _way_out(neighbours, moves[a], b, allowed)
+        elif b in moves:
+            steps += reversed(_way_out(neighbours, moves[b], a, allowed))
         for step in steps:
             if path[-2:-1] == [step]:
                 path.pop()
@@ -116,6 +122,20 @@ def _shortest_path(neighbours: dict, start: Point, goal: Point, allowed: Callabl
     return path
 
 
+def _way_out(neighbours: dict, start: Point, inland: Point, allowed: Callable[[Point], bool]) -> list[Point]:
+    """The outline from `start` to past the last bulge that the straight way to `inland` would cut."""
+
+    def splits(a: Point, b: Point, one: Point, other: Point) -> bool:
+        return math.prod((_offset_m(a, point) * _offset_m(a, b).conjugate()).imag for point in (one, other)) < 0
+
+    in_the_way = [
+        vertex
+        for vertex, others in neighbours.items()
+        if any(splits(start, inland, vertex, other) and splits(vertex, other, start, inland) for other in others)
+    ]
+    return max((_shortest_path(neighbours, start, end, allowed) for end in sorted(in_the_way)), key=len, default=[])
+
+
 def _offset_m(origin: Point, point: Point) -> complex:
     """Metres east and north from `origin` to a point nearby."""
     return METRES_PER_DEGREE * complex((point[0] - origin[0]) * math.cos(math.radians(origin[1])), point[1] - origin[1])

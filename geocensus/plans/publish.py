@@ -20,7 +20,7 @@ from geocensus.operators.cleaning import with_plain_keys
 from geocensus.plans.boundaries import as_is, mapped_units, refined_units
 from geocensus.plans.census import COUNTS, named_report
 from geocensus.sources.delimited import read_csv, write_csv
-from geocensus.sources.delivery import Delivery
+from geocensus.sources.delivery import Delivery, Store
 from geocensus.sources.geojson import read_geojson, write_geojson
 from geocensus.sources.tables import Inputs, Tables
 from geocensus.storage import OutputFolder
@@ -138,9 +138,11 @@ WARD_HOUSEHOLDS = CensusOutput(
 )
 
 
-def receive_delivery(tables: Tables, outputs: OutputFolder, needed: Sequence[str]) -> Delivery:
+def receive_delivery(
+    tables: Tables, outputs: OutputFolder, needed: Sequence[str], store: Store | None = None
+) -> Delivery:
     """Decode the `needed` tables from source_files, and list the files left out in `unreadable_files`."""
-    delivery = Delivery(tables.read("source_files", "path", "content"), tables.rules, needed)
+    delivery = Delivery(tables.read("source_files", "path", "content"), tables.rules, needed, store=store)
     outputs.write_table(delivery.unreadable(), "unreadable_files")
     return delivery
 

@@ -18,15 +18,16 @@ BOUNDARY_OUTPUTS = (publish.DISTRICT_BOUNDARIES, publish.WARD_BOUNDARIES)
 CENSUS_OUTPUTS = (publish.WARD_POPULATION, publish.DISTRICT_YOUNG_POPULATION, publish.WARD_HOUSEHOLDS)
 
 
-class _Run:
+class ReleaseRun:
     """A release's progress, as empty marker files in `_runs/<number>-<version of the inputs>/`.
 
     The last run is continued if it is incomplete and had the same inputs. Otherwise a new one
     begins, for which nothing is finished, so outputs of different runs never pass as one release.
+    `input_version` is any text that changes when the inputs do.
     """
 
     def __init__(self, outputs: OutputFolder, input_version: str):
-        self._outputs = outputs
+        self.outputs = outputs
         runs, digest = outputs.root / "_runs", short_digest(input_version)
         earlier = runs.names()
         if earlier and earlier[-1].endswith(digest) and not (runs / earlier[-1] / "complete").exists():
@@ -39,19 +40,22 @@ class _Run:
         """Record that this run has finished `step`."""
         (self._markers / step).touch()
 
-    def write_once(self, name: str, write: Callable[[], None]) -> None:
+    def write_once(self, name: str, write: Callable[[], object]) -> None:
         """Write the output `name` unless this run has finished it."""
-        if not ((self._markers / name).exists() and (self._outputs.root / name).is_committed()):
+        if not ((self._markers / name).exists() and (self.outputs.root / name).is_committed()):
             write()
             self.mark(name)
 
+    def store_once(self, rows: DataFrame, name: str) -> DataFrame:
+        """Keep an intermediate table under `_staging`, so that a restart need not compute it again."""
+        staging = OutputFolder(self.outputs.root / "_staging")
+        self.write_once(f"_staging/{name}", lambda: staging.write_table(rows, name))
+        return rows.sparkSession.read.schema(rows.schema).parquet((staging.root / name).path)
 
-def publish_release(inputs: Inputs, outputs: OutputFolder, input_version: str) -> DataFrame:
-    """Write the boundaries, link the census to them as written, and count what each output holds.
 
-    `input_version` is any text that changes when the inputs do.
-    """
-    run = _Run(outputs, input_version)
+def publish_release(inputs: Inputs, run: ReleaseRun) -> DataFrame:
+    """Write the boundaries, link the census to them as written, and count what each output holds."""
+    outputs = run.outputs
 
     def measured_units(output: BoundaryOutput) -> DataFrame:
         run.write_once(output.name, lambda: output.write(inputs, outputs))
@@ -87,12 +91,12 @@ def full_release(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     tables = Tables(spark, data_dir)
     outputs = OutputFolder.for_input(spark, data_dir, out_dir, "full_release")
-    return publish_release(tables, outputs, tables.version(*FILE_NAMES, "name_rules"))
+    return publish_release(tables, ReleaseRun(outputs, tables.version(*FILE_NAMES, "name_rules")))
 
 
 def full_release_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the whole release from delivered GeoJSON files, shapefiles and workbooks, listing unreadable ones."""
     tables = Tables(spark, data_dir)
     outputs = OutputFolder.for_input(spark, data_dir, out_dir, "full_release_from_files")
-    delivery = publish.receive_delivery(tables, outputs, list(FILE_NAMES))
-    return publish_release(delivery, outputs, tables.version("source_files", "name_rules"))
+    run = ReleaseRun(outputs, tables.version("source_files", "name_rules"))
+    return publish_release(publish.receive_delivery(tables, outputs, list(FILE_NAMES), run.store_once), run)

@@ -1,6 +1,6 @@
 """Raw GeoJSON files, shapefiles and workbooks standing in for the input tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,8 @@ from geocensus.sources.tables import SCHEMAS
 from geocensus.sources.workbook import decode_workbooks, sheet_table
 from geocensus.storage import materialize
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 FILE_NAMES = {
     "national_districts": "districts.geojson",
     "national_wards": "wards.geojson",
@@ -52,7 +54,8 @@ def table_rows(decoded: DataFrame, table: str) -> DataFrame:
 class Delivery:
     """The `tables` that a job needs, decoded once from file rows (path, content).
 
-    Every readable upload counts, so the same feature may come many times.
+    Every readable upload counts, so the same feature may come many times. `store` is given each
+    decoded table with its name and returns it stored; by default it is checkpointed.
     """
 
     has_copies = True
@@ -63,12 +66,14 @@ class Delivery:
         rules: NameRules,
         tables: Iterable[str] = tuple(FILE_NAMES),
         file_names: Mapping[str, str] = FILE_NAMES,
+        store: Store | None = None,
     ):
         self.spark = files.sparkSession
         self.rules = rules
 
         def decode(table: str) -> tuple[str, DataFrame]:
-            return table, materialize(decode_table(files.select("path", "content"), table, file_names))
+            decoded = decode_table(files.select("path", "content"), table, file_names)
+            return table, store(decoded, f"decoded_{table}") if store else materialize(decoded)
 
         self._decoded = dict(side_by_side(self.spark, [partial(decode, table) for table in tables]))
 

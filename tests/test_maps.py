@@ -114,11 +114,18 @@ def test_every_ward_with_an_area_is_on_every_zoom(spark, awkward_dir, tmp_path):
         assert {found["ward_id"]: found.get("total") for found in drawn}.items() >= totals.items()
 
 
-def test_coarse_shapes_take_over_the_fine_border_and_keep_their_own(spark):
+@pytest.mark.parametrize(
+    ("border", "junction"),
+    [
+        ([(10.2, 0), (9.5, 3), (10.4, 5.1), (10.6, 8), (9.9, 10)], 2),
+        # The vertex nearest to the coarse junction lies behind a bulge.
+        ([(10.2, 0), (10.1, 5), (10.5, 4.7), (10.7, 5.3), (9.9, 10)], 3),
+    ],
+)
+def test_coarse_shapes_take_over_the_fine_border_and_keep_their_own(spark, border, junction):
     def ring(*vertices):
         return [[x / 1000, y / 1000] for x, y in (*vertices, vertices[0])]
 
-    border = [(10.2, 0), (9.5, 3), (10.4, 5.1), (10.6, 8), (9.9, 10)]
     fine = spark.createDataFrame([(1, [[ring((0, 0), *border, (0, 10))]])], f"fid long, geometry {GEOMETRY_TYPE}")
     coarse = spark.createDataFrame(
         [
@@ -130,8 +137,8 @@ def test_coarse_shapes_take_over_the_fine_border_and_keep_their_own(spark):
     )
     redrawn = snap_to_outline(overlapping_boxes(coarse, "id", fine, "fid", 100), coarse, fine, 100)
     assert {row.id: row.geometry for row in redrawn.collect()} == {
-        "south": [[ring(border[0], (20, 0), (20, 5), border[2], border[1])]],
-        "north": [[ring(border[2], (20, 5), (20, 10), border[4], border[3])]],
+        "south": [[ring(border[0], (20, 0), (20, 5), *border[junction:0:-1])]],
+        "north": [[ring(border[junction], (20, 5), (20, 10), *border[:junction:-1])]],
     }
 
 

@@ -33,7 +33,8 @@ def test_a_second_upload_of_everything_changes_no_population_row(spark, awkward_
     assert_same_rows(publish.ward_population_from_files(spark, data_dir), stated("ward_population", awkward_dir))
 
 
-def test_a_stopped_release_is_completed_and_a_new_one_replaces_it(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("job", [release.full_release, release.full_release_from_files])
+def test_a_stopped_release_is_completed_and_a_new_one_replaces_it(spark, awkward_dir, tmp_path, monkeypatch, job):
     write_csv = release.write_csv
 
     def stop_within_households(rows, path, mode):
@@ -45,17 +46,18 @@ def test_a_stopped_release_is_completed_and_a_new_one_replaces_it(spark, awkward
     def run_until_stopped(data_dir):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(release, "write_csv", stop_within_households)
-            release.full_release(spark, data_dir, str(tmp_path))
-        return part_files(tmp_path / "ward_boundaries") | part_files(tmp_path / "ward_population")
+            job(spark, data_dir, str(tmp_path))
+        folders = [tmp_path / "ward_boundaries", tmp_path / "ward_population", *tmp_path.glob("_staging/*")]
+        return set().union(*map(part_files, folders))
 
     expected = stated("full_release", awkward_dir)
     finished = run_until_stopped(awkward_dir)
-    assert_same_rows(release.full_release(spark, awkward_dir, str(tmp_path)), expected)
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), expected)
     assert finished and all(file.exists() for file in finished)
 
     # A stopped run on other inputs is not continued either.
     of_other_inputs = run_until_stopped(country.write_tables(tmp_path / "other", country.awkward_tables(seed=1)))
-    assert_same_rows(release.full_release(spark, awkward_dir, str(tmp_path)), expected)
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), expected)
     assert not any(file.exists() for file in finished | of_other_inputs)
 
     n_rows = {row["output"]: row["n_rows"] for row in expected.to_pylist()}
