@@ -36,6 +36,7 @@ def scan_in_order(
     sliced = in_slices(rows, [*group, *order])
     piece = ["slice", *group]
     within = Window.partitionBy(*piece).orderBy(*order)
+    # This window sees one summary row per slice of a group, so it stays small even without a group.
     across = Window.partitionBy(*group).orderBy("slice")
     before = (Window.unboundedPreceding, -1)
 
