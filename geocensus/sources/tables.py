@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geocensus.functions.counts import SETTLEMENTS, age_columns, size_columns
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.rules import NameRules
-from geocensus.storage import Location
+from geocensus.storage import Location, n_input_files
 
 SURVEY_YEARS = (*range(2009, 2018), 2019)
 
@@ -153,7 +153,7 @@ class Tables:
     def _useful_spread(self, table: str) -> int | None:
         """The number of tasks to spread a table over, or None if its files and row groups suffice."""
         cores, stored = self.spark.sparkContext.defaultParallelism, self._open(table)
-        n_readers = len(stored.inputFiles())
+        n_readers = n_input_files(stored)
         if n_readers >= cores or (n_bytes := self.location(table).n_bytes()) > cores * _MAX_BYTES_PER_TASK:
             return None
         if n_bytes > _MIN_BYTES_PER_SPLIT:

@@ -55,6 +55,11 @@ class Location:
         self._call("createNewFile")
 
 
+def n_input_files(rows: DataFrame) -> int:
+    """The number of files behind a scan. Unlike `inputFiles`, this does not fetch their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def short_digest(text: str) -> str:
     """A digest of `text` that fits in a file name."""
     return hashlib.sha256(text.encode()).hexdigest()[:16]

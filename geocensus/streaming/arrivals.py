@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from geocensus.operators.ordering import split_by_time
 from geocensus.sources.tables import Tables
-from geocensus.storage import OutputFolder
+from geocensus.storage import OutputFolder, n_input_files
 
 N_BATCHES = 3
 
@@ -26,7 +26,7 @@ def arrivals(tables: Tables, table: str, arrival_time: str, outputs: OutputFolde
                 batch.write.parquet((source / f"batch_{number}").path, mode="overwrite")
             (source / "_SUCCESS").touch()
     options = {"format": "parquet", "schema": rows.schema, "recursiveFileLookup": True}
-    n_files = len(tables.spark.read.load(source.path, **options).inputFiles())
+    n_files = n_input_files(tables.spark.read.load(source.path, **options))
     files_per_batch = max(1, math.ceil(n_files / N_BATCHES))
     return tables.spark.readStream.load(source.path, maxFilesPerTrigger=files_per_batch, **options)
 
