@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from geocensus.operators.ordering import split_by_time
 from geocensus.sources.tables import Tables
-from geocensus.storage import OutputFolder, n_input_files
+from geocensus.storage import Location, OutputFolder, n_input_files, short_digest
 
 N_BATCHES = 3
 
@@ -20,21 +20,34 @@ def arrivals(tables: Tables, table: str, arrival_time: str, outputs: OutputFolde
     """
     rows, source = tables.read(table), tables.location(table)
     if source.is_file():
-        source = outputs.claim(f"{table}_replay")
-        if not source.is_committed():
-            for number, batch in enumerate(split_by_time(rows, arrival_time, N_BATCHES)):
-                batch.write.parquet((source / f"batch_{number}").path, mode="overwrite")
-            (source / "_SUCCESS").touch()
+        source = _replay(rows, source, arrival_time, outputs.claim(f"{table}_replay"))
     options = {"format": "parquet", "schema": rows.schema, "recursiveFileLookup": True}
     n_files = n_input_files(tables.spark.read.load(source.path, **options))
     files_per_batch = max(1, math.ceil(n_files / N_BATCHES))
     return tables.spark.readStream.load(source.path, maxFilesPerTrigger=files_per_batch, **options)
 
 
+def _replay(rows: DataFrame, file: Location, arrival_time: str, copy: Location) -> Location:
+    """Write the file's `rows` into `copy` as batches, unless an earlier run has."""
+    origin = copy / f"_from-{short_digest(file.version())}"
+    if not copy.is_committed():
+        for number, batch in enumerate(split_by_time(rows, arrival_time, N_BATCHES)):
+            batch.write.parquet((copy / f"batch_{number}").path, mode="overwrite")
+        origin.touch()
+        (copy / "_SUCCESS").touch()
+    elif not origin.exists():
+        raise ValueError(f"{file.path} has changed since this stream began; store a growing feed as a folder of files")
+    return copy
+
+
 def catch_up(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], outputs: OutputFolder, job: str) -> None:
     """Apply each batch that has arrived since the job's saved progress, and stop.
 
     After a failure the last batch comes again under its number, so applying it must be repeatable.
     """
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
-    writer.option("checkpointLocation", outputs.claim(f"{job}_progress").path).start().awaitTermination()
+    query = writer.option("checkpointLocation", outputs.claim(f"{job}_progress").path).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
