@@ -99,22 +99,22 @@ def perimeter(geometry: ColumnOrName) -> Column:
 
 def planar_centroid(geometry: ColumnOrName) -> Column:
     """The centre of mass as a struct (x, y); null unless the area is positive."""
-
-    def add_up(masses: str) -> str:
-        return f"""aggregate({masses}, array(0D, 0D, 0D),
-                             (m, n) -> array(m[0] + n[0], m[1] + n[1], m[2] + n[2]))"""
-
-    # A mass is [weight, weight * x, weight * y]. Each edge spans a triangle with the origin.
-    triangle = let("w", "a[0] * b[1] - b[0] * a[1]", "array(w, w * (a[0] + b[0]) / 3D, w * (a[1] + b[1]) / 3D)")
+    # Each edge spans a triangle with the ring's first vertex, which is made the origin. A triangle's
+    # weight rests in thirds on its corners. A mass is [weight, weight * x, weight * y].
     shifted = "transform(ring, v -> array(v[0] - ring[0][0], v[1] - ring[0][1]))"
+    loads = "transform(weights, (weight, i) -> weight + coalesce(get(weights, i - 1), 0D))"
+    moments = [summed(f"zip_with(ring, loads, (v, load) -> v[{axis}] * load)") + " / 3D" for axis in (0, 1)]
+    own_mass = let("loads", loads, f"array({summed('weights')}, {', '.join(moments)})")
     ring_mass = let(
         "own",
-        let("ring", shifted, add_up(per_edge(triangle))),
+        let("ring", shifted, let("weights", per_edge("a[0] * b[1] - b[0] * a[1]"), own_mass)),
         f"""transform(array(own[0], own[1] + own[0] * get(ring, 0)[0], own[2] + own[0] * get(ring, 0)[1]),
                       part -> coalesce(part * sign(own[0]) * {_RING_SIGN}, 0D))""",
     )
+    mass = f"""aggregate(flatten({per_ring(ring_mass)}), array(0D, 0D, 0D),
+                         (m, n) -> array(m[0] + n[0], m[1] + n[1], m[2] + n[2]))"""
     centre = "CASE WHEN mass[0] > 0 THEN struct(mass[1] / mass[0] AS x, mass[2] / mass[0] AS y) END"
-    return apply_to(geometry, "shape -> " + let("mass", add_up(f"flatten({per_ring(ring_mass)})"), centre))
+    return apply_to(geometry, "shape -> " + let("mass", mass, centre))
 
 
 def equal_area_centroid(geometry: ColumnOrName) -> Column:
