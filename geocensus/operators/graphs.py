@@ -8,7 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from geocensus.operators.grouping import join_alike
 from geocensus.operators.ordering import in_slices
 from geocensus.storage import materialize
 
-EDGES_IN_MEMORY = 1_000_000
+EDGES_IN_MEMORY = 200_000
 
 
 def connected_groups(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -27,24 +27,26 @@ def connected_groups(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -
 
     Each pass contracts the groups found within chunks of edges. Choosing representatives by a
     fresh hash shrinks the graph by a constant factor per pass, even a long chain (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). The pass whose edges fit
+    in one chunk is the last.
     """
     id_type = edges.schema["id_a"].dataType.simpleString()
     schema = f"node {id_type}, rank long, leader {id_type}"
-    labels, seed = None, 0
-    edges = materialize(edges.select("id_a", "id_b"))
-    while labels is None or not edges.isEmpty():
-        seed += 1
-        ranked = edges.repartitionByRange("id_a", "id_b").selectExpr(
+    labels, edges = None, materialize(edges.select("id_a", "id_b"))
+    for seed in count(1):
+        n_chunks = edges.count() // edges_in_memory + 1
+        chunks = edges.repartitionByRange(n_chunks, "id_a", "id_b") if n_chunks > 1 else edges.coalesce(1)
+        ranked = chunks.selectExpr(
             f"xxhash64(id_a, {seed}) AS rank_a", "id_a", f"xxhash64(id_b, {seed}) AS rank_b", "id_b"
         )
         found = map_rows(ranked, partial(_local_groups, edges_in_memory), schema)
         step = materialize(found.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS label")))
         labels = step if labels is None else materialize(_relabel(labels, "label", step))
+        if n_chunks == 1:
+            return labels
         contracted = _relabel(_relabel(edges, "id_a", step), "id_b", step).where("id_a != id_b")
         ordered = contracted.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
         edges = materialize(ordered.distinct())
-    return labels
 
 
 def _relabel(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:

@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocensus.storage import materialize
+
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store and count narrow `rows`, and have joins broadcast them if they are few. More are shuffled as usual."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
 
 def join_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null equal to null. The key columns appear once.
