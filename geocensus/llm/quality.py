@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,9 +21,9 @@ LONGEST_EXAMPLE_BYTES = 32_768
 _DICTIONARY_BYTES = 112_640
 _LEVEL = 3
 # A long text soon compresses by its own history. In short blocks, all of it is held against the dictionary.
-_BLOCK_BYTES = 1_024
+_BLOCK_BYTES = 512
 # A text of this length counts for as much as what is known about short texts in general.
-_EVIDENCE_BYTES = 128
+_EVIDENCE_BYTES = 512
 _FOLDS = 4
 
 
@@ -40,21 +40,20 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
         return b"".join(blocks)
 
 
-def _bytes_saved(good: bytes, bad: bytes, texts: Sequence[bytes]) -> np.ndarray:
-    """How many bytes shorter each text gets with the `good` dictionary than with the `bad` one."""
+def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
+    compress = zstandard.ZstdCompressor(
+        _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
+    ).compress
+    return np.array([sum(len(compress(block)) for block in _blocks(text)) for text in texts], np.int64)
 
-    def sizes(dictionary: bytes) -> np.ndarray:
-        compress = zstandard.ZstdCompressor(
-            _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
-        ).compress
-        return np.array([sum(len(compress(block)) for block in _blocks(text)) for text in texts], np.int64)
 
-    return sizes(bad) - sizes(good)
+def _features(with_good, with_bad, size):
+    """The normalised difference in compressed size, and the two measures on which its calibration depends.
 
-
-def _features(saved, size):
-    """The percentage saved, shrunk for short texts, and how much of it was shrunk away. For arrays and columns."""
-    return [100 * saved / (size + _EVIDENCE_BYTES), _EVIDENCE_BYTES / (size + _EVIDENCE_BYTES)]
+    The difference is mostly noise in a short text, and vanishes in one that repeats itself. For arrays and columns.
+    """
+    scale = size + _EVIDENCE_BYTES
+    return [100 * (with_bad - with_good) / scale, _EVIDENCE_BYTES / scale, 10 * with_good / scale]
 
 
 @dataclass(frozen=True)
@@ -72,12 +71,14 @@ class CompressionClassifier:
         It depends on the text alone, so equal texts tie, and scoring needs no shuffle.
         """
 
-        @F.arrow_udf("long")
-        def saved(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pa.array(_bytes_saved(self.good, self.bad, texts.to_pylist())) for texts in batches)
+        @F.arrow_udf("struct<good: long, bad: long>")
+        def compressed(texts: pa.Array) -> pa.Array:
+            listed = texts.to_pylist()
+            both = [_compressed_sizes(dictionary, listed) for dictionary in (self.good, self.bad)]
+            return pa.StructArray.from_arrays(both, ["good", "bad"])
 
-        size = F.octet_length(text)
-        calibrated = probability(self.weights, _features(saved(or_empty(text).cast("binary")), size))
+        size, sizes = F.octet_length(text), compressed(or_empty(text).cast("binary"))
+        calibrated = probability(self.weights, _features(sizes["good"], sizes["bad"], size))
         return F.when(size > 0, calibrated).otherwise(self.prior)
 
 
@@ -102,15 +103,15 @@ def fit_classifier(
     prior = (n_good + 1) / (n_good + n_bad + 2)
     texts, is_good = _examples(docs, known, rows_per_label, longest_example_bytes)
     if is_good.all() or not is_good.any():
-        return CompressionClassifier(b"", b"", [math.log(prior / (1 - prior)), 0.0, 0.0], prior)
+        return CompressionClassifier(b"", b"", [math.log(prior / (1 - prior))], prior)
 
     folds = np.array([zlib.crc32(text) % _FOLDS for text in texts])
-    saved = np.zeros(len(texts))
+    sizes = np.zeros((2, len(texts)))
     for fold in range(_FOLDS):
         seen = folds != fold
-        good, bad = _dictionary(texts[seen & is_good]), _dictionary(texts[seen & ~is_good])
-        saved[~seen] = _bytes_saved(good, bad, texts[~seen])
-    features = np.column_stack(_features(saved, np.array(list(map(len, texts)))))
+        for with_dictionary, of_label in zip(sizes, (is_good, ~is_good)):
+            with_dictionary[~seen] = _compressed_sizes(_dictionary(texts[seen & of_label]), texts[~seen])
+    features = np.column_stack(_features(*sizes, np.array(list(map(len, texts)))))
     weights = fit_logistic(features, 1.0 * is_good, 1.0 * ~is_good)
     # The sample holds the labels in another proportion than the corpus does.
     weights[0] += math.log(n_good / n_bad) - math.log(is_good.sum() / (~is_good).sum())
