@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geocensus.storage import materialize
 
 BROADCAST_ROWS = 1_000_000
+ROWS_PER_SALT = 1_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -30,7 +31,14 @@ def join_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.drop(*theirs.values())
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 1_000) -> DataFrame:
+def has_large_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether `salted_join` would split any key of these rows, and so be worth its extra shuffles."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT).isEmpty()
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """An inner join of many rows to many, with each large key's pairs shared among tasks.
 
     Adaptive execution sizes tasks by their input, which says little about such a join. Here the

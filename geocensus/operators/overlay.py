@@ -6,25 +6,67 @@ west, taken away for those that run east. So no intersection ever has to be buil
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
-from geocensus.functions.formulas import double, fields_of
-from geocensus.functions.projections import TO_EQUAL_AREA
+from geocensus.functions.formulas import apply_to, double, fields_of, let, summed
+from geocensus.functions.projections import TO_EQUAL_AREA, Projection
+from geocensus.operators.faces import cut_into_faces, outline
+from geocensus.storage import materialize_all
 
 # A sum this much smaller than its terms is what rounding leaves of zero.
 _ROUNDING = double(1e-9)
 
 
-def _oriented_plane() -> Column:
-    return geometry.orient(TO_EQUAL_AREA.of_geometry("geometry"))
+def _is_star(shape: str) -> Column:
+    """Whether a geometry is one ring that goes once round its mean vertex without turning back, and so is simple."""
+    centre = ", ".join(summed(f"transform(ring, v -> v[{axis}])") + " / greatest(size(ring), 1)" for axis in (0, 1))
+    turn = "if(a = b, NULL, (a[0] - c[0]) * (b[1] - c[1]) - (a[1] - c[1]) * (b[0] - c[0]))"
+    rounds = summed(geometry.per_edge("int(a[1] <= c[1] AND b[1] > c[1])"), "0")
+    onward = let("turns", geometry.per_edge(turn), "array_min(turns) > 0 OR array_max(turns) < 0")
+    star = let("c", f"array({centre})", f"{rounds} = 1 AND {onward}")
+    return apply_to(F.flatten(shape), f"rings -> size(rings) = 1 AND forall(rings, ring -> {star})")
 
 
-def common_areas(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Those `pairs` of ids whose shapes in degrees overlap, with `common_sqm`, `left_sqm` and `right_sqm`.
+def with_land(shapes: DataFrame, plane: Projection = TO_EQUAL_AREA) -> DataFrame:
+    """Add `land`, the plane's points that `geometry` covers, as oriented rings that cross nowhere, and `land_sqm`.
 
-    The first column of `pairs` is the id in `left`, and the second that in `right`.
+    A polygon covers what an odd number of its edges enclose, so both lobes of a ring that crosses itself,
+    and a geometry what any of its polygons does. Only shapes that are not plainly simple go to Python.
+    """
+
+    @F.arrow_udf(geometry.GEOMETRY_TYPE)
+    def untangled(tangles: pa.Array) -> pa.Array:
+        return pa.array(
+            [
+                shape and outline(face for face in cut_into_faces(dict(enumerate(shape))) if face.owners)
+                for shape in tangles.to_pylist()
+            ],
+            tangles.type,
+        )
+
+    projected = shapes.select("*", fields_of(F.struct(plane.of_geometry("geometry"))).alias("land"))
+    doubtful = fields_of(F.struct(F.when(_is_star("land"), None).otherwise(F.col("land")))).alias("doubtful")
+    land = F.coalesce(untangled("doubtful"), geometry.orient("land"))
+    with_rings = projected.select("*", doubtful).withColumn("land", land).drop("doubtful")
+    return with_rings.withColumn("land_sqm", geometry.planar_area("land"))
+
+
+def common_areas(pairs: DataFrame, left: DataFrame, right: DataFrame, plane: Projection = TO_EQUAL_AREA) -> DataFrame:
+    """`common_land` for shapes with a `geometry` in degrees."""
+    sides = (
+        with_land(shapes.select(id_column, "geometry").join(pairs, id_column, "left_semi"), plane)
+        for shapes, id_column in zip((left, right), pairs.columns)
+    )
+    return common_land(pairs, *materialize_all(*sides))
+
+
+def common_land(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Those `pairs` of ids whose shapes overlap, with `common_sqm`, `left_sqm` and `right_sqm`.
+
+    The first column of `pairs` is the id in `left`, and the second that in `right`. Both come from `with_land`.
     """
 
     def height_gap(x: str) -> str:
@@ -51,13 +93,8 @@ def _stacked_edges(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
     left_id, right_id = pairs.columns
 
     def prepared(shapes: DataFrame, id_column: str, side: str) -> DataFrame:
-        measures = F.struct(geometry.planar_area("plane"), geometry.edge_runs("plane"))
-        return (
-            shapes.join(pairs, id_column, "left_semi")
-            .select(id_column, _oriented_plane().alias("plane"))
-            .select(id_column, fields_of(measures).alias(f"{side}_sqm", f"{side}_runs"))
-            .where(f"{side}_sqm > 0")
-        )
+        runs = geometry.edge_runs("land").alias(f"{side}_runs")
+        return shapes.where("land_sqm > 0").select(id_column, F.col("land_sqm").alias(f"{side}_sqm"), runs)
 
     pair = (left_id, right_id, "left_sqm", "right_sqm")
     return (
@@ -89,15 +126,34 @@ def grid_shares(shapes: DataFrame, keep: Sequence[str], cell_m: float) -> DataFr
     under_slope = f"({end} - {start}) * ({end} + {start}) / 2D + (greatest(high, 1D) - greatest(low, 1D))"
     filled = f"if(high = low, {start}, ({under_slope}) / (high - low))"
     cell = (*keep, "cell_x", "cell_y")
-    return (
+    downwards = Window.partitionBy(*keep, "cell_x").orderBy(F.desc("cell_y"))
+    # A piece fills its whole width of all cells beneath it. A running sum down the column adds that
+    # up, so that rows are made only for cells that an edge crosses or the shape covers.
+    crossed = (
         _pieces_by_column(shapes, keep, cell_m)
-        .selectExpr("*", "explode(sequence(bottom, greatest(bottom, floor(y_west), floor(y_east)))) AS cell_y")
+        .selectExpr("*", "explode(sequence(floor(y_west), floor(y_east))) AS cell_y")
         .selectExpr("*", "least(y_west, y_east) - cell_y AS low", "greatest(y_west, y_east) - cell_y AS high")
-        .selectExpr(*cell, f"width * {filled} AS term", "high >= 0 AND low < 1 AS crosses")
         .groupBy(*cell)
         .agg(
-            F.expr(f"if(sum(term) > {_ROUNDING} * sum(abs(term)), sum(term), 0D) AS area"),
-            F.expr("count_if(crosses) AS n_edges"),
+            F.expr(f"sum(width * {filled}) AS own"),
+            F.expr("sum(if(low >= 0, width, 0D)) AS passed_down"),
+            F.expr("sum(abs(width)) AS magnitude"),
+            F.expr("count(*) AS n_edges"),
+        )
+        .withColumns(
+            {
+                "beneath": F.sum("passed_down").over(downwards),
+                "noise": F.expr(_ROUNDING) * F.sum("magnitude").over(downwards),
+                "next_y": F.lead("cell_y").over(downwards),
+            }
+        )
+    )
+    down_to = "if(beneath > noise, coalesce(next_y + 1, cell_y), cell_y)"
+    return (
+        crossed.selectExpr("*", f"explode(sequence({down_to}, cell_y)) AS y")
+        .selectExpr("*", "if(y = cell_y, own + beneath - passed_down, beneath) AS covered")
+        .selectExpr(
+            *cell[:-1], "y AS cell_y", "if(covered > noise, covered, 0D) AS area", "if(y = cell_y, n_edges, 0) AS n_edges"
         )
         .withColumns({f"all_{name}": F.sum(name).over(Window.partitionBy(*keep)) for name in ("area", "n_edges")})
         .selectExpr(*cell, "coalesce(try_divide(area, all_area), try_divide(n_edges, all_n_edges)) AS share")
@@ -106,20 +162,18 @@ def grid_shares(shapes: DataFrame, keep: Sequence[str], cell_m: float) -> DataFr
 
 
 def _pieces_by_column(shapes: DataFrame, keep: Sequence[str], cell_m: float) -> DataFrame:
-    """Each edge's piece in each grid column, in cell units, with the `bottom` row of its ring."""
+    """Each edge's piece in each grid column, in cell units."""
     size = double(cell_m)
     ends = {"x1": "a[0]", "y1": "a[1]", "x2": "b[0]", "y2": "b[1]"}
     return (
-        shapes.select(*keep, F.explode(F.flatten(_oriented_plane())).alias("ring"))
-        .selectExpr(*keep, "ring", f"floor(array_min(transform(ring, v -> v[1])) / {size}) AS bottom")
-        .selectExpr(*keep, "bottom", f"inline(arrays_zip(ring, {geometry.NEXT_VERTICES})) AS (a, b)")
-        .selectExpr(*keep, "bottom", *(f"{metres} / {size} AS {name}" for name, metres in ends.items()))
+        shapes.select(*keep, F.explode(F.flatten(geometry.orient(TO_EQUAL_AREA.of_geometry("geometry")))).alias("ring"))
+        .selectExpr(*keep, f"inline(arrays_zip(ring, {geometry.NEXT_VERTICES})) AS (a, b)")
+        .selectExpr(*keep, *(f"{metres} / {size} AS {name}" for name, metres in ends.items()))
         .where("x1 != x2")
         .selectExpr("*", "explode(sequence(floor(x1), floor(x2))) AS cell_x")
         .selectExpr("*", "greatest(least(x1, x2), cell_x) AS west", "least(greatest(x1, x2), cell_x + 1) AS east")
         .selectExpr(
             *keep,
-            "bottom",
             "cell_x",
             "sign(x1 - x2) * (east - west) AS width",
             *(f"y1 + (y2 - y1) * ({side} - x1) / (x2 - x1) AS y_{side}" for side in ("west", "east")),

@@ -1,152 +1,157 @@
-"""Close the seams between two sets of polygons by laying the coarser one's border onto the finer one's."""
+"""Close the seams between two sets of polygons by laying the coarser one's border onto the finer one's.
+
+Spark finds each coarse shape's surroundings, and a task cuts them into faces. The shape gives up every
+face that a fine shape covers, however deep the overlap, and takes over the open faces in between.
+"""
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocensus.functions.sphere import METRES_PER_DEGREE
+from geocensus.functions.formulas import fields_of
+from geocensus.functions.geometry import GEOMETRY_TYPE, bounds, planar_area
 from geocensus.operators.batches import map_rows
-from geocensus.operators.grouping import latest
-from geocensus.operators.proximity import within_distance
-from geocensus.operators.topology import EDGE, edges, vertices
-from geocensus.storage import materialize_all
+from geocensus.operators.faces import Face, cut_into_faces, exact, outline
+from geocensus.operators.spatial_join import overlapping_boxes
+from geocensus.storage import materialize
 
-Point = tuple[float, float]
+COARSE, FINE, REPLACED = "coarse", "fine", "replaced"
 
-# A ring that would grow or shrink by more than this factor is a lake or islet that merely lies
-# close to the fine shapes, and is left alone.
-_MAX_AREA_CHANGE = 1.5
+# A strip narrower than this share of a shape's width counts as its border. Anything wider is open water.
+_NARROW = 0.25
+_CORNERS = "array(array(array(array(min_x, min_y), array(max_x, max_y))))"
 
 
-def snap_to_outline(pairs: DataFrame, coarse: DataFrame, fine: DataFrame, tolerance_m: float) -> DataFrame:
-    """Redraw the `coarse` shapes along the outline of the `fine` ones, which stay as they are.
+def close_seams(shapes: DataFrame) -> DataFrame:
+    """Redraw the `COARSE` shapes along the `FINE` ones, which stay as they are.
 
-    `pairs` holds the ids, coarse then fine, of the shapes within `tolerance_m` of each other. A
-    vertex on the coarse shapes' joint outline moves to the nearest vertex of the fine outline within
-    the tolerance, and the outline between two moved vertices follows the fine one. Both sides then
-    share their edges exactly, and borders among coarse shapes stay shared.
+    `shapes` has `role`, an `id` that is unique within a role, and `geometry`. `REPLACED` shapes are those
+    of the coarse map for which the fine ones stand. Where a coarse shape bordered one of them, it is
+    carried on to the fine outline at any distance. Lakes stay, and no gap goes to two shapes.
 
-    Gives the id, `geometry` and `n_snapped` vertices of each coarse shape that changes.
+    Gives for each coarse shape near a fine one its `id`, its new `geometry` or null if it stays, and any
+    `gap` that it encloses with the fine shapes and leaves open, because the coarse map had no land there.
     """
-    coarse_id, fine_id = pairs.columns
-    nearby = coarse.join(pairs, coarse_id, "left_semi")
-    own_outline, fine_outline = materialize_all(_outer_edges(nearby, coarse_id), _outer_edges(fine, fine_id))
-    own_vertices, fine_vertices = (
-        outline.selectExpr(f"stack(2, x1, y1, x2, y2) AS ({prefix}lon, {prefix}lat)").distinct()
-        for outline, prefix in ((own_outline, ""), (fine_outline, "site_"))
+    keyed = shapes.select(F.struct("role", "id").alias("key"), "geometry")
+    windows = materialize(_windows(shapes, keyed))
+    # Each list holds only one shape's neighbours.
+    neighbours = (
+        overlapping_boxes(windows, "id", keyed, "key")
+        .join(keyed, "key")
+        .withColumn("role", F.expr(f"if(key.role = '{COARSE}' AND key.id = id, 'own', key.role)"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("role", "geometry"))).alias("around"))
+        .where(f"array_contains(around.role, '{FINE}')")
+    )
+    surroundings = windows.join(neighbours, "id").selectExpr(
+        "id", "reach", "geometry[0][0] AS window", "around.role", "around.geometry AS shapes"
     )
-    moves = latest(
-        within_distance(own_vertices, fine_vertices, tolerance_m),
-        ["lon", "lat"],
-        ["-distance_m", "site_lon", "site_lat"],
-    ).selectExpr("lon AS x", "lat AS y", "site_lon", "site_lat")
-
-    def listed(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-        # Each list holds only what belongs to one shape or to its direct neighbours.
-        return rows.groupBy(coarse_id).agg(F.collect_list(F.array(*columns)).alias(name))
-
-    surroundings = (
-        nearby.select(coarse_id, "geometry")
-        .join(listed(vertices(nearby, coarse_id).join(moves, ["x", "y"]), moves.columns, "moves"), coarse_id)
-        .join(listed(pairs.join(fine_outline, fine_id), EDGE, "target"), coarse_id)
-        .join(listed(own_outline, EDGE, "outer"), coarse_id, "left")
+    id_type = shapes.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, geometry {GEOMETRY_TYPE}, gap {GEOMETRY_TYPE}"
+    n_tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    redrawn = materialize(
+        map_rows(surroundings.repartition(n_tasks), _redraw, f"{schema}, gained {GEOMETRY_TYPE}", batch_rows=256)
+    )
+
+    gains = redrawn.selectExpr("id", "id AS rival", "gained AS geometry")
+    contested = overlapping_boxes(gains, "id", gains, "rival").where("rival < id").join(gains.drop("id"), "rival")
+    taken = contested.groupBy("id").agg(F.flatten(F.collect_list("geometry")).alias("taken"))
+    return map_rows(redrawn.drop("gained").join(taken, "id", "left"), _give_way, schema, batch_rows=256)
+
+
+def _windows(shapes: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Per coarse shape near another kind, its `reach` and as `geometry` the box within which it may grow."""
+    reach = (_NARROW * F.sqrt(F.abs(planar_area("geometry")))).alias("reach")
+    own = shapes.where(F.col("role") == COARSE).select("id", reach, fields_of(bounds("geometry")))
+    sides = {f"{end}_{axis}": sign for end, sign in (("min", "-"), ("max", "+")) for axis in "xy"}
+    widened = materialize(own.withColumns({side: F.expr(f"{side} {sign} reach") for side, sign in sides.items()}))
+    others = keyed.where(F.col("key.role") != COARSE)
+    near = overlapping_boxes(widened.selectExpr("id", f"{_CORNERS} AS geometry"), "id", others, "key")
+    boxes = near.join(others.select("key", bounds("geometry").alias("box")), "key").join(widened, "id")
+    outermost = (
+        F.expr(f"{'min(least' if sign == '-' else 'max(greatest'}({side}, box.{side})) AS {side}")
+        for side, sign in sides.items()
     )
-    schema = nearby.select(coarse_id, "geometry").schema.add("n_snapped", "long")
-    return map_rows(surroundings, partial(_redraw, tolerance_m), schema, batch_rows=256)
-
-
-def _outer_edges(shapes: DataFrame, id_column: str) -> DataFrame:
-    """The edges that no two shapes share, each with the id of its shape."""
-    owners = edges(shapes, id_column).groupBy(*EDGE).agg(F.count("*").alias("n"), F.min(id_column).alias(id_column))
-    return owners.where("n % 2 = 1").drop("n")
-
-
-def _redraw(tolerance_m: float, shapes: Iterator[tuple]) -> Iterator[tuple]:
-    for shape_id, geometry, listed_moves, target, outer in shapes:
-        neighbours = defaultdict(list)
-        for x1, y1, x2, y2 in target:
-            neighbours[x1, y1].append((x2, y2))
-            neighbours[x2, y2].append((x1, y1))
-        moves = {(x, y): (new_x, new_y) for x, y, new_x, new_y in listed_moves}
-        redraw = partial(_redraw_ring, moves, set(map(tuple, outer or ())), neighbours, tolerance_m)
-        before = [[list(map(tuple, ring)) for ring in polygon] for polygon in geometry]
-        after = [[redraw(ring) if moves.keys() & ring else ring for ring in polygon] for polygon in before]
-        changed = {vertex for old, new in zip(chain(*before), chain(*after)) if old != new for vertex in old}
-        if changed:
-            yield shape_id, after, len(moves.keys() & changed)
-
-
-def _redraw_ring(moves: dict, outer: set, neighbours: dict, tolerance_m: float, ring: list[Point]) -> list[Point]:
-    """Reroute each edge that has a moved end, and drop every stretch that is walked there and back."""
-    path = []
-    for a, b in zip(ring, ring[1:] + ring[:1]):
-        steps, allowed = [moves.get(a, a)], partial(_is_near, a, b, tolerance_m)
-        if a in moves and b in moves:
-            if min(a, b) + max(a, b) in outer:
-                steps += _shortest_path(neighbours, moves[a], moves[b], allowed)
-        elif a in moves:
-            steps += _way_out(neighbours, moves[a], b, allowed)
-        elif b in moves:
-            steps += reversed(_way_out(neighbours, moves[b], a, allowed))
-        for step in steps:
-            if path[-2:-1] == [step]:
-                path.pop()
-            elif path[-1:] != [step]:
-                path.append(step)
-    if path[-1:] != path[:1]:
-        path.append(path[0])
-    while len(path) > 3 and path[1] == path[-2]:
-        path = path[1:-1]
-    smaller, larger = sorted((_area(ring), _area(path)))
-    return path if larger < _MAX_AREA_CHANGE * smaller else ring
-
-
-def _shortest_path(neighbours: dict, start: Point, goal: Point, allowed: Callable[[Point], bool]) -> list[Point]:
-    """The vertices from `start` to `goal` by Dijkstra's search, or none if no allowed ones lead there."""
-    queue, onward = [(0.0, goal, goal)], {}
-    while queue and start not in onward:
-        length, vertex, toward = heapq.heappop(queue)
-        if vertex not in onward:
-            onward[vertex] = toward
-            for other in filter(allowed, neighbours[vertex]):
-                heapq.heappush(queue, (length + abs(_offset_m(vertex, other)), other, vertex))
-    path = [start] if start in onward else []
-    while path and path[-1] != goal:
-        path.append(onward[path[-1]])
-    return path
-
-
-def _way_out(neighbours: dict, start: Point, inland: Point, allowed: Callable[[Point], bool]) -> list[Point]:
-    """The outline from `start` to past the last bulge that the straight way to `inland` would cut."""
-
-    def splits(a: Point, b: Point, one: Point, other: Point) -> bool:
-        return math.prod((_offset_m(a, point) * _offset_m(a, b).conjugate()).imag for point in (one, other)) < 0
-
-    in_the_way = [
-        vertex
-        for vertex, others in neighbours.items()
-        if any(splits(start, inland, vertex, other) and splits(vertex, other, start, inland) for other in others)
-    ]
-    return max((_shortest_path(neighbours, start, end, allowed) for end in sorted(in_the_way)), key=len, default=[])
-
-
-def _offset_m(origin: Point, point: Point) -> complex:
-    """Metres east and north from `origin` to a point nearby."""
-    return METRES_PER_DEGREE * complex((point[0] - origin[0]) * math.cos(math.radians(origin[1])), point[1] - origin[1])
-
-
-def _is_near(a: Point, b: Point, tolerance_m: float, point: Point) -> bool:
-    """Whether `point` is within the tolerance of the edge from `a` to `b`."""
-    edge, offset = _offset_m(a, b), _offset_m(a, point)
-    return abs(offset - edge * min(max((offset / edge).real, 0), 1)) <= tolerance_m
-
-
-def _area(ring: list[Point]) -> float:
-    offsets = [_offset_m(ring[0], vertex) for vertex in ring]
-    return abs(sum((a.conjugate() * b).imag for a, b in pairwise(offsets))) / 2
+    return boxes.groupBy("id", "reach").agg(*outermost).selectExpr("id", "reach", f"{_CORNERS} AS geometry")
+
+
+def _redraw(surroundings: Iterator[tuple]) -> Iterator[tuple]:
+    for shape_id, reach, window, roles, shapes in surroundings:
+        listed = [(role, list(filter(None, rings))) for role, shape in zip(roles, shapes) for rings in shape]
+        own, fine, replaced = (
+            [ring for role, rings in listed if role == wanted for ring in rings] for wanted in ("own", FINE, REPLACED)
+        )
+        polygons = {(role, number): rings for number, (role, rings) in enumerate(listed) if rings and role != REPLACED}
+        fences, inland = _fences(own, fine, replaced, reach)
+        faces = cut_into_faces(polygons | _lakes(polygons), fences)
+
+        before = [face for face in faces if "own" in _roles(face)]
+        kept = [face for face in before if not _roles(face) & {FINE, f"{FINE} lake"}]
+        border = {(b, a) for face in kept for a, b in face.edges}
+        fine_points = {a for face in faces if FINE in _roles(face) for a, _ in face.edges}
+        (west, south), (east, north) = map(exact, window)
+        gained, left_open = [], []
+        for face in faces:
+            points = {a for a, _ in face.edges}
+            in_window = all(west <= x <= east and south <= y <= north for x, y in points)
+            if not face.owners and in_window and points & fine_points and border.intersection(face.edges):
+                (left_open if points & inland else gained).append(face)
+        changed = gained or len(kept) < len(before)
+        yield shape_id, outline(kept + gained) if changed else None, outline(left_open), outline(gained)
+
+
+def _roles(face: Face) -> set[str]:
+    return {role for role, _ in face.owners}
+
+
+def _lakes(polygons: dict) -> dict:
+    """The holes of these polygons, except for those that roughly coincide with an enclave."""
+
+    def alike(one: list, other: list) -> bool:
+        lows, highs = (np.array([extreme(ring, axis=0) for ring in (one, other)]) for extreme in (np.min, np.max))
+        return 4 * np.maximum(highs.min(axis=0) - lows.max(axis=0), 0).prod() > (highs - lows).prod(axis=1).max()
+
+    return {
+        (f"{owner[0]} lake", (owner, number)): [hole]
+        for owner, (_, *holes) in polygons.items()
+        for number, hole in enumerate(holes)
+        if not any(alike(hole, shell) for other, (shell, *_) in polygons.items() if other != owner)
+    }
+
+
+def _fences(own: list, fine: list, replaced: list, reach: float) -> tuple[list, set]:
+    """The shortest way to the fine outline from each own vertex on a border, and the other vertices."""
+
+    def edges_of(rings: list) -> tuple[np.ndarray, np.ndarray]:
+        starts = [np.array(ring) @ [1, 1j] for ring in rings]
+        return np.concatenate(starts), np.concatenate([np.roll(ring, -1) for ring in starts])
+
+    def nearest(point: complex, starts: np.ndarray, ends: np.ndarray) -> complex:
+        along = ((point - starts) / np.where(starts == ends, math.inf, ends - starts)).real
+        # A foot within an edge is overshot a little, so that rounding cannot leave the fence short of it.
+        feet = point + (starts + along * (ends - starts) - point) * (1 + 1e-6)
+        feet = np.select([along <= 0, along >= 1], [starts, ends], feet)
+        return feet[np.abs(feet - point).argmin()]
+
+    fine_edges, any_edges = edges_of(fine), edges_of(fine + replaced)
+    fences, inland = [], set()
+    for vertex in chain(*own):
+        if abs(nearest(point := complex(*vertex), *any_edges) - point) <= reach:
+            foot = nearest(point, *fine_edges)
+            fences.append((vertex, (foot.real, foot.imag)))
+        else:
+            inland.add(exact(vertex))
+    return fences, inland
+
+
+def _give_way(shapes: Iterator[tuple]) -> Iterator[tuple]:
+    """Take from each redrawn shape what neighbours with lower ids have gained."""
+    for shape_id, geometry, gap, taken in shapes:
+        if taken:
+            faces = cut_into_faces(dict(enumerate(geometry + taken)))
+            geometry = outline(face for face in faces if face.owners and max(face.owners) < len(geometry))
+        yield shape_id, geometry, gap

@@ -11,22 +11,18 @@ from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
 from geocensus.functions.formulas import double, fields_of
-from geocensus.functions.sphere import METRES_PER_DEGREE
+from geocensus.operators.grouping import has_large_key, salted_join
 from geocensus.session import side_by_side
 from geocensus.storage import materialize
 
 _FINEST_CELL = double(2**-8)
+_CELL = ["grid", "cell_x", "cell_y"]
 _BOX = ("min_x", "min_y", "max_x", "max_y")
 
 
-def _with_box(shapes: DataFrame, margin_m: float = 0) -> DataFrame:
+def _with_box(shapes: DataFrame) -> DataFrame:
     """Add the box of `geometry` and the `cell_size` of its grid, dropping shapes without a vertex."""
     boxes = shapes.select("*", fields_of(geometry.bounds("geometry"))).where("min_x IS NOT NULL")
-    if margin_m:
-        north = double(margin_m / METRES_PER_DEGREE)
-        east = f"{north} / cos(radians(least(greatest(-min_y, max_y) + {north}, 89.9D)))"
-        widened = (f"min_x - {east}", f"min_y - {north}", f"max_x + {east}", f"max_y + {north}")
-        boxes = boxes.withColumns(dict(zip(_BOX, map(F.expr, widened))))
     extent = f"greatest(max_x - min_x, max_y - min_y, {_FINEST_CELL})"
     return boxes.withColumn("cell_size", F.expr(f"{_FINEST_CELL} * pow(4, ceil(log(4, {extent} / {_FINEST_CELL})))"))
 
@@ -52,31 +48,28 @@ class PolygonIndex:
     def __init__(self, features: DataFrame, keep: Sequence[str]):
         self._keep = keep
         polygons = features.select(*keep, F.explode_outer("geometry").alias("polygon"))
-        self._polygons, self._sizes = _stored_with_sizes(
-            _with_box(polygons.selectExpr(*keep, "array(polygon) AS geometry"))
-        )
+        stored, self._sizes = _stored_with_sizes(_with_box(polygons.selectExpr(*keep, "array(polygon) AS geometry")))
+        self._cells = _in_cells(stored.withColumnRenamed("cell_size", "grid"))
+        self._is_stacked = has_large_key(self._cells, _CELL)
 
     def covering(self, points: DataFrame) -> DataFrame:
         """One row per point (`lon`, `lat`) and polygon that covers it: the point's columns and `keep`."""
         probes = points.selectExpr("*", f"explode({self._sizes}) AS grid").selectExpr(
             "*", "floor(lon / grid) AS cell_x", "floor(lat / grid) AS cell_y"
         )
-        candidates = (
-            _in_cells(self._polygons.withColumnRenamed("cell_size", "grid"))
-            .join(probes, ["grid", "cell_x", "cell_y"])
-            .where("lon >= min_x AND lon <= max_x AND lat >= min_y AND lat <= max_y")
-        )
+        met = salted_join(probes, self._cells, _CELL) if self._is_stacked else self._cells.join(probes, _CELL)
+        candidates = met.where("lon >= min_x AND lon <= max_x AND lat >= min_y AND lat <= max_y")
         inside = geometry.covers(F.get("geometry", 0), "lon", "lat")
         return candidates.where(inside).select(*points.columns, *self._keep)
 
 
-def overlapping_boxes(left: DataFrame, left_id: str, right: DataFrame, right_id: str, margin_m: float = 0) -> DataFrame:
-    """The pairs of ids whose geometries' bounding boxes meet or come within `margin_m`, each pair once."""
+def overlapping_boxes(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:
+    """The pairs of ids whose geometries' bounding boxes meet, each pair once."""
     (left_boxes, left_sizes), (right_boxes, right_sizes) = side_by_side(
         left.sparkSession,
         [
             lambda: _stored_with_sizes(_with_box(left).select(left_id, *_BOX, "cell_size")),
-            lambda: _stored_with_sizes(_with_box(right, margin_m).select(right_id, *_BOX, "cell_size")),
+            lambda: _stored_with_sizes(_with_box(right).select(right_id, *_BOX, "cell_size")),
         ],
     )
 
@@ -85,12 +78,13 @@ def overlapping_boxes(left: DataFrame, left_id: str, right: DataFrame, right_id:
         # small boxes that both visit a coarse cell are not compared there.
         at_home = f"struct('{side}' AS host, cell_size AS grid)"
         visiting = f"transform({grids_to_visit}, size -> struct('{other_side}' AS host, size AS grid))"
-        return _in_cells(boxes.selectExpr("*", f"inline(concat(array({at_home}), {visiting}))")).alias(side)
+        cells = _in_cells(boxes.selectExpr("*", f"inline(concat(array({at_home}), {visiting}))"))
+        return cells.select(boxes.columns[0], F.struct(*_BOX).alias(side), "host", *_CELL)
 
     left_cells = filed(left_boxes, "l", "r", f"filter({right_sizes}, size -> size > cell_size)")
     right_cells = filed(right_boxes, "r", "l", f"filter({left_sizes}, size -> size >= cell_size)")
     return (
-        left_cells.join(right_cells, ["host", "grid", "cell_x", "cell_y"])
+        salted_join(left_cells, right_cells, ["host", *_CELL])
         .where(
             """l.min_x <= r.max_x AND r.min_x <= l.max_x AND l.min_y <= r.max_y AND r.min_y <= l.max_y
                AND cell_x = floor(greatest(l.min_x, r.min_x) / grid)

@@ -10,7 +10,6 @@ from geocensus.operators import topology
 from geocensus.operators.overlay import common_areas
 from geocensus.operators.spatial_join import overlapping_boxes
 from geocensus.operators.validity import find_defects
-from geocensus.rules import SURVEY_EPSG
 from geocensus.sources.tables import Tables
 from geocensus.storage import OutputFolder, materialize
 
@@ -30,8 +29,10 @@ def with_centroid_in_degrees(rows: DataFrame) -> DataFrame:
 
 def utm_to_wgs84(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every vertex of the surveyed wards in longitude and latitude."""
-    points = topology.vertices(Tables(spark, data_dir).read("survey_wards", "fid", "geometry"), "fid")
-    return from_utm(SURVEY_EPSG).of_points(points, ("x", "y"), ("lon", "lat")).select("fid", *VERTEX, "lon", "lat")
+    tables = Tables(spark, data_dir)
+    points = topology.vertices(tables.read("survey_wards", "fid", "geometry"), "fid")
+    in_degrees = from_utm(tables.rules.survey_epsg).of_points(points, ("x", "y"), ("lon", "lat"))
+    return in_degrees.select("fid", *VERTEX, "lon", "lat")
 
 
 def equal_area_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def survey_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each overlapping national ward and survey record the share of either that they have in common."""
     tables = Tables(spark, data_dir)
     national = national_shapes(tables)
-    in_degrees = from_utm(SURVEY_EPSG).of_geometry("geometry")
+    in_degrees = from_utm(tables.rules.survey_epsg).of_geometry("geometry")
     survey = materialize(tables.read("survey_wards", "fid", "geometry").withColumn("geometry", in_degrees))
     pairs = materialize(overlapping_boxes(national, "gid_3", survey, "fid"))
     return common_areas(pairs, national, survey).selectExpr(

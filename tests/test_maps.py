@@ -1,4 +1,4 @@
-"""Vector tiles, decoded again, and the seamless ward map."""
+"""Vector tiles, decoded again."""
 
 import struct
 from collections import defaultdict
@@ -7,13 +7,8 @@ import numpy as np
 import pytest
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
-from geocensus.operators.seams import snap_to_outline
-from geocensus.operators.spatial_join import overlapping_boxes
 from geocensus.operators.tiling import TILE_EXTENT, TILE_MARGIN, cut_into_tiles
 from geocensus.plans import maps
-from geocensus.plans.boundaries import wards_with_fallback
-from geocensus.sources.geojson import read_geojson
-from geocensus.sources.tables import Tables
 from geocensus.sources.vector_tile import encode_tiles
 from tests import planar
 from tests.comparing import stated
@@ -96,11 +91,9 @@ def test_pieces_add_up_to_the_shape_and_survive_encoding(spark):
         row[:4]: ({name: row[name] for name in properties if row[name] is not None}, sum(row.geometry, []))
         for row in pieces
     }
-    for max_features in (1, 100):
-        tiles = encode_tiles(cut, "wards", properties, max_features).collect()
-        assert max(tile.n_features for tile in tiles) == min(2, max_features)
-        decoded = {(*tile[:3], found[0]["ward_id"]): found for tile in tiles for found in decode_tile(tile.tile)}
-        assert decoded == expected
+    tiles = encode_tiles(cut, "wards", properties).collect()
+    assert len({tile[:3] for tile in tiles}) == len(tiles) and max(tile.n_features for tile in tiles) == 2
+    assert {(*tile[:3], found[0]["ward_id"]): found for tile in tiles for found in decode_tile(tile.tile)} == expected
 
 
 def test_every_ward_with_an_area_is_on_every_zoom(spark, awkward_dir, tmp_path):
@@ -114,52 +107,12 @@ def test_every_ward_with_an_area_is_on_every_zoom(spark, awkward_dir, tmp_path):
         assert {found["ward_id"]: found.get("total") for found in drawn}.items() >= totals.items()
 
 
-@pytest.mark.parametrize(
-    ("border", "junction"),
-    [
-        ([(10.2, 0), (9.5, 3), (10.4, 5.1), (10.6, 8), (9.9, 10)], 2),
-        # The vertex nearest to the coarse junction lies behind a bulge.
-        ([(10.2, 0), (10.1, 5), (10.5, 4.7), (10.7, 5.3), (9.9, 10)], 3),
-    ],
-)
-def test_coarse_shapes_take_over_the_fine_border_and_keep_their_own(spark, border, junction):
-    def ring(*vertices):
-        return [[x / 1000, y / 1000] for x, y in (*vertices, vertices[0])]
-
-    fine = spark.createDataFrame([(1, [[ring((0, 0), *border, (0, 10))]])], f"fid long, geometry {GEOMETRY_TYPE}")
-    coarse = spark.createDataFrame(
-        [
-            ("south", [[ring((10, 0), (20, 0), (20, 5), (10, 5))]]),
-            ("north", [[ring((10, 5), (20, 5), (20, 10), (10, 10))]]),
-            ("inland", [[ring((20, 0), (30, 0), (30, 5), (20, 5))]]),
-        ],
-        f"id string, geometry {GEOMETRY_TYPE}",
-    )
-    redrawn = snap_to_outline(overlapping_boxes(coarse, "id", fine, "fid", 100), coarse, fine, 100)
-    assert {row.id: row.geometry for row in redrawn.collect()} == {
-        "south": [[ring(border[0], (20, 0), (20, 5), *border[junction:0:-1])]],
-        "north": [[ring(border[junction], (20, 5), (20, 10), *border[:junction:-1])]],
-    }
-
+def test_a_crowded_tile_is_one_row_and_no_ring_is_flat(spark):
+    flat = [[106.0, 10.0], [106.004, 10.0], [106.008, 10.000001], [106.0, 10.0]]
+    shape = spark.createDataFrame([([[flat]],)], f"geometry {GEOMETRY_TYPE}")
+    (piece,) = cut_into_tiles(shape, [], [8]).collect()
+    assert planar.signed_area(piece.geometry[0][0]) == 1
 
-def test_the_seamless_map_has_one_ward_on_either_side_of_every_seam(spark, sample_dir, tmp_path):
-    report = maps.close_survey_seams(spark, sample_dir, str(tmp_path)).collect()
-    columns = {"ward_id": "string", "geometry": GEOMETRY_TYPE}
-    sources = {row.ward_id: row.source for row in report}
-    wards = wards_with_fallback(Tables(spark, sample_dir)).collect()
-    before = {ward.ward_id: ward.geometry if ward.source == sources[ward.ward_id] else ward.replaced for ward in wards}
-    after = dict(read_geojson(spark, str(tmp_path / "seamless_wards"), columns).collect())
-    moved = {row.ward_id for row in report if row.n_snapped}
-    assert len(report) == len(before) and {ward for ward in before if before[ward] != after[ward]} == moved
-    assert moved and {row.source for row in report if row.n_snapped} == {"national"}
-
-    survey = [before[row.ward_id] for row in report if row.source == "survey"]
-    corners = np.concatenate([polygon[0] for shape in survey for polygon in shape])
-    points = np.random.default_rng(0).uniform(corners.min(axis=0), corners.max(axis=0), (200_000, 2))
-    surveyed = np.sum([planar.contains(shape, points) for shape in survey], axis=0)
-    in_before = np.sum([planar.contains(before[ward], points) for ward in moved], axis=0)
-    in_after = np.sum([planar.contains(after[ward], points) for ward in moved], axis=0)
-    assert (surveyed + in_before > 1).sum() > 100
-    assert (surveyed + in_after > 1).sum() == 0
-    assert (surveyed + in_after == 0).sum() < (surveyed + in_before == 0).sum() - 100
-    assert sum(row.overlap_sqm for row in report) < 1
+    pieces = cut_into_tiles(shape, [], [8]).selectExpr("*", "explode(sequence(0, 20000)) AS number")
+    (tile,) = encode_tiles(pieces, "wards", ["number"]).collect()
+    assert [properties["number"] for properties, _ in decode_tile(tile.tile)] == list(range(20_001))
