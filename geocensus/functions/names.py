@@ -78,16 +78,6 @@ def look_up(key: ColumnOrName, pairs: Pairs) -> Column:
     return F.try_element_at(F.from_json(F.lit(mapping), "map<string,string>"), key)
 
 
-def replace_values(name: ColumnOrName, corrections: Pairs) -> Column:
-    """Swap a name that wholly equals a pattern for its correction, once."""
-    return F.coalesce(look_up(name, corrections), name)
-
-
-def override_by_id(name: ColumnOrName, unit_id: ColumnOrName, names_by_id: Pairs) -> Column:
-    """Give the listed units their listed name, whatever they had."""
-    return F.coalesce(look_up(unit_id, names_by_id), name)
-
-
 def replace_substrings(label: Column, corrections: Pairs) -> Column:
     """Replace every literal occurrence of each pattern in turn, each on the previous result."""
     if len(corrections) > _MAX_NESTED_REPLACEMENTS:

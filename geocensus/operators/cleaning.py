@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geocensus.functions import names
 from geocensus.levels import KEY_OF, TITLE_OF, Level
+from geocensus.operators.grouping import join_alike, latest
 from geocensus.rules import NameRules
 
 # Per plain key: the survey's column, the English title used there, and that title in Vietnamese.
@@ -23,14 +24,28 @@ def bare_map_name(name: str, rules: NameRules) -> Column:
     return names.strip_title(names.strip_qualifier(name), rules.patterns("title"))
 
 
+def with_rule(rows: DataFrame, value: Column, rules: NameRules, kind: str) -> DataFrame:
+    """Add `rule_no` and `replacement` of the first rule of this kind whose pattern is the whole `value`, or nulls."""
+    if rules.lookups is None:
+        numbers = [(rule.pattern, str(rule.rule_no)) for rule in rules.of_kind(kind)]
+        rule_no, replacement = names.look_up(value, numbers).cast("long"), names.look_up(value, rules.pairs(kind))
+        return rows.withColumns({"rule_no": rule_no, "replacement": replacement})
+    first = latest(rules.lookups.where(F.col("kind") == kind).drop("kind"), ["pattern"], ["~rule_no"])
+    return join_alike(rows.withColumn("pattern", value), first, ["pattern"], "left").drop("pattern")
+
+
+def correct_by(rows: DataFrame, name: str, key: str, rules: NameRules, kind: str) -> DataFrame:
+    """Replace the column `name`, once, where a rule of this kind names the value of the column `key`."""
+    ruled = with_rule(rows, F.col(key), rules, kind)
+    return ruled.select(*(F.coalesce("replacement", name).alias(name) if each == name else each for each in rows.columns))
+
+
 def clean_district_names(features: DataFrame, rules: NameRules) -> DataFrame:
     """Turn gid_2, name_1, name_2 and type_2 into a district's id, names, title and plain keys."""
-    cleaned = features.withColumns(
-        {
-            "district": names.replace_values(bare_map_name("name_2", rules), rules.pairs("district_name")),
-            "dist_title": names.canonical_title("type_2", rules.pairs("title")),
-        }
+    bare = features.withColumns(
+        {"district": bare_map_name("name_2", rules), "dist_title": names.canonical_title("type_2", rules.pairs("title"))}
     )
+    cleaned = correct_by(bare, "district", "district", rules, "district_name")
     renamed = cleaned.withColumnsRenamed({"gid_2": "dist_id", "name_1": "city"}).drop("name_2", "type_2")
     return with_plain_keys(renamed, ["city", "district", "dist_title"])
 
@@ -41,13 +56,10 @@ def clean_ward_names(features: DataFrame, districts: DataFrame, rules: NameRules
     Each ward gets the columns of its gid_2 among the cleaned `districts`, and is dropped without one.
     """
     with_parents = features.withColumnRenamed("gid_2", "dist_id").join(districts, "dist_id")
-    corrected = names.replace_values(bare_map_name("name_3", rules), rules.pairs("ward_name"))
-    cleaned = with_parents.withColumns(
-        {
-            "ward": names.override_by_id(corrected, "gid_3", rules.pairs("ward_id")),
-            "ward_title": names.canonical_title("type_3", rules.pairs("title")),
-        }
+    bare = with_parents.withColumns(
+        {"ward": bare_map_name("name_3", rules), "ward_title": names.canonical_title("type_3", rules.pairs("title"))}
     )
+    cleaned = correct_by(correct_by(bare, "ward", "ward", rules, "ward_name"), "ward", "gid_3", rules, "ward_id")
     renamed = cleaned.withColumnRenamed("gid_3", "ward_id").drop("name_3", "type_3")
     return with_plain_keys(renamed, ["ward", "ward_title"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geocensus.functions import names
 from geocensus.levels import WARD
-from geocensus.operators.cleaning import bare_map_name
+from geocensus.operators.cleaning import bare_map_name, with_rule
 from geocensus.operators.similarity import similar_by_trigrams
 from geocensus.plans.boundaries import national_units
 from geocensus.plans.census import flat_report, named_report
@@ -55,19 +55,18 @@ def correction_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rules = tables.rules
 
-    def rule_for(value: Column | str, kind: str) -> Column:
-        return names.look_up(value, [(rule.pattern, str(rule.rule_no)) for rule in rules.of_kind(kind)]).cast("long")
+    def rule_for(rows: DataFrame, value: Column, kind: str) -> DataFrame:
+        return with_rule(rows, value, rules, kind).select(F.array("rule_no"))
 
     def rules_for(label: str) -> Column:
         kind = f"census_{label}"
         numbers = F.lit([rule.rule_no for rule in rules.of_kind(kind)]).cast("array<long>")
         return F.transform(names.applied_replacements(label, rules.pairs(kind)), lambda turn: F.get(numbers, turn))
 
-    district_rule = rule_for(bare_map_name("name_2", rules), "district_name")
-    ward_rules = rule_for(bare_map_name("name_3", rules), "ward_name"), rule_for("gid_3", "ward_id")
     applied = [
-        tables.read("national_districts", "name_2").select(F.array(district_rule)),
-        tables.read("national_wards", "gid_3", "name_3").select(F.array(*ward_rules)),
+        rule_for(tables.read("national_districts", "name_2"), bare_map_name("name_2", rules), "district_name"),
+        rule_for(tables.read("national_wards", "name_3"), bare_map_name("name_3", rules), "ward_name"),
+        rule_for(tables.read("national_wards", "gid_3"), F.col("gid_3"), "ward_id"),
         flat_report(tables, "census_population").select(F.concat(rules_for("city"), rules_for("ward"))),
     ]
     hits = reduce(DataFrame.union, applied).toDF("rule_nos").selectExpr("explode_outer(rule_nos) AS rule_no")

@@ -6,8 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-# Rules are configuration and become literals of the query plan, hence the checked bound.
-MAX_RULES = 10_000
+# A pack of up to this many rules becomes literals of the query plan. A larger one's lookups are joined.
+INLINE_RULES = 256
+LOOKUP_KINDS = ("district_name", "ward_name", "ward_id")
 
 SUBTOTAL_MARKER = "Tổng số"
 SURVEYED_CITY = "HồChíMinh"
@@ -37,14 +38,19 @@ class NameRules:
     rules: tuple[Rule, ...]
     surveyed_city: str = SURVEYED_CITY
     survey_epsg: int = SURVEY_EPSG
+    # If given, the rules of the `LOOKUP_KINDS` are in this table instead of in `rules`.
+    lookups: DataFrame | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "NameRules":
-        """Load a pack from a table with the columns of `Rule`."""
-        rows = table.select(*Rule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"A rule pack holds at most {MAX_RULES} rules")
-        return cls(tuple(sorted(Rule(*row) for row in rows)))
+        """Load a pack from a table of any size with the columns of `Rule`."""
+        table = table.select(*Rule._fields)
+        rows, lookups = table.take(INLINE_RULES + 1), None
+        if len(rows) > INLINE_RULES:
+            is_lookup = table["kind"].isin(*LOOKUP_KINDS)
+            # The other kinds are steps that every label goes through in turn, so they are part of the plan.
+            rows, lookups = table.where(~is_lookup).collect(), table.where(is_lookup)
+        return cls(tuple(sorted(Rule(*row) for row in rows)), lookups=lookups)
 
     @classmethod
     def from_pairs(cls, pairs: Mapping[str, Iterable[tuple[str, str]]]) -> "NameRules":

@@ -136,8 +136,14 @@ def test_survey_labels_keep_their_quirks(spark):
     assert dict(cleaning.clean_survey_names(records, DISTRICT, VIETNAM_2019).collect()) == expected
 
 
-def test_an_oversized_rule_pack_is_refused(spark):
-    numbers = spark.range(rule_packs.MAX_RULES + 1)
-    table = numbers.selectExpr("id AS rule_no", "'title' AS kind", "'a' AS pattern", "'b' AS replacement")
-    with pytest.raises(ValueError, match="at most"):
-        rule_packs.NameRules.from_table(table)
+def test_a_large_rule_pack_is_joined_and_its_first_rule_wins(spark):
+    by_id = spark.range(10, 50_010).selectExpr("id", "'ward_id'", "'W' || id % 40000", "'Name' || id")
+    others = [(0, "title", "xã", "Xã"), (1, "ward_name", "Cũ", "Mới"), (2, "ward_name", "Mới", "NeverChained")]
+    table = spark.createDataFrame(others, list(rule_packs.Rule._fields)).union(by_id)
+    rules = rule_packs.NameRules.from_table(table)
+    assert len(rules.rules) == 1
+    rows = [(ward, "D", "XãCũ", "Xã") for ward in ("W10", "W39999", "other")] + [("blank", "D", None, None)]
+    wards = spark.createDataFrame(rows, ["gid_3", "gid_2", "name_3", "type_3"])
+    cleaned = cleaning.clean_ward_names(wards, spark.createDataFrame([("D",)], ["dist_id"]), rules)
+    expected = {"W10": "Name10", "W39999": "Name39999", "other": "Mới", "blank": None}
+    assert dict(cleaned.select("ward_id", "ward").collect()) == expected
