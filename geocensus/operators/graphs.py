@@ -1,13 +1,13 @@
 """Connected groups and breadth-first filling on an undirected graph with edges (`id_a`, `id_b`).
 
-Both solve what they can inside each partition and iterate only over what crosses partitions.
+Both solve what they can within chunks of bounded size and iterate only over what crosses chunks.
 Ids that sort by place, as administrative codes do, make that little; any ids give the same result.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count, groupby, islice
 from operator import itemgetter
 
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.operators.batches import map_rows
-from geocensus.operators.grouping import join_alike
-from geocensus.operators.ordering import in_slices
+from geocensus.operators.grouping import latest
+from geocensus.operators.ordering import scan_in_order
 from geocensus.storage import materialize
 
 EDGES_IN_MEMORY = 200_000
@@ -74,18 +74,24 @@ def _local_groups(chunk_size: int, edges: Iterator[tuple]) -> Iterator[tuple]:
         parent.clear()
 
 
-def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def fill_from_neighbours(nodes: DataFrame, edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Give the `nodes` (`node`, `value`) without a value the mean of their neighbours one step nearer to one.
 
     Gives `node`, `hops` to the nearest known value, and `value`; both are null if none can be
     reached. Edges to anything outside `nodes` are ignored.
+
+    Each connected gap is solved once, on its own. One of more than about `edges_in_memory` is cut into
+    slices, and a slice is solved again only when a node on its border has changed.
     """
     links = edges.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (node, source)")
     sources = nodes.selectExpr("node AS source", "if(value IS NULL, NULL, 0) AS hops", "value")
-    blanks = nodes.where("value IS NULL").select("node")
-    inbound = in_slices(links.join(blanks, "node").join(sources, "source"), ["node"])
-    homes = inbound.selectExpr("node AS source", "slice AS home").distinct()
-    crossing = join_alike(inbound, homes, ["source"]).where("slice != home")
+    links = materialize(links.join(nodes.where("value IS NULL").select("node"), "node").join(sources, "source"))
+    gaps = connected_groups(links.where("hops IS NULL AND node < source").selectExpr("node AS id_a", "source AS id_b"))
+    blanks = links.groupBy("node").count().join(gaps, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    lined_up = scan_in_order(blanks, ["label"], ["node"], {"before": "count"})
+    homes = materialize(lined_up.selectExpr("node", f"xxhash64(label, before DIV {edges_in_memory}) AS slice"))
+    inbound = materialize(links.join(homes, "node"))
+    crossing = inbound.join(homes.toDF("source", "home"), "source").where("slice != home")
     watched = materialize(crossing.select("slice", "source").distinct())
     schema = f"node {nodes.schema['node'].dataType.simpleString()}, hops int, value double"
 
@@ -94,15 +100,19 @@ def fill_from_neighbours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return materialize(map_rows(gathered.sortWithinPartitions("slice"), _fill_locally, schema))
 
     # Slices exchange the states of the nodes on their borders until those stop changing.
-    filled, told = fill_slices(inbound), None
+    passes, told = [fill_slices(inbound)], None
     while True:
-        news = materialize(watched.join(filled.toDF("source", "told_hops", "told_value"), "source"))
-        if (news if told is None else news.subtract(told)).isEmpty():
+        states = watched.join(passes[-1].toDF("source", "told_hops", "told_value"), "source")
+        news = materialize(states if told is None else states.subtract(told))
+        if news.isEmpty():
             break
-        told = news
-        states = {name: F.coalesce(name, f"told_{name}") for name in ("hops", "value")}
-        filled = fill_slices(inbound.join(told, ["slice", "source"], "left").withColumns(states))
+        told = news if told is None else materialize(told.join(news, "source", "left_anti").unionByName(news))
+        affected = inbound.join(news, "slice", "left_semi").join(told, ["slice", "source"], "left")
+        informed = affected.withColumns({name: F.coalesce(name, f"told_{name}") for name in ("hops", "value")})
+        passes.append(fill_slices(informed))
 
+    numbered = (rows.withColumn("pass", F.lit(number)) for number, rows in enumerate(passes))
+    filled = latest(reduce(DataFrame.union, numbered), ["node"], ["pass"]).drop("pass")
     return nodes.join(filled.toDF("node", "hops", "filled"), "node", "left").selectExpr(
         "node", "if(value IS NULL, hops, 0) AS hops", "coalesce(value, filled) AS value"
     )

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocensus.operators.batches import map_rows
+from geocensus.operators.graphs import connected_groups
 from geocensus.operators.grouping import salted_join
+from geocensus.operators.similarity import within_edits
 from geocensus.storage import materialize, materialize_all
 
 # One below the limit up to which Spark ranks the top rows of a group before the shuffle.
 NAMES_PER_PASS = 999
 
+_NEAR_EDITS = 2
+
 
 def pair_closest_first(
     names: DataFrame, units: DataFrame, group: Sequence[str], names_per_pass: int = NAMES_PER_PASS
@@ -28,6 +32,7 @@ def pair_closest_first(
     `names_per_pass` squared pairs of a group. Each name carries a lower bound on its distance.
     A pass takes the names that come first by that bound, accepts their pairs as far as no
     waiting name could come between, and raises the bounds of the rest. Usual groups take one pass.
+    Larger ones first settle their near spellings by a similarity join, and compare only the rest.
     """
     key = F.to_json(F.struct(*group)).alias("group")
     key_schema = names.select(*group).schema
@@ -35,9 +40,18 @@ def pair_closest_first(
         names.select(key, "name", F.lit(0).alias("bound")), units.select(key, "unit_id", "unit_name")
     )
     accepted = []
+    crowded = waiting.groupBy("group").count().where(F.col("count") > names_per_pass).select("group")
+    if not crowded.isEmpty():
+        accepted.append(materialize(_near_pairs(waiting.join(crowded, "group"), free.join(crowded, "group"))))
+        waiting, free = materialize_all(
+            waiting.join(accepted[0], ["group", "name"], "left_anti")
+            .join(crowded.withColumn("least", F.lit(_NEAR_EDITS + 1)), "group", "left")
+            .selectExpr("group", "name", "coalesce(least, bound) AS bound"),
+            free.join(accepted[0], ["group", "unit_id"], "left_anti"),
+        )
     while True:
         outcome = materialize(_one_pass(waiting, free, names_per_pass))
-        accepted.append(outcome.where("unit_id IS NOT NULL"))
+        accepted.append(outcome.where("unit_id IS NOT NULL").drop("others_wait"))
         unfinished = outcome.where("others_wait").select("group").distinct()
         if unfinished.isEmpty():
             break
@@ -52,6 +66,16 @@ def pair_closest_first(
     return pairs.select("group.*", "name", "unit_id", "distance")
 
 
+def _near_pairs(names: DataFrame, units: DataFrame) -> DataFrame:
+    """The accepted pairs within a few edits. They precede all others, and only connected ones affect each other."""
+    near = within_edits(names.drop("bound"), "name", units, "unit_name", ["group"], _NEAR_EDITS)
+    near = materialize(near.selectExpr("*", "xxhash64(group, name) AS id_a", "xxhash64(0, group, unit_id) AS id_b"))
+    labelled = near.join(connected_groups(near).toDF("id_a", "label"), "id_a")
+    choices = labelled.select("label", "name", "unit_id", "distance", "group")
+    in_order = choices.repartition("label").sortWithinPartitions("label", "distance", "name", "unit_id")
+    return map_rows(in_order, _accept_in_order, choices.schema).select("group", "name", "unit_id", "distance")
+
+
 def _one_pass(waiting: DataFrame, free: DataFrame, n_names: int) -> DataFrame:
     """For the first names of each group, the accepted `unit_id`, or null and a new bound in `distance`."""
     queue = Window.partitionBy("group").orderBy("bound", "name")

@@ -3,15 +3,21 @@
 Pass each position once on either side; any number of things at one spot then cost one row.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocensus.functions.formulas import double
 from geocensus.functions.sphere import great_circle_m, position
+from geocensus.operators.grouping import salted_join
 from geocensus.storage import materialize, materialize_all
 
-# Edge lengths in metres of nested cubes, from one around the whole Earth down to a few blocks.
-_CUBES = (2.0**24, 2.0**21, 2.0**18, 2.0**15, 2.0**12, 2.0**9)
+SITES_PER_CUBE = 128
+
+# Edge lengths in metres of nested cubes, from one around the whole Earth down to two millimetres.
+_CUBES = tuple(2.0**exponent for exponent in range(24, -10, -3))
+_FEWEST_CUBES = 6
 _CUBE_ORIGIN = double(-(2.0**23))
 _CUBE = ("cube_x", "cube_y", "cube_z")
 _SLACK_M = double(0.001)
@@ -37,26 +43,42 @@ def _placed_sites(sites: DataFrame) -> DataFrame:
     return sites.withColumn("site", position("site_lon", "site_lat"))
 
 
-def within_distance(origins: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
-    """The columns of both sides and `distance_m`, for each pair at most `radius_m` apart."""
-    size, reach = 2 * radius_m, double(radius_m)
+def _probes(origins: DataFrame, radius_m: float) -> DataFrame:
+    """Each origin in every cube, of twice the radius, that it could reach."""
     probes = origins.withColumn("origin", position("lon", "lat"))
     for axis in "xyz":
-        first, last = (_cube_number(f"origin.{axis} {sign} {reach}", size) for sign in "-+")
+        first, last = (_cube_number(f"origin.{axis} {sign} {double(radius_m)}", 2 * radius_m) for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
+    return probes
+
+
+def _in_cubes(sites: DataFrame, size: float) -> DataFrame:
+    return _placed_sites(sites).selectExpr("*", *_cube_of("site", size))
+
+
+def _crowded(sites: DataFrame, size: float) -> DataFrame:
+    return _in_cubes(sites, size).groupBy(*_CUBE).count().where(F.col("count") > SITES_PER_CUBE)
+
+
+def within_distance(origins: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """The columns of both sides and `distance_m`, for each pair at most `radius_m` apart.
+
+    The pairs of a crowded cube are shared among tasks.
+    """
     return (
-        probes.join(_placed_sites(sites).selectExpr("*", *_cube_of("site", size)), list(_CUBE))
-        .where(f"{_straight_m('origin', 'site')} <= {reach} + {_SLACK_M}")
+        salted_join(_probes(origins, radius_m), _in_cubes(sites, 2 * radius_m), _CUBE, SITES_PER_CUBE)
+        .where(f"{_straight_m('origin', 'site')} <= {double(radius_m)} + {_SLACK_M}")
         .select(*origins.columns, *sites.columns, _distance_m().alias("distance_m"))
-        .where(f"distance_m <= {reach}")
+        .where(f"distance_m <= {double(radius_m)}")
     )
 
 
 def nearest_site(origins: DataFrame, sites: DataFrame, usual_reach_m: float = 2_000.0) -> DataFrame:
     """Each origin's `lon` and `lat` with the columns of its nearest site, however far, and `distance_m`.
 
-    Ties go to the site that is lowest in its columns, in order. Most origins are settled by a
-    distance join within `usual_reach_m`, which affects the speed and not the result.
+    Ties go to the site that is lowest in its columns, in order. Where sites are sparse, a distance join
+    within `usual_reach_m` settles most origins, which affects the speed and not the result. The others,
+    remote or in a crowd, meet only their `contenders`.
     """
     origins, sites = materialize_all(origins, sites)
 
@@ -64,17 +86,20 @@ def nearest_site(origins: DataFrame, sites: DataFrame, usual_reach_m: float = 2_
         best = F.min(F.struct("distance_m", *sites.columns)).alias("best")
         return pairs.groupBy("lon", "lat").agg(best).select("lon", "lat", "best.*")
 
-    settled = materialize(closest(within_distance(origins, sites, usual_reach_m)))
-    remote = origins.join(settled, ["lon", "lat"], "left_anti")
-    return settled.unionByName(closest(_contenders(remote, sites)))
+    in_crowds = _probes(origins, usual_reach_m).join(_crowded(sites, 2 * usual_reach_m), list(_CUBE), "left_semi")
+    in_the_open = origins.join(in_crowds, ["lon", "lat"], "left_anti")
+    settled = materialize(closest(within_distance(in_the_open, sites, usual_reach_m)))
+    return settled.unionByName(closest(contenders(origins.join(settled, ["lon", "lat"], "left_anti"), sites)))
 
 
-def _contenders(origins: DataFrame, sites: DataFrame) -> DataFrame:
+def contenders(origins: DataFrame, sites: DataFrame) -> DataFrame:
     """Pair origins with every site that could be their nearest, by descending through the cubes.
 
     The sites of a cube lie within `spread` of its `centre`. A cube is given up as soon as all of
-    it is farther away than all of another.
+    it is farther away than all of another. The descent ends at the first size at which no cube is crowded.
     """
+    depth = next((n for n in range(_FEWEST_CUBES, len(_CUBES)) if _crowded(sites, _CUBES[n - 1]).isEmpty()), None)
+    sizes = _CUBES[:depth]
     placed = _placed_sites(sites)
     centre = "struct(" + ", ".join(f"(min(site.{c}) + max(site.{c})) / 2D AS {c}" for c in "xyz") + ") AS centre"
     spread = "sqrt(" + " + ".join(f"pow(max(site.{c}) - min(site.{c}), 2)" for c in "xyz") + ") / 2D AS spread"
@@ -82,7 +107,7 @@ def _contenders(origins: DataFrame, sites: DataFrame) -> DataFrame:
     frontier = origins.select("lon", "lat", position("lon", "lat").alias("origin")).selectExpr(
         "*", *_cube_of("origin", _CUBES[0])
     )
-    for size, child_size in zip(_CUBES, _CUBES[1:]):
+    for size, child_size in pairwise(sizes):
         occupied = (
             placed.selectExpr("site", *_cube_of("site", size), *_cube_of("site", child_size, "child"))
             .groupBy(*_CUBE, *children)
@@ -95,5 +120,4 @@ def _contenders(origins: DataFrame, sites: DataFrame) -> DataFrame:
             .where(f"away - spread <= at_most + {_SLACK_M}")
             .selectExpr("lon", "lat", "origin", *(f"{child} AS {cube}" for child, cube in zip(children, _CUBE)))
         )
-    leaves = placed.selectExpr("*", *_cube_of("site", _CUBES[-1]))
-    return frontier.join(leaves, list(_CUBE)).withColumn("distance_m", _distance_m())
+    return frontier.join(_in_cubes(sites, sizes[-1]), list(_CUBE)).withColumn("distance_m", _distance_m())

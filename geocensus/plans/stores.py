@@ -8,8 +8,9 @@ from geocensus.functions.geometry import equal_area_centroid
 from geocensus.levels import WARD
 from geocensus.operators import linkage, proximity
 from geocensus.operators.cleaning import normalize_labels
+from geocensus.operators.coverage import choose_sites
 from geocensus.operators.grouping import join_alike, latest
-from geocensus.operators.ordering import split_by_time
+from geocensus.operators.ordering import scan_in_order, split_by_time
 from geocensus.operators.regions import split_region
 from geocensus.operators.spatial_join import PolygonIndex
 from geocensus.plans.atlas import atlas
@@ -17,7 +18,7 @@ from geocensus.plans.boundaries import as_is, mapped_units, national_units, surv
 from geocensus.plans.shapes import with_centroid_in_degrees
 from geocensus.sources.keyed_table import KeyedTable
 from geocensus.sources.tables import Inputs, Tables
-from geocensus.storage import OutputFolder, materialize_all
+from geocensus.storage import OutputFolder, materialize, materialize_all
 
 CATCHMENT_M = 2_000
 
@@ -161,3 +162,29 @@ def nearest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     wards, stores = _centres_and_sites(Tables(spark, data_dir))
     nearest = proximity.nearest_site(wards.select(*_POSITION).dropna().distinct(), latest(stores, _SITE, ["~store_id"]))
     return join_alike(wards, nearest, _POSITION, "left").select("ward_id", "total", "store_id", "chain", "distance_m")
+
+
+def new_store_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan new stores at ward centres, each bringing the most people within 2 km who have no store that near.
+
+    Sites are numbered in the order of choice, and are added until everyone is served.
+    """
+    wards, stores = _centres_and_sites(Tables(spark, data_dir))
+    # Wards at one position are one site, under their lowest id, and are served together.
+    centres = materialize(
+        wards.dropna()
+        .groupBy(*_POSITION)
+        .agg(
+            F.min("ward_id").alias("ward_id"),
+            F.expr("sum(greatest(total, 0)) AS weight"),
+            F.expr("count_if(total > 0) AS n_served"),
+        )
+    )
+    served = proximity.within_distance(centres, stores.select(*_SITE).distinct(), CATCHMENT_M).select("ward_id")
+    unserved = centres.where("weight > 0").join(served.distinct(), "ward_id", "left_anti")
+    sites = centres.select("ward_id", *_POSITION).toDF("ward_id", *_SITE)
+    links = proximity.within_distance(unserved.withColumnRenamed("ward_id", "target"), sites, CATCHMENT_M)
+    chosen = choose_sites(links.withColumnRenamed("ward_id", "site")).toDF("ward_id", "gain", "n_wards")
+    placed = materialize(chosen.join(centres, "ward_id").withColumn("priority", -F.col("gain")))
+    numbered = scan_in_order(placed, [], ["priority", "ward_id"], {"n_earlier": "1L"})
+    return numbered.selectExpr("ward_id", *_POSITION, "n_earlier + 1 AS site_no", "gain", "n_wards")

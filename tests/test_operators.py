@@ -10,6 +10,7 @@ import pytest
 from geocensus.levels import WARD
 from geocensus.operators import graphs, linkage, pivots
 from geocensus.operators.cleaning import with_plain_keys
+from geocensus.operators.coverage import choose_sites
 from geocensus.operators.ordering import dense_ordinals, scan_in_order
 from geocensus.operators.pairing import pair_closest_first
 from geocensus.operators.similarity import similar_by_trigrams, within_edits
@@ -172,7 +173,8 @@ def test_connected_groups_with_ids_in_random_order(spark):
     assert sorted(found.values()) == sorted(expected)
 
 
-def test_filling_a_graph_equals_breadth_first_search(spark):
+@pytest.mark.parametrize("edges_in_memory", [150, 10_000])
+def test_filling_a_graph_equals_breadth_first_search(spark, edges_in_memory):
     rng = random.Random(6)
     edges, neighbours = sample_graph(rng, 300)
     known = {node: rng.uniform(0, 100) for node in (0, 300, 1001, 1002, *range(2000, 2015))}
@@ -186,7 +188,34 @@ def test_filling_a_graph_equals_breadth_first_search(spark):
     found = graphs.fill_from_neighbours(
         spark.createDataFrame(nodes, "node long, value double"),
         spark.createDataFrame([*edges, (0, 7777), (5000, 7777)], ["id_a", "id_b"]),
+        edges_in_memory,
     )
     assert {row.node: row[1:] for row in found.collect()} == {
         node: pytest.approx(expected.get(node, (None, None))) for node, _ in nodes
     }
+
+
+def test_a_gap_with_scattered_ids_is_searched_once(spark, monkeypatch):
+    ids, searches, search = random.Random(7).sample(range(10**6), 41), [], graphs.map_rows
+    monkeypatch.setattr(graphs, "map_rows", lambda *arguments: searches.append(1) or search(*arguments))
+    nodes = spark.createDataFrame([(node, 1.0 if node == ids[0] else None) for node in ids], "node long, value double")
+    found = graphs.fill_from_neighbours(nodes, spark.createDataFrame(list(zip(ids, ids[1:])), ["id_a", "id_b"]))
+    assert dict(found.select("node", "hops").collect()) == {node: hops for hops, node in enumerate(ids)}
+    # One pass labels the gaps, and one fills them.
+    assert len(searches) == 2
+
+
+@pytest.mark.parametrize("links_in_memory", [60, 10_000])
+def test_sites_are_those_of_choosing_one_at_a_time(spark, links_in_memory):
+    rng = random.Random(8)
+    places = [complex(rng.uniform(0, 12), rng.uniform(0, 12)) for _ in range(200)]
+    unserved = {target: rng.randint(1, 3) for target in range(150)}
+    reach = [{target for target in unserved if abs(places[target] - place) < 1.3} for place in places]
+    links = [(site, target, unserved[target], 1) for site, targets in enumerate(reach) for target in targets]
+    expected = []
+    while unserved:
+        site = max(range(len(places)), key=lambda each: sum(unserved.get(target, 0) for target in reach[each]))
+        served = reach[site] & unserved.keys()
+        expected.append((site, sum(map(unserved.pop, served)), len(served)))
+    found = choose_sites(spark.createDataFrame(links, ["site", "target", "weight", "n_served"]), links_in_memory)
+    assert sorted(found.collect(), key=lambda row: (-row.gain, row.site)) == expected

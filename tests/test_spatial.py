@@ -8,13 +8,14 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.functions.projections import from_utm
 from geocensus.operators import proximity, topology
 from geocensus.operators.overlay import common_areas, grid_shares
 from geocensus.operators.spatial_join import PolygonIndex, overlapping_boxes
-from geocensus.plans import audits, maps, shapes
+from geocensus.plans import audits, maps, shapes, stores
 from geocensus.sources.tables import Tables
 from tests import country, planar
 from tests.comparing import stated
@@ -204,7 +205,9 @@ def test_wards_whose_survey_names_are_lost_are_paired_by_shape(spark, sample_dir
     proposed = audits.pair_survey_by_shape(spark, country.write_tables(tmp_path, tables)).select("ward_id", "fid")
     by_name = stated("ward_boundaries_with_fallback", sample_dir).to_pylist()
     held_out = {(ward["ward_id"], ward["fid"]) for ward in by_name if ward["source"] == "survey"}
-    assert len(held_out & set(proposed.collect())) >= 0.9 * len(held_out)
+    proposed, named = set(proposed.collect()), dict(held_out)
+    assert len(held_out & proposed) >= 0.9 * len(held_out)
+    assert sum(named.get(ward, fid) != fid for ward, fid in proposed) <= 0.03 * len(proposed)
 
 
 def test_neighbours_and_enclaves_do_not_overlap_but_a_shifted_ward_does(spark, tmp_path):
@@ -219,3 +222,41 @@ def test_neighbours_and_enclaves_do_not_overlap_but_a_shifted_ward_does(spark, t
     rows = [{"gid_3": name, "geometry": shape} for name, shape in wards.items()]
     found = audits.ward_overlaps(spark, country.write_tables(tmp_path, {"national_wards": rows}))
     assert found.drop("common_sqm").collect() == [("east", "shifted", pytest.approx(0.25))]
+
+
+def test_wards_in_either_lobe_of_a_bow_tie_overlap_it(spark, tmp_path):
+    wards = {
+        "bow": [[[[106.0, 10.0], [106.3, 10.2], [106.3, 9.9], [106.0, 10.1]]]],
+        "in large": [[square(106.28, 10.05, 0.002)]],
+        "in small": [[square(106.01, 10.05, 0.002)]],
+    }
+    rows = [{"gid_3": name, "geometry": shape} for name, shape in wards.items()]
+    found = audits.ward_overlaps(spark, country.write_tables(tmp_path, {"national_wards": rows}))
+    assert {row.gid_b: row.smaller_share for row in found.collect()} == pytest.approx({"in large": 1, "in small": 1})
+
+
+def test_a_stray_vertex_costs_only_the_cells_along_its_edges(spark):
+    ring = star(106.5, 10.5, 0.02, 40, random.Random(9))
+    ring[21] = [0.0, 0.0]
+    shares = grid_shares(frame(spark, [[[ring]]]), ["id"], 1000).collect()
+    assert sum(row.share for row in shares) == pytest.approx(1)
+    assert 10_000 < len(shares) < 20_000
+
+
+def test_a_crowd_gets_few_contenders_and_its_pairs_are_shared_among_tasks(spark):
+    chance = np.random.default_rng(10)
+    origins, sites = (chance.uniform([106.7, 10.8], [106.702, 10.802], (n, 2)).tolist() for n in (60, 3_000))
+    sides = spark.createDataFrame(origins, ["lon", "lat"]), spark.createDataFrame(sites, ["site_lon", "site_lat"])
+    assert proximity.contenders(*sides).count() < 60 * 100
+    assert proximity.within_distance(*sides, 2_000).select(F.spark_partition_id()).distinct().count() > 4
+    found = {row[:2]: row.distance_m for row in proximity.nearest_site(*sides).collect()}
+    for origin in origins[:8]:
+        assert found[tuple(origin)] == pytest.approx(min(planar.great_circle_m(origin, site) for site in sites))
+
+
+def test_new_stores_serve_everyone_who_had_none_near(spark, sample_dir):
+    sites = sorted(stores.new_store_sites(spark, sample_dir).collect(), key=lambda row: row.site_no)
+    far = [ward["total"] for ward in stated("nearest_store", sample_dir).to_pylist() if ward["distance_m"] > 2_000]
+    assert sum(row.gain for row in sites) == sum(filter(None, far))
+    assert sum(row.n_wards for row in sites) == len(list(filter(None, far)))
+    assert sites == sorted(sites, key=lambda row: (-row.gain, row.ward_id)) and sites[-1].site_no == len(sites)
