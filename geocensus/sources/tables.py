@@ -41,6 +41,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
         **_columns("string", "gid_3", "gid_1", "name_1", "gid_2", "name_2", "name_3", "type_3", "engtype_3"),
         "geometry": GEOMETRY_TYPE,
     },
+    "later_wards": {
+        "fid": "bigint",
+        **_columns("string", "gid_3", "gid_1", "name_1", "gid_2", "name_2", "name_3", "type_3", "engtype_3"),
+        "issued_at": "timestamp",
+        "geometry": GEOMETRY_TYPE,
+    },
     "survey_districts": {
         "fid": "bigint",
         **_columns("string", "dist_name", "dist_id"),
