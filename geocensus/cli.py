@@ -23,10 +23,10 @@ def import_files(spark: SparkSession, files_dir: str, data_dir: str) -> None:
         outputs.write_table(rules.repartition(1), "name_rules.parquet")
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> None:
+def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str | None, **options) -> None:
     """Run a job and show its first rows. With `out_dir`, all rows are stored there as `<name>_result`."""
     job = all_jobs()[name]
-    result = job(spark, data_dir, out_dir) if writes_output(job) else job(spark, data_dir)
+    result = job(spark, data_dir, out_dir, **options) if writes_output(job) else job(spark, data_dir)
     if out_dir:
         result = OutputFolder(Location(spark, out_dir)).write_table(result, f"{name}_result")
     result.show(truncate=40)
@@ -44,6 +44,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     runner.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     runner.add_argument("--data", required=True, help="folder with the input tables")
     runner.add_argument("--out", help="folder for outputs and saved progress")
+    runner.add_argument("--file-name", nargs=2, action="append", metavar=("KIND", "NAME"), help="name of delivered files")
+    runner.add_argument("--manifest", help="take delivered files from this output of delivery_manifest")
+    runner.add_argument("--zooms", nargs="+", type=int, help="zoom levels of vector tiles")
+    runner.add_argument("--batch-bytes", type=int, help="most bytes of input files in one batch of a stream")
     options = parser.parse_args(arguments)
 
     if options.command == "list":
@@ -51,4 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "import":
         import_files(build_session(), options.files, options.data)
     else:
-        run_job(build_session(), options.job, options.data, options.out)
+        given = {name: getattr(options, name) for name in ("manifest", "zooms", "batch_bytes")}
+        given = {name: value for name, value in (given | {"file_names": dict(options.file_name or ())}).items() if value}
+        if unused := given.keys() - inspect.signature(all_jobs()[options.job]).parameters.keys():
+            parser.error(f"{options.job} takes no {', '.join(sorted(unused))}")
+        run_job(build_session(), options.job, options.data, options.out, **given)

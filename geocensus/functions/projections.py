@@ -56,7 +56,11 @@ def from_utm(epsg: int) -> Projection:
     hemisphere, zone = divmod(epsg, 100)
     if hemisphere not in (326, 327) or not 1 <= zone <= 60:
         raise ValueError(f"EPSG:{epsg} is not a WGS 84 UTM zone")
-    false_northing = 0 if hemisphere == 326 else 10_000_000
+    return from_utm_in(str(epsg))
+
+
+def from_utm_in(epsg: str) -> Projection:
+    """`from_utm` with the code given as SQL, such as the name of a column."""
     n = FLATTENING / (2 - FLATTENING)
     radius = double(0.9996 * SEMI_MAJOR_AXIS * (1 + n**2 / 4 + n**4 / 64) / (1 + n))
     to_sphere = (
@@ -72,14 +76,14 @@ def from_utm(epsg: int) -> Projection:
     )
     return Projection(
         [
-            (f"({{x}} - 500000D) / {radius}", f"({{y}} - {double(false_northing)}) / {radius}"),
+            (f"({{x}} - 500000D) / {radius}", f"({{y}} - if({epsg} > 32700, 1e7, 0D)) / {radius}"),
             (
                 "{x} - " + _harmonics(to_sphere, "cos(# * {y}) * sinh(# * {x})"),
                 "{y} - " + _harmonics(to_sphere, "sin(# * {y}) * cosh(# * {x})"),
             ),
             ("atan2(sinh({x}), cos({y}))", "asin(sin({y}) / cosh({x}))"),
             (
-                f"{double(6 * zone - 183)} + degrees({{x}})",
+                f"double({epsg} % 100 * 6 - 183) + degrees({{x}})",
                 "degrees({y} + " + _harmonics(to_geodetic, "sin(# * {y})") + ")",
             ),
         ]

@@ -80,19 +80,22 @@ def all_matches(
     """Like `best_match`, with one result per candidate of the best tier and its columns `attach`."""
     by_tier = Window.partitionBy(*keep).orderBy(F.asc_nulls_last("match_tier"))
     matched_spelling = ", ".join(f"unit.{name}" for name in level.spelling)
+    # Unmatched rows get keys of their own, which meet nothing, instead of all sharing null.
+    miss = F.when(F.isnull("match_tier"), F.xxhash64(*keep).bitwiseOR(1)).otherwise(0).alias("miss")
     winners = (
         _agreements(rows, units, level)
         .select(
             *keep,
             "match_tier",
-            F.expr(f"if(match_tier IS NULL, NULL, struct({matched_spelling})) AS spelling"),
+            F.struct(F.expr(f"struct({matched_spelling}) AS names"), miss).alias("spelling"),
             F.rank().over(by_tier).alias("tier_rank"),
             F.row_number().over(by_tier).alias("pair_no"),
             F.sum(F.expr("if(match_tier IS NULL, 0, n_units)")).over(by_tier).alias("n_candidates"),
         )
         .where("if(match_tier IS NULL, pair_no, tier_rank) = 1")
     )
-    members = units.select(F.struct(*level.spelling).alias("spelling"), level.id, *attach)
+    spelling = F.struct(F.struct(*level.spelling).alias("names"), F.expr("0L AS miss"))
+    members = units.select(spelling.alias("spelling"), level.id, *attach)
     return winners.join(members, "spelling", "left").select(*keep, level.id, "match_tier", "n_candidates", *attach)
 
 

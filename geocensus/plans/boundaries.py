@@ -18,7 +18,7 @@ from geocensus.operators.grouping import join_alike, latest
 from geocensus.operators.regions import replace_region, split_region
 from geocensus.sources.geojson import read_geojson, write_geojson
 from geocensus.sources.tables import Inputs, Tables
-from geocensus.storage import OutputFolder
+from geocensus.storage import OutputFolder, materialize_all
 
 FromGeometry = Callable[[Column], Column]
 
@@ -72,6 +72,15 @@ def mapped_units(inputs: Inputs, level: Level, **shape: FromGeometry) -> DataFra
     return replace_region(national, survey, inputs.rules.surveyed_city, level.survey_keys)
 
 
+def measured_units(inputs: Inputs, level: Level) -> DataFrame:
+    """`mapped_units` with `area_sqm`. Both sources are cleaned and measured once, however often this is used."""
+    national, survey = materialize_all(
+        national_units(inputs, level, drop_copies=inputs.has_copies, area_sqm=area_sqm),
+        survey_records(inputs, level, area_sqm=area_sqm).distinct(),
+    )
+    return replace_region(national, survey, inputs.rules.surveyed_city, level.survey_keys)
+
+
 def single_wards(inputs: Inputs, **shape: FromGeometry) -> DataFrame:
     """Each ward of the published boundaries once, with `area_sqm`: of several shapes, the largest."""
     survey = survey_records(inputs, WARD, "fid", area_sqm=area_sqm, **shape)

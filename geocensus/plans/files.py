@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
-from geocensus.functions.formulas import summed
 from geocensus.operators.grouping import join_alike
 from geocensus.plans.census import COUNTS, flat_report
 from geocensus.sources.delimited import read_csv, write_csv
@@ -38,19 +37,15 @@ def scan_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_shapefile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of all readable shapefiles, with their attributes, sizes and areas in their own plane."""
     fields = {**dict.fromkeys(["com_name", "dist_name", "com_id", "dist_id"], "string"), "pop_2019": "double"}
-    return (
-        shapefile_records(decode_shapefiles(_delivered(spark, data_dir), fields))
-        .withColumns({"areas": geometry.signed_ring_areas("geometry"), "n_vertices": geometry.n_vertices("geometry")})
-        .selectExpr(
-            "path",
-            "record_no",
-            *fields,
-            # In a shapefile the shells are the clockwise rings, whose signed area is negative.
-            "coalesce(array_size(filter(areas, area -> area < 0)), 0L) AS n_polygons",
-            "coalesce(array_size(filter(areas, area -> area >= 0)), 0L) AS n_holes",
-            "n_vertices",
-            f"0D - {summed('areas')} AS area_sqm",
-        )
+    n_polygons = geometry.n_polygons("geometry")
+    return shapefile_records(decode_shapefiles(_delivered(spark, data_dir), fields)).select(
+        "path",
+        "record_no",
+        *fields,
+        n_polygons.alias("n_polygons"),
+        (geometry.n_rings("geometry") - n_polygons).alias("n_holes"),
+        geometry.n_vertices("geometry").alias("n_vertices"),
+        geometry.planar_area("geometry").alias("area_sqm"),
     )
 
 

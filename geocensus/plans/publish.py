@@ -1,6 +1,7 @@
 """The five published outputs: two boundary maps as GeoJSON and three census tables as CSV."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,14 @@ from geocensus.functions.counts import (
     published_density,
     size_columns,
 )
-from geocensus.functions.geometry import GEOMETRY_TYPE, area_sqm, extent_columns
+from geocensus.functions.geometry import GEOMETRY_TYPE, extent_columns
 from geocensus.levels import DISTRICT, TITLE_OF, WARD, Level
 from geocensus.operators import linkage
 from geocensus.operators.cleaning import with_plain_keys
-from geocensus.plans.boundaries import as_is, mapped_units, refined_units
+from geocensus.plans.boundaries import as_is, measured_units, refined_units
 from geocensus.plans.census import COUNTS, named_report
 from geocensus.sources.delimited import read_csv, write_csv
-from geocensus.sources.delivery import Delivery, Store
+from geocensus.sources.delivery import Choice, Delivery, Store, by_name
 from geocensus.sources.geojson import read_geojson, write_geojson
 from geocensus.sources.tables import Inputs, Tables
 from geocensus.storage import OutputFolder
@@ -118,7 +119,7 @@ class CensusOutput:
     def publish(self, inputs: Inputs, outputs: OutputFolder) -> DataFrame:
         """Write the output and return the written records."""
         path = outputs.claim(self.name).path
-        rows = self.rows(inputs, mapped_units(inputs, self.level, area_sqm=area_sqm))
+        rows = self.rows(inputs, measured_units(inputs, self.level))
         write_csv(rows, path, mode="overwrite")
         return read_csv(inputs.spark, path, rows.schema)
 
@@ -139,11 +140,17 @@ WARD_HOUSEHOLDS = CensusOutput(
 
 
 def receive_delivery(
-    tables: Tables, outputs: OutputFolder, needed: Sequence[str], store: Store | None = None
+    tables: Tables,
+    outputs: OutputFolder,
+    needed: Sequence[str],
+    choose: Choice | None = None,
+    store: Store | None = None,
 ) -> Delivery:
-    """Decode the `needed` tables from source_files, and list the files left out in `unreadable_files`."""
-    delivery = Delivery(tables.read("source_files", "path", "content"), tables.rules, needed, store=store)
+    """Decode the `needed` tables from source_files, listing what is missing in `unreadable_files` and `absent_kinds`."""
+    delivery = Delivery(tables.read("source_files", "path", "content"), tables.rules, needed, choose, store)
     outputs.write_table(delivery.unreadable(), "unreadable_files")
+    for absent in outputs.write_table(delivery.absent_kinds(), "absent_kinds").collect():
+        logging.getLogger(__name__).warning("The delivery has no readable file of the kind %s", absent.kind)
     return delivery
 
 
@@ -178,14 +185,20 @@ def ward_households(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _publish(WARD_HOUSEHOLDS, spark, data_dir, out_dir)
 
 
-def ward_boundaries_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ward_boundaries_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Publish the ward map straight from delivered GeoJSON files and shapefiles, listing those it cannot read."""
     outputs = OutputFolder.for_input(spark, data_dir, out_dir, "ward_boundaries_from_files")
-    return WARD_BOUNDARIES.publish(receive_delivery(Tables(spark, data_dir), outputs, WARD_MAP_TABLES), outputs)
+    delivery = receive_delivery(Tables(spark, data_dir), outputs, WARD_MAP_TABLES, by_name(file_names))
+    return WARD_BOUNDARIES.publish(delivery, outputs)
 
 
-def ward_population_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ward_population_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Publish the ward population straight from delivered workbooks and map files, listing those it cannot read."""
     outputs = OutputFolder.for_input(spark, data_dir, out_dir, "ward_population_from_files")
-    delivery = receive_delivery(Tables(spark, data_dir), outputs, [*WARD_MAP_TABLES, "census_population"])
+    needed = [*WARD_MAP_TABLES, "census_population"]
+    delivery = receive_delivery(Tables(spark, data_dir), outputs, needed, by_name(file_names))
     return WARD_POPULATION.publish(delivery, outputs)

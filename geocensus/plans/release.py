@@ -1,6 +1,6 @@
 """Publish all five outputs in one run that can be stopped and restarted."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from geocensus.plans import publish
 from geocensus.plans.publish import BoundaryOutput, CensusOutput
 from geocensus.session import side_by_side
 from geocensus.sources.delimited import read_csv, write_csv
-from geocensus.sources.delivery import FILE_NAMES
+from geocensus.sources.delivery import FILE_NAMES, by_manifest, by_name
 from geocensus.sources.tables import Inputs, Tables
-from geocensus.storage import OutputFolder, materialize, short_digest
+from geocensus.storage import Location, OutputFolder, materialize, short_digest
 
 BOUNDARY_OUTPUTS = (publish.DISTRICT_BOUNDARIES, publish.WARD_BOUNDARIES)
 CENSUS_OUTPUTS = (publish.WARD_POPULATION, publish.DISTRICT_YOUNG_POPULATION, publish.WARD_HOUSEHOLDS)
@@ -94,9 +94,29 @@ def full_release(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publish_release(tables, ReleaseRun(outputs, tables.version(*FILE_NAMES, "name_rules")))
 
 
-def full_release_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the whole release from delivered GeoJSON files, shapefiles and workbooks, listing unreadable ones."""
+def full_release_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+    manifest: str | None = None,
+) -> DataFrame:
+    """Publish the whole release from delivered GeoJSON files, shapefiles and workbooks, listing unreadable ones.
+
+    Files are taken from the `manifest` that `delivery_manifest` wrote, or else by the `file_names` of their kinds.
+    """
     tables = Tables(spark, data_dir)
     outputs = OutputFolder.for_input(spark, data_dir, out_dir, "full_release_from_files")
-    run = ReleaseRun(outputs, tables.version("source_files", "name_rules"))
-    return publish_release(publish.receive_delivery(tables, outputs, list(FILE_NAMES), run.store_once), run)
+    if manifest:
+        choose, choice = by_manifest(spark.read.parquet(manifest)), Location(spark, manifest).version()
+    else:
+        choose, choice = by_name(file_names), "".join(map(str, sorted((file_names or {}).items())))
+    run = ReleaseRun(outputs, tables.version("source_files", "name_rules") + choice)
+    return publish_release(publish.receive_delivery(tables, outputs, list(FILE_NAMES), choose, run.store_once), run)
+
+
+def is_complete(spark: SparkSession, out_dir: str) -> bool:
+    """Whether the five outputs in `out_dir` are all from one finished run, which lacked no kind of file."""
+    runs, absent = Location(spark, out_dir) / "_runs", Location(spark, out_dir) / "absent_kinds"
+    finished = any((runs / last / "complete").exists() for last in runs.names()[-1:])
+    return finished and (not absent.exists() or spark.read.parquet(absent.path).isEmpty())

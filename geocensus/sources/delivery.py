@@ -1,20 +1,24 @@
 """Raw GeoJSON files, shapefiles and workbooks standing in for the input tables."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geocensus.rules import NameRules
+from geocensus.rules import SURVEY_EPSG, NameRules
 from geocensus.session import side_by_side
-from geocensus.sources.files import path_ends_in, unreadable
+from geocensus.sources.files import OK, path_ends_in, unreadable
 from geocensus.sources.geojson import decode_geojson, geojson_features
-from geocensus.sources.shapefile import decode_shapefiles, shapefile_records
+from geocensus.sources.shapefile import SIDECARS, decode_shapefiles, shapefile_records
 from geocensus.sources.tables import SCHEMAS
 from geocensus.sources.workbook import decode_workbooks, sheet_table
 from geocensus.storage import materialize
 
 Store = Callable[[DataFrame, str], DataFrame]
+# Narrows file rows to those of one table.
+Choice = Callable[[DataFrame, str], DataFrame]
 
 FILE_NAMES = {
     "national_districts": "districts.geojson",
@@ -25,6 +29,8 @@ FILE_NAMES = {
     "census_age": "age.xlsx",
     "census_households": "households.xlsx",
 }
+# What users call each table's files.
+KINDS = {table: name.partition(".")[0] for table, name in FILE_NAMES.items()}
 
 
 def _fields(table: str) -> dict[str, str]:
@@ -32,14 +38,37 @@ def _fields(table: str) -> dict[str, str]:
     return {name: kind for name, kind in SCHEMAS[table].items() if name not in ("file", "row_no", "fid", "geometry")}
 
 
-def decode_table(files: DataFrame, table: str, file_names: Mapping[str, str] = FILE_NAMES) -> DataFrame:
-    """Decode the files, in whatever folder, that make up `table`."""
-    ending = "/" + file_names[table]
+def by_name(file_names: Mapping[str, str] | None = None) -> Choice:
+    """Choose files, in whatever folder, by the name given for their kind, or else by the usual one."""
+    if unknown := set(file_names or ()) - set(KINDS.values()):
+        raise ValueError(f"Unknown kinds of file: {', '.join(sorted(unknown))}; use {', '.join(KINDS.values())}")
+
+    def choose(files: DataFrame, table: str) -> DataFrame:
+        ending = "/" + (file_names or {}).get(KINDS[table], FILE_NAMES[table])
+        return files.where(path_ends_in(ending, *(re.sub(r"\.shp$", sidecar, ending) for sidecar in SIDECARS)))
+
+    return choose
+
+
+def by_manifest(manifest: DataFrame) -> Choice:
+    """Choose files by the `kind` that a manifest gives their `path`."""
+
+    def choose(files: DataFrame, table: str) -> DataFrame:
+        listed = manifest.where(F.col("kind") == KINDS[table]).selectExpr("path AS listed")
+        main_file = F.regexp_replace("path", rf"({'|'.join(map(re.escape, SIDECARS))})\z", ".shp")
+        return files.join(listed, main_file == F.col("listed"), "left_semi")
+
+    return choose
+
+
+def decode_table(files: DataFrame, table: str, choose: Choice | None = None, epsg: int = SURVEY_EPSG) -> DataFrame:
+    """Decode the files that make up `table`. Shapefiles must be in the grid `epsg`."""
+    chosen = (choose or by_name())(files, table)
     if table.startswith("national"):
-        return decode_geojson(files.where(path_ends_in(ending)), [name.upper() for name in _fields(table)])
+        return decode_geojson(chosen, [name.upper() for name in _fields(table)])
     if table.startswith("survey"):
-        return decode_shapefiles(files.where(path_ends_in(ending, ending.removesuffix("shp") + "dbf")), _fields(table))
-    return decode_workbooks(files.where(path_ends_in(ending)), header_rows=1 if table == "census_population" else 2)
+        return decode_shapefiles(chosen, _fields(table), epsg)
+    return decode_workbooks(chosen, header_rows=1 if table == "census_population" else 2)
 
 
 def table_rows(decoded: DataFrame, table: str) -> DataFrame:
@@ -65,14 +94,14 @@ class Delivery:
         files: DataFrame,
         rules: NameRules,
         tables: Iterable[str] = tuple(FILE_NAMES),
-        file_names: Mapping[str, str] = FILE_NAMES,
+        choose: Choice | None = None,
         store: Store | None = None,
     ):
         self.spark = files.sparkSession
         self.rules = rules
 
         def decode(table: str) -> tuple[str, DataFrame]:
-            decoded = decode_table(files.select("path", "content"), table, file_names)
+            decoded = decode_table(files.select("path", "content"), table, choose, rules.survey_epsg)
             return table, store(decoded, f"decoded_{table}") if store else materialize(decoded)
 
         self._decoded = dict(side_by_side(self.spark, [partial(decode, table) for table in tables]))
@@ -84,3 +113,11 @@ class Delivery:
     def unreadable(self) -> DataFrame:
         """The path and status of each file that was left out."""
         return reduce(DataFrame.unionByName, map(unreadable, self._decoded.values()))
+
+    def absent_kinds(self) -> DataFrame:
+        """The `kind` of each needed table of which there is no readable file."""
+        counts = (
+            decoded.selectExpr(f"'{KINDS[table]}' AS kind", f"count_if(status = '{OK}') AS n_readable")
+            for table, decoded in self._decoded.items()
+        )
+        return reduce(DataFrame.union, counts).where("n_readable = 0").select("kind")

@@ -15,6 +15,7 @@ from geocensus.functions.formulas import fields_of
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.sources.files import DAMAGED, EMPTY, OK
 from geocensus.sources.tables import ddl
+from geocensus.storage import Location
 
 # Most readers parse a collection whole, so files are kept small.
 MAX_FILE_BYTES = 16 * 1024 * 1024
@@ -26,13 +27,13 @@ _STRICT_JSON = {
 }
 
 
-def decode_geojson(files: DataFrame, properties: Sequence[str] = ()) -> DataFrame:
+def decode_geojson(files: DataFrame, properties: Sequence[str] | None = ()) -> DataFrame:
     """Replace each file's `content` by `status` and `features`, which is null unless the file is ok.
 
-    `properties` names the text properties to read, in their case in the file.
+    `properties` names the text properties to read, in their case in the file. None reads all, as a map.
     """
-    feature = f"""struct<properties: struct<{ddl(dict.fromkeys(properties, "string"))}>,
-                         geometry: struct<type: string, coordinates: string>>"""
+    read = "map<string, string>" if properties is None else f"struct<{ddl(dict.fromkeys(properties, 'string'))}>"
+    feature = f"struct<properties: {read}, geometry: struct<type: string, coordinates: string>>"
     schema = f"documents array<struct<type: string, features: array<{feature}>>>, closed boolean, malformed string"
     text = F.ltrim(F.try_validate_utf8(F.expr("string(content)")), F.lit("\N{BYTE ORDER MARK}"))
     # Spark stops after the first JSON value; inside an envelope, anything trailing is an error.
@@ -74,20 +75,22 @@ def write_geojson(
     mode: str = "errorifexists",
     split_by: str | None = None,
     max_file_bytes: int = MAX_FILE_BYTES,
+    json_properties: str | None = None,
 ) -> None:
-    """Write a folder of UTF-8 files, each a complete FeatureCollection of MultiPolygons.
+    """Write a folder of UTF-8 `.geojson` files, each a complete FeatureCollection of MultiPolygons.
 
-    All columns but `geometry` become properties. With `split_by`, each value of that column
-    gets a subfolder, and a large one is written by many tasks.
+    All columns but `geometry` become properties, unless the column `json_properties` holds them as JSON.
+    With `split_by`, each value of that column gets a subfolder, and a large one is written by many tasks.
     """
-    properties = ", ".join(f"`{name}`" for name in features.columns if name != "geometry")
+    columns = ", ".join(f"`{name}`" for name in features.columns if name != "geometry")
+    properties = f"parse_json(`{json_properties}`)" if json_properties else f"struct({columns})"
     # Spark files empty text under the same folder name as null, so it is spelled out.
     group = f"""if(`{split_by}` = '', '""', string(`{split_by}`))""" if split_by else "string(NULL)"
     printed = features.selectExpr(
         f"{group} AS folder",
         f"""to_json(
                 struct('Feature' AS type,
-                       struct({properties}) AS properties,
+                       {properties} AS properties,
                        if(geometry IS NULL, NULL, struct('MultiPolygon' AS type, geometry AS coordinates)) AS geometry),
                 map('ignoreNullFields', 'false')) AS text""",
     )
@@ -101,6 +104,7 @@ def write_geojson(
     else:
         writer = collections.select("text").write
     writer.mode(mode).option("maxRecordsPerFile", 1).text(path)
+    Location(features.sparkSession, path).rename_parts(".txt", ".geojson", depth=1 if split_by else 0)
 
 
 def _collections(max_bytes: int, is_flat: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

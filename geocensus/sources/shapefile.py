@@ -1,17 +1,27 @@
-"""Polygon shapefiles: Spark pairs each .shp with its .dbf, and tasks decode the pairs."""
+"""Polygon shapefiles: Spark pairs each .shp with its sidecar files, and tasks decode them."""
 
+import json
+import math
 import struct
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NoReturn
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
+from geocensus.rules import SURVEY_EPSG
 from geocensus.sources.files import DAMAGED, EMPTY, INCOMPLETE, UnreadableFile, decode_files, in_chunks, path_ends_in
+from geocensus.sources.sidecars import declared_encoding, declared_epsg
 from geocensus.sources.tables import ddl
 
+SIDECARS = (".dbf", ".prj", ".cpg")
+# The statuses of sound files whose declarations cannot be followed.
+UNKNOWN_GRID, BAD_ENCODING = "unknown_grid", "bad_encoding"
+
 # From the shapefile format: its magic number, header size and shape types (plain, Z and M polygons).
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
@@ -19,18 +29,30 @@ _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 
 
-def decode_shapefiles(files: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
-    """Give each .shp among `files` a `status` and, in one or more rows, its `records`.
+def _with_sidecars(files: DataFrame) -> DataFrame:
+    """Each .shp with the content of its `dbf`, `prj` and `cpg`, or nulls."""
+    contents = [F.max(F.when(path_ends_in(ending), F.col("content"))).alias(ending[1:]) for ending in SIDECARS]
+    shp_path = F.regexp_replace("path", r"...\z", "shp").alias("path")
+    sidecars = files.where(path_ends_in(*SIDECARS)).groupBy(shp_path).agg(*contents)
+    return files.where(path_ends_in(".shp")).join(sidecars, "path", "left")
+
+
+def decode_shapefiles(files: DataFrame, fields: dict[str, str] | None = None, epsg: int | None = None) -> DataFrame:
+    """Give each .shp among `files` a `status` and, in one or more rows, its `field_names` and `records`.
 
     `fields` maps lower-case attribute names to "string" or "double". Without it, files are only checked.
+    With `epsg`, text is read in each file's declared encoding, and a file that declares another grid is
+    refused. Otherwise text is taken as UTF-8 and coordinates as they are.
     """
-    shapes = files.where(path_ends_in(".shp"))
-    attributes = files.where(path_ends_in(".dbf")).select(
-        F.regexp_replace("path", r"dbf\z", "shp").alias("path"), F.col("content").alias("dbf")
-    )
-    record = fields and f"struct<record_no: bigint, {ddl(fields)}, geometry: {GEOMETRY_TYPE}>"
-    paired = shapes.join(attributes, "path", "left")
-    return decode_files(paired, partial(_decode, fields or {}), record and f"records array<{record}>")
+    record = ddl({"record_no": "bigint", **(fields or {}), "geometry": GEOMETRY_TYPE})
+    chunk = None if fields is None else f"field_names array<string>, records array<struct<{record}>>"
+    return decode_files(_with_sidecars(files), partial(_decode, fields or {}, epsg), chunk)
+
+
+def decode_whole_shapefiles(files: DataFrame) -> DataFrame:
+    """Like `decode_shapefiles`, with each file's declared `epsg`, and per record all `properties` as JSON."""
+    chunk = f"epsg int, records array<struct<properties: string, geometry: {GEOMETRY_TYPE}>>"
+    return decode_files(_with_sidecars(files), _decode_whole, chunk)
 
 
 def shapefile_records(decoded: DataFrame) -> DataFrame:
@@ -38,16 +60,62 @@ def shapefile_records(decoded: DataFrame) -> DataFrame:
     return decoded.selectExpr("path", "inline(records)")
 
 
-def _decode(fields: dict[str, str], file: dict) -> Iterator[dict]:
+def _decode(fields: dict[str, str], epsg: int | None, file: dict) -> Iterator[dict]:
+    text = partial(bytes.decode, errors="replace")
+    if epsg:
+        text = _declarations(file, epsg, accepted={epsg})[1]
+    for chunk in in_chunks(_records(file)):
+        records = [
+            {"record_no": number, "geometry": shape}
+            | {name: _value(text(values[name]), kind) for name, kind in fields.items() if name in values}
+            for number, (shape, values) in chunk
+        ]
+        yield {"field_names": list(_fields(file["dbf"])), "records": records}
+    yield {"field_names": list(_fields(file["dbf"]))}
+
+
+def _decode_whole(file: dict) -> Iterator[dict]:
+    epsg, text = _declarations(file, SURVEY_EPSG)
+    for chunk in in_chunks(_records(file)):
+        kinds = {name: kind for name, (_, kind) in _fields(file["dbf"]).items()}
+        records = []
+        for number, (shape, values) in chunk:
+            properties = {name: _value(text(raw), kinds[name]) for name, raw in values.items()}
+            origin = {"source_path": file["path"], "record_no": number, "source_epsg": epsg}
+            records.append({"properties": json.dumps(properties | origin), "geometry": shape})
+        yield {"epsg": epsg, "records": records}
+
+
+def _declarations(file: dict, usual_epsg: int, accepted: set[int] | None = None) -> tuple[int, Callable[[bytes], str]]:
+    """A file's grid and a function that reads its text. Being damaged outranks being refused for either."""
+
+    def refuse(status: str) -> NoReturn:
+        deque(_records(file), maxlen=0)
+        raise UnreadableFile(status)
+
+    def text(raw: bytes) -> str:
+        try:
+            return raw.decode(encoding)
+        except UnicodeError:
+            refuse(BAD_ENCODING)
+
+    epsg = usual_epsg if file["prj"] is None else declared_epsg(file["prj"])
+    encoding = "utf-8" if file["cpg"] is None else declared_encoding(file["cpg"])
+    if epsg is None or (accepted and epsg not in accepted):
+        refuse(UNKNOWN_GRID)
+    if encoding is None:
+        refuse(BAD_ENCODING)
+    return epsg, text
+
+
+def _records(file: dict) -> Iterator[tuple[int, tuple[list | None, dict[str, bytes]]]]:
+    """Each record's number, with its geometry and its attributes as bytes."""
     if not file["content"]:
         raise UnreadableFile(EMPTY)
     if file["dbf"] is None:
         raise UnreadableFile(INCOMPLETE)
-    paired = enumerate(zip(_shapes(file["content"]), _attributes(file["dbf"], fields), strict=True), start=1)
-    records = ({"record_no": number, "geometry": shape, **values} for number, (shape, values) in paired)
     try:
-        for chunk in in_chunks(records):
-            yield {"records": chunk}
+        yield from enumerate(zip(_shapes(file["content"]), _attributes(file["dbf"]), strict=True), start=1)
     except (ValueError, IndexError, struct.error) as error:
         raise UnreadableFile(DAMAGED) from error
 
@@ -101,29 +169,37 @@ def _surrounds(shell: np.ndarray, hole: np.ndarray) -> bool:
     return np.count_nonzero((straddles & passes_right).sum(axis=1) % 2) >= 2
 
 
-def _attributes(dbf: bytes, fields: dict[str, str]) -> Iterator[dict]:
-    """The wanted fields of each dBASE record."""
+def _fields(dbf: bytes) -> dict[str, tuple[slice, str]]:
+    """Each dBASE field's lower-case name, with its place in a record and its type."""
+    (header_bytes,) = struct.unpack_from("<8xH", dbf)
+    fields, offset = {}, 1
+    for descriptor in range(32, header_bytes - 31, 32):
+        raw_name, kind, width = struct.unpack_from("11sc4xB", dbf, descriptor)
+        if raw_name.startswith(b"\r"):
+            break
+        name = raw_name.partition(b"\0")[0].decode(errors="replace").lower()
+        fields.setdefault(name, (slice(offset, offset + width), "number" if kind in b"NF" else "string"))
+        offset += width
+    return fields
+
+
+def _attributes(dbf: bytes) -> Iterator[dict[str, bytes]]:
     n_records, header_bytes, record_bytes = struct.unpack_from("<4xIHH", dbf)
     end = header_bytes + n_records * record_bytes
     if len(dbf) < end:
         raise ValueError("not a whole attribute table")
-    wanted, offset = {}, 1
-    for descriptor in range(32, header_bytes - 31, 32):
-        raw_name, width = struct.unpack_from("11s5xB", dbf, descriptor)
-        name = raw_name.partition(b"\0")[0].decode(errors="replace").lower()
-        if name in fields:
-            wanted.setdefault(name, slice(offset, offset + width))
-        offset += width
+    fields = _fields(dbf)
     for start in range(header_bytes, end, record_bytes):
         record = dbf[start : start + record_bytes]
-        yield {name: _value(record[place], fields[name]) for name, place in wanted.items()}
+        yield {name: record[place].rstrip(b" \0") for name, (place, _) in fields.items()}
 
 
-def _value(raw: bytes, sql_type: str) -> str | float | None:
-    text = raw.rstrip(b" \0").decode(errors="replace")
-    if sql_type == "string":
+def _value(text: str, kind: str) -> str | float | int | None:
+    """A field as a "string", a "double", or a "number", which stays whole if it is written so."""
+    if kind == "string":
         return text or None
     try:
-        return float(text)
+        number = int(text) if kind == "number" and text.strip(" -").isdigit() else float(text)
     except ValueError:
         return None
+    return number if math.isfinite(number) else None

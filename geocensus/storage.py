@@ -1,14 +1,18 @@
 """Where jobs keep checkpoints and outputs. Paths may be on any Hadoop file system."""
 
 import hashlib
+import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geocensus.session import side_by_side
 
+_RENAMES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Location:
@@ -50,6 +54,20 @@ class Location:
         """A text that changes when the file or folder is written anew."""
         return f"{self.path}:{self.n_bytes()}:{self._call('getFileStatus').getModificationTime()}"
 
+    def rename_parts(self, ending: str, new_ending: str, depth: int = 0) -> None:
+        """Give the part files that Spark has just written here, `depth` folders down, another ending."""
+        as_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        system = as_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path.rstrip("/"))
+
+        def rename(status) -> None:
+            part = status.getPath()
+            if not system.rename(part, as_path(part.getParent(), part.getName().removesuffix(ending) + new_ending)):
+                raise OSError(f"Could not rename {part.toString()}")
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, system.globStatus(as_path(f"{literal}/{'*/' * depth}part-*{ending}"))))
+
     def touch(self) -> None:
         """Create an empty marker file unless it exists."""
         self._call("createNewFile")

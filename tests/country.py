@@ -260,7 +260,8 @@ def as_files(tables: dict[str, list[dict]]) -> dict[str, bytes]:
         # Holes are written ahead of their shell, so the reader has to nest them.
         shapes = [row["geometry"] and row["geometry"][0][::-1] for row in tables[table]]
         files[f"city/{table}.shp"] = raw_files.shp(shapes)
-        fields = {"Com_Name": "C", "DIST_NAME": "C", "Dist_ID": "C", "Pop_2019": "N"}
+        fields = {"Com_Name": "C"} if table == "survey_wards" else {}
+        fields |= {"DIST_NAME": "C", "Dist_ID": "C", "Pop_2019": "N"}
         files[f"city/{table}.dbf"] = raw_files.dbf(fields, tables[table])
     for table in ("census_population", "census_households", "census_age"):
         columns = list(SCHEMAS[table])[2:]

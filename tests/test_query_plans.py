@@ -11,7 +11,7 @@ from geocensus.operators import linkage
 from geocensus.operators.cleaning import with_plain_keys
 from geocensus.operators.grouping import join_alike
 from geocensus.plans import atlas, files, matching, shapes
-from geocensus.plans.boundaries import mapped_units
+from geocensus.plans.boundaries import mapped_units, measured_units
 from geocensus.plans.publish import WARD_POPULATION
 from geocensus.sources.tables import Tables
 
@@ -50,6 +50,12 @@ def test_ward_population_stays_in_the_jvm_and_shuffles_no_polygon(spark, awkward
     assert "area_sqm" in shuffled_columns(rows) and "geometry" not in shuffled_columns(rows)
 
 
+def test_ward_population_links_to_a_map_that_was_cleaned_and_measured_beforehand(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    plan = plan_of(WARD_POPULATION.rows(tables, measured_units(tables, WARD)))
+    assert not re.search("gid_3|com_name|geometry|RoundRobin", plan)
+
+
 def test_matching_reads_neither_polygons_nor_counts(spark, awkward_dir):
     assert not re.search("geometry|urban", plan_of(matching.match_wards(spark, awkward_dir)))
 
