@@ -1,34 +1,50 @@
 """Upserts into plain Parquet, for clusters without a table format that has MERGE."""
 
+import math
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.operators.grouping import join_alike, latest
 from geocensus.sources.tables import ddl
 from geocensus.storage import Location
 
-_PART_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+RANGE_BYTES = 32 * 1024 * 1024
+
+_PART_NAME = re.compile(r"(\d+)-(changes|since-(\d+)|snapshot)")
 _MAX_LIVE_PARTS = 16
+_HASH_BITS = 16
 
 
 class KeyedTable:
-    """A stored table with one current row per key.
+    """A stored table with one current row per key, whose upkeep costs what the batches do.
+
+    An upsert writes only its own rows, into the folder `<batch>-changes`. Readers take each key's row
+    that is greatest in `newest_by`, and of equal ones the last written. When folders pile up or a large
+    one arrives, the newest ones of comparable size are merged into `<batch>-since-<first batch>`, or into
+    `<batch>-snapshot` if that is all of them, so a large old folder is seldom rewritten. Merged folders
+    are ordinary Parquet with one row per key, partitioned into hash ranges of the first key of about
+    `range_bytes`, and a lookup reads only the ranges of its keys.
 
-    An upsert writes only its own rows, into the folder `<batch>-changes`, so its cost follows
-    the batch and not the table. Readers take each key's row that is greatest in `newest_by`,
-    and of equal ones the last written. `compact` folds everything into `<batch>-snapshot`, which
-    is ordinary Parquet with one row per key and supersedes all earlier folders. A folder
-    counts only once its write has committed. Nothing is deleted. There is one writer at a time.
+    A folder counts only once its write has committed. Nothing is deleted. There is one writer at a time.
     """
 
-    def __init__(self, folder: Location, columns: dict[str, str], keys: Sequence[str], newest_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Location,
+        columns: dict[str, str],
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        range_bytes: int = RANGE_BYTES,
+    ):
         self.folder = folder
         self.columns = columns
         self.keys = keys
         self.newest_by = newest_by
+        self.range_bytes = range_bytes
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert new keys and replace older rows. Applying the same rows again changes nothing.
@@ -42,52 +58,76 @@ class KeyedTable:
             batch = last + 1
         if batch > last:
             changes = latest(rows.select(*self.columns), self.keys, self.newest_by)
-            self._write(changes.withColumn("_batch", F.expr(f"{batch}L")), batch, "changes")
-            if len(parts) >= _MAX_LIVE_PARTS:
-                self.compact()
+            written = self.folder / f"{batch:012d}-changes"
+            changes.withColumn("_batch", F.expr(f"{batch}L")).write.parquet(written.path, mode="overwrite")
+            if len(parts) >= _MAX_LIVE_PARTS or written.n_bytes() > self.range_bytes:
+                self._merge_newest(at_least=2 if len(parts) >= _MAX_LIVE_PARTS else 1)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those from just `before` a batch.
 
         `matching` holds some key columns and narrows the result to their values, ahead of any shuffle.
         """
-        parts = self._live_parts(before)
-        stored = self._scan(parts)
+        parts, ranges = self._live_parts(before), None
+        if matching is not None and self.keys[0] in matching.columns and any(map(_is_merged, parts)):
+            finest = matching.select(self._range(_HASH_BITS)).distinct().collect()
+            ranges = {number >> coarser for (number,) in finest for coarser in range(_HASH_BITS + 1)}
+        stored = self._scan(parts, ranges)
         if matching is not None:
             stored = join_alike(stored, matching, matching.columns, "left_semi")
         return (self._current(stored) if len(parts) > 1 else stored).select(*self.columns)
 
     def compact(self) -> DataFrame:
         """Store the current rows as one snapshot and return them."""
-        parts = self._live_parts()
-        if len(parts) > 1:
-            self._write(self._current(self._scan(parts)), _batch_of(parts[0]), "snapshot")
+        if (n_parts := len(self._live_parts())) > 1:
+            self._merge_newest(at_least=n_parts)
         return self.read()
 
+    def _range(self, bits: int) -> Column:
+        """The number of a key's range among 2 ** `bits`. Halving it gives that of the next coarser range."""
+        first_key = F.col(self.keys[0]).cast(self.columns[self.keys[0]])
+        return F.shiftright(F.pmod(F.xxhash64(first_key), F.lit(2**_HASH_BITS)) + 2**_HASH_BITS, _HASH_BITS - bits)
+
+    def _merge_newest(self, at_least: int) -> None:
+        parts = self._live_parts()
+        sizes = [(self.folder / name).n_bytes() for name in parts]
+        n_merged = next((n for n in range(at_least, len(parts)) if sizes[n] > 2 * sum(sizes[:n])), len(parts))
+        kind = "snapshot" if n_merged == len(parts) else f"since-{_batch_of(parts[n_merged]) + 1}"
+        bits = min((sum(sizes[:n_merged]) // self.range_bytes).bit_length(), _HASH_BITS)
+        rows = self._current(self._scan(parts[:n_merged])).withColumn("key_range", self._range(bits))
+        path = (self.folder / f"{_batch_of(parts[0]):012d}-{kind}").path
+        rows.hint("rebalance", "key_range").write.parquet(path, mode="overwrite", partitionBy="key_range")
+
     def _live_parts(self, before: int | None = None) -> list[str]:
-        """The committed folders from the newest back to the last snapshot."""
-        parts = []
+        """The committed folders that no merged one supersedes, newest first."""
+        parts, end = [], math.inf if before is None else before
         for name in reversed(self.folder.names()):
-            if not _PART_NAME.fullmatch(name) or (before is not None and _batch_of(name) >= before):
-                continue
-            if (self.folder / name).is_committed():
+            match = _PART_NAME.fullmatch(name)
+            if match and _batch_of(name) < end and (self.folder / name).is_committed():
                 parts.append(name)
-                if name.endswith("snapshot"):
-                    break
+                end = 0 if match[2] == "snapshot" else int(match[3] or match[1])
         return parts
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _scan(self, parts: list[str], ranges: set[int] | None = None) -> DataFrame:
         spark, columns = self.folder.spark, self.columns | {"_batch": "bigint"}
-        if not parts:
+        wanted = "true" if ranges is None else f"key_range IN ({', '.join(map(str, [0, *ranges]))})"
+        scans = [
+            spark.read.schema(f"{ddl(columns)}, key_range int").parquet((self.folder / name).path).where(wanted)
+            for name in filter(_is_merged, parts)
+        ]
+        if changes := [(self.folder / name).path for name in parts if not _is_merged(name)]:
+            scans.append(spark.read.schema(ddl(columns)).parquet(*changes))
+        if not scans:
             nulls = (f"cast(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
             return spark.range(1).selectExpr(*nulls).limit(0)
-        return spark.read.schema(ddl(columns)).parquet(*((self.folder / name).path for name in parts))
+        return reduce(DataFrame.union, (scan.select(*columns) for scan in scans))
 
     def _current(self, stored: DataFrame) -> DataFrame:
         return latest(stored, self.keys, [*self.newest_by, "_batch"])
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        rows.write.parquet((self.folder / f"{batch:012d}-{kind}").path, mode="overwrite")
+
+def _is_merged(part: str) -> bool:
+    return not part.endswith("changes")
 
 
 def _batch_of(part: str) -> int:

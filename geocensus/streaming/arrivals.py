@@ -1,37 +1,37 @@
 """Read an input table as a stream, and run a stream until it has caught up."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from geocensus.operators.ordering import split_by_time
 from geocensus.sources.tables import Tables
-from geocensus.storage import Location, OutputFolder, n_input_files, short_digest
+from geocensus.storage import Location, OutputFolder, short_digest
 
-N_BATCHES = 3
+BATCH_BYTES = 1024**3
+N_REPLAYED_BATCHES = 3
 
 
-def arrivals(tables: Tables, table: str, arrival_time: str, outputs: OutputFolder) -> DataFrame:
-    """The rows of `table` as a stream that works off what is there in about `N_BATCHES` batches.
+def arrivals(tables: Tables, table: str, arrival_time: str, outputs: OutputFolder, batch_bytes: int) -> DataFrame:
+    """The rows of `table` as a stream whose batches read at most `batch_bytes`, or one larger file.
 
     A folder is watched as it is, so a later run picks up the files added to it. A single file
-    cannot grow; it is replayed from a copy that is cut up by `arrival_time`.
+    cannot grow; it is replayed in a few batches, from a copy that is cut up by `arrival_time`.
     """
     rows, source = tables.read(table), tables.location(table)
     if source.is_file():
         source = _replay(rows, source, arrival_time, outputs.claim(f"{table}_replay"))
+        batches = [source / name for name in source.names() if name.startswith("batch_")]
+        batch_bytes = min(batch_bytes, max(batch.n_bytes() for batch in batches))
     options = {"format": "parquet", "schema": rows.schema, "recursiveFileLookup": True}
-    n_files = n_input_files(tables.spark.read.load(source.path, **options))
-    files_per_batch = max(1, math.ceil(n_files / N_BATCHES))
-    return tables.spark.readStream.load(source.path, maxFilesPerTrigger=files_per_batch, **options)
+    return tables.spark.readStream.load(source.path, maxBytesPerTrigger=batch_bytes, **options)
 
 
 def _replay(rows: DataFrame, file: Location, arrival_time: str, copy: Location) -> Location:
     """Write the file's `rows` into `copy` as batches, unless an earlier run has."""
     origin = copy / f"_from-{short_digest(file.version())}"
     if not copy.is_committed():
-        for number, batch in enumerate(split_by_time(rows, arrival_time, N_BATCHES)):
+        for number, batch in enumerate(split_by_time(rows, arrival_time, N_REPLAYED_BATCHES)):
             batch.write.parquet((copy / f"batch_{number}").path, mode="overwrite")
         origin.touch()
         (copy / "_SUCCESS").touch()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geocensus.functions.geometry import GEOMETRY_TYPE, area_sqm, n_vertices
 from geocensus.levels import WARD
 from geocensus.operators.cleaning import normalize_labels
+from geocensus.operators.linkage import within_reach
 from geocensus.operators.pivots import flatten
 from geocensus.plans.boundaries import mapped_units
 from geocensus.plans.publish import WARD_MAP_TABLES, population_table, receive_delivery
@@ -15,7 +16,7 @@ from geocensus.sources.files import unreadable
 from geocensus.sources.keyed_table import KeyedTable
 from geocensus.sources.tables import Tables
 from geocensus.storage import OutputFolder, materialize
-from geocensus.streaming.arrivals import arrivals, catch_up
+from geocensus.streaming.arrivals import BATCH_BYTES, arrivals, catch_up
 
 _POPULATION_COLUMNS = {
     **dict.fromkeys(["ward_id", "city", "district", "ward", "city_title", "dist_title", "ward_title"], "string"),
@@ -33,7 +34,9 @@ _EDITION_COLUMNS = {
 }
 
 
-def stream_census_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_census_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Add the rows of each arriving population workbook to a stored ward population table.
 
     The boundaries are decoded once beforehand. Unreadable workbooks are listed and skipped.
@@ -46,20 +49,25 @@ def stream_census_workbooks(spark: SparkSession, data_dir: str, out_dir: str | N
 
     def apply_batch(files: DataFrame, batch: int) -> None:
         decoded = materialize(decode_table(files, "census_population"))
-        named = normalize_labels(flatten(table_rows(decoded, "census_population"), WARD), WARD, tables.rules)
+        flat = flatten(table_rows(decoded, "census_population"), WARD)
+        named = materialize(normalize_labels(flat, WARD, tables.rules))
+        candidates = materialize(within_reach(wards, named, WARD))
         side_by_side(
             spark,
             [
-                lambda: population.upsert(population_table(named, wards), batch),
+                lambda: population.upsert(population_table(named, candidates), batch),
                 lambda: skipped.upsert(unreadable(decoded), batch),
             ],
         )
 
-    catch_up(arrivals(tables, "source_files", "modified_at", outputs), apply_batch, outputs, "census_workbooks")
+    stream = arrivals(tables, "source_files", "modified_at", outputs, batch_bytes)
+    catch_up(stream, apply_batch, outputs, "census_workbooks")
     return population.read()
 
 
-def stream_boundary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_boundary_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep the newest edition of each ward feature in a stored table, and count the files that held it."""
     outputs = OutputFolder.for_state(spark, out_dir, "stream_boundary_files")
     columns = {"gid_3": "string", **_EDITION_COLUMNS, "n_files": "bigint"}
@@ -77,7 +85,7 @@ def stream_boundary_files(spark: SparkSession, data_dir: str, out_dir: str | Non
         merged = incoming.unionByName(known).groupBy("gid_3").agg(newest, F.sum("n_files").alias("n_files"))
         features.upsert(merged.select("gid_3", "newest.*", "n_files"), batch)
 
-    stream = arrivals(Tables(spark, data_dir), "source_files", "modified_at", outputs)
+    stream = arrivals(Tables(spark, data_dir), "source_files", "modified_at", outputs, batch_bytes)
     catch_up(stream, apply_batch, outputs, "boundary_files")
     described = features.read().withColumn("n_vertices", n_vertices("geometry"))
     return described.select("gid_3", "path", "modified_at", "gid_2", "name_3", "type_3", "n_vertices", "n_files")

@@ -19,7 +19,7 @@ from geocensus.plans.stores import IS_ACTIVE, STORE_VERSION, ward_index, with_wa
 from geocensus.sources.keyed_table import KeyedTable
 from geocensus.sources.tables import Tables
 from geocensus.storage import OutputFolder, materialize
-from geocensus.streaming.arrivals import arrivals, catch_up
+from geocensus.streaming.arrivals import BATCH_BYTES, arrivals, catch_up
 
 _LATE_AFTER_MICROS = 24 * 3600 * 10**6
 _STORE_COLUMNS = {
@@ -40,7 +40,9 @@ def _add_to(counts: KeyedTable, changes: DataFrame, batch: int) -> None:
     counts.upsert(changes.unionByName(earlier).groupBy(*counts.keys).agg(*sums), batch)
 
 
-def stream_revised_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_revised_density(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep the atlas's populations and densities current in a stored table as census revisions arrive."""
     tables = Tables(spark, data_dir)
     outputs = OutputFolder.for_state(spark, out_dir, "stream_revised_density")
@@ -63,12 +65,14 @@ def stream_revised_density(spark: SparkSession, data_dir: str, out_dir: str | No
         places.upsert(assign_to_wards(latest(revisions, PLACE, REVISION_ORDER), touched), batch + 1)
         densities.upsert(densities_of(touched, places.read(touched.select("ward_id"))), batch + 1)
 
-    stream = usable_revisions(arrivals(tables, "census_revisions", "received_at", outputs), tables.rules)
+    stream = usable_revisions(arrivals(tables, "census_revisions", "received_at", outputs, batch_bytes), tables.rules)
     catch_up(stream, apply_batch, outputs, "revised_density")
     return densities.read()
 
 
-def stream_store_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_store_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep the number of active stores per ward and chain in a stored table as stores open, move and close."""
     tables = Tables(spark, data_dir)
     outputs = OutputFolder.for_state(spark, out_dir, "stream_store_counts")
@@ -85,14 +89,16 @@ def stream_store_counts(spark: SparkSession, data_dir: str, out_dir: str | None
         joining = stores.read(touched, before=batch + 1).withColumn("n_stores", F.lit(1))
         _add_to(counts, leaving.union(joining).where("active"), batch)
 
-    stream = arrivals(tables, "store_updates", "received_at", outputs).selectExpr(
+    stream = arrivals(tables, "store_updates", "received_at", outputs, batch_bytes).selectExpr(
         "store_id", *STORE_VERSION, "chain", "lon", "lat", f"{IS_ACTIVE} AS active"
     )
     catch_up(stream, apply_batch, outputs, "store_counts")
     return counts.read().where("n_stores > 0")
 
 
-def stream_match_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_match_rate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Count store updates per UTC day and tier of their address's match, with the ambiguous and the late ones.
 
     Tier 0 stands for no match, and an update is late if it took more than 24 hours to arrive.
@@ -116,7 +122,7 @@ def stream_match_rate(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         _add_to(rates, changes, batch)
 
-    stream = arrivals(tables, "store_updates", "received_at", outputs).selectExpr(
+    stream = arrivals(tables, "store_updates", "received_at", outputs, batch_bytes).selectExpr(
         "update_id",
         *WARD.names,
         "date_from_unix_date(int(floor(unix_seconds(updated_at) / 86400))) AS day",

@@ -67,3 +67,18 @@ def test_a_half_written_batch_is_invisible_and_a_stored_one_is_not_repeated(spar
     upsert(3, batch=1)
     assert dict(table.compact().collect()) == {"a": 2, "b": 2}
     assert table.read(spark.createDataFrame([("b",)], ["k"]), before=1).collect() == [("b", 1)]
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(Location(spark, str(tmp_path)), {"k": "bigint", "v": "bigint"}, ["k"], range_bytes=40_000)
+    table.upsert(spark.range(40_000).selectExpr("id AS k", "xxhash64(id) AS v"))
+    for batch in range(1, 19):
+        table.upsert(spark.sql(f"SELECT {batch % 5}L AS k, {batch}L AS v"))
+    assert [part.name[-11:] for part in sorted(tmp_path.glob("*-s*"))] == ["00-snapshot", "016-since-1"]
+
+    found = table.read(spark.sql("SELECT 3 AS k"))
+    assert found.collect() == [(3, 18)] and table.read(spark.sql("SELECT 3 AS k"), before=16).collect() == [(3, 13)]
+    assert "PartitionFilters: [key_range" in found._jdf.queryExecution().toString()
+    assert len(list(tmp_path.glob("*-snapshot/key_range=*"))) >= 8
+    assert table.read().count() == 40_000
+    assert table.read(spark.range(0, 40_000, 1_000).toDF("k")).count() == 40
