@@ -6,6 +6,7 @@ from the highest limit down until none can enter the result (Micó, Oncina and V
 of the nearest-neighbour approximating and eliminating search algorithm", 1994).
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,9 +20,11 @@ from geocensus.storage import materialize
 
 N_PIVOTS = 32
 PIVOT_SAMPLE = 2_048
-VALUES_PER_BLOCK = 1 << 20
+VALUES_PER_BLOCK = 1 << 19
 
-_CANDIDATES_PER_QUERY = 16
+_CANDIDATES_PER_QUERY = 8
+_DISTANCE_STEPS = 32_000
+_LONGEST_RUN = 2_048
 _SCORE_LIMIT = 2.0**62
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -41,8 +44,11 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def pivot_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The distance of each point (row) to each pivot (column)."""
-    points = points.astype(np.float64)
-    return np.stack([np.linalg.norm(points - pivot, axis=1) for pivot in pivots], axis=1).astype(np.float32)
+    offsets, squares = np.empty(points.shape), np.empty((len(pivots), len(points)))
+    for pivot, squared in zip(pivots, squares):
+        np.subtract(points, pivot, out=offsets)
+        np.einsum("ij,ij->i", offsets, offsets, out=squared)
+    return np.sqrt(squares.T).astype(np.float32)
 
 
 def farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -54,58 +60,67 @@ def farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     return np.stack(pivots)
 
 
-class PivotTable(NamedTuple):
-    """Vectors with their squared norms and, one row per pivot, their distances to the pivots."""
+class Block(NamedTuple):
+    """Ids, their integer vectors, and those vectors' `pivot_distances`."""
 
     ids: np.ndarray
     vectors: np.ndarray
-    norms: np.ndarray
     distances: np.ndarray
 
-    @classmethod
-    def of(cls, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> "PivotTable":
-        """A table of integer vectors and their `pivot_distances`."""
-        norms = np.square(vectors, dtype=np.float64).sum(axis=1)
-        return cls(ids, vectors, norms, np.ascontiguousarray(distances.T))
-
-    def search(self, queries: "PivotTable", query: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the `k` best vectors for one of the `queries`, and how many were scored."""
-        to_pivots, norms = queries.distances[:, query, None], self.norms + queries.norms[query]
-        gaps = self.distances - to_pivots
-        apart = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
-        # The margins are wider than any rounding error, so the limits stay true.
-        apart = np.maximum(apart - 1e-6 * (apart + to_pivots.max()), 0)
-        limits = (norms * (1 + 1e-9) - apart**2) / 2
-        waiting = np.argsort(-limits)
-        waiting = waiting[self.ids[waiting] != queries.ids[query]]
-
-        ids, scores, n_scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
-        floor = -np.inf
-        while n_scored < len(waiting) and limits[waiting[n_scored]] >= floor:
-            step = waiting[n_scored : 2 * (n_scored + k)]
-            n_scored += len(step)
-            found = (self.vectors[step] @ queries.vectors[query]).astype(np.int64)
-            ids, scores = np.append(ids, self.ids[step[found >= floor]]), np.append(scores, found[found >= floor])
+
+def search_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each query, the ids and scores of the `k` best candidates, and how many had to be scored."""
+    query_norms, norms = (np.square(block.vectors, dtype=np.float64).sum(axis=1) for block in (queries, candidates))
+    largest = np.sqrt(query_norms.max() * norms.max())
+    if largest >= _SCORE_LIMIT:
+        raise OverflowError("Inner products of these vectors may not fit in 64 bits; use a smaller scale")
+    # Floats are faster, and exact while all sums are whole numbers within their precision.
+    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
+    vectors = candidates.vectors.astype(exact)
+    # In 16-bit steps the table stays in the processor's cache. Bounds give up two steps to remain true.
+    step = float(max(queries.distances.max(), candidates.distances.max(), 1)) / _DISTANCE_STEPS
+    query_steps, table = ((block.distances / step).astype(np.int16) for block in (queries, candidates))
+    table = np.ascontiguousarray(table.T)
+    gaps = np.empty_like(table)
+
+    for query_id, query, norm, to_pivots in zip(queries.ids, queries.vectors.astype(exact), query_norms, query_steps):
+        np.abs(np.subtract(table, to_pivots[:, None], out=gaps), out=gaps)
+        apart = step * np.maximum(gaps.max(axis=0) - 2, 0)
+        limits = ((norms + norm) * (1 + 1e-9) - apart * apart) / 2
+        ids, scores, n_scored, floor = np.empty(0, np.int64), np.empty(0, exact), 0, -np.inf
+        for places, limit in _highest_first(limits, 2 * k):
+            if limit < floor:
+                break
+            found = vectors.take(places, axis=0) @ query
+            n_scored += len(places)
+            entering = (found >= floor) & (candidates.ids[places] != query_id)
+            ids, scores = np.append(ids, candidates.ids[places[entering]]), np.append(scores, found[entering])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             floor = scores[-1] if len(scores) == k else floor
-        return ids, scores, n_scored
+        yield ids, scores.astype(np.int64), n_scored
+
+
+def _highest_first(limits: np.ndarray, n_first: int) -> Iterator[tuple[np.ndarray, np.float64]]:
+    """Growing runs of places by falling limit, each with the highest limit in it or any later run."""
+    highest = limits.max()
+    levels = (highest - limits) * (255 / (highest - limits.min() + 1))
+    order = np.argsort(levels.astype(np.uint8), kind="stable")
+    in_order, start = limits[order], 0
+    while start < len(order):
+        end = start + min(3 * start + n_first, _LONGEST_RUN)
+        yield order[start:end], in_order[start:].max()
+        start = end
 
 
 def _search_tile(k: int, width: int, n_pivots: int, query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
     if not query_rows.num_rows or not candidate_rows.num_rows:
         return _HITS.empty_table()
     queries, candidates = (
-        PivotTable.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), _matrix(rows["distances"], n_pivots))
+        Block(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), _matrix(rows["distances"], n_pivots))
         for rows in (query_rows, candidate_rows)
     )
-    largest = np.sqrt(queries.norms.max() * candidates.norms.max())
-    if largest >= _SCORE_LIMIT:
-        raise OverflowError("Inner products of these vectors may not fit in 64 bits; use a smaller scale")
-    # Floats are faster, and exact while all sums are whole numbers within their precision.
-    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
-    queries, candidates = (table._replace(vectors=table.vectors.astype(exact)) for table in (queries, candidates))
-    ids, scores, _ = zip(*(candidates.search(queries, query, k) for query in range(len(queries.ids))))
+    ids, scores, _ = zip(*search_block(queries, candidates, k))
     query_ids = np.repeat(queries.ids, list(map(len, ids)))
     return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
 
