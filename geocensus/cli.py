@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     runner.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     runner.add_argument("--data", required=True, help="folder with the input tables")
     runner.add_argument("--out", help="folder for outputs and saved progress")
-    runner.add_argument("--file-name", nargs=2, action="append", metavar=("KIND", "NAME"), help="name of delivered files")
+    runner.add_argument("--file-name", nargs=2, action="append", metavar=("KIND", "NAME"), help="a kind's file name")
     runner.add_argument("--manifest", help="take delivered files from this output of delivery_manifest")
     runner.add_argument("--zooms", nargs="+", type=int, help="zoom levels of vector tiles")
     runner.add_argument("--batch-bytes", type=int, help="most bytes of input files in one batch of a stream")
@@ -56,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         import_files(build_session(), options.files, options.data)
     else:
         given = {name: getattr(options, name) for name in ("manifest", "zooms", "batch_bytes")}
-        given = {name: value for name, value in (given | {"file_names": dict(options.file_name or ())}).items() if value}
+        given["file_names"] = dict(options.file_name or ())
+        given = {name: value for name, value in given.items() if value}
         if unused := given.keys() - inspect.signature(all_jobs()[options.job]).parameters.keys():
             parser.error(f"{options.job} takes no {', '.join(sorted(unused))}")
         run_job(build_session(), options.job, options.data, options.out, **given)

@@ -75,11 +75,6 @@ def shell_bounds(geometry: ColumnOrName) -> Column:
     return apply_to(geometry, f"shape -> transform({shells}, shell -> {box_of('shell')})")
 
 
-def signed_ring_areas(geometry: ColumnOrName) -> Column:
-    """The shoelace area of every ring, positive if it runs counter-clockwise."""
-    return apply_to(geometry, f"shape -> flatten({per_ring(SIGNED_AREA)})")
-
-
 def planar_area(geometry: ColumnOrName) -> Column:
     """Shells minus holes in the geometry's own units, whichever way the rings run."""
     ring_areas = per_ring(f"{_RING_SIGN} * abs({SIGNED_AREA})")

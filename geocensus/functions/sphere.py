@@ -1,12 +1,9 @@
 """Distances on the sphere with the Earth's mean radius."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_008.8
-METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 
 def great_circle_m(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:

@@ -37,13 +37,16 @@ def with_rule(rows: DataFrame, value: Column, rules: NameRules, kind: str) -> Da
 def correct_by(rows: DataFrame, name: str, key: str, rules: NameRules, kind: str) -> DataFrame:
     """Replace the column `name`, once, where a rule of this kind names the value of the column `key`."""
     ruled = with_rule(rows, F.col(key), rules, kind)
-    return ruled.select(*(F.coalesce("replacement", name).alias(name) if each == name else each for each in rows.columns))
+    return ruled.withColumn(name, F.coalesce("replacement", name)).drop("rule_no", "replacement")
 
 
 def clean_district_names(features: DataFrame, rules: NameRules) -> DataFrame:
     """Turn gid_2, name_1, name_2 and type_2 into a district's id, names, title and plain keys."""
     bare = features.withColumns(
-        {"district": bare_map_name("name_2", rules), "dist_title": names.canonical_title("type_2", rules.pairs("title"))}
+        {
+            "district": bare_map_name("name_2", rules),
+            "dist_title": names.canonical_title("type_2", rules.pairs("title")),
+        }
     )
     cleaned = correct_by(bare, "district", "district", rules, "district_name")
     renamed = cleaned.withColumnsRenamed({"gid_2": "dist_id", "name_1": "city"}).drop("name_2", "type_2")

@@ -153,7 +153,11 @@ def grid_shares(shapes: DataFrame, keep: Sequence[str], cell_m: float) -> DataFr
         crossed.selectExpr("*", f"explode(sequence({down_to}, cell_y)) AS y")
         .selectExpr("*", "if(y = cell_y, own + beneath - passed_down, beneath) AS covered")
         .selectExpr(
-            *cell[:-1], "y AS cell_y", "if(covered > noise, covered, 0D) AS area", "if(y = cell_y, n_edges, 0) AS n_edges"
+            *keep,
+            "cell_x",
+            "y AS cell_y",
+            "if(covered > noise, covered, 0D) AS area",
+            "if(y = cell_y, n_edges, 0) AS n_edges",
         )
         .withColumns({f"all_{name}": F.sum(name).over(Window.partitionBy(*keep)) for name in ("area", "n_edges")})
         .selectExpr(*cell, "coalesce(try_divide(area, all_area), try_divide(n_edges, all_n_edges)) AS share")

@@ -35,10 +35,11 @@ def convert_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None =
     skipped = outputs.write_table(unreadable(decoded), "unconverted_files")
 
     projected = from_utm_in("epsg").of_geometry("geometry")
+    in_degrees = F.when(F.col("epsg") == DEGREES_EPSG, F.col("geometry")).otherwise(projected)
     features = decoded.selectExpr("path", "epsg", "inline(records)").select(
         F.expr("right(regexp_replace(path, '[^A-Za-z0-9]+', '_'), 100) || '-' || left(md5(path), 16) AS shapefile"),
         "properties",
-        geometry.orient(F.when(F.col("epsg") == DEGREES_EPSG, F.col("geometry")).otherwise(projected)).alias("geometry"),
+        geometry.orient(in_degrees).alias("geometry"),
     )
     path = outputs.claim("converted_shapefiles").path
     write_geojson(features, path, mode="overwrite", split_by="shapefile", json_properties="properties")

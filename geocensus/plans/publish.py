@@ -146,7 +146,7 @@ def receive_delivery(
     choose: Choice | None = None,
     store: Store | None = None,
 ) -> Delivery:
-    """Decode the `needed` tables from source_files, listing what is missing in `unreadable_files` and `absent_kinds`."""
+    """Decode the `needed` tables from source_files, and list the gaps in `unreadable_files` and `absent_kinds`."""
     delivery = Delivery(tables.read("source_files", "path", "content"), tables.rules, needed, choose, store)
     outputs.write_table(delivery.unreadable(), "unreadable_files")
     for absent in outputs.write_table(delivery.absent_kinds(), "absent_kinds").collect():

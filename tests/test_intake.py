@@ -2,8 +2,6 @@
 
 import json
 
-import pytest
-
 from geocensus.plans import files, intake, release
 from geocensus.sources.sidecars import declared_encoding, declared_epsg
 from tests import country, raw_files

@@ -95,7 +95,7 @@ def test_the_outline_of_tangled_polygons_covers_the_same_points():
         land = outline(face for face in cut_into_faces(dict(enumerate(shape))) if face.owners)
         points = chance.uniform(0, 4, (2_000, 2))
         windings = sum(
-            np.sign(planar.signed_area(ring)) * planar.contains([[ring]], points) for polygon in land for ring in polygon
+            np.sign(planar.signed_area(ring)) * planar.contains([[ring]], points) for ring in sum(land, [])
         )
         assert (planar.contains(land, points) == planar.contains(shape, points)).all()
         assert (windings == planar.contains(shape, points)).all()
