@@ -128,6 +128,7 @@ def _search_tile(k: int, width: int, n_pivots: int, query_rows: pa.Table, candid
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     """One vector per id, their number and their greatest length."""
     present = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    present = present.where(F.forall("vector", lambda x: x.isNotNull()))
     rows = materialize(present.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     return rows, n_rows, width or 1
@@ -148,8 +149,9 @@ def top_inner_products(
     `values_per_block` components. Bounds eliminate little among evenly spread vectors of many dimensions.
 
     A query never finds its own id, ties go to the smaller `vec_id`, and fewer than `k` candidates are all
-    returned. Rows with a null id or vector take no part, and a repeated id counts once, with its greatest
-    vector. Shorter vectors, empty ones too, are padded with zeros. An empty side gives no rows.
+    returned. Rows with a null id, vector or component take no part, and a repeated id counts once, with its
+    greatest vector. Shorter vectors, empty ones too, are padded with zeros. An empty side gives no rows.
+    Components so large that a score could exceed 64 bits raise an error.
     """
     queries, n_queries, query_width = _usable(queries)
     candidates, n_candidates, candidate_width = _usable(candidates)

@@ -79,6 +79,7 @@ def stated(name: str, data_dir: str) -> pa.Table:
 
 def hard_texts(n_texts: int) -> list[str]:
     """Random strings of the characters on which tokenizers tend to differ."""
-    parts = [*"  \t\n\r\x00\x85\xa0\u2003\u3000▁�'<.é漢😀𝔘\u0301", " " * 9, "'s", "the", "aaa", "12", "<|endoftext|>", "<s>"]
+    characters = "  \t\n\r\x00\x85\xa0 　▁�'<.é漢😀𝔘́"
+    parts = [*characters, " " * 9, "'s", "the", "aaa", "12", "<|endoftext|>", "<s>"]
     chance = random.Random(1)
     return ["".join(chance.choices(parts, k=chance.randint(1, 24))) for _ in range(n_texts)]

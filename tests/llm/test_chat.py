@@ -34,11 +34,12 @@ def expected_digests(rows):
     for conv_id, listed in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(listed))
         replies = "".join(text for *_, role, text in sorted(listed) if role == "assistant")
-        yield conv_id, len(listed), sha256(whole.encode()).hexdigest(), len(replies), sha256(replies.encode()).hexdigest()
+        whole_digest, replies_digest = (sha256(text.encode()).hexdigest() for text in (whole, replies))
+        yield conv_id, len(listed), whole_digest, len(replies), replies_digest
 
 
 def digests(examples):
-    return tuples(queries.conversation_digests(examples), "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
+    return tuples(queries.conversation_digests(examples).drop("formatted_chars", "n_examples"), "*")
 
 
 def test_each_reply_is_trained_once_with_all_that_came_before(spark):

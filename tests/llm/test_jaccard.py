@@ -18,7 +18,7 @@ def shingle_set(text, n_words):
 
 def linked_pairs(sets, threshold):
     pairs = combinations(enumerate(sets), 2)
-    return {(i, j) for (i, a), (j, b) in pairs if a and (common := len(a & b)) >= threshold * (len(a) + len(b) - common)}
+    return {(i, j) for (i, a), (j, b) in pairs if a and (both := len(a & b)) >= threshold * (len(a) + len(b) - both)}
 
 
 def components(n_nodes, pairs):
@@ -47,7 +47,8 @@ def families(seed):
 
 def drifting_sets(n_groups, n_each):
     """Groups far from each other, each a line of sets along which similarity falls off."""
-    return [frozenset(range(1_000 * group + at, 1_000 * group + at + 60)) for group in range(n_groups) for at in range(n_each)]
+    starts = [1_000 * group + at for group in range(n_groups) for at in range(n_each)]
+    return [frozenset(range(start, start + 60)) for start in starts]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (3, 6, 8, 9, 10)])
@@ -66,7 +67,8 @@ def test_similar_sets_share_enough_signatures(threshold):
 def test_the_recursion_in_a_task_equals_brute_force(spanning):
     sets = [frozenset(map(hash, shingle_set(text, 3))) for text in families(0)] + drifting_sets(3, 90)
     ragged = Ragged.of_lists(pa.array(map(list, sets)))
-    found = {tuple(sorted((a, b))) for a, others in voronoi.join_sets(ragged, Fraction("0.9"), spanning) for b in others}
+    links = voronoi.join_sets(ragged, Fraction("0.9"), spanning)
+    found = {tuple(sorted((a, b))) for a, others in links for b in others}
     expected = linked_pairs(sets, Fraction("0.9"))
     assert found <= expected if spanning else found == expected
     assert components(len(sets), found) == components(len(sets), expected)
@@ -98,7 +100,8 @@ def test_components_of_odd_rows_equal_brute_force(spark, as_if_large):
     rows = ODD_ROWS + list(enumerate([*families(2), *on_the_limit, prose(12, 39_000)], 100))
     sets = [shingle_set(text, 3) for _, text in rows]
     labels = components(len(rows), linked_pairs(sets, Fraction("0.9")))
-    ids = [[doc_id for (doc_id, _), other in zip(rows, labels) if other == label and doc_id is not None] for label in labels]
+    known = [(doc_id, label) for (doc_id, _), label in zip(rows, labels) if doc_id is not None]
+    ids = [[doc_id for doc_id, other in known if other == label] for label in labels]
     expected = [(row[0], len(each), min(reached, default=None)) for row, each, reached in zip(rows, sets, ids)]
     found = jaccard.near_duplicate_groups(frame(spark, rows), shingle_words=3, threshold=0.9, sets_per_task=12)
     assert tuples(found, "doc_id", "n_shingles", "component_id") == in_order(expected)

@@ -45,7 +45,8 @@ def test_a_reworded_notice_is_one_span_across_diagonals(spark):
         (4, " ".join(word for start in (8, 0, 24, 16, 32) for word in words[start : start + 8])),
     ]
     spans = scan_licenses(frame(spark, rows), [Template("own", " ".join(words), 0.8)]).spans
-    assert tuples(spans, "doc_id", "start_word", "end_word", "score") == [(1, 1, 42, 0.9), (2, 0, 40, 1), (2, 40, 80, 1)]
+    expected = [(1, 1, 42, 0.9), (2, 0, 40, 1), (2, 40, 80, 1)]
+    assert tuples(spans, "doc_id", "start_word", "end_word", "score") == expected
 
 
 def test_each_standard_notice_is_told_from_its_relatives(spark):

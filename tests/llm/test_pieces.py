@@ -41,7 +41,8 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, library, mode
 
 def test_any_ids_are_decoded_as_by_the_library(spark, library, model):
     chance = random.Random(0)
-    choices = [0, 1, 2, *(model.byte_ids[byte] for byte in " a😀▁é".encode()), *map(model.ids.get, (" ", "  ", " t", "in"))]
+    byte_ids = [model.byte_ids[byte] for byte in " a😀▁é".encode()]
+    choices = [0, 1, 2, *byte_ids, *map(model.ids.get, (" ", "  ", " t", "in"))]
     rows = [(chance.choices(choices, k=chance.randint(0, 7)),) for _ in range(3_000)] + [(None,), ([None, 272],)]
     found = frame(spark, rows, given=pa.list_(pa.int32())).select("given", pieces.decode_ids(F.col("given"), model))
     for ids, text in found.collect():

@@ -13,7 +13,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, tmp_pat
     stored = [spark.read.parquet(str(tmp_path / name)) for name in list(STAGES)[:3]]
     assert all(docs.columns == ["doc_id", "text", "lang", "source", "n_chars"] for docs in stored)
     good, distinct, dissimilar = (dict(tuples(docs, "doc_id", "text")) for docs in stored)
-    assert mean((doc_id in good) == label for doc_id, label in stored_rows(sample_dir, "labels", "doc_id", "quality")) > 0.98
+    labels = stored_rows(sample_dir, "labels", "doc_id", "quality")
+    assert mean((doc_id in good) == label for doc_id, label in labels) > 0.98
     assert set(distinct) == set({lowered(text): doc_id for doc_id, text in sorted(good.items())}.values())
     assert set(dissimilar) < set(distinct)
     assert {doc_id for (doc_id,) in tuples(packed, "doc_id")} == set(dissimilar)

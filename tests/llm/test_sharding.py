@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_ROWS, frame, in_order, stored_rows, tuples
 def shard_bytes(assigned, rows):
     """The bytes of each shard, once sizes and slots have been checked."""
     texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
-    assert tuples(assigned, "doc_id", "size", "text_crc32") == in_order((i, len(t) + 1, zlib.crc32(t)) for i, t in texts)
+    expected = in_order((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts)
+    assert tuples(assigned, "doc_id", "size", "text_crc32") == expected
     sizes, slots = Counter(), defaultdict(list)
     for shard, slot, size in tuples(assigned, "shard", "slot", "size"):
         sizes[shard] += size
@@ -38,7 +39,8 @@ def test_odd_rows_are_all_written(spark, tmp_path):
     assigned = sharding.assign_shards(docs, [F.col("doc_id"), F.lit(float("nan"))], n_shards=2)
     assert set(shard_bytes(assigned, ODD_ROWS)) == {0, 1}
     sharding.write_shards(docs, assigned, str(tmp_path / "shards"))
-    assert tuples(spark.read.parquet(str(tmp_path / "shards")), "document.doc_id", "document.text") == in_order(ODD_ROWS)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert tuples(written, "document.doc_id", "document.text") == in_order(ODD_ROWS)
 
 
 def test_the_sample_gives_eight_nearly_equal_shards(spark, sample_dir):

@@ -33,7 +33,8 @@ def pages(spark, rows):
 
 def made_urls(good_host, bad_host, seed):
     chance = random.Random(seed)
-    kinds = [(good_host, ["news", "science", "library", "history"]), (bad_host, ["casino777", "free_x", "win$$", "p1lls"])]
+    good, bad = ["news", "science", "library", "history"], ["casino777", "free_x", "win$$", "p1lls"]
+    kinds = [(good_host, good), (bad_host, bad)]
     return [[f"http://{host}/{'/'.join(chance.choices(words, k=4))}" for _ in range(100)] for host, words in kinds]
 
 
@@ -67,7 +68,8 @@ def test_rules_on_odd_urls_with_null_and_repeated_ids(spark):
 def test_unruled_hosts_are_judged_by_the_smoothed_models(spark, frequent_grams):
     taught, unruled = made_urls("a.test", "b.test", 0), made_urls("c.test", "c.test", 1)
     urls = [*unruled[0], *unruled[1], *taught[0], *taught[1], "http://c.test/😀漢"]
-    judged = sorted(judge_urls(pages(spark, list(enumerate(urls))), RULES, order=3, frequent_grams=frequent_grams).collect())
+    given = pages(spark, list(enumerate(urls)))
+    judged = sorted(judge_urls(given, RULES, order=3, frequent_grams=frequent_grams).collect())
     assert [row.verdict for row in judged[:200]] == [ALLOW] * 100 + [BLOCK] * 100
     good, bad = ({url for url in listed if zlib.crc32(url.encode()) % 5} for listed in taught)
     for row in judged[::20]:
