@@ -23,6 +23,8 @@ from geocensus.llm.text import or_empty
 from geocensus.llm.words import Ragged, WordCache, append_id, small_batches
 
 _SPACE_MARK = "▁"
+# The larger a batch, the more of its words are repeats.
+_BATCH_BYTES = 4 << 20
 _PAIRS_REMEMBERED = 400_000
 _NO_MERGE = float("-inf")
 
@@ -183,7 +185,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, add_end: bool = True, r
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = Encoder(model), Decoder(model)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             ids = encoder.encode(batch["text"])
             ids = append_id(ids, model.end_id) if add_end else ids
             decoded = {"decoded": decoder.decode(ids)} if read_back else {}

@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,7 +40,7 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
         return b"".join(blocks)
 
 
-def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
+def _compressed_sizes(dictionary: bytes, texts: Iterable[bytes]) -> np.ndarray:
     compress = zstandard.ZstdCompressor(
         _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
     ).compress
@@ -73,8 +73,7 @@ class CompressionClassifier:
 
         @F.arrow_udf("struct<good: long, bad: long>")
         def compressed(texts: pa.Array) -> pa.Array:
-            listed = texts.to_pylist()
-            both = [_compressed_sizes(dictionary, listed) for dictionary in (self.good, self.bad)]
+            both = [_compressed_sizes(known, (each.as_py() for each in texts)) for known in (self.good, self.bad)]
             return pa.StructArray.from_arrays(both, ["good", "bad"])
 
         size, sizes = F.octet_length(text), compressed(or_empty(text).cast("binary"))

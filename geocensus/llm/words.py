@@ -9,7 +9,6 @@ import pyarrow as pa
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 << 20
 _CACHE_BYTES = 96 << 20
 _BYTES_PER_CACHE_ENTRY = 130
 
@@ -63,11 +62,11 @@ def places_in_rows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.arange(len(row)) - (np.cumsum(lengths) - lengths)[row]
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes of `text`, or one longer text."""
+def small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `n_bytes` of `text`, or one longer text."""
     for batch in batches:
         if batch.num_rows:
-            block = Ragged.of_bytes(batch["text"]).offsets[:-1] // _BATCH_BYTES
+            block = Ragged.of_bytes(batch["text"]).offsets[:-1] // n_bytes
             starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
             yield from (batch[start:end] for start, end in pairwise([*starts, batch.num_rows]))
 
