@@ -12,6 +12,7 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 BYTES_PER_TASK = 16 << 20
 
+_REPLY_HEAD = f"{START}{TRAINED_ROLE}\n"
 _ROLE_ESCAPES = [("%", "%25"), ("\n", "%0A"), ("<", "%3C")]
 
 
@@ -63,30 +64,38 @@ def prefix_examples(turns: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> D
     numbers come first, equal ones go by role and text, and repeated rows are repeated turns. Rows
     without a `conv_id` are one conversation, and no rows give no examples.
     """
+    short, long = examples_by_length(turns, bytes_per_task)
+    return short.union(long)
+
+
+def examples_by_length(turns: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """The `prefix_examples` of short conversations, which stay partitioned by `conv_id`, and those of long ones."""
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     written = F.transform(F.sort_array(F.collect_list(turn)), _write_turn)
     conversations = turns.groupBy("conv_id").agg(written.alias("written"))
 
-    reply_head = f"{START}{TRAINED_ROLE}\n"
     n_turns = F.size("written")
-    numbered = F.transform("written", lambda each, i: F.when(each.startswith(reply_head) | (i + 1 == n_turns), i + 1))
+    numbered = F.transform("written", lambda each, i: F.when(each.startswith(_REPLY_HEAD) | (i + 1 == n_turns), i + 1))
     n_bytes = F.aggregate("written", F.lit(0).cast("long"), lambda so_far, each: so_far + F.octet_length(each))
     n_tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shares = F.least(F.ceil(n_bytes * F.size("ends") / bytes_per_task), F.size("ends"), F.lit(n_tasks))
     sized = conversations.withColumn("ends", F.array_compact(numbered)).withColumn("n_shares", n_shares)
 
     long = sized.where("n_shares > 1").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-    shares = sized.where("n_shares = 1").withColumn("share", F.lit(0))
-    shares = shares.unionByName(long.repartition(n_tasks, "conv_id", "share"))
-    targets = shares.select("*", F.posexplode("ends").alias("example_no", "end")).where("example_no % n_shares = share")
+    short = sized.where("n_shares = 1").withColumn("share", F.lit(0))
+    return _expand(short), _expand(long.repartition(n_tasks, "conv_id", "share"))
 
+
+def _expand(shares: DataFrame) -> DataFrame:
+    """Each row's `share` of the examples that stop at its `ends`."""
+    targets = shares.select("*", F.posexplode("ends").alias("example_no", "end")).where("example_no % n_shares = share")
     last_turn, text = F.element_at("written", F.col("end")), F.concat_ws("", F.slice("written", 1, F.col("end")))
-    trainable = last_turn.startswith(reply_head)
-    loss_length = F.when(trainable, F.length(last_turn) - len(reply_head) - len(END)).otherwise(0)
+    trainable = last_turn.startswith(_REPLY_HEAD)
+    loss_length = F.when(trainable, F.length(last_turn) - len(_REPLY_HEAD) - len(END)).otherwise(0)
     return targets.select(
         "conv_id",
         "example_no",
-        (F.col("end") == n_turns).alias("is_last"),
+        (F.col("end") == F.size("written")).alias("is_last"),
         trainable.alias("trainable"),
         text.alias("text"),
         (F.length(text) - len(END) - loss_length).alias("loss_start"),
