@@ -43,8 +43,9 @@ def path_ends_in(*endings: str) -> Column:
 
 
 def in_chunks(records: Iterable) -> Iterator[list]:
-    """Cut a file's records into short lists, so that a large file never becomes one huge row."""
+    """Cut a file's records into at least one short list, so that a large file never becomes one huge row."""
     remaining = iter(records)
+    yield list(islice(remaining, _RECORDS_PER_CHUNK))
     while chunk := list(islice(remaining, _RECORDS_PER_CHUNK)):
         yield chunk
 

@@ -71,7 +71,6 @@ def _decode(fields: dict[str, str], epsg: int | None, file: dict) -> Iterator[di
             for number, (shape, values) in chunk
         ]
         yield {"field_names": list(_fields(file["dbf"])), "records": records}
-    yield {"field_names": list(_fields(file["dbf"]))}
 
 
 def _decode_whole(file: dict) -> Iterator[dict]:
@@ -195,11 +194,11 @@ def _attributes(dbf: bytes) -> Iterator[dict[str, bytes]]:
 
 
 def _value(text: str, kind: str) -> str | float | int | None:
-    """A field as a "string", a "double", or a "number", which stays whole if it is written so."""
+    """A field as a "string", a "double", or a "number" for JSON, which is finite and may be whole."""
     if kind == "string":
         return text or None
     try:
         number = int(text) if kind == "number" and text.strip(" -").isdigit() else float(text)
     except ValueError:
         return None
-    return number if math.isfinite(number) else None
+    return number if kind == "double" or math.isfinite(number) else None

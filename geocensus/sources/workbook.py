@@ -94,7 +94,6 @@ def _decode(skip_rows: int, header_rows: int, file: dict) -> Iterator[dict]:
         with zipfile.ZipFile(BytesIO(file["content"])) as archive:
             for rows in in_chunks(body(archive)):
                 yield {"header": header, "rows": rows}
-        yield {"header": header}
     except _SIGNS_OF_DAMAGE as error:
         raise UnreadableFile(DAMAGED) from error
 

@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, stated
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if has_statement(name)]
-ROWS_WITHOUT_INPUT = {"full_release": 5, "full_release_from_files": 5, "name_profile": 8}
+ROWS_WITHOUT_INPUT = {"full_release": 5, "full_release_from_files": 5, "name_profile": 8, "rebase_population": 1}
 
 
 @pytest.fixture(scope="module")
