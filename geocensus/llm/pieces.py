@@ -5,7 +5,6 @@ own concatenation (Berglund and van der Merwe, "Formalizing BPE tokenization", 2
 merging whole words, the encoder tries the longest piece at each position and backtracks on a misfit.
 """
 
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +25,7 @@ _SPACE_MARK = "▁"
 # The larger a batch, the more of its words are repeats.
 _BATCH_BYTES = 4 << 20
 _PAIRS_REMEMBERED = 400_000
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 _NO_MERGE = float("-inf")
 
 
@@ -173,7 +173,7 @@ class Decoder:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([re.sub(r"[\udc80-\udcff]", "�", text) for text in escaped], pa.string())
+            return pa.array([text.translate(_STRAY_BYTES) for text in escaped], pa.string())
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, add_end: bool = True, read_back: bool = False) -> DataFrame:

@@ -79,7 +79,8 @@ def stated(name: str, data_dir: str) -> pa.Table:
 
 def hard_texts(n_texts: int) -> list[str]:
     """Random strings of the characters on which tokenizers tend to differ."""
-    characters = "  \t\n\r\x00\x85\xa0 　▁�'<.é漢😀𝔘́"
+    spaces = "  \t\n\r\x85\N{NO-BREAK SPACE}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+    characters = spaces + "\x00▁'<.é漢😀𝔘\N{REPLACEMENT CHARACTER}\N{COMBINING ACUTE ACCENT}"
     parts = [*characters, " " * 9, "'s", "the", "aaa", "12", "<|endoftext|>", "<s>"]
     chance = random.Random(1)
     return ["".join(chance.choices(parts, k=chance.randint(1, 24))) for _ in range(n_texts)]
