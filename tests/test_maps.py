@@ -109,9 +109,10 @@ def test_every_ward_with_an_area_is_on_every_zoom(spark, awkward_dir, tmp_path):
 
 def test_a_crowded_tile_is_one_row_and_no_ring_is_flat(spark):
     flat = [[106.0, 10.0], [106.004, 10.0], [106.008, 10.000001], [106.0, 10.0]]
-    shape = spark.createDataFrame([([[flat]],)], f"geometry {GEOMETRY_TYPE}")
+    rim = [square(106.0, 10.0, 0.01), square(106.0 + 1e-9, 10.0 + 1e-9, 0.01 - 2e-9)]
+    shape = spark.createDataFrame([([[flat], rim],)], f"geometry {GEOMETRY_TYPE}")
     (piece,) = cut_into_tiles(shape, [], [8]).collect()
-    assert planar.signed_area(piece.geometry[0][0]) == 1
+    assert [planar.signed_area(ring) for polygon in piece.geometry for ring in polygon] == [1, 1]
 
     pieces = cut_into_tiles(shape, [], [8]).selectExpr("*", "explode(sequence(0, 20000)) AS number")
     (tile,) = encode_tiles(pieces, "wards", ["number"]).collect()
