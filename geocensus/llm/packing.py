@@ -4,7 +4,7 @@ If N(g) open sequences have a gap of g tokens, a piece goes where the sum of all
 (Csirik, Johnson, Kenyon, Orlin, Shor and Weber, "On the sum-of-squares algorithm for bin packing", 2006).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from geocensus.llm.byte_pairs import ByteLevelEncoder, read_definition
 from geocensus.llm.text import or_empty
 from geocensus.llm.words import Ragged, append_id, places_in_rows, small_batches
-from geocensus.operators.grouping import join_alike
 from geocensus.storage import materialize
 
 CAPACITY = 2048
@@ -100,18 +99,21 @@ def _pack(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return np.unique(bins, return_inverse=True)[1]
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group: int = PIECES_PER_GROUP, keep: Sequence[str] = ()
+) -> DataFrame:
     """Give each of the `token_pieces` a `sequence_id` and its gapless `offset` there, leaving out `ids`.
 
     Pieces are dealt by hash into groups of about `pieces_per_group`, which have the corpus's mix of
     lengths and are packed independently, longest piece first. Equal lengths go by id, so the result
-    does not depend on partitioning. Repeated pieces each get a place.
+    does not depend on partitioning. Repeated pieces each get a place. The columns `keep` are carried along.
     """
-    narrow = materialize(pieces.select(*_PIECE))
+    columns = [*_PIECE, *keep]
+    narrow = materialize(pieces.select(*columns))
     n_groups = narrow.count() // pieces_per_group + 1
 
     def place(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.select(_PIECE).sort_by([("length", "descending"), *((name, "ascending") for name in _PIECE)])
+        group = group.select(columns).sort_by([("length", "descending"), *((name, "ascending") for name in columns)])
         bins = _pack(group["length"].to_numpy(), capacity)
         order = np.argsort(bins, kind="stable")
         group, bins = group.take(order), bins[order]
@@ -124,12 +126,16 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group:
 
 
 def packed_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
-    """One row per sequence: `sequence_id`, its `ids` as in `token_pieces`, and its `pieces` in order."""
-    pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id))
-    placed = join_alike(place_pieces(pieces, capacity), pieces, _PIECE)
+    """One row per sequence: `sequence_id`, its `ids` as in `token_pieces`, and its `pieces` in order.
+
+    Every row's tokens appear exactly once, however many rows are equal or lack an id. No rows give no sequences.
+    """
+    cut = token_pieces(docs, tokenizer_path, capacity, end_id)
+    # Once stored, these numbers are fixed, and each piece meets only its own place in the join.
+    pieces = materialize(cut.withColumn("piece_key", F.monotonically_increasing_id()))
+    placed = place_pieces(pieces, capacity, keep=["piece_key"]).join(pieces.select("piece_key", "ids"), "piece_key")
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    # Repeated rows meet each other's places in the join.
-    gathered = placed.groupBy("sequence_id").agg(F.array_distinct(parts).alias("parts"))
+    gathered = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     return gathered.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),

@@ -73,6 +73,13 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
     assert in_order(found) == in_order((*piece[:2], piece[4]) for piece in expected_pieces(ODD_ROWS, 256))
 
 
+def test_many_equal_rows_without_ids_are_each_packed_once(spark):
+    docs = spark.range(60_000).selectExpr("bigint(NULL) AS doc_id", "'a a a' AS text")
+    ids = np.array(Tokenizer.from_file(TOKENIZER).encode("a a a", add_special_tokens=False).ids + [0], "<u4")
+    sequences = packing.packed_sequences(docs, TOKENIZER, 100 * len(ids))
+    assert tuples(sequences.groupBy("ids").count(), "ids", "count") == [(ids.tobytes() * 100, 600)]
+
+
 def test_no_documents_give_no_sequences(spark):
     assert packing.packed_sequences(frame(spark, []), TOKENIZER).collect() == []
 
