@@ -44,6 +44,41 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*fitting, found)
 
 
+def _join_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the `rule` and `verdict` of the longest fitting row of a table of rules; else null.
+
+    A URL asks for each domain that it lies in, and there for its path cut to each length that the domain's
+    rules have. It so meets only rules that fit, however many a host has.
+    """
+    cleaned = rules.select(lower_ascii(F.col("host")).alias("host"), or_empty("path").alias("path"), "verdict")
+    usable = cleaned.where(F.isnotnull("host") & F.col("verdict").isin(*VERDICTS))
+    table = materialize(usable.groupBy("host", "path").agg(_strictest_verdict()))
+    lengths = table.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
+
+    n_labels = F.size(F.split("host", r"\."))
+    depths = F.sequence(F.lit(1), F.least(n_labels, F.lit(table.agg(F.max(n_labels)).first()[0] or 1)))
+    domains = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
+    asked = urls.select("url_key", "host", "path").distinct().withColumn("host", F.explode(domains))
+    cut = join_alike(asked, lengths, ["host"]).withColumn("length", F.explode("lengths"))
+    starts = cut.where("length <= length(path)").select("url_key", "host", F.left("path", "length").alias("path"))
+
+    rule = F.concat("host", "path")
+    longest = F.max(F.struct(F.length(rule), "verdict", rule.alias("rule"))).alias("match")
+    matches = join_alike(starts, table, ["host", "path"]).groupBy("url_key").agg(longest)
+    return join_alike(urls, matches.select("url_key", "match.rule", "match.verdict"), ["url_key"], "left")
+
+
+def _strictest_verdict() -> Column:
+    """The aggregate in which block wins over allow, and either over null."""
+    return F.max("verdict").alias("verdict")
+
+
+def _keyed_url() -> list[Column]:
+    """The `url` as the models read it, and the `url_key` that equal URLs share."""
+    url = or_empty("url")
+    return [lower_ascii(url).alias("url"), F.unhex(F.md5(url)).alias("url_key")]
+
+
 def _grams(url: Column, order: int) -> Column:
     """Each character of a URL, and its end, with the `order` characters before it."""
     padded = F.concat(F.lit(_BEGIN * order), url, F.lit(_END))
@@ -124,10 +159,11 @@ def _score_urls(urls: DataFrame, order: int, frequent_grams: int) -> DataFrame:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     min_allow_probability: float = 0.5,
     order: int = ORDER,
     frequent_grams: int = FREQUENT_GRAMS,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Per row of `page_id` and `url`: `page_id`, `host`, `path`, `rule`, `verdict`, `log_ratio`, `allow_probability`.
 
@@ -136,6 +172,11 @@ def judge_urls(
     calibrate the difference in log likelihood per character. Other URLs are allowed if that gives
     at least `min_allow_probability`. At most `frequent_grams` rows of the models are broadcast.
 
+    A few `rules` are best given as a list. A table with the columns of `UrlRule` may have any size; there,
+    block wins among equally long rules, a null path is empty, and rows without a host or a verdict are ignored.
+    `examples` (`url`, `verdict`) are further URLs for the models to learn from, and decide nothing themselves.
+    A URL that is both allowed and blocked teaches as blocked.
+
     A null URL is empty. Without `://`, host and path are empty and the models judge the text as it is.
     Unless both models have examples, every probability is 0.5. URLs are read whole. Every row is
     answered, whether its id is null or repeated, and no rows give no rows.
@@ -143,14 +184,20 @@ def judge_urls(
     url = or_empty("url")
     parts = pages.select(
         "page_id",
-        lower_ascii(url).alias("url"),
+        *_keyed_url(),
         lower_ascii(F.regexp_extract(url, "://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1).alias("path"),
-        F.unhex(F.md5(url)).alias("url_key"),
     )
-    ruled = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    ruled = ruled.select(*parts.columns, "match.*")
-    scores = _score_urls(ruled.select("url_key", "url", "verdict").distinct(), order, frequent_grams)
+    if isinstance(rules, DataFrame):
+        ruled = materialize(_join_rules(parts, rules))
+    else:
+        matched = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
+        ruled = matched.select(*parts.columns, "match.*")
+    known = ruled.select("url_key", "url", "verdict")
+    if examples is not None:
+        labelled = examples.select(*_keyed_url(), "verdict").where(F.col("verdict").isin(*VERDICTS))
+        known = known.unionByName(labelled).groupBy("url_key", "url").agg(_strictest_verdict())
+    scores = _score_urls(known.distinct(), order, frequent_grams)
     modelled = F.when(F.col("allow_probability") >= min_allow_probability, ALLOW).otherwise(BLOCK)
     verdict = F.coalesce("verdict", modelled).alias("verdict")
     judged = join_alike(ruled, scores, ["url_key"])

@@ -31,6 +31,11 @@ def pages(spark, rows):
     return frame(spark, rows, page_id=pa.int64(), url=pa.string())
 
 
+def rule_table(spark, rules):
+    table = spark.createDataFrame(list(rules), "verdict string, host string, path string")
+    return table.selectExpr("*", "'extra' AS url_key", "'extra' AS rule")
+
+
 def made_urls(good_host, bad_host, seed):
     chance = random.Random(seed)
     good, bad = ["news", "science", "library", "history"], ["casino777", "free_x", "win$$", "p1lls"]
@@ -56,14 +61,34 @@ def log_likelihood(url, examples, order):
     return total / (len(url) + 1)
 
 
-def test_rules_on_odd_urls_with_null_and_repeated_ids(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_rules_on_odd_urls_with_null_and_repeated_ids(spark, as_table):
     ids = [None, None, 1, 1, *range(2, len(CASES) - 2)]
-    judged = judge_urls(pages(spark, [(i, case[0]) for i, case in zip(ids, CASES)] * 2), queries.URL_RULES)
+    rules = rule_table(spark, queries.URL_RULES) if as_table else queries.URL_RULES
+    judged = judge_urls(pages(spark, [(i, case[0]) for i, case in zip(ids, CASES)] * 2), rules)
     found = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict)")
     assert tuples(found, "*") == in_order([(i, *case[1:]) for i, case in zip(ids, CASES)] * 2)
     assert set(tuples(judged, "verdict")) == {(ALLOW,), (BLOCK,)}
 
 
+def test_a_large_and_untidy_rule_table_with_one_hot_host(spark, as_if_large):
+    many = spark.range(200_000).selectExpr("'block' AS verdict", "'a.test' AS host", "concat('/', 2 * id, '/') AS path")
+    untidy = [(ALLOW, "A.test", None), (ALLOW, "a.test", "/4/"), (None, "a.test", "/1/"), (BLOCK, None, "/3/")]
+    rules = many.union(rule_table(spark, untidy).select(*many.columns))
+    judged = judge_urls(pages(spark, [(i, f"http://www.a.test/{i}/x") for i in range(300)]), rules)
+    expected = [(i, "a.test", ALLOW) if i % 2 else (i, f"a.test/{i}/", BLOCK) for i in range(300)]
+    assert tuples(judged, "page_id", "rule", "verdict") == in_order(expected)
+
+
+def test_labelled_examples_teach_without_any_rule(spark):
+    (good, bad), unseen = made_urls("c.test", "c.test", 0), made_urls("d.test", "d.test", 1)
+    labelled = [*((url, ALLOW) for url in [*good, bad[0]]), *((url, BLOCK) for url in bad), (None, None), ("x", "?")]
+    examples = frame(spark, labelled, url=pa.string(), verdict=pa.string())
+    given = pages(spark, list(enumerate([*unseen[0], *unseen[1], bad[0]])))
+    judged = sorted(judge_urls(given, rule_table(spark, []), examples=examples).collect())
+    assert [(row.rule, row.verdict) for row in judged] == [(None, ALLOW)] * 100 + [(None, BLOCK)] * 101
+
+
 @pytest.mark.parametrize("frequent_grams", [50, 10**6])
 def test_unruled_hosts_are_judged_by_the_smoothed_models(spark, frequent_grams):
     taught, unruled = made_urls("a.test", "b.test", 0), made_urls("c.test", "c.test", 1)
