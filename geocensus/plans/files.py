@@ -11,7 +11,7 @@ from geocensus.plans.census import COUNTS, flat_report
 from geocensus.sources.delimited import read_csv, write_csv
 from geocensus.sources.delivery import decode_table, table_rows
 from geocensus.sources.files import OK, path_ends_in
-from geocensus.sources.geojson import decode_geojson, geojson_features, read_geojson, write_geojson
+from geocensus.sources.geojson import decode_geojson, geojson_features, geometry_types, read_geojson, write_geojson
 from geocensus.sources.shapefile import decode_shapefiles, shapefile_records
 from geocensus.sources.tables import SCHEMAS, Tables
 from geocensus.sources.workbook import check_workbooks, decode_workbooks, sheet_cells
@@ -34,6 +34,19 @@ def scan_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("path", "feature_no", *properties, *_part_counts(), *geometry.extent_columns("geometry"))
 
 
+def geometry_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each readable GeoJSON file's features by type of geometry, and those whose shape cannot be read.
+
+    Such features would be published without a shape. `first_unread` is the number of the first, from 0.
+    """
+    features = geometry_types(decode_geojson(_delivered(spark, data_dir).where(path_ends_in(".geojson"))))
+    return features.groupBy("path", "geometry_type").agg(
+        F.count("*").alias("n_features"),
+        F.count_if("is_unread").alias("n_unread"),
+        F.min(F.when(F.col("is_unread"), F.col("feature_no"))).alias("first_unread"),
+    )
+
+
 def scan_shapefile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of all readable shapefiles, with their attributes, sizes and areas in their own plane."""
     fields = {**dict.fromkeys(["com_name", "dist_name", "com_id", "dist_id"], "string"), "pop_2019": "double"}

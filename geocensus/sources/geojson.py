@@ -25,6 +25,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_SHAPE = "struct<type: string, coordinates: string, geometries: string>"
+_WITHOUT_AREA = "array('Point', 'MultiPoint', 'LineString', 'MultiLineString')"
 
 
 def decode_geojson(files: DataFrame, properties: Sequence[str] | None = ()) -> DataFrame:
@@ -33,7 +35,7 @@ def decode_geojson(files: DataFrame, properties: Sequence[str] | None = ()) -> D
     `properties` names the text properties to read, in their case in the file. None reads all, as a map.
     """
     read = "map<string, string>" if properties is None else f"struct<{ddl(dict.fromkeys(properties, 'string'))}>"
-    feature = f"struct<properties: {read}, geometry: struct<type: string, coordinates: string>>"
+    feature = f"struct<properties: {read}, geometry: {_SHAPE}>"
     schema = f"documents array<struct<type: string, features: array<{feature}>>>, closed boolean, malformed string"
     text = F.ltrim(F.try_validate_utf8(F.expr("string(content)")), F.lit("\N{BYTE ORDER MARK}"))
     # Spark stops after the first JSON value; inside an envelope, anything trailing is an error.
@@ -53,19 +55,46 @@ def decode_geojson(files: DataFrame, properties: Sequence[str] | None = ()) -> D
     )
 
 
+def _polygons(shape: str) -> str:
+    """SQL for the polygons of a Polygon or MultiPolygon; null for other types and wrongly nested coordinates."""
+    coordinates = f"""CASE {shape}.type
+                      WHEN 'MultiPolygon' THEN {shape}.coordinates
+                      WHEN 'Polygon' THEN concat('[', coalesce(nullif({shape}.coordinates, '[]'), ''), ']')
+                      END"""
+    return f"from_json({coordinates}, '{GEOMETRY_TYPE}')"
+
+
+def _geometry(shape: str) -> str:
+    """SQL for `_polygons`, or for those of all members of a GeometryCollection that are not points or lines."""
+    members = f"from_json({shape}.geometries, 'array<{_SHAPE}>')"
+    areas = f"filter({members}, member -> array_contains({_WITHOUT_AREA}, member.type) IS NOT TRUE)"
+    collected = f"flatten(transform({areas}, member -> {_polygons('member')}))"
+    return f"if({shape}.type = 'GeometryCollection', {collected}, {_polygons(shape)})"
+
+
 def geojson_features(decoded: DataFrame) -> DataFrame:
-    """One row per feature: the file's columns, `feature_no`, the properties in lower case and `geometry`."""
+    """One row per feature: the file's columns, `feature_no`, the properties in lower case and `geometry`.
+
+    A GeometryCollection gives the polygons among its members. Points, lines, nested collections and wrongly
+    nested coordinates give null, never a part of the shape; `geometry_types` tells where that happens.
+    """
     kept = [name for name in decoded.columns if name not in ("status", "features")]
     properties = decoded.schema["features"].dataType.elementType["properties"].dataType.names
-    coordinates = """CASE feature.geometry.type
-                     WHEN 'MultiPolygon' THEN feature.geometry.coordinates
-                     WHEN 'Polygon' THEN concat('[', coalesce(nullif(feature.geometry.coordinates, '[]'), ''), ']')
-                     END"""
     return decoded.selectExpr(*kept, "posexplode(features) AS (feature_no, feature)").selectExpr(
         *kept,
         "bigint(feature_no) AS feature_no",
         *(f"feature.properties.`{name}` AS `{name.lower()}`" for name in properties),
-        f"from_json({coordinates}, '{GEOMETRY_TYPE}') AS geometry",
+        f"{_geometry('feature.geometry')} AS geometry",
+    )
+
+
+def geometry_types(decoded: DataFrame) -> DataFrame:
+    """Per feature, `path`, `feature_no`, `geometry_type` and `is_unread`: it has a geometry that is read as null."""
+    return decoded.selectExpr("path", "posexplode(features) AS (feature_no, feature)").selectExpr(
+        "path",
+        "bigint(feature_no) AS feature_no",
+        "feature.geometry.type AS geometry_type",
+        f"feature.geometry IS NOT NULL AND {_geometry('feature.geometry')} IS NULL AS is_unread",
     )
 
 

@@ -71,6 +71,40 @@ def test_features_in_less_common_forms(spark):
     assert features.drop("path").collect() == [(0, None, []), (1, None, None), (2, "Đ\n", [[[[1, 0.2]]]])]
 
 
+def test_collections_give_their_polygons_and_unread_shapes_are_reported(spark, tmp_path):
+    one, other = [square(0, 0, 1)], [square(5, 5, 2)]
+    polygon, point = {"type": "Polygon", "coordinates": one}, {"type": "Point", "coordinates": [1, 2]}
+    too_flat = {"type": "MultiPolygon", "coordinates": one}
+
+    def collection(*members):
+        return {"type": "GeometryCollection", "geometries": members}
+
+    cases = [
+        (collection(polygon, point, {"type": "MultiPolygon", "coordinates": [other]}), [one, other]),
+        (collection(point), []),
+        (collection(polygon, too_flat), None),
+        (collection(polygon, collection(polygon)), None),
+        (polygon, [one]),
+        ({"type": "Polygon", "coordinates": [one]}, None),
+        (too_flat, None),
+        (point, None),
+        (None, None),
+    ]
+    content = json.dumps({"type": "FeatureCollection", "features": [{"geometry": shape} for shape, _ in cases]})
+    delivered = files_frame(spark, {"a/wards.geojson": content.encode()})
+    features = geojson_features(decode_geojson(delivered)).orderBy("feature_no").collect()
+    assert [row.geometry for row in features] == [expected for _, expected in cases]
+
+    delivered.write.parquet(str(tmp_path / "source_files.parquet"))
+    assert set(map(tuple, files.geometry_type_audit(spark, str(tmp_path)).drop("path").collect())) == {
+        ("GeometryCollection", 4, 2, 2),
+        ("Polygon", 2, 1, 5),
+        ("MultiPolygon", 1, 1, 6),
+        ("Point", 1, 1, 7),
+        (None, 1, 0, None),
+    }
+
+
 @pytest.mark.parametrize("split_by", [None, "city"])
 def test_written_geojson_is_exact_complete_and_split(spark, tmp_path, split_by):
     rng = random.Random(0)
