@@ -106,13 +106,15 @@ def place_pieces(
 
     Pieces are dealt by hash into groups of about `pieces_per_group`, which have the corpus's mix of
     lengths and are packed independently, longest piece first. Equal lengths go by id, so the result
-    does not depend on partitioning. Repeated pieces each get a place. The columns `keep` are carried along.
+    does not depend on partitioning. Repeated pieces each get a place and are spread evenly over the groups,
+    however many they are. The columns `keep` are carried along.
     """
     columns = [*_PIECE, *keep]
-    narrow = materialize(pieces.select(*columns))
-    n_groups = narrow.count() // pieces_per_group + 1
+    counted = materialize(pieces.groupBy(*columns).agg(F.count("*").alias("n_copies")))
+    n_groups = (counted.agg(F.sum("n_copies")).first()[0] or 0) // pieces_per_group + 1
 
     def place(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.take(np.repeat(np.arange(group.num_rows), group["n_copies"].to_numpy()))
         group = group.select(columns).sort_by([("length", "descending"), *((name, "ascending") for name in columns)])
         bins = _pack(group["length"].to_numpy(), capacity)
         order = np.argsort(bins, kind="stable")
@@ -121,8 +123,16 @@ def place_pieces(
         group = group.append_column("sequence_id", pa.array(bins * n_groups + key[0].as_py()))
         return group.append_column("offset", pa.array(before - before[np.searchsorted(bins, bins)]))
 
-    grouped = narrow.withColumn("group", F.pmod(F.xxhash64(*_PIECE), F.lit(n_groups))).groupBy("group")
-    return grouped.applyInArrow(place, f"{narrow.schema.toDDL()}, sequence_id long, offset long")
+    schema = f"{counted.select(*columns).schema.toDDL()}, sequence_id long, offset long"
+    return _deal(counted, n_groups).groupBy("group").applyInArrow(place, schema)
+
+
+def _deal(counted: DataFrame, n_groups: int) -> DataFrame:
+    """Share each piece's `n_copies` among the `group` that its hash selects and those that follow it."""
+    shares = counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.least("n_copies", F.lit(n_groups)) - 1)))
+    group = (F.pmod(F.xxhash64(*_PIECE), F.lit(n_groups)) + F.col("share")) % n_groups
+    n_copies = F.expr(f"(n_copies - share - 1) DIV {n_groups} + 1")
+    return shares.withColumns({"group": group, "n_copies": n_copies}).drop("share")
 
 
 def packed_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:

@@ -80,6 +80,15 @@ def test_many_equal_rows_without_ids_are_each_packed_once(spark):
     assert tuples(sequences.groupBy("ids").count(), "ids", "count") == [(ids.tobytes() * 100, 600)]
 
 
+def test_equal_pieces_are_spread_over_all_groups(spark):
+    rows = [(None, "a a a")] * 1_450 + [(i, "b" * (i % 7)) for i in range(49)]
+    placed = packing.place_pieces(packing.token_pieces(frame(spark, rows), TOKENIZER, 32), 32, pieces_per_group=150)
+    assert tuples(placed, *PIECE) == in_order(expected_pieces(rows, 32))
+    fills(placed, 32)
+    groups = Counter(sequence_id % 10 for (sequence_id,) in tuples(placed.where("doc_id IS NULL"), "sequence_id"))
+    assert groups == dict.fromkeys(range(10), 145)
+
+
 def test_no_documents_give_no_sequences(spark):
     assert packing.packed_sequences(frame(spark, []), TOKENIZER).collect() == []
 
