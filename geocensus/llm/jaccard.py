@@ -54,7 +54,8 @@ def jaccard_join(
     to connect the same sets. Any threshold gives exact results; below about 0.7 they take long.
 
     A text of fewer words is one shingle. One that is null or has no words is a set of its own, linked
-    with nothing. Null ids are carried along, repeated rows each stay, and no rows give no rows.
+    with nothing. Null ids are carried along, repeated rows each stay but are compared only once, and no
+    rows give no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -67,11 +68,15 @@ def jaccard_join(
     rows = profiles.select("row_key.doc_id", "n_shingles", "row_key", "node", digest.alias("digest"))
     firsts = rows.groupBy("digest").agg(F.min("node").alias("set_id"))
     membership = materialize(join_alike(rows, firsts, ["digest"]).drop("digest"))
-    copies = broadcast_if_small(membership.where("node != set_id").select("node"))
+    copies = membership.where("node != set_id")
 
-    placed = _neighbourhoods(profiles.join(copies, "node", "left_anti"))
+    placed = _neighbourhoods(profiles.join(broadcast_if_small(copies.select("node")), "node", "left_anti"))
     wanted = broadcast_if_small(placed.join(membership.select("node", "row_key"), "node"))
-    members = _with_shingles(texts.join(wanted, "row_key").drop("row_key"), shingle_words)
+    chosen = texts.join(wanted, "row_key").drop("row_key")
+    if not copies.join(wanted, "row_key", "left_semi").isEmpty():
+        # All repeats of a row meet its node. No pivot or block could part them, so one stands for all.
+        chosen = chosen.distinct()
+    members = _with_shingles(chosen, shingle_words)
     return JaccardJoin(membership.drop("node"), join_regions(members, exact, spanning, sets_per_task))
 
 

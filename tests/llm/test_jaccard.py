@@ -107,6 +107,20 @@ def test_components_of_odd_rows_equal_brute_force(spark, as_if_large):
     assert tuples(found, "doc_id", "n_shingles", "component_id") == in_order(expected)
 
 
+def test_a_much_repeated_row_enters_its_region_once(spark, monkeypatch):
+    entered = []
+
+    def join_regions(members, *options):
+        entered.extend(tuples(members, "region", "node"))
+        return voronoi.join_regions(members, *options)
+
+    monkeypatch.setattr(jaccard, "join_regions", join_regions)
+    rows = [(None, prose(1, 200))] * 2_000 + [(7, prose(1, 200) + "more"), (8, prose(2, 200))]
+    found = jaccard.near_duplicate_groups(frame(spark, rows))
+    assert tuples(found, "doc_id", "component_id") == in_order([(None, 7)] * 2_000 + [(7, 7), (8, 8)])
+    assert len(entered) == len(set(entered)) == 2
+
+
 def test_the_sample_equals_its_statement(spark, sample_dir):
     assert_same_rows(queries.similar_documents(spark, sample_dir), stated("similar_documents", sample_dir))
 
