@@ -79,8 +79,9 @@ def _hits(docs: DataFrame, positions: DataFrame, k: int) -> DataFrame:
 def _verified_spans(hits: DataFrame, templates: DataFrame) -> DataFrame:
     pair = ["row_key", "template"]
     vote = F.struct("word", "letters")
-    by_diagonal = hits.repartition("row_key").groupBy(*pair, (F.col("word") - F.col("offset")).alias("diagonal"))
-    diagonals = by_diagonal.agg(F.collect_set(vote).alias("votes")).join(templates, "template")
+    by_diagonal = hits.groupBy(*pair, (F.col("word") - F.col("offset")).alias("diagonal"))
+    # Votes are gathered first, so that the repeats of a row reach its task as one.
+    diagonals = by_diagonal.agg(F.collect_set(vote).alias("votes")).repartition("row_key").join(templates, "template")
 
     in_order = Window.partitionBy(*pair).orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_edits")

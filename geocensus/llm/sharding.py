@@ -42,6 +42,8 @@ def assign_shards(
             (F.octet_length(text).cast("long") + 1).alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.struct(*(column.alias(f"x{axis}") for axis, column in enumerate(dimensions))).alias("point"),
+            # Fixed once stored. It lets several tasks number the repeats of one row.
+            F.monotonically_increasing_id().alias("row_no"),
         )
     )
     total = rows.agg(F.sum("size")).first()[0] or 1
@@ -54,8 +56,8 @@ def assign_shards(
     for _ in range((n_shards - 1).bit_length()):
         nodes = materialize(_split(nodes, scales))
 
-    placed = rows.join(nodes.select("unit", "shard"), "unit").select("row_key", "size", "text_crc32", "shard")
-    numbered = scan_in_order(placed, ["shard"], ["row_key"], {"slot": "1L"})
+    placed = rows.join(nodes.select("unit", "shard"), "unit").select("row_key", "row_no", "size", "text_crc32", "shard")
+    numbered = scan_in_order(placed, ["shard"], ["row_key", "row_no"], {"slot": "1L"})
     return numbered.select("row_key.doc_id", "size", "text_crc32", "shard", "slot", "row_key")
 
 

@@ -34,6 +34,13 @@ def test_a_hot_text_and_a_single_source_are_spread_over_an_odd_number_of_shards(
     assert sorted(sizes) == [0, 1, 2, 3, 4] and max(sizes.values()) - min(sizes.values()) <= 18
 
 
+def test_repeats_of_one_row_are_numbered_by_several_tasks(spark, as_if_large):
+    rows = [(None, "the same")] * 800
+    assigned = sharding.assign_shards(frame(spark, rows), [F.lit("one source")], n_shards=1)
+    assert shard_bytes(assigned, rows) == {0: 800 * 9}
+    assert len(set(tuples(assigned.withColumn("task", F.spark_partition_id()).where("slot >= 0"), "task"))) > 1
+
+
 def test_odd_rows_are_all_written(spark, tmp_path):
     docs = frame(spark, ODD_ROWS)
     assigned = sharding.assign_shards(docs, [F.col("doc_id"), F.lit(float("nan"))], n_shards=2)
