@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from geocensus.storage import input_files, n_input_files
+
 OK, EMPTY, INCOMPLETE, DAMAGED = "ok", "empty", "incomplete", "damaged"
 
 _RECORDS_PER_CHUNK = 1_000
@@ -26,12 +28,13 @@ class UnreadableFile(Exception):
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """All files under `folder`, in the form of the source_files table."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = found.selectExpr("input_file_name() AS uri", "modificationTime AS modified_at", "content")
+    files = found.selectExpr("input_file_name() AS uri", "modificationTime AS modified_at", "content")
     # The scan skips files without bytes, but its listing has them, and they should be reported.
-    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string")
-    empty = listed.join(filled, "uri", "left_anti").selectExpr("uri", "timestamp_seconds(0)", "X''")
+    if found.count() < n_input_files(found):
+        empty = input_files(found).join(files, "uri", "left_anti")
+        files = files.union(empty.selectExpr("uri", "timestamp_seconds(0)", "X''"))
     path = "url_decode(replace(uri, '+', '%2B')) AS path"
-    return filled.union(empty).selectExpr(path, "modified_at", "content")
+    return files.selectExpr(path, "modified_at", "content")
 
 
 def path_ends_in(*endings: str) -> Column:

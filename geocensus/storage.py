@@ -78,6 +78,14 @@ def n_input_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `uri` of each file behind a scan, taken from Spark's listing without a detour through Python."""
+    spark = rows.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def short_digest(text: str) -> str:
     """A digest of `text` that fits in a file name."""
     return hashlib.sha256(text.encode()).hexdigest()[:16]
