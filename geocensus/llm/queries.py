@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocensus.llm import chat, dedup, jaccard, licenses, packing, pieces, quality, search, sharding, urls
+from geocensus.llm.decontamination import find_contamination
+from geocensus.llm.filter_audit import audit_filters
 from geocensus.llm.license_texts import BASE_PHRASES, TEMPLATES
+from geocensus.llm.measures import measure_texts
 from geocensus.llm.text import or_empty
 
 MIN_QUALITY = 0.3
@@ -20,6 +23,14 @@ URL_RULES = (
     urls.UrlRule(urls.BLOCK, "net", "/es/"),
     urls.UrlRule(urls.BLOCK, "net", "/fr/"),
 )
+# The failures of the audited filters: short, repetitive, shouting, marked-up and copied texts.
+FILTER_FAILURES = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -146,3 +157,46 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are linked by sharing nine tenths of their three-word shingles."""
     groups = jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten-word windows of the benchmark, and the items that they are from."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(concat_ws(',', item_ids), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def run_digests(scanned: DataFrame) -> DataFrame:
+    """Sum up `periodic.find_runs` per document: its most repeated run, the first of equals, and two digests."""
+    most_repeated = """aggregate(runs, get(runs, 0),
+                                 (best, run) -> if(run.length * best.period > best.length * run.period, run, best))"""
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return scanned.withColumn("best", F.expr(most_repeated)).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length DIV best.period AS exponent_milli",
+        f"sha2(concat_ws('', {lines}), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, show what each of five filters removes in each of their orders, and what labelled text goes."""
+    measured = measure_texts(read_table(spark, data_dir, "documents"), "lang")
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(*(F.bool_or(mark).alias(name) for name, mark in marks.items()))
+    audit = audit_filters(
+        measured.join(labels, "doc_id", "left"),
+        {name: F.expr(failure) for name, failure in FILTER_FAILURES.items()},
+        part=or_empty("lang"),
+        tracked={name: F.col(name) for name in marks},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")

@@ -113,3 +113,33 @@ class WordCache:
 def append_id(ids: Ragged, end_id: int) -> Ragged:
     """Each row followed by `end_id`."""
     return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+
+
+def byte_class(members: bytes) -> np.ndarray:
+    """A table that tells for each byte value whether it is among `members`."""
+    return np.isin(np.arange(256), list(members))
+
+
+WHITE_SPACE = byte_class(b" \t\n\v\f\r")
+
+
+def numbered_words(texts: Ragged, separators: np.ndarray = WHITE_SPACE) -> tuple[Ragged, pa.Array]:
+    """Each text's maximal stretches without `separators`, as places in a vocabulary, and that vocabulary."""
+    in_word = ~separators[texts.values]
+    after_break = np.append(True, ~in_word)
+    after_break[texts.offsets] = True
+    is_first = in_word & after_break[:-1]
+    words = Ragged(texts.values[in_word], np.flatnonzero(np.append(is_first[in_word], True)))
+    coded = words.to_binary().dictionary_encode()
+    return Ragged(coded.indices.to_numpy(), np.searchsorted(np.flatnonzero(is_first), texts.offsets)), coded.dictionary
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, n_places: int) -> np.ndarray:
+    """Which of `n_places` lie in any of these stretches, whose ends are exclusive."""
+    changes = np.bincount(starts, minlength=n_places + 1) - np.bincount(ends, minlength=n_places + 1)
+    return changes.cumsum()[:-1] > 0
+
+
+def lists_by_row(rows: np.ndarray, n_rows: int, values: pa.Array) -> pa.Array:
+    """One list for each of `n_rows`, of the `values` that the ascending `rows` assign to it."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n_rows + 1)), pa.int32()), values)

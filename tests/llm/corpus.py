@@ -72,8 +72,9 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 def stated(name: str, data_dir: str) -> pa.Table:
     """The result of the SQL statement `name` on the tables in `data_dir`."""
     database = duckdb.connect()
-    for table in ("documents", "embeddings"):
-        database.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
+    for table in ("documents", "embeddings", "benchmark", "labels"):
+        if (path := Path(data_dir, f"{table}.parquet")).exists():
+            database.read_parquet(str(path)).create_view(table)
     return database.sql(statement(name)).to_arrow_table()
 
 
