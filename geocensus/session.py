@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -36,6 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def n_shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for steps whose work is far more than their bytes suggest."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once and return their results in order.
 

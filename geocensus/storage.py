@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,15 +55,19 @@ class Location:
         """A text that changes when the file or folder is written anew."""
         return f"{self.path}:{self.n_bytes()}:{self._call('getFileStatus').getModificationTime()}"
 
-    def rename_parts(self, ending: str, new_ending: str, depth: int = 0) -> None:
-        """Give the part files that Spark has just written here, `depth` folders down, another ending."""
+    def rename_parts(self, ending: str, new_ending: str, depth: int = 0, stem: str | None = None) -> None:
+        """Give the part files that Spark has just written here, `depth` folders down, another ending.
+
+        If each is alone in its folder, it can get another `stem` too.
+        """
         as_path = self.spark._jvm.org.apache.hadoop.fs.Path
         system = as_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path.rstrip("/"))
 
         def rename(status) -> None:
             part = status.getPath()
-            if not system.rename(part, as_path(part.getParent(), part.getName().removesuffix(ending) + new_ending)):
+            name = (stem or part.getName().removesuffix(ending)) + new_ending
+            if not system.rename(part, as_path(part.getParent(), name)):
                 raise OSError(f"Could not rename {part.toString()}")
 
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
@@ -120,6 +125,23 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(spark, [frame.checkpoint for frame in frames])
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose size the planner measures anew. For the state of loops.
+
+    A checkpoint keeps its plan's estimate, which each round's joins multiply until planning itself stalls.
+    """
+    path = (_application_folder(rows.sparkSession) / "steps" / uuid.uuid4().hex).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_all(*frames: DataFrame) -> list[DataFrame]:
+    """`store` independent frames at the same time."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, [partial(store, frame) for frame in frames])
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """A folder in which jobs keep their outputs, each in a subfolder of its own."""
