@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.llm.calibration import fit_logistic, probability
-from geocensus.llm.text import or_empty
+from geocensus.llm.text import once, or_empty
+from geocensus.storage import materialize
 
 ROWS_PER_LABEL = 2_000
-LONGEST_EXAMPLE_BYTES = 32_768
+BYTES_PER_EXAMPLE = 32_768
 
 _DICTIONARY_BYTES = 112_640
 _LEVEL = 3
@@ -47,13 +48,19 @@ def _compressed_sizes(dictionary: bytes, texts: Iterable[bytes]) -> np.ndarray:
     return np.array([sum(len(compress(block)) for block in _blocks(text)) for text in texts], np.int64)
 
 
-def _features(with_good, with_bad, size):
+def _features(text: Column, good: bytes, bad: bytes) -> list[Column]:
     """The normalised difference in compressed size, and the two measures on which its calibration depends.
 
-    The difference is mostly noise in a short text, and vanishes in one that repeats itself. For arrays and columns.
+    The difference is mostly noise in a short text, and vanishes in one that repeats itself.
     """
-    scale = size + _EVIDENCE_BYTES
-    return [100 * (with_bad - with_good) / scale, _EVIDENCE_BYTES / scale, 10 * with_good / scale]
+
+    @F.arrow_udf("struct<good: long, bad: long>")
+    def compressed(texts: pa.Array) -> pa.Array:
+        both = [_compressed_sizes(known, (each.as_py() for each in texts)) for known in (good, bad)]
+        return pa.StructArray.from_arrays(both, ["good", "bad"])
+
+    sizes, scale = compressed(or_empty(text).cast("binary")), F.octet_length(text).cast("long") + _EVIDENCE_BYTES
+    return [100 * (sizes["bad"] - sizes["good"]) / scale, _EVIDENCE_BYTES / scale, 10 * sizes["good"] / scale]
 
 
 @dataclass(frozen=True)
@@ -70,57 +77,66 @@ class CompressionClassifier:
 
         It depends on the text alone, so equal texts tie, and scoring needs no shuffle.
         """
-
-        @F.arrow_udf("struct<good: long, bad: long>")
-        def compressed(texts: pa.Array) -> pa.Array:
-            both = [_compressed_sizes(known, (each.as_py() for each in texts)) for known in (self.good, self.bad)]
-            return pa.StructArray.from_arrays(both, ["good", "bad"])
-
-        size, sizes = F.octet_length(text), compressed(or_empty(text).cast("binary"))
-        calibrated = probability(self.weights, _features(sizes["good"], sizes["bad"], size))
-        return F.when(size > 0, calibrated).otherwise(self.prior)
+        calibrated = probability(self.weights, _features(text, self.good, self.bad))
+        return F.when(F.octet_length(text) > 0, calibrated).otherwise(self.prior)
 
 
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_label: int = ROWS_PER_LABEL,
-    longest_example_bytes: int = LONGEST_EXAMPLE_BYTES,
+    bytes_per_example: int = BYTES_PER_EXAMPLE,
 ) -> CompressionClassifier:
     """Learn from the `docs` that `labels` (`doc_id`, `label`) marks as good (1) or bad (0).
 
-    Fitting is local, on a bounded sample: `rows_per_label` documents of each label, drawn by a hash of
-    their id, of which those up to `longest_example_bytes` are used, whole. Calibration scores each
-    example with dictionaries built without it.
+    Fitting is on a bounded sample: `rows_per_label` documents of each label, of any length, drawn by a hash
+    of their id. Each gives the dictionaries up to `bytes_per_example`, in blocks from all over its text.
+    Calibration scores each whole example, in Spark, with dictionaries built without it.
 
-    Null ids, other labels and empty texts teach nothing, and repeated labels count once. Without
+    Null ids, other labels and empty texts teach nothing, and repeated labels and ids count once. Without
     examples of both kinds, every text gets the smoothed share of good labels: 0.5 if there are none.
+    Other columns are ignored, whatever their names.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)").distinct()
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     n_bad, n_good = known.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     prior = (n_good + 1) / (n_good + n_bad + 2)
-    texts, is_good = _examples(docs, known, rows_per_label, longest_example_bytes)
+    examples = materialize(_examples(docs, known, rows_per_label))
+    rows = sorted(examples.select("draw", "label", "fold", _excerpt(bytes_per_example).alias("text")).collect())
+    texts, folds = np.array([bytes(row.text) for row in rows], object), np.array([row.fold for row in rows])
+    is_good = np.array([row.label == 1 for row in rows], bool)
     if is_good.all() or not is_good.any():
         return CompressionClassifier(b"", b"", [math.log(prior / (1 - prior))], prior)
 
-    folds = np.array([zlib.crc32(text) % _FOLDS for text in texts])
-    sizes = np.zeros((2, len(texts)))
-    for fold in range(_FOLDS):
-        seen = folds != fold
-        for with_dictionary, of_label in zip(sizes, (is_good, ~is_good)):
-            with_dictionary[~seen] = _compressed_sizes(_dictionary(texts[seen & of_label]), texts[~seen])
-    features = np.column_stack(_features(*sizes, np.array(list(map(len, texts)))))
+    def held_out(fold: int) -> DataFrame:
+        good, bad = (_dictionary(texts[(folds != fold) & of_label]) for of_label in (is_good, ~is_good))
+        return examples.where(F.col("fold") == fold).select("draw", "label", *_features(F.col("text"), good, bad))
+
+    features = np.array([row[2:] for row in sorted(reduce(DataFrame.union, map(held_out, range(_FOLDS))).collect())])
     weights = fit_logistic(features, 1.0 * is_good, 1.0 * ~is_good)
     # The sample holds the labels in another proportion than the corpus does.
     weights[0] += math.log(n_good / n_bad) - math.log(is_good.sum() / (~is_good).sum())
     return CompressionClassifier(_dictionary(texts[is_good]), _dictionary(texts[~is_good]), weights, prior)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, rows_per_label: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    draw = F.xxhash64("doc_id")
-    drawn = (labels.where(F.col("label") == label).orderBy(draw).limit(rows_per_label) for label in (0, 1))
-    texts = docs.select("doc_id", F.col("text").cast("binary")).where(F.length("text").between(1, longest))
-    examples = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id")
-    rows = examples.orderBy(draw, "label", "text").limit(2 * rows_per_label).collect()
-    return np.array([bytes(row.text) for row in rows], object), np.array([row.label == 1 for row in rows], bool)
+def _examples(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
+    """One whole `text` for each drawn id, with its `label`, its `draw` and a `fold` that its copies share."""
+    labels = labels.withColumn("draw", F.xxhash64("doc_id"))
+    drawn = (labels.where(F.col("label") == label).orderBy("draw").limit(rows_per_label) for label in (0, 1))
+    texts = docs.select("doc_id", F.col("text").cast("binary")).where(F.length("text") > 0)
+    examples = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id").groupBy("draw", "label")
+    return examples.agg(F.max("text").alias("text")).withColumn("fold", F.crc32("text") % _FOLDS)
+
+
+def _excerpt(n_bytes: int) -> Column:
+    """The binary `text` or, if it has more than `n_bytes`, that much of it in evenly spaced blocks."""
+    n_taken = max(n_bytes // _BLOCK_BYTES, 1)
+
+    def spaced(text: Column) -> Column:
+        def add_block(so_far: Column, i: Column) -> Column:
+            start = F.floor(F.length(text) / n_taken * i / _BLOCK_BYTES) * _BLOCK_BYTES
+            return F.concat(so_far, F.substring(text, start.cast("int") + 1, _BLOCK_BYTES))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(n_taken - 1)), F.lit(b""), add_block)
+
+    return F.when(F.length("text") > n_bytes, once(F.col("text"), spaced)).otherwise(F.col("text"))

@@ -1,12 +1,14 @@
+import math
 import zlib
 from statistics import mean
 
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from geocensus.llm import queries
-from geocensus.llm.quality import fit_classifier
+from geocensus.llm.quality import BYTES_PER_EXAMPLE, fit_classifier
 from tests.llm.corpus import ODD_ROWS, frame, prose, stored_rows, tuples
 
 
@@ -63,3 +65,30 @@ def test_one_example_of_each_label_and_no_documents(spark):
     assert 0 <= scores(spark, model, ["text"])[0] <= 1
     none = frame(spark, [])
     assert tuples(none.select(fit_classifier(none, labels(spark, [])).score(F.col("text"))), "*") == []
+
+
+@pytest.fixture(scope="module")
+def model_of_long_texts(spark):
+    """Every good example is longer than what one example may give to a dictionary."""
+    rows = [(i, prose(i, 7_000) if i % 2 else junk(i, 300)) for i in range(40)]
+    assert len(rows[1][1]) > BYTES_PER_EXAMPLE
+    return fit_classifier(frame(spark, rows), labels(spark, [(i, i % 2) for i, _ in rows]))
+
+
+def test_a_class_of_only_very_long_texts_is_learnt(spark, model_of_long_texts):
+    good, bad = scores(spark, model_of_long_texts, [prose(99, 7_000), junk(99, 300)])
+    assert good > 0.9 and bad < 0.1
+
+
+def test_scores_equal_compressing_block_by_block(spark, model_of_long_texts):
+    def compressed_size(text, dictionary):
+        options = {"dict_data": zstandard.ZstdCompressionDict(dictionary), "write_content_size": False}
+        compressor = zstandard.ZstdCompressor(level=3, write_dict_id=False, **options)
+        return sum(len(compressor.compress(text[start : start + 512])) for start in range(0, len(text), 512))
+
+    model, texts, expected = model_of_long_texts, [text for _, text in ODD_ROWS if text] + [junk(1, 900)], []
+    for text in map(str.encode, texts):
+        good, bad, scale = compressed_size(text, model.good), compressed_size(text, model.bad), len(text) + 512
+        features = [1, 100 * (bad - good) / scale, 512 / scale, 10 * good / scale]
+        expected.append(1 / (1 + math.exp(-sum(weight * x for weight, x in zip(model.weights, features)))))
+    assert scores(spark, model, texts) == pytest.approx(expected)
