@@ -8,11 +8,12 @@ from pyspark.sql.types import NumericType
 
 from geocensus.llm.rows import row_key
 from geocensus.llm.text import or_empty
+from geocensus.operators.grouping import broadcast_if_small
 from geocensus.operators.ordering import scan_in_order
-from geocensus.storage import materialize
+from geocensus.storage import materialize, store
 
-# Copies of a text stay in one shard unless they would fill more than this share of it.
-_LARGEST_UNIT = 0.1
+# Texts or groups of copies above this share of a shard take their side of a cut first, and the rest evens it out.
+_BULKY_SHARE = 0.02
 
 
 def assign_shards(
@@ -28,10 +29,10 @@ def assign_shards(
     along the widest of the `dimensions`, numbers or strings, with widths relative to the whole corpus.
     A node of an odd number of shards is split in their proportion. Texts are never shuffled.
 
-    Equal texts stay together, at the least of their coordinates, while that keeps shards even. A cut
-    misses its mark by at most half such a group or one document, so a very long text can leave a
-    shard empty. Null texts are empty, null coordinates and ids come first, and ties go by a hash of the
-    text. Repeated rows get neighbouring slots, and no rows give no rows.
+    Equal texts lie at the least of their coordinates, and stay in one shard if they fit in one. A larger
+    group is split like any other rows, repeats of one row too. A single text larger than a shard can leave
+    another empty. Null texts are empty, null coordinates and ids come first, and ties go by a hash of the
+    text. No rows give no rows. Columns that no dimension reads are ignored, whatever their names.
     """
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and a positive n_shards or target_bytes but not both")
@@ -49,12 +50,13 @@ def assign_shards(
     total = rows.agg(F.sum("size")).first()[0] or 1
     n_shards = n_shards or -(-total // target_bytes)
 
-    rows = _with_units(rows, _LARGEST_UNIT * total / n_shards)
+    rows = _with_units(rows, total / n_shards)
     units = rows.groupBy("unit").agg(F.sum("size").alias("size"), F.min("point").alias("point"))
-    nodes = materialize(units.withColumns({"shard": F.lit(0), "n_leaves": F.lit(n_shards)}))
+    bulk = F.when(F.col("size") > _BULKY_SHARE * total / n_shards, F.col("size")).otherwise(0)
+    nodes = materialize(units.withColumns({"bulk": bulk, "shard": F.lit(0), "n_leaves": F.lit(n_shards)}))
     scales = [width or 1.0 for width in nodes.agg(*_widths(nodes)).first()]
     for _ in range((n_shards - 1).bit_length()):
-        nodes = materialize(_split(nodes, scales))
+        nodes = store(_split(nodes, scales))
 
     placed = rows.join(nodes.select("unit", "shard"), "unit").select("row_key", "row_no", "size", "text_crc32", "shard")
     numbered = scan_in_order(placed, ["shard"], ["row_key", "row_no"], {"slot": "1L"})
@@ -64,10 +66,13 @@ def assign_shards(
 def _with_units(rows: DataFrame, largest: float) -> DataFrame:
     """Add `unit`, which rows share that must stay together."""
     text_hash = F.col("row_key.text_hash").alias("text_hash")
-    # Each of these holds a fixed share of a shard, so there are at most a few per shard.
-    heavy = rows.groupBy(text_hash).agg((F.sum("size") > largest).alias("heavy")).where("heavy")
-    unit = F.struct("text_hash", F.when(F.col("heavy"), F.col("row_key.doc_id")).alias("doc_id"))
-    return rows.select("*", text_hash).join(F.broadcast(heavy), "text_hash", "left").withColumn("unit", unit)
+    sizes = rows.groupBy(text_hash).agg(F.sum("size").alias("size"))
+    # There are fewer of these groups than shards.
+    members = rows.select(text_hash, "point").join(F.broadcast(sizes.where(F.col("size") > largest)), "text_hash")
+    heavy = materialize(members.groupBy("text_hash").agg(F.min("point").alias("least_point")))
+    row = F.when(F.isnotnull("least_point"), F.struct("row_key.doc_id", "row_no")).alias("row")
+    joined = rows.select("*", text_hash).join(F.broadcast(heavy), "text_hash", "left")
+    return joined.withColumns({"unit": F.struct("text_hash", row), "point": F.coalesce("least_point", "point")})
 
 
 def _widths(units: DataFrame) -> list[Column]:
@@ -87,14 +92,22 @@ def _split(units: DataFrame, scales: Sequence[float]) -> DataFrame:
     """Take all units one level down. A unit's node is the `n_leaves` shards from `shard` on."""
     widths = F.array(*(width / scale for width, scale in zip(_widths(units), scales)))
     widest = F.array_position(widths, F.array_max(widths)) - 1
-    nodes = units.groupBy("shard").agg(F.sum("size").alias("node_bytes"), widest.alias("axis"))
+    sums = (F.sum(name).alias(f"node_{name}") for name in ("size", "bulk"))
+    nodes = units.groupBy("shard").agg(*sums, widest.alias("axis"))
     along = [F.when(F.col("axis") == axis, F.col(f"point.x{axis}")).alias(f"x{axis}") for axis in range(len(scales))]
     lined_up = units.join(F.broadcast(nodes), "shard").withColumn("coordinate", F.struct(*along))
-    scanned = scan_in_order(lined_up, ["shard"], ["coordinate", "unit"], {"bytes_before": "size"})
+    scanned = scan_in_order(lined_up, ["shard"], ["coordinate", "unit"], {"before": "size", "bulk_before": "bulk"})
+    scanned = materialize(scanned.drop("coordinate"))
 
     n_left = F.expr("int(n_leaves DIV 2)")
-    is_left = (F.col("bytes_before") + F.col("size") / 2) / F.col("node_bytes") < n_left / F.col("n_leaves")
-    return scanned.withColumns(
+    room, middle = F.col("node_size") / F.col("n_leaves") * n_left, F.expr("before + size / 2")
+    # A bulky unit goes by its middle too, unless the bulky ones alone would overfill that side more than the other.
+    over_left = F.greatest(F.expr("bulk_before + size") - room, F.lit(0))
+    over_right = F.greatest(F.expr("node_bulk - bulk_before - node_size") + room, F.lit(0))
+    takes_left = F.when(over_left == over_right, middle < room).otherwise(over_left < over_right)
+    taken = scanned.groupBy("shard").agg(F.sum(F.when(takes_left, F.col("bulk")).otherwise(0)).alias("taken"))
+    is_left = F.when(F.col("bulk") > 0, takes_left).otherwise(middle - F.col("bulk_before") < room - F.col("taken"))
+    return scanned.join(F.broadcast(taken), "shard").withColumns(
         {
             "shard": F.col("shard") + F.when(is_left, 0).otherwise(n_left),
             "n_leaves": F.when(is_left, n_left).otherwise(F.col("n_leaves") - n_left),
@@ -105,9 +118,19 @@ def _split(units: DataFrame, scales: Sequence[float]) -> DataFrame:
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
     """Write one Parquet folder per shard under the new folder `path`, with each `document` in `slot` order.
 
-    `assigned` is the result of `assign_shards`. Repeated rows share the first of their slots.
+    `assigned` is the result of `assign_shards`. Repeated rows take their slots in turn.
     """
-    places = assigned.groupBy("row_key", "shard").agg(F.min("slot").alias("slot"))
-    placed = docs.select(row_key(), F.struct("*").alias("document")).join(places, "row_key").drop("row_key")
+    places, keyed = assigned.select("row_key", "shard", "slot"), docs.select(row_key(), F.struct("*").alias("document"))
+    repeated = broadcast_if_small(places.groupBy("row_key").count().where("count > 1").select("row_key"))
+    placed = keyed.join(repeated, "row_key", "left_anti").join(places.join(repeated, "row_key", "left_anti"), "row_key")
+    if not repeated.isEmpty():
+        copies, slots = (_numbered_repeats(rows.join(repeated, "row_key", "left_semi")) for rows in (keyed, places))
+        placed = placed.unionByName(copies.join(slots, ["row_key", "repeat"]).drop("repeat"))
+    placed = placed.drop("row_key")
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
+
+
+def _numbered_repeats(rows: DataFrame) -> DataFrame:
+    pinned = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    return scan_in_order(pinned, ["row_key"], ["row_no"], {"repeat": "1L"}).drop("row_no")

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from geocensus.llm import chat, queries
+from geocensus.llm import chat, queries, sharding
+from geocensus.storage import store
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -19,6 +20,7 @@ def plans_of(spark, sample_dir, monkeypatch):
     frames, frame_type = [], type(spark.range(0))
     checkpoint = frame_type.checkpoint
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(sharding, "store", lambda rows: frames.append(rows) or store(rows))
 
     def plans(query) -> str:
         frames.append(query(spark, sample_dir))

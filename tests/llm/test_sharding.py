@@ -1,7 +1,9 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from geocensus.llm import queries, sharding
@@ -34,6 +36,59 @@ def test_a_hot_text_and_a_single_source_are_spread_over_an_odd_number_of_shards(
     assert sorted(sizes) == [0, 1, 2, 3, 4] and max(sizes.values()) - min(sizes.values()) <= 18
 
 
+def plain_tree(units, n_leaves, scales, bulky):
+    """The leaves for `units` (point, tie-breaker, size), by recursion on lists."""
+    if n_leaves == 1:
+        return [units]
+    widths = [(max(values) - min(values)) / scale for values, scale in zip(zip(*(unit[0] for unit in units)), scales)]
+    units = sorted(units, key=lambda unit: (unit[0][widths.index(max(widths))], unit[1]))
+    total = sum(size for *_, size in units)
+    room, left = total / n_leaves * (n_leaves // 2), []
+    for i, unit in enumerate(units):
+        over_left = max(sum(size for *_, size in units[: i + 1] if size > bulky) - room, 0)
+        over_right = max(sum(size for *_, size in units[i:] if size > bulky) - total + room, 0)
+        if unit[2] > bulky and (over_left, sum(size for *_, size in units[:i]) + unit[2] / 2) < (over_right, room):
+            left.append(unit)
+    for unit in (unit for unit in units if unit[2] <= bulky):
+        if sum(size for *_, size in left) + unit[2] / 2 >= room:
+            break
+        left.append(unit)
+    right = [unit for unit in units if unit not in left]
+    return plain_tree(left, n_leaves // 2, scales, bulky) + plain_tree(right, n_leaves - n_leaves // 2, scales, bulky)
+
+
+@pytest.mark.parametrize("n_shards", [5, 8])
+def test_groups_that_fit_stay_whole_in_even_shards_as_in_a_plain_tree(spark, n_shards):
+    chance = random.Random(n_shards)
+    texts = [f"{i} " * chance.randint(1, 9) for i in range(900)] + ["most of a shard" * 2] * 90 + ["half"] * 350
+    texts += ["small"] * 80 + ["one long text " * 100]
+    rows = [(i, text, chance.gauss(0, 1), chance.expovariate(0.1)) for i, text in enumerate(texts)]
+    rows = [(i, text, 0.0 if i >= 900 else x, y) for i, text, x, y in rows]
+    docs = frame(spark, rows, doc_id=pa.int64(), text=pa.string(), x=pa.float64(), y=pa.float64())
+    assigned = sharding.assign_shards(docs, [F.col("x"), F.col("y")], n_shards)
+    sizes = shard_bytes(assigned, rows)
+    assert all(abs(sizes[shard] * n_shards / sizes.total() - 1) < 0.02 for shard in range(n_shards))
+
+    groups = defaultdict(list)
+    for doc_id, text_hash in tuples(assigned, "row_key.*"):
+        groups[text_hash].append(rows[doc_id])
+    units = [(min(row[2:] for row in own), key, len(own) * (len(own[0][1]) + 1)) for key, own in groups.items()]
+    scales = [max(values) - min(values) for values in zip(*(unit[0] for unit in units))]
+    leaves = plain_tree(units, n_shards, scales, 0.02 * sizes.total() / n_shards)
+    expected = [(row[0], shard) for shard, leaf in enumerate(leaves) for _, key, _ in leaf for row in groups[key]]
+    assert tuples(assigned, "doc_id", "shard") == in_order(expected)
+
+
+def test_a_much_repeated_row_leaves_no_shard_empty_and_is_written_to_each_of_its_slots(spark, tmp_path):
+    rows = [(7, "the same") if i % 3 == 0 else (i, f"text {i}") for i in range(900)]
+    assigned = sharding.assign_shards(frame(spark, rows), [F.col("doc_id")], n_shards=8)
+    sizes = shard_bytes(assigned, rows)
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 18
+    sharding.write_shards(frame(spark, rows), assigned, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert tuples(written, "document.doc_id", "shard", "slot") == tuples(assigned, "doc_id", "shard", "slot")
+
+
 def test_repeats_of_one_row_are_numbered_by_several_tasks(spark, as_if_large):
     rows = [(None, "the same")] * 800
     assigned = sharding.assign_shards(frame(spark, rows), [F.lit("one source")], n_shards=1)
