@@ -4,10 +4,14 @@ For every pivot p, |d(q, p) - d(x, p)| is at most the Euclidean distance d(q, x)
 lower bounds limits the score from above, as q·x = (|q|² + |x|² - d(q, x)²) / 2. Candidates are scored
 from the highest limit down until none can enter the result (Micó, Oncina and Vidal, "A new version
 of the nearest-neighbour approximating and eliminating search algorithm", 1994).
+
+The same bounds eliminate whole blocks. Vectors with the same nearest pivots share a block, which is summed up
+by boxes of pivot distances. A query searches its home block first, and takes its k-th score from there only
+to the blocks with a box that could reach it.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocensus.llm.words import Ragged, places_in_rows
+from geocensus.operators.grouping import broadcast_if_small
+from geocensus.operators.ordering import scan_in_order
+from geocensus.session import n_shuffle_tasks
 from geocensus.storage import materialize
 
 N_PIVOTS = 32
 PIVOT_SAMPLE = 2_048
 VALUES_PER_BLOCK = 1 << 19
 
-_CANDIDATES_PER_QUERY = 8
+_NEAREST_PIVOTS = 6
+_BOXES_PER_BLOCK = 32
+# The boxes of this many blocks are sent to the queries at once: 8 MB with 32 pivots.
+_BLOCKS_PER_LOT = 1_024
 _DISTANCE_STEPS = 32_000
 _LONGEST_RUN = 2_048
 _SCORE_LIMIT = 2.0**62
@@ -68,8 +78,10 @@ class Block(NamedTuple):
     distances: np.ndarray
 
 
-def search_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each query, the ids and scores of the `k` best candidates, and how many had to be scored."""
+def search_block(
+    queries: Block, candidates: Block, k: int, floors: Sequence[int | None] = ()
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each query, the ids and scores of the `k` best candidates not below its floor, and how many were scored."""
     query_norms, norms = (np.square(block.vectors, dtype=np.float64).sum(axis=1) for block in (queries, candidates))
     largest = np.sqrt(query_norms.max() * norms.max())
     if largest >= _SCORE_LIMIT:
@@ -83,12 +95,15 @@ def search_block(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np
     table = np.ascontiguousarray(table.T)
     gaps = np.empty_like(table)
 
-    for query_id, query, norm, to_pivots in zip(queries.ids, queries.vectors.astype(exact), query_norms, query_steps):
+    floors = floors or [None] * len(queries.ids)
+    asked = zip(queries.ids, queries.vectors.astype(exact), query_norms, query_steps, floors)
+    for query_id, query, norm, to_pivots, floor in asked:
         np.abs(np.subtract(table, to_pivots[:, None], out=gaps), out=gaps)
         apart = step * np.maximum(gaps.max(axis=0) - 2, 0)
         limits = ((norms + norm) * (1 + 1e-9) - apart * apart) / 2
-        ids, scores, n_scored, floor = np.empty(0, np.int64), np.empty(0, exact), 0, -np.inf
-        for places, limit in _highest_first(limits, 2 * k):
+        ids, scores, n_scored = np.empty(0, np.int64), np.empty(0, exact), 0
+        floor, n_first = (-np.inf, 2 * k) if floor is None else (floor, max(np.count_nonzero(limits >= floor), 1))
+        for places, limit in _highest_first(limits, n_first):
             if limit < floor:
                 break
             found = vectors.take(places, axis=0) @ query
@@ -120,7 +135,7 @@ def _search_tile(k: int, width: int, n_pivots: int, query_rows: pa.Table, candid
         Block(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), _matrix(rows["distances"], n_pivots))
         for rows in (query_rows, candidate_rows)
     )
-    ids, scores, _ = zip(*search_block(queries, candidates, k))
+    ids, scores, _ = zip(*search_block(queries, candidates, k, query_rows["floor"].to_pylist()))
     query_ids = np.repeat(queries.ids, list(map(len, ids)))
     return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
 
@@ -145,44 +160,104 @@ def top_inner_products(
     """Each query's `k` best candidates as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both sides have `vec_id` and an integer array `vector`. Pivots come from `pivot_sample` candidates
-    and affect only speed. A task searches one block of queries in one block of candidates with about
-    `values_per_block` components. Bounds eliminate little among evenly spread vectors of many dimensions.
+    and affect only speed. A task searches one block of candidates, with about `values_per_block` components,
+    for at most about as many queries. Bounds eliminate little among evenly spread vectors of many dimensions.
 
     A query never finds its own id, ties go to the smaller `vec_id`, and fewer than `k` candidates are all
     returned. Rows with a null id, vector or component take no part, and a repeated id counts once, with its
     greatest vector. Shorter vectors, empty ones too, are padded with zeros. An empty side gives no rows.
-    Components so large that a score could exceed 64 bits raise an error.
+    Components so large that a score could exceed 64 bits raise an error. Other columns are ignored, whatever
+    their names.
     """
-    queries, n_queries, query_width = _usable(queries)
+    queries, _, query_width = _usable(queries)
     candidates, n_candidates, candidate_width = _usable(candidates)
     width = max(query_width, candidate_width)
     sample = candidates.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
     pivots = farthest_first(_matrix(sample["vector"], width), n_pivots)
+    box_rows = max(values_per_block // width // _BOXES_PER_BLOCK, -(-2 * k // _BOXES_PER_BLOCK))
+    block_rows = box_rows * _BOXES_PER_BLOCK
+    n_blocks = max(round(n_candidates / block_rows), 1)
+
+    sides = queries.withColumn("is_query", F.lit(True)).union(candidates.withColumn("is_query", F.lit(False)))
+    places = {"box": f"n_before DIV {box_rows}", "block": f"int(least(n_before DIV {block_rows}, {n_blocks - 1}))"}
+    placed = materialize(_lined_up(sides, pivots).withColumns({name: F.expr(place) for name, place in places.items()}))
+    queries, candidates = placed.where("is_query"), placed.where("NOT is_query")
+    search = partial(_search_visited, candidates, block_rows, partial(_search_tile, k, width, len(pivots)))
+
+    hits = search(queries.withColumn("floor", F.lit(None).cast("long")))
+    if n_blocks > 1:
+        hits = materialize(hits)
+        floors = hits.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "floor")
+        queries = materialize(queries.join(floors, "vec_id", "left"))
+        visits = _visits(queries, materialize(_boxes(candidates, len(pivots))), n_blocks)
+        hits = hits.union(search(visits))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _lined_up(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add the `distances` to the pivots, and the candidates `n_before` each row in the order of nearest pivots."""
+
+    @F.arrow_udf("struct<distances: array<float>, nearest: array<int>>")
+    def measured(vectors: pa.Array) -> pa.Array:
+        table = pivot_distances(_matrix(vectors, pivots.shape[1]), pivots)
+        columns = table, np.argsort(table, axis=1, kind="stable")[:, :_NEAREST_PIVOTS].astype(np.int32)
+        lists = (Ragged.of_lengths(each.ravel(), np.full(*each.shape)).to_lists(each.dtype) for each in columns)
+        return pa.StructArray.from_arrays(list(lists), ["distances", "nearest"])
+
+    indexed = materialize(rows.withColumn("index", measured("vector")).select(*rows.columns, "index.*"))
+    indexed = indexed.withColumn("radius", F.array_min("distances"))
+    return scan_in_order(indexed, [], ["nearest", "radius", "vec_id", "is_query"], {"n_before": "int(NOT is_query)"})
+
+
+def _boxes(candidates: DataFrame, n_pivots: int) -> DataFrame:
+    """Per box of each `block`, its members' `low` and `high` distances to each pivot."""
+    sides = (F.array(*(end(F.col("distances")[i]) for i in range(n_pivots))) for end in (F.min, F.max))
+    return candidates.groupBy("block", "box").agg(*sides).toDF("block", "box", "low", "high")
+
+
+def _visits(queries: DataFrame, boxes: DataFrame, n_blocks: int) -> DataFrame:
+    """Each query once for each other `block` in which a candidate might score at least its `floor`."""
 
-    @F.arrow_udf("array<float>")
-    def distances(vectors: pa.Array) -> pa.Array:
-        table = pivot_distances(_matrix(vectors, width), pivots)
-        return Ragged.of_lengths(table.ravel(), np.full(len(table), len(pivots))).to_lists(np.float32)
-
-    n_blocks = {
-        "query_block": n_queries * width * _CANDIDATES_PER_QUERY // values_per_block + 1,
-        "candidate_block": n_candidates * width // values_per_block + 1,
-    }
-    n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(n_tasks, 2 * n_blocks["query_block"] * n_blocks["candidate_block"])
-
-    def in_tiles(rows: DataFrame, own: str, other: str):
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks[own])).cast("int")
-        indexed = rows.withColumns({"distances": distances("vector"), own: block})
-        copied = indexed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
+    def of_lot(first_block: int) -> DataFrame:
+        lot = boxes.where(F.col("block").between(first_block, first_block + _BLOCKS_PER_LOT - 1)).toArrow()
+        n_pivots, blocks = len(lot["low"][0]), lot["block"].to_numpy()
+        low, high = (_matrix(lot[side], n_pivots) for side in ("low", "high"))
+
+        @F.arrow_udf("array<int>")
+        def within_reach(distances: pa.Array, floors: pa.Array) -> pa.Array:
+            floors = floors.cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
+            asked = zip(_matrix(distances, n_pivots), floors)
+            found = [np.unique(blocks[_box_limits(to_pivots, low, high) >= floor]) for to_pivots, floor in asked]
+            return pa.array(found, pa.list_(pa.int32()))
+
+        others = F.explode_outer(F.array_remove(within_reach("distances", "floor"), F.col("block")))
+        return materialize(queries.select("vec_id", others.alias("block")).dropna())
+
+    visits = reduce(DataFrame.union, map(of_lot, range(0, n_blocks, _BLOCKS_PER_LOT)))
+    return queries.drop("block").join(visits, "vec_id")
+
+
+def _box_limits(to_pivots: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The highest score that each box could hold. The first pivot is the origin, so its distance is a length."""
+    rounding = 1e-6 * float(max(to_pivots.max(), high.max()))
+    apart = (np.maximum(low - to_pivots, to_pivots - high).max(axis=1).astype(np.float64) - rounding).clip(min=0)
+    length, longest = float(to_pivots[0]) + rounding, high[:, 0].astype(np.float64) + rounding
+    return np.minimum((length**2 + longest**2 - apart**2) / 2, length * longest)
+
+
+def _search_visited(candidates: DataFrame, queries_per_tile: int, search_tile: partial, visits: DataFrame) -> DataFrame:
+    """Search each visited `block` for its visitors. A block with very many is copied, and shares them out."""
+    n_tiles = F.ceil(F.count("*") / queries_per_tile).cast("int").alias("n_tiles")
+    tiles = broadcast_if_small(visits.groupBy("block").agg(n_tiles))
+
+    def in_tiles(rows: DataFrame, tile: str, *more: str):
+        dealt = rows.join(tiles, "block").selectExpr("block", f"{tile} AS tile", "vec_id", "vector", "distances", *more)
         # A tile's work is far more than its bytes suggest, so tiles must not be coalesced by size.
-        return copied.repartition(n_tasks, *n_blocks).groupBy(*n_blocks)
+        return dealt.toDF(*dealt.columns).repartition(n_shuffle_tasks(rows), "block", "tile").groupBy("block", "tile")
 
-    search = partial(_search_tile, k, width, len(pivots))
-    hits = (
-        in_tiles(queries, "query_block", "candidate_block")
-        .cogroup(in_tiles(candidates, "candidate_block", "query_block"))
-        .applyInArrow(lambda left, right: search(left, right), "query_id long, vec_id long, score long")
+    return (
+        in_tiles(visits, "int(pmod(xxhash64(vec_id), n_tiles))", "floor")
+        .cogroup(in_tiles(candidates, "explode(sequence(0, n_tiles - 1))"))
+        .applyInArrow(lambda left, right: search_tile(left, right), "query_id long, vec_id long, score long")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
