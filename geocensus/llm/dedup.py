@@ -16,12 +16,45 @@ from geocensus.storage import materialize
 
 CHUNK_BYTES = 2_048
 
-# A sentence or a line, or as much of an endless one as should stay together.
-_SEGMENT = r"[^\n.]{1,8192}+[\n.]?|[\n.]"
+_SENTENCE = r"[^\n.]++[\n.]?|[\n.]"
+# A longer stretch has no sentences of that kind, as in other scripts, and is cut into phrases by a sliding hash.
+_LONGEST_SENTENCE = 1_024
+_PHRASE_CHARACTERS = 64
+_WINDOW_BYTES = 16
+
+
+def _phrases(stretch: Column) -> Column:
+    """Cut before each character that a hash of the preceding bytes selects, but never within a run of one byte."""
+
+    def of_bytes(data: Column) -> Column:
+        def window(place: Column) -> Column:
+            return F.substring(data, place - _WINDOW_BYTES, _WINDOW_BYTES)
+
+        def is_cut(place: Column) -> Column:
+            starts_character = ~F.substring(data, place, 1).between(b"\x80", b"\xbf")
+            is_selected = F.xxhash64(window(place)) % _PHRASE_CHARACTERS == 0
+            return is_selected & starts_character & (window(place) != window(place - 1))
+
+        def between(cuts: Column) -> Column:
+            starts, ends = F.array_prepend(cuts, 1), F.array_append(cuts, F.length(data) + 1)
+            return F.zip_with(starts, ends, lambda start, end: F.substring(data, start, end - start).cast("string"))
+
+        return once(F.filter(F.sequence(F.lit(_WINDOW_BYTES + 2), F.length(data)), is_cut), between)
+
+    is_long = F.octet_length(stretch) > _LONGEST_SENTENCE
+    return F.when(is_long, once(stretch.cast("binary"), of_bytes)).otherwise(F.array(stretch))
+
+
+def _segments(sentences: Column) -> Column:
+    has_long = F.exists(sentences, lambda sentence: F.octet_length(sentence) > _LONGEST_SENTENCE)
+    return F.when(has_long, F.flatten(F.transform(sentences, _phrases))).otherwise(sentences)
 
 
 def content_defined_chunks(text: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
-    """Cut a text into chunks of about `chunk_bytes`, each ending with a sentence that its own hash selects."""
+    """Cut a text into chunks of about `chunk_bytes`, each ending with a sentence or phrase that its hash selects.
+
+    No cut depends on a position, so in any script an edit changes only the chunks around it.
+    """
 
     def chunks(segments: Column) -> Column:
         def end(segment: Column, i: Column) -> Column:
@@ -37,7 +70,7 @@ def content_defined_chunks(text: Column, chunk_bytes: int = CHUNK_BYTES) -> Colu
 
         return once(F.filter(F.transform(segments, end), lambda place: place.isNotNull()), between)
 
-    return once(F.regexp_extract_all(text, F.lit(_SEGMENT), 0), chunks)
+    return once(once(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), _segments), chunks)
 
 
 def chunk_recipes(

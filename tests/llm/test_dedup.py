@@ -1,3 +1,4 @@
+import random
 from hashlib import sha256
 
 import pytest
@@ -32,6 +33,16 @@ def test_chunks_make_up_the_text_and_survive_an_insertion(spark):
     assert len(set(chunks) - set(shifted)) <= 1
 
 
+@pytest.mark.parametrize("letters", [range(0x4E00, 0x5200), range(0xE01, 0xE2F), range(0x1F600, 0x1F640), b"acgt"])
+def test_an_insertion_changes_at_most_two_chunks_of_a_text_without_sentences(spark, letters):
+    text = "".join(map(chr, random.Random(1).choices(letters, k=40_000)))
+    edited = [text[:place] + "+" + text[place:] for place in range(0, 40_000, 4_000)]
+    cut = frame(spark, list(enumerate([text, *edited]))).select("doc_id", dedup.content_defined_chunks(F.col("text")))
+    chunks, *others = (found for _, found in sorted(cut.collect()))
+    assert "".join(chunks) == text and len(chunks) > 10
+    assert all(len(set(chunks) - set(shifted)) <= 2 for shifted in others)
+
+
 def test_only_a_to_z_are_lower_cased(spark):
     rows = [(0, f"{text}Z{text.upper()}") for text in hard_texts(500)]
     for text, found in frame(spark, rows).select("text", lower_ascii(F.col("text"))).collect():
