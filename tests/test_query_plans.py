@@ -65,7 +65,11 @@ def test_the_top_wards_are_cut_before_the_shuffle(spark, awkward_dir):
 
 
 def test_costly_expressions_are_evaluated_once(spark, awkward_dir):
-    assert plan_of(files.scan_geojson(spark, awkward_dir)).count("from_json(") == 2
+    plan = plan_of(files.scan_geojson(spark, awkward_dir))
+    # The file, a collection's members, and the coordinates of a plain shape and of a member.
+    parses = {"StructField(documents": 1, "ArrayType(StructType": 1, "ArrayType(ArrayType": 2}
+    assert {schema: plan.count(f"from_json({schema}") for schema in parses} == parses
+    assert plan.count("from_json(") == sum(parses.values())
     assert plan_of(shapes.ward_centroids(spark, awkward_dir)).count("ATANH(") == 1
 
 
