@@ -8,16 +8,19 @@ from pyspark.sql import SparkSession
 
 from geocensus.jobs import all_jobs, writes_output
 from geocensus.session import build_session
-from geocensus.sources.files import read_files
+from geocensus.sources.files import MAX_ROW_BYTES, read_files
 from geocensus.sources.tables import SCHEMAS, Tables, ddl
 from geocensus.storage import Location, OutputFolder
 from geocensus.vietnam import VIETNAM_2019
 
 
-def import_files(spark: SparkSession, files_dir: str, data_dir: str) -> None:
-    """Store the files under `files_dir` as the table source_files, and the Vietnamese rules if there are none."""
+def import_files(spark: SparkSession, files_dir: str, data_dir: str, max_row_bytes: int = MAX_ROW_BYTES) -> None:
+    """Store the files under `files_dir` as the table source_files, and the Vietnamese rules if there are none.
+
+    Files over `max_row_bytes` are only listed. Jobs read them in place, so they must stay there.
+    """
     outputs = OutputFolder(Location(spark, data_dir))
-    outputs.write_table(read_files(spark, files_dir), "source_files.parquet")
+    outputs.write_table(read_files(spark, files_dir, max_row_bytes), "source_files.parquet")
     if not Tables(spark, data_dir).location("name_rules").exists():
         rules = spark.createDataFrame(list(VIETNAM_2019.rules), ddl(SCHEMAS["name_rules"]))
         outputs.write_table(rules.repartition(1), "name_rules.parquet")
@@ -40,20 +43,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     importer = commands.add_parser("import", help="turn a folder of raw files into input tables")
     importer.add_argument("--files", required=True, help="folder with GeoJSON files, shapefiles and workbooks")
     importer.add_argument("--data", required=True, help="folder for the input tables")
+    importer.add_argument("--max-row-bytes", type=int, default=MAX_ROW_BYTES, help="larger files are read in place")
     runner = commands.add_parser("run", help="run a job")
     runner.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     runner.add_argument("--data", required=True, help="folder with the input tables")
     runner.add_argument("--out", help="folder for outputs and saved progress")
     runner.add_argument("--file-name", nargs=2, action="append", metavar=("KIND", "NAME"), help="a kind's file name")
     runner.add_argument("--manifest", help="take delivered files from this output of delivery_manifest")
-    runner.add_argument("--zooms", nargs="+", type=int, help="zoom levels of vector tiles")
+    runner.add_argument("--zooms", nargs="+", type=int, help="zoom levels of vector or image tiles")
     runner.add_argument("--batch-bytes", type=int, help="most bytes of input files in one batch of a stream")
     options = parser.parse_args(arguments)
 
     if options.command == "list":
         print("\n".join(f"{name:31} {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
     elif options.command == "import":
-        import_files(build_session(), options.files, options.data)
+        import_files(build_session(), options.files, options.data, options.max_row_bytes)
     else:
         given = {name: getattr(options, name) for name in ("manifest", "zooms", "batch_bytes")}
         given["file_names"] = dict(options.file_name or ())

@@ -7,11 +7,24 @@ from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
 from geocensus.operators.grouping import join_alike
+from geocensus.plans.atlas import ATLAS_COLUMNS, atlas
+from geocensus.plans.boundaries import as_is
 from geocensus.plans.census import COUNTS, flat_report
+from geocensus.sources.blocks import with_digests
 from geocensus.sources.delimited import read_csv, write_csv
 from geocensus.sources.delivery import decode_table, table_rows
 from geocensus.sources.files import OK, path_ends_in
-from geocensus.sources.geojson import decode_geojson, geojson_features, geometry_types, read_geojson, write_geojson
+from geocensus.sources.geojson import (
+    GEOJSON_ENDINGS,
+    check_geojson,
+    decode_geojson,
+    geojson_features,
+    geometry_types,
+    read_feature_lines,
+    read_geojson,
+    write_feature_lines,
+    write_geojson,
+)
 from geocensus.sources.shapefile import decode_shapefiles, shapefile_records
 from geocensus.sources.tables import SCHEMAS, Tables
 from geocensus.sources.workbook import check_workbooks, decode_workbooks, sheet_cells
@@ -39,7 +52,7 @@ def geometry_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such features would be published without a shape. `first_unread` is the number of the first, from 0.
     """
-    features = geometry_types(decode_geojson(_delivered(spark, data_dir).where(path_ends_in(".geojson"))))
+    features = geometry_types(decode_geojson(_delivered(spark, data_dir).where(path_ends_in(*GEOJSON_ENDINGS))))
     return features.groupBy("path", "geometry_type").agg(
         F.count("*").alias("n_features"),
         F.count_if("is_unread").alias("n_unread"),
@@ -76,14 +89,9 @@ def scan_excel_multiheader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each delivered file a status, name the first upload of each copy, and quarantine what is unreadable."""
-    files = _delivered(spark, data_dir).selectExpr(
-        "*",
-        "substring_index(path, '.', -1) AS format",
-        "bigint(length(content)) AS n_bytes",
-        "sha2(content, 256) AS digest",
-    )
+    files = with_digests(_delivered(spark, data_dir)).withColumn("format", F.substring_index("path", ".", -1))
     checks = [
-        decode_geojson(files.where(path_ends_in(".geojson"))).drop("features"),
+        check_geojson(files.where(path_ends_in(".geojson"))),
         check_workbooks(files.where(path_ends_in(".xlsx"))),
         decode_shapefiles(files),
     ]
@@ -111,6 +119,18 @@ def sink_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def export_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the atlas as line-delimited GeoJSON, which other tools can load in parallel, and read it back.
+
+    `area_sqm` is measured anew from the geometry that was read.
+    """
+    path = OutputFolder.for_input(spark, data_dir, out_dir, "export_feature_lines").claim("atlas_features").path
+    wards = atlas(Tables(spark, data_dir), geometry=as_is).select(*ATLAS_COLUMNS, "geometry")
+    write_feature_lines(wards, path, mode="overwrite")
+    features = read_feature_lines(spark, path, dict(wards.drop("geometry").dtypes))
+    return features.withColumn("area_sqm", geometry.area_sqm("geometry")).select(*ATLAS_COLUMNS)
+
+
 def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the flattened population report as CSV without loss, and return the records read back."""
     path = OutputFolder.for_input(spark, data_dir, out_dir, "sink_csv").claim("census_rows").path

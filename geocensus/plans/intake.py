@@ -44,11 +44,11 @@ def convert_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = outputs.claim("converted_shapefiles").path
     write_geojson(features, path, mode="overwrite", split_by="shapefile", json_properties="properties")
 
-    origin = {"source_path": "string", "record_no": "bigint", "source_epsg": "int"}
+    origin = {"source_path": "string", "source_record": "bigint", "source_epsg": "int"}
     content = {"com_name": "string", "dist_name": "string", "geometry": geometry.GEOMETRY_TYPE}
     converted = read_geojson(spark, path, origin | content).select(
         F.col("source_path").alias("path"),
-        "record_no",
+        F.col("source_record").alias("record_no"),
         F.lit("converted").alias("outcome"),
         F.col("source_epsg").alias("epsg"),
         "com_name",
@@ -85,7 +85,9 @@ def _kinds_by_content(files: DataFrame) -> DataFrame:
     reports = decode_workbooks(files.where(path_ends_in(".xlsx")), header_rows=2).selectExpr(
         "path", "status", f"CASE array_max(transform(header, cells -> size(cells))) {' '.join(widths)} END", "false"
     )
-    return reduce(DataFrame.union, [maps, surveys, reports]).distinct()
+    # Of a large map's pieces, those with wards decide.
+    by_file = reduce(DataFrame.union, [maps, surveys, reports]).groupBy("path", "status")
+    return by_file.agg(*(F.max(name).alias(name) for name in ("kind", "maps_surveyed_city")))
 
 
 def delivery_manifest(

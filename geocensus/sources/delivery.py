@@ -11,7 +11,8 @@ from geocensus.rules import SURVEY_EPSG, NameRules
 from geocensus.session import side_by_side
 from geocensus.sources.files import OK, path_ends_in, unreadable
 from geocensus.sources.geojson import decode_geojson, geojson_features
-from geocensus.sources.shapefile import SIDECARS, decode_shapefiles, shapefile_records
+from geocensus.sources.record_ranges import SIDECARS
+from geocensus.sources.shapefile import decode_shapefiles, shapefile_records
 from geocensus.sources.tables import SCHEMAS
 from geocensus.sources.workbook import decode_workbooks, sheet_table
 from geocensus.storage import materialize

@@ -1,17 +1,24 @@
-"""Raw files as rows (path, modified_at, content), and decoding them inside tasks."""
+"""Raw files as rows (path, modified_at, content), and decoding them inside tasks.
+
+A file that is too large for a row stays in place: its content is null and its path is its URI.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from geocensus.storage import input_files, n_input_files
+from geocensus.operators.grouping import broadcast_if_small
+from geocensus.storage import input_files, materialize, n_input_files
 
 OK, EMPTY, INCOMPLETE, DAMAGED = "ok", "empty", "incomplete", "damaged"
+MAX_ROW_BYTES = 64 * 1024 * 1024
+IS_IN_PLACE = "(content IS NULL AND contains(path, '://'))"
 
 _RECORDS_PER_CHUNK = 1_000
 _BYTES_PER_BATCH = 16 * 1024 * 1024
@@ -25,10 +32,14 @@ class UnreadableFile(Exception):
         self.status = status
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under `folder`, in the form of the source_files table."""
+def read_files(spark: SparkSession, folder: str, max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
+    """All files under `folder`, in the form of the source_files table. Those over `max_row_bytes` stay in place."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = found.selectExpr("input_file_name() AS uri", "modificationTime AS modified_at", "content")
+    small, large = (
+        found.where(size).selectExpr("input_file_name() AS uri", "modificationTime AS modified_at", content)
+        for size, content in ((f"length <= {max_row_bytes}", "content"), (f"length > {max_row_bytes}", "NULL"))
+    )
+    files = small.union(large)
     # The scan skips files without bytes, but its listing has them, and they should be reported.
     if found.count() < n_input_files(found):
         empty = input_files(found).join(files, "uri", "left_anti")
@@ -45,35 +56,53 @@ def path_ends_in(*endings: str) -> Column:
     return first
 
 
-def in_chunks(records: Iterable) -> Iterator[list]:
-    """Cut a file's records into at least one short list, so that a large file never becomes one huge row."""
-    remaining = iter(records)
-    yield list(islice(remaining, _RECORDS_PER_CHUNK))
-    while chunk := list(islice(remaining, _RECORDS_PER_CHUNK)):
-        yield chunk
+def open_in_place(uri: str) -> pa.NativeFile:
+    """Open a file for reading ranges of it, with PyArrow's client for its file system."""
+    scheme, _, rest = uri.partition("://")
+    system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{quote(rest, safe='/:@')}")
+    return system.open_input_file(path)
 
 
-def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[dict]], chunk_schema: str | None) -> DataFrame:
+def in_chunks(records: Iterable, most: int = _RECORDS_PER_CHUNK, weigh: Callable = lambda _: 1) -> Iterator[list]:
+    """Cut a file's records into at least one short list, so that a large file never becomes one huge row."""
+    chunk, weight = [], 0
+    for record in records:
+        if weight >= most:
+            yield chunk
+            chunk, weight = [], 0
+        chunk.append(record)
+        weight += weigh(record)
+    yield chunk
+
+
+def decode_files(
+    files: DataFrame, decode: Callable[[dict], Iterable[dict]], chunk_schema: str | None, streams: bool = False
+) -> DataFrame:
     """Run `decode` on each file row, which yields the file's contents in chunks of `chunk_schema`.
 
     The result has the columns of `files` that are not binary, `status` and the chunk's columns.
     A file counts only if it decodes to its end; one without chunks still gets a row for its
     status. Without `chunk_schema`, files are only checked.
+
+    A task holds a file's chunks until its end, unless it `streams`. Then they leave at once, and the
+    caller withdraws those of a file that fails later with `whole_files_only`.
     """
     kept = [field for field in files.schema if field.dataType != BinaryType()]
     added = StructType.fromDDL(f"status string, {chunk_schema}" if chunk_schema else "status string")
     schema = StructType(kept + added.fields)
     arrow_schema = to_arrow_schema(schema)
 
-    def decode_one(file: dict) -> list[pa.RecordBatch]:
+    def decode_one(file: dict) -> Iterator[pa.RecordBatch]:
         def as_batch(**decoded) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([file | decoded], arrow_schema)
 
         try:
-            chunks = [as_batch(status=OK, **chunk) for chunk in decode(file) if chunk_schema]
+            chunks = (as_batch(status=OK, **chunk) for chunk in decode(file) if chunk_schema)
+            chunks = chunks if streams else iter(list(chunks))
+            yield next(chunks, None) or as_batch(status=OK)
+            yield from chunks
         except UnreadableFile as problem:
-            return [as_batch(status=problem.status)]
-        return chunks or [as_batch(status=OK)]
+            yield as_batch(status=problem.status)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready, n_bytes = [], 0
@@ -90,6 +119,14 @@ def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[dict]], chu
     return files.mapInArrow(decode_all, schema)
 
 
+def whole_files_only(chunks: DataFrame) -> DataFrame:
+    """Store decoded chunks, and leave just one row of any file of which a part is not ok. Damage outranks the rest."""
+    chunks = materialize(chunks)
+    worst = F.expr(f"min_by(struct(*), struct(status != '{DAMAGED}', status)) AS worst")
+    failed = broadcast_if_small(chunks.where(f"status != '{OK}'").groupBy("path").agg(worst).select("worst.*"))
+    return chunks.join(failed.select("path"), "path", "left_anti").select(*chunks.columns).union(failed)
+
+
 def unreadable(decoded: DataFrame) -> DataFrame:
     """The path and status of each file that a decoder could not read."""
     return decoded.where(f"status != '{OK}'").select("path", "status")

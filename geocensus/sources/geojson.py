@@ -1,4 +1,4 @@
-"""GeoJSON FeatureCollections of polygons, parsed and printed by Spark's own JSON functions."""
+"""GeoJSON collections and sequences of polygon features, parsed and printed by Spark's own JSON functions."""
 
 import struct
 from collections.abc import Iterator, Sequence
@@ -8,18 +8,28 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geocensus.functions.formulas import fields_of
 from geocensus.functions.geometry import GEOMETRY_TYPE
-from geocensus.sources.files import DAMAGED, EMPTY, OK
+from geocensus.operators.grouping import broadcast_if_small
+from geocensus.sources.blocks import Blocks, split_large
+from geocensus.sources.feature_cuts import BETWEEN_FEATURES, feature_ranges
+from geocensus.sources.files import DAMAGED, EMPTY, OK, path_ends_in
 from geocensus.sources.tables import ddl
-from geocensus.storage import Location
+from geocensus.storage import Location, materialize
+
+# The endings of files with one feature per line, or per record separator as in RFC 8142.
+SEQUENCE_ENDINGS = (".geojsonl", ".geojsons", ".geojsonseq", ".ndjson")
+GEOJSON_ENDINGS = (".geojson", *SEQUENCE_ENDINGS)
 
 # Most readers parse a collection whole, so files are kept small.
 MAX_FILE_BYTES = 16 * 1024 * 1024
 
+# No row can hold much more, so this long a stretch in which no feature starts counts as damage.
+_LONGEST_PIECE = 1024**3
+_BLANK = "\N{BYTE ORDER MARK}\x1e \t\r\n"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,31 +40,94 @@ _WITHOUT_AREA = "array('Point', 'MultiPoint', 'LineString', 'MultiLineString')"
 
 
 def decode_geojson(files: DataFrame, properties: Sequence[str] | None = ()) -> DataFrame:
-    """Replace each file's `content` by `status` and `features`, which is null unless the file is ok.
+    """Replace each file's `content` by `status` and, in one or more rows, its `features` from `first_feature` on.
+
+    A file is ok if it is one whole FeatureCollection or, with one of the `SEQUENCE_ENDINGS`, nothing but
+    whole features. Any other has a single row without features. A large file is parsed by many tasks.
 
     `properties` names the text properties to read, in their case in the file. None reads all, as a map.
     """
+    small, blocks = split_large(files)
+    kept = [name for name in files.columns if name != "content"]
+    is_ok = "is_sound AND type = 'FeatureCollection'"
+    decoded = _parsed(small, properties).selectExpr(
+        *kept,
+        f"CASE WHEN is_empty THEN '{EMPTY}' WHEN {is_ok} THEN '{OK}' ELSE '{DAMAGED}' END AS status",
+        "0L AS first_feature",
+        f"CASE WHEN {is_ok} THEN features END AS features",
+    )
+    return decoded.unionByName(blocks.with_file_columns(_decode_pieces(blocks, properties))) if blocks else decoded
+
+
+def check_geojson(files: DataFrame) -> DataFrame:
+    """Replace each file's `content` by its `status`."""
+    return decode_geojson(files).drop("first_feature", "features").distinct()
+
+
+def _decode_pieces(blocks: Blocks, properties: Sequence[str] | None) -> DataFrame:
+    """Parse ranges of whole features on their own, and then number and judge them file by file."""
+    is_sequence = path_ends_in(*SEQUENCE_ENDINGS)
+    byte_range = f"struct(path, start, if(end - start > {_LONGEST_PIECE}, start, end) AS end) AS content"
+    ranges = feature_ranges(blocks, is_sequence).selectExpr("path", "start", "is_last", byte_range)
+    # A piece of a collection is completed to one. The null stands for the next piece's first feature.
+    is_cut_short = ~is_sequence & ~F.col("is_last")
+    opening = F.when(~is_sequence & (F.col("start") > 0), F.lit(b'{"features": [')).otherwise(F.lit(b""))
+    closing = F.when(is_cut_short, F.lit(b"null]}")).otherwise(F.lit(b""))
+    completed = F.when(F.length("content") > 0, F.concat(opening, "content", closing))
+    pieces = _parsed(blocks.gather(ranges, "content").withColumn("content", completed), properties)
+    n_features = F.greatest(F.array_size("features") - is_cut_short.cast("int"), F.lit(0))
+    pieces = materialize(pieces.withColumn("features", F.slice("features", 1, n_features)))
+
+    in_order = Window.partitionBy("path").orderBy("start")
+    file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_ok = F.every("is_sound").over(file) & (F.last("type", ignorenulls=True).over(file) == "FeatureCollection")
+    verdicts = pieces.selectExpr("path", "start", "is_sound", "type", "size(features) AS n_features").select(
+        "path",
+        "start",
+        F.when(is_ok, OK).otherwise(DAMAGED).alias("status"),
+        F.zeroifnull(F.sum("n_features").over(in_order) - F.col("n_features")).alias("first_feature"),
+    )
+    judged = pieces.join(broadcast_if_small(verdicts), ["path", "start"]).where(f"status = '{OK}' OR start = 0")
+    return judged.selectExpr("path", "status", "first_feature", f"if(status = '{OK}', features, NULL) AS features")
+
+
+def _feature_type(properties: str) -> str:
+    return f"struct<type: string, properties: {properties}, geometry: {_SHAPE}>"
+
+
+def _parsed(files: DataFrame, properties: Sequence[str] | None) -> DataFrame:
+    """Replace `content` by whether it `is_empty` or `is_sound` as one JSON object, and its `type` and `features`."""
     read = "map<string, string>" if properties is None else f"struct<{ddl(dict.fromkeys(properties, 'string'))}>"
-    feature = f"struct<properties: {read}, geometry: {_SHAPE}>"
-    schema = f"documents array<struct<type: string, features: array<{feature}>>>, closed boolean, malformed string"
+    collection = f"struct<type: string, features: array<{_feature_type(read)}>>"
+    schema = f"documents array<{collection}>, closed boolean, malformed string"
     text = F.ltrim(F.try_validate_utf8(F.expr("string(content)")), F.lit("\N{BYTE ORDER MARK}"))
+    is_sequence = path_ends_in(*SEQUENCE_ENDINGS)
+    listed = F.regexp_replace(F.trim(text, F.lit(_BLANK)), BETWEEN_FEATURES, "},")
+    text = F.when(is_sequence, _enclosed('{"type": "FeatureCollection", "features": [', listed, "]}")).otherwise(text)
     # Spark stops after the first JSON value; inside an envelope, anything trailing is an error.
-    envelope = F.concat(F.lit('{"documents": ['), text, F.lit('], "closed": true}'))
+    envelope = _enclosed('{"documents": [', text, '], "closed": true}')
     kept = [name for name in files.columns if name != "content"]
     parsed = files.select(
         *kept,
         F.expr("length(content) = 0 AS is_empty"),
         fields_of(F.from_json(envelope, schema, _STRICT_JSON)),
     )
-    complete = """malformed IS NULL AND closed AND size(documents) = 1
-                  AND get(documents, 0).type = 'FeatureCollection' AND get(documents, 0).features IS NOT NULL"""
-    return parsed.selectExpr(
+    features = F.get("documents", 0)["features"]
+    is_complete = F.expr("malformed IS NULL AND closed AND size(documents) = 1") & features.isNotNull()
+    is_sound = is_complete & (~is_sequence | F.forall(features, lambda feature: feature["type"] == "Feature"))
+    return parsed.select(
         *kept,
-        f"CASE WHEN is_empty THEN '{EMPTY}' WHEN {complete} THEN '{OK}' ELSE '{DAMAGED}' END AS status",
-        f"CASE WHEN {complete} THEN documents[0].features END AS features",
+        "is_empty",
+        is_sound.eqNullSafe(True).alias("is_sound"),
+        F.get("documents", 0)["type"].alias("type"),
+        features.alias("features"),
     )
 
 
+def _enclosed(opening: str, text: Column, closing: str) -> Column:
+    return F.concat(F.lit(opening), text, F.lit(closing))
+
+
 def _polygons(shape: str) -> str:
     """SQL for the polygons of a Polygon or MultiPolygon; null for other types and wrongly nested coordinates."""
     coordinates = f"""CASE {shape}.type
@@ -78,11 +151,11 @@ def geojson_features(decoded: DataFrame) -> DataFrame:
     A GeometryCollection gives the polygons among its members. Points, lines, nested collections and wrongly
     nested coordinates give null, never a part of the shape; `geometry_types` tells where that happens.
     """
-    kept = [name for name in decoded.columns if name not in ("status", "features")]
+    kept = [name for name in decoded.columns if name not in ("status", "first_feature", "features")]
     properties = decoded.schema["features"].dataType.elementType["properties"].dataType.names
-    return decoded.selectExpr(*kept, "posexplode(features) AS (feature_no, feature)").selectExpr(
+    return decoded.selectExpr(*kept, "first_feature", "posexplode(features) AS (place, feature)").selectExpr(
         *kept,
-        "bigint(feature_no) AS feature_no",
+        "first_feature + place AS feature_no",
         *(f"feature.properties.`{name}` AS `{name.lower()}`" for name in properties),
         f"{_geometry('feature.geometry')} AS geometry",
     )
@@ -90,14 +163,25 @@ def geojson_features(decoded: DataFrame) -> DataFrame:
 
 def geometry_types(decoded: DataFrame) -> DataFrame:
     """Per feature, `path`, `feature_no`, `geometry_type` and `is_unread`: it has a geometry that is read as null."""
-    return decoded.selectExpr("path", "posexplode(features) AS (feature_no, feature)").selectExpr(
+    return decoded.selectExpr("path", "first_feature", "posexplode(features) AS (place, feature)").selectExpr(
         "path",
-        "bigint(feature_no) AS feature_no",
+        "first_feature + place AS feature_no",
         "feature.geometry.type AS geometry_type",
         f"feature.geometry IS NOT NULL AND {_geometry('feature.geometry')} IS NULL AS is_unread",
     )
 
 
+def _printed(features: DataFrame, json_properties: str | None = None) -> str:
+    """SQL for each row as a Feature on one line."""
+    columns = ", ".join(f"`{name}`" for name in features.columns if name != "geometry")
+    properties = f"parse_json(`{json_properties}`)" if json_properties else f"struct({columns})"
+    return f"""to_json(
+        struct('Feature' AS type,
+               {properties} AS properties,
+               if(geometry IS NULL, NULL, struct('MultiPolygon' AS type, geometry AS coordinates)) AS geometry),
+        map('ignoreNullFields', 'false'))"""
+
+
 def write_geojson(
     features: DataFrame,
     path: str,
@@ -111,18 +195,9 @@ def write_geojson(
     All columns but `geometry` become properties, unless the column `json_properties` holds them as JSON.
     With `split_by`, each value of that column gets a subfolder, and a large one is written by many tasks.
     """
-    columns = ", ".join(f"`{name}`" for name in features.columns if name != "geometry")
-    properties = f"parse_json(`{json_properties}`)" if json_properties else f"struct({columns})"
     # Spark files empty text under the same folder name as null, so it is spelled out.
     group = f"""if(`{split_by}` = '', '""', string(`{split_by}`))""" if split_by else "string(NULL)"
-    printed = features.selectExpr(
-        f"{group} AS folder",
-        f"""to_json(
-                struct('Feature' AS type,
-                       {properties} AS properties,
-                       if(geometry IS NULL, NULL, struct('MultiPolygon' AS type, geometry AS coordinates)) AS geometry),
-                map('ignoreNullFields', 'false')) AS text""",
-    )
+    printed = features.selectExpr(f"{group} AS folder", f"{_printed(features, json_properties)} AS text")
     if split_by:
         printed = printed.hint("rebalance", "folder").sortWithinPartitions("folder")
     collections = printed.selectExpr("folder", "binary(text) AS text").mapInArrow(
@@ -175,3 +250,31 @@ def read_geojson(spark: SparkSession, path: str, columns: dict[str, str]) -> Dat
     feature = F.from_json(F.rtrim("value", F.lit(",")), ddl(members), {"mode": "FAILFAST"})
     values = (f"properties.`{name}`" if name in properties else "geometry.coordinates AS geometry" for name in columns)
     return lines.select(fields_of(feature)).selectExpr(*values)
+
+
+def write_feature_lines(features: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of `.geojsonl` files with one Feature per line. All columns but `geometry` become properties."""
+    features.selectExpr(_printed(features)).write.mode(mode).text(path)
+    Location(features.sparkSession, path).rename_parts(".txt", SEQUENCE_ENDINGS[0])
+
+
+def read_feature_lines(spark: SparkSession, path: str, properties: dict[str, str]) -> DataFrame:
+    """Read any tool's line-delimited features in one pass, with Spark's own splits and decompression.
+
+    Gives these `properties` with their SQL types, `geometry` as in `geojson_features`, and `damaged_line`.
+    That holds a line that is no Feature with such properties, whose other columns are then null.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(F.trim("value", F.lit(_BLANK)).alias("line"))
+    schema = f"documents array<{_feature_type(f'struct<{ddl(properties)}>')}>, closed boolean, malformed string"
+    envelope = _enclosed('{"documents": [', F.try_validate_utf8("line"), '], "closed": true}')
+    is_sound = "malformed IS NULL AND closed AND size(documents) = 1 AND get(documents, 0).type = 'Feature'"
+    return (
+        lines.where("line != ''")
+        .select("line", fields_of(F.from_json(envelope, schema, _STRICT_JSON)))
+        .selectExpr("line", f"CASE WHEN {is_sound} THEN documents[0] END AS feature")
+        .selectExpr(
+            *(f"feature.properties.`{name}`" for name in properties),
+            f"{_geometry('feature.geometry')} AS geometry",
+            "if(feature IS NULL, line, NULL) AS damaged_line",
+        )
+    )

@@ -14,29 +14,52 @@ from pyspark.sql import functions as F
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.rules import SURVEY_EPSG
-from geocensus.sources.files import DAMAGED, EMPTY, INCOMPLETE, UnreadableFile, decode_files, in_chunks, path_ends_in
+from geocensus.sources.blocks import split_large
+from geocensus.sources.files import (
+    DAMAGED,
+    EMPTY,
+    INCOMPLETE,
+    UnreadableFile,
+    decode_files,
+    in_chunks,
+    path_ends_in,
+    whole_files_only,
+)
+from geocensus.sources.record_ranges import (
+    HEADER_BYTES,
+    NULL_SHAPE,
+    POLYGON_SHAPES,
+    SHP_PATH,
+    SIDECARS,
+    attribute_starts,
+    end_of_shapes,
+    shapefile_pieces,
+)
 from geocensus.sources.sidecars import declared_encoding, declared_epsg
 from geocensus.sources.tables import ddl
 
-SIDECARS = (".dbf", ".prj", ".cpg")
 # The statuses of sound files whose declarations cannot be followed.
 UNKNOWN_GRID, BAD_ENCODING = "unknown_grid", "bad_encoding"
 
-# From the shapefile format: its magic number, header size and shape types (plain, Z and M polygons).
-_FILE_CODE = 9994
-_HEADER_BYTES = 100
-_NULL_SHAPE = 0
-_POLYGON_SHAPES = (5, 15, 25)
-
 
 def _with_sidecars(files: DataFrame) -> DataFrame:
     """Each .shp with the content of its `dbf`, `prj` and `cpg`, or nulls."""
     contents = [F.max(F.when(path_ends_in(ending), F.col("content"))).alias(ending[1:]) for ending in SIDECARS]
-    shp_path = F.regexp_replace("path", r"...\z", "shp").alias("path")
-    sidecars = files.where(path_ends_in(*SIDECARS)).groupBy(shp_path).agg(*contents)
+    sidecars = files.where(path_ends_in(*SIDECARS)).groupBy(F.expr(SHP_PATH).alias("path")).agg(*contents)
     return files.where(path_ends_in(".shp")).join(sidecars, "path", "left")
 
 
+def _decode_any_size(files: DataFrame, decode: Callable[[dict], Iterator[dict]], chunk_schema: str | None) -> DataFrame:
+    """Decode small shapefiles whole, and large ones in ranges of records that many tasks share."""
+    small, blocks = split_large(files.where(path_ends_in(".shp", *SIDECARS)), unit=F.expr(SHP_PATH))
+    decoded = decode_files(_with_sidecars(small), decode, chunk_schema)
+    if blocks is None:
+        return decoded
+    pieces = decode_files(shapefile_pieces(blocks), decode, chunk_schema)
+    pieces = whole_files_only(pieces.drop("problem", "first_record"))
+    return decoded.unionByName(blocks.with_file_columns(pieces if chunk_schema else pieces.distinct()))
+
+
 def decode_shapefiles(files: DataFrame, fields: dict[str, str] | None = None, epsg: int | None = None) -> DataFrame:
     """Give each .shp among `files` a `status` and, in one or more rows, its `field_names` and `records`.
 
@@ -46,13 +69,16 @@ def decode_shapefiles(files: DataFrame, fields: dict[str, str] | None = None, ep
     """
     record = ddl({"record_no": "bigint", **(fields or {}), "geometry": GEOMETRY_TYPE})
     chunk = None if fields is None else f"field_names array<string>, records array<struct<{record}>>"
-    return decode_files(_with_sidecars(files), partial(_decode, fields or {}, epsg), chunk)
+    return _decode_any_size(files, partial(_decode, fields or {}, epsg), chunk)
 
 
 def decode_whole_shapefiles(files: DataFrame) -> DataFrame:
-    """Like `decode_shapefiles`, with each file's declared `epsg`, and per record all `properties` as JSON."""
+    """Like `decode_shapefiles`, with each file's declared `epsg`, and per record all `properties` as JSON.
+
+    They include `source_path`, `source_record` and `source_epsg`, names too long for any attribute of a shapefile.
+    """
     chunk = f"epsg int, records array<struct<properties: string, geometry: {GEOMETRY_TYPE}>>"
-    return decode_files(_with_sidecars(files), _decode_whole, chunk)
+    return _decode_any_size(files, _decode_whole, chunk)
 
 
 def shapefile_records(decoded: DataFrame) -> DataFrame:
@@ -61,26 +87,24 @@ def shapefile_records(decoded: DataFrame) -> DataFrame:
 
 
 def _decode(fields: dict[str, str], epsg: int | None, file: dict) -> Iterator[dict]:
-    text = partial(bytes.decode, errors="replace")
-    if epsg:
-        text = _declarations(file, epsg, accepted={epsg})[1]
-    for chunk in in_chunks(_records(file)):
+    text = _declarations(file, epsg, accepted={epsg})[1] if epsg else _lenient_text
+    for chunk in in_chunks(_records(file, text)):
         records = [
             {"record_no": number, "geometry": shape}
             | {name: _value(text(values[name]), kind) for name, kind in fields.items() if name in values}
             for number, (shape, values) in chunk
         ]
-        yield {"field_names": list(_fields(file["dbf"])), "records": records}
+        yield {"field_names": list(_fields(file["dbf"], text)), "records": records}
 
 
 def _decode_whole(file: dict) -> Iterator[dict]:
     epsg, text = _declarations(file, SURVEY_EPSG)
-    for chunk in in_chunks(_records(file)):
-        kinds = {name: kind for name, (_, kind) in _fields(file["dbf"]).items()}
+    for chunk in in_chunks(_records(file, text)):
+        kinds = {name: kind for name, (_, kind) in _fields(file["dbf"], text).items()}
         records = []
         for number, (shape, values) in chunk:
             properties = {name: _value(text(raw), kinds[name]) for name, raw in values.items()}
-            origin = {"source_path": file["path"], "record_no": number, "source_epsg": epsg}
+            origin = {"source_path": file["path"], "source_record": number, "source_epsg": epsg}
             records.append({"properties": json.dumps(properties | origin), "geometry": shape})
         yield {"epsg": epsg, "records": records}
 
@@ -89,7 +113,7 @@ def _declarations(file: dict, usual_epsg: int, accepted: set[int] | None = None)
     """A file's grid and a function that reads its text. Being damaged outranks being refused for either."""
 
     def refuse(status: str) -> NoReturn:
-        deque(_records(file), maxlen=0)
+        deque(_records(file, _lenient_text), maxlen=0)
         raise UnreadableFile(status)
 
     def text(raw: bytes) -> str:
@@ -107,31 +131,43 @@ def _declarations(file: dict, usual_epsg: int, accepted: set[int] | None = None)
     return epsg, text
 
 
-def _records(file: dict) -> Iterator[tuple[int, tuple[list | None, dict[str, bytes]]]]:
-    """Each record's number, with its geometry and its attributes as bytes."""
-    if not file["content"]:
-        raise UnreadableFile(EMPTY)
-    if file["dbf"] is None:
-        raise UnreadableFile(INCOMPLETE)
+def _lenient_text(raw: bytes) -> str:
+    return raw.decode(errors="replace")
+
+
+def _records(file: dict, text: Callable[[bytes], str]) -> Iterator[tuple[int, tuple[list | None, dict[str, bytes]]]]:
+    """Each record's number, with its geometry and its attributes as bytes, of a file or one of `shapefile_pieces`."""
     try:
-        yield from enumerate(zip(_shapes(file["content"]), _attributes(file["dbf"]), strict=True), start=1)
+        shapes, attributes = _record_bytes(file)
+        records = zip(_shapes(shapes), _attributes(file["dbf"], attributes, text), strict=True)
+        yield from enumerate(records, start=file.get("first_record", 1))
     except (ValueError, IndexError, struct.error) as error:
         raise UnreadableFile(DAMAGED) from error
 
 
-def _shapes(shp: bytes) -> Iterator[list | None]:
-    """The geometry of each record. Lengths in this format count 16-bit words."""
-    code, n_words = struct.unpack_from(">i20xI", shp)
-    if code != _FILE_CODE or not _HEADER_BYTES <= 2 * n_words <= len(shp):
-        raise ValueError("not a whole shapefile")
-    rest = memoryview(shp)[_HEADER_BYTES : 2 * n_words]
+def _record_bytes(file: dict) -> tuple[memoryview, bytes]:
+    if "first_record" in file:
+        if file["problem"]:
+            raise UnreadableFile(file["problem"])
+        return memoryview(file["shapes"] or b""), file["attributes"] or b""
+    shp, dbf = file["content"], file["dbf"]
+    if not shp or dbf is None:
+        raise UnreadableFile(INCOMPLETE if shp else EMPTY)
+    starts = attribute_starts(dbf, len(dbf))
+    return memoryview(shp)[HEADER_BYTES : end_of_shapes(shp, len(shp))], dbf[starts.start : starts.stop]
+
+
+def _shapes(rest: memoryview) -> Iterator[list | None]:
+    """The geometry of each record."""
     while rest:
         end = 8 + 2 * struct.unpack_from(">4xI", rest)[0]
+        if end > len(rest):
+            raise ValueError("a record runs past the end of the file")
         record, rest = rest[8:end], rest[end:]
         (shape_type,) = struct.unpack_from("<i", record)
-        if shape_type == _NULL_SHAPE:
+        if shape_type == NULL_SHAPE:
             yield None
-        elif shape_type in _POLYGON_SHAPES:
+        elif shape_type in POLYGON_SHAPES:
             n_rings, n_points = struct.unpack_from("<36x2I", record)
             starts = np.frombuffer(record, "<u4", n_rings, 44)
             points = np.frombuffer(record, "<f8", 2 * n_points, 44 + 4 * n_rings).reshape(-1, 2)
@@ -168,7 +204,7 @@ def _surrounds(shell: np.ndarray, hole: np.ndarray) -> bool:
     return np.count_nonzero((straddles & passes_right).sum(axis=1) % 2) >= 2
 
 
-def _fields(dbf: bytes) -> dict[str, tuple[slice, str]]:
+def _fields(dbf: bytes, text: Callable[[bytes], str]) -> dict[str, tuple[slice, str]]:
     """Each dBASE field's lower-case name, with its place in a record and its type."""
     (header_bytes,) = struct.unpack_from("<8xH", dbf)
     fields, offset = {}, 1
@@ -176,20 +212,16 @@ def _fields(dbf: bytes) -> dict[str, tuple[slice, str]]:
         raw_name, kind, width = struct.unpack_from("11sc4xB", dbf, descriptor)
         if raw_name.startswith(b"\r"):
             break
-        name = raw_name.partition(b"\0")[0].decode(errors="replace").lower()
+        name = text(raw_name.partition(b"\0")[0]).lower()
         fields.setdefault(name, (slice(offset, offset + width), "number" if kind in b"NF" else "string"))
         offset += width
     return fields
 
 
-def _attributes(dbf: bytes) -> Iterator[dict[str, bytes]]:
-    n_records, header_bytes, record_bytes = struct.unpack_from("<4xIHH", dbf)
-    end = header_bytes + n_records * record_bytes
-    if len(dbf) < end:
-        raise ValueError("not a whole attribute table")
-    fields = _fields(dbf)
-    for start in range(header_bytes, end, record_bytes):
-        record = dbf[start : start + record_bytes]
+def _attributes(dbf: bytes, records: bytes, text: Callable[[bytes], str]) -> Iterator[dict[str, bytes]]:
+    (record_bytes,), fields = struct.unpack_from("<10xH", dbf), _fields(dbf, text)
+    for start in range(0, len(records), record_bytes):
+        record = records[start : start + record_bytes]
         yield {name: record[place].rstrip(b" \0") for name, (place, _) in fields.items()}
 
 

@@ -9,11 +9,26 @@ from io import BytesIO
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geocensus.sources.files import DAMAGED, EMPTY, UnreadableFile, decode_files, in_chunks
+from geocensus.sources.files import (
+    DAMAGED,
+    EMPTY,
+    UnreadableFile,
+    decode_files,
+    in_chunks,
+    open_in_place,
+    whole_files_only,
+)
+
+# A task keeps this much of a workbook's table of shared strings. Spark joins the rest to their cells.
+SHARED_BYTES = 32 * 1024 * 1024
 
 _CELLS = "array<struct<text: string, number: bigint>>"
-_CHUNK = f"header array<{_CELLS}>, rows array<struct<row_no: bigint, cells: {_CELLS}>>"
+_CHUNK = f"""header array<{_CELLS}>, rows array<struct<row_no: bigint, cells: {_CELLS}>>,
+             chunk_no bigint, wanted array<bigint>, strings array<struct<string_no: bigint, text: string>>"""
+_CHUNK_BYTES = 1024 * 1024
+_BYTES_PER_VALUE = 64
 _MAX_COLUMNS = 16_384
 _SIGNS_OF_DAMAGE = (
     zipfile.BadZipFile,
@@ -27,18 +42,43 @@ _SIGNS_OF_DAMAGE = (
 )
 
 
-def decode_workbooks(files: DataFrame, header_rows: int = 1, skip_rows: int = 2) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, header_rows: int = 1, skip_rows: int = 2, shared_bytes: int = SHARED_BYTES
+) -> DataFrame:
     """Give each workbook a `status` and, in one or more rows, its `header` and the `rows` below it.
 
     A row is its `row_no`, counted from 0 below the header, and its cells by column, null
     where blank. Blank rows are left out.
+
+    A sheet can be a thousand times as large as its file, so its chunks leave the task as they are decoded.
+    A task's memory does not grow with the sheet, and a workbook that turns out to be damaged gives no rows.
     """
-    return decode_files(files, partial(_decode, skip_rows, header_rows), _CHUNK)
+    decode = partial(_decode, skip_rows, header_rows, shared_bytes)
+    chunks = whole_files_only(decode_files(files, decode, _CHUNK, streams=True))
+    strings, chunks = chunks.selectExpr("path", "inline(strings)"), chunks.where("strings IS NULL").drop("strings")
+    return (chunks if strings.isEmpty() else _with_strings(chunks, strings)).drop("chunk_no", "wanted")
+
+
+def _with_strings(chunks: DataFrame, strings: DataFrame) -> DataFrame:
+    """Fill in the cells that have both fields set: their number is a place in the chunk's `wanted` strings."""
+    texts = (
+        chunks.selectExpr("path", "chunk_no", "posexplode(wanted) AS (place, string_no)")
+        .join(strings.hint("merge"), ["path", "string_no"])
+        .groupBy("path", "chunk_no")
+        .agg(F.expr("sort_array(collect_list(struct(place, text))).text AS texts"))
+    )
+    fill = """cell -> if(cell.text IS NULL OR cell.number IS NULL, cell,
+                         struct(texts[cell.number] AS text, bigint(NULL) AS number))"""
+    filled = {
+        "header": F.expr(f"transform(header, cells -> transform(cells, {fill}))"),
+        "rows": F.expr(f"transform(rows, row -> struct(row.row_no AS row_no, transform(row.cells, {fill}) AS cells))"),
+    }
+    return chunks.join(texts.hint("merge"), ["path", "chunk_no"], "left").withColumns(filled).select(*chunks.columns)
 
 
 def check_workbooks(files: DataFrame) -> DataFrame:
     """Give each workbook a `status`, reading its first sheet to the end."""
-    return decode_files(files, partial(_decode, 0, 0), None)
+    return decode_files(files, partial(_decode, 0, 0, 0), None)
 
 
 def sheet_table(decoded: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -77,44 +117,92 @@ def sheet_cells(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _decode(skip_rows: int, header_rows: int, file: dict) -> Iterator[dict]:
-    if not file["content"]:
+def _decode(skip_rows: int, header_rows: int, shared_bytes: int, file: dict) -> Iterator[dict]:
+    """Chunks of the shared strings that the task does not keep, and then chunks of rows."""
+    is_in_place = file["content"] is None and "://" in file["path"]
+    if not file["content"] and not is_in_place:
         raise UnreadableFile(EMPTY)
-    header = [[] for _ in range(header_rows)]
+    with open_in_place(file["path"]) if is_in_place else BytesIO(file["content"]) as stream:
+        try:
+            with zipfile.ZipFile(stream) as archive:
+                sheet_part, strings_part, namespace = _parts(archive)
+                shared = _SharedStrings(shared_bytes)
+                items = _elements(archive, strings_part, namespace + "si") if strings_part in archive.namelist() else ()
+                left_over = shared.take_in(_rich_text(item, namespace) for item in items)
+                chunks = in_chunks(left_over, _CHUNK_BYTES, lambda item: _weight(item[1]))
+                yield from ({"strings": strings} for strings in chunks if strings)
+                rows = _sheet_rows(_elements(archive, sheet_part, namespace + "row"), namespace, shared)
+                yield from _row_chunks(rows, skip_rows, header_rows)
+        except _SIGNS_OF_DAMAGE as error:
+            # A file system that fails says nothing about the file.
+            if is_in_place and isinstance(error, OSError):
+                raise
+            raise UnreadableFile(DAMAGED) from error
+
+
+class _SharedStrings:
+    """The first of a workbook's shared strings, within a budget of bytes."""
 
-    def body(archive: zipfile.ZipFile) -> Iterator[tuple]:
-        for sheet_row, cells in _first_sheet(archive):
+    def __init__(self, n_bytes: int):
+        self._n_bytes_left, self._kept, self._count = n_bytes, [], 0
+
+    def take_in(self, texts: Iterator[str]) -> Iterator[tuple[int, str]]:
+        """Keep the strings that fit, and give the others with their numbers."""
+        for text in texts:
+            self._n_bytes_left -= _weight(text)
+            if self._n_bytes_left >= 0:
+                self._kept.append(text)
+            else:
+                yield self._count, text
+            self._count += 1
+
+    def cell(self, string_no: int) -> tuple:
+        """The cell with this string or, if that was not kept, with empty text and its number."""
+        if not 0 <= string_no < self._count:
+            raise IndexError(f"no shared string {string_no}")
+        return (self._kept[string_no], None) if string_no < len(self._kept) else ("", string_no)
+
+
+def _weight(text: str | None) -> int:
+    return _BYTES_PER_VALUE + len(text or "")
+
+
+def _row_chunks(sheet_rows: Iterator[tuple[int, list]], skip_rows: int, header_rows: int) -> Iterator[dict]:
+    header, wanted = [[] for _ in range(header_rows)], {}
+
+    def body() -> Iterator[tuple]:
+        for sheet_row, cells in sheet_rows:
             row_no = sheet_row - 1 - skip_rows - header_rows
             if row_no >= 0:
                 yield row_no, cells
             elif row_no >= -header_rows:
                 header[row_no] = cells
 
-    try:
-        with zipfile.ZipFile(BytesIO(file["content"])) as archive:
-            for rows in in_chunks(body(archive)):
-                yield {"header": header, "rows": rows}
-    except _SIGNS_OF_DAMAGE as error:
-        raise UnreadableFile(DAMAGED) from error
+    def asking(cells: list) -> list:
+        return [cell if not cell or None in cell else ("", wanted.setdefault(cell[1], len(wanted))) for cell in cells]
+
+    chunks = in_chunks(body(), _CHUNK_BYTES, lambda row: sum(_weight(cell and cell[0]) for cell in row[1]))
+    for chunk_no, rows in enumerate(chunks):
+        wanted.clear()
+        chunk = {"header": list(map(asking, header)), "rows": [(row_no, asking(cells)) for row_no, cells in rows]}
+        yield chunk | {"chunk_no": chunk_no, "wanted": list(wanted)}
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, list]]:
-    """The number and cells of each row with a value, in the sheet that the workbook lists first."""
+def _parts(archive: zipfile.ZipFile) -> tuple[str, str, str]:
+    """The names of the sheet that the workbook lists first and of the shared strings, and their XML namespace."""
     parts = {}
     for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
         parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = part
     sheet = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
     sheet_id = [value for name, value in sheet.items() if name.endswith("}id")][0]
-    namespace = sheet.tag.removesuffix("sheet")
+    return parts[sheet_id], parts.get("sharedStrings", "xl/sharedStrings.xml"), sheet.tag.removesuffix("sheet")
 
-    shared = []
-    strings_part = parts.get("sharedStrings", "xl/sharedStrings.xml")
-    if strings_part in archive.namelist():
-        shared = [_rich_text(item, namespace) for item in _elements(archive, strings_part, namespace + "si")]
 
+def _sheet_rows(rows: Iterator[ElementTree.Element], namespace: str, shared: _SharedStrings) -> Iterator[tuple]:
+    """The number and cells of each row with a value."""
     sheet_row = 0
-    for row in _elements(archive, parts[sheet_id], namespace + "row"):
+    for row in rows:
         sheet_row = int(row.get("r", sheet_row + 1))
         cells, col_no = {}, -1
         for cell in row.findall(namespace + "c"):
@@ -126,12 +214,20 @@ def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, list]]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements with this tag, freeing each after use."""
+    """Stream the elements with this tag. Whatever has ended is taken out of the tree, which so stays small."""
+    ancestors, n_open = [], 0
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                ancestors.append(element)
+                n_open += element.tag == tag
+                continue
+            ancestors.pop()
             if element.tag == tag:
+                n_open -= 1
                 yield element
-                element.clear()
+            if ancestors and not n_open:
+                ancestors[-1].remove(element)
 
 
 def _column_number(address: str) -> int:
@@ -149,8 +245,8 @@ def _rich_text(item: ElementTree.Element, namespace: str) -> str:
     return "".join(holder.findtext(namespace + "t", "") for holder in holders)
 
 
-def _cell_value(cell: ElementTree.Element, namespace: str, shared: list[str]) -> tuple | None:
-    """The pair (text, whole number), of which at most one is set, or None for a blank cell."""
+def _cell_value(cell: ElementTree.Element, namespace: str, shared: _SharedStrings) -> tuple | None:
+    """The pair (text, whole number), or None for a blank cell. Only a string that is still to be joined has both."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         item = cell.find(namespace + "is")
@@ -162,5 +258,5 @@ def _cell_value(cell: ElementTree.Element, namespace: str, shared: list[str]) ->
         number = int(stored) if stored.lstrip("-").isdecimal() else float(stored)
         return None, int(number) if abs(number) < 2**63 and number == int(number) else None
     if kind == "s":
-        return shared[int(stored)], None
+        return shared.cell(int(stored))
     return stored if kind == "str" else None, None
