@@ -66,6 +66,11 @@ def strip_title(label: ColumnOrName, prefixes: Sequence[str]) -> Column:
     return F.regexp_replace(label, pattern, "$1")
 
 
+def trim_white_space(text: ColumnOrName) -> Column:
+    """Remove Unicode white space from both ends."""
+    return strip_title(text, [""])
+
+
 def canonical_title(label: ColumnOrName, titles: Pairs) -> Column:
     """The title for the label's prefix. A label without a known prefix is its own title."""
     prefix = F.regexp_extract(label, _prefix_pattern([prefix for prefix, _ in titles]), 0)
@@ -116,7 +121,6 @@ def canonical_number(name: ColumnOrName) -> Column:
     return F.regexp_replace(name, r"^0+(?=[0-9]+\z)", "")
 
 
-def english_label_key(label: ColumnOrName, english: str, native: str, prefixes: Sequence[str]) -> Column:
-    """The plain key of an English label such as "District 7", whose title is translated first."""
-    translated = F.replace(label, F.lit(english), F.lit(native))
-    return strip_title(remove_spaces(F.lower(translated)), prefixes)
+def translated_label(label: ColumnOrName, english: str, native: str) -> Column:
+    """An English label such as "District 7" as a plain key, with its title translated."""
+    return remove_spaces(F.lower(F.replace(label, F.lit(english), F.lit(native))))

@@ -1,6 +1,6 @@
 """Bring the names of the map, the survey and the census into one form. Other columns pass through."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from geocensus.functions import names
 from geocensus.levels import KEY_OF, TITLE_OF, Level
 from geocensus.operators.grouping import join_alike, latest
+from geocensus.operators.rule_index import SubstringIndex, title_splits
 from geocensus.rules import NameRules
+from geocensus.storage import materialize, store
 
 # Per plain key: the survey's column, the English title used there, and that title in Vietnamese.
 SURVEY_LABELS = {"dist_en": ("dist_name", "District", "Quan"), "ward_en": ("com_name", "Ward", "Phuong")}
@@ -19,18 +21,30 @@ def with_plain_keys(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({KEY_OF[name]: names.fold(name) for name in columns})
 
 
-def bare_map_name(name: str, rules: NameRules) -> Column:
-    """A map name without its bracketed qualifier and leading title, before any correction."""
-    return names.strip_title(names.strip_qualifier(name), rules.patterns("title"))
+def split_titles(
+    rows: DataFrame, rules: NameRules, bare: Mapping[str, Column], titles: Mapping[str, Column], kind: str = "title"
+) -> DataFrame:
+    """Set each column of `bare` to its label without the leading title, and each of `titles` to its label's title."""
+    if (table := rules.to_join(kind)) is None:
+        return rows.withColumns(
+            {name: names.strip_title(label, rules.patterns(kind)) for name, label in bare.items()}
+            | {name: names.canonical_title(label, rules.pairs(kind)) for name, label in titles.items()}
+        )
+    rows = materialize(rows.withColumns({**bare, **titles}))
+    splits = store(title_splits(rows.select(F.explode(F.array(*bare, *titles)).alias("label")), table))
+    for name, part in (dict.fromkeys(bare, "bare") | dict.fromkeys(titles, "title")).items():
+        joined = join_alike(rows, splits.select("label", part).toDF(name, "_part"), [name], "left")
+        rows = joined.withColumn(name, F.coalesce("_part", name)).drop("_part")
+    return rows
 
 
 def with_rule(rows: DataFrame, value: Column, rules: NameRules, kind: str) -> DataFrame:
     """Add `rule_no` and `replacement` of the first rule of this kind whose pattern is the whole `value`, or nulls."""
-    if rules.lookups is None:
+    if (table := rules.to_join(kind)) is None:
         numbers = [(rule.pattern, str(rule.rule_no)) for rule in rules.of_kind(kind)]
         rule_no, replacement = names.look_up(value, numbers).cast("long"), names.look_up(value, rules.pairs(kind))
         return rows.withColumns({"rule_no": rule_no, "replacement": replacement})
-    first = latest(rules.lookups.where(F.col("kind") == kind).drop("kind"), ["pattern"], ["~rule_no"])
+    first = latest(table, ["pattern"], ["~rule_no"])
     return join_alike(rows.withColumn("pattern", value), first, ["pattern"], "left").drop("pattern")
 
 
@@ -42,12 +56,7 @@ def correct_by(rows: DataFrame, name: str, key: str, rules: NameRules, kind: str
 
 def clean_district_names(features: DataFrame, rules: NameRules) -> DataFrame:
     """Turn gid_2, name_1, name_2 and type_2 into a district's id, names, title and plain keys."""
-    bare = features.withColumns(
-        {
-            "district": bare_map_name("name_2", rules),
-            "dist_title": names.canonical_title("type_2", rules.pairs("title")),
-        }
-    )
+    bare = split_titles(features, rules, {"district": names.strip_qualifier("name_2")}, {"dist_title": F.col("type_2")})
     cleaned = correct_by(bare, "district", "district", rules, "district_name")
     renamed = cleaned.withColumnsRenamed({"gid_2": "dist_id", "name_1": "city"}).drop("name_2", "type_2")
     return with_plain_keys(renamed, ["city", "district", "dist_title"])
@@ -59,9 +68,7 @@ def clean_ward_names(features: DataFrame, districts: DataFrame, rules: NameRules
     Each ward gets the columns of its gid_2 among the cleaned `districts`, and is dropped without one.
     """
     with_parents = features.withColumnRenamed("gid_2", "dist_id").join(districts, "dist_id")
-    bare = with_parents.withColumns(
-        {"ward": bare_map_name("name_3", rules), "ward_title": names.canonical_title("type_3", rules.pairs("title"))}
-    )
+    bare = split_titles(with_parents, rules, {"ward": names.strip_qualifier("name_3")}, {"ward_title": F.col("type_3")})
     cleaned = correct_by(correct_by(bare, "ward", "ward", rules, "ward_name"), "ward", "gid_3", rules, "ward_id")
     renamed = cleaned.withColumnRenamed("gid_3", "ward_id").drop("name_3", "type_3")
     return with_plain_keys(renamed, ["ward", "ward_title"])
@@ -70,15 +77,31 @@ def clean_ward_names(features: DataFrame, districts: DataFrame, rules: NameRules
 def clean_survey_names(records: DataFrame, level: Level, rules: NameRules) -> DataFrame:
     """Replace the survey's English labels by the map's plain keys."""
     labels = {key: SURVEY_LABELS[key] for key in level.survey_keys}
-    keys = {key: names.english_label_key(*label, rules.patterns("survey_title")) for key, label in labels.items()}
-    return records.withColumns(keys).drop(*(column for column, _, _ in labels.values()))
+    keys = {key: names.translated_label(*label) for key, label in labels.items()}
+    return split_titles(records, rules, keys, {}, "survey_title").drop(*(column for column, _, _ in labels.values()))
 
 
 def correct_labels(rows: DataFrame, level: Level, rules: NameRules) -> DataFrame:
     """Apply the hand-made corrections to census labels. Some do harm if applied twice."""
-    return rows.withColumns(
-        {name: names.replace_substrings(F.col(name), rules.pairs(f"census_{name}")) for name in level.names}
-    )
+    listed = [name for name in level.names if f"census_{name}" not in rules.joined_kinds]
+    for name in (name for name in level.names if name not in listed):
+        rows = with_corrections(rows, name, rules).drop("rule_nos")
+    corrected = {name: names.replace_substrings(F.col(name), rules.pairs(f"census_{name}")) for name in listed}
+    return rows.withColumns(corrected)
+
+
+def with_corrections(rows: DataFrame, name: str, rules: NameRules) -> DataFrame:
+    """Correct the census label `name`, and add the `rule_nos` that found their pattern when their turn came."""
+    kind = f"census_{name}"
+    if (table := rules.to_join(kind)) is None:
+        numbers = F.lit([rule.rule_no for rule in rules.of_kind(kind)]).cast("array<long>")
+        applied = F.transform(names.applied_replacements(name, rules.pairs(kind)), lambda turn: F.get(numbers, turn))
+        return rows.withColumns({name: names.replace_substrings(F.col(name), rules.pairs(kind)), "rule_nos": applied})
+    rows = materialize(rows)
+    found = SubstringIndex(table).corrections(rows.select(F.col(name).alias("label")))
+    joined = join_alike(rows, found.toDF(name, "_corrected", "rule_nos"), [name], "left")
+    results = {name: F.coalesce("_corrected", name), "rule_nos": F.coalesce("rule_nos", F.array())}
+    return joined.withColumns(results).drop("_corrected")
 
 
 def normalize_labels(rows: DataFrame, level: Level, rules: NameRules) -> DataFrame:
@@ -86,9 +109,8 @@ def normalize_labels(rows: DataFrame, level: Level, rules: NameRules) -> DataFra
 
     "P. 01" becomes the name "1" with the title "Phường", and the keys "1" and "phuong".
     """
-    compact = correct_labels(rows, level, rules).withColumns({name: names.remove_spaces(name) for name in level.names})
-    parts = {}
-    for name in level.names:
-        parts[name] = names.canonical_number(names.strip_title(name, rules.patterns("title")))
-        parts[TITLE_OF[name]] = names.canonical_title(name, rules.pairs("title"))
-    return with_plain_keys(compact.withColumns(parts), parts)
+    compact = {name: names.remove_spaces(name) for name in level.names}
+    titles = {TITLE_OF[name]: label for name, label in compact.items()}
+    split = split_titles(correct_labels(rows, level, rules), rules, compact, titles)
+    numbered = split.withColumns({name: names.canonical_number(name) for name in level.names})
+    return with_plain_keys(numbered, [column for name in level.names for column in (name, TITLE_OF[name])])

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocensus.functions.names import fold
-from geocensus.operators.cleaning import bare_map_name
+from geocensus.functions.names import fold, strip_qualifier
+from geocensus.operators.cleaning import split_titles
 from geocensus.operators.grouping import join_alike
 from geocensus.operators.overlay import common_land, with_land
 from geocensus.operators.spatial_join import overlapping_boxes
@@ -30,10 +30,14 @@ def boundary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     redrawn, renamed or unchanged. A ward without a link was removed or added, or has no shape.
     """
     tables = Tables(spark, data_dir)
-    name = fold(bare_map_name("name_3", tables.rules))
+
+    def prepared(wards: DataFrame, name: str) -> DataFrame:
+        bare = split_titles(wards, tables.rules, {name: strip_qualifier("name_3")}, {})
+        return with_land(bare.withColumn(name, fold(name)))
+
     old = tables.read("national_wards", "gid_3", "name_3", "geometry").withColumnRenamed("gid_3", "old_id")
     new = tables.read("later_wards", "fid", "issued_at", "name_3", "geometry").withColumnRenamed("fid", "new_fid")
-    old, new = materialize_all(with_land(old.withColumn("old_name", name)), with_land(new.withColumn("new_name", name)))
+    old, new = materialize_all(prepared(old, "old_name"), prepared(new, "new_name"))
     links = _overlaps(old, "old_id", new, "new_fid").where(f"common_sqm > {LINK_SHARE} * least(left_sqm, right_sqm)")
     counted = links
     for side, count in (("old_id", "n_successors"), ("new_fid", "n_predecessors")):

@@ -1,16 +1,18 @@
 """Reports on place names themselves: keys, titles, corrections, namesakes and look-alikes."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocensus.functions import names
 from geocensus.levels import WARD
-from geocensus.operators.cleaning import bare_map_name, with_rule
+from geocensus.operators.cleaning import split_titles, with_corrections, with_rule
+from geocensus.operators.rule_index import SubstringIndex
 from geocensus.operators.similarity import similar_by_trigrams
 from geocensus.plans.boundaries import national_units
 from geocensus.plans.census import flat_report, named_report
+from geocensus.session import side_by_side
 from geocensus.sources.tables import Tables
 from geocensus.storage import materialize
 
@@ -43,11 +45,7 @@ def split_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every census label with its bare name and canonical title."""
     tables = Tables(spark, data_dir)
     labels = _cells(tables, "census_population", *WARD.names).select("label").dropna().distinct()
-    return labels.select(
-        "label",
-        names.strip_title("label", tables.rules.patterns("title")).alias("bare_name"),
-        names.canonical_title("label", tables.rules.pairs("title")).alias("title"),
-    )
+    return split_titles(labels, tables.rules, {"bare_name": F.col("label")}, {"title": F.col("label")})
 
 
 def correction_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +56,17 @@ def correction_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     def rule_for(rows: DataFrame, value: Column, kind: str) -> DataFrame:
         return with_rule(rows, value, rules, kind).select(F.array("rule_no"))
 
-    def rules_for(label: str) -> Column:
-        kind = f"census_{label}"
-        numbers = F.lit([rule.rule_no for rule in rules.of_kind(kind)]).cast("array<long>")
-        return F.transform(names.applied_replacements(label, rules.pairs(kind)), lambda turn: F.get(numbers, turn))
+    def name_rule_for(table: str, name: str, kind: str) -> DataFrame:
+        bare = split_titles(tables.read(table, name), rules, {name: names.strip_qualifier(name)}, {})
+        return rule_for(bare, F.col(name), kind)
 
+    in_city = with_corrections(flat_report(tables, "census_population"), "city", rules)
+    in_both = with_corrections(in_city.withColumnRenamed("rule_nos", "city_rule_nos"), "ward", rules)
     applied = [
-        rule_for(tables.read("national_districts", "name_2"), bare_map_name("name_2", rules), "district_name"),
-        rule_for(tables.read("national_wards", "name_3"), bare_map_name("name_3", rules), "ward_name"),
+        name_rule_for("national_districts", "name_2", "district_name"),
+        name_rule_for("national_wards", "name_3", "ward_name"),
         rule_for(tables.read("national_wards", "gid_3"), F.col("gid_3"), "ward_id"),
-        flat_report(tables, "census_population").select(F.concat(rules_for("city"), rules_for("ward"))),
+        in_both.select(F.concat("city_rule_nos", "rule_nos")),
     ]
     hits = reduce(DataFrame.union, applied).toDF("rule_nos").selectExpr("explode_outer(rule_nos) AS rule_no")
     return (
@@ -78,6 +77,34 @@ def correction_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def correction_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the substring corrections do to each label of the census and both feeds, to review a rule pack.
+
+    Each label that a rule applies to is listed with its `corrected` text, the `rule_nos` in order, and its
+    `n_rows`. It `is_stable` unless correcting it again would change it, as when corrected data is fed back.
+    """
+    tables, fields = Tables(spark, data_dir), ["city", "ward"]
+    feeds = (tables.read(table, *fields) for table in ("census_revisions", "store_updates"))
+    addresses = reduce(DataFrame.union, feeds, flat_report(tables, "census_population").select(*fields))
+    labels = materialize(addresses.unpivot([], fields, "field", "label").groupBy("field", "label").count())
+
+    def trace(field: str) -> DataFrame:
+        index = SubstringIndex(tables.read("name_rules").where(F.col("kind") == f"census_{field}"))
+        own = labels.where(F.col("field") == field)
+        once = index.corrections(own)
+        twice = index.corrections(once.selectExpr("corrected AS label")).toDF("corrected", "again", "again_by")
+        return own.join(once, "label").join(twice, "corrected", "left")
+
+    return reduce(DataFrame.union, side_by_side(spark, [partial(trace, field) for field in fields])).selectExpr(
+        "field",
+        "label",
+        "corrected",
+        "array_join(cast(rule_nos AS array<string>), ',') AS rule_nos",
+        "count AS n_rows",
+        "coalesce(again = corrected, true) AS is_stable",
+    )
+
+
 def namesake_wards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find map wards whose plain keys collide, and say whether accents and titles tell them all apart."""
     spellings = (

@@ -6,9 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-# A pack of up to this many rules becomes literals of the query plan. A larger one's lookups are joined.
+# A pack of up to this many rules becomes literals of the query plan. Of a larger one, the lookups are joined,
+# and so is any other kind that has more than this many by itself.
 INLINE_RULES = 256
 LOOKUP_KINDS = ("district_name", "ward_name", "ward_id")
+PATTERN_KINDS = ("title", "survey_title", "census_city", "census_district", "census_ward")
 
 SUBTOTAL_MARKER = "Tổng số"
 SURVEYED_CITY = "HồChíMinh"
@@ -38,19 +40,20 @@ class NameRules:
     rules: tuple[Rule, ...]
     surveyed_city: str = SURVEYED_CITY
     survey_epsg: int = SURVEY_EPSG
-    # If given, the rules of the `LOOKUP_KINDS` are in this table instead of in `rules`.
-    lookups: DataFrame | None = None
+    # The rules of the `joined_kinds` are in this table instead of in `rules`.
+    table: DataFrame | None = None
+    joined_kinds: tuple[str, ...] = ()
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "NameRules":
         """Load a pack from a table of any size with the columns of `Rule`."""
         table = table.select(*Rule._fields)
-        rows, lookups = table.take(INLINE_RULES + 1), None
+        rows, joined = table.take(INLINE_RULES + 1), ()
         if len(rows) > INLINE_RULES:
-            is_lookup = table["kind"].isin(*LOOKUP_KINDS)
-            # The other kinds are steps that every label goes through in turn, so they are part of the plan.
-            rows, lookups = table.where(~is_lookup).collect(), table.where(is_lookup)
-        return cls(tuple(sorted(Rule(*row) for row in rows)), lookups=lookups)
+            counts = dict(table.where(table["kind"].isin(*PATTERN_KINDS)).groupBy("kind").count().collect())
+            joined = (*LOOKUP_KINDS, *(kind for kind in counts if counts[kind] > INLINE_RULES))
+            rows = table.where(table["kind"].isin([kind for kind in PATTERN_KINDS if kind not in joined])).collect()
+        return cls(tuple(sorted(Rule(*row) for row in rows)), table=table if joined else None, joined_kinds=joined)
 
     @classmethod
     def from_pairs(cls, pairs: Mapping[str, Iterable[tuple[str, str]]]) -> "NameRules":
@@ -58,8 +61,14 @@ class NameRules:
         listed = [(kind, *pair) for kind, of_kind in pairs.items() for pair in of_kind]
         return cls(tuple(Rule(rule_no, *rule) for rule_no, rule in enumerate(listed, start=1)))
 
+    def to_join(self, kind: str) -> DataFrame | None:
+        """The rules of this kind as a table, if the pack keeps them in one."""
+        return self.table.where(self.table["kind"] == kind).drop("kind") if kind in self.joined_kinds else None
+
     def of_kind(self, *kinds: str) -> list[Rule]:
         """The rules of these kinds, in their order of use."""
+        if joined := set(kinds) & set(self.joined_kinds):
+            raise ValueError(f"This pack has too many rules of kind {', '.join(sorted(joined))} to list them")
         return [rule for rule in self.rules if rule.kind in kinds]
 
     def pairs(self, kind: str) -> list[tuple[str, str]]:
