@@ -7,13 +7,16 @@ from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocensus.operators.batches import map_rows
 from geocensus.operators.graphs import EDGES_IN_MEMORY, connected_groups
 from geocensus.operators.grouping import join_alike
-from geocensus.storage import materialize
+from geocensus.operators.ordering import scan_in_order
+from geocensus.storage import materialize, store
+
+_LINK = ("site", "target", "weight", "n_served")
 
 
 def choose_sites(links: DataFrame, links_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -24,44 +27,63 @@ def choose_sites(links: DataFrame, links_in_memory: int = EDGES_IN_MEMORY) -> Da
     falling gain and rising site.
 
     Choices in unconnected areas do not affect each other, so a task solves each area of at most
-    `links_in_memory` links. In larger ones, all sites that beat every rival for their targets are chosen
-    at once, as nothing can lower their gain before their turn, until those areas have broken up.
+    `links_in_memory` links. Larger ones are cut into slices of that size. In each round a slice makes all
+    the choices that no site outside it could forestall. Ids that sort by place need the fewest rounds.
     """
-    links, chosen = materialize(links.select("site", "target", "weight", "n_served")), []
-    schema = f"site {links.schema['site'].dataType.simpleString()}, gain long, n_served long"
-    while True:
-        areas = connected_groups(links.selectExpr("site AS id_a", "target AS id_b")).toDF("site", "area")
-        labelled = links.join(areas, "site")
-        sized = materialize(join_alike(labelled, labelled.groupBy("area").count(), ["area"]))
-        small = sized.where(F.col("count") <= links_in_memory).select("area", *links.columns)
-        chosen.append(map_rows(small.repartition("area").sortWithinPartitions("area"), _choose_in_turn, schema))
-        large = sized.where(F.col("count") > links_in_memory).select(*links.columns)
-        if large.isEmpty():
-            return reduce(DataFrame.union, chosen)
-        chosen.append(materialize(_unrivalled(large)))
-        served = large.join(chosen[-1], "site", "left_semi")
-        links = materialize(large.join(served, "target", "left_anti").select(*links.columns))
+    links = materialize(links.select(*_LINK))
+    areas = connected_groups(links.selectExpr("site AS id_a", "target AS id_b")).toDF("site", "area")
+    labelled = links.join(areas, "site")
+    sized = materialize(join_alike(labelled, labelled.groupBy("area").count(), ["area"]))
+    small = sized.where(F.col("count") <= links_in_memory)
+    chosen = [_choose_by_slice(small.selectExpr("area AS slice", *_LINK, "0L AS rival_gain", "site AS rival"))]
+    large = sized.where(F.col("count") > links_in_memory).select("area", *_LINK)
+    while not large.isEmpty():
+        chosen.append(store(_choose_by_slice(_in_slices(large, links_in_memory))))
+        served = large.join(chosen[-1], "site", "left_semi").select("target")
+        large = store(large.join(served, "target", "left_anti"))
+    return reduce(DataFrame.union, chosen)
+
 
+def _in_slices(links: DataFrame, n_links: int) -> DataFrame:
+    """Add the site's `slice`, and the `rival` with the best `rival_gain` that reaches the target from any other."""
+    sites = links.groupBy("area", "site").agg(F.sum("weight").alias("gain"), F.count("*").alias("n_links"))
+    sites = scan_in_order(sites, ["area"], ["site"], {"before": "n_links"}).selectExpr(
+        "site", f"xxhash64(area, before DIV {n_links}) AS slice", "struct(-gain AS loss, site) AS claim"
+    )
+    sliced = materialize(links.join(sites, "site"))
+    # A target has one row for each slice that reaches it.
+    by_claim = Window.partitionBy("target").orderBy("claim")
+    best, runner_up = F.first("claim").over(by_claim), F.lead("claim").over(by_claim)
+    claims = sliced.groupBy("target", "slice").agg(F.min("claim").alias("claim"))
+    rivals = claims.select("target", "slice", F.when(best == F.col("claim"), runner_up).otherwise(best).alias("other"))
+    return sliced.join(rivals, ["target", "slice"]).selectExpr(
+        "slice", *_LINK, "coalesce(-other.loss, 0) AS rival_gain", "coalesce(other.site, site) AS rival"
+    )
 
-def _unrivalled(links: DataFrame) -> DataFrame:
-    gains = links.groupBy("site").agg(F.sum("weight").alias("gain"))
-    favourite = F.min_by(F.struct("site", "gain"), F.struct(-F.col("gain"), "site")).alias("favourite")
-    votes = join_alike(links, gains, ["site"]).groupBy("target", "weight", "n_served").agg(favourite)
-    counted = votes.groupBy("favourite").agg(F.sum("weight").alias("votes"), F.sum("n_served").alias("n_served"))
-    return counted.where("votes = favourite.gain").select("favourite.*", "n_served")
+
+def _choose_by_slice(links: DataFrame) -> DataFrame:
+    schema = f"site {links.schema['site'].dataType.simpleString()}, gain long, n_served long"
+    return map_rows(links.repartition("slice").sortWithinPartitions("slice"), _choose_in_turn, schema)
 
 
 def _choose_in_turn(links: Iterator[tuple]) -> Iterator[tuple]:
-    """Gains only fall, so a site is counted again only when it comes up as the best (Minoux, 1978)."""
-    for _, of_area in groupby(links, key=itemgetter(0)):
-        reach, weights, counts = defaultdict(list), {}, {}
-        for _, site, target, weights[target], counts[target] in of_area:
+    """Gains only fall, so a site is counted again only when it comes up as the best (Minoux, 1978).
+
+    It has to wait if a better claim is open on one of its targets, and its own claim then holds up the rest.
+    """
+    for _, of_slice in groupby(links, key=itemgetter(0)):
+        reach, weights, counts, claims = defaultdict(list), {}, {}, {}
+        for _, site, target, weights[target], counts[target], rival_gain, rival in of_slice:
             reach[site].append(target)
+            claims[target] = -rival_gain, rival
         queue = sorted((-sum(map(weights.get, targets)), site) for site, targets in reach.items())
-        while weights:
-            promised, site = heapq.heappop(queue)
+        while queue and weights:
+            promised, site = claim = heapq.heappop(queue)
             unserved = [target for target in reach[site] if target in weights]
             if (gain := sum(map(weights.get, unserved))) < -promised:
-                heapq.heappush(queue, (-gain, site))
-            else:
+                if gain:
+                    heapq.heappush(queue, (-gain, site))
+            elif all(claim < claims[target] for target in unserved):
                 yield site, sum(map(weights.pop, unserved)), sum(map(counts.get, unserved))
+            else:
+                claims.update((target, min(claim, claims[target])) for target in unserved)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geocensus.operators.batches import map_rows
 from geocensus.operators.grouping import latest
 from geocensus.operators.ordering import scan_in_order
-from geocensus.storage import materialize
+from geocensus.storage import materialize, store
 
 EDGES_IN_MEMORY = 200_000
 
@@ -41,15 +41,16 @@ def connected_groups(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -
         )
         found = map_rows(ranked, partial(_local_groups, edges_in_memory), schema)
         step = materialize(found.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS label")))
-        labels = step if labels is None else materialize(_relabel(labels, "label", step))
+        labels = step if labels is None else store(relabel(labels, "label", step))
         if n_chunks == 1:
             return labels
-        contracted = _relabel(_relabel(edges, "id_a", step), "id_b", step).where("id_a != id_b")
+        contracted = relabel(relabel(edges, "id_a", step), "id_b", step).where("id_a != id_b")
         ordered = contracted.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-        edges = materialize(ordered.distinct())
+        edges = store(ordered.distinct())
 
 
-def _relabel(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
+    """Replace the values of `column` that the first column of `step` has by those in its second."""
     renamed = rows.join(step.toDF(column, "new_label"), column, "left")
     return renamed.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
 
@@ -103,10 +104,10 @@ def fill_from_neighbours(nodes: DataFrame, edges: DataFrame, edges_in_memory: in
     passes, told = [fill_slices(inbound)], None
     while True:
         states = watched.join(passes[-1].toDF("source", "told_hops", "told_value"), "source")
-        news = materialize(states if told is None else states.subtract(told))
+        news = materialize(states) if told is None else store(states.subtract(told))
         if news.isEmpty():
             break
-        told = news if told is None else materialize(told.join(news, "source", "left_anti").unionByName(news))
+        told = news if told is None else store(told.join(news, "source", "left_anti").unionByName(news))
         affected = inbound.join(news, "slice", "left_semi").join(told, ["slice", "source"], "left")
         informed = affected.withColumns({name: F.coalesce(name, f"told_{name}") for name in ("hops", "value")})
         passes.append(fill_slices(informed))

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from geocensus.operators.batches import map_rows
 from geocensus.operators.graphs import connected_groups
-from geocensus.operators.grouping import salted_join
+from geocensus.operators.grouping import join_alike, salted_join
 from geocensus.operators.similarity import within_edits
-from geocensus.storage import materialize, materialize_all
+from geocensus.storage import materialize, materialize_all, store, store_all
 
 # One below the limit up to which Spark ranks the top rows of a group before the shuffle.
 NAMES_PER_PASS = 999
 
 _NEAR_EDITS = 2
+# Comparing all the names of crowded groups at once goes on while it settles this share of them.
+_WORTHWHILE_SHARE = 0.1
 
 
 def pair_closest_first(
@@ -32,48 +34,85 @@ def pair_closest_first(
     `names_per_pass` squared pairs of a group. Each name carries a lower bound on its distance.
     A pass takes the names that come first by that bound, accepts their pairs as far as no
     waiting name could come between, and raises the bounds of the rest. Usual groups take one pass.
-    Larger ones first settle their near spellings by a similarity join, and compare only the rest.
+    Larger ones first settle their near spellings by a similarity join. Of the rest, all names and units
+    that are each other's first choice are then paired at once, again and again, so passes are left
+    only with ties.
     """
     key = F.to_json(F.struct(*group)).alias("group")
     key_schema = names.select(*group).schema
     waiting, free = materialize_all(
         names.select(key, "name", F.lit(0).alias("bound")), units.select(key, "unit_id", "unit_name")
     )
-    accepted = []
-    crowded = waiting.groupBy("group").count().where(F.col("count") > names_per_pass).select("group")
-    if not crowded.isEmpty():
-        accepted.append(materialize(_near_pairs(waiting.join(crowded, "group"), free.join(crowded, "group"))))
-        waiting, free = materialize_all(
-            waiting.join(accepted[0], ["group", "name"], "left_anti")
-            .join(crowded.withColumn("least", F.lit(_NEAR_EDITS + 1)), "group", "left")
-            .selectExpr("group", "name", "coalesce(least, bound) AS bound"),
-            free.join(accepted[0], ["group", "unit_id"], "left_anti"),
-        )
+    accepted, crowded = [], _crowded(waiting, names_per_pass)
+    while n_crowded := crowded.count():
+        their_units = free.join(crowded.select("group").distinct(), "group")
+        if accepted:
+            outcome = store(_first_choices(crowded, their_units, names_per_pass))
+        else:
+            near = crowded.join(_near_pairs(crowded, their_units, names_per_pass**2), ["group", "name"], "left")
+            outcome = store(near.drop("bound").fillna({"distance": _NEAR_EDITS + 1}))
+        accepted.append(outcome.where("unit_id IS NOT NULL"))
+        waiting, free = _left_over(waiting, free, outcome)
+        if len(accepted) > 1 and accepted[-1].count() < _WORTHWHILE_SHARE * n_crowded:
+            break
+        crowded = _crowded(waiting, names_per_pass)
     while True:
         outcome = materialize(_one_pass(waiting, free, names_per_pass))
         accepted.append(outcome.where("unit_id IS NOT NULL").drop("others_wait"))
         unfinished = outcome.where("others_wait").select("group").distinct()
         if unfinished.isEmpty():
             break
-        waiting, free = materialize_all(
-            waiting.join(unfinished, "group", "left_semi")
-            .join(outcome, ["group", "name"], "left")
-            .where("unit_id IS NULL")
-            .selectExpr("group", "name", "coalesce(distance, bound) AS bound"),
-            free.join(unfinished, "group", "left_semi").join(outcome, ["group", "unit_id"], "left_anti"),
-        )
+        waiting, free = _left_over(*(rows.join(unfinished, "group", "left_semi") for rows in (waiting, free)), outcome)
     pairs = reduce(DataFrame.union, accepted).withColumn("group", F.from_json("group", key_schema))
     return pairs.select("group.*", "name", "unit_id", "distance")
 
 
-def _near_pairs(names: DataFrame, units: DataFrame) -> DataFrame:
-    """The accepted pairs within a few edits. They precede all others, and only connected ones affect each other."""
+def _crowded(waiting: DataFrame, n_names: int) -> DataFrame:
+    """The names of the groups that one pass cannot settle."""
+    return waiting.join(waiting.groupBy("group").count().where(F.col("count") > n_names), "group", "left_semi")
+
+
+def _left_over(waiting: DataFrame, free: DataFrame, outcome: DataFrame) -> list[DataFrame]:
+    """The names and units that `outcome` has not paired, the names with the bounds that it gives them."""
+    unpaired = waiting.join(outcome, ["group", "name"], "left").where("unit_id IS NULL")
+    return store_all(
+        unpaired.selectExpr("group", "name", "coalesce(distance, bound) AS bound"),
+        free.join(outcome, ["group", "unit_id"], "left_anti"),
+    )
+
+
+def _first_choices(names: DataFrame, units: DataFrame, units_per_task: int) -> DataFrame:
+    """Each name's least `distance`, with that `unit_id` if the pair also comes first for the unit.
+
+    No earlier pair can take either of them. Pairs are reduced to their minima within the task that makes them.
+    """
+    pair = "struct(levenshtein(name, unit_name) AS distance, name, unit_id) AS pair"
+    return (
+        salted_join(names, units, ["group"], units_per_task)
+        .selectExpr("group", "name", "unit_id", pair)
+        .groupingSets([["group", "name"], ["group", "unit_id"]], "group", "name", "unit_id")
+        .agg(F.min("pair").alias("pair"))
+        .groupBy("group", "pair")
+        .agg(F.max("name").alias("name"), F.max("unit_id").alias("unit_id"))
+        .where("name IS NOT NULL")
+        .select("group", "name", "unit_id", "pair.distance")
+    )
+
+
+def _near_pairs(names: DataFrame, units: DataFrame, pairs_per_task: int) -> DataFrame:
+    """The accepted pairs within a few edits. They precede all others, and only connected ones affect each other.
+
+    The names of a connected set that is too large for a task get no `unit_id`, only their least distance.
+    """
     near = within_edits(names.drop("bound"), "name", units, "unit_name", ["group"], _NEAR_EDITS)
     near = materialize(near.selectExpr("*", "xxhash64(group, name) AS id_a", "xxhash64(0, group, unit_id) AS id_b"))
     labelled = near.join(connected_groups(near).toDF("id_a", "label"), "id_a")
-    choices = labelled.select("label", "name", "unit_id", "distance", "group")
+    sized = materialize(join_alike(labelled, labelled.groupBy("label").count(), ["label"]))
+    choices = sized.where(F.col("count") <= pairs_per_task).select("label", "name", "unit_id", "distance", "group")
     in_order = choices.repartition("label").sortWithinPartitions("label", "distance", "name", "unit_id")
-    return map_rows(in_order, _accept_in_order, choices.schema).select("group", "name", "unit_id", "distance")
+    accepted = map_rows(in_order, _accept_in_order, choices.schema).select("group", "name", "unit_id", "distance")
+    put_off = sized.where(F.col("count") > pairs_per_task).groupBy("group", "name")
+    return accepted.unionByName(put_off.agg(F.min("distance").alias("distance")), allowMissingColumns=True)
 
 
 def _one_pass(waiting: DataFrame, free: DataFrame, n_names: int) -> DataFrame:
