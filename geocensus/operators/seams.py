@@ -5,7 +5,8 @@ face that a fine shape covers, however deep the overlap, and takes over the open
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -13,31 +14,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.functions.formulas import fields_of
-from geocensus.functions.geometry import GEOMETRY_TYPE, bounds, planar_area
+from geocensus.functions.geometry import GEOMETRY_TYPE, bounds
+from geocensus.functions.sphere import EARTH_RADIUS_M
 from geocensus.operators.batches import map_rows
-from geocensus.operators.faces import Face, cut_into_faces, exact, outline
+from geocensus.operators.faces import Face, cut_into_faces, exact, in_degrees, outline
 from geocensus.operators.spatial_join import overlapping_boxes
+from geocensus.session import n_shuffle_tasks
 from geocensus.storage import materialize
 
 COARSE, FINE, REPLACED = "coarse", "fine", "replaced"
 
-# A strip narrower than this share of a shape's width counts as its border. Anything wider is open water.
-_NARROW = 0.25
+# Outlines up to this far apart are one border drawn twice. A wider strip is water, and one as wide as a strait is sea.
+TOLERANCE_M = 100
+STRAIT_M = 500
+
+_DEGREES_PER_METRE = math.degrees(1 / EARTH_RADIUS_M)
+# Fences overshoot an edge by this much, in degrees, so that rounding cannot leave them short of it.
+_OVERSHOOT = 1e-10
+_DISTANCES_AT_ONCE = 1 << 18
 _CORNERS = "array(array(array(array(min_x, min_y), array(max_x, max_y))))"
 
 
-def close_seams(shapes: DataFrame) -> DataFrame:
+def close_seams(shapes: DataFrame, tolerance_m: float = TOLERANCE_M, strait_m: float = STRAIT_M) -> DataFrame:
     """Redraw the `COARSE` shapes along the `FINE` ones, which stay as they are.
 
     `shapes` has `role`, an `id` that is unique within a role, and `geometry`. `REPLACED` shapes are those
     of the coarse map for which the fine ones stand. Where a coarse shape bordered one of them, it is
-    carried on to the fine outline at any distance. Lakes stay, and no gap goes to two shapes.
+    carried on to the fine outline at any distance, and elsewhere across at most `tolerance_m`, whatever
+    its size. Lakes and islands stay, and no gap goes to two shapes.
 
     Gives for each coarse shape near a fine one its `id`, its new `geometry` or null if it stays, and any
-    `gap` that it encloses with the fine shapes and leaves open, because the coarse map had no land there.
+    `gap` that it leaves open because the coarse map had no land there: water that it encloses with the
+    fine shapes, and strips of up to `strait_m` where it runs along them.
     """
     keyed = shapes.select(F.struct("role", "id").alias("key"), "geometry")
-    windows = materialize(_windows(shapes, keyed))
+    tolerance, strait = (metres * _DEGREES_PER_METRE for metres in (tolerance_m, max(tolerance_m, strait_m)))
+    windows = materialize(_windows(shapes, keyed, strait))
     # Each list holds only one shape's neighbours.
     neighbours = (
         overlapping_boxes(windows, "id", keyed, "key")
@@ -48,14 +60,12 @@ def close_seams(shapes: DataFrame) -> DataFrame:
         .where(f"array_contains(around.role, '{FINE}')")
     )
     surroundings = windows.join(neighbours, "id").selectExpr(
-        "id", "reach", "geometry[0][0] AS window", "around.role", "around.geometry AS shapes"
+        "id", "geometry[0][0] AS window", "around.role", "around.geometry AS shapes"
     )
     id_type = shapes.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, geometry {GEOMETRY_TYPE}, gap {GEOMETRY_TYPE}"
-    n_tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    redrawn = materialize(
-        map_rows(surroundings.repartition(n_tasks), _redraw, f"{schema}, gained {GEOMETRY_TYPE}", batch_rows=256)
-    )
+    spread, redraw = surroundings.repartition(n_shuffle_tasks(shapes)), partial(_redraw, tolerance, strait)
+    redrawn = materialize(map_rows(spread, redraw, f"{schema}, gained {GEOMETRY_TYPE}", batch_rows=256))
 
     gains = redrawn.selectExpr("id", "id AS rival", "gained AS geometry")
     contested = overlapping_boxes(gains, "id", gains, "rival").where("rival < id").join(gains.drop("id"), "rival")
@@ -63,12 +73,11 @@ def close_seams(shapes: DataFrame) -> DataFrame:
     return map_rows(redrawn.drop("gained").join(taken, "id", "left"), _give_way, schema, batch_rows=256)
 
 
-def _windows(shapes: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Per coarse shape near another kind, its `reach` and as `geometry` the box within which it may grow."""
-    reach = (_NARROW * F.sqrt(F.abs(planar_area("geometry")))).alias("reach")
-    own = shapes.where(F.col("role") == COARSE).select("id", reach, fields_of(bounds("geometry")))
+def _windows(shapes: DataFrame, keyed: DataFrame, reach: float) -> DataFrame:
+    """Per coarse shape within `reach` of another kind, as `geometry` the box within which it may grow."""
+    own = shapes.where(F.col("role") == COARSE).select("id", fields_of(bounds("geometry")))
     sides = {f"{end}_{axis}": sign for end, sign in (("min", "-"), ("max", "+")) for axis in "xy"}
-    widened = materialize(own.withColumns({side: F.expr(f"{side} {sign} reach") for side, sign in sides.items()}))
+    widened = materialize(own.withColumns({side: F.expr(f"{side} {sign} {reach}D") for side, sign in sides.items()}))
     others = keyed.where(F.col("key.role") != COARSE)
     near = overlapping_boxes(widened.selectExpr("id", f"{_CORNERS} AS geometry"), "id", others, "key")
     boxes = near.join(others.select("key", bounds("geometry").alias("box")), "key").join(widened, "id")
@@ -76,17 +85,15 @@ def _windows(shapes: DataFrame, keyed: DataFrame) -> DataFrame:
         F.expr(f"{'min(least' if sign == '-' else 'max(greatest'}({side}, box.{side})) AS {side}")
         for side, sign in sides.items()
     )
-    return boxes.groupBy("id", "reach").agg(*outermost).selectExpr("id", "reach", f"{_CORNERS} AS geometry")
+    return boxes.groupBy("id").agg(*outermost).selectExpr("id", f"{_CORNERS} AS geometry")
 
 
-def _redraw(surroundings: Iterator[tuple]) -> Iterator[tuple]:
-    for shape_id, reach, window, roles, shapes in surroundings:
+def _redraw(tolerance: float, strait: float, surroundings: Iterator[tuple]) -> Iterator[tuple]:
+    for shape_id, window, roles, shapes in surroundings:
         listed = [(role, list(filter(None, rings))) for role, shape in zip(roles, shapes) for rings in shape]
-        own, fine, replaced = (
-            [ring for role, rings in listed if role == wanted for ring in rings] for wanted in ("own", FINE, REPLACED)
-        )
+        own, fine, replaced = ([rings for role, rings in listed if role == kind] for kind in ("own", FINE, REPLACED))
         polygons = {(role, number): rings for number, (role, rings) in enumerate(listed) if rings and role != REPLACED}
-        fences, inland = _fences(own, fine, replaced, reach)
+        fences, shore = _fences(own, fine, replaced, tolerance, strait)
         faces = cut_into_faces(polygons | _lakes(polygons), fences)
 
         before = [face for face in faces if "own" in _roles(face)]
@@ -99,9 +106,27 @@ def _redraw(surroundings: Iterator[tuple]) -> Iterator[tuple]:
             points = {a for a, _ in face.edges}
             in_window = all(west <= x <= east and south <= y <= north for x, y in points)
             if not face.owners and in_window and points & fine_points and border.intersection(face.edges):
-                (left_open if points & inland else gained).append(face)
-        changed = gained or len(kept) < len(before)
-        yield shape_id, outline(kept + gained) if changed else None, outline(left_open), outline(gained)
+                corners = np.array([complex(*in_degrees(point)) for point in points])
+                is_water = len(shore) and np.abs(_feet(corners, shore, shore)[0] - corners).min() < _OVERSHOOT
+                (left_open if is_water else gained).append(face)
+        land, gap, regained = _with_former_land(outline(kept + gained), outline(left_open), listed)
+        changed = gained or regained or len(kept) < len(before)
+        yield shape_id, land if changed else None, gap, outline(gained) + regained
+
+
+def _with_former_land(land: list, gap: list, around: list[tuple]) -> tuple[list, list, list]:
+    """Cut a gap by the replaced outlines. Gives the land with what they had next to it, the rest, and that part."""
+    replaced = [(role, rings) for role, rings in around if role == REPLACED]
+    if not gap or not replaced:
+        return land, gap, []
+    listed = [*(("own", rings) for rings in land), *(("gap", rings) for rings in gap), *replaced]
+    faces = cut_into_faces({(role, number): rings for number, (role, rings) in enumerate(listed)})
+    own = [face for face in faces if "own" in _roles(face)]
+    border = {(b, a) for face in own for a, b in face.edges}
+    regained, water = [], []
+    for face in (face for face in faces if _roles(face) - {REPLACED} == {"gap"}):
+        (regained if REPLACED in _roles(face) and border.intersection(face.edges) else water).append(face)
+    return (outline(own + regained), outline(water), outline(regained)) if regained else (land, gap, [])
 
 
 def _roles(face: Face) -> set[str]:
@@ -123,29 +148,53 @@ def _lakes(polygons: dict) -> dict:
     }
 
 
-def _fences(own: list, fine: list, replaced: list, reach: float) -> tuple[list, set]:
-    """The shortest way to the fine outline from each own vertex on a border, and the other vertices."""
-
-    def edges_of(rings: list) -> tuple[np.ndarray, np.ndarray]:
-        starts = [np.array(ring) @ [1, 1j] for ring in rings]
-        return np.concatenate(starts), np.concatenate([np.roll(ring, -1) for ring in starts])
-
-    def nearest(point: complex, starts: np.ndarray, ends: np.ndarray) -> complex:
-        along = ((point - starts) / np.where(starts == ends, math.inf, ends - starts)).real
-        # A foot within an edge is overshot a little, so that rounding cannot leave the fence short of it.
-        feet = point + (starts + along * (ends - starts) - point) * (1 + 1e-6)
-        feet = np.select([along <= 0, along >= 1], [starts, ends], feet)
-        return feet[np.abs(feet - point).argmin()]
-
-    fine_edges, any_edges = edges_of(fine), edges_of(fine + replaced)
-    fences, inland = [], set()
-    for vertex in chain(*own):
-        if abs(nearest(point := complex(*vertex), *any_edges) - point) <= reach:
-            foot = nearest(point, *fine_edges)
-            fences.append((vertex, (foot.real, foot.imag)))
-        else:
-            inland.add(exact(vertex))
-    return fences, inland
+def _edges(rings: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of all edges, as complex numbers."""
+    starts = [np.array(ring) @ [1, 1j] for ring in rings]
+    return np.concatenate(starts), np.concatenate([np.roll(ring, -1) for ring in starts])
+
+
+def _feet(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest point on these edges, and where that is: the edge's number plus the share along it."""
+    found = []
+    for lot in np.array_split(points, len(points) * len(starts) // _DISTANCES_AT_ONCE + 1):
+        along = ((lot[:, None] - starts) / np.where(starts == ends, math.inf, ends - starts)).real.clip(0, 1)
+        feet = np.where(along < 1, starts + along * (ends - starts), ends)
+        nearest = np.arange(len(lot)), np.abs(feet - lot[:, None]).argmin(axis=1)
+        found.append((feet[nearest], nearest[1] + along[nearest]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _fences(own: list, fine: list, replaced: list, tolerance: float, strait: float) -> tuple[list, np.ndarray]:
+    """The shortest way to the fine outline from each station on a border or strait, and the stations off any border.
+
+    Stations are the own vertices and, along edges that leave the border, the points opposite the others' vertices.
+    """
+    fine_edges, any_edges, fences, shore = _edges(chain(*fine)), _edges(chain(*fine, *replaced)), [], []
+
+    def on_border(points: np.ndarray) -> np.ndarray:
+        return np.abs(_feet(points, *any_edges)[0] - points) <= tolerance
+
+    for ring_no, ring in chain(*map(enumerate, own)):
+        starts, ends = _edges([ring])
+        land_side = np.sign(((starts - starts[0]).conj() * (ends - starts)).imag.sum()) * (-1 if ring_no else 1)
+        opposite, places = _feet(any_edges[0], starts, ends)
+        stays = on_border(starts) & on_border(ends)
+        counts = (np.abs(opposite - any_edges[0]) <= strait) & (places % 1 > 0)
+        counts &= ~stays[places.astype(int) % len(starts)]
+        places, first = np.unique(np.append(np.arange(len(starts)), places[counts]), return_index=True)
+        stations = np.append(starts, opposite[counts])[first]
+        feet, foot_places = _feet(stations, *fine_edges)
+        across, steps, is_border = feet - stations, np.roll(stations, -1) - stations, on_border(stations)
+        # Along a strait, the way across leads away from the land and changes little from one station to the next.
+        on_strait = (np.abs(across) <= strait) & (land_side * (steps.conj() * across).imag < 0)
+        on_strait &= 2 * np.abs(np.roll(across, -1) - across) < np.abs(steps)
+        fenced = is_border | on_strait | np.roll(on_strait, 1)
+        onward = _OVERSHOOT * across / np.maximum(np.abs(across), _OVERSHOOT)
+        ends_of_fences = np.column_stack([stations - onward * (places % 1 > 0), feet + onward * (foot_places % 1 > 0)])
+        fences += ends_of_fences[fenced].view(float).reshape(-1, 2, 2).tolist()
+        shore.append(stations[~is_border])
+    return fences, np.concatenate(shore)
 
 
 def _give_way(shapes: Iterator[tuple]) -> Iterator[tuple]:

@@ -23,10 +23,15 @@ def area(geometry) -> float:
     return sum(planar.signed_area(ring) for polygon in geometry for ring in polygon)
 
 
+def offshore(distance, size):
+    return [SURVEYED, (COARSE, [box(distance, 500, distance + size, 500 + size)])]
+
+
 SURVEYED = (FINE, [box(-2000, 0, 0, 2000)])
 JAGGED = (FINE, [[(0, 0), (1020, 0), (950, 300), (1040, 510), (1060, 800), (990, 1000), (0, 1000)]])
 BULGING = (FINE, [[(0, 0), (1020, 0), (1010, 500), (1050, 470), (1070, 530), (990, 1000), (0, 1000)]])
 TWO_WARDS = [(COARSE, [box(1000, 0, 2000, 500)]), (COARSE, [box(1000, 500, 2000, 1000)])]
+LONG_WARD = (COARSE, [box(0, 0, 1000, 2000)])
 BAY = [(0, 0), (1200, 0), (1200, 2000), (0, 2000), (0, 1500), (900, 1500), (900, 500), (0, 500)]
 # Polygons in metres, and the area that the coarse ones should have together afterwards.
 SCENES = {
@@ -55,6 +60,30 @@ SCENES = {
     ),
     "jagged border": ([JAGGED, *TWO_WARDS], 2000 * 1000 - area([JAGGED[1]])),
     "bulge at a junction": ([BULGING, *TWO_WARDS], 2000 * 1000 - area([BULGING[1]])),
+    "gap that the swap made along part of an edge": (
+        [(FINE, [box(-500, 750, -20, 1250)]), (REPLACED, [box(-500, 750, 0, 1250)]), LONG_WARD],
+        1000 * 2000 + 20 * 500,
+    ),
+    "wide gap along part of an edge": (
+        [(FINE, [box(-990, 750, -800, 1250)]), (REPLACED, [box(-990, 750, 0, 1250)]), LONG_WARD],
+        1000 * 2000 + 800 * 500,
+    ),
+    "narrow gap along part of an edge": ([(FINE, [box(-500, 750, -20, 1250)]), LONG_WARD], 1000 * 2000 + 20 * 500),
+    **{f"narrow gap beside a ward of {size} m": (offshore(60, size), (60 + size) * size) for size in (20, 200, 1000)},
+    **{f"strait beside a ward of {size} m": (offshore(200, size), size * size) for size in (20, 1000)},
+    "inlet": ([SURVEYED, (COARSE, [[(0, 500), (1000, 500), (1000, 1500), (300, 1500)]])], 850 * 1000),
+    "bay with a shore that the swap took": (
+        [(FINE, [box(-2000, 0, -300, 2000)]), (REPLACED, SURVEYED[1]), (COARSE, [BAY])],
+        1500 * 2000 - 900 * 1000,
+    ),
+}
+# The water that each scene should report, if any.
+GAPS = {
+    "water between two wards": 900 * 1000,
+    "strait beside a ward of 20 m": 200 * 20,
+    "strait beside a ward of 1000 m": 200 * 1000,
+    "inlet": 150 * 1000,
+    "bay with a shore that the swap took": 900 * 1000,
 }
 
 
@@ -84,7 +113,7 @@ def test_seams_close_without_overlap_and_water_stays(closed, name):
     assert sum(map(area, coarse)) == pytest.approx(SCENES[name][1], abs=20 if TWO_WARDS[0] in SCENES[name][0] else 0.01)
     points = np.random.default_rng(0).uniform([-1000, 0], [2000, 2000], (50_000, 2))
     assert not (planar.contains(sum(coarse, []), points) & planar.contains(sum(fine, []), points)).any()
-    assert sum(gap for *_, gap in closed[name]) == pytest.approx(900 * 1000 if name.startswith("water") else 0)
+    assert sum(gap for *_, gap in closed[name]) == pytest.approx(GAPS.get(name, 0))
 
 
 def test_the_outline_of_tangled_polygons_covers_the_same_points():
