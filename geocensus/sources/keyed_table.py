@@ -29,7 +29,8 @@ class KeyedTable:
     are ordinary Parquet with one row per key, partitioned into hash ranges of the first key of about
     `range_bytes`, and a lookup reads only the ranges of its keys.
 
-    A folder counts only once its write has committed. Nothing is deleted. There is one writer at a time.
+    A folder counts only once its write has committed. There is one writer at a time. Nothing is deleted;
+    `superseded` lists what the owner may remove.
     """
 
     def __init__(
@@ -83,6 +84,14 @@ class KeyedTable:
             self._merge_newest(at_least=n_parts)
         return self.read()
 
+    def superseded(self) -> list[Location]:
+        """The folders that neither a new read nor a replay of the last batch needs."""
+        if not (live := self._live_parts()):
+            return []
+        needed = {*live, *self._live_parts(before=_batch_of(live[0]))}
+        parts = (name for name in self.folder.names() if _PART_NAME.fullmatch(name) and name not in needed)
+        return [self.folder / name for name in parts if _batch_of(name) <= _batch_of(live[0])]
+
     def _range(self, bits: int) -> Column:
         """The number of a key's range among 2 ** `bits`. Halving it gives that of the next coarser range."""
         first_key = F.col(self.keys[0]).cast(self.columns[self.keys[0]])

@@ -69,6 +69,17 @@ def test_a_half_written_batch_is_invisible_and_a_stored_one_is_not_repeated(spar
     assert table.read(spark.createDataFrame([("b",)], ["k"]), before=1).collect() == [("b", 1)]
 
 
+def test_superseded_folders_are_those_that_no_read_or_replay_opens(spark, table):
+    assert table.superseded() == []
+    for batch in range(4):
+        table.upsert(spark.createDataFrame([("a", batch)], ["k", "version"]))
+        if batch == 1:
+            table.compact()
+    spare = [folder.path for folder in table.superseded()]
+    assert [path[-9:] for path in spare] == ["0-changes", "1-changes"]
+    assert not any(path in file for path in spare for file in table.read().union(table.read(before=3)).inputFiles())
+
+
 def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(Location(spark, str(tmp_path)), {"k": "bigint", "v": "bigint"}, ["k"], range_bytes=40_000)
     table.upsert(spark.range(40_000).selectExpr("id AS k", "xxhash64(id) AS v"))
