@@ -78,7 +78,11 @@ def ward_atlas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def density_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all wards into five equally filled density classes, with each class's range for the legend."""
-    wards = materialize(atlas(Tables(spark, data_dir)).select("ward_id", "density"))
+    return with_density_class(materialize(atlas(Tables(spark, data_dir)).select("ward_id", "density")))
+
+
+def with_density_class(wards: DataFrame) -> DataFrame:
+    """Add to stored wards the `density_class` of their `density`, from 1, and its `class_min` and `class_max`."""
     known = wards.where("density IS NOT NULL")
     legend = (
         scan_in_order(known.groupBy("density").count(), [], ["density"], {"n_below": "count"})
@@ -88,7 +92,7 @@ def density_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("collect_list(struct(*))")
     )
     own_class = "filter(legend, entry -> density >= entry.class_min AND density <= entry.class_max)"
-    return wards.withColumn("legend", legend.scalar()).selectExpr("ward_id", "density", f"inline_outer({own_class})")
+    return wards.withColumn("legend", legend.scalar()).selectExpr(*wards.columns, f"inline_outer({own_class})")
 
 
 def densest_wards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +185,12 @@ def district_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_young_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each ward's people aged 15 to 34, applying its district's urban and rural shares to its own counts."""
     tables = Tables(spark, data_dir)
+    wards = with_young(atlas(tables), tables)
+    return wards.select("ward_id", "dist_id", "total", "young", per_km2("young").alias("young_density"))
+
+
+def with_young(wards: DataFrame, tables: Tables) -> DataFrame:
+    """Add to atlas wards their estimated `young` people, or null if their district has no age row of its own."""
     shares = {
         f"{settlement}_share": F.try_divide(
             add_valid_counts(age_columns([settlement], YOUNG_BANDS)),
@@ -189,12 +199,8 @@ def ward_young_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         for settlement in SETTLEMENTS
     }
     young = "urban * coalesce(urban_share, rural_share) + rural * coalesce(rural_share, urban_share)"
-    return (
-        atlas(tables)
-        .join(_district_age_rows(tables, age_columns(SETTLEMENTS), **shares), "dist_id", "left")
-        .withColumn("young", F.expr(young))
-        .select("ward_id", "dist_id", "total", "young", per_km2("young").alias("young_density"))
-    )
+    districts = _district_age_rows(tables, age_columns(SETTLEMENTS), **shares)
+    return wards.join(districts, "dist_id", "left").withColumn("young", F.expr(young)).drop(*shares)
 
 
 def census_vs_survey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,21 @@
-"""Vector tiles, decoded again."""
+"""Vector and image tiles, decoded again."""
 
+import csv
+import json
 import struct
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
+from geocensus.operators.dissolve import dissolve
 from geocensus.operators.tiling import TILE_EXTENT, TILE_MARGIN, cut_into_tiles
 from geocensus.plans import maps
+from geocensus.plans.atlas import atlas
+from geocensus.plans.boundaries import as_is
+from geocensus.sources.tables import Tables
 from geocensus.sources.vector_tile import encode_tiles
 from tests import planar
 from tests.comparing import stated
@@ -36,10 +43,10 @@ def signed(number: int) -> int:
     return -(number + 1) // 2 if number % 2 else number // 2
 
 
-def decode_tile(tile: bytes) -> list[tuple[dict, list]]:
+def decode_tile(tile: bytes, name: str = "wards") -> list[tuple[dict, list]]:
     """Each feature's properties and closed rings."""
     (layer,) = map(read_message, read_message(tile)[3])
-    assert (layer[15], layer[1], layer[5]) == ([2], [b"wards"], [TILE_EXTENT])
+    assert (layer[15], layer[1], layer[5]) == ([2], [name.encode()], [TILE_EXTENT])
     readers = {1: bytes.decode, 3: lambda raw: struct.unpack("<d", raw)[0], 6: signed}
     values = [readers[kind](raw) for value in layer[4] for kind, (raw,) in read_message(value).items()]
     features = []
@@ -96,15 +103,88 @@ def test_pieces_add_up_to_the_shape_and_survive_encoding(spark):
     assert {(*tile[:3], found[0]["ward_id"]): found for tile in tiles for found in decode_tile(tile.tile)} == expected
 
 
-def test_every_ward_with_an_area_is_on_every_zoom(spark, awkward_dir, tmp_path):
+def test_every_zoom_accounts_for_every_ward_with_a_shape(spark, awkward_dir, tmp_path):
     listed = maps.vector_tiles(spark, awkward_dir, str(tmp_path)).collect()
     tiles = spark.read.parquet(str(tmp_path / "vector_tiles")).collect()
     assert sum(tile.n_features for tile in tiles) == len(listed)
-    wards = stated("ward_atlas", awkward_dir).to_pylist()
-    totals = {ward["ward_id"]: ward["total"] for ward in wards if ward["area_sqm"]}
-    for zoom in maps.PYRAMID_ZOOMS:
-        drawn = [properties for tile in tiles if tile.zoom == zoom for properties, _ in decode_tile(tile.tile)]
-        assert {found["ward_id"]: found.get("total") for found in drawn}.items() >= totals.items()
+    assert len({(tile.zoom, tile.tile_x, tile.tile_y) for tile in tiles}) == len(tiles)
+    wards = atlas(Tables(spark, awkward_dir), geometry=as_is).collect()
+    wards = [ward for ward in wards if any(polygon and polygon[0] for polygon in ward.geometry or ())]
+    for layer, (id_column, zooms) in maps.PYRAMID_LAYERS.items():
+        members = defaultdict(list)
+        for ward in wards:
+            members[ward[id_column]].append(ward.total)
+        known = {unit: sum(filter(None, totals)) for unit, totals in members.items() if set(totals) != {None}}
+        expected = {unit: (len(totals), known.get(unit)) for unit, totals in members.items()}
+        for zoom in set(zooms) & set(maps.PYRAMID_ZOOMS):
+            drawn = [found for tile in tiles if tile.zoom == zoom for found, _ in decode_tile(tile.tile, layer)]
+            assert {found.get("unit_id"): (found["n_wards"], found.get("total")) for found in drawn} == expected
+
+
+def test_no_tile_holds_the_whole_map_and_all_layers_cover_the_same_ground(spark, sample_dir):
+    pieces = maps.vector_tiles(spark, sample_dir, zooms=[5, 9, 11]).collect()
+    n_wards = len({piece.unit_id for piece in pieces if piece.layer == "wards"})
+    assert max(Counter(piece[:3] for piece in pieces).values()) < n_wards / 2
+    ground = Counter()
+    for piece in pieces:
+        rings = (planar.clip(ring, square(0, 0, TILE_EXTENT)[:-1]) for ring in sum(json.loads(piece.rings), []))
+        ground[piece.layer] += sum(map(planar.signed_area, rings)) / 4**piece.zoom
+    assert [ground["cities"], ground["districts"]] == pytest.approx([ground["wards"]] * 2, rel=0.05)
+
+
+def test_dissolved_groups_cover_what_their_members_do_with_few_vertices(spark):
+    cells = [(x, y) for x in range(9) for y in range(9)]
+    # A lake with an island in it, a neighbour that touches at a corner, a repeated shape and one that has slipped.
+    kept = [(x, y) for x, y in cells if max(abs(x - 3), abs(y - 3)) != 1 and (x, y) != (7, 7)]
+    kept += [(9, 9), (0, 0), (7.25, 7.25)]
+    rows = [("a", [[square(x / 8, y / 8, 1 / 8, clockwise=x % 2 == 0)[: 4 + (y == 5)]]]) for x, y in kept]
+    rows += [(None, [[square(x / 8, y / 8, 1 / 8)]]) for x, y in cells] + [("b", None), ("b", [[[[1.0, 1.0]]]])]
+    found = dissolve(spark.createDataFrame(rows, f"unit string, geometry {GEOMETRY_TYPE}"), "unit").collect()
+    points = np.random.default_rng(0).uniform(-0.1, 1.4, (5_000, 2))
+    for unit in ("a", None, "b"):
+        before, after = (sum((shape or [] for name, shape in side if name == unit), []) for side in (rows, found))
+        assert (planar.contains(after, points) == planar.contains(before, points)).all()
+    assert [len(ring) for name, shape in found if name is None for ring in shape[0]] == [4 * 9 + 1]
+
+
+def decode_png(png: bytes) -> np.ndarray:
+    """Each pixel's colour, or an empty text if it is transparent, once the file's checksums have been verified."""
+    assert png[:8] == b"\x89PNG\r\n\x1a\n"
+    chunks, rest = {}, png[8:]
+    while rest:
+        end = 8 + int.from_bytes(rest[:4], "big")
+        assert zlib.crc32(rest[4:end]).to_bytes(4, "big") == rest[end : end + 4]
+        chunks[rest[4:8]], rest = rest[8:end], rest[end + 4 :]
+    assert list(chunks) == [b"IHDR", b"PLTE", b"tRNS", b"IDAT", b"IEND"] and chunks[b"tRNS"] == b"\0"
+    palette = np.array(["", *("#" + colour for colour in chunks[b"PLTE"].hex(" ", 3).split()[1:])])
+    return palette[np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(256, 257)[:, 1:]]
+
+
+def test_each_pixel_shows_the_lowest_ward_that_covers_its_centre(spark, awkward_dir, tmp_path):
+    counted = maps.render_density_map(spark, awkward_dir, str(tmp_path), zooms=[5, 9, 12]).collect()
+    classes = {row["ward_id"]: row for row in stated("density_classes", awkward_dir).to_pylist()}
+    wards = sorted(atlas(Tables(spark, awkward_dir), geometry=as_is).select("ward_id", "geometry").collect())
+    legend = list(csv.DictReader(next((tmp_path / "legend").glob("part-*")).read_text().splitlines()))
+    for row in (row for row in classes.values() if row["density_class"]):
+        assert float(legend[row["density_class"]]["class_max"]) == pytest.approx(row["class_max"])
+
+    corners = web_map([vertex for _, shape in wards for polygon in shape or () for ring in polygon for vertex in ring])
+    rows, cols = np.indices((256, 256)).reshape(2, -1)
+    expected = []
+    for zoom, tile_x, tile_y in {(zoom, *map(int, corner * 2**zoom)) for zoom in (5, 9, 12) for corner in corners}:
+        x, y = (tile_x + (cols + 0.5) / 256) / 2**zoom, (tile_y + (rows + 0.5) / 256) / 2**zoom
+        centres = np.column_stack([360 * x - 180, np.degrees(np.arctan(np.sinh(np.pi * (1 - 2 * y))))])
+        shown = np.full(len(centres), -1)
+        for ward_id, shape in reversed(wards):
+            shown[planar.contains(shape, centres)] = classes[ward_id]["density_class"] or 0
+        for value in set(shown.tolist()) - {-1}:
+            own = shown == value
+            expected.append((zoom, tile_x, tile_y, value, own.sum(), cols[own].mean(), rows[own].mean()))
+        if shown.max() >= 0:
+            png = tmp_path / f"density_tiles/zoom={zoom}/tile_x={tile_x}/tile_y={tile_y}/tile.png"
+            colours = np.array([*(entry["colour"] for entry in legend), ""])
+            assert (decode_png(png.read_bytes()).ravel() == colours[shown]).all()
+    assert expected and sorted(counted) == sorted(expected)
 
 
 def test_a_crowded_tile_is_one_row_and_no_ring_is_flat(spark):
