@@ -63,6 +63,13 @@ def bounds(geometry: ColumnOrName) -> Column:
     return apply_to(F.flatten(F.flatten(geometry)), f"vertices -> {box_of('vertices')}")
 
 
+def z_order(geometry: ColumnOrName) -> Column:
+    """A number by which shapes in degrees sort near their neighbours: the interleaved bits of the first vertex."""
+    bits = "transform(sequence(0, 49), bit -> shiftleft(shiftright(steps[bit % 2], int(bit DIV 2)) & 1, bit))"
+    code = let("steps", "transform(vertex, degrees -> floor(pmod(degrees, 360D) * 65536))", summed(bits, "0L"))
+    return apply_to(F.get(F.flatten(F.flatten(geometry)), 0), f"vertex -> {code}")
+
+
 def extent_columns(geometry: ColumnOrName) -> list[Column]:
     """The columns n_vertices, min_lon, min_lat, max_lon and max_lat, for a `select`."""
     box = fields_of(bounds(geometry)).alias("min_lon", "min_lat", "max_lon", "max_lat")

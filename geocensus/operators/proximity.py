@@ -56,7 +56,8 @@ def _in_cubes(sites: DataFrame, size: float) -> DataFrame:
     return _placed_sites(sites).selectExpr("*", *_cube_of("site", size))
 
 
-def _crowded(sites: DataFrame, size: float) -> DataFrame:
+def crowded(sites: DataFrame, size: float) -> DataFrame:
+    """The cubes with edges of `size` metres that hold too many sites to pair them all."""
     return _in_cubes(sites, size).groupBy(*_CUBE).count().where(F.col("count") > SITES_PER_CUBE)
 
 
@@ -86,7 +87,7 @@ def nearest_site(origins: DataFrame, sites: DataFrame, usual_reach_m: float = 2_
         best = F.min(F.struct("distance_m", *sites.columns)).alias("best")
         return pairs.groupBy("lon", "lat").agg(best).select("lon", "lat", "best.*")
 
-    in_crowds = _probes(origins, usual_reach_m).join(_crowded(sites, 2 * usual_reach_m), list(_CUBE), "left_semi")
+    in_crowds = _probes(origins, usual_reach_m).join(crowded(sites, 2 * usual_reach_m), list(_CUBE), "left_semi")
     in_the_open = origins.join(in_crowds, ["lon", "lat"], "left_anti")
     settled = materialize(closest(within_distance(in_the_open, sites, usual_reach_m)))
     return settled.unionByName(closest(contenders(origins.join(settled, ["lon", "lat"], "left_anti"), sites)))
@@ -98,7 +99,7 @@ def contenders(origins: DataFrame, sites: DataFrame) -> DataFrame:
     The sites of a cube lie within `spread` of its `centre`. A cube is given up as soon as all of
     it is farther away than all of another. The descent ends at the first size at which no cube is crowded.
     """
-    depth = next((n for n in range(_FEWEST_CUBES, len(_CUBES)) if _crowded(sites, _CUBES[n - 1]).isEmpty()), None)
+    depth = next((n for n in range(_FEWEST_CUBES, len(_CUBES)) if crowded(sites, _CUBES[n - 1]).isEmpty()), None)
     sizes = _CUBES[:depth]
     placed = _placed_sites(sites)
     centre = "struct(" + ", ".join(f"(min(site.{c}) + max(site.{c})) / 2D AS {c}" for c in "xyz") + ") AS centre"
