@@ -86,21 +86,29 @@ def chunk_recipes(
     """
     texts = docs.select(row_key(), normalize(or_empty("text")).alias("text"))
     cut = content_defined_chunks(F.col("text"), chunk_bytes)
-    # An outer explode keeps Spark from cutting each text a second time to test whether it has chunks.
-    chunks = texts.select("row_key", F.posexplode_outer(cut).alias("place", "chunk"))
-    chunks = chunks.withColumn("fingerprint", fingerprint(F.col("chunk")))
-    store = chunks.select("fingerprint", "chunk").distinct()
-    ambiguous = broadcast_if_small(store.groupBy("fingerprint").count().where("count > 1").drop("count"))
 
-    recipes = texts.select(
-        "row_key",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.transform(cut, lambda chunk: fingerprint(chunk)).alias("fingerprints"),
-    )
+    def to_send(chunks: Column) -> Column:
+        fingerprints = F.transform(chunks, lambda chunk: fingerprint(chunk)).alias("fingerprints")
+        # The task's number keeps the repeats of one row apart.
+        recipe = F.struct("row_key", F.sha2("text", 256).alias("text_sha256"), fingerprints, F.col("task"))
+        return F.arrays_zip(F.array_prepend(chunks, None).alias("chunk"), F.array(recipe).alias("recipe"))
+
+    # Recipes go through the same shuffle as the chunks, so that each text is read and cut only once.
+    sent = texts.withColumn("task", F.spark_partition_id()).select(F.inline_outer(once(cut, to_send)))
+    counted = sent.toDF("chunk", "recipe").groupBy("chunk", "recipe").count()
+    identifier = F.when(F.isnotnull("chunk"), fingerprint(F.col("chunk"))).alias("fingerprint")
+    narrow = materialize(counted.select(identifier, "recipe", "count"))
+    ambiguous = narrow.where("recipe IS NULL").groupBy("fingerprint").count().where("count > 1").drop("count")
+    ambiguous = broadcast_if_small(ambiguous)
+
+    recipes = narrow.where("recipe IS NOT NULL").selectExpr("recipe.*", "explode(sequence(1, count))")
     if ambiguous.isEmpty():
         recipes = recipes.withColumn("variants", F.lit(None).cast("array<int>"))
     else:
-        recipes = recipes.join(_variants(chunks.join(ambiguous, "fingerprint")), "row_key", "left")
+        # An outer explode keeps Spark from cutting each text once more to test whether it has chunks.
+        chunks = texts.select("row_key", F.posexplode_outer(cut).alias("place", "chunk"))
+        doubtful = chunks.withColumn("fingerprint", fingerprint(F.col("chunk"))).join(ambiguous, "fingerprint")
+        recipes = recipes.join(_variants(doubtful), "row_key", "left")
     return recipes.select("row_key", "text_sha256", F.struct("fingerprints", "variants").alias("recipe"))
 
 
@@ -118,7 +126,7 @@ def exact_duplicates(docs: DataFrame, **recipe_options) -> DataFrame:
 
     Whole texts are compared after `normalize` (see `chunk_recipes`), null being empty. Of equal texts the
     largest id stays. A null id is the smallest, repeated rows each count and get the same answer, and
-    no rows give no rows.
+    no rows give no rows. Other columns are ignored, whatever their names.
     """
     recipes = materialize(chunk_recipes(docs, **recipe_options).withColumn("doc_id", F.col("row_key.doc_id")))
     groups = recipes.groupBy("recipe").agg(F.max("row_key").alias("keeper"), F.count("*").alias("group_size"))

@@ -43,6 +43,18 @@ def test_an_insertion_changes_at_most_two_chunks_of_a_text_without_sentences(spa
     assert all(len(set(chunks) - set(shifted)) <= 2 for shifted in others)
 
 
+def test_texts_are_read_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    docs = frame(spark, ROWS).select("doc_id", "text")
+    assert dedup.exact_duplicates(docs.mapInArrow(counting, docs.schema)).count() == n_read.value == len(ROWS)
+
+
 def test_only_a_to_z_are_lower_cased(spark):
     rows = [(0, f"{text}Z{text.upper()}") for text in hard_texts(500)]
     for text, found in frame(spark, rows).select("text", lower_ascii(F.col("text"))).collect():
