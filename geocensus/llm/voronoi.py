@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from geocensus.llm.words import Ragged
 from geocensus.operators.grouping import broadcast_if_small, join_alike
-from geocensus.storage import materialize
+from geocensus.storage import materialize, store
 
 N_PIVOTS = 8
 SETS_PER_TASK = 256
@@ -110,7 +110,7 @@ def join_regions(
         links.append(placed.selectExpr("node AS id_a", "explode(array_compact(linked)) AS id_b"))
         cells, blocks = _divide(placed.withColumn("weight", weight), spanning, sets_per_task)
         leaves.append(blocks)
-        members = materialize(cells)
+        members = store(cells)
 
     def join_leaf(region: pa.Table) -> pa.Table:
         region = region.sort_by("node")
