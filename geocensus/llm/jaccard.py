@@ -55,7 +55,7 @@ def jaccard_join(
 
     A text of fewer words is one shingle. One that is null or has no words is a set of its own, linked
     with nothing. Null ids are carried along, repeated rows each stay but are compared only once, and no
-    rows give no rows.
+    rows give no rows. Other columns are ignored, whatever their names.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")

@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     the document, `ids` as little-endian unsigned 32-bit integers, and their checksum `ids_crc32`.
 
     A null or empty text gives just `end_id`. Each row is cut on its own, whether its id is null or
-    repeated, and no rows give no pieces.
+    repeated, and no rows give no pieces. Other columns are ignored, whatever their names.
     """
     definition = read_definition(tokenizer_path)
 

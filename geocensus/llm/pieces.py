@@ -181,6 +181,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, add_end: bool = True, r
 
     A null or empty text has no ids but the end id. Each row is encoded on its own and without a
     shuffle, whether its id is null or repeated. Time is linear in a text's length, even without spaces.
+    No rows give none. Other columns are ignored, whatever their names.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,6 @@
 """Score texts by whether a dictionary of good or of bad examples compresses them better."""
 
 import math
-import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce

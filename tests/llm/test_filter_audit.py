@@ -28,7 +28,8 @@ class Watched(list):
 def test_merges_equal_set_operations():
     chance = random.Random(1)
     for _ in range(500):
-        lists = [sorted(chance.sample(range(60), chance.choice([0, 1, 5, 30, 60]))) for _ in range(chance.randint(2, 5))]
+        sizes = chance.choices([0, 1, 5, 30, 60], k=chance.randint(2, 5))
+        lists = [sorted(chance.sample(range(60), size)) for size in sizes]
         assert union(lists) == sorted(set().union(*lists))
         assert difference(*lists[:2]) == sorted(set(lists[0]) - set(lists[1]))
 
