@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.operators.batches import map_rows
+from geocensus.session import n_shuffle_tasks
 from geocensus.storage import materialize
 
 IDS_PER_RANGE = 1 << 14
@@ -70,7 +71,9 @@ def posting_lists(
     # Stored, so that a task that runs again gives each row the same number.
     numbered = materialize(judged.withColumn("id", F.monotonically_increasing_id()))
     lists = (F.sort_array(F.collect_list(F.when(F.col("meets")[i], F.col("id")))) for i in range(len(conditions)))
-    ranges = numbered.groupBy("part", F.expr(f"id DIV {ids_per_range} AS id_range"))
+    placed = numbered.withColumn("id_range", F.expr(f"id DIV {ids_per_range}"))
+    # Merging a range is far more work than its bytes suggest, so ranges must not be coalesced by size.
+    ranges = placed.repartition(n_shuffle_tasks(docs), "part", "id_range").groupBy("part", "id_range")
     return ranges.agg(F.count("*").alias("n_rows"), F.array(*lists).alias("lists"))
 
 
