@@ -22,6 +22,8 @@ from geocensus.sources.blocks import Blocks
 # What separates the features of a sequence. It occurs nowhere inside a JSON value.
 BETWEEN_FEATURES = r"\}[ \t\r]*+[\n\x1e][ \t\r\n\x1e]*+(?=\{)"
 
+# Any letter of a name may be written as an escape.
+_FEATURES = re.compile(b'"%s"' % b"".join(rb"(?:%c|\\u%04x)" % (letter, letter) for letter in b"features"))
 _QUOTE, _BRACE = ord('"'), ord("{")
 _STEPS = np.array([(chr(byte) in "[{") - (chr(byte) in "]}") for byte in range(256)], np.int8)
 _IS_MARK = (_STEPS != 0) | (np.arange(256) == _QUOTE)
@@ -106,5 +108,5 @@ def _first_objects(size: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
         names = places[(marks == _QUOTE) & in_string & (depths == 1)]
         objects = places[(marks == _BRACE) & ~in_string & (depths == 3)][:1].tolist()
         last_names = (names[names < place][-1:].tolist() for place in (min(objects, default=0), size))
-        are_features = (content.startswith(b'"features"', *name) if name else None for name in last_names)
+        are_features = (bool(_FEATURES.match(content, *name)) if name else None for name in last_names)
         yield path, offset, file_bytes, offset + objects[0] if objects else None, *are_features

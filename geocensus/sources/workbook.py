@@ -29,6 +29,7 @@ _CHUNK = f"""header array<{_CELLS}>, rows array<struct<row_no: bigint, cells: {_
              chunk_no bigint, wanted array<bigint>, strings array<struct<string_no: bigint, text: string>>"""
 _CHUNK_BYTES = 1024 * 1024
 _BYTES_PER_VALUE = 64
+_XML_BYTES_AT_ONCE = 16 * 1024
 _MAX_COLUMNS = 16_384
 _SIGNS_OF_DAMAGE = (
     zipfile.BadZipFile,
@@ -215,19 +216,23 @@ def _sheet_rows(rows: Iterator[ElementTree.Element], namespace: str, shared: _Sh
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     """Stream the elements with this tag. Whatever has ended is taken out of the tree, which so stays small."""
-    ancestors, n_open = [], 0
+    parser, document = ElementTree.XMLPullParser(["start"]), ElementTree.Element("document")
+
+    def catch_up() -> None:
+        document[:] = [*document, *(element for _, element in parser.read_events())][:1]
+
     with archive.open(part) as stream:
-        for event, element in ElementTree.iterparse(stream, ("start", "end")):
-            if event == "start":
-                ancestors.append(element)
-                n_open += element.tag == tag
-                continue
-            ancestors.pop()
-            if element.tag == tag:
-                n_open -= 1
-                yield element
-            if ancestors and not n_open:
-                ancestors[-1].remove(element)
+        while data := stream.read(_XML_BYTES_AT_ONCE):
+            parser.feed(data)
+            catch_up()
+            parent = document
+            while len(parent) and parent.tag != tag:
+                yield from (element for ended in parent[:-1] for element in ended.iter(tag))
+                del parent[:-1]
+                parent = parent[0]
+    parser.close()
+    catch_up()
+    yield from document.iter(tag)
 
 
 def _column_number(address: str) -> int:

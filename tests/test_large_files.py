@@ -83,7 +83,7 @@ def test_split_geojson_equals_whole_geojson_in_any_layout(spark, blocks_of, bloc
         assert statuses(decoded) == sorted((dict.fromkeys(sound, "ok") | dict.fromkeys(damaged, "damaged")).items())
         assert sorted(geojson_features(decoded).collect()) == sorted(expected)
     n_pieces = dict(decoded.groupBy("path").count().collect())
-    assert all(n_pieces[path] > 4 for path in sound if path != "escaped name.geojson")
+    assert all(n_pieces[path] > 4 for path in sound)
 
 
 @pytest.mark.parametrize("block_bytes", [51, 1_000])
@@ -142,7 +142,7 @@ def test_one_large_file_in_place_is_decoded_by_several_tasks(spark, blocks_of, t
         assert n_tasks(decoded) > 3
 
 
-def test_jobs_give_the_same_results_on_files_in_place(spark, blocks_of, awkward_dir, tmp_path):
+def test_jobs_give_the_same_results_on_files_in_place(spark, blocks_of, tmp_path):
     for path, content in country.as_files(country.awkward_tables()).items():
         for upload in ("first", "second"):
             (tmp_path / "raw" / upload / path).parent.mkdir(parents=True, exist_ok=True)
@@ -154,7 +154,12 @@ def test_jobs_give_the_same_results_on_files_in_place(spark, blocks_of, awkward_
     blocks_of(4_000)
     for job, rows in zip(jobs, expected):
         assert_same_rows(job(spark, str(tmp_path / "listed")), rows)
-    assert_same_rows(files.scan_geojson(spark, awkward_dir), stated("scan_geojson", awkward_dir))
+
+
+@pytest.mark.parametrize("job", [files.scan_geojson, files.scan_shapefile])
+def test_scans_of_split_files_equal_their_statements(spark, blocks_of, sample_dir, job):
+    blocks_of(3_000)
+    assert_same_rows(job(spark, sample_dir), stated(job.__name__, sample_dir))
 
 
 def test_lines_of_another_tool_are_read_in_spark_s_own_splits(spark, settings, tmp_path):
