@@ -1,5 +1,6 @@
 """Joins and per-key choices that hold up when one key has a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,19 @@ from pyspark.sql import functions as F
 from geocensus.storage import materialize
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 1_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Store and count narrow `rows`, and have joins broadcast them if they are few. More are shuffled as usual."""
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Store and count narrow `rows`, and have joins broadcast them if they are few. More are shuffled as usual.
+
+    Rows whose width varies are weighed as well.
+    """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    varies = any(re.search(r"\b(string|binary|array|map)\b", sql_type) for _, sql_type in rows.dtypes)
+    n_rows, n_bytes = stored.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))" if varies else "0").first()
+    return F.broadcast(stored) if n_rows <= max_rows and (n_bytes or 0) <= max_bytes else stored
 
 
 def join_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,7 +9,7 @@ from geocensus.functions.geometry import area_sqm
 from geocensus.levels import WARD
 from geocensus.operators import linkage
 from geocensus.operators.cleaning import with_plain_keys
-from geocensus.operators.grouping import join_alike
+from geocensus.operators.grouping import broadcast_if_small, join_alike
 from geocensus.plans import atlas, files, matching, shapes
 from geocensus.plans.boundaries import mapped_units, measured_units
 from geocensus.plans.publish import WARD_POPULATION
@@ -73,6 +73,12 @@ def test_costly_expressions_are_evaluated_once(spark, awkward_dir):
     assert plan_of(shapes.ward_centroids(spark, awkward_dir)).count("ATANH(") == 1
 
 
+@pytest.mark.parametrize("n_rows, width, is_broadcast", [(10, 5, True), (11, 5, False), (10, 500, False)])
+def test_only_few_and_narrow_rows_are_broadcast(spark, n_rows, width, is_broadcast):
+    side = broadcast_if_small(spark.range(n_rows).selectExpr("id", f"repeat('x', {width}) AS text"), 10, 1_000)
+    assert ("Broadcast" in plan_of(spark.range(99).join(side, "id"))) == is_broadcast
+
+
 @pytest.mark.usefixtures("eager_skew_splitting")
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "nullif(if(id % 3 = 0, 0, id), 1) AS k")
