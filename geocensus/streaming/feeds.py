@@ -111,7 +111,7 @@ def stream_match_rate(
 
     def apply_batch(updates: DataFrame, batch: int) -> None:
         # A stateful stream's own session has adaptive execution off; staging leads back to the caller's.
-        named = outputs.write_table(updates, "match_rate_batch")
+        named = materialize(normalize_labels(outputs.write_table(updates, "match_rate_batch"), WARD, tables.rules))
         candidates = linkage.within_reach(wards, named, WARD)
         changes = linkage.best_match(named, candidates, WARD, ["update_id", "day", "is_late"]).selectExpr(
             "day",
@@ -128,6 +128,5 @@ def stream_match_rate(
         "date_from_unix_date(int(floor(unix_seconds(updated_at) / 86400))) AS day",
         f"unix_micros(received_at) - unix_micros(updated_at) > {_LATE_AFTER_MICROS} AS is_late",
     )
-    first_arrivals = normalize_labels(stream.dropDuplicates(["update_id"]), WARD, tables.rules)
-    catch_up(first_arrivals, apply_batch, outputs, "match_rate")
+    catch_up(stream.dropDuplicates(["update_id"]), apply_batch, outputs, "match_rate")
     return rates.read()

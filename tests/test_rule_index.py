@@ -87,7 +87,9 @@ def test_a_label_meets_few_of_the_rules_that_share_its_title(spark, large_pack):
     assert 1_000 <= SubstringIndex(large_pack.to_join("census_ward")).candidates(texts).count() < 3_000
 
 
-@pytest.mark.parametrize("job", ["split_title", "correction_usage", "normalize_admin", "clean_wards", "clean_survey"])
+@pytest.mark.parametrize(
+    "job", ["split_title", "correction_usage", "normalize_admin", "clean_wards", "clean_survey", "stream_match_rate"]
+)
 def test_jobs_equal_their_statements_with_every_rule_joined(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(rule_packs, "INLINE_RULES", 0)
     assert_same_rows(all_jobs()[job](spark, awkward_dir), stated(job, awkward_dir))
