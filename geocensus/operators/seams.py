@@ -38,8 +38,8 @@ _CORNERS = "array(array(array(array(min_x, min_y), array(max_x, max_y))))"
 def close_seams(shapes: DataFrame, tolerance_m: float = TOLERANCE_M, strait_m: float = STRAIT_M) -> DataFrame:
     """Redraw the `COARSE` shapes along the `FINE` ones, which stay as they are.
 
-    `shapes` has `role`, an `id` that is unique within a role, and `geometry`. `REPLACED` shapes are those
-    of the coarse map for which the fine ones stand. Where a coarse shape bordered one of them, it is
+    `shapes` has `role`, an `id` that is unique within a role, and `geometry` in degrees. `REPLACED` shapes
+    are those of the coarse map for which the fine ones stand. Where a coarse shape bordered one of them, it is
     carried on to the fine outline at any distance, and elsewhere across at most `tolerance_m`, whatever
     its size. Lakes and islands stay, and no gap goes to two shapes.
 
