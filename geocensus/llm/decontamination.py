@@ -3,7 +3,8 @@
 Each task cuts its documents into shards and builds the suffix array of a shard's words. A binary search for
 every suffix of the benchmark gives its longest verbatim match there, and all places of a match are one range
 of the array (Lee et al., "Deduplicating training data makes language models better", 2022). Documents are
-never shuffled. The benchmark goes to them in blocks of a measured size, with one pass for each block.
+never shuffled. The benchmark goes to them in blocks of a measured size, with one pass for each block. Shards are
+at least as large as a block, so that searching one never costs much more than building it.
 
 A word is a maximal stretch of digits, letters and non-ASCII characters, with A to Z in lower case.
 Words are numbered from 0.
@@ -12,6 +13,7 @@ Words are numbered from 0.
 import string
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.llm.rows import row_key
-from geocensus.llm.suffixes import common_lengths, suffix_array, with_terminators
+from geocensus.llm.suffixes import common_lengths, prefix_keys, suffix_array, with_terminators
 from geocensus.llm.text import or_empty
 from geocensus.llm.words import Ragged, byte_class, covered, lists_by_row, numbered_words, places_in_rows, small_batches
 from geocensus.operators.grouping import broadcast_if_small, join_alike
@@ -31,6 +33,7 @@ WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 
+_ITEM_IDS_AT_ONCE = 1 << 20
 _SEPARATORS = byte_class(bytes(range(0x21)) + string.punctuation.encode() + b"\x7f")
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -65,7 +68,9 @@ class _Shard:
         self.symbols, self.doc_starts = with_terminators(words, len(vocabulary))
         self.order = suffix_array(self.symbols)
         self._sought = items.spelled_in(vocabulary)
-        self._initials = self.symbols[self.order]
+        self._bits = int(self.symbols[-1] + 1).bit_length()
+        self._sought_keys = prefix_keys(self._sought + 1, self._bits)
+        self._keys = prefix_keys(self.symbols + 1, self._bits)[self.order]
 
     def documents_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.doc_starts, places, "right") - 1
@@ -83,8 +88,9 @@ class _Shard:
         return distinct, which.ravel()
 
     def _bisect(self, starts: np.ndarray, lengths: np.ndarray, past_equals: bool) -> np.ndarray:
-        """Where in the array each passage of the benchmark belongs."""
-        low, high = (np.searchsorted(self._initials, self._sought[starts], side) for side in ("left", "right"))
+        """Where in the array each passage of the benchmark belongs. For most, the key of its first words decides."""
+        keys, past_end = self._sought_keys[starts], (1 << self._bits * (63 // self._bits - lengths).clip(min=0)) - 1
+        low, high = self._keys.searchsorted(keys & ~past_end), self._keys.searchsorted(keys | past_end, "right")
         unsettled = np.flatnonzero(low < high)
         while len(unsettled):
             middle = (low[unsettled] + high[unsettled]) // 2
@@ -115,20 +121,30 @@ def _find_windows(window_words: int, items: _Items, shards: Iterator[pa.RecordBa
         edges = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
         span_docs = shard.documents_at(edges[:, 0])
         spans = pa.StructArray.from_arrays(list(edges.T - shard.doc_starts[span_docs]), ["start", "end"])
+        spans = lists_by_row(span_docs, rows.num_rows, spans)
 
         owned, owners = _distinct_pairs(window_of, items.item[found])
-        first_owner = np.searchsorted(owned, np.arange(len(windows) + 1))
-        held, holders = _distinct_pairs(window, shard.documents_at(places))
-        holding, nth = places_in_rows(np.diff(first_owner)[held])
-        item_docs, item = _distinct_pairs(holders[holding], owners[first_owner[held[holding]] + nth])
-        yield pa.record_batch(
-            {
-                "row_key": rows["row_key"],
-                "n_words": shard.n_words,
-                "spans": lists_by_row(span_docs, rows.num_rows, spans),
-                "item_ids": lists_by_row(item_docs, rows.num_rows, items.ids.take(item)),
-            }
-        )
+        owners = Ragged.of_lengths(owners, np.bincount(owned))
+        described = pa.record_batch({"row_key": rows["row_key"], "n_words": shard.n_words, "spans": spans})
+        yield from _with_item_ids(described, shard.documents_at(places), window, owners, items.ids)
+
+
+def _with_item_ids(
+    docs: pa.RecordBatch, holders: np.ndarray, held: np.ndarray, owners: Ragged, ids: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """Give the `holders` the `ids` of the `owners` of each window that is `held`, in lots of a bounded size.
+
+    Windows of the same items count as one, so an instruction that opens every item is expanded once per document.
+    """
+    owner_set = owners.to_binary().dictionary_encode().indices.to_numpy()
+    holders, held = _distinct_pairs(holders, np.unique(owner_set, return_index=True)[1][owner_set[held]])
+    n_owners = owners.lengths[held]
+    lot = np.bincount(holders, n_owners, docs.num_rows).cumsum() // _ITEM_IDS_AT_ONCE
+    for start, end in pairwise([*np.flatnonzero(np.diff(lot, prepend=-1)).tolist(), docs.num_rows]):
+        own = slice(*holders.searchsorted([start, end]))
+        pair, nth = places_in_rows(n_owners[own])
+        doc, item = _distinct_pairs(holders[own][pair] - start, owners.values[owners.offsets[held[own][pair]] + nth])
+        yield docs[start:end].append_column("item_ids", lists_by_row(doc, end - start, ids.take(item)))
 
 
 def _find_longest(items: _Items, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +195,9 @@ def _passes(
     texts = docs.select(row_key(), or_empty("text").alias("text"))
 
     def one_pass(block: DataFrame, is_last: bool) -> DataFrame:
-        sent = docs.sparkSession.sparkContext.broadcast(block.select("item_id", "text").toArrow())
-        found = texts.mapInArrow(lambda rows: search(_Items(sent.value), small_batches(rows, shard_bytes)), schema)
+        items = block.select("item_id", "text").toArrow()
+        sent, n_bytes = docs.sparkSession.sparkContext.broadcast(items), max(shard_bytes, items["text"].nbytes)
+        found = texts.mapInArrow(lambda rows: search(_Items(sent.value), small_batches(rows, n_bytes)), schema)
         if not is_last:
             found = materialize(found)
             sent.destroy()

@@ -13,6 +13,15 @@ def with_terminators(texts: Ragged, first_unused: int) -> Ragged:
     return Ragged.of_lengths(np.insert(texts.values, texts.offsets[1:], terminators), texts.lengths + 1)
 
 
+def prefix_keys(symbols: np.ndarray, bits: int) -> np.ndarray:
+    """For each suffix, its first `63 // bits` symbols as the digits of one number. Zeros follow the last symbol."""
+    keys = np.zeros(len(symbols), np.int64)
+    for shift in range(63 // bits):
+        keys <<= bits
+        keys[: len(symbols[shift:])] |= symbols[shift:]
+    return keys
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order. Symbols are not negative, and the last one is unique.
 
@@ -20,10 +29,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     (Larsson and Sadakane, "Faster suffix sorting", 2007).
     """
     n, bits = len(symbols), max(int(symbols.max()).bit_length(), 1)
-    depth, keys = min(63 // bits, n), np.zeros(n, np.int64)
-    for shift in range(depth):
-        keys <<= bits
-        keys[: n - shift] |= symbols[shift:]
+    depth, keys = 63 // bits, prefix_keys(symbols, bits)
     order, tied, ranks = np.arange(n), np.arange(n), np.empty(n, np.int64)
     while len(tied):
         by_key = np.argsort(keys)

@@ -1,11 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from geocensus.llm import queries
+from geocensus.llm import decontamination, queries
 from geocensus.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from geocensus.llm.suffixes import common_lengths, suffix_array
 from tests.comparing import assert_same_rows
@@ -91,6 +92,20 @@ def test_a_word_that_fills_both_sides_is_not_squared(spark):
     assert tuples(found, "doc_id", "n_hit") == [(1, 200_000), (2, 0)]
 
 
+def test_an_instruction_that_opens_every_item_is_listed_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(decontamination, "_ITEM_IDS_AT_ONCE", 5_000)
+    ids, instruction = [str(i) for i in range(500)], prose(1, 40)
+    items = decontamination._Items(pa.table({"item_id": ids, "text": [instruction + i for i in ids]}))
+    docs = pa.record_batch({"row_key": range(1_500), "text": [instruction, "clean", f"so {instruction} 7"] * 500})
+    tracemalloc.start()
+    lots = list(decontamination._find_windows(10, items, [docs]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pa.concat_batches(lots)["item_ids"].to_pylist() == [ids, [], ids] * 500
+    # One number for each document, window and item would take 124 MB.
+    assert len(lots) > 50 and peak < 15_000_000
+
+
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 200}])
 def test_longest_matches_and_their_places_equal_brute_force(spark, sizes):
     docs = [*babble(3, 40, 40), (None, "a b c c c c c z"), (-1, "a a a a"), (-1, "b a a a a"), (50, None)]
