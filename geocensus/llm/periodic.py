@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from geocensus.llm.suffixes import common_lengths, compare_directly, suffix_array, with_terminators
 from geocensus.llm.text import or_empty
-from geocensus.llm.words import Ragged, covered, lists_by_row, numbered_words, places_in_rows, small_batches
+from geocensus.llm.words import (
+    WHITE_SPACE,
+    Ragged,
+    covered,
+    lists_by_row,
+    numbered_words,
+    places_in_rows,
+    small_batches,
+)
 
 MIN_WORDS = 24
 MIN_REPEATS = 3
@@ -121,6 +129,23 @@ def _scan(min_words: int, min_repeats: int, batches: Iterator[pa.RecordBatch]) -
         )
 
 
+def _cut_out_repeats(texts: Ragged, min_words: int, min_repeats: int) -> Ragged:
+    """The texts without the bytes from the end of each run's first period to the end of its last word."""
+    words, vocabulary = numbered_words(texts)
+    terminated = with_terminators(words, len(vocabulary))
+    starts, ends, periods = _runs(terminated, min_words, min_repeats).T
+    is_break = np.append(WHITE_SPACE[texts.values], True)
+    is_break[texts.offsets] = True
+    word_ends = np.insert(np.flatnonzero(~WHITE_SPACE[texts.values] & is_break[1:]) + 1, words.offsets[1:], 0)
+    cut = np.flatnonzero(covered(word_ends[starts + periods - 1], word_ends[ends - 1], len(texts.values)))
+    return Ragged(np.delete(texts.values, cut), texts.offsets - cut.searchsorted(texts.offsets))
+
+
+def _check_repeats(min_repeats: int) -> None:
+    if min_repeats < 2:
+        raise ValueError("A run repeats its period at least twice")
+
+
 def find_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS) -> DataFrame:
     """For each row, `doc_id`, `n_words`, its `runs` and the `collapsed` text. Nothing is shuffled.
 
@@ -133,9 +158,26 @@ def find_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MI
     is judged alone, so repeated rows and null ids stay, and no rows give none. Other columns are ignored,
     whatever their names.
     """
-    if min_repeats < 2:
-        raise ValueError("A run repeats its period at least twice")
+    _check_repeats(min_repeats)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     schema = "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed binary"
     scanned = texts.mapInArrow(partial(_scan, min_words, min_repeats), schema)
     return scanned.withColumn("collapsed", F.col("collapsed").cast("string"))
+
+
+def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS) -> DataFrame:
+    """All rows and columns of `docs`, with each `text` cut down to the words that `find_runs` keeps.
+
+    A dropped word takes only the white space before it along, so lines and indents stay, and a text without
+    a run is unchanged. That goes for null and empty ones too. Texts may have any length, repeated rows stay,
+    and no rows give none. Other columns pass through, whatever their names.
+    """
+    _check_repeats(min_repeats)
+
+    @F.arrow_udf("binary")
+    def collapsed(texts: pa.Array) -> pa.Array:
+        lots = (Ragged.of_bytes(rows["text"]) for rows in small_batches([pa.record_batch({"text": texts})]))
+        cut = [_cut_out_repeats(lot, min_words, min_repeats).to_binary() for lot in lots]
+        return pa.chunked_array(cut, pa.large_binary()).combine_chunks().cast(pa.binary())
+
+    return docs.withColumn("text", F.when(F.isnotnull("text"), collapsed(or_empty("text")).cast("string")))

@@ -6,7 +6,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from geocensus.llm.periodic import CommonExtensions, find_runs
+from geocensus.llm.periodic import CommonExtensions, collapse_runs, find_runs
 from geocensus.llm.queries import run_digests
 from tests.llm.corpus import ODD_ROWS, frame, in_order, prose, tuples
 
@@ -69,6 +69,26 @@ def test_odd_rows_and_the_limits_of_a_run(spark):
     assert find_runs(frame(spark, [])).count() == 0
 
 
+def without_repeats(text):
+    """The text without the words that brute force drops, and the white space before each."""
+    runs, _ = by_brute_force(words_of(text))
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    spaced_words = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+    return text and "".join(word for i, word in enumerate(spaced_words) if i not in dropped)
+
+
+def test_collapsing_keeps_the_layout_and_all_columns(spark):
+    chance = random.Random(2)
+    spaced = ("".join(word + chance.choice([" ", "\n\n", "\t"]) for word in looping(chance, 3)) for _ in range(60))
+    rows = [*ODD_ROWS, *enumerate(spaced, start=30), (20, "  Menu:\n" + "Home\tNews\n" * 20 + "\n  Text"), (21, "a")]
+    collapsed = collapse_runs(frame(spark, rows))
+    assert collapsed.columns == frame(spark, rows).columns
+    found = tuples(collapsed, "doc_id", "text")
+    assert found == in_order((doc_id, without_repeats(text)) for doc_id, text in rows)
+    assert (20, "  Menu:\nHome\tNews\n\n  Text") in found
+    assert collapse_runs(frame(spark, [])).collect() == []
+
+
 def test_one_word_half_a_million_times(spark):
     (row,) = find_runs(frame(spark, [(1, "start " + "ha " * 500_000 + "end")])).collect()
     assert (row.runs, row.collapsed) == ([(1, 500_000, 1)], "start ha end")
