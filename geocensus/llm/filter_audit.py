@@ -4,15 +4,16 @@ Each filter leaves a sorted posting list of the rows that fail it, per part of t
 numbers. What a filter removes is its list minus the union of the earlier filters' lists. Tasks merge the
 lists of one range by galloping (Demaine, López-Ortiz and Munro, "Adaptive set intersections, unions, and
 differences", 2000), and Spark adds up the sizes. Only the set of earlier filters matters, so k filters need
-2**k unions for their k! orders.
+2**k unions for their k! orders. A chain with too many orders to list is audited in those that are given.
 """
 
 import heapq
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import permutations
-from math import factorial
+from itertools import groupby, permutations
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,10 @@ from geocensus.session import n_shuffle_tasks
 from geocensus.storage import materialize
 
 IDS_PER_RANGE = 1 << 14
-# Their orders make a table of 35,280 steps.
-MOST_FILTERS = 7
+# A set of filters is a bit mask in a long.
+MOST_FILTERS = 63
+# The table of steps is broadcast. This is enough for all orders of seven filters.
+MOST_STEPS = 40_000
 
 
 def _gallop(ids: Sequence[int], start: int, sought: int) -> int:
@@ -77,23 +80,36 @@ def posting_lists(
     return ranges.agg(F.count("*").alias("n_rows"), F.array(*lists).alias("lists"))
 
 
-def _merge_ranges(n_filters: int, ranges: Iterator[tuple]) -> Iterator[tuple]:
-    """A range's counts for each filter after each set of others, the sets being bit masks."""
-    everything = (1 << n_filters) - 1
+def _merge_ranges(n_filters: int, uses: Mapping[tuple[int, int], int], ranges: Iterator[tuple]) -> Iterator[tuple]:
+    """A range's counts for each step: a bit mask of earlier filters and the next one, with its `uses` in orders."""
     for part, n_rows, lists in ranges:
         failing, tracked = lists[:n_filters], lists[n_filters:]
-        unions = [union([ids for i, ids in enumerate(failing) if mask >> i & 1]) for mask in range(everything + 1)]
-        for i, ids in enumerate(failing):
-            removed = {mask: difference(ids, earlier) for mask, earlier in enumerate(unions) if not mask >> i & 1}
-            n_unique = len(removed[everything ^ 1 << i])
-            shapley = sum(
-                factorial(mask.bit_count()) * factorial(n_filters - 1 - mask.bit_count()) * len(gone)
-                for mask, gone in removed.items()
-            )
-            for mask, gone in removed.items():
-                kept = n_rows - len(unions[mask | 1 << i])
+        n_unique = [len(difference(ids, union(failing[:i] + failing[i + 1 :]))) for i, ids in enumerate(failing)]
+        counted, shapley = [], Counter()
+        for mask, steps in groupby(sorted(uses), key=itemgetter(0)):
+            earlier = union([ids for i, ids in enumerate(failing) if mask >> i & 1])
+            for _, i in steps:
+                gone = difference(failing[i], earlier)
+                kept, redundant = n_rows - len(earlier) - len(gone), len(failing[i]) - len(gone)
                 lost = (len(gone) - len(difference(gone, members)) for members in tracked)
-                yield part, mask, i, kept, len(gone), len(ids) - len(gone), n_unique, *lost, shapley
+                counted.append((mask, i, kept, len(gone), redundant, n_unique[i], *lost))
+                shapley[i] += uses[mask, i] * len(gone)
+        yield from ((part, mask, i, *counts, shapley[i]) for mask, i, *counts in counted)
+
+
+def _steps(names: list[str], orders: Iterable[Sequence[str]]) -> list[dict]:
+    steps = []
+    for order in orders:
+        if sorted(order) != sorted(names):
+            raise ValueError(f"The order {list(order)} does not name each filter once")
+        if len(steps) + len(names) > MOST_STEPS:
+            raise ValueError(f"Give orders of at most {MOST_STEPS} steps in all; all can be listed for 1 to 7 filters")
+        earlier = 0
+        for step, name in enumerate(order, start=1):
+            place = {"earlier": earlier, "filter_no": names.index(name)}
+            steps.append(place | {"filter_order": list(order), "step": step, "filter": name})
+            earlier |= 1 << names.index(name)
+    return steps
 
 
 def audit_filters(
@@ -101,6 +117,7 @@ def audit_filters(
     failures: Mapping[str, Column],
     part: Column,
     tracked: Mapping[str, Column] | None = None,
+    orders: Iterable[Sequence[str]] | None = None,
     ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """One row per `part`, `filter_order` (an array of names) and `step` from 1, with that step's `filter`.
@@ -108,33 +125,25 @@ def audit_filters(
     `failures` names each filter's condition for failing. The counts are of the part's rows: `kept` after the
     step, `removed` by it, `redundant` (failing its filter, but removed earlier), `unique_fails` (failing no
     other filter), `<name>_lost` (removed by it and meeting that `tracked` condition), and `shapley`, the sum
-    of the filter's `removed` over all orders. Counts of zero are listed.
+    of the filter's `removed` over the `orders`. Those are all there are unless given, as they must be for more
+    than seven filters. Counts of zero are listed.
 
     A null condition is not met, and a null part is a part. Every row counts, repeated or not, and no rows give
     no parts. Only the given expressions are read, so other columns may have any name.
     """
     names, tracked = list(failures), tracked or {}
-    if not 1 <= len(names) <= MOST_FILTERS:
-        raise ValueError(f"All orders can be listed for 1 to {MOST_FILTERS} filters")
+    steps = _steps(names, permutations(names) if orders is None else orders)
+    if not steps or len(names) > MOST_FILTERS:
+        raise ValueError(f"Give 1 to {MOST_FILTERS} filters and at least one order")
     counts = ["kept", "removed", "redundant", "unique_fails", *(f"{name}_lost" for name in tracked), "shapley"]
     postings = posting_lists(docs, part, [*failures.values(), *tracked.values()], ids_per_range).drop("id_range")
     numbers = ", ".join(f"`{name}` long" for name in ["earlier", "filter_no", *counts])
     schema = f"part {postings.schema['part'].dataType.simpleString()}, {numbers}"
-    by_range = map_rows(postings, partial(_merge_ranges, len(names)), schema)
+    uses = Counter((step["earlier"], step["filter_no"]) for step in steps)
+    by_range = map_rows(postings, partial(_merge_ranges, len(names), uses), schema)
     sums = by_range.groupBy("part", "earlier", "filter_no").agg(*(F.sum(f"`{name}`").alias(name) for name in counts))
 
-    steps = [
-        {
-            "earlier": sum(1 << i for i in order[:done]),
-            "filter_no": order[done],
-            "filter_order": [names[i] for i in order],
-            "step": done + 1,
-            "filter": names[order[done]],
-        }
-        for order in permutations(range(len(names)))
-        for done in range(len(names))
-    ]
-    steps = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(steps)))
-    return sums.join(steps, ["earlier", "filter_no"]).selectExpr(
+    listed = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(steps)))
+    return sums.join(listed, ["earlier", "filter_no"]).selectExpr(
         "part", "filter_order", "int(step) AS step", "filter", *(f"`{name}`" for name in counts)
     )

@@ -40,23 +40,27 @@ def test_merges_gallop_over_a_long_list():
     assert long.n_reads < 400
 
 
-def test_the_audit_equals_running_every_order(spark):
-    chance = random.Random(2)
-    rows = [(chance.choice(["en", "en", "fr", None]), *chance.choices([True, False, None], k=4)) for _ in range(500)]
-    expected = []
-    for part in ("en", "fr", None):
-        members = [dict(zip("xyzg", row[1:])) for row in rows if row[0] == part]
+def by_running(rows, names, orders):
+    """The audit of rows that hold a part, a failure for each name, and whether they are tracked."""
+    for part in {row[0] for row in rows}:
+        members = [dict(zip([*names, "good"], row[1:])) for row in rows if row[0] == part]
         steps, shapley = [], Counter()
-        for order in permutations("xyz"):
+        for order in orders:
             kept = members
             for step, name in enumerate(order, start=1):
                 removed, kept = [row for row in kept if row[name]], [row for row in kept if not row[name]]
                 failing = [row for row in members if row[name]]
                 alone = [row for row in failing if sum(bool(row[other]) for other in order) == 1]
                 counts = len(kept), len(removed), len(failing) - len(removed), len(alone)
-                steps.append((part, list(order), step, name, *counts, sum(bool(row["g"]) for row in removed)))
+                steps.append((part, list(order), step, name, *counts, sum(bool(row["good"]) for row in removed)))
                 shapley[name] += len(removed)
-        expected += [(*step, shapley[step[3]]) for step in steps]
+        yield from ((*step, shapley[step[3]]) for step in steps)
+
+
+def test_the_audit_equals_running_every_order(spark):
+    chance = random.Random(2)
+    rows = [(chance.choice(["en", "en", "fr", None]), *chance.choices([True, False, None], k=4)) for _ in range(500)]
+    expected = by_running(rows, "xyz", list(permutations("xyz")))
 
     # The columns are named like those that the audit uses itself.
     docs = frame(spark, rows, step=pa.string(), **dict.fromkeys(["id", "part", "lists", "meets"], pa.bool_()))
@@ -65,6 +69,18 @@ def test_the_audit_equals_running_every_order(spark):
     assert tuples(audit, *audit.columns) == in_order(expected)
 
 
+def test_a_chain_of_forty_filters_is_audited_in_the_given_orders(spark):
+    chance, names = random.Random(3), [f"f{i}" for i in range(40)]
+    rows = [(chance.choice(["en", "fr"]), *(chance.random() < 0.04 for _ in names), i % 2 == 0) for i in range(300)]
+    orders = [names, names[::-1], chance.sample(names, len(names))]
+    docs = frame(spark, rows, lang=pa.string(), **dict.fromkeys([*names, "good"], pa.bool_()))
+    failures = {name: F.col(name) for name in names}
+    audit = audit_filters(docs, failures, F.col("lang"), {"good": F.col("good")}, orders, ids_per_range=32)
+    assert tuples(audit, *audit.columns) == in_order(by_running(rows, names, orders))
+    with pytest.raises(ValueError, match="each filter once"):
+        audit_filters(docs, failures, F.col("lang"), orders=[names[1:]])
+
+
 def test_a_large_part_is_cut_into_bounded_ranges(spark):
     postings = posting_lists(spark.range(5_000), F.lit("en"), [F.col("id") % 2 == 0], ids_per_range=100).collect()
     assert max(row.n_rows for row in postings) == 100
