@@ -2,7 +2,8 @@
 
 In the plane that touches the sphere at a site, the border with every other site is a straight line, so a cell
 is a disc cut by half-planes. Only sites within twice its farthest corner can cut it. Crowded sites therefore look
-just a short way, and only those whose cell is still open look farther.
+just a short way, and only those whose cell is still open look farther. They need only look for each other: a
+border between two distant sites is far from both, so both cells are open. A crowd's rim never meets its inside.
 """
 
 import math
@@ -34,31 +35,44 @@ def nearest_ground(sites: DataFrame, radius_m: float) -> DataFrame:
     sites, reaches = materialize(sites), [2.01 * radius_m]
     while reaches[-1] > _LEAST_REACH_M and not proximity.crowded(sites, 2 * reaches[-1]).isEmpty():
         reaches.append(reaches[-1] / _REACH_STEP)
-    unsettled, settled = sites.toDF("lon", "lat"), []
-    schema = f"site_lon double, site_lat double, geometry {GEOMETRY_TYPE}"
+    unsettled, settled = sites.selectExpr("*", "cast(NULL AS array<double>) AS corners"), []
+    schema = f"site_lon double, site_lat double, corners array<double>, geometry {GEOMETRY_TYPE}"
     for reach_m in reversed(reaches):
-        pairs = proximity.within_distance(unsettled, sites, reach_m).repartition(n_shuffle_tasks(sites), "lon", "lat")
-        in_order = pairs.sortWithinPartitions("lon", "lat", "distance_m", "site_lon", "site_lat")
+        rivals = unsettled.drop("corners")
+        so_far = unsettled.selectExpr("*", "site_lon AS lon", "site_lat AS lat", "-1D AS distance_m")
+        in_order = (
+            proximity.within_distance(rivals.toDF("lon", "lat"), rivals, reach_m)
+            .unionByName(so_far, allowMissingColumns=True)
+            .repartition(n_shuffle_tasks(sites), "lon", "lat")
+            .sortWithinPartitions("lon", "lat", "distance_m", "site_lon", "site_lat")
+        )
         cells = store(map_rows(in_order, partial(_cut_cells, radius_m, reach_m), schema, batch_rows=1_024))
-        settled.append(cells.where("geometry IS NOT NULL"))
-        unsettled = cells.where("geometry IS NULL").selectExpr("site_lon AS lon", "site_lat AS lat")
+        settled.append(cells.where("geometry IS NOT NULL").drop("corners"))
+        unsettled = cells.where("corners IS NOT NULL").drop("geometry")
     return reduce(DataFrame.union, settled)
 
 
 def _cut_cells(radius_m: float, reach_m: float, pairs: Iterator[tuple]) -> Iterator[tuple]:
-    """Each site's cell, or null if a site beyond the reach might cut it. Points are east + north * 1j."""
+    """Each site's cell or, if a site beyond the reach might cut it, its corners so far, which its first row brings.
+
+    Points are east + north * 1j.
+    """
     angle = 2 * math.pi / _DISC_SIDES
     # A polygon of this radius has the area of the disc.
     radius = math.tan(radius_m / EARTH_RADIUS_M) * math.sqrt(angle / math.sin(angle))
     disc = (radius * np.exp(1j * angle * np.arange(_DISC_SIDES))).tolist()
     for (lon, lat), others in groupby(pairs, key=itemgetter(0, 1)):
-        corners, farthest = disc, radius
-        for _, _, other_lon, other_lat, distance_m in others:
+        so_far = next(others)[-1]
+        corners = np.array(so_far).view(complex).tolist() if so_far else disc
+        farthest = max(map(abs, corners))
+        for _, _, other_lon, other_lat, distance_m, _ in others:
             if 0 < (halfway := math.tan(distance_m / EARTH_RADIUS_M / 2)) < farthest:
                 corners = _cut(corners, _direction(lon, lat, other_lon, other_lat), halfway)
                 farthest = max(map(abs, corners), default=0)
-        is_settled = 2 * farthest * EARTH_RADIUS_M <= reach_m
-        yield lon, lat, [[_in_degrees(corners or [0j], lon, lat)]] if is_settled else None
+        if 2 * farthest * EARTH_RADIUS_M <= reach_m:
+            yield lon, lat, None, [[_in_degrees(corners or [0j], lon, lat)]]
+        else:
+            yield lon, lat, np.array(corners).view(float).tolist(), None
 
 
 def _direction(lon: float, lat: float, to_lon: float, to_lat: float) -> complex:

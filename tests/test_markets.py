@@ -90,6 +90,20 @@ def test_every_corner_of_a_cell_is_at_the_radius_or_as_near_to_another_site(spar
     assert twins == pytest.approx([math.pi * 2_000**2 / 2] * 2, rel=0.01)
 
 
+def test_the_rim_of_a_crowd_does_not_meet_its_inside(spark, monkeypatch):
+    n_rivals, within_distance = [], proximity.within_distance
+
+    def counting(origins, sites, reach_m):
+        n_rivals.append(sites.count())
+        return within_distance(origins, sites, reach_m)
+
+    monkeypatch.setattr(proximity, "within_distance", counting)
+    grid = spark.range(40 * 40).selectExpr("1e-4 * (id % 40) AS site_lon", "1e-4 * (id DIV 40) AS site_lat")
+    areas = sorted(planar.signed_area(cell.geometry[0][0]) for cell in nearest_ground(grid, 300).collect())
+    assert n_rivals[0] == len(areas) == 40 * 40 and n_rivals[-1] == 4 * 39
+    assert areas[: 38 * 38] == pytest.approx([1e-8] * 38 * 38, rel=1e-4)
+
+
 def test_trade_areas_hold_the_people_who_live_nearest(spark, sample_dir, tmp_path):
     rows = {row.store_id: row for row in markets.store_trade_areas(spark, sample_dir, str(tmp_path)).collect()}
     parts = (json.loads(part.read_bytes()) for part in (tmp_path / "trade_areas").glob("*.geojson"))
