@@ -4,19 +4,20 @@ A format's reader first looks at each block on its own to learn where records st
 gather the bytes of whole records into pieces, and decodes each piece like a small file.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from geocensus.functions.formulas import let
 from geocensus.operators.batches import map_rows
 from geocensus.operators.grouping import broadcast_if_small
 from geocensus.session import n_shuffle_tasks
 from geocensus.sources.files import IS_IN_PLACE, open_in_place
-from geocensus.storage import materialize
+from geocensus.storage import materialize, materialize_all
 
 # The session setting for the size of a block, which is also the size above which a file is split.
 BLOCK_SETTING = "spark.geocensus.blockBytes"
@@ -25,66 +26,91 @@ BLOCK_BYTES = 16 * 1024 * 1024
 LOOK_AHEAD = 128
 
 BYTE_RANGE = "struct<path: string, start: long, end: long>"
-_BLOCK = "path string, file_bytes long, offset long, content binary"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """The `files` without their content, and their `rows` (`path`, `file_bytes`, `offset`, `content`).
+    """The `files` without their content, and their blocks (`path`, `file_bytes`, `offset`).
 
-    Every file has a block at offset 0, and the next ones follow `size` bytes apart.
+    Every file has a block at offset 0, and the next ones follow `size` bytes apart. Those of a file that came
+    as a row are `stored` with their `content`. Those of a file in place are only `listed`. Each task reads the
+    bytes that it needs, so such a file is neither copied nor shuffled.
     """
 
     files: DataFrame
-    rows: DataFrame
+    stored: DataFrame
+    listed: DataFrame
     size: int
 
+    def read(self, choose: Callable[[DataFrame], DataFrame], n_bytes: int | None = None) -> DataFrame:
+        """What `choose` makes of the blocks by filters and joins, and then their `content`, or its first `n_bytes`."""
+        listed, n_bytes = choose(self.listed), n_bytes or self.size + LOOK_AHEAD
+        stored = choose(self.stored).select(*listed.columns, F.substring("content", 1, n_bytes).alias("content"))
+        return stored.union(_with_content(listed, n_bytes))
+
     def gather(self, pieces: DataFrame, *ranges: str) -> DataFrame:
-        """Replace these `BYTE_RANGE` columns by their bytes. The other columns identify a piece. Null stays null."""
-        keys = [name for name in pieces.columns if name not in ranges]
-        parts = pieces.selectExpr(f"struct({', '.join(keys)}) AS piece", f"posexplode(array({', '.join(ranges)}))")
-        first, last = (f"{byte} DIV {self.size} * {self.size}" for byte in ("start", "greatest(start, end - 1)"))
+        """Replace these `BYTE_RANGE` columns by their bytes, which then come last. Null stays null."""
+        keys = [f"piece.{name}" for name in pieces.columns if name not in ranges]
+        pieces = materialize(pieces.selectExpr("struct(*) AS piece"))
+        first, last = (f"{byte} DIV {self.size} * {self.size}" for byte in ("start", "(end - 1)"))
         wanted = (
-            parts.where("col IS NOT NULL")
+            pieces.select("piece", F.posexplode(F.array(*(f"piece.{name}" for name in ranges))))
             .selectExpr("piece", "pos AS part", "col.*")
+            .where("start < end")
             .selectExpr("*", f"explode(sequence({first}, {last}, {self.size})) AS offset")
             .groupBy("path", "offset")
             .agg(F.expr("collect_list(struct(piece, part, greatest(start - offset, 0) AS start, end - offset AS end))"))
         )
         cut = f"substring(whole, int(w.start + 1), int(least(w.end, {self.size}) - w.start))"
         slices = let("whole", "content", f"transform(wanted, w -> struct(w.piece, w.part, offset, {cut} AS bytes))")
-        joined = "if(size(own) > 0, aggregate(own.bytes, X'', (so_far, bytes) -> concat(so_far, bytes)), NULL)"
-        contents = (
-            let("own", f"filter(slices, each -> each.part = {part})", joined) + f" AS {name}"
+        parts = (
+            f"struct(piece.{name}.*, filter(slices, each -> each.part = {part}).bytes AS slices) AS {name}"
             for part, name in enumerate(ranges)
         )
-        return (
-            self.rows.join(broadcast_if_small(wanted.toDF("path", "offset", "wanted")), ["path", "offset"])
+        gathered = (
+            self.stored.join(broadcast_if_small(wanted.toDF("path", "offset", "wanted")), ["path", "offset"])
             .selectExpr(f"inline_outer({slices}) AS (piece, part, offset, bytes)")
+            .unionByName(pieces, allowMissingColumns=True)
             .repartition(n_shuffle_tasks(pieces), "piece")
             .groupBy("piece")
             .agg(F.expr("sort_array(collect_list(struct(part, offset, bytes))) AS slices"))
-            .selectExpr("piece.*", *contents)
         )
+        return _as_bytes(gathered.selectExpr(*keys, *parts), ranges)
 
     def with_file_columns(self, decoded: DataFrame) -> DataFrame:
         """Put the columns of each row's file, which its `path` names, in front of it."""
         return self.files.join(decoded, "path")
 
 
+def block_size(files: DataFrame) -> int:
+    """The session's size of a block."""
+    return int(files.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
+
+
+def set_apart(files: DataFrame, chosen: DataFrame, unit: Column | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The file rows whose `path` is not among the `chosen`, and the others if there are any.
+
+    Files with the same `unit`, an expression of their path, stay together.
+    """
+    if chosen.isEmpty():
+        return files, None
+    unit = F.col("path") if unit is None else unit
+    units = broadcast_if_small(chosen.select(unit.alias("chosen_unit")).distinct())
+    left, taken = (files.join(units, unit == F.col("chosen_unit"), how) for how in ("left_anti", "left_semi"))
+    return left, taken
+
+
 def split_large(files: DataFrame, unit: Column | None = None) -> tuple[DataFrame, Blocks | None]:
     """The file rows that are small enough for one task, and the blocks of the others if there are any.
 
     Files with the same `unit`, an expression of their path, are either all split or none.
     """
-    size = int(files.sparkSession.conf.get(BLOCK_SETTING, str(BLOCK_BYTES)))
-    large = files.where(f"length(content) > {size} OR {IS_IN_PLACE}")
-    if large.isEmpty():
-        return files, None
-    unit = F.col("path") if unit is None else unit
-    units = broadcast_if_small(large.select(unit.alias("large_unit")).distinct())
-    small, large = (files.join(units, unit == F.col("large_unit"), how) for how in ("left_anti", "left_semi"))
-    return small, Blocks(broadcast_if_small(large.drop("content")), materialize(_cut(large, size)), size)
+    size = block_size(files)
+    small, large = set_apart(files, files.where(f"length(content) > {size} OR {IS_IN_PLACE}"), unit)
+    if large is None:
+        return small, None
+    stored, listed = materialize_all(_cut(large.where(f"NOT {IS_IN_PLACE}"), size), _list(large, size))
+    return small, Blocks(broadcast_if_small(large.drop("content")), stored, listed, size)
 
 
 def with_digests(files: DataFrame) -> DataFrame:
@@ -94,23 +120,29 @@ def with_digests(files: DataFrame) -> DataFrame:
     if in_place.isEmpty():
         return described
     in_order = "sort_array(collect_list(struct(offset, sha2(content, 256) AS digest))).digest"
-    digests = _cut(in_place, BLOCK_BYTES).groupBy("path", F.col("file_bytes").alias("n_bytes"))
-    digests = materialize(digests.agg(F.expr(f"sha2(concat_ws('', {in_order}), 256) AS digest")))
-    return described.where(f"NOT {IS_IN_PLACE}").unionByName(in_place.join(digests, "path"))
+    blocks = _with_content(_list(in_place, BLOCK_BYTES), BLOCK_BYTES).withColumnRenamed("file_bytes", "n_bytes")
+    digests = blocks.groupBy("path", "n_bytes").agg(F.expr(f"sha2(concat_ws('', {in_order}), 256) AS digest"))
+    return described.where(f"NOT {IS_IN_PLACE}").unionByName(in_place.join(materialize(digests), "path"))
+
+
+def _offsets(size: int) -> str:
+    return f"sequence(0L, greatest(file_bytes - 1, 0), {size})"
 
 
 def _cut(files: DataFrame, size: int) -> DataFrame:
-    offsets = f"sequence(0L, greatest(file_bytes - 1, 0), {size})"
-    blocks = f"transform({offsets}, offset -> struct(offset, substring(whole, int(offset + 1), {size + LOOK_AHEAD})))"
-    of_rows = (
-        files.where(f"NOT {IS_IN_PLACE}")
-        .selectExpr("path", "coalesce(content, X'') AS content", "bigint(coalesce(length(content), 0)) AS file_bytes")
-        .selectExpr("path", "file_bytes", f"inline_outer({let('whole', 'content', blocks)}) AS (offset, content)")
+    block = f"struct(offset, substring(whole, int(offset + 1), {size + LOOK_AHEAD}))"
+    blocks = let("whole", "content", f"transform({_offsets(size)}, offset -> {block})")
+    return (
+        files.selectExpr("path", "coalesce(content, X'') AS content")
+        .selectExpr("*", "bigint(length(content)) AS file_bytes")
+        .selectExpr("path", "file_bytes", f"inline_outer({blocks}) AS (offset, content)")
+        .repartition(n_shuffle_tasks(files), "path", "offset")
     )
+
+
+def _list(files: DataFrame, size: int) -> DataFrame:
     sized = map_rows(files.where(IS_IN_PLACE).select("path"), _measure, "path string, file_bytes long")
-    in_place = sized.selectExpr("*", f"explode({offsets}) AS offset")
-    of_rows, in_place = (rows.repartition(n_shuffle_tasks(files), "path", "offset") for rows in (of_rows, in_place))
-    return of_rows.union(map_rows(in_place, partial(_fetch, size + LOOK_AHEAD), _BLOCK, batch_rows=1))
+    return sized.selectExpr("*", f"explode({_offsets(size)}) AS offset")
 
 
 def _measure(paths: Iterator[tuple]) -> Iterator[tuple]:
@@ -119,7 +151,30 @@ def _measure(paths: Iterator[tuple]) -> Iterator[tuple]:
             yield path, stream.size()
 
 
-def _fetch(n_bytes: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
-    for path, file_bytes, offset in blocks:
-        with open_in_place(path) as stream:
-            yield path, file_bytes, offset, stream.read_at(min(n_bytes, file_bytes - offset), offset)
+def _with_content(listed: DataFrame, n_bytes: int) -> DataFrame:
+    wanted = f"struct(path, offset AS start, least(offset + {n_bytes}, file_bytes) AS end) AS content"
+    return _as_bytes(listed.repartition(n_shuffle_tasks(listed)).selectExpr("*", wanted), ["content"])
+
+
+def _as_bytes(rows: DataFrame, ranges: Sequence[str]) -> DataFrame:
+    """Replace these last columns, which hold the arguments of `_read`, by what it gives."""
+    kept = rows.drop(*ranges).schema.fields
+    schema = StructType(kept + [StructField(name, BinaryType()) for name in ranges])
+    return map_rows(rows, partial(_read_ranges, len(kept)), schema, batch_rows=1)
+
+
+def _read_ranges(n_kept: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for row in rows:
+        yield *row[:n_kept], *(_read(**wanted) for wanted in row[n_kept:])
+
+
+def _read(path: str | None, start: int, end: int, slices: Sequence[bytes] = ()) -> bytes | None:
+    """A range's bytes, from the `slices` of stored blocks or else from the file in place."""
+    if path is None:
+        return None
+    if slices or start == end:
+        return b"".join(slices)
+    with open_in_place(path) as stream:
+        if stream.size() < end:
+            raise OSError(f"{path} has become shorter while it was read")
+        return stream.read_at(end - start, start)

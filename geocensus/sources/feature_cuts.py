@@ -31,14 +31,10 @@ _IS_MARK = (_STEPS != 0) | (np.arange(256) == _QUOTE)
 
 def feature_ranges(blocks: Blocks, is_sequence: Column) -> DataFrame:
     """Ranges (`path`, `start`, `end`, `is_last`) that make up each file. All but its first start with a feature."""
-    of_sequences = map_rows(
-        blocks.rows.where(is_sequence), _first_separators, "path string, file_bytes long, start long"
-    )
+    of_sequences = blocks.read(lambda rows: rows.where(is_sequence))
     starts = (
-        blocks.rows.where("offset = 0")
-        .selectExpr("path", "file_bytes", "offset AS start")
-        .unionByName(of_sequences)
-        .unionByName(_collection_cuts(blocks.rows.where(~is_sequence), blocks.size))
+        map_rows(of_sequences, _first_separators, "path string, file_bytes long, start long")
+        .unionByName(_collection_cuts(blocks, ~is_sequence))
         .distinct()
         .withColumn("next", F.lead("start").over(Window.partitionBy("path").orderBy("start")))
     )
@@ -47,25 +43,28 @@ def feature_ranges(blocks: Blocks, is_sequence: Column) -> DataFrame:
 
 def _first_separators(blocks: Iterator[tuple]) -> Iterator[tuple]:
     for path, file_bytes, offset, content in blocks:
+        if not offset:
+            yield path, file_bytes, 0
         if found := re.search(BETWEEN_FEATURES.encode(), content):
             yield path, file_bytes, offset + found.end()
 
 
-def _collection_cuts(blocks: DataFrame, size: int) -> DataFrame:
-    """The first feature of each block. A file's one row per block is all that meets in one task."""
+def _collection_cuts(blocks: Blocks, is_collection: Column) -> DataFrame:
+    """Each file's start and the first feature of each block. One row per block is all that meets in one task."""
     schema = "path string, offset long, effects array<array<long>>"
-    effects = map_rows(blocks.drop("file_bytes"), partial(_effects, size), schema)
+    effects = map_rows(blocks.read(lambda rows: rows.where(is_collection)), partial(_effects, blocks.size), schema)
     in_order = effects.repartition("path").sortWithinPartitions("path", "offset")
     states = map_rows(in_order, _chain, "path string, offset long, is_escaped long, is_quoted long, depth long")
+    states = broadcast_if_small(states)
     found = map_rows(
-        blocks.join(broadcast_if_small(states), ["path", "offset"]),
-        partial(_first_objects, size),
+        blocks.read(lambda rows: rows.join(states, ["path", "offset"])),
+        partial(_first_objects, blocks.size),
         "path string, offset long, file_bytes long, start long, in_features boolean, ends_in_features boolean",
     )
     earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     in_features = F.coalesce("in_features", F.last("ends_in_features", ignorenulls=True).over(earlier))
-    is_cut = found.withColumn("is_cut", in_features & F.isnotnull("start"))
-    return is_cut.where("is_cut").select("path", "file_bytes", "start")
+    cuts = F.array_compact(F.array(F.when(F.col("offset") == 0, 0), F.when(in_features, F.col("start"))))
+    return found.withColumn("cuts", cuts).selectExpr("path", "file_bytes", "explode(cuts) AS start")
 
 
 def _marks(block: bytes, is_escaped: bool) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -85,7 +84,7 @@ def _effect(block: bytes, is_escaped: bool) -> list[int]:
 
 
 def _effects(size: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
-    for path, offset, content in blocks:
+    for path, _, offset, content in blocks:
         usual = _effect(content[:size], is_escaped=False)
         yield path, offset, [usual, _effect(content[:size], is_escaped=True) if content[:1] in b'\\"' else usual]
 
@@ -101,7 +100,7 @@ def _chain(blocks: Iterator[tuple]) -> Iterator[tuple]:
 
 def _first_objects(size: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
     """Each block's first object inside a top-level member, and whether that member and its last are "features"."""
-    for path, offset, file_bytes, content, is_escaped, is_quoted, depth in blocks:
+    for path, offset, file_bytes, is_escaped, is_quoted, depth, content in blocks:
         places, marks, _ = _marks(content[:size], is_escaped)
         in_string = np.logical_xor.accumulate(marks == _QUOTE) != is_quoted
         depths = depth + (_STEPS[marks] * ~in_string).cumsum()

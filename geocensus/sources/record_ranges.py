@@ -58,13 +58,13 @@ def shapefile_pieces(blocks: Blocks) -> DataFrame:
     These are its `shapes` and `attributes`, the header of the `dbf`, and the `prj` and `cpg`. A file
     whose records do not line up has one piece, with its status in `problem`.
     """
-    head = F.struct("file_bytes", F.substring("content", 1, HEADER_BYTES).alias("header"))
-    heads = blocks.rows.where("offset = 0").groupBy(F.expr(SHP_PATH).alias("path"))
+    head = F.struct("file_bytes", F.col("content").alias("header"))
+    heads = blocks.read(lambda rows: rows.where("offset = 0"), HEADER_BYTES).groupBy(F.expr(SHP_PATH).alias("path"))
     heads = heads.agg(*(F.max(F.when(path_ends_in(end), head)).alias(end[1:]) for end in (".shp", *SIDECARS)))
     sizes = (f"{ending[1:]}.file_bytes AS {ending[1:]}_bytes" for ending in (".shp", *SIDECARS))
     heads = broadcast_if_small(heads.selectExpr("path", "shp.header AS shp_header", "dbf.header AS dbf_header", *sizes))
 
-    of_shapes = blocks.rows.join(heads.select("path", "shp_header"), "path")
+    of_shapes = blocks.read(lambda rows: rows.join(heads.select("path", "shp_header"), "path"))
     hops = of_shapes.mapInArrow(partial(_hops, blocks.size), "path string, entry long, exit long, n_records long")
     hops = materialize(hops)
     arrivals = hops.selectExpr("path", "exit AS entry").union(heads.selectExpr("path", f"{HEADER_BYTES}L")).distinct()
