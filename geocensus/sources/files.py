@@ -22,6 +22,7 @@ IS_IN_PLACE = "(content IS NULL AND contains(path, '://'))"
 
 _RECORDS_PER_CHUNK = 1_000
 _BYTES_PER_BATCH = 16 * 1024 * 1024
+_MOST_BYTES_HELD = 64 * 1024 * 1024
 
 
 class UnreadableFile(Exception):
@@ -84,8 +85,8 @@ def decode_files(
     A file counts only if it decodes to its end; one without chunks still gets a row for its
     status. Without `chunk_schema`, files are only checked.
 
-    A task holds a file's chunks until its end, unless it `streams`. Then they leave at once, and the
-    caller withdraws those of a file that fails later with `whole_files_only`.
+    A task lets a file's chunks go only when it has seen its end, unless it `streams`. Then they leave at
+    once, and the caller withdraws those of a file that fails later with `whole_files_only`.
     """
     kept = [field for field in files.schema if field.dataType != BinaryType()]
     added = StructType.fromDDL(f"status string, {chunk_schema}" if chunk_schema else "status string")
@@ -96,9 +97,11 @@ def decode_files(
         def as_batch(**decoded) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([file | decoded], arrow_schema)
 
+        def read() -> Iterator[pa.RecordBatch]:
+            return (as_batch(status=OK, **chunk) for chunk in decode(file) if chunk_schema)
+
         try:
-            chunks = (as_batch(status=OK, **chunk) for chunk in decode(file) if chunk_schema)
-            chunks = chunks if streams else iter(list(chunks))
+            chunks = read() if streams else _once_finished(read)
             yield next(chunks, None) or as_batch(status=OK)
             yield from chunks
         except UnreadableFile as problem:
@@ -119,6 +122,15 @@ def decode_files(
     return files.mapInArrow(decode_all, schema)
 
 
+def _once_finished(read: Callable[[], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """The batches of `read` after it has run to its end. If they are too much to hold, it runs once more."""
+    held, n_bytes = [], 0
+    for batch in read():
+        if (n_bytes := n_bytes + batch.get_total_buffer_size()) <= _MOST_BYTES_HELD:
+            held.append(batch)
+    return iter(held) if n_bytes <= _MOST_BYTES_HELD else read()
+
+
 def whole_files_only(chunks: DataFrame) -> DataFrame:
     """Store decoded chunks, and leave just one row of any file of which a part is not ok. Damage outranks the rest."""
     chunks = materialize(chunks)

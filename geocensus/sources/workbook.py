@@ -3,30 +3,43 @@
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
+from functools import cache, partial
 from io import BytesIO
+from typing import BinaryIO
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocensus.operators.batches import map_rows
+from geocensus.session import n_shuffle_tasks
+from geocensus.sources.blocks import block_size, set_apart
 from geocensus.sources.files import (
     DAMAGED,
     EMPTY,
+    IS_IN_PLACE,
     UnreadableFile,
     decode_files,
     in_chunks,
     open_in_place,
     whole_files_only,
 )
+from geocensus.sources.sheet_cuts import SheetCutter
+from geocensus.storage import materialize
 
-# A task keeps this much of a workbook's table of shared strings. Spark joins the rest to their cells.
-SHARED_BYTES = 32 * 1024 * 1024
+# Gives the cell for the number of a shared string, or raises one of the `_SIGNS_OF_DAMAGE`.
+SharedCell = Callable[[int], tuple]
 
 _CELLS = "array<struct<text: string, number: bigint>>"
-_CHUNK = f"""header array<{_CELLS}>, rows array<struct<row_no: bigint, cells: {_CELLS}>>,
-             chunk_no bigint, wanted array<bigint>, strings array<struct<string_no: bigint, text: string>>"""
+_CHUNK = f"header array<{_CELLS}>, rows array<struct<row_no: bigint, cells: {_CELLS}>>"
+_ASKING_CHUNK = f"{_CHUNK}, chunk_no bigint, wanted array<bigint>"
+_UNPACKED = f"""{_ASKING_CHUNK}, strings array<struct<string_no: bigint, text: string>>,
+                piece struct<piece_no: bigint, namespace: string, n_strings: bigint, packed: binary>"""
+# Deflate, the compression of workbooks, cannot shrink anything by more than this factor.
+_BEST_COMPRESSION = 1_032
 _CHUNK_BYTES = 1024 * 1024
 _BYTES_PER_VALUE = 64
 _XML_BYTES_AT_ONCE = 16 * 1024
@@ -43,21 +56,49 @@ _SIGNS_OF_DAMAGE = (
 )
 
 
-def decode_workbooks(
-    files: DataFrame, header_rows: int = 1, skip_rows: int = 2, shared_bytes: int = SHARED_BYTES
-) -> DataFrame:
+def decode_workbooks(files: DataFrame, header_rows: int = 1, skip_rows: int = 2) -> DataFrame:
     """Give each workbook a `status` and, in one or more rows, its `header` and the `rows` below it.
 
     A row is its `row_no`, counted from 0 below the header, and its cells by column, null
     where blank. Blank rows are left out.
 
-    A sheet can be a thousand times as large as its file, so its chunks leave the task as they are decoded.
-    A task's memory does not grow with the sheet, and a workbook that turns out to be damaged gives no rows.
+    A workbook that inflates to more than a block is parsed by many tasks, whose chunks leave as they are
+    decoded. Spark joins its status and its shared strings afterwards. So a task's memory does not grow with
+    the sheet, and a workbook that turns out to be damaged gives no rows.
     """
-    decode = partial(_decode, skip_rows, header_rows, shared_bytes)
-    chunks = whole_files_only(decode_files(files, decode, _CHUNK, streams=True))
-    strings, chunks = chunks.selectExpr("path", "inline(strings)"), chunks.where("strings IS NULL").drop("strings")
-    return (chunks if strings.isEmpty() else _with_strings(chunks, strings)).drop("chunk_no", "wanted")
+    small, large = _by_inflated_size(files)
+    decoded = decode_files(small, partial(_decode_whole, skip_rows, header_rows), _CHUNK)
+    if large is None:
+        return decoded
+    return decoded.union(_with_strings(*_decode_in_pieces(large, skip_rows, header_rows)).select(*decoded.columns))
+
+
+def check_workbooks(files: DataFrame) -> DataFrame:
+    """Give each workbook a `status`, reading its first sheet to the end."""
+    small, large = _by_inflated_size(files)
+    checked = decode_files(small, partial(_decode_whole, 0, 0), None)
+    if large is None:
+        return checked
+    chunks, _ = _decode_in_pieces(large, 0, 0)
+    return checked.union(chunks.select(*checked.columns).distinct())
+
+
+def _by_inflated_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    size = block_size(files)
+    suspects = files.where(f"length(content) > {size // _BEST_COMPRESSION} OR {IS_IN_PLACE}").select("path", "content")
+    return set_apart(files, map_rows(suspects, partial(_inflating_beyond, size), "path string"))
+
+
+def _decode_in_pieces(files: DataFrame, skip_rows: int, header_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The chunks of the sound workbooks, still without their shared strings, and those strings."""
+    kept, n_tasks = files.drop("content").columns, n_shuffle_tasks(files)
+    unpack = partial(_unpack, skip_rows, header_rows, block_size(files))
+    unpacked = materialize(decode_files(files.repartition(n_tasks), unpack, _UNPACKED, streams=True))
+    pieces = unpacked.where("piece IS NOT NULL").select(*kept, "piece.*").repartition(n_tasks)
+    of_pieces = decode_files(pieces, partial(_decode_piece, skip_rows, header_rows), _ASKING_CHUNK, streams=True)
+    of_rests = unpacked.where("piece IS NULL AND strings IS NULL").drop("piece", "strings")
+    chunks = whole_files_only(of_rests.union(of_pieces.select(*of_rests.columns)))
+    return chunks, unpacked.selectExpr("path", "inline(strings)")
 
 
 def _with_strings(chunks: DataFrame, strings: DataFrame) -> DataFrame:
@@ -74,12 +115,7 @@ def _with_strings(chunks: DataFrame, strings: DataFrame) -> DataFrame:
         "header": F.expr(f"transform(header, cells -> transform(cells, {fill}))"),
         "rows": F.expr(f"transform(rows, row -> struct(row.row_no AS row_no, transform(row.cells, {fill}) AS cells))"),
     }
-    return chunks.join(texts.hint("merge"), ["path", "chunk_no"], "left").withColumns(filled).select(*chunks.columns)
-
-
-def check_workbooks(files: DataFrame) -> DataFrame:
-    """Give each workbook a `status`, reading its first sheet to the end."""
-    return decode_files(files, partial(_decode, 0, 0, 0), None)
+    return chunks.join(texts.hint("merge"), ["path", "chunk_no"], "left").withColumns(filled)
 
 
 def sheet_table(decoded: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -118,22 +154,16 @@ def sheet_cells(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _decode(skip_rows: int, header_rows: int, shared_bytes: int, file: dict) -> Iterator[dict]:
-    """Chunks of the shared strings that the task does not keep, and then chunks of rows."""
-    is_in_place = file["content"] is None and "://" in file["path"]
-    if not file["content"] and not is_in_place:
+@contextmanager
+def _opened(path: str, content: bytes | None) -> Iterator[zipfile.ZipFile]:
+    """The workbook's archive. What goes wrong while it is open makes the file unreadable."""
+    is_in_place = content is None and "://" in path
+    if not content and not is_in_place:
         raise UnreadableFile(EMPTY)
-    with open_in_place(file["path"]) if is_in_place else BytesIO(file["content"]) as stream:
+    with open_in_place(path) if is_in_place else BytesIO(content) as stream:
         try:
             with zipfile.ZipFile(stream) as archive:
-                sheet_part, strings_part, namespace = _parts(archive)
-                shared = _SharedStrings(shared_bytes)
-                items = _elements(archive, strings_part, namespace + "si") if strings_part in archive.namelist() else ()
-                left_over = shared.take_in(_rich_text(item, namespace) for item in items)
-                chunks = in_chunks(left_over, _CHUNK_BYTES, lambda item: _weight(item[1]))
-                yield from ({"strings": strings} for strings in chunks if strings)
-                rows = _sheet_rows(_elements(archive, sheet_part, namespace + "row"), namespace, shared)
-                yield from _row_chunks(rows, skip_rows, header_rows)
+                yield archive
         except _SIGNS_OF_DAMAGE as error:
             # A file system that fails says nothing about the file.
             if is_in_place and isinstance(error, OSError):
@@ -141,27 +171,43 @@ def _decode(skip_rows: int, header_rows: int, shared_bytes: int, file: dict) ->
             raise UnreadableFile(DAMAGED) from error
 
 
-class _SharedStrings:
-    """The first of a workbook's shared strings, within a budget of bytes."""
+def _inflating_beyond(n_bytes: int, files: Iterator[tuple]) -> Iterator[tuple]:
+    for path, content in files:
+        with suppress(UnreadableFile), _opened(path, content) as archive:
+            if sum(part.file_size for part in archive.infolist()) > n_bytes:
+                yield (path,)
 
-    def __init__(self, n_bytes: int):
-        self._n_bytes_left, self._kept, self._count = n_bytes, [], 0
 
-    def take_in(self, texts: Iterator[str]) -> Iterator[tuple[int, str]]:
-        """Keep the strings that fit, and give the others with their numbers."""
-        for text in texts:
-            self._n_bytes_left -= _weight(text)
-            if self._n_bytes_left >= 0:
-                self._kept.append(text)
-            else:
-                yield self._count, text
-            self._count += 1
+def _decode_whole(skip_rows: int, header_rows: int, file: dict) -> Iterator[dict]:
+    with _opened(file["path"], file["content"]) as archive:
+        sheet_part, strings_part, namespace = _parts(archive)
+        shared = {number: (text, None) for number, text in _shared_strings(archive, strings_part, namespace)}
+        with archive.open(sheet_part) as stream:
+            yield from _row_chunks(_sheet_rows([stream], namespace, shared.__getitem__), skip_rows, header_rows)
 
-    def cell(self, string_no: int) -> tuple:
-        """The cell with this string or, if that was not kept, with empty text and its number."""
-        if not 0 <= string_no < self._count:
-            raise IndexError(f"no shared string {string_no}")
-        return (self._kept[string_no], None) if string_no < len(self._kept) else ("", string_no)
+
+def _unpack(skip_rows: int, header_rows: int, n_bytes: int, file: dict) -> Iterator[dict]:
+    """Chunks of the shared strings, then pieces of the sheet for other tasks, and then the rows of its rest."""
+    with _opened(file["path"], file["content"]) as archive:
+        (sheet_part, strings_part, namespace), n_strings = _parts(archive), 0
+        numbered = _shared_strings(archive, strings_part, namespace)
+        for strings in in_chunks(numbered, _CHUNK_BYTES, lambda string: _weight(string[1])):
+            n_strings += len(strings)
+            yield {"strings": strings}
+        with archive.open(sheet_part) as stream:
+            sheet = SheetCutter(stream, skip_rows + header_rows)
+            for piece_no, xml in enumerate(sheet.pieces(n_bytes), start=1):
+                yield {"piece": (piece_no, namespace, n_strings, pa.compress(xml, "zstd", asbytes=True))}
+            yield from _asking_chunks(sheet.rest(), 0, namespace, n_strings, skip_rows, header_rows)
+
+
+def _decode_piece(skip_rows: int, header_rows: int, piece: dict) -> Iterator[dict]:
+    described = piece["piece_no"], piece["namespace"], piece["n_strings"]
+    with pa.input_stream(pa.py_buffer(piece["packed"]), "zstd") as stream:
+        try:
+            yield from _asking_chunks([stream], *described, skip_rows, header_rows)
+        except _SIGNS_OF_DAMAGE as error:
+            raise UnreadableFile(DAMAGED) from error
 
 
 def _weight(text: str | None) -> int:
@@ -169,7 +215,7 @@ def _weight(text: str | None) -> int:
 
 
 def _row_chunks(sheet_rows: Iterator[tuple[int, list]], skip_rows: int, header_rows: int) -> Iterator[dict]:
-    header, wanted = [[] for _ in range(header_rows)], {}
+    header = [[] for _ in range(header_rows)]
 
     def body() -> Iterator[tuple]:
         for sheet_row, cells in sheet_rows:
@@ -179,14 +225,23 @@ def _row_chunks(sheet_rows: Iterator[tuple[int, list]], skip_rows: int, header_r
             elif row_no >= -header_rows:
                 header[row_no] = cells
 
+    for rows in in_chunks(body(), _CHUNK_BYTES, lambda row: sum(_weight(cell and cell[0]) for cell in row[1])):
+        yield {"header": header, "rows": rows}
+
+
+def _asking_chunks(
+    streams: Iterable[BinaryIO], piece_no: int, namespace: str, n_strings: int, skip_rows: int, header_rows: int
+) -> Iterator[dict]:
+    """Chunks that list the shared strings that are `wanted`. Such a cell has empty text and its place in that list."""
+    sheet_rows, wanted = _sheet_rows(streams, namespace, lambda number: ("", range(n_strings).index(number))), {}
+
     def asking(cells: list) -> list:
         return [cell if not cell or None in cell else ("", wanted.setdefault(cell[1], len(wanted))) for cell in cells]
 
-    chunks = in_chunks(body(), _CHUNK_BYTES, lambda row: sum(_weight(cell and cell[0]) for cell in row[1]))
-    for chunk_no, rows in enumerate(chunks):
+    for chunk_no, chunk in enumerate(_row_chunks(sheet_rows, skip_rows, header_rows), start=piece_no << 32):
         wanted.clear()
-        chunk = {"header": list(map(asking, header)), "rows": [(row_no, asking(cells)) for row_no, cells in rows]}
-        yield chunk | {"chunk_no": chunk_no, "wanted": list(wanted)}
+        header, rows = list(map(asking, chunk["header"])), [(row_no, asking(cells)) for row_no, cells in chunk["rows"]]
+        yield {"header": header, "rows": rows, "chunk_no": chunk_no, "wanted": list(wanted)}
 
 
 def _parts(archive: zipfile.ZipFile) -> tuple[str, str, str]:
@@ -200,28 +255,34 @@ def _parts(archive: zipfile.ZipFile) -> tuple[str, str, str]:
     return parts[sheet_id], parts.get("sharedStrings", "xl/sharedStrings.xml"), sheet.tag.removesuffix("sheet")
 
 
-def _sheet_rows(rows: Iterator[ElementTree.Element], namespace: str, shared: _SharedStrings) -> Iterator[tuple]:
+def _shared_strings(archive: zipfile.ZipFile, part: str, namespace: str) -> Iterator[tuple[int, str]]:
+    if part in archive.namelist():
+        with archive.open(part) as stream:
+            yield from enumerate(_rich_text(item, namespace) for item in _elements([stream], namespace + "si"))
+
+
+def _sheet_rows(streams: Iterable[BinaryIO], namespace: str, shared: SharedCell) -> Iterator[tuple]:
     """The number and cells of each row with a value."""
-    sheet_row = 0
-    for row in rows:
+    sheet_row, column_number, cell_tag = 0, cache(_column_number), namespace + "c"
+    for row in _elements(streams, namespace + "row"):
         sheet_row = int(row.get("r", sheet_row + 1))
         cells, col_no = {}, -1
-        for cell in row.findall(namespace + "c"):
-            col_no = _column_number(cell.attrib["r"]) if "r" in cell.attrib else col_no + 1
+        for cell in row.findall(cell_tag):
+            col_no = col_no + 1 if (address := cell.get("r")) is None else column_number(address.rstrip("0123456789"))
             if value := _cell_value(cell, namespace, shared):
                 cells[col_no] = value
         if cells:
             yield sheet_row, [cells.get(col_no) for col_no in range(max(cells) + 1)]
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _elements(streams: Iterable[BinaryIO], tag: str) -> Iterator[ElementTree.Element]:
     """Stream the elements with this tag. Whatever has ended is taken out of the tree, which so stays small."""
     parser, document = ElementTree.XMLPullParser(["start"]), ElementTree.Element("document")
 
     def catch_up() -> None:
         document[:] = [*document, *(element for _, element in parser.read_events())][:1]
 
-    with archive.open(part) as stream:
+    for stream in streams:
         while data := stream.read(_XML_BYTES_AT_ONCE):
             parser.feed(data)
             catch_up()
@@ -235,12 +296,12 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
     yield from document.iter(tag)
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return number - 1
 
 
@@ -250,7 +311,7 @@ def _rich_text(item: ElementTree.Element, namespace: str) -> str:
     return "".join(holder.findtext(namespace + "t", "") for holder in holders)
 
 
-def _cell_value(cell: ElementTree.Element, namespace: str, shared: _SharedStrings) -> tuple | None:
+def _cell_value(cell: ElementTree.Element, namespace: str, shared: SharedCell) -> tuple | None:
     """The pair (text, whole number), or None for a blank cell. Only a string that is still to be joined has both."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
@@ -263,5 +324,5 @@ def _cell_value(cell: ElementTree.Element, namespace: str, shared: _SharedString
         number = int(stored) if stored.lstrip("-").isdecimal() else float(stored)
         return None, int(number) if abs(number) < 2**63 and number == int(number) else None
     if kind == "s":
-        return shared.cell(int(stored))
+        return shared(int(stored))
     return stored if kind == "str" else None, None

@@ -3,21 +3,25 @@
 import bz2
 import json
 import random
+import re
 import struct
 import tracemalloc
+import zipfile
 from collections import deque
+from io import BytesIO
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from geocensus.cli import import_files
 from geocensus.plans import files, intake, publish
-from geocensus.sources import workbook
-from geocensus.sources.blocks import BLOCK_BYTES, BLOCK_SETTING
-from geocensus.sources.files import read_files
+from geocensus.sources import sheet_cuts, workbook
+from geocensus.sources.blocks import BLOCK_BYTES, BLOCK_SETTING, split_large
+from geocensus.sources.files import UnreadableFile, decode_files, read_files
 from geocensus.sources.geojson import decode_geojson, geojson_features, read_feature_lines
 from geocensus.sources.shapefile import decode_shapefiles, decode_whole_shapefiles, shapefile_records
-from geocensus.sources.workbook import decode_workbooks, sheet_cells, sheet_table
+from geocensus.sources.workbook import check_workbooks, decode_workbooks, sheet_cells, sheet_table
 from tests import country, raw_files
 from tests.comparing import assert_same_rows, stated
 from tests.country import square
@@ -142,6 +146,26 @@ def test_one_large_file_in_place_is_decoded_by_several_tasks(spark, blocks_of, t
         assert n_tasks(decoded) > 3
 
 
+def test_ranges_come_from_stored_blocks_or_straight_from_a_file_in_place(spark, blocks_of, tmp_path):
+    contents = {"row": random.Random(1).randbytes(500), "in place": random.Random(2).randbytes(900)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    blocks_of(100)
+    _, blocks = split_large(read_files(spark, str(tmp_path), max_row_bytes=600))
+    assert blocks.stored.select("path").distinct().collect() == [(f"file://{tmp_path}/row",)]
+
+    spans = [(0, 500), (99, 101), (100, 200), (250, 250), (500, 500)]
+    rows = [(*span, *((f"file://{tmp_path}/{name}", *span) for name in contents), None) for span in spans]
+    ranges = ", ".join(f"{name} struct<path: string, start: long, end: long>" for name in "abc")
+    gathered = blocks.gather(spark.createDataFrame(rows, f"start long, end long, {ranges}"), *"abc")
+    expected = [(*span, *(content[slice(*span)] for content in contents.values()), None) for span in spans]
+    assert sorted(gathered.collect()) == expected
+
+    (tmp_path / "in place").write_bytes(b"replaced")
+    with pytest.raises(Exception, match="has become shorter"):
+        gathered.select("b").collect()
+
+
 def test_jobs_give_the_same_results_on_files_in_place(spark, blocks_of, tmp_path):
     for path, content in country.as_files(country.awkward_tables()).items():
         for upload in ("first", "second"):
@@ -186,7 +210,9 @@ def long_sheet(n_rows: int) -> dict[int, list]:
     return {3: ["Label", "Count"], 4: [None, "All"]} | {5 + i: [f"Ward {i}", i, "Note"] for i in range(n_rows)}
 
 
-def test_a_workbook_that_fails_after_many_chunks_gives_no_rows(spark):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 200])
+def test_a_workbook_that_fails_after_many_chunks_gives_no_rows(spark, blocks_of, block_bytes):
+    blocks_of(block_bytes)
     rows = "".join(f'<row><c><v>{i}</v></c><c r="XFD1"><v>0</v></c></row>' for i in range(20))
     books = {
         "sound": raw_files.xlsx_from_xml(rows),
@@ -199,20 +225,86 @@ def test_a_workbook_that_fails_after_many_chunks_gives_no_rows(spark):
     assert decoded.count() > 10
 
 
-def test_shared_strings_that_a_task_cannot_keep_are_joined(spark):
+def test_one_large_sheet_is_parsed_by_several_tasks_and_its_strings_are_joined(spark, blocks_of):
     contents = {"long": raw_files.xlsx(long_sheet(12_000)), "short": raw_files.xlsx({5: ["", "b"]}), "cut": b"PK"}
-    books = files_frame(spark, contents)
-    kept, joined = (sheet_cells(decode_workbooks(books, 2, shared_bytes=n_bytes)) for n_bytes in (2**30, 100))
-    assert_same_rows(joined, kept)
+    whole = sheet_cells(decode_workbooks(files_frame(spark, contents), header_rows=2))
+    blocks_of(100_000)
+    assert_same_rows(sheet_cells(decode_workbooks(files_frame(spark, contents), header_rows=2)), whole)
+    chunks, _ = workbook._decode_in_pieces(files_frame(spark, {"long": contents["long"]}), 2, 2)
+    assert n_tasks(chunks) > 3
+
+
+def with_sheet(book: bytes, change) -> bytes:
+    """The workbook with the XML of its first sheet passed through `change`."""
+    changed = BytesIO()
+    with zipfile.ZipFile(BytesIO(book)) as old, zipfile.ZipFile(changed, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, change(old.read(name).decode()) if name.endswith("sheet2.xml") else old.read(name))
+    return changed.getvalue()
+
+
+@pytest.mark.parametrize("block_bytes", [1, 700])
+def test_split_sheets_equal_whole_ones_in_any_layout(spark, blocks_of, block_bytes):
+    book, late = raw_files.xlsx({1: ["Title"], 2: []} | long_sheet(40)), '<row r="30">'
+    hidden = '<row r="99"><c><v>1</v></c></row>' * 40
+    in_text = f'<c t="str"><v><![CDATA[{hidden}]]></v></c></row>'
+    cut_throughout = {
+        "plain": lambda xml: '\N{BYTE ORDER MARK}<?xml version="1.0"?>\r\n' + xml,
+        "prefixed": lambda xml: re.sub("<(/?)", r"<\1x:", xml).replace("xmlns", "xmlns:x"),
+        "unnumbered": lambda xml: re.sub(' r="[0-9]+"', "", xml),
+        "partly numbered": lambda xml: re.sub(' r="[0-9]*[1-9]"', "", xml).replace(late, '<row r="300">'),
+        "more attributes": lambda xml: re.sub('<row r="([0-9]+)"', r"""\n<row\nspans=">r='7'" r = '\1' """, xml),
+    }
+    cut_in_part = {
+        "comment": lambda xml: xml.replace(late, f"<!--{hidden}-->{late}"),
+        "instruction": lambda xml: xml.replace(late, f"<?note {hidden}?>{late}"),
+        "rows as text": lambda xml: xml.replace(f"</row>{late}", in_text + late),
+        "escaped number": lambda xml: xml.replace(late, '<row r="&#51;0">'),
+        "comment first": lambda xml: xml.replace("<sheetData>", f"<!--<sheetData>{hidden}--><sheetData>"),
+        "other encoding": lambda xml: xml.encode("utf-16"),
+    }
+    damaged = {
+        "unclosed row": lambda xml: xml.replace('</row><row r="20">', '<row r="20">'),
+        "closed twice": lambda xml: xml.replace(late, f"</row>{late}"),
+        "unknown string": lambda xml: xml.replace('<c r="B20">', '<c t="s"><v>-1</v></c><c r="B20">'),
+        "cut short": lambda xml: xml[:-1],
+    }
+    sound = cut_throughout | cut_in_part
+    books = files_frame(spark, {name: with_sheet(book, change) for name, change in (sound | damaged).items()})
+    expected = sorted((dict.fromkeys(sound, "ok") | dict.fromkeys(damaged, "damaged")).items())
+    cells = []
+    for n_bytes in (BLOCK_BYTES, block_bytes):
+        blocks_of(n_bytes)
+        decoded = decode_workbooks(books, header_rows=2)
+        assert statuses(decoded) == sorted(check_workbooks(books).collect()) == expected
+        cells.append(sorted(sheet_cells(decoded).collect()))
+    assert cells[0] == cells[1] and len(cells[0]) == 120 * len(sound) + 1
+    n_pieces = dict(decoded.groupBy("path").count().collect())
+    assert all(n_pieces[name] > 4 for name in cut_throughout)
 
 
 def test_a_task_s_memory_does_not_grow_with_the_sheet(monkeypatch):
     monkeypatch.setattr(workbook, "_CHUNK_BYTES", 20_000)
-    peaks = []
-    for n_rows in (1_500, 15_000):
-        file = {"path": "a", "content": raw_files.xlsx(long_sheet(n_rows))}
-        tracemalloc.start()
-        deque(workbook._decode(2, 2, 20_000, file), maxlen=0)
-        peaks.append(tracemalloc.get_traced_memory()[1])
-        tracemalloc.stop()
-    assert peaks[1] < 1.2 * peaks[0]
+    monkeypatch.setattr(sheet_cuts, "_LOOK_AHEAD", 20_000)
+    # After a comment, the task cannot hand on pieces and parses all rows itself.
+    for opening in ("<sheetData>", "<sheetData><!-- -->"):
+        peaks = []
+        for n_rows in (1_500, 15_000):
+            book = with_sheet(raw_files.xlsx(long_sheet(n_rows)), lambda xml: xml.replace("<sheetData>", opening))
+            tracemalloc.start()
+            deque(workbook._unpack(2, 2, 20_000, {"path": "a", "content": book}), maxlen=0)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+        assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_a_small_file_that_decodes_to_much_is_not_held_and_still_counts_only_whole(spark):
+    def decode(file):
+        for _ in range(200):
+            yield {"filler": bytes(2**20), "held_mb": pa.total_allocated_bytes() >> 20}
+        if file["content"]:
+            raise UnreadableFile("damaged")
+
+    decoded = decode_files(files_frame(spark, {"a": b"", "b": b"!"}), decode, "filler binary, held_mb long")
+    sound, damaged = sorted(decoded.groupBy("path", "status").agg(F.count("*"), F.max("held_mb")).collect())
+    assert damaged == ("b", "damaged", 1, None) and sound[:3] == ("a", "ok", 200) and sound[3] < 150
