@@ -7,7 +7,7 @@ face that a fine shape covers, however deep the overlap, and takes over the open
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ STRAIT_M = 500
 _DEGREES_PER_METRE = math.degrees(1 / EARTH_RADIUS_M)
 # Fences overshoot an edge by this much, in degrees, so that rounding cannot leave them short of it.
 _OVERSHOOT = 1e-10
-_DISTANCES_AT_ONCE = 1 << 18
+_POINTS_AT_ONCE = 64
 _CORNERS = "array(array(array(array(min_x, min_y), array(max_x, max_y))))"
 
 
@@ -94,7 +94,8 @@ def _redraw(tolerance: float, strait: float, surroundings: Iterator[tuple]) -> I
         own, fine, replaced = ([rings for role, rings in listed if role == kind] for kind in ("own", FINE, REPLACED))
         polygons = {(role, number): rings for number, (role, rings) in enumerate(listed) if rings and role != REPLACED}
         fences, shore = _fences(own, fine, replaced, tolerance, strait)
-        faces = cut_into_faces(polygons | _lakes(polygons), fences)
+        polygons |= _lakes(polygons)
+        faces = cut_into_faces({key: [_trimmed(ring, window) for ring in polygons[key]] for key in polygons}, fences)
 
         before = [face for face in faces if "own" in _roles(face)]
         kept = [face for face in before if not _roles(face) & {FINE, f"{FINE} lake"}]
@@ -114,6 +115,15 @@ def _redraw(tolerance: float, strait: float, surroundings: Iterator[tuple]) -> I
         yield shape_id, land if changed else None, gap, outline(gained) + regained
 
 
+def _trimmed(ring: list, window: list) -> list:
+    """The ring without its detours beyond each side of the window. It covers the same points of the window."""
+    vertices = np.array(ring)
+    for (outward, corner), axis in product(zip((-1, 1), window), (0, 1)):
+        is_beyond = outward * (vertices[:, axis] - corner[axis]) > 0
+        vertices = vertices[~(is_beyond & np.roll(is_beyond, 1) & np.roll(is_beyond, -1))]
+    return vertices.tolist()
+
+
 def _with_former_land(land: list, gap: list, around: list[tuple]) -> tuple[list, list, list]:
     """Cut a gap by the replaced outlines. Gives the land with what they had next to it, the rest, and that part."""
     replaced = [(role, rings) for role, rings in around if role == REPLACED]
@@ -156,12 +166,16 @@ def _edges(rings: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
 
 def _feet(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest point on these edges, and where that is: the edge's number plus the share along it."""
-    found = []
-    for lot in np.array_split(points, len(points) * len(starts) // _DISTANCES_AT_ONCE + 1):
-        along = ((lot[:, None] - starts) / np.where(starts == ends, math.inf, ends - starts)).real.clip(0, 1)
-        feet = np.where(along < 1, starts + along * (ends - starts), ends)
+    found, middles, radii = [], (starts + ends) / 2, np.abs(ends - starts) / 2
+    for lot in np.array_split(points, len(points) // _POINTS_AT_ONCE + 1):
+        # Consecutive points lie close together, so few edges can be the nearest for any of them.
+        away, spread = np.abs(middles - lot.mean()), np.abs(lot - lot.mean()).max()
+        near = np.flatnonzero(away - radii <= away.min() + 2 * spread + _OVERSHOOT)
+        a, b = starts[near], ends[near]
+        along = ((lot[:, None] - a) / np.where(a == b, math.inf, b - a)).real.clip(0, 1)
+        feet = np.where(along < 1, a + along * (b - a), b)
         nearest = np.arange(len(lot)), np.abs(feet - lot[:, None]).argmin(axis=1)
-        found.append((feet[nearest], nearest[1] + along[nearest]))
+        found.append((feet[nearest], near[nearest[1]] + along[nearest]))
     return tuple(map(np.concatenate, zip(*found)))
 
 

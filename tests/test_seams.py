@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
+from geocensus.operators import seams
 from geocensus.operators.faces import cut_into_faces, outline
 from geocensus.operators.seams import COARSE, FINE, REPLACED, close_seams
 from geocensus.plans import maps
@@ -116,6 +117,24 @@ def test_seams_close_without_overlap_and_water_stays(closed, name):
     assert sum(gap for *_, gap in closed[name]) == pytest.approx(GAPS.get(name, 0))
 
 
+def test_only_the_near_part_of_a_long_neighbour_is_cut_into_faces(monkeypatch):
+    n_vertices = []
+
+    def counting(polygons, fences=()):
+        n_vertices.append(sum(len(ring) for rings in polygons.values() for ring in rings))
+        return cut_into_faces(polygons, fences)
+
+    monkeypatch.setattr(seams, "cut_into_faces", counting)
+    coast = [(1000, 500), *((5000 + i % 2 * 50, 500 + i) for i in range(50_000)), (1000, 1500)]
+    own = [(1000, 500), (1000, 1500), *((20 + i % 2, 1500 - i) for i in range(1001))]
+    corners = [(-2000, 0), (1500, 2000)]
+    window, *rings = ((np.array(points) * METRE).tolist() for points in (corners, own, coast, *SURVEYED[1]))
+    surroundings = [("a", window, ["own", COARSE, FINE], [[[ring]] for ring in rings])]
+    ((_, land, gap, _),) = seams._redraw(100 * METRE, 500 * METRE, surroundings)
+    assert area(land) / METRE**2 == pytest.approx(1000 * 1000) and not gap
+    assert max(n_vertices) < 1_020
+
+
 def test_the_outline_of_tangled_polygons_covers_the_same_points():
     chance = np.random.default_rng(1)
     for _ in range(150):
