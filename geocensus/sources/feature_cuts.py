@@ -26,7 +26,7 @@ BETWEEN_FEATURES = r"\}[ \t\r]*+[\n\x1e][ \t\r\n\x1e]*+(?=\{)"
 _FEATURES = re.compile(b'"%s"' % b"".join(rb"(?:%c|\\u%04x)" % (letter, letter) for letter in b"features"))
 _QUOTE, _BRACE = ord('"'), ord("{")
 _STEPS = np.array([(chr(byte) in "[{") - (chr(byte) in "]}") for byte in range(256)], np.int8)
-_IS_MARK = (_STEPS != 0) | (np.arange(256) == _QUOTE)
+_IS_MARK = ((_STEPS != 0) | (np.arange(256) == _QUOTE)).tobytes()
 
 
 def feature_ranges(blocks: Blocks, is_sequence: Column) -> DataFrame:
@@ -70,9 +70,8 @@ def _collection_cuts(blocks: Blocks, is_collection: Column) -> DataFrame:
 def _marks(block: bytes, is_escaped: bool) -> tuple[np.ndarray, np.ndarray, bool]:
     """The places and values of brackets and unescaped quotes, and whether the next block starts escaped."""
     plain = (b" " + block[1:] if is_escaped else block).replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
-    values = np.frombuffer(plain, np.uint8)
-    places = np.flatnonzero(_IS_MARK[values])
-    return places, values[places], plain.endswith(b"\\")
+    places = np.flatnonzero(np.frombuffer(plain.translate(_IS_MARK), bool))
+    return places, np.frombuffer(plain, np.uint8)[places], plain.endswith(b"\\")
 
 
 def _effect(block: bytes, is_escaped: bool) -> list[int]:
