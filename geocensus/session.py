@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Asking whether anything is left to do would otherwise read the partitions in several waves, starting with one.
+    "spark.sql.limit.initialNumPartitions": "64",
     # One job generates more classes than the default cache holds, and each stream batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation slows plan building severalfold.
