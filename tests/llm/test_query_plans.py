@@ -16,15 +16,15 @@ def chat_examples(spark, data_dir):
 
 @pytest.fixture
 def plans_of(spark, sample_dir, monkeypatch):
-    """A function that gives the plans of a query's result and of all that it stores on the way."""
+    """A function that gives the plans of all that a query stores on the way, and then that of its result."""
     frames, frame_type = [], type(spark.range(0))
     checkpoint = frame_type.checkpoint
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
     monkeypatch.setattr(sharding, "store", lambda rows: frames.append(rows) or store(rows))
 
-    def plans(query) -> str:
+    def plans(query) -> list[str]:
         frames.append(query(spark, sample_dir))
-        return "\n".join(rows._jdf.queryExecution().executedPlan().toString() for rows in frames)
+        return [rows._jdf.queryExecution().executedPlan().toString() for rows in frames]
 
     return plans
 
@@ -34,9 +34,15 @@ def plans_of(spark, sample_dir, monkeypatch):
     [chat_examples, queries.license_report, queries.document_shards, queries.duplicate_texts, queries.url_verdicts],
 )
 def test_these_operators_stay_in_the_jvm_and_join_only_on_keys(plans_of, query):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans_of(query))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans_of(query)))
 
 
-@pytest.mark.parametrize("query", [queries.piece_round_trip, queries.quality_scores])
-def test_encoding_and_scoring_shuffle_nothing(plans_of, query):
-    assert "Exchange" not in plans_of(query)
+def test_encoding_shuffles_nothing(plans_of):
+    assert "Exchange" not in "".join(plans_of(queries.piece_round_trip))
+
+
+def test_scoring_shuffles_nothing_and_fitting_moves_only_the_drawn_texts(plans_of):
+    labels, examples, scoring = plans_of(queries.quality_scores)
+    assert "Exchange" not in scoring and "ExistingRDD" not in scoring
+    assert "text#" not in labels
+    assert set(re.findall(r"\w+Join", examples)) == {"BroadcastHashJoin"}
