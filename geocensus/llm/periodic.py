@@ -75,14 +75,16 @@ class CommonExtensions:
 
 
 def _harmonic_grid(texts: Ragged, min_words: int, min_repeats: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places with periods, in bounded lots. Every run has one such place before its last period."""
+    """Places with periods, in bounded lots by rising powers of two. Every run has one before its last period."""
     n_words = texts.lengths - 1
     text, periods = places_in_rows(np.where(n_words < min_words, 0, n_words // min_repeats))
-    periods += 1
+    magnitudes = np.frexp(periods + 1)[1].astype(np.int8)
+    rising = np.argsort(magnitudes, kind="stable")
+    text, periods = text[rising], periods[rising] + 1
     steps = np.maximum(min_words, min_repeats * periods) - periods
     n_probes = (n_words[text] - periods) // steps
     firsts = texts.offsets[text] + steps - 1
-    cuts = np.flatnonzero(np.diff(n_probes.cumsum() // _PROBES_AT_ONCE)) + 1
+    cuts = np.flatnonzero(np.diff(n_probes.cumsum() // _PROBES_AT_ONCE + magnitudes[rising])) + 1
     for first, step, period, count in zip(*(np.split(values, cuts) for values in (firsts, steps, periods, n_probes))):
         grid, nth = places_in_rows(count)
         yield first[grid] + nth * step[grid], period[grid]
@@ -90,21 +92,30 @@ def _harmonic_grid(texts: Ragged, min_words: int, min_repeats: int) -> Iterator[
 
 def _runs(texts: Ragged, min_words: int, min_repeats: int) -> np.ndarray:
     """Rows (start, end, period) by start and period, in texts that end in terminators."""
-    symbols, found = texts.values, []
+    symbols, runs = texts.values, np.empty((0, 3), np.int64)
     # Read backwards, the texts need the last terminator at their other end.
     ahead, behind = CommonExtensions(symbols), CommonExtensions(np.roll(symbols[::-1], -1))
     for places, periods in _harmonic_grid(texts, min_words, min_repeats):
         agrees = symbols[places] == symbols[places + periods]
-        places, periods = places[agrees], periods[agrees]
+        places, periods = _unexplained(runs, places[agrees], periods[agrees])
         mirrored = len(symbols) - 2 - places
         starts = places + 1 - behind.lengths(mirrored, mirrored - periods)
         ends = places + periods + ahead.lengths(places, places + periods)
         is_long = ends - starts >= np.maximum(min_words, min_repeats * periods)
-        found.append(_least_periods(np.column_stack([starts, ends, periods])[is_long]))
-    runs = _least_periods(np.concatenate(found))
+        runs = _least_periods(np.concatenate([runs, np.column_stack([starts, ends, periods])[is_long]]))
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
+def _unexplained(runs: np.ndarray, places: np.ndarray, periods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out probes within one of the ascending `runs` at a multiple of its period, which would find it again."""
+    if not len(runs):
+        return places, periods
+    starts, ends, known = runs[runs[:, 1] == np.maximum.accumulate(runs[:, 1])].T
+    around = starts.searchsorted(places, "right") - 1
+    is_new = (around < 0) | (places + periods >= ends[around]) | (periods % known[around] > 0)
+    return places[is_new], periods[is_new]
+
+
 def _least_periods(stretches: np.ndarray) -> np.ndarray:
     """Multiples of a run's period find the same stretch again. Periods come in rising order, so the first stays."""
     return stretches[np.unique(stretches[:, 0] << 32 | stretches[:, 1], return_index=True)[1]]

@@ -6,8 +6,11 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from geocensus.llm import periodic
 from geocensus.llm.periodic import CommonExtensions, collapse_runs, find_runs
 from geocensus.llm.queries import run_digests
+from geocensus.llm.suffixes import with_terminators
+from geocensus.llm.words import Ragged
 from tests.llm.corpus import ODD_ROWS, frame, in_order, prose, tuples
 
 
@@ -94,6 +97,14 @@ def test_one_word_half_a_million_times(spark):
     assert (row.runs, row.collapsed) == ([(1, 500_000, 1)], "start ha end")
 
 
+def test_multiples_of_a_known_period_are_not_extended_again(monkeypatch):
+    n_asked, lengths = [], CommonExtensions.lengths
+    monkeypatch.setattr(CommonExtensions, "lengths", lambda *asked: n_asked.append(len(asked[1])) or lengths(*asked))
+    text = with_terminators(Ragged.of_lengths(np.arange(30_000) % 3, [30_000]), 3)
+    assert periodic._runs(text, 24, 3).tolist() == [[0, 30_000, 3]]
+    assert sum(n_asked) == 2 * (30_000 // (24 - 3))
+
+
 def test_digests_name_the_first_of_the_most_repeated_runs(spark):
     def digest(text):
         return sha256(text.encode()).hexdigest()
