@@ -34,19 +34,36 @@ class UnreadableFile(Exception):
 
 
 def read_files(spark: SparkSession, folder: str, max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
-    """All files under `folder`, in the form of the source_files table. Those over `max_row_bytes` stay in place."""
+    """All files under `folder`, in the form of the source_files table.
+
+    Those over `max_row_bytes` stay in place, unless only Spark can open their file system. A row holds up to 2 GB.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    stays = F.col("length") > max_row_bytes
+    if (example := found.where(stays).select(_as_path(F.input_file_name())).first()) and not _can_open(example[0]):
+        stays = F.lit(False)
     small, large = (
-        found.where(size).selectExpr("input_file_name() AS uri", "modificationTime AS modified_at", content)
-        for size, content in ((f"length <= {max_row_bytes}", "content"), (f"length > {max_row_bytes}", "NULL"))
+        found.where(chosen).selectExpr("input_file_name() AS uri", "modificationTime AS modified_at", content)
+        for chosen, content in ((~stays, "content"), (stays, "NULL"))
     )
     files = small.union(large)
     # The scan skips files without bytes, but its listing has them, and they should be reported.
     if found.count() < n_input_files(found):
         empty = input_files(found).join(files, "uri", "left_anti")
         files = files.union(empty.selectExpr("uri", "timestamp_seconds(0)", "X''"))
-    path = "url_decode(replace(uri, '+', '%2B')) AS path"
-    return files.selectExpr(path, "modified_at", "content")
+    return files.select(_as_path(F.col("uri")).alias("path"), "modified_at", "content")
+
+
+def _as_path(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _can_open(uri: str) -> bool:
+    try:
+        open_in_place(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
 
 
 def path_ends_in(*endings: str) -> Column:

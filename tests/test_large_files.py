@@ -166,6 +166,15 @@ def test_ranges_come_from_stored_blocks_or_straight_from_a_file_in_place(spark,
         gathered.select("b").collect()
 
 
+def test_a_large_file_in_a_store_that_only_spark_can_open_is_copied_and_still_split(spark, blocks_of, tmp_path):
+    (tmp_path / "map.geojsonl").write_text("\n".join(map(json.dumps, features_of(50))))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./raw", tmp_path.as_uri())
+    blocks_of(1_000)
+    decoded = decode_geojson(read_files(spark, "viewfs://store/raw", max_row_bytes=100), ["NAME"])
+    found = geojson_features(decoded).select("feature_no", "name")
+    assert sorted(found.collect()) == [(i, TRICKY[i % 10]) for i in range(50)] and decoded.count() > 4
+
+
 def test_jobs_give_the_same_results_on_files_in_place(spark, blocks_of, tmp_path):
     for path, content in country.as_files(country.awkward_tables()).items():
         for upload in ("first", "second"):
