@@ -7,23 +7,24 @@ of the nearest-neighbour approximating and eliminating search algorithm", 1994).
 
 The same bounds eliminate whole blocks. Vectors with the same nearest pivots share a block, which is summed up
 by boxes of pivot distances. A query searches its home block first, and takes its k-th score from there only
-to the blocks with a box that could reach it.
+to the blocks with a box that could reach it. It finds them by descending a tree of ever smaller blocks.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from geocensus.llm.words import Ragged, places_in_rows
 from geocensus.operators.grouping import broadcast_if_small
 from geocensus.operators.ordering import scan_in_order
 from geocensus.session import n_shuffle_tasks
-from geocensus.storage import materialize
+from geocensus.storage import materialize, store
 
 N_PIVOTS = 32
 PIVOT_SAMPLE = 2_048
@@ -31,12 +32,12 @@ VALUES_PER_BLOCK = 1 << 19
 
 _NEAREST_PIVOTS = 6
 _BOXES_PER_BLOCK = 32
-# The boxes of this many blocks are sent to the queries at once: 8 MB with 32 pivots.
-_BLOCKS_PER_LOT = 1_024
+_PARTS_PER_BLOCK = 32
 _DISTANCE_STEPS = 32_000
 _LONGEST_RUN = 2_048
 _SCORE_LIMIT = 2.0**62
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_VISITS = pa.schema({"vec_id": pa.int64(), "block": pa.int32()})
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -181,16 +182,16 @@ def top_inner_products(
     sides = queries.withColumn("is_query", F.lit(True)).union(candidates.withColumn("is_query", F.lit(False)))
     places = {"box": f"n_before DIV {box_rows}", "block": f"int(least(n_before DIV {block_rows}, {n_blocks - 1}))"}
     placed = materialize(_lined_up(sides, pivots).withColumns({name: F.expr(place) for name, place in places.items()}))
-    queries, candidates = placed.where("is_query"), placed.where("NOT is_query")
-    search = partial(_search_visited, candidates, block_rows, partial(_search_tile, k, width, len(pivots)))
+    carried = ("block", "box", "vec_id", "vector", "distances")
+    queries, candidates = (placed.where(side).select(*carried) for side in ("is_query", "NOT is_query"))
+    search = partial(_search_visited, candidates, block_rows, partial(_search_tile, k, width, len(pivots)), _HITS)
 
     hits = search(queries.withColumn("floor", F.lit(None).cast("long")))
     if n_blocks > 1:
         hits = materialize(hits)
         floors = hits.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "floor")
         queries = materialize(queries.join(floors, "vec_id", "left"))
-        visits = _visits(queries, materialize(_boxes(candidates, len(pivots))), n_blocks)
-        hits = hits.union(search(visits))
+        hits = hits.union(search(_visits(queries, candidates, n_blocks, len(pivots), block_rows)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -210,32 +211,43 @@ def _lined_up(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return scan_in_order(indexed, [], ["nearest", "radius", "vec_id", "is_query"], {"n_before": "int(NOT is_query)"})
 
 
-def _boxes(candidates: DataFrame, n_pivots: int) -> DataFrame:
-    """Per box of each `block`, its members' `low` and `high` distances to each pivot."""
-    sides = (F.array(*(end(F.col("distances")[i]) for i in range(n_pivots))) for end in (F.min, F.max))
-    return candidates.groupBy("block", "box").agg(*sides).toDF("block", "box", "low", "high")
+def _merged_boxes(boxes: DataFrame, n_pivots: int) -> DataFrame:
+    """Per `block` and `box`, the least `low` and the greatest `high` distance to each pivot."""
+    ends = {"low": F.min, "high": F.max}
+    sides = (F.array(*(end(F.col(side)[i]) for i in range(n_pivots))).alias(side) for side, end in ends.items())
+    return boxes.groupBy("block", "box").agg(*sides)
 
 
-def _visits(queries: DataFrame, boxes: DataFrame, n_blocks: int) -> DataFrame:
-    """Each query once for each other `block` in which a candidate might score at least its `floor`."""
+def _visits(queries: DataFrame, candidates: DataFrame, n_blocks: int, n_pivots: int, per_tile: int) -> DataFrame:
+    """Each query once for each other `block` in which a candidate might score at least its `floor`.
 
-    def of_lot(first_block: int) -> DataFrame:
-        lot = boxes.where(F.col("block").between(first_block, first_block + _BLOCKS_PER_LOT - 1)).toArrow()
-        n_pivots, blocks = len(lot["low"][0]), lot["block"].to_numpy()
-        low, high = (_matrix(lot[side], n_pivots) for side in ("low", "high"))
-
-        @F.arrow_udf("array<int>")
-        def within_reach(distances: pa.Array, floors: pa.Array) -> pa.Array:
-            floors = floors.cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
-            asked = zip(_matrix(distances, n_pivots), floors)
-            found = [np.unique(blocks[_box_limits(to_pivots, low, high) >= floor]) for to_pivots, floor in asked]
-            return pa.array(found, pa.list_(pa.int32()))
-
-        others = F.explode_outer(F.array_remove(within_reach("distances", "floor"), F.col("block")))
-        return materialize(queries.select("vec_id", others.alias("block")).dropna())
-
-    visits = reduce(DataFrame.union, map(of_lot, range(0, n_blocks, _BLOCKS_PER_LOT)))
-    return queries.drop("block").join(visits, "vec_id")
+    Consecutive blocks are the parts of a larger one, with just as many boxes, and so on up to one that holds all.
+    From there a query descends only into the parts within its reach, and never sees the boxes of the rest.
+    """
+    points = candidates.selectExpr("block", "box", "distances AS low", "distances AS high")
+    levels = [store(_merged_boxes(points, n_pivots))]
+    while _PARTS_PER_BLOCK ** len(levels) < n_blocks:
+        coarser = {name: F.expr(f"{name} DIV {_PARTS_PER_BLOCK}") for name in ("block", "box")}
+        levels.append(store(_merged_boxes(levels[-1].withColumns(coarser), n_pivots)))
+
+    queries = queries.withColumnRenamed("block", "home")
+    visits = queries.withColumn("block", F.expr(f"int(home DIV {_PARTS_PER_BLOCK ** len(levels)})"))
+    for boxes in reversed(levels):
+        parts = boxes.selectExpr(f"int(block DIV {_PARTS_PER_BLOCK}) AS block", "int(block) AS part", "low", "high")
+        reached = _search_visited(parts, per_tile, partial(_parts_in_reach, n_pivots), _VISITS, visits.drop("vector"))
+        visits = queries.join(store(reached), "vec_id")
+    return visits.where("block != home").drop("home")
+
+
+def _parts_in_reach(n_pivots: int, query_rows: pa.Table, boxes: pa.Table) -> pa.Table:
+    if not query_rows.num_rows:
+        return _VISITS.empty_table()
+    parts, (low, high) = boxes["part"].to_numpy(), (_matrix(boxes[side], n_pivots) for side in ("low", "high"))
+    floors = query_rows["floor"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
+    asked = zip(_matrix(query_rows["distances"], n_pivots), floors)
+    found = [np.unique(parts[_box_limits(to_pivots, low, high) >= floor]) for to_pivots, floor in asked]
+    query_ids = np.repeat(query_rows["vec_id"].to_numpy(), list(map(len, found)))
+    return pa.table([query_ids, np.concatenate(found)], schema=_VISITS)
 
 
 def _box_limits(to_pivots: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -246,18 +258,20 @@ def _box_limits(to_pivots: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.
     return np.minimum((length**2 + longest**2 - apart**2) / 2, length * longest)
 
 
-def _search_visited(candidates: DataFrame, queries_per_tile: int, search_tile: partial, visits: DataFrame) -> DataFrame:
-    """Search each visited `block` for its visitors. A block with very many is copied, and shares them out."""
+def _search_visited(
+    contents: DataFrame, queries_per_tile: int, search_tile: partial, schema: pa.Schema, visits: DataFrame
+) -> DataFrame:
+    """Search the `contents` of each `block` for its visitors. A block with very many is copied, and shares them out."""
     n_tiles = F.ceil(F.count("*") / queries_per_tile).cast("int").alias("n_tiles")
     tiles = broadcast_if_small(visits.groupBy("block").agg(n_tiles))
 
-    def in_tiles(rows: DataFrame, tile: str, *more: str):
-        dealt = rows.join(tiles, "block").selectExpr("block", f"{tile} AS tile", "vec_id", "vector", "distances", *more)
+    def in_tiles(rows: DataFrame, tile: str):
+        dealt = rows.join(tiles, "block").selectExpr(*rows.columns, f"{tile} AS tile")
         # A tile's work is far more than its bytes suggest, so tiles must not be coalesced by size.
         return dealt.toDF(*dealt.columns).repartition(n_shuffle_tasks(rows), "block", "tile").groupBy("block", "tile")
 
     return (
-        in_tiles(visits, "int(pmod(xxhash64(vec_id), n_tiles))", "floor")
-        .cogroup(in_tiles(candidates, "explode(sequence(0, n_tiles - 1))"))
-        .applyInArrow(lambda left, right: search_tile(left, right), "query_id long, vec_id long, score long")
+        in_tiles(visits, "int(pmod(xxhash64(vec_id), n_tiles))")
+        .cogroup(in_tiles(contents, "explode(sequence(0, n_tiles - 1))"))
+        .applyInArrow(lambda left, right: search_tile(left, right), from_arrow_schema(schema))
     )
