@@ -18,9 +18,12 @@ def spark():
         # Short runs gain more from reusing memory pages and compiling early than from peak speed.
         "spark.driver.extraJavaOptions": "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    # Hadoop starts a process to set the permissions of each local file, and checksums would double their number.
+    session._jvm.org.apache.hadoop.fs.FileSystem.getLocal(session._jsc.hadoopConfiguration()).setWriteChecksum(False)
     return session
 
 
