@@ -3,6 +3,9 @@
 Each header gives the place of the next, but a block cannot tell true headers from bytes that look like one.
 So it follows all of them to the end of a short window. One step per window then leads from the file's first
 record to its last, and numbers them. The .shx index is not needed, and may be absent or stale.
+
+Round coordinates are full of zeros that read as padded null records. A first search therefore takes only headers
+whose length fits their content, and just the files whose records do not line up then are searched for any.
 """
 
 import struct
@@ -64,40 +67,62 @@ def shapefile_pieces(blocks: Blocks) -> DataFrame:
     sizes = (f"{ending[1:]}.file_bytes AS {ending[1:]}_bytes" for ending in (".shp", *SIDECARS))
     heads = broadcast_if_small(heads.selectExpr("path", "shp.header AS shp_header", "dbf.header AS dbf_header", *sizes))
 
+    ranges = materialize(_ranges(blocks, heads, allows_padding=False))
+    is_doubtful = F.col("problem").eqNullSafe(DAMAGED)
+    if not ranges.where(is_doubtful).isEmpty():
+        doubtful = broadcast_if_small(heads.join(ranges.where(is_doubtful), "path", "left_semi"))
+        ranges = ranges.where(~is_doubtful).union(_ranges(blocks, doubtful, allows_padding=True))
+    return blocks.gather(ranges, *_PARTS)
+
+
+def _ranges(blocks: Blocks, heads: DataFrame, allows_padding: bool) -> DataFrame:
     of_shapes = blocks.read(lambda rows: rows.join(heads.select("path", "shp_header"), "path"))
-    hops = of_shapes.mapInArrow(partial(_hops, blocks.size), "path string, entry long, exit long, n_records long")
-    hops = materialize(hops)
-    arrivals = hops.selectExpr("path", "exit AS entry").union(heads.selectExpr("path", f"{HEADER_BYTES}L")).distinct()
-    reached = hops.join(arrivals, ["path", "entry"], "left_semi")
-    steps = heads.where("shp_bytes IS NOT NULL").join(reached, "path", "left")
+    search = partial(_hops, blocks.size, allows_padding)
+    hops = materialize(of_shapes.mapInArrow(search, "path string, entry long, exit long, n_records long"))
+    if allows_padding:
+        arrivals = hops.selectExpr("path", "exit AS entry").union(heads.selectExpr("path", f"{HEADER_BYTES}L"))
+        hops = hops.join(arrivals.distinct(), ["path", "entry"], "left_semi")
+    steps = heads.where("shp_bytes IS NOT NULL").join(hops, "path", "left")
     schema = "path string, problem string, first_record long, " + ", ".join(f"{name} {BYTE_RANGE}" for name in _PARTS)
     in_order = steps.repartition("path").sortWithinPartitions("path", "entry")
-    return blocks.gather(map_rows(in_order, partial(_walk, blocks.size), schema), *_PARTS)
+    return map_rows(in_order, partial(_walk, blocks.size), schema)
+
+
+def _headers(content: bytes, places: range, allows_padding: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of everything at these places that looks like a record."""
+    content += bytes(HEADER_BYTES)
+    fields = (">u4", 4), ("<i4", 8), ("<u4", 44), ("<u4", 48)
+    fields = [np.ndarray(len(places), kind, content, places.start + at, places.step) for kind, at in fields]
+    found = np.flatnonzero((fields[0] >= 2) & np.isin(fields[1], [NULL_SHAPE, *POLYGON_SHAPES], kind="sort"))
+    n_words, kinds, n_rings, n_points = (field[found].astype(np.int64) for field in fields)
+    # Heights and measures may follow the points, each with their range.
+    n_spare = n_words - (22 + 2 * n_rings + 8 * n_points)
+    fits = allows_padding | np.where(kinds == NULL_SHAPE, n_words == 2, (n_spare >= 0) & (n_spare <= 16 + 8 * n_points))
+    starts = places.start + places.step * found[fits]
+    return starts, starts + 8 + 2 * n_words[fits]
 
 
-def _hops(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For everything that looks like a record header, where its successors leave its window, and their number."""
+def _hops(size: int, allows_padding: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each header by which a window might be entered, where its successors leave it, and their number."""
     for block in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
         try:
             end = end_of_shapes(block["shp_header"], block["file_bytes"]) - block["offset"]
         except (ValueError, struct.error):
             continue
-        content, first = block["content"] + bytes(16), block["offset"] % 2
-        n_places = len(range(first, min(size, end), 2))
-        n_words, kinds = (np.ndarray(n_places, kind, content, first + at, 2) for kind, at in ((">u4", 4), ("<i4", 8)))
-        found = np.flatnonzero(np.isin(kinds, [NULL_SHAPE, *POLYGON_SHAPES], kind="sort") & (n_words >= 2))
-        entries = first + 2 * found
-        exits = entries + 8 + 2 * n_words[found].astype(np.int64)
+        entries, exits = _headers(block["content"], range(block["offset"] % 2, min(size, end), 2), allows_padding)
         entries, exits = entries[exits <= end], exits[exits <= end]
         n_records, moving = np.ones(len(entries), np.int64), np.arange(len(entries))
+        may_enter = np.ones(len(entries), bool)
         while len(moving):
             following = np.searchsorted(entries, exits[moving]).clip(max=len(entries) - 1)
             in_window = exits[moving] // _WINDOW_BYTES == entries[moving] // _WINDOW_BYTES
             goes_on = in_window & (entries[following] == exits[moving])
             moving, following = moving[goes_on], following[goes_on]
             exits[moving], n_records[moving] = exits[following], n_records[moving] + n_records[following]
-        places = {"entry": block["offset"] + entries, "exit": block["offset"] + exits}
-        yield pa.record_batch({"path": pa.repeat(block["path"], len(entries)), **places, "n_records": n_records})
+            may_enter[following] = allows_padding
+        hops = {"entry": block["offset"] + entries, "exit": block["offset"] + exits, "n_records": n_records}
+        hops = pa.record_batch(hops).filter(may_enter)
+        yield hops.add_column(0, "path", pa.repeat(block["path"], hops.num_rows))
 
 
 def _walk(size: int, steps: Iterator[tuple]) -> Iterator[tuple]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geocensus.cli import import_files
 from geocensus.plans import files, intake, publish
-from geocensus.sources import sheet_cuts, workbook
+from geocensus.sources import record_ranges, sheet_cuts, workbook
 from geocensus.sources.blocks import BLOCK_BYTES, BLOCK_SETTING, split_large
 from geocensus.sources.files import UnreadableFile, decode_files, read_files
 from geocensus.sources.geojson import decode_geojson, geojson_features, read_feature_lines
@@ -98,7 +98,10 @@ def test_split_shapefiles_equal_whole_ones_under_random_damage(spark, blocks_of,
     shapes = [[square(i, 0, 9, True), square(i + 1, 1, 1), [decoy] * 3][: i % 4] or None for i in range(16)]
     shp = raw_files.shp(shapes)
     dbf = raw_files.dbf({"Name": "C", "N": "N"}, [{"name": f"Phú {i}", "n": i} for i in range(16)])
+    # The first record is a null shape, which some writers fill up with zeros.
+    padded = shp[:24] + struct.pack(">i72x2i44x", len(shp) // 2 + 20, 1, 22) + shp[112:]
     cases = {
+        "padded": {"shp": padded, "dbf": dbf},
         "sound": {"shp": shp + b"trailing", "dbf": dbf, "shx": b"stale", "prj": utm(105).encode(), "cpg": b"UTF-8"},
         "no records": {"shp": raw_files.shp([]), "dbf": raw_files.dbf({"N": "N"}, []) + bytes(1_000)},
         "empty": {"shp": b"", "dbf": dbf},
@@ -125,7 +128,14 @@ def test_split_shapefiles_equal_whole_ones_under_random_damage(spark, blocks_of,
     assert results[0] == results[1]
     met = {status for _, status in results[1][0]}
     assert met == {"ok", "empty", "incomplete", "damaged", "unknown_grid", "bad_encoding"}
-    assert decoded.where("path = 'sound.shp'").count() > 2
+    assert decoded.where("path = 'sound.shp'").count() > 2 and ("padded.shp", "ok") in results[1][0]
+
+
+def test_round_coordinates_do_not_pass_for_record_headers():
+    shp = raw_files.shp([[square(i, 0, 1, True)] if i % 9 else None for i in range(20_000)])
+    block = {"path": ["a"], "file_bytes": [len(shp)], "offset": [0], "shp_header": [shp[:100]], "content": [shp]}
+    (hops,) = record_ranges._hops(len(shp), False, [pa.record_batch(block)])
+    assert hops.num_rows == len(shp) // 2**16 + 1 and sum(hops["n_records"].to_pylist()) == 20_000
 
 
 def test_one_large_file_in_place_is_decoded_by_several_tasks(spark, blocks_of, tmp_path):
@@ -195,6 +205,16 @@ def test_scans_of_split_files_equal_their_statements(spark, blocks_of, sample_di
     assert_same_rows(job(spark, sample_dir), stated(job.__name__, sample_dir))
 
 
+def test_a_map_that_comes_as_lines_gives_the_same_boundaries(spark, awkward_dir, tmp_path):
+    tables = country.awkward_tables()
+    lines = map(json.dumps, json.loads(raw_files.geojson(tables["national_wards"]))["features"])
+    delivered = country.as_files(tables) | {"map/wards.ndjson": "\n".join(lines).encode()}
+    rows = [{"path": path, "content": content} for path, content in delivered.items() if "wards.geojson" not in path]
+    data_dir = country.write_tables(tmp_path, tables | {"source_files": rows})
+    published = publish.ward_boundaries_from_files(spark, data_dir, file_names={"wards": "wards.ndjson"})
+    assert_same_rows(published, stated("ward_boundaries", awkward_dir))
+
+
 def test_lines_of_another_tool_are_read_in_spark_s_own_splits(spark, settings, tmp_path):
     lines = [json.dumps(feature | {"id": i}, sort_keys=True) for i, feature in enumerate(features_of(2_000))]
     damaged = [lines[0][:-1], lines[1] + " x", '{"type": "Point"}']
