@@ -19,7 +19,7 @@ SITES_PER_CUBE = 128
 _CUBES = tuple(2.0**exponent for exponent in range(24, -10, -3))
 _FEWEST_CUBES = 6
 _CUBE_ORIGIN = double(-(2.0**23))
-_CUBE = ("cube_x", "cube_y", "cube_z")
+CUBE = ("cube_x", "cube_y", "cube_z")
 _SLACK_M = double(0.001)
 
 
@@ -52,13 +52,14 @@ def _probes(origins: DataFrame, radius_m: float) -> DataFrame:
     return probes
 
 
-def _in_cubes(sites: DataFrame, size: float) -> DataFrame:
+def in_cubes(sites: DataFrame, size: float) -> DataFrame:
+    """Add each `site` as a point in space, and the `CUBE` with edges of `size` metres that holds it."""
     return _placed_sites(sites).selectExpr("*", *_cube_of("site", size))
 
 
 def crowded(sites: DataFrame, size: float) -> DataFrame:
     """The cubes with edges of `size` metres that hold too many sites to pair them all."""
-    return _in_cubes(sites, size).groupBy(*_CUBE).count().where(F.col("count") > SITES_PER_CUBE)
+    return in_cubes(sites, size).groupBy(*CUBE).count().where(F.col("count") > SITES_PER_CUBE)
 
 
 def within_distance(origins: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
@@ -67,7 +68,7 @@ def within_distance(origins: DataFrame, sites: DataFrame, radius_m: float) -> Da
     The pairs of a crowded cube are shared among tasks.
     """
     return (
-        salted_join(_probes(origins, radius_m), _in_cubes(sites, 2 * radius_m), _CUBE, SITES_PER_CUBE)
+        salted_join(_probes(origins, radius_m), in_cubes(sites, 2 * radius_m), CUBE, SITES_PER_CUBE)
         .where(f"{_straight_m('origin', 'site')} <= {double(radius_m)} + {_SLACK_M}")
         .select(*origins.columns, *sites.columns, _distance_m().alias("distance_m"))
         .where(f"distance_m <= {double(radius_m)}")
@@ -87,7 +88,7 @@ def nearest_site(origins: DataFrame, sites: DataFrame, usual_reach_m: float = 2_
         best = F.min(F.struct("distance_m", *sites.columns)).alias("best")
         return pairs.groupBy("lon", "lat").agg(best).select("lon", "lat", "best.*")
 
-    in_crowds = _probes(origins, usual_reach_m).join(crowded(sites, 2 * usual_reach_m), list(_CUBE), "left_semi")
+    in_crowds = _probes(origins, usual_reach_m).join(crowded(sites, 2 * usual_reach_m), list(CUBE), "left_semi")
     in_the_open = origins.join(in_crowds, ["lon", "lat"], "left_anti")
     settled = materialize(closest(within_distance(in_the_open, sites, usual_reach_m)))
     return settled.unionByName(closest(contenders(origins.join(settled, ["lon", "lat"], "left_anti"), sites)))
@@ -111,14 +112,14 @@ def contenders(origins: DataFrame, sites: DataFrame) -> DataFrame:
     for size, child_size in pairwise(sizes):
         occupied = (
             placed.selectExpr("site", *_cube_of("site", size), *_cube_of("site", child_size, "child"))
-            .groupBy(*_CUBE, *children)
+            .groupBy(*CUBE, *children)
             .agg(F.expr(centre), F.expr(spread))
         )
         frontier = (
-            frontier.join(occupied, list(_CUBE))
+            frontier.join(occupied, list(CUBE))
             .selectExpr("lon", "lat", "origin", *children, "spread", f"{_straight_m('origin', 'centre')} AS away")
             .withColumn("at_most", F.min(F.expr("away + spread")).over(Window.partitionBy("lon", "lat")))
             .where(f"away - spread <= at_most + {_SLACK_M}")
-            .selectExpr("lon", "lat", "origin", *(f"{child} AS {cube}" for child, cube in zip(children, _CUBE)))
+            .selectExpr("lon", "lat", "origin", *(f"{child} AS {cube}" for child, cube in zip(children, CUBE)))
         )
-    return frontier.join(_in_cubes(sites, sizes[-1]), list(_CUBE)).withColumn("distance_m", _distance_m())
+    return frontier.join(in_cubes(sites, sizes[-1]), list(CUBE)).withColumn("distance_m", _distance_m())

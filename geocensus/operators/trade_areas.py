@@ -4,6 +4,7 @@ In the plane that touches the sphere at a site, the border with every other site
 is a disc cut by half-planes. Only sites within twice its farthest corner can cut it. Crowded sites therefore look
 just a short way, and only those whose cell is still open look farther. They need only look for each other: a
 border between two distant sites is far from both, so both cells are open. A crowd's rim never meets its inside.
+Both cells also still cover that border, so the strips along a street, which are all rim, meet only where they overlap.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.functions.sphere import EARTH_RADIUS_M
-from geocensus.operators import proximity
+from geocensus.operators import convex, proximity
 from geocensus.operators.batches import map_rows
 from geocensus.session import n_shuffle_tasks
 from geocensus.storage import materialize, store
@@ -38,11 +39,13 @@ def nearest_ground(sites: DataFrame, radius_m: float) -> DataFrame:
     unsettled, settled = sites.selectExpr("*", "cast(NULL AS array<double>) AS corners"), []
     schema = f"site_lon double, site_lat double, corners array<double>, geometry {GEOMETRY_TYPE}"
     for reach_m in reversed(reaches):
-        rivals = unsettled.drop("corners")
+        if settled:
+            rivals = convex.possible_overlaps(unsettled, reach_m)
+        else:
+            rivals = convex.near_pairs(unsettled, unsettled, reach_m)
         so_far = unsettled.selectExpr("*", "site_lon AS lon", "site_lat AS lat", "-1D AS distance_m")
         in_order = (
-            proximity.within_distance(rivals.toDF("lon", "lat"), rivals, reach_m)
-            .unionByName(so_far, allowMissingColumns=True)
+            rivals.unionByName(so_far, allowMissingColumns=True)
             .repartition(n_shuffle_tasks(sites), "lon", "lat")
             .sortWithinPartitions("lon", "lat", "distance_m", "site_lon", "site_lat")
         )
@@ -60,19 +63,19 @@ def _cut_cells(radius_m: float, reach_m: float, pairs: Iterator[tuple]) -> Itera
     angle = 2 * math.pi / _DISC_SIDES
     # A polygon of this radius has the area of the disc.
     radius = math.tan(radius_m / EARTH_RADIUS_M) * math.sqrt(angle / math.sin(angle))
-    disc = (radius * np.exp(1j * angle * np.arange(_DISC_SIDES))).tolist()
+    disc = radius * np.exp(1j * angle * np.arange(_DISC_SIDES))
     for (lon, lat), others in groupby(pairs, key=itemgetter(0, 1)):
         so_far = next(others)[-1]
-        corners = np.array(so_far).view(complex).tolist() if so_far else disc
-        farthest = max(map(abs, corners))
+        corners = np.array(so_far).view(complex) if so_far else disc
+        farthest = np.abs(corners).max()
         for _, _, other_lon, other_lat, distance_m, _ in others:
             if 0 < (halfway := math.tan(distance_m / EARTH_RADIUS_M / 2)) < farthest:
-                corners = _cut(corners, _direction(lon, lat, other_lon, other_lat), halfway)
-                farthest = max(map(abs, corners), default=0)
+                corners = convex.cut(corners, _direction(lon, lat, other_lon, other_lat), halfway)
+                farthest = np.abs(corners).max(initial=0)
         if 2 * farthest * EARTH_RADIUS_M <= reach_m:
-            yield lon, lat, None, [[_in_degrees(corners or [0j], lon, lat)]]
+            yield lon, lat, None, [[_in_degrees(corners.tolist() or [0j], lon, lat)]]
         else:
-            yield lon, lat, np.array(corners).view(float).tolist(), None
+            yield lon, lat, corners.view(float).tolist(), None
 
 
 def _direction(lon: float, lat: float, to_lon: float, to_lat: float) -> complex:
@@ -83,18 +86,6 @@ def _direction(lon: float, lat: float, to_lon: float, to_lat: float) -> complex:
     return step / (abs(step) or 1)
 
 
-def _cut(corners: list[complex], direction: complex, limit: float) -> list[complex]:
-    """The part of a convex polygon that lies at most `limit` in this direction."""
-    beyond = [(corner * direction.conjugate()).real - limit for corner in corners]
-    kept = []
-    for a, b, past_a, past_b in zip(corners, corners[1:] + corners[:1], beyond, beyond[1:] + beyond[:1]):
-        if past_a <= 0:
-            kept.append(a)
-        if past_a * past_b < 0:
-            kept.append(a + (b - a) * past_a / (past_a - past_b))
-    return kept
-
-
 def _in_degrees(corners: list[complex], lon: float, lat: float) -> list[list[float]]:
     """The closed ring on the sphere, by the inverse gnomonic projection."""
     points = []

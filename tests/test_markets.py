@@ -8,13 +8,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from geocensus.operators import proximity
+from geocensus.operators import convex, proximity
 from geocensus.operators.territories import divide_into_territories
 from geocensus.operators.trade_areas import nearest_ground
 from geocensus.plans import markets
 from geocensus.plans.atlas import atlas
 from geocensus.plans.boundaries import as_is
 from geocensus.sources.tables import Tables
+from geocensus.storage import materialize
 from tests import planar
 from tests.comparing import stated
 
@@ -104,6 +105,41 @@ def test_the_rim_of_a_crowd_does_not_meet_its_inside(spark, monkeypatch):
     assert areas[: 38 * 38] == pytest.approx([1e-8] * 38 * 38, rel=1e-4)
 
 
+def area_by_all_bisectors(site: np.ndarray, sites: np.ndarray, radius_m: float) -> float:
+    """The area of a cell on a flat map in metres, from a disc of many sides that every other site cuts."""
+    corners = (radius_m * np.exp(2j * np.pi * np.arange(720) / 720)).tolist()
+    for step in sorted(sites[sites != site] - site, key=abs):
+        beyond = (np.array(corners) / step).real - 0.5
+        if beyond.max() > 0:
+            sides, corners = zip(corners, corners[1:] + corners[:1], beyond, np.roll(beyond, -1)), []
+            for a, b, past_a, past_b in sides:
+                corners += [a] if past_a <= 0 else []
+                corners += [a + (b - a) * past_a / (past_a - past_b)] if past_a * past_b < 0 else []
+    return planar.signed_area([[corner.real, corner.imag] for corner in corners + corners[:1]])
+
+
+def test_stores_along_a_street_or_around_a_square_meet_few_others(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "SITES_PER_CUBE", 50)
+    monkeypatch.setattr(convex, "BUNDLE_SIZE", 3)
+    n_pairs, possible_overlaps = [], convex.possible_overlaps
+
+    def counting(polygons, reach_m):
+        pairs = materialize(possible_overlaps(polygons, reach_m))
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(convex, "possible_overlaps", counting)
+    street = 20 + 300j + (0.4 - 0.3j) * np.arange(500)
+    square = 6_180 + 150j + 40 * np.exp(np.arange(300) * np.pi / 150j)
+    sites, degree_m = np.concatenate([street, square, [60 + 120j]]), math.radians(6_371_008.8)
+    positions = [(site.real / degree_m, site.imag / degree_m) for site in sites.tolist()]
+    cells = nearest_ground(spark.createDataFrame(positions, ["site_lon", "site_lat"]), 300).collect()
+    areas = {(lon, lat): planar.signed_area(ring) * degree_m**2 for lon, lat, ((ring,),) in cells}
+    expected = [area_by_all_bisectors(site, sites, 300) for site in sites]
+    assert [areas[position] for position in positions] == pytest.approx(expected, rel=0.002)
+    assert len(cells) == len(sites) and n_pairs[-1] < 50 * len(sites)
+
+
 def test_trade_areas_hold_the_people_who_live_nearest(spark, sample_dir, tmp_path):
     rows = {row.store_id: row for row in markets.store_trade_areas(spark, sample_dir, str(tmp_path)).collect()}
     parts = (json.loads(part.read_bytes()) for part in (tmp_path / "trade_areas").glob("*.geojson"))
