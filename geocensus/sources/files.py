@@ -74,10 +74,15 @@ def path_ends_in(*endings: str) -> Column:
     return first
 
 
-def open_in_place(uri: str) -> pa.NativeFile:
-    """Open a file for reading ranges of it, with PyArrow's client for its file system."""
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's client for the file system of a URI without escapes, and the path there."""
     scheme, _, rest = uri.partition("://")
-    system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{quote(rest, safe='/:@')}")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{quote(rest, safe='/:@')}")
+
+
+def open_in_place(uri: str) -> pa.NativeFile:
+    """Open a file for reading ranges of it."""
+    system, path = file_system(uri)
     return system.open_input_file(path)
 
 

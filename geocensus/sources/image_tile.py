@@ -1,6 +1,7 @@
 """Web map tiles as PNG files with a palette, at `zoom={z}/tile_x={x}/tile_y={y}/tile.png`."""
 
 import struct
+import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -8,6 +9,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from geocensus.operators.batches import map_rows
 from geocensus.operators.raster import TILE_PIXELS
 from geocensus.operators.tiling import TILE
 from geocensus.session import n_shuffle_tasks
+from geocensus.sources.files import file_system
 from geocensus.storage import Location
 
 _ADDRESS = "zoom int, tile_x long, tile_y long"
@@ -26,16 +29,46 @@ _HEADER = struct.pack(">2I5B", TILE_PIXELS, TILE_PIXELS, 8, 3, 0, 0, 0)
 def write_tiles(spans: DataFrame, colours: Sequence[str], path: str, mode: str = "errorifexists") -> None:
     """Paint `pixel_spans`, whose values are places in `colours` such as "#ff8000". The lowest id ends up on top.
 
-    Other pixels are transparent, and tiles without a span are not written.
+    Other pixels are transparent, and tiles without a span are not written. Each task saves the tiles that it paints.
+    In a file system that only Spark can open, they are written as part files and renamed afterwards.
     """
     id_column = spans.columns[-2]
     in_order = spans.repartition(n_shuffle_tasks(spans), *TILE).sortWithinPartitions(*TILE, F.desc(id_column))
     palette = bytes(3) + bytes.fromhex("".join(colours).replace("#", ""))
     images = map_rows(in_order.drop(id_column), partial(_paint, palette), f"{_ADDRESS}, png binary", batch_rows=64)
+    folder = Location(spans.sparkSession, path)
+    if _tasks_can_reach(folder.uri()):
+        # This write gets no rows. It applies the mode before the tasks start, and marks the folder when all are done.
+        map_rows(images, partial(_save, folder.uri()), images.schema).write.partitionBy(*TILE).parquet(path, mode)
+        return
     # Spark's text writer copies bytes as they are and adds a separator, for which every PNG's last byte serves.
     writer = images.selectExpr(*TILE, "string(substring(png, 1, length(png) - 1))").write.partitionBy(*TILE)
     writer.mode(mode).option("encoding", "ISO-8859-1").text(path, compression="none", lineSep="\x82")
-    Location(spans.sparkSession, path).rename_parts(".txt", ".png", depth=len(TILE), stem="tile")
+    folder.rename_parts(".txt", ".png", depth=len(TILE), stem="tile")
+
+
+def _tasks_can_reach(uri: str) -> bool:
+    try:
+        system, path = file_system(uri)
+        system.get_file_info(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _save(uri: str, images: Iterator[tuple]) -> tuple:
+    """A tile gets its name only once it is whole, so a task that is lost or runs twice leaves no broken one."""
+    system, root = file_system(uri)
+    # Spark drops this folder with the leftovers of failed attempts when it commits the write.
+    drafts = f"{root}/_temporary/{uuid.uuid4().hex}"
+    system.create_dir(drafts)
+    for *address, png in images:
+        folder = root + "".join(f"/{name}={number}" for name, number in zip(TILE, address))
+        with system.open_output_stream(f"{drafts}/tile") as stream:
+            stream.write(png)
+        system.create_dir(folder)
+        system.move(f"{drafts}/tile", f"{folder}/tile.png")
+    return ()
 
 
 def _paint(palette: bytes, spans: Iterator[tuple]) -> Iterator[tuple]:

@@ -33,6 +33,11 @@ class Location:
         """Whether there is anything at this path."""
         return self._call("exists")
 
+    def uri(self) -> str:
+        """The full path, as `scheme://host/path` without escapes."""
+        full = self._call("makeQualified").toUri()
+        return f"{full.getScheme()}://{full.getAuthority() or ''}{full.getPath()}"
+
     def is_file(self) -> bool:
         """Whether this is a single file rather than a folder."""
         return self._call("isFile")

@@ -11,12 +11,15 @@ import pytest
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.operators.dissolve import dissolve
+from geocensus.operators.raster import pixel_spans
 from geocensus.operators.tiling import TILE_EXTENT, TILE_MARGIN, cut_into_tiles
 from geocensus.plans import maps
 from geocensus.plans.atlas import atlas
 from geocensus.plans.boundaries import as_is
+from geocensus.sources.image_tile import write_tiles
 from geocensus.sources.tables import Tables
 from geocensus.sources.vector_tile import encode_tiles
+from geocensus.storage import Location, materialize
 from tests import planar
 from tests.comparing import stated
 from tests.country import square
@@ -187,6 +190,28 @@ def test_each_pixel_shows_the_lowest_ward_that_covers_its_centre(spark, awkward_
     assert expected and sorted(counted) == sorted(expected)
 
 
+def test_tasks_save_the_same_tiles_as_spark_s_own_writer_and_a_rerun_replaces_them(spark, monkeypatch, tmp_path):
+    schema = f"id string, value int, geometry {GEOMETRY_TYPE}"
+    shape = spark.createDataFrame([("a", 1, [[square(106.0, 10.0, 0.5)]])], schema)
+    spans, saved = materialize(pixel_spans(shape, "id", "value", [9, 10])), tmp_path / "Quận 1+2 %41"
+
+    def contents(folder) -> dict[str, bytes]:
+        return {str(file.relative_to(folder)): file.read_bytes() for file in folder.rglob("[!.]*") if file.is_file()}
+
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tiles.link./out", tmp_path.as_uri())
+    write_tiles(spans, maps.DENSITY_COLOURS, "viewfs://tiles/out/renamed")
+    monkeypatch.delattr(Location, "rename_parts")
+    write_tiles(spans, maps.DENSITY_COLOURS, str(saved))
+    expected = contents(tmp_path / "renamed")
+    assert contents(saved) == expected and len(expected) > 6 and "_SUCCESS" in expected
+
+    with pytest.raises(Exception, match="already exists"):
+        write_tiles(spans, maps.DENSITY_COLOURS[::-1], str(saved))
+    assert contents(saved) == expected
+    write_tiles(spans.where("zoom = 9"), maps.DENSITY_COLOURS, str(saved), mode="overwrite")
+    assert contents(saved) == {name: png for name, png in expected.items() if not name.startswith("zoom=10")}
+
+
 def test_a_crowded_tile_is_one_row_and_no_ring_is_flat(spark):
     flat = [[106.0, 10.0], [106.004, 10.0], [106.008, 10.000001], [106.0, 10.0]]
     rim = [square(106.0, 10.0, 0.01), square(106.0 + 1e-9, 10.0 + 1e-9, 0.01 - 2e-9)]
