@@ -180,13 +180,19 @@ def _nest_rings(rings: list[np.ndarray]) -> list:
     """Put each hole under the smallest clockwise ring around it; a hole in no shell stands alone."""
     if len(rings) == 1:
         return [[rings[0].tolist()]]
-    areas = [_clockwise_area(ring) for ring in rings]
+    areas = np.array([_clockwise_area(ring) for ring in rings])
     polygons = {i: [ring.tolist()] for i, ring in enumerate(rings) if areas[i] > 0}
-    shells = sorted(polygons, key=areas.__getitem__)
-    for i, hole in enumerate(rings):
-        if areas[i] <= 0:
-            around = (shell for shell in shells if areas[shell] > -areas[i] and _surrounds(rings[shell], hole))
-            polygons.setdefault(next(around, i), []).append(hole.tolist())
+    shells = np.array(sorted(polygons, key=areas.__getitem__), int)
+    # An archipelago has thousands of shells, of which their boxes rule out nearly all.
+    boxes = [[*rings[shell].min(axis=0), *rings[shell].max(axis=0)] for shell in shells]
+    west, south, east, north = np.reshape(boxes, (-1, 4)).T.copy()
+    for i in np.flatnonzero(areas <= 0):
+        hole = rings[i]
+        probes = hole[[0, len(hole) // 3, 2 * len(hole) // 3], None]
+        x, y = probes[..., 0], probes[..., 1]
+        near = shells[((x < west) | (x > east) | (y < south) | (y > north)).sum(axis=0) < 2]
+        around = (shell for shell in near if areas[shell] > -areas[i] and _surrounds(rings[shell], probes))
+        polygons.setdefault(next(around, i), []).append(hole.tolist())
     return list(polygons.values())
 
 
@@ -195,9 +201,8 @@ def _clockwise_area(ring: np.ndarray) -> float:
     return float(x[1:] @ y[:-1] - x[:-1] @ y[1:]) / 2
 
 
-def _surrounds(shell: np.ndarray, hole: np.ndarray) -> bool:
-    """Whether most of three vertices of `hole` are inside `shell`; one of them may touch it."""
-    probes = hole[[0, len(hole) // 3, 2 * len(hole) // 3], None]
+def _surrounds(shell: np.ndarray, probes: np.ndarray) -> bool:
+    """Whether most of three vertices of a hole are inside `shell`; one of them may touch it."""
     a, b = shell - probes, np.roll(shell, -1, axis=0) - probes
     straddles = (a[..., 1] > 0) != (b[..., 1] > 0)
     passes_right = (a[..., 0] * b[..., 1] > b[..., 0] * a[..., 1]) == (b[..., 1] > a[..., 1])

@@ -86,6 +86,8 @@ def check_workbooks(files: DataFrame) -> DataFrame:
 def _by_inflated_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     size = block_size(files)
     suspects = files.where(f"length(content) > {size // _BEST_COMPRESSION} OR {IS_IN_PLACE}").select("path", "content")
+    if suspects.isEmpty():
+        return files, None
     return set_apart(files, map_rows(suspects, partial(_inflating_beyond, size), "path string"))
 
 

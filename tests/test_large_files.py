@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geocensus.cli import import_files
 from geocensus.plans import files, intake, publish
-from geocensus.sources import record_ranges, sheet_cuts, workbook
+from geocensus.sources import record_ranges, shapefile, sheet_cuts, workbook
 from geocensus.sources.blocks import BLOCK_BYTES, BLOCK_SETTING, split_large
 from geocensus.sources.files import UnreadableFile, decode_files, read_files
 from geocensus.sources.geojson import decode_geojson, geojson_features, read_feature_lines
@@ -138,6 +138,17 @@ def test_round_coordinates_do_not_pass_for_record_headers():
     assert hops.num_rows == len(shp) // 2**16 + 1 and sum(hops["n_records"].to_pylist()) == 20_000
 
 
+def test_each_lake_of_an_archipelago_is_tried_only_against_its_own_island(monkeypatch):
+    tried, surrounds = [], shapefile._surrounds
+    monkeypatch.setattr(shapefile, "_surrounds", lambda *rings: tried.append(1) or surrounds(*rings))
+    corners = [(10 * x, 10 * y) for x in range(40) for y in range(40)]
+    islands = [[square(x, y, 5, True), square(x + 1, y + 1, 2)] for x, y in corners]
+    stray = square(-9, -9, 1)
+    rings = [shell for shell, _ in islands] + [lake for _, lake in reversed(islands)] + [stray]
+    (polygons,) = shapefile._shapes(memoryview(raw_files.shp([rings]))[record_ranges.HEADER_BYTES :])
+    assert polygons == [*islands, [stray]] and len(tried) == len(islands)
+
+
 def test_one_large_file_in_place_is_decoded_by_several_tasks(spark, blocks_of, tmp_path):
     folder, n_records = tmp_path / "Quận 1+2 %41", 6_000
     folder.mkdir()
