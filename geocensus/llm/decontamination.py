@@ -6,11 +6,10 @@ of the array (Lee et al., "Deduplicating training data makes language models bet
 never shuffled. The benchmark goes to them in blocks of a measured size, with one pass for each block. Shards are
 at least as large as a block, so that searching one never costs much more than building it.
 
-A word is a maximal stretch of digits, letters and non-ASCII characters, with A to Z in lower case.
+A corpus that is searched more than once can keep its arrays in a `SuffixIndex`, whose module says what a word is.
 Words are numbered from 0.
 """
 
-import string
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -22,34 +21,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.llm.rows import row_key
-from geocensus.llm.suffixes import common_lengths, prefix_keys, suffix_array, with_terminators
+from geocensus.llm.suffix_index import (
+    ROW_KEY,
+    SHARD_BYTES,
+    SortedShard,
+    SuffixIndex,
+    in_shards,
+    keyed_texts,
+    lowered_words,
+)
+from geocensus.llm.suffixes import common_lengths, prefix_keys
 from geocensus.llm.text import or_empty
-from geocensus.llm.words import Ragged, byte_class, covered, lists_by_row, numbered_words, places_in_rows, small_batches
+from geocensus.llm.words import Ragged, covered, lists_by_row, places_in_rows
 from geocensus.operators.grouping import broadcast_if_small, join_alike
 from geocensus.operators.ordering import scan_in_order
 from geocensus.storage import materialize
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 
 _ITEM_IDS_AT_ONCE = 1 << 20
-_SEPARATORS = byte_class(bytes(range(0x21)) + string.punctuation.encode() + b"\x7f")
 _SPANS = "array<struct<start: long, end: long>>"
 
 Search = Callable[["_Items", Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
-    return numbered_words(Ragged.of_bytes(pc.ascii_lower(texts)), _SEPARATORS)
-
-
 class _Items:
     """A block of the benchmark. Each of its words starts a suffix, which ends with its item."""
 
     def __init__(self, block: pa.Table):
         self.ids = block["item_id"].combine_chunks()
-        self.words, self.vocabulary = _words(block["text"].combine_chunks())
+        self.words, self.vocabulary = lowered_words(block["text"].combine_chunks())
         self.item, self.word_no = places_in_rows(self.words.lengths)
         self.starts = np.arange(len(self.item)) + self.item
 
@@ -62,11 +64,9 @@ class _Items:
 class _Shard:
     """The suffix array of some documents, with the benchmark written in their vocabulary."""
 
-    def __init__(self, texts: pa.Array, items: _Items):
-        words, vocabulary = _words(texts)
-        self.n_words = words.lengths
-        self.symbols, self.doc_starts = with_terminators(words, len(vocabulary))
-        self.order = suffix_array(self.symbols)
+    def __init__(self, rows: pa.RecordBatch, items: _Items):
+        self.row_keys, vocabulary, texts, self.order = SortedShard.of(rows)
+        (self.symbols, self.doc_starts), self.n_words = texts, texts.lengths - 1
         self._sought = items.spelled_in(vocabulary)
         self._bits = int(self.symbols[-1] + 1).bit_length()
         self._sought_keys = prefix_keys(self._sought + 1, self._bits)
@@ -110,7 +110,7 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 def _find_windows(window_words: int, items: _Items, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     widths = np.minimum(items.words.lengths, window_words)[items.item]
     for rows in shards:
-        shard = _Shard(rows["text"], items)
+        shard = _Shard(rows, items)
         found = np.flatnonzero(shard.longest_matches(items.starts) >= widths)
         # Equal windows are looked at once, so a phrase that is frequent on both sides is not squared.
         windows, window_of = shard.occurrences(items.starts[found], widths[found])
@@ -121,11 +121,11 @@ def _find_windows(window_words: int, items: _Items, shards: Iterator[pa.RecordBa
         edges = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
         span_docs = shard.documents_at(edges[:, 0])
         spans = pa.StructArray.from_arrays(list(edges.T - shard.doc_starts[span_docs]), ["start", "end"])
-        spans = lists_by_row(span_docs, rows.num_rows, spans)
+        spans = lists_by_row(span_docs, len(shard.row_keys), spans)
 
         owned, owners = _distinct_pairs(window_of, items.item[found])
         owners = Ragged.of_lengths(owners, np.bincount(owned))
-        described = pa.record_batch({"row_key": rows["row_key"], "n_words": shard.n_words, "spans": spans})
+        described = pa.record_batch({"row_key": shard.row_keys, "n_words": shard.n_words, "spans": spans})
         yield from _with_item_ids(described, shard.documents_at(places), window, owners, items.ids)
 
 
@@ -151,7 +151,8 @@ def _find_longest(items: _Items, shards: Iterator[pa.RecordBatch]) -> Iterator[p
     """A task's best match for each suffix, as the least row of (-length, id is null, id, word)."""
     best = np.zeros((len(items.starts), 4), np.int64)
     for rows in shards:
-        shard, ids = _Shard(rows["text"], items), rows["row_key"].field("doc_id")
+        shard = _Shard(rows, items)
+        ids = shard.row_keys.field("doc_id")
         doc, word = places_in_rows(shard.n_words + 1)
         locations = np.column_stack([np.asarray(ids.is_null())[doc], ids.fill_null(0).to_numpy()[doc], word])
         by_preference = np.lexsort(locations.T[::-1])
@@ -189,15 +190,15 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 
 def _passes(
-    docs: DataFrame, benchmark: DataFrame, search: Search, schema: str, shard_bytes: int, block_bytes: int
+    docs: DataFrame | SuffixIndex, benchmark: DataFrame, search: Search, schema: str, shard_bytes: int, block_bytes: int
 ) -> list[DataFrame]:
     """What `search` finds for each block. All passes but the last are stored, so one block is broadcast at a time."""
-    texts = docs.select(row_key(), or_empty("text").alias("text"))
+    corpus = docs.shards() if isinstance(docs, SuffixIndex) else keyed_texts(docs)
 
     def one_pass(block: DataFrame, is_last: bool) -> DataFrame:
         items = block.select("item_id", "text").toArrow()
-        sent, n_bytes = docs.sparkSession.sparkContext.broadcast(items), max(shard_bytes, items["text"].nbytes)
-        found = texts.mapInArrow(lambda rows: search(_Items(sent.value), small_batches(rows, n_bytes)), schema)
+        sent, n_bytes = corpus.sparkSession.sparkContext.broadcast(items), max(shard_bytes, items["text"].nbytes)
+        found = corpus.mapInArrow(lambda rows: search(_Items(sent.value), in_shards(rows, n_bytes)), schema)
         if not is_last:
             found = materialize(found)
             sent.destroy()
@@ -219,13 +220,13 @@ def _merged_spans(spans: str) -> Column:
 
 
 def find_contamination(
-    docs: DataFrame,
+    docs: DataFrame | SuffixIndex,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """For each row of `docs`, where it holds a window of the `benchmark` (`item_id`, `text`).
+    """For each row of `docs`, or of their index, where it holds a window of the `benchmark` (`item_id`, `text`).
 
     A window is `window_words` consecutive words of an item, or a whole shorter item. Gives `row_key`,
     `doc_id`, `n_words`, the maximal `spans` (`start`, exclusive `end`) of words inside windows, their `n_hit`
@@ -238,7 +239,7 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    schema = f"row_key struct<doc_id: long, text_hash: long>, n_words long, spans {_SPANS}, item_ids array<string>"
+    schema = f"row_key {ROW_KEY}, n_words long, spans {_SPANS}, item_ids array<string>"
     *earlier, found = _passes(docs, benchmark, partial(_find_windows, window_words), schema, shard_bytes, block_bytes)
     if earlier:
         gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("spans", "item_ids"))
@@ -259,15 +260,22 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The rows in which `find_contamination` finds nothing, repeated ones too, with all their columns of any name."""
-    affected = find_contamination(docs, benchmark, window_words).where("n_hit > 0").select("row_key").distinct()
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, index: SuffixIndex | None = None
+) -> DataFrame:
+    """The rows in which `find_contamination` finds nothing, repeated ones too, with all their columns of any name.
+
+    An `index` affects only the speed. Rows that it lacks, or has with another text, are searched without it.
+    """
+    searched = (index, index.lacking(docs)) if index else (docs,)
+    found = reduce(DataFrame.union, (find_contamination(corpus, benchmark, window_words) for corpus in searched))
+    affected = found.where("n_hit > 0").select("row_key").distinct()
     keyed = docs.select(row_key(), F.struct("*").alias("whole"))
     return keyed.join(broadcast_if_small(affected), "row_key", "left_anti").select("whole.*")
 
 
 def longest_matches(
-    docs: DataFrame, benchmark: DataFrame, shard_bytes: int = SHARD_BYTES, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame | SuffixIndex, benchmark: DataFrame, shard_bytes: int = SHARD_BYTES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """For each `item_id` (as a string) and `item_word`, the most `n_words` from there that one document has verbatim.
 

@@ -8,6 +8,7 @@ import pytest
 
 from geocensus.llm import decontamination, queries
 from geocensus.llm.decontamination import drop_contaminated, find_contamination, longest_matches
+from geocensus.llm.suffix_index import SuffixIndex
 from geocensus.llm.suffixes import common_lengths, suffix_array
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, frame, in_order, lowered, prose, stated, tuples
@@ -132,6 +133,24 @@ def test_clean_rows_stay_with_all_their_columns(spark):
     assert tuples(kept, "doc_id", "text") == in_order(row for row in ODD_ROWS if row[1] != prose(9, 40))
 
 
+def test_an_index_that_grows_finds_what_the_texts_do_and_takes_no_row_twice(spark, tmp_path):
+    index, first, items = SuffixIndex(spark, str(tmp_path / "index")), babble(1, 60, 60), babble(2, 9, 16) + ODD_ITEMS
+    docs, benchmark = [*ODD_ROWS, *((1_000 + i, text) for i, text in first)], benchmark_of(spark, items)
+    assert find_contamination(index, benchmark).count() == 0
+    for arrived in ([], ODD_ROWS, docs, docs):
+        index.add(frame(spark, arrived), shard_bytes=300)
+    assert reported(find_contamination(index, benchmark)) == in_order(by_brute_force(docs, items, 10))
+    assert_same_rows(longest_matches(index, benchmark), longest_matches(frame(spark, docs), benchmark))
+
+
+def test_a_stale_index_neither_keeps_nor_drops_the_wrong_rows(spark, tmp_path):
+    leaked, clean = prose(1, 30), prose(2, 30)
+    index = SuffixIndex(spark, str(tmp_path / "index")).add(frame(spark, [(1, leaked), (2, leaked), (3, clean)]))
+    docs = frame(spark, [(1, leaked), (2, clean), (3, leaked), (4, leaked), (None, None)])
+    kept = drop_contaminated(docs, benchmark_of(spark, [(1, leaked)]), index=index)
+    assert tuples(kept, "doc_id", "text") == in_order([(2, clean), (None, None)])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(frame(spark, ODD_ROWS), benchmark_of(spark, [])).count() == len(ODD_ROWS)
     assert longest_matches(frame(spark, ODD_ROWS), benchmark_of(spark, [])).count() == 0
