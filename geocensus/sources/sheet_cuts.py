@@ -1,4 +1,4 @@
-"""Cut the XML of a large sheet between its rows, so that many tasks can parse it.
+"""Cut the XML of a large sheet between its rows, and its shared strings likewise, so that many tasks can parse them.
 
 A sheet is one compressed stream, which a single task has to inflate. That takes a small part of the time
 that parsing does, so this task only looks for the tags that open rows, and hands on what lies between them.
@@ -13,18 +13,57 @@ from typing import BinaryIO
 _LOOK_AHEAD = 2 * 1024 * 1024
 
 _PROLOG = re.compile(rb"[^<]*(?:<\?xml[^>]*>\s*)?<([^\s<>!?]+)[^<]*(?:<[^!?][^<]*)*?<((?:\w+:)?)sheetData>")
+_STRINGS_PROLOG = re.compile(rb"[^<]*(?:<\?xml[^>]*>\s*)?<((?:\w+:)?)sst\s[^<]*(?=<\1si[\s/>])")
+_STRING = re.compile(rb"<((?:[^\s<>/:]+:)?)si[\s/>]")
 _ROW = rb"""<%brow(?=[\s/>])(?:(?:\s+[^\s=<>]+\s*=\s*(?:"[^"]*"|'[^']*'))*?\s+r\s*=\s*["']([^"']*))?"""
 
 
-class SheetCutter:
-    """Takes `pieces` off the front of a sheet for as long as that is safe. What it leaves is the `rest`.
+class _Cutter:
+    """Takes `pieces` off the front of a document for as long as that is safe. What it leaves is the `rest`."""
 
-    Each of them is a sheet of its own, which starts with the rows up to number `n_head_rows`.
-    """
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._unread = stream, stream.read(_LOOK_AHEAD)
+
+    def rest(self) -> list[BinaryIO]:
+        """The streams that make up the remaining document, one after the other."""
+        return [BytesIO(self._unread), self._stream]
+
+    def short_rest(self) -> bytes | None:
+        """The remaining document, if it has been read to its end and so is no larger than a piece."""
+        more = self._stream.read(1)
+        self._unread += more
+        return None if more else self._unread
+
+    def _read_past(self, place: int) -> None:
+        self._unread += self._stream.read(max(place + _LOOK_AHEAD - len(self._unread), 0))
+
+
+class StringCutter(_Cutter):
+    """Cuts a table of shared strings into shorter tables. A string is known by its place, so they are counted."""
+
+    def pieces(self, n_bytes: int) -> Iterator[tuple[bytes, int]]:
+        """Tables of about `n_bytes`, each with its number of strings. Whatever could upset that count ends them."""
+        if not (prolog := _STRINGS_PROLOG.match(self._unread)):
+            return
+        head, prefix, closing = prolog[0], prolog[1], b"</%bsst" % prolog[1]
+        while True:
+            self._read_past(len(head) + n_bytes)
+            if not (following := _STRING.search(self._unread, len(head) + n_bytes)):
+                return
+            body = self._unread[len(head) : following.start()]
+            prefixes = _STRING.findall(body)
+            if set(prefixes) != {prefix} or any(mark in body for mark in (b"<!", b"<?", b"xmlns", closing)):
+                return
+            yield b"%b%b%b>" % (head, body, closing), len(prefixes)
+            self._unread = head + self._unread[following.start() :]
+
+
+class SheetCutter(_Cutter):
+    """Cuts a sheet into shorter sheets, each of which starts with the rows up to number `n_head_rows`."""
 
     def __init__(self, stream: BinaryIO, n_head_rows: int):
-        self._stream, self._n_head_rows = stream, n_head_rows
-        self._unread = stream.read(_LOOK_AHEAD)
+        super().__init__(stream)
+        self._n_head_rows = n_head_rows
 
     def pieces(self, n_bytes: int) -> Iterator[bytes]:
         """Sheets with about `n_bytes` of further rows each. Comments and the like, which can hide tags, end them."""
@@ -34,7 +73,7 @@ class SheetCutter:
         rows, closing = re.compile(_ROW % prefix), b"</%bsheetData" % prefix
         head, start, last_number = None, prolog.end(), 0
         while True:
-            self._unread += self._stream.read(max(start + n_bytes + _LOOK_AHEAD - len(self._unread), 0))
+            self._read_past(start + n_bytes)
             for row in rows.finditer(self._unread, start):
                 if row[1] is not None and not row[1].isdigit():
                     return
@@ -52,7 +91,3 @@ class SheetCutter:
             # Rows need not state their numbers, so an empty one tells the next piece where it is.
             opening = b'%b<%brow r="%d"/>' % (head, prefix, last_number)
             self._unread, start = opening + self._unread[row.start() :], len(opening)
-
-    def rest(self) -> list[BinaryIO]:
-        """The streams that make up the remaining sheet, one after the other."""
-        return [BytesIO(self._unread), self._stream]

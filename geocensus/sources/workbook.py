@@ -3,7 +3,7 @@
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from functools import cache, partial
 from io import BytesIO
@@ -27,7 +27,7 @@ from geocensus.sources.files import (
     open_in_place,
     whole_files_only,
 )
-from geocensus.sources.sheet_cuts import SheetCutter
+from geocensus.sources.sheet_cuts import SheetCutter, StringCutter
 from geocensus.storage import materialize
 
 # Gives the cell for the number of a shared string, or raises one of the `_SIGNS_OF_DAMAGE`.
@@ -36,8 +36,8 @@ SharedCell = Callable[[int], tuple]
 _CELLS = "array<struct<text: string, number: bigint>>"
 _CHUNK = f"header array<{_CELLS}>, rows array<struct<row_no: bigint, cells: {_CELLS}>>"
 _ASKING_CHUNK = f"{_CHUNK}, chunk_no bigint, wanted array<bigint>"
-_UNPACKED = f"""{_ASKING_CHUNK}, strings array<struct<string_no: bigint, text: string>>,
-                piece struct<piece_no: bigint, namespace: string, n_strings: bigint, packed: binary>"""
+_PARSED = f"{_ASKING_CHUNK}, strings array<struct<string_no: bigint, text: string>>"
+_UNPACKED = f"{_PARSED}, piece struct<piece_no: bigint, namespace: string, n_strings: bigint, packed: binary>"
 # Deflate, the compression of workbooks, cannot shrink anything by more than this factor.
 _BEST_COMPRESSION = 1_032
 _CHUNK_BYTES = 1024 * 1024
@@ -97,10 +97,10 @@ def _decode_in_pieces(files: DataFrame, skip_rows: int, header_rows: int) -> tup
     unpack = partial(_unpack, skip_rows, header_rows, block_size(files))
     unpacked = materialize(decode_files(files.repartition(n_tasks), unpack, _UNPACKED, streams=True))
     pieces = unpacked.where("piece IS NOT NULL").select(*kept, "piece.*").repartition(n_tasks)
-    of_pieces = decode_files(pieces, partial(_decode_piece, skip_rows, header_rows), _ASKING_CHUNK, streams=True)
-    of_rests = unpacked.where("piece IS NULL AND strings IS NULL").drop("piece", "strings")
-    chunks = whole_files_only(of_rests.union(of_pieces.select(*of_rests.columns)))
-    return chunks, unpacked.selectExpr("path", "inline(strings)")
+    of_pieces = decode_files(pieces, partial(_decode_piece, skip_rows, header_rows), _PARSED, streams=True)
+    of_rests = unpacked.where("piece IS NULL").drop("piece")
+    parsed = whole_files_only(of_rests.union(of_pieces.select(*of_rests.columns)))
+    return parsed.where("strings IS NULL").drop("strings"), parsed.selectExpr("path", "inline(strings)")
 
 
 def _with_strings(chunks: DataFrame, strings: DataFrame) -> DataFrame:
@@ -183,31 +183,52 @@ def _inflating_beyond(n_bytes: int, files: Iterator[tuple]) -> Iterator[tuple]:
 def _decode_whole(skip_rows: int, header_rows: int, file: dict) -> Iterator[dict]:
     with _opened(file["path"], file["content"]) as archive:
         sheet_part, strings_part, namespace = _parts(archive)
-        shared = {number: (text, None) for number, text in _shared_strings(archive, strings_part, namespace)}
+        with _open_strings(archive, strings_part) as stream:
+            shared = {number: (text, None) for number, text in enumerate(_shared_strings([stream], namespace))}
         with archive.open(sheet_part) as stream:
             yield from _row_chunks(_sheet_rows([stream], namespace, shared.__getitem__), skip_rows, header_rows)
 
 
 def _unpack(skip_rows: int, header_rows: int, n_bytes: int, file: dict) -> Iterator[dict]:
-    """Chunks of the shared strings, then pieces of the sheet for other tasks, and then the rows of its rest."""
+    """Pieces of the shared strings and of the sheet for other tasks, and the chunks of what cannot be handed on."""
     with _opened(file["path"], file["content"]) as archive:
-        (sheet_part, strings_part, namespace), n_strings = _parts(archive), 0
-        numbered = _shared_strings(archive, strings_part, namespace)
-        for strings in in_chunks(numbered, _CHUNK_BYTES, lambda string: _weight(string[1])):
-            n_strings += len(strings)
-            yield {"strings": strings}
+        sheet_part, strings_part, namespace = _parts(archive)
+        with _open_strings(archive, strings_part) as stream:
+            n_strings = yield from _unpack_strings(StringCutter(stream), namespace, n_bytes)
         with archive.open(sheet_part) as stream:
             sheet = SheetCutter(stream, skip_rows + header_rows)
             for piece_no, xml in enumerate(sheet.pieces(n_bytes), start=1):
-                yield {"piece": (piece_no, namespace, n_strings, pa.compress(xml, "zstd", asbytes=True))}
-            yield from _asking_chunks(sheet.rest(), 0, namespace, n_strings, skip_rows, header_rows)
+                yield _piece(xml, piece_no, namespace, n_strings)
+            if xml := sheet.short_rest():
+                yield _piece(xml, 0, namespace, n_strings)
+            else:
+                yield from _asking_chunks(sheet.rest(), 0, namespace, n_strings, skip_rows, header_rows)
+
+
+def _unpack_strings(table: StringCutter, namespace: str, n_bytes: int) -> Generator[dict, None, int]:
+    n_strings = 0
+    for xml, n_own in table.pieces(n_bytes):
+        yield _piece(xml, None, namespace, n_strings)
+        n_strings += n_own
+    for chunk in _string_chunks(table.rest(), namespace, n_strings):
+        n_strings += len(chunk["strings"])
+        yield chunk
+    return n_strings
+
+
+def _piece(xml: bytes, piece_no: int | None, namespace: str, n_strings: int) -> dict:
+    """A part of the sheet or, without a `piece_no`, of the shared strings, of which `n_strings` came before it."""
+    return {"piece": (piece_no, namespace, n_strings, pa.compress(xml, "zstd", asbytes=True))}
 
 
 def _decode_piece(skip_rows: int, header_rows: int, piece: dict) -> Iterator[dict]:
-    described = piece["piece_no"], piece["namespace"], piece["n_strings"]
+    described = piece["namespace"], piece["n_strings"]
     with pa.input_stream(pa.py_buffer(piece["packed"]), "zstd") as stream:
         try:
-            yield from _asking_chunks([stream], *described, skip_rows, header_rows)
+            if piece["piece_no"] is None:
+                yield from _string_chunks([stream], *described)
+            else:
+                yield from _asking_chunks([stream], piece["piece_no"], *described, skip_rows, header_rows)
         except _SIGNS_OF_DAMAGE as error:
             raise UnreadableFile(DAMAGED) from error
 
@@ -257,10 +278,18 @@ def _parts(archive: zipfile.ZipFile) -> tuple[str, str, str]:
     return parts[sheet_id], parts.get("sharedStrings", "xl/sharedStrings.xml"), sheet.tag.removesuffix("sheet")
 
 
-def _shared_strings(archive: zipfile.ZipFile, part: str, namespace: str) -> Iterator[tuple[int, str]]:
-    if part in archive.namelist():
-        with archive.open(part) as stream:
-            yield from enumerate(_rich_text(item, namespace) for item in _elements([stream], namespace + "si"))
+def _open_strings(archive: zipfile.ZipFile, part: str) -> BinaryIO:
+    """The table of shared strings, or an empty one if the workbook has none."""
+    return archive.open(part) if part in archive.namelist() else BytesIO(b"<sst/>")
+
+
+def _shared_strings(streams: Iterable[BinaryIO], namespace: str) -> Iterator[str]:
+    return (_rich_text(item, namespace) for item in _elements(streams, namespace + "si"))
+
+
+def _string_chunks(streams: Iterable[BinaryIO], namespace: str, n_before: int) -> Iterator[dict]:
+    numbered = enumerate(_shared_strings(streams, namespace), start=n_before)
+    return ({"strings": strings} for strings in in_chunks(numbered, _CHUNK_BYTES, lambda string: _weight(string[1])))
 
 
 def _sheet_rows(streams: Iterable[BinaryIO], namespace: str, shared: SharedCell) -> Iterator[tuple]:

@@ -274,12 +274,12 @@ def test_one_large_sheet_is_parsed_by_several_tasks_and_its_strings_are_joined(s
     assert n_tasks(chunks) > 3
 
 
-def with_sheet(book: bytes, change) -> bytes:
-    """The workbook with the XML of its first sheet passed through `change`."""
+def with_sheet(book: bytes, change, part: str = "sheet2.xml") -> bytes:
+    """The workbook with the XML of its first sheet, or of another `part`, passed through `change`."""
     changed = BytesIO()
     with zipfile.ZipFile(BytesIO(book)) as old, zipfile.ZipFile(changed, "w", zipfile.ZIP_DEFLATED) as new:
         for name in old.namelist():
-            new.writestr(name, change(old.read(name).decode()) if name.endswith("sheet2.xml") else old.read(name))
+            new.writestr(name, change(old.read(name).decode()) if name.endswith(part) else old.read(name))
     return changed.getvalue()
 
 
@@ -323,6 +323,33 @@ def test_split_sheets_equal_whole_ones_in_any_layout(spark, blocks_of, block_byt
     assert all(n_pieces[name] > 4 for name in cut_throughout)
 
 
+def test_split_shared_strings_keep_their_numbers_in_any_layout(spark, blocks_of):
+    book, late = raw_files.xlsx(long_sheet(40)), '<si><t xml:space="preserve">Ward 30</t></si>'
+    aliased = late.replace("si>", "y:si>")
+    sound = {
+        "plain": lambda xml: '\N{BYTE ORDER MARK}<?xml version="1.0"?>\r\n' + xml.replace("<si>", "\n<si >"),
+        "prefixed": lambda xml: re.sub("<(/?)", r"<\1x:", xml).replace("xmlns", "xmlns:x"),
+        "runs": lambda xml: xml.replace(late, "<si><r><t>Ward</t></r><r><t> 30</t></r><rPh><t>x</t></rPh></si>"),
+        "comment": lambda xml: xml.replace(late, f"<!--{late * 20}-->{late}"),
+        "foreign item": lambda xml: xml.replace(late, f'<si xmlns="urn:other"/>{late}'),
+        "two prefixes": lambda xml: re.sub('xmlns(="[^"]*")', r"xmlns\1 xmlns:y\1", xml).replace(late, aliased),
+    }
+    damaged = {
+        "unclosed": lambda xml: xml.replace("Ward 9</t></si>", "Ward 9</t>"),
+        "one short": lambda xml: xml.replace(late, ""),
+        "cut short": lambda xml: xml[:-1],
+    }
+    books = {name: with_sheet(book, change, "sharedStrings.xml") for name, change in (sound | damaged).items()}
+    blocks_of(200)
+    decoded = decode_workbooks(files_frame(spark, books), header_rows=2)
+    assert statuses(decoded) == sorted((dict.fromkeys(sound, "ok") | dict.fromkeys(damaged, "damaged")).items())
+    found = sheet_table(decoded, {"label": "string", "n": "bigint", "note": "string"})
+    assert sorted(found.collect()) == sorted((name, i, f"Ward {i}", i, "Note") for name in sound for i in range(40))
+    for name in sound:
+        handed_on = workbook._unpack(2, 2, 200, {"path": name, "content": books[name]})
+        assert sum("piece" in chunk and chunk["piece"][0] is None for chunk in handed_on) > 4
+
+
 def test_a_task_s_memory_does_not_grow_with_the_sheet(monkeypatch):
     monkeypatch.setattr(workbook, "_CHUNK_BYTES", 20_000)
     monkeypatch.setattr(sheet_cuts, "_LOOK_AHEAD", 20_000)
