@@ -5,11 +5,14 @@ east + north * 1j in radii of the Earth, run anticlockwise, and are stored as pa
 
 A grid cannot tell thin strips apart, as any cube holds a great many. So the polygons of a crowded cube are tied
 into bundles of neighbours, and those into bundles again. Members meet only if their bundles' outlines overlap.
+Outlines first lose the ground that is surely nearer to another site, so strips that cross do not all meet either.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,17 +30,21 @@ BUNDLE_SIZE = 32
 
 _SITE = ["site_lon", "site_lat"]
 _ORIGIN = ["lon", "lat"]
+_CENTRE = np.zeros(1, complex)
 _COMPASS = np.array([1, 1j, -1, -1j])
 # Outlines that reach less than a millimetre into each other only touch.
 _TOUCHING = 0.001 / EARTH_RADIUS_M
 # An outline has sides parallel to this many of each member's longest.
 _SIDES_PER_MEMBER = 4
+# Only this many of an outline's longest sides are tried as fences, which can only let more pairs through.
+_MOST_FENCES = 12
+_VECTORS = "array<array<double>>"
 # One digit for each halving of a degree, down to micrometres. Sites with close keys are close.
 _QUADKEY = """array_join(transform(sequence(0, 39), level ->
     2 * pmod(floor(site_lon * pow(2, level)), 2) + pmod(floor(site_lat * pow(2, level)), 2)), '')"""
 
 
-def cut(corners: np.ndarray, direction: complex, limit: float) -> np.ndarray:
+def _cut(corners: np.ndarray, direction: complex, limit: float) -> np.ndarray:
     """The part of a polygon that lies at most `limit` in this direction."""
     beyond = (corners * direction.conjugate()).real - limit
     if beyond.max(initial=0) <= 0:
@@ -47,14 +54,43 @@ def cut(corners: np.ndarray, direction: complex, limit: float) -> np.ndarray:
     return np.insert(corners[kept], kept.searchsorted(ends), a + (b - a) * past_a / (past_a - past_b))
 
 
+def _direction(lon: float, lat: float, to_lon: float, to_lat: float) -> complex:
+    """The unit step towards another position, in a form that stays accurate when it is very near."""
+    east, north, start, end = map(math.radians, (to_lon - lon, to_lat - lat, lat, to_lat))
+    bend = 2 * math.sin(start) * math.cos(end) * math.sin(east / 2) ** 2
+    step = complex(math.cos(end) * math.sin(east), math.sin(north) + bend)
+    return step / (abs(step) or 1)
+
+
+def followed_by_rivals(polygons: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Within tasks, the `near_pairs` of each site, nearest first, after a row that adds its polygon's columns."""
+    own = polygons.selectExpr("*", "site_lon AS lon", "site_lat AS lat", "-1D AS distance_m")
+    gathered = pairs.unionByName(own, allowMissingColumns=True).repartition(n_shuffle_tasks(pairs), *_ORIGIN)
+    return gathered.sortWithinPartitions(*_ORIGIN, "distance_m", *_SITE)
+
+
+def cut_by_rivals(corners: np.ndarray, pairs: Iterator[tuple], spread: float = 0, margin: float = 0) -> np.ndarray:
+    """Cut off, but for a `margin`, what is nearer to a rival than to any point within `spread` of the own site."""
+    farthest = np.abs(corners).max()
+    for lon, lat, rival_lon, rival_lat, distance_m, *_ in pairs:
+        angle = distance_m / EARTH_RADIUS_M
+        if angle and (limit := math.tan(angle / 2) + farthest * spread / math.sin(angle) + margin) < farthest:
+            if (rest := _cut(corners, _direction(lon, lat, rival_lon, rival_lat), limit)) is not corners:
+                corners, farthest = rest, np.abs(rest).max(initial=0)
+    return corners
+
+
 def near_pairs(ones: DataFrame, others: DataFrame, reach_m: float) -> DataFrame:
     """All sites of `ones` as `lon` and `lat`, with the sites of `others` within the reach and their `distance_m`."""
     return proximity.within_distance(ones.select(*_SITE).toDF(*_ORIGIN), others.select(*_SITE), reach_m)
 
 
 def possible_overlaps(polygons: DataFrame, reach_m: float) -> DataFrame:
-    """Some of the `near_pairs` of distinct sites, among them all that share ground within half the reach of both."""
-    return _possible_overlaps(polygons, reach_m, cube_m=2 * reach_m)
+    """Some of the `near_pairs` of distinct sites.
+
+    Among them are all whose polygons overlap at a point within half the reach to which no other site is nearer.
+    """
+    return _possible_overlaps(polygons.withColumn("spread", F.lit(0.0)), reach_m, cube_m=2 * reach_m)
 
 
 def _possible_overlaps(polygons: DataFrame, reach_m: float, cube_m: float) -> DataFrame:
@@ -62,21 +98,22 @@ def _possible_overlaps(polygons: DataFrame, reach_m: float, cube_m: float) -> Da
     crowds = proximity.crowded(polygons, cube_m).where(F.col("count") > 2 * proximity.SITES_PER_CUBE)
     if crowds.isEmpty():
         return near_pairs(polygons, polygons, reach_m)
-    placed = proximity.in_cubes(polygons, cube_m).select(*proximity.CUBE, *_SITE, "corners")
+    placed = proximity.in_cubes(polygons, cube_m).select(*proximity.CUBE, *_SITE, "corners", "spread")
     tied, loose = store_all(*(join_alike(placed, crowds, proximity.CUBE, how) for how in ("left_semi", "left_anti")))
     bundles = store(_bundles(tied, reach_m))
     # A bundle's site is within a cube's diagonal of all that it stands for.
-    met = (
-        _possible_overlaps(bundles, 4 * cube_m, cube_m)
-        .join(bundles.toDF(*_ORIGIN, "own_corners", "own_members"), _ORIGIN)
-        .join(bundles, _SITE)
-        .select(*_ORIGIN, "own_corners", "own_members", *bundles.columns)
-        .repartition(n_shuffle_tasks(polygons), *_ORIGIN, *_SITE)
-    )
+    pairs = store(_possible_overlaps(bundles, 4 * cube_m, cube_m))
+    schema = f"site_lon double, site_lat double, members {_VECTORS}, rays {_VECTORS}, fences {_VECTORS}"
+    outlines = store(map_rows(followed_by_rivals(bundles, pairs), _trim, schema))
+    are_apart = f"{_is_fenced_off('rays', 'own_fences')} OR {_is_fenced_off('own_rays', 'fences')}"
     of_bundles = (
-        map_rows(met, _overlapping, "ones array<array<double>>, others array<array<double>>")
-        .selectExpr("explode(ones) AS one", "others")
-        .selectExpr("one", "explode(others) AS other")
+        pairs.join(outlines.toDF(*_ORIGIN, "own_members", "own_rays", "own_fences"), _ORIGIN)
+        .join(outlines, _SITE)
+        .where(f"distance_m = 0 OR NOT ({are_apart})")
+        .select("own_members", "members")
+        .repartition(n_shuffle_tasks(polygons))
+        .selectExpr("explode(own_members) AS one", "members")
+        .selectExpr("one", "explode(members) AS other")
         .selectExpr("one[0] AS lon", "one[1] AS lat", "other[0] AS site_lon", "other[1] AS site_lat")
         .withColumn("distance_m", great_circle_m(*_ORIGIN, *_SITE))
         .where(F.col("distance_m") <= reach_m)
@@ -85,46 +122,55 @@ def _possible_overlaps(polygons: DataFrame, reach_m: float, cube_m: float) -> Da
 
 
 def _bundles(polygons: DataFrame, reach_m: float) -> DataFrame:
-    """Runs of neighbours within a cube, each as one polygon at its first site, with all sites as `members`."""
+    """Runs of neighbours within a cube, each as one polygon at its first site, with its `members` within `spread`."""
     keyed = polygons.withColumn("quadkey", F.expr(_QUADKEY))
     runs = (
         scan_in_order(keyed, proximity.CUBE, ["quadkey", *_SITE], {"n_before": "1L"})
         .withColumn("run", F.expr(f"n_before DIV {BUNDLE_SIZE}"))
         .repartition(n_shuffle_tasks(polygons), *proximity.CUBE, "run")
         .groupBy(*proximity.CUBE, "run")
-        .agg(F.expr("sort_array(collect_list(struct(array(site_lon, site_lat) AS site, corners))) AS members"))
+        .agg(F.expr("sort_array(collect_list(struct(array(site_lon, site_lat) AS site, corners, spread))) AS members"))
     )
-    schema = "site_lon double, site_lat double, corners array<double>, members array<array<double>>"
+    schema = f"site_lon double, site_lat double, corners array<double>, members {_VECTORS}, spread double"
     enclose = partial(_enclose, math.tan(reach_m / EARTH_RADIUS_M / 2))
-    return map_rows(runs.select("members.site", "members.corners"), enclose, schema)
+    return map_rows(runs.select("members.site", "members.corners", "members.spread"), enclose, schema)
 
 
 def _enclose(radius: float, runs: Iterator[tuple]) -> Iterator[tuple]:
     """Outline what a run's polygons have within `radius` of their sites. Strips and wedges are outlined tightly."""
-    for sites, polygons in runs:
-        points, directions = [np.zeros(1, complex)], [_COMPASS]
-        for site, stored in zip(sites, polygons):
+    for sites, polygons, spreads in runs:
+        points, directions, spread = [_CENTRE], [_COMPASS], 0.0
+        for site, stored, own_spread in zip(sites, polygons, spreads):
+            spread = max(spread, abs(_seen_from(sites[0], site, _CENTRE).item()) + own_spread)
             corners = np.array(stored).view(complex)
             for direction in _COMPASS:
-                corners = cut(corners, direction, radius)
+                corners = _cut(corners, direction, radius)
             points.append(_seen_from(sites[0], site, corners))
             directions.append(_normals(points[-1])[:_SIDES_PER_MEMBER])
         points = np.concatenate(points)
         outline = 2 * np.abs(points).max() * _COMPASS
         for direction in np.concatenate(directions):
-            outline = cut(outline, direction, (points * direction.conjugate()).real.max() + _TOUCHING / 10)
-        yield *sites[0], outline.view(float).tolist(), sites
+            outline = _cut(outline, direction, (points * direction.conjugate()).real.max() + _TOUCHING / 10)
+        yield *sites[0], outline.view(float).tolist(), sites, spread
+
+
+def _trim(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Each outline after its rivals' cuts: corners as `rays` from the Earth's centre, sides' planes as `fences`.
 
+    With the margin, two outlines do more than touch where their members have yet to find a common border.
+    """
+    for site, pairs in groupby(rows, key=itemgetter(0, 1)):
+        *_, corners, members, spread = next(pairs)
+        outline = cut_by_rivals(np.array(corners).view(complex), pairs, spread, margin=2 * _TOUCHING)
+        normals, basis = _normals(outline)[:_MOST_FENCES], _east_north_up(*site)
+        limits = np.outer(outline, normals.conjugate()).real.max(axis=0)
+        fences = np.column_stack([normals.real, normals.imag, _TOUCHING - limits]) @ basis
+        yield *site, members, _rays(site, outline).tolist(), fences.tolist()
 
-def _overlapping(pairs: Iterator[tuple]) -> Iterator[tuple]:
-    """The members of a bundle with itself, and of two bundles that no side of either outline separates."""
-    for lon, lat, own_corners, ones, *site, corners, others in pairs:
-        own, other = np.array(own_corners).view(complex), _seen_from([lon, lat], site, np.array(corners).view(complex))
-        axes = np.concatenate([_normals(own), _normals(other)]).conjugate()
-        ours, theirs = np.outer(own, axes).real, np.outer(other, axes).real
-        depths = np.minimum(ours.max(axis=0) - theirs.min(axis=0), theirs.max(axis=0) - ours.min(axis=0))
-        if site == [lon, lat] or (depths > _TOUCHING).all():
-            yield ones, others
+
+def _is_fenced_off(rays: str, fences: str) -> str:
+    beyond = " + ".join(f"ray[{axis}] * fence[{axis}]" for axis in range(3))
+    return f"exists({fences}, fence -> forall({rays}, ray -> {beyond} >= 0))"
 
 
 def _normals(corners: np.ndarray) -> np.ndarray:
@@ -136,11 +182,14 @@ def _normals(corners: np.ndarray) -> np.ndarray:
 
 def _seen_from(viewer: list[float], site: list[float], corners: np.ndarray) -> np.ndarray:
     """Move corners from their site's plane to another's. Straight lines stay straight, as they are great circles."""
-    rays = np.column_stack([corners.real, corners.imag, np.ones(len(corners))])
-    east, north, up = (rays @ _east_north_up(*site) @ _east_north_up(*viewer).T).T
+    east, north, up = _east_north_up(*viewer) @ _rays(site, corners).T
     return (east + north * 1j) / up
 
 
+def _rays(site: Sequence[float], corners: np.ndarray) -> np.ndarray:
+    return np.column_stack([corners.real, corners.imag, np.ones(len(corners))]) @ _east_north_up(*site)
+
+
 def _east_north_up(lon: float, lat: float) -> np.ndarray:
     sin_lon, cos_lon, sin_lat, cos_lat = (f(math.radians(angle)) for angle in (lon, lat) for f in (math.sin, math.cos))
     north, up = [-sin_lat * cos_lon, -sin_lat * sin_lon, cos_lat], [cos_lat * cos_lon, cos_lat * sin_lon, sin_lat]

@@ -20,7 +20,6 @@ from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.functions.sphere import EARTH_RADIUS_M
 from geocensus.operators import convex, proximity
 from geocensus.operators.batches import map_rows
-from geocensus.session import n_shuffle_tasks
 from geocensus.storage import materialize, store
 
 # This many sides stay within 0.04% of the radius.
@@ -43,12 +42,7 @@ def nearest_ground(sites: DataFrame, radius_m: float) -> DataFrame:
             rivals = convex.possible_overlaps(unsettled, reach_m)
         else:
             rivals = convex.near_pairs(unsettled, unsettled, reach_m)
-        so_far = unsettled.selectExpr("*", "site_lon AS lon", "site_lat AS lat", "-1D AS distance_m")
-        in_order = (
-            rivals.unionByName(so_far, allowMissingColumns=True)
-            .repartition(n_shuffle_tasks(sites), "lon", "lat")
-            .sortWithinPartitions("lon", "lat", "distance_m", "site_lon", "site_lat")
-        )
+        in_order = convex.followed_by_rivals(unsettled, rivals)
         cells = store(map_rows(in_order, partial(_cut_cells, radius_m, reach_m), schema, batch_rows=1_024))
         settled.append(cells.where("geometry IS NOT NULL").drop("corners"))
         unsettled = cells.where("corners IS NOT NULL").drop("geometry")
@@ -66,26 +60,13 @@ def _cut_cells(radius_m: float, reach_m: float, pairs: Iterator[tuple]) -> Itera
     disc = radius * np.exp(1j * angle * np.arange(_DISC_SIDES))
     for (lon, lat), others in groupby(pairs, key=itemgetter(0, 1)):
         so_far = next(others)[-1]
-        corners = np.array(so_far).view(complex) if so_far else disc
-        farthest = np.abs(corners).max()
-        for _, _, other_lon, other_lat, distance_m, _ in others:
-            if 0 < (halfway := math.tan(distance_m / EARTH_RADIUS_M / 2)) < farthest:
-                corners = convex.cut(corners, _direction(lon, lat, other_lon, other_lat), halfway)
-                farthest = np.abs(corners).max(initial=0)
-        if 2 * farthest * EARTH_RADIUS_M <= reach_m:
+        corners = convex.cut_by_rivals(np.array(so_far).view(complex) if so_far else disc, others)
+        if 2 * np.abs(corners).max(initial=0) * EARTH_RADIUS_M <= reach_m:
             yield lon, lat, None, [[_in_degrees(corners.tolist() or [0j], lon, lat)]]
         else:
             yield lon, lat, corners.view(float).tolist(), None
 
 
-def _direction(lon: float, lat: float, to_lon: float, to_lat: float) -> complex:
-    """The unit step towards another position, in a form that stays accurate when it is very near."""
-    east, north, start, end = map(math.radians, (to_lon - lon, to_lat - lat, lat, to_lat))
-    bend = 2 * math.sin(start) * math.cos(end) * math.sin(east / 2) ** 2
-    step = complex(math.cos(end) * math.sin(east), math.sin(north) + bend)
-    return step / (abs(step) or 1)
-
-
 def _in_degrees(corners: list[complex], lon: float, lat: float) -> list[list[float]]:
     """The closed ring on the sphere, by the inverse gnomonic projection."""
     points = []

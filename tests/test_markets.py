@@ -118,7 +118,7 @@ def area_by_all_bisectors(site: np.ndarray, sites: np.ndarray, radius_m: float)
     return planar.signed_area([[corner.real, corner.imag] for corner in corners + corners[:1]])
 
 
-def test_stores_along_a_street_or_around_a_square_meet_few_others(spark, monkeypatch):
+def test_stores_along_crossing_streets_or_around_a_square_meet_few_others(spark, monkeypatch):
     monkeypatch.setattr(proximity, "SITES_PER_CUBE", 50)
     monkeypatch.setattr(convex, "BUNDLE_SIZE", 3)
     n_pairs, possible_overlaps = [], convex.possible_overlaps
@@ -129,15 +129,15 @@ def test_stores_along_a_street_or_around_a_square_meet_few_others(spark, monkeyp
         return pairs
 
     monkeypatch.setattr(convex, "possible_overlaps", counting)
-    street = 20 + 300j + (0.4 - 0.3j) * np.arange(500)
-    square = 6_180 + 150j + 40 * np.exp(np.arange(300) * np.pi / 150j)
-    sites, degree_m = np.concatenate([street, square, [60 + 120j]]), math.radians(6_371_008.8)
+    streets = [20 + 300j + (0.4 - 0.3j) * np.arange(250), 30 + 200j + (0.25 + 0.35j) * np.arange(250)]
+    square = 6_180 + 150j + 40 * np.exp(np.arange(150) * np.pi / 75j)
+    sites, degree_m = np.concatenate([*streets, square, [60 + 120j]]), math.radians(6_371_008.8)
     positions = [(site.real / degree_m, site.imag / degree_m) for site in sites.tolist()]
     cells = nearest_ground(spark.createDataFrame(positions, ["site_lon", "site_lat"]), 300).collect()
     areas = {(lon, lat): planar.signed_area(ring) * degree_m**2 for lon, lat, ((ring,),) in cells}
     expected = [area_by_all_bisectors(site, sites, 300) for site in sites]
     assert [areas[position] for position in positions] == pytest.approx(expected, rel=0.002)
-    assert len(cells) == len(sites) and n_pairs[-1] < 50 * len(sites)
+    assert len(cells) == len(sites) and max(n_pairs) < 50 * len(sites)
 
 
 def test_trade_areas_hold_the_people_who_live_nearest(spark, sample_dir, tmp_path):
