@@ -93,7 +93,7 @@ def _index_rows(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 @dataclass(frozen=True)
 class SuffixIndex:
-    """A Parquet table at `path` with one row per shard, of about eight bytes a word. It starts out empty."""
+    """A Parquet table at `path` with a row per shard: its vocabulary, and eight bytes a word. It starts out empty."""
 
     spark: SparkSession
     path: str
