@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
-from geocensus.operators.dissolve import dissolve
+from geocensus.operators.dissolve import _level_edges, dissolve
 from geocensus.operators.raster import pixel_spans
 from geocensus.operators.tiling import TILE_EXTENT, TILE_MARGIN, cut_into_tiles
 from geocensus.plans import maps
@@ -150,6 +150,15 @@ def test_dissolved_groups_cover_what_their_members_do_with_few_vertices(spark):
     assert [len(ring) for name, shape in found if name is None for ring in shape[0]] == [4 * 9 + 1]
 
 
+def test_a_hole_meets_only_the_edges_of_a_long_shell_that_are_level_with_it(spark):
+    circle = np.exp(2j * np.pi * np.arange(4_000) / 4_000).view(float).reshape(-1, 2).tolist()
+    schema = f"owner string, shell_id long, shell_area double, geometry {GEOMETRY_TYPE}"
+    shells = spark.createDataFrame([("a", 0, np.pi, [[circle]])], schema)
+    probes = spark.range(100).selectExpr("'a' AS owner", "id AS ring_id", "0D AS lon", "id / 200 AS lat")
+    counts = [count for _, count in _level_edges(shells, probes).groupBy("ring_id").count().collect()]
+    assert len(counts) == 100 and 2 <= min(counts) and max(counts) <= 10
+
+
 def decode_png(png: bytes) -> np.ndarray:
     """Each pixel's colour, or an empty text if it is transparent, once the file's checksums have been verified."""
     assert png[:8] == b"\x89PNG\r\n\x1a\n"
