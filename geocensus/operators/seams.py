@@ -7,7 +7,7 @@ face that a fine shape covers, however deep the overlap, and takes over the open
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, product
+from itertools import chain, compress, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geocensus.functions.formulas import fields_of
 from geocensus.functions.geometry import GEOMETRY_TYPE, bounds
 from geocensus.functions.sphere import EARTH_RADIUS_M
+from geocensus.operators import flat
 from geocensus.operators.batches import map_rows
 from geocensus.operators.faces import Face, cut_into_faces, exact, in_degrees, outline
 from geocensus.operators.spatial_join import overlapping_boxes
@@ -103,10 +104,10 @@ def _redraw(tolerance: float, strait: float, surroundings: Iterator[tuple]) -> I
         fine_points = {a for face in faces if FINE in _roles(face) for a, _ in face.edges}
         (west, south), (east, north) = map(exact, window)
         gained, left_open = [], []
-        for face in faces:
+        for face in (face for face in faces if not face.owners):
             points = {a for a, _ in face.edges}
             in_window = all(west <= x <= east and south <= y <= north for x, y in points)
-            if not face.owners and in_window and points & fine_points and border.intersection(face.edges):
+            if in_window and points & fine_points and border.intersection(face.edges):
                 corners = np.array([complex(*in_degrees(point)) for point in points])
                 is_water = len(shore) and np.abs(_feet(corners, shore, shore)[0] - corners).min() < _OVERSHOOT
                 (left_open if is_water else gained).append(face)
@@ -117,11 +118,12 @@ def _redraw(tolerance: float, strait: float, surroundings: Iterator[tuple]) -> I
 
 def _trimmed(ring: list, window: list) -> list:
     """The ring without its detours beyond each side of the window. It covers the same points of the window."""
-    vertices = np.array(ring)
     for (outward, corner), axis in product(zip((-1, 1), window), (0, 1)):
-        is_beyond = outward * (vertices[:, axis] - corner[axis]) > 0
-        vertices = vertices[~(is_beyond & np.roll(is_beyond, 1) & np.roll(is_beyond, -1))]
-    return vertices.tolist()
+        limit = outward * corner[axis]
+        if any(is_beyond := [outward * vertex[axis] > limit for vertex in ring]):
+            with_neighbours = zip(ring, is_beyond[-1:] + is_beyond, is_beyond, is_beyond[1:] + is_beyond[:1])
+            ring = [vertex for vertex, before, here, after in with_neighbours if not (before and here and after)]
+    return ring
 
 
 def _with_former_land(land: list, gap: list, around: list[tuple]) -> tuple[list, list, list]:
@@ -145,23 +147,25 @@ def _roles(face: Face) -> set[str]:
 
 def _lakes(polygons: dict) -> dict:
     """The holes of these polygons, except for those that roughly coincide with an enclave."""
-
-    def alike(one: list, other: list) -> bool:
-        lows, highs = (np.array([extreme(ring, axis=0) for ring in (one, other)]) for extreme in (np.min, np.max))
-        return 4 * np.maximum(highs.min(axis=0) - lows.max(axis=0), 0).prod() > (highs - lows).prod(axis=1).max()
-
-    return {
-        (f"{owner[0]} lake", (owner, number)): [hole]
-        for owner, (_, *holes) in polygons.items()
-        for number, hole in enumerate(holes)
-        if not any(alike(hole, shell) for other, (shell, *_) in polygons.items() if other != owner)
-    }
+    holes = {(owner, number): hole for owner, (_, *own) in polygons.items() for number, hole in enumerate(own)}
+    if not holes:
+        return {}
+    rings = [*holes.values(), *(shell for shell, *_ in polygons.values())]
+    points, starts = _edges(rings)[0].view(float).reshape(-1, 2), np.cumsum([0, *map(len, rings[:-1])])
+    lows, highs = (extreme.reduceat(points, starts) for extreme in (np.minimum, np.maximum))
+    shells, sizes, lakes = slice(len(holes), None), (highs - lows).prod(axis=1), {}
+    for ((owner, number), hole), low, high, size in zip(holes.items(), lows, highs, sizes):
+        common = np.maximum(np.minimum(high, highs[shells]) - np.maximum(low, lows[shells]), 0).prod(axis=1)
+        if set(compress(polygons, 4 * common > np.maximum(size, sizes[shells]))) <= {owner}:
+            lakes[f"{owner[0]} lake", (owner, number)] = [hole]
+    return lakes
 
 
 def _edges(rings: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of all edges, as complex numbers."""
-    starts = [np.array(ring) @ [1, 1j] for ring in rings]
-    return np.concatenate(starts), np.concatenate([np.roll(ring, -1) for ring in starts])
+    rings = list(rings)
+    starts = np.fromiter(chain.from_iterable(chain.from_iterable(rings)), float).view(complex)
+    return starts, starts[flat.following(np.repeat(np.arange(len(rings)), list(map(len, rings))))]
 
 
 def _feet(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +197,7 @@ def _fences(own: list, fine: list, replaced: list, tolerance: float, strait: flo
         starts, ends = _edges([ring])
         land_side = np.sign(((starts - starts[0]).conj() * (ends - starts)).imag.sum()) * (-1 if ring_no else 1)
         opposite, places = _feet(any_edges[0], starts, ends)
-        stays = on_border(starts) & on_border(ends)
+        stays = (starts_on_border := on_border(starts)) & np.roll(starts_on_border, -1)
         counts = (np.abs(opposite - any_edges[0]) <= strait) & (places % 1 > 0)
         counts &= ~stays[places.astype(int) % len(starts)]
         places, first = np.unique(np.append(np.arange(len(starts)), places[counts]), return_index=True)

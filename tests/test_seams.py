@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
-from geocensus.operators import seams
+from geocensus.operators import faces, seams
 from geocensus.operators.faces import cut_into_faces, outline
 from geocensus.operators.seams import COARSE, FINE, REPLACED, close_seams
 from geocensus.plans import maps
@@ -135,6 +135,20 @@ def test_only_the_near_part_of_a_long_neighbour_is_cut_into_faces(monkeypatch):
     assert max(n_vertices) < 1_020
 
 
+def test_only_edges_that_cross_are_compared_exactly_and_crossings_are_whole_numbers(monkeypatch):
+    compared, near_pairs = [], faces._near_pairs
+
+    def recording(segments):
+        compared.extend(near_pairs(segments))
+        return compared
+
+    monkeypatch.setattr(faces, "_near_pairs", recording)
+    grid = {(x, y): [box(x, y, x + 1, y + 1)] for x in range(10) for y in range(10)}
+    found = cut_into_faces(grid | {"across": [[(0.3, 0.2), (1.6, 0.5), (0.4, 0.9)]]})
+    assert len(found) == 102 and len(compared) == 2
+    assert {type(number) for face in found for point, _ in face.edges for number in point} == {int}
+
+
 def test_the_outline_of_tangled_polygons_covers_the_same_points():
     chance = np.random.default_rng(1)
     for _ in range(150):
