@@ -1,67 +1,81 @@
 """Paint polygons in degrees onto the pixels of web map tiles.
 
-Spark finds where edges cross each row of pixel centres, and pairs the crossings into spans. A tile receives only
-its spans, so the work for it depends on its pixels and not on how much of the map it shows.
+The task that holds a polygon finds where its edges cross each row of pixel centres, and pairs the crossings into
+spans. A tile receives only its spans, so the work for it depends on its pixels and not on how much of the map it shows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from geocensus.functions.geometry import NEXT_VERTICES
+from geocensus.operators import flat
 from geocensus.operators.tiling import TILE
-from geocensus.operators.topology import rings
 
 TILE_PIXELS = 256
 
 
-def _first_pixel_from(place: str) -> str:
-    """SQL for the first pixel of the world whose centre is not before this place on the unit square."""
-    return f"least(greatest(ceil({place} * n_pixels - 0.5D), 0), n_pixels)"
-
-
 def pixel_spans(shapes: DataFrame, id_column: str, value: str, zooms: Sequence[int]) -> DataFrame:
-    """The stretches of pixels whose centres a shape covers: `TILE`, `row`, `start`, exclusive `end`, id and value.
+    """The stretches of pixels whose centres a polygon covers in a tile: `TILE`, `spans`, id and value.
 
-    Edges are straight in degrees, and a polygon covers by the even-odd rule. Equal spans go to their lowest id.
+    A span is three bytes: its row, first column and last column. Edges are straight in degrees, and a polygon
+    covers by the even-odd rule. Equal `spans` go to their lowest id.
     """
-
-    def row_from(lat: str) -> str:
-        return _first_pixel_from(f"(1D - asinh(tan(radians(least(greatest({lat}, -89D), 89D)))) / pi()) / 2D")
-
-    lat = "degrees(atan(sinh(pi() * (1D - 2D * (y + 0.5D) / n_pixels))))"
-    lon = f"x1 + (x2 - x1) * least(greatest(({lat} - y1) / (y2 - y1), 0D), 1D)"
-    polygon = (id_column, value, "polygon_no")
-    crossings = (
-        rings(shapes, id_column, value)
-        .selectExpr(*polygon, f"inline(arrays_zip(ring, {NEXT_VERTICES})) AS (a, b)")
-        # Neighbours compute a shared edge alike, and so leave no pixel between them.
-        .selectExpr(*polygon, "least(a, b) AS a", "greatest(a, b) AS b")
-        .selectExpr(*polygon, "a[0] AS x1", "a[1] AS y1", "b[0] AS x2", "b[1] AS y2")
-        .withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .selectExpr("*", f"shiftleft({TILE_PIXELS}L, zoom) AS n_pixels")
-        .selectExpr("*", f"{row_from('greatest(y1, y2)')} AS top", f"{row_from('least(y1, y2)')} AS bottom")
-        .where("top < bottom")
-        .selectExpr("*", "explode(sequence(top, bottom - 1)) AS y")
-        .selectExpr(*polygon, "zoom", "y", _first_pixel_from(f"({lon} + 180D) / 360D") + " AS x")
-    )
-    paired = "arrays_zip(filter(xs, (x, i) -> i % 2 = 0), filter(xs, (x, i) -> i % 2 = 1))"
+    labels = shapes.select(id_column, value).schema.fields
+    schema = StructType(labels + StructType.fromDDL("zoom int, tile_x long, tile_y long, spans binary").fields)
     return (
-        crossings.repartition(*polygon, "zoom", "y")
-        .groupBy(*polygon, "zoom", "y")
-        .agg(F.sort_array(F.collect_list("x")).alias("xs"))
-        .selectExpr(id_column, value, "zoom", "y", f"inline({paired}) AS (west, east)")
-        .where("west < east")
-        .selectExpr("*", f"explode(sequence(west DIV {TILE_PIXELS}, (east - 1) DIV {TILE_PIXELS})) AS tile_x")
-        .selectExpr(
-            "*",
-            f"y DIV {TILE_PIXELS} AS tile_y",
-            f"y % {TILE_PIXELS} AS row",
-            f"greatest(west - tile_x * {TILE_PIXELS}, 0) AS start",
-            f"least(east - tile_x * {TILE_PIXELS}, {TILE_PIXELS}) AS end",
-        )
-        .groupBy(*TILE, "row", "start", "end")
+        shapes.select(id_column, value, "geometry")
+        .mapInArrow(partial(_spans_by_tile, list(zooms)), schema)
+        .groupBy(*TILE, "spans")
         .agg(F.min(F.struct(id_column, value)).alias("lowest"))
-        .select(*TILE, "row", "start", "end", "lowest.*")
+        .select(*TILE, "spans", "lowest.*")
     )
+
+
+def _spans_by_tile(zooms: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points, ring, polygon, shape = flat.unnest(batch["geometry"])
+        # Neighbours compute a shared edge alike, and so leave no pixel between them.
+        a, b = (end(points, points[flat.following(ring)]) for end in (np.minimum, np.maximum))
+        for zoom in zooms:
+            for spans in _spans(a, b, polygon[ring], len(shape), TILE_PIXELS << zoom):
+                for owner, *packed in _packed(*spans):
+                    labels = batch.drop_columns("geometry").take(shape[owner])
+                    columns = [*labels.columns, np.full(len(owner), zoom, np.int32), *packed]
+                    yield pa.record_batch(columns, names=[*labels.column_names, *TILE, "spans"])
+
+
+def _spans(a: np.ndarray, b: np.ndarray, polygon: np.ndarray, n_polygons: int, n_pixels: int) -> Iterator[tuple]:
+    """The polygon, row, first column and exclusive end of the spans between edges, on a world `n_pixels` wide."""
+
+    def first_pixel_from(place: np.ndarray) -> np.ndarray:
+        return np.ceil(place * n_pixels - 0.5).clip(0, n_pixels).astype(np.int64)
+
+    lats = (np.radians(end.imag.clip(-89, 89)) for end in (a, b))
+    rows = [first_pixel_from((1 - np.arcsinh(np.tan(lat)) / np.pi) / 2) for lat in lats]
+    top, bottom, starts = np.minimum(*rows), np.maximum(*rows), flat.starts_of(polygon, n_polygons)
+    for lot in flat.lots(np.bincount(polygon, bottom - top, n_polygons)):
+        own = slice(starts[lot.start], starts[lot.stop])
+        edge, y = flat.ranges(top[own], bottom[own])
+        start, step, owner = a[own][edge], (b[own] - a[own])[edge], polygon[own][edge]
+        lat = np.degrees(np.arctan(np.sinh(np.pi * (1 - 2 * (y + 0.5) / n_pixels))))
+        x = first_pixel_from((start.real + step.real * ((lat - start.imag) / step.imag).clip(0, 1) + 180) / 360)
+        west, east = np.lexsort((x, y, owner)).reshape(-1, 2).T
+        west, east = (end[x[west] < x[east]] for end in (west, east))
+        yield owner[west], y[west], x[west], x[east]
+
+
+def _packed(polygon: np.ndarray, y: np.ndarray, west: np.ndarray, east: np.ndarray) -> Iterator[tuple]:
+    """Cut spans at the borders of tiles, and give the polygon, tile and bytes of those that belong together."""
+    for span, tile_x in flat.ranges_in_lots(west // TILE_PIXELS, (east - 1) // TILE_PIXELS + 1):
+        keys = np.array([polygon[span], tile_x, y[span] // TILE_PIXELS])
+        ends = ((x - tile_x * TILE_PIXELS).clip(0, TILE_PIXELS - 1) for x in (west[span], east[span] - 1))
+        order = np.lexsort(keys)
+        keys, content = keys[:, order], np.column_stack([y[span] % TILE_PIXELS, *ends]).astype(np.uint8)[order]
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        buffers = (3 * np.append(firsts, len(span))).astype(np.int32), content.tobytes()
+        yield *keys[:, firsts], pa.Array.from_buffers(pa.binary(), len(firsts), [None, *map(pa.py_buffer, buffers)])

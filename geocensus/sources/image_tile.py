@@ -5,7 +5,7 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocensus.operators import flat
 from geocensus.operators.batches import map_rows
 from geocensus.operators.raster import TILE_PIXELS
 from geocensus.operators.tiling import TILE
@@ -24,6 +25,7 @@ _ADDRESS = "zoom int, tile_x long, tile_y long"
 # From the PNG format: its signature, and the header of an image with one palette index of 8 bits per pixel.
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _HEADER = struct.pack(">2I5B", TILE_PIXELS, TILE_PIXELS, 8, 3, 0, 0, 0)
+_SHAPES_AT_ONCE = 256
 
 
 def write_tiles(spans: DataFrame, colours: Sequence[str], path: str, mode: str = "errorifexists") -> None:
@@ -75,8 +77,12 @@ def _paint(palette: bytes, spans: Iterator[tuple]) -> Iterator[tuple]:
     for address, of_tile in groupby(spans, key=itemgetter(0, 1, 2)):
         # Each row starts with a zero, which says that it is not filtered.
         rows = np.zeros((TILE_PIXELS, 1 + TILE_PIXELS), np.uint8)
-        for _, _, _, row, start, end, value in of_tile:
-            rows[row, 1 + start : 1 + end] = 1 + value
+        while shapes := list(islice(of_tile, _SHAPES_AT_ONCE)):
+            *_, packed, values = zip(*shapes)
+            row, first, last = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 3).T.astype(int)
+            colours = 1 + np.repeat(values, [len(own) // 3 for own in packed])
+            for span, col in flat.ranges_in_lots(first, last + 1):
+                rows.put(row[span] * rows.shape[1] + 1 + col, colours[span])
         chunks = [b"IHDR" + _HEADER, b"PLTE" + palette, b"tRNS\0", b"IDAT" + zlib.compress(rows.tobytes()), b"IEND"]
         framed = (struct.pack(f">I{len(chunk)}sI", len(chunk) - 4, chunk, zlib.crc32(chunk)) for chunk in chunks)
         yield *address, _SIGNATURE + b"".join(framed)

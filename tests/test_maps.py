@@ -231,3 +231,13 @@ def test_a_crowded_tile_is_one_row_and_no_ring_is_flat(spark):
     pieces = cut_into_tiles(shape, [], [8]).selectExpr("*", "explode(sequence(0, 20000)) AS number")
     (tile,) = encode_tiles(pieces, "wards", ["number"]).collect()
     assert [properties["number"] for properties, _ in decode_tile(tile.tile)] == list(range(20_001))
+
+
+def test_a_shape_sends_one_row_to_each_tile_however_many_pixel_rows_it_covers(spark):
+    rows = [(name, 1, [[square(106.0, 10.0, 0.5)]]) for name in "ba"] + [("c", 2, None), ("d", 2, [[[]]])]
+    shapes = spark.createDataFrame(rows, f"id string, value int, geometry {GEOMETRY_TYPE}")
+    found = pixel_spans(shapes, "id", "value", [11]).collect()
+    assert len(found) == len({row[:3] for row in found}) and {row.id for row in found} == {"a"}
+    _, first, last = np.frombuffer(b"".join(row.spans for row in found), np.uint8).reshape(-1, 3).T.astype(int)
+    corners = np.ceil(web_map([[106.0, 10.5], [106.5, 10.0]]) * 256 * 2**11 - 0.5)
+    assert (last - first + 1).sum() == np.diff(corners, axis=0).prod()
