@@ -63,6 +63,12 @@ def bounds(geometry: ColumnOrName) -> Column:
     return apply_to(F.flatten(F.flatten(geometry)), f"vertices -> {box_of('vertices')}")
 
 
+def box_corners(geometry: ColumnOrName) -> Column:
+    """A geometry of two vertices with the same `bounds`; null if there is no vertex."""
+    corners = "array(array(array(array(box.min_x, box.min_y), array(box.max_x, box.max_y))))"
+    return apply_to(bounds(geometry), f"box -> if(box.min_x IS NULL, NULL, {corners})")
+
+
 def z_order(geometry: ColumnOrName) -> Column:
     """A number by which shapes in degrees sort near their neighbours: the interleaved bits of the first vertex."""
     bits = "transform(sequence(0, 49), bit -> shiftleft(shiftright(steps[bit % 2], int(bit DIV 2)) & 1, bit))"

@@ -2,56 +2,45 @@
 
 A polygon is the signed sum of the vertical strips beneath its edges: added for edges that run
 west, taken away for those that run east. So no intersection ever has to be built as a shape.
+
+Pairs of shapes are sorted by place and cut into blocks. A shape travels once to each block that needs it, not once for
+each of its partners, and the pairs of a huge shape or a crowded spot are shared among many tasks.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from geocensus.functions import geometry
-from geocensus.functions.formulas import apply_to, double, fields_of, let, summed
+from geocensus.functions.formulas import ColumnOrName, double, fields_of
 from geocensus.functions.projections import TO_EQUAL_AREA, Projection
-from geocensus.operators.faces import cut_into_faces, outline
-from geocensus.storage import materialize_all
-
-# A sum this much smaller than its terms is what rounding leaves of zero.
-_ROUNDING = double(1e-9)
+from geocensus.operators import flat, land
+from geocensus.operators.grouping import join_alike
+from geocensus.session import n_shuffle_tasks
+from geocensus.storage import materialize_all, store
 
+PAIRS_PER_BLOCK = 4_096
 
-def _is_star(shape: str) -> Column:
-    """Whether a geometry is one ring that goes once round its mean vertex without turning back, and so is simple."""
-    centre = ", ".join(summed(f"transform(ring, v -> v[{axis}])") + " / greatest(size(ring), 1)" for axis in (0, 1))
-    turn = "if(a = b, NULL, (a[0] - c[0]) * (b[1] - c[1]) - (a[1] - c[1]) * (b[0] - c[0]))"
-    rounds = summed(geometry.per_edge("int(a[1] <= c[1] AND b[1] > c[1])"), "0")
-    onward = let("turns", geometry.per_edge(turn), "array_min(turns) > 0 OR array_max(turns) < 0")
-    star = let("c", f"array({centre})", f"{rounds} = 1 AND {onward}")
-    return apply_to(F.flatten(shape), f"rings -> size(rings) = 1 AND forall(rings, ring -> {star})")
+_ROUNDING = double(land.ROUNDING)
 
 
-def with_land(shapes: DataFrame, plane: Projection = TO_EQUAL_AREA) -> DataFrame:
-    """Add `land`, the plane's points that `geometry` covers, as oriented rings that cross nowhere, and `land_sqm`.
+def land_of(shape: ColumnOrName, plane: Projection = TO_EQUAL_AREA) -> Column:
+    """A struct of `land`, the plane's points that a shape covers, as packed rings that cross nowhere, and `land_sqm`.
 
     A polygon covers what an odd number of its edges enclose, so both lobes of a ring that crosses itself,
-    and a geometry what any of its polygons does. Only shapes that are not plainly simple go to Python.
+    and a geometry what any of its polygons does.
     """
+    return F.arrow_udf(land.pack_land, "struct<land: binary, land_sqm: double>")(plane.of_geometry(shape))
 
-    @F.arrow_udf(geometry.GEOMETRY_TYPE)
-    def untangled(tangles: pa.Array) -> pa.Array:
-        return pa.array(
-            [
-                shape and outline(face for face in cut_into_faces(dict(enumerate(shape))) if face.owners)
-                for shape in tangles.to_pylist()
-            ],
-            tangles.type,
-        )
 
-    projected = shapes.select("*", fields_of(F.struct(plane.of_geometry("geometry"))).alias("land"))
-    doubtful = fields_of(F.struct(F.when(_is_star("land"), None).otherwise(F.col("land")))).alias("doubtful")
-    land = F.coalesce(untangled("doubtful"), geometry.orient("land"))
-    with_rings = projected.select("*", doubtful).withColumn("land", land).drop("doubtful")
-    return with_rings.withColumn("land_sqm", geometry.planar_area("land"))
+def with_land(shapes: DataFrame, plane: Projection = TO_EQUAL_AREA) -> DataFrame:
+    """Add the fields of `land_of`, and leave of `geometry` only the corners of its box."""
+    measured = shapes.select("*", fields_of(land_of("geometry", plane)))
+    return measured.withColumn("geometry", geometry.box_corners("geometry"))
 
 
 def common_areas(pairs: DataFrame, left: DataFrame, right: DataFrame, plane: Projection = TO_EQUAL_AREA) -> DataFrame:
@@ -68,50 +57,37 @@ def common_land(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
 
     The first column of `pairs` is the id in `left`, and the second that in `right`. Both come from `with_land`.
     """
-
-    def height_gap(x: str) -> str:
-        rises = [f"({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1) / ({edge}.x2 - {edge}.x1)" for edge in "ef"]
-        return f"(e.y1 - f.y1) + {rises[0]} - {rises[1]}"
-
-    # Two strips share the area under the lower edge, which is their mean less half the area
-    # between them. The means cancel over a closed ring, which leaves the area between.
-    mean_gap = "if(gap1 * gap2 < 0, (gap1 * gap1 + gap2 * gap2) / abs(gap1 - gap2), abs(gap1 + gap2)) / 2D"
-    pair = (*pairs.columns, "left_sqm", "right_sqm")
-    return (
-        _stacked_edges(pairs, left, right)
-        .selectExpr("*", f"{height_gap('west')} AS gap1", f"{height_gap('east')} AS gap2")
-        .selectExpr(*pair, f"-sign((e.x2 - e.x1) * (f.x2 - f.x1)) * (east - west) * {mean_gap} / 2D AS term")
-        .groupBy(*pair)
-        .agg(F.expr("sum(term) AS common_sqm"), F.expr("sum(abs(term)) AS magnitude"))
-        .where(f"common_sqm > {_ROUNDING} * magnitude")
-        .drop("magnitude")
-    )
-
-
-def _stacked_edges(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """For each pair, the edges `e` and `f` of its two shapes that both span from `west` to `east`."""
-    left_id, right_id = pairs.columns
-
-    def prepared(shapes: DataFrame, id_column: str, side: str) -> DataFrame:
-        runs = geometry.edge_runs("land").alias(f"{side}_runs")
-        return shapes.where("land_sqm > 0").select(id_column, F.col("land_sqm").alias(f"{side}_sqm"), runs)
-
+    (left_id, right_id), n_tasks = pairs.columns, n_shuffle_tasks(pairs)
+    places = left.groupBy(left_id).agg(F.min(geometry.z_order("geometry")).alias("place"))
+    order = ("place", left_id, right_id)
+    in_order = join_alike(pairs, places, [left_id]).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Blocks are stored, so that both sides and every retried task see the same ones.
+    blocks = store(in_order.selectExpr(*pairs.columns, f"monotonically_increasing_id() DIV {PAIRS_PER_BLOCK} AS block"))
+
+    def sent(wanted: DataFrame, shapes: DataFrame, id_column: str) -> GroupedData:
+        lands = shapes.where("land_sqm > 0").select(id_column, "land_sqm", "land")
+        return wanted.join(lands, id_column).repartition(n_tasks, wanted.columns[0]).groupBy(wanted.columns[0])
+
+    ones = sent(blocks.groupBy("block", left_id).agg(F.collect_list(right_id).alias("partners")), left, left_id)
+    others = sent(blocks.selectExpr("block AS right_block", right_id).distinct(), right, right_id)
     pair = (left_id, right_id, "left_sqm", "right_sqm")
-    return (
-        pairs.join(prepared(left, left_id, "left"), left_id)
-        .join(prepared(right, right_id, "right"), right_id)
-        .selectExpr(*pair, "right_runs", "explode(left_runs) AS one")
-        .selectExpr(*pair, "one", "explode(right_runs) AS other")
-        .where("one.box.min_x < other.box.max_x AND other.box.min_x < one.box.max_x")
-        .selectExpr(*pair, "other", "explode(one.edges) AS e")
-        .selectExpr(*pair, "e", "explode(other.edges) AS f")
-        .selectExpr(
-            "*",
-            "greatest(least(e.x1, e.x2), least(f.x1, f.x2)) AS west",
-            "least(greatest(e.x1, e.x2), greatest(f.x1, f.x2)) AS east",
-        )
-        .where("west < east")
-    )
+    schema = pairs.selectExpr("*", "0D AS left_sqm", "0D AS right_sqm", "0D AS common_sqm").schema.toNullable()
+    measured = ones.cogroup(others).applyInArrow(_measure_block, schema)
+    return measured.groupBy(*pair).agg(F.sum("common_sqm").alias("common_sqm"))
+
+
+def _measure_block(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The overlaps of left shapes with their `partners`. Either side has its ids first."""
+    partners, known = left["partners"].combine_chunks(), right[0].unique()
+    wanted, offered = (pc.index_in(ids, known).fill_null(-1).to_numpy() for ids in (partners.flatten(), right[0]))
+    order = offered.argsort()
+    pair, places = flat.ranges(*(offered[order].searchsorted(wanted, side) for side in ("left", "right")))
+    ones, others = np.repeat(np.arange(len(left)), partners.value_lengths().to_numpy())[pair], order[places]
+    areas = land.common_sqm(left["land"].to_pylist(), right["land"].to_pylist(), ones, others)
+    left, right = (side.drop_columns("land").take(rows[areas > 0]) for side, rows in ((left, ones), (right, others)))
+    ids = {side.column_names[0]: side[0] for side in (left, right)}
+    sizes = {"left_sqm": left["land_sqm"], "right_sqm": right["land_sqm"], "common_sqm": areas[areas > 0]}
+    return pa.table(ids | sizes)
 
 
 def grid_shares(shapes: DataFrame, keep: Sequence[str], cell_m: float) -> DataFrame:

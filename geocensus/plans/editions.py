@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from geocensus.functions.names import fold, strip_qualifier
 from geocensus.operators.cleaning import split_titles
 from geocensus.operators.grouping import join_alike
-from geocensus.operators.overlay import common_land, with_land
+from geocensus.operators.overlay import common_land, land_of, with_land
 from geocensus.operators.spatial_join import overlapping_boxes
 from geocensus.plans.atlas import atlas
 from geocensus.plans.census import COUNTS
@@ -81,7 +81,8 @@ def rebase_population(spark: SparkSession, data_dir: str, out_dir: str | None =
     shares = [F.expr(f"sum({name} * weight) AS {name}") for name in COUNTS]
     received = crosswalk.join(sources, "ward_id").groupBy("fid").agg(*shares, F.sum("common_sqm").alias("known_sqm"))
     ratios = {"known_share": "try_divide(known_sqm, land_sqm)", "density": "try_divide(total, land_sqm) * 1e6"}
-    wards = later.join(received, "fid", "left").fillna(0.0, [*COUNTS, "known_sqm"])
+    shaped = tables.read("later_wards").withColumn("land_sqm", land_of("geometry")["land_sqm"])
+    wards = shaped.join(received, "fid", "left").fillna(0.0, [*COUNTS, "known_sqm"])
     wards = wards.withColumns({name: F.expr(ratio) for name, ratio in ratios.items()}).drop("land", "known_sqm")
     stored = outputs.write_table(wards, "rebased_wards").select("fid", *COUNTS, *ratios)
 

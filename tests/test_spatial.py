@@ -6,13 +6,15 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.functions.projections import from_utm
-from geocensus.operators import proximity, topology
+from geocensus.operators import land, overlay, proximity, topology
+from geocensus.operators.faces import cut_into_faces, outline
 from geocensus.operators.overlay import common_areas, grid_shares
 from geocensus.operators.spatial_join import PolygonIndex, overlapping_boxes
 from geocensus.plans import audits, maps, shapes, stores
@@ -81,6 +83,46 @@ def test_common_areas_equal_those_of_clipping(spark):
     assert {(row.i, row.j): row.common_sqm for row in found.collect()} == pytest.approx(expected, rel=1e-6)
 
 
+def test_only_shapes_whose_edges_meet_are_cut_into_faces(monkeypatch):
+    comb = [[0, 0], [5, 0], [5, 4], [4, 4], [4, 1], [3, 1], [3, 4], [2, 4], [2, 1], [1, 1], [1, 4], [0, 4]]
+    lake, island = [square(0.0, 0.0, 9), square(1, 1, 7)], [square(3, 3, 2)]
+    geometries = [[[comb[::-1]]], [lake, island], [lake[:1], island], [[square(0, 0, 1), square(5, 5, 2)]], [], None]
+    monkeypatch.delattr(land, "cut_into_faces")
+    found = land.pack_land(pa.array(geometries)).to_pylist()
+    assert [each and each["land_sqm"] for each in found] == [14, 36, 81, 5, 0, None]
+
+
+def test_land_and_its_overlap_with_itself_equal_the_exact_faces():
+    chance = np.random.default_rng(5)
+
+    def ring() -> list:
+        corners = chance.integers(0, 5, (chance.integers(0, 6), 2)) * chance.choice([1.0, 8.0])
+        return (corners + chance.integers(0, 16, 2)).tolist()
+
+    geometries = [[[ring() for _ in range(n)] for n in chance.integers(1, 3, chance.integers(3))] for _ in range(900)]
+    exact = (outline(face for face in cut_into_faces(dict(enumerate(shape))) if face.owners) for shape in geometries)
+    expected = pytest.approx([sum(map(planar.signed_area, sum(shape, []))) for shape in exact])
+    lands, areas = (column.to_pylist() for column in land.pack_land(pa.array(geometries)).flatten())
+    each = np.arange(len(lands))
+    assert areas == expected and land.common_sqm(lands, lands, each, each).tolist() == expected
+
+
+def test_a_shape_with_many_partners_is_shared_among_blocks(spark, monkeypatch):
+    measure = overlay._measure_block
+
+    def measure_small_block(left, right):
+        if len(left) != 1 or len(right) > 16:
+            raise ValueError("a block is too large")
+        return measure(left, right)
+
+    monkeypatch.setattr(overlay, "PAIRS_PER_BLOCK", 16)
+    monkeypatch.setattr(overlay, "_measure_block", measure_small_block)
+    cells = [[[square(x / 16, y / 16, 1 / 16)]] for x, y in product(range(17), repeat=2)]
+    sides = frame(spark, [[[square(0.0, 0.0, 1.0)]]], "i"), frame(spark, cells, "j")
+    found = common_areas(sides[0].crossJoin(sides[1]).select("i", "j"), *sides).collect()
+    assert [row.common_sqm / row.right_sqm for row in found] == pytest.approx([1] * 16 * 16)
+
+
 def test_grid_shares_equal_those_of_clipping(spark):
     geometries = scattered_shapes(random.Random(4), 12, [0.0002, 0.008, 0.02])
     expected = {}
