@@ -68,8 +68,8 @@ def rebase_population(spark: SparkSession, data_dir: str, out_dir: str | None =
     outputs = OutputFolder.for_input(spark, data_dir, out_dir, "rebase_population")
     counted = atlas(tables).where("total IS NOT NULL").select("ward_id", *COUNTS)
     sources, later = materialize_all(
-        with_land(counted.join(national_shapes(tables).toDF("ward_id", "geometry"), "ward_id")),
-        with_land(tables.read("later_wards")),
+        counted.join(with_land(national_shapes(tables).toDF("ward_id", "geometry")), "ward_id"),
+        with_land(tables.read("later_wards", "fid", "geometry")),
     )
     overlaps = _overlaps(sources, "ward_id", later, "fid")
     covered = overlaps.groupBy("ward_id").agg(F.sum("common_sqm").alias("covered_sqm"))
@@ -81,9 +81,10 @@ def rebase_population(spark: SparkSession, data_dir: str, out_dir: str | None =
     shares = [F.expr(f"sum({name} * weight) AS {name}") for name in COUNTS]
     received = crosswalk.join(sources, "ward_id").groupBy("fid").agg(*shares, F.sum("common_sqm").alias("known_sqm"))
     ratios = {"known_share": "try_divide(known_sqm, land_sqm)", "density": "try_divide(total, land_sqm) * 1e6"}
-    shaped = tables.read("later_wards").withColumn("land_sqm", land_of("geometry")["land_sqm"])
-    wards = shaped.join(received, "fid", "left").fillna(0.0, [*COUNTS, "known_sqm"])
-    wards = wards.withColumns({name: F.expr(ratio) for name, ratio in ratios.items()}).drop("land", "known_sqm")
+    # Measuring the published shapes again costs less than storing them until here.
+    published = tables.read("later_wards").withColumn("land_sqm", land_of("geometry")["land_sqm"])
+    wards = published.join(received, "fid", "left").fillna(0.0, [*COUNTS, "known_sqm"])
+    wards = wards.withColumns({name: F.expr(ratio) for name, ratio in ratios.items()}).drop("known_sqm")
     stored = outputs.write_table(wards, "rebased_wards").select("fid", *COUNTS, *ratios)
 
     lost = "1D - least(zeroifnull(try_divide(covered_sqm, land_sqm)), 1D)"

@@ -93,3 +93,17 @@ def test_the_sample_keeps_all_its_people(spark, sample_dir):
     people = sum(ward["total"] or 0 for ward in stated("ward_atlas", sample_dir).to_pylist())
     assert sum(row.total for row in found) == pytest.approx(people, rel=1e-9)
     assert sum(row.total for row in found if row.fid is None) < 0.1 * people
+
+
+def test_rebasing_stores_each_shape_s_land_but_not_its_vertices_as_well(spark, awkward_dir, monkeypatch, tmp_path):
+    stored, materialize_all = [], editions.materialize_all
+
+    def recording(*frames):
+        stored.extend(materialize_all(*frames))
+        return stored
+
+    monkeypatch.setattr(editions, "materialize_all", recording)
+    editions.rebase_population(spark, awkward_dir, str(tmp_path))
+    most_vertices = "max(array_size(flatten(flatten(geometry))))"
+    assert [frame.selectExpr(most_vertices).first()[0] for frame in stored] == [2, 2]
+    assert spark.read.parquet(str(tmp_path / "rebased_wards")).selectExpr(most_vertices).first()[0] > 2
