@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# As Python objects, values take many times their size in Arrow, so a batch is converted bit by bit.
+_BYTES_AT_ONCE = 128 * 1024
+
 
 def map_rows(
     rows: DataFrame,
@@ -22,7 +25,8 @@ def map_rows(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*map(_to_python, batch.columns)))
+        parts = (part for batch in batches for part in _in_parts(batch))
+        incoming = (row for part in parts for row in zip(*map(_to_python, part.columns)))
         outgoing = iter(walk(incoming))
         while chunk := list(islice(outgoing, batch_rows)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
@@ -30,6 +34,11 @@ def map_rows(
     return rows.mapInArrow(over_batches, schema)
 
 
+def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    n_rows = max(1, batch.num_rows * _BYTES_AT_ONCE // max(1, batch.nbytes))
+    return (batch.slice(start, n_rows) for start in range(0, batch.num_rows, n_rows))
+
+
 def _to_python(column: pa.Array) -> list:
     """`to_pylist`, many times faster for numbers and nested lists of them."""
     if column.null_count:

@@ -10,6 +10,7 @@ from geocensus.functions import geometry
 from geocensus.functions.names import look_up
 from geocensus.functions.projections import from_utm_in
 from geocensus.rules import SURVEYED_CITY
+from geocensus.session import arrow_batches_of
 from geocensus.sources.delivery import KINDS
 from geocensus.sources.files import OK, path_ends_in, unreadable
 from geocensus.sources.geojson import decode_geojson, read_geojson, write_geojson
@@ -22,6 +23,7 @@ from geocensus.storage import OutputFolder, materialize
 UNKNOWN, ABSENT = "unknown", "absent"
 
 _FOLDER = "regexp_extract(path, '(?s)^(.*)/', 1) AS folder"
+_FILE_BYTES_AT_ONCE = 2 * 1024 * 1024
 
 
 def convert_shapefiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,8 +106,9 @@ def delivery_manifest(
     named = file_names or {}
     by_name = look_up(F.substring_index("path", "/", -1), [(name, kind) for kind, name in named.items()])
     kind = F.coalesce(by_name, F.when(~F.col("kind").isin(*named), F.col("kind")), F.lit(UNKNOWN))
-    found = _kinds_by_content(files).withColumn("kind", F.when(F.col("status") == OK, kind)).selectExpr("*", _FOLDER)
-    found = materialize(found)
+    with arrow_batches_of(spark, _FILE_BYTES_AT_ONCE):
+        found = _kinds_by_content(files).withColumn("kind", F.when(F.col("status") == OK, kind))
+        found = materialize(found.selectExpr("*", _FOLDER))
 
     folders = files.selectExpr(_FOLDER, "false AS surveyed").union(found.select("folder", "maps_surveyed_city"))
     needed = (

@@ -1,7 +1,8 @@
 """Session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,6 +44,19 @@ def n_shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Let the actions run within hand Python about `n_bytes` at a time, unless the session has its own limit."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if is_open := spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(n_bytes))
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(setting)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once and return their results in order.
 

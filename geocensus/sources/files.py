@@ -21,7 +21,9 @@ MAX_ROW_BYTES = 64 * 1024 * 1024
 IS_IN_PLACE = "(content IS NULL AND contains(path, '://'))"
 
 _RECORDS_PER_CHUNK = 1_000
-_BYTES_PER_BATCH = 16 * 1024 * 1024
+_BYTES_PER_BATCH = 1024 * 1024
+# A chunk's buffers take up far more than they report when it is small, so their number is bounded too.
+_CHUNKS_PER_BATCH = 128
 _MOST_BYTES_HELD = 64 * 1024 * 1024
 
 
@@ -135,7 +137,7 @@ def decode_files(
             for chunk in decode_one(file):
                 ready.append(chunk)
                 n_bytes += chunk.get_total_buffer_size()
-                if n_bytes >= _BYTES_PER_BATCH:
+                if n_bytes >= _BYTES_PER_BATCH or len(ready) >= _CHUNKS_PER_BATCH:
                     yield pa.concat_batches(ready)
                     ready, n_bytes = [], 0
         if ready:

@@ -15,7 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from geocensus.cli import import_files
+from geocensus.operators.batches import map_rows
 from geocensus.plans import files, intake, publish
+from geocensus.session import arrow_batches_of
 from geocensus.sources import record_ranges, shapefile, sheet_cuts, workbook
 from geocensus.sources.blocks import BLOCK_BYTES, BLOCK_SETTING, split_large
 from geocensus.sources.files import UnreadableFile, decode_files, read_files
@@ -375,3 +377,24 @@ def test_a_small_file_that_decodes_to_much_is_not_held_and_still_counts_only_who
     decoded = decode_files(files_frame(spark, {"a": b"", "b": b"!"}), decode, "filler binary, held_mb long")
     sound, damaged = sorted(decoded.groupBy("path", "status").agg(F.count("*"), F.max("held_mb")).collect())
     assert damaged == ("b", "damaged", 1, None) and sound[:3] == ("a", "ok", 200) and sound[3] < 150
+
+
+def test_a_task_holds_few_of_many_small_files_and_of_their_chunks(spark):
+    many = spark.range(3_000, numPartitions=1).selectExpr("string(id) AS path", "binary(repeat('x', 8000)) AS content")
+
+    def decode(file):
+        yield {"copy": file["content"], "held": pa.total_allocated_bytes()}
+
+    def peak_of_walk(rows):
+        tracemalloc.start()
+        deque(rows, maxlen=0)
+        yield tracemalloc.get_traced_memory()[1:]
+        tracemalloc.stop()
+
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    assert decode_files(many, decode, "copy binary, held long").selectExpr("max(held) - min(held)").first()[0] < 2**23
+    with arrow_batches_of(spark, 2**20):
+        assert map_rows(many, peak_of_walk, "peak long").collect()[0].peak < 2**23
+    assert max(many.mapInArrow(sizes, "n_bytes long").collect()).n_bytes > 2**24
