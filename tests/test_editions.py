@@ -95,7 +95,7 @@ def test_the_sample_keeps_all_its_people(spark, sample_dir):
     assert sum(row.total for row in found if row.fid is None) < 0.1 * people
 
 
-def test_rebasing_stores_each_shape_s_land_but_not_its_vertices_as_well(spark, awkward_dir, monkeypatch, tmp_path):
+def test_rebasing_stores_each_shape_s_land_but_not_its_vertices_as_well(spark, monkeypatch, tmp_path):
     stored, materialize_all = [], editions.materialize_all
 
     def recording(*frames):
@@ -103,7 +103,9 @@ def test_rebasing_stores_each_shape_s_land_but_not_its_vertices_as_well(spark, a
         return stored
 
     monkeypatch.setattr(editions, "materialize_all", recording)
-    editions.rebase_population(spark, awkward_dir, str(tmp_path))
+    data_dir = tables(tmp_path, {"a": ("Một", strip(0, 2))}, [("Một", strip(0, 1)), ("Hai", strip(1, 2))])
+    editions.rebase_population(spark, data_dir, str(tmp_path / "out"))
     most_vertices = "max(array_size(flatten(flatten(geometry))))"
-    assert [frame.selectExpr(most_vertices).first()[0] for frame in stored] == [2, 2]
-    assert spark.read.parquet(str(tmp_path / "rebased_wards")).selectExpr(most_vertices).first()[0] > 2
+    _, later = stored
+    assert later.selectExpr(most_vertices).first()[0] == 2 and "name_3" not in later.columns
+    assert spark.read.parquet(str(tmp_path / "out/rebased_wards")).selectExpr(most_vertices).first()[0] == 4
