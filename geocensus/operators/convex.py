@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocensus.functions.sphere import EARTH_RADIUS_M, great_circle_m
-from geocensus.operators import proximity
+from geocensus.operators import flat, proximity
 from geocensus.operators.batches import map_rows
 from geocensus.operators.grouping import join_alike
 from geocensus.operators.ordering import scan_in_order
@@ -80,6 +80,36 @@ def cut_by_rivals(corners: np.ndarray, pairs: Iterator[tuple], spread: float = 0
     return corners
 
 
+def cut_all_by_rivals(corners: np.ndarray, owner: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the polygons of many sites at once, in turns in which each meets its next rival that can still reach it.
+
+    `pairs` has the first five columns of `followed_by_rivals`, and `owner` the number there of each corner's site.
+    Gives the corners that remain, with their owners.
+    """
+    positions, distance_m = pairs[:-1], pairs[-1]
+    site, waiting, finished = (distance_m < 0).cumsum() - 1, np.flatnonzero(distance_m > 0), []
+    limits = np.fromiter(map(math.tan, (distance_m / EARTH_RADIUS_M / 2).tolist()), float)
+    directions = np.fromiter(map(_direction, *positions.tolist()), complex).conjugate()
+    while len(corners):
+        farthest, rivals = np.zeros(site[-1] + 1), np.full(site[-1] + 1, -1)
+        np.maximum.at(farthest, owner, np.abs(corners))
+        waiting = waiting[limits[waiting] < farthest[site[waiting]]]
+        is_next = np.diff(site[waiting], prepend=-1) > 0
+        rivals[site[waiting[is_next]]] = waiting[is_next]
+        waiting, goes_on = waiting[~is_next], rivals[owner] >= 0
+        finished.append((corners[~goes_on], owner[~goes_on]))
+        corners, owner = corners[goes_on], owner[goes_on]
+
+        beyond, onward = (corners * directions[rivals][owner]).real - limits[rivals][owner], flat.following(owner)
+        crosses = beyond * beyond[onward] < 0
+        a, b, past_a, past_b = corners[crosses], corners[onward[crosses]], beyond[crosses], beyond[onward[crosses]]
+        crossings = a + (b - a) * past_a / (past_a - past_b)
+        corners, owner = flat.with_crossings(corners, owner, beyond <= 0, crosses, crossings)
+    corners, owner = map(np.concatenate, zip(*finished))
+    order = owner.argsort(kind="stable")
+    return corners[order], owner[order]
+
+
 def near_pairs(ones: DataFrame, others: DataFrame, reach_m: float) -> DataFrame:
     """All sites of `ones` as `lon` and `lat`, with the sites of `others` within the reach and their `distance_m`."""
     return proximity.within_distance(ones.select(*_SITE).toDF(*_ORIGIN), others.select(*_SITE), reach_m)

@@ -10,16 +10,14 @@ Both cells also still cover that border, so the strips along a street, which are
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from geocensus.functions.geometry import GEOMETRY_TYPE
 from geocensus.functions.sphere import EARTH_RADIUS_M
-from geocensus.operators import convex, proximity
-from geocensus.operators.batches import map_rows
+from geocensus.operators import convex, flat, proximity
 from geocensus.storage import materialize, store
 
 # This many sides stay within 0.04% of the radius.
@@ -35,7 +33,8 @@ def nearest_ground(sites: DataFrame, radius_m: float) -> DataFrame:
     sites, reaches = materialize(sites), [2.01 * radius_m]
     while reaches[-1] > _LEAST_REACH_M and not proximity.crowded(sites, 2 * reaches[-1]).isEmpty():
         reaches.append(reaches[-1] / _REACH_STEP)
-    unsettled, settled = sites.selectExpr("*", "cast(NULL AS array<double>) AS corners"), []
+    # Cells start without corners rather than with null ones, as Spark is slow to hand over a long run of null lists.
+    unsettled, settled = sites.selectExpr("*", "cast(array() AS array<double>) AS corners"), []
     schema = f"site_lon double, site_lat double, corners array<double>, geometry {GEOMETRY_TYPE}"
     for reach_m in reversed(reaches):
         if settled:
@@ -43,13 +42,26 @@ def nearest_ground(sites: DataFrame, radius_m: float) -> DataFrame:
         else:
             rivals = convex.near_pairs(unsettled, unsettled, reach_m)
         in_order = convex.followed_by_rivals(unsettled, rivals)
-        cells = store(map_rows(in_order, partial(_cut_cells, radius_m, reach_m), schema, batch_rows=1_024))
+        cells = store(in_order.mapInArrow(partial(_cut_cells, radius_m, reach_m), schema))
         settled.append(cells.where("geometry IS NOT NULL").drop("corners"))
         unsettled = cells.where("corners IS NOT NULL").drop("geometry")
     return reduce(DataFrame.union, settled)
 
 
-def _cut_cells(radius_m: float, reach_m: float, pairs: Iterator[tuple]) -> Iterator[tuple]:
+def _whole_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `followed_by_rivals` in batches that part no site from its rivals."""
+    held = []
+    for batch in batches:
+        if len(firsts := np.flatnonzero(batch["distance_m"].to_numpy() < 0)) and (held or firsts[-1]):
+            yield pa.concat_batches([*held, batch.slice(0, firsts[-1])])
+            held = [batch.slice(firsts[-1])]
+        elif batch.num_rows:
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _cut_cells(radius_m: float, reach_m: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each site's cell or, if a site beyond the reach might cut it, its corners so far, which its first row brings.
 
     Points are east + north * 1j.
@@ -58,22 +70,33 @@ def _cut_cells(radius_m: float, reach_m: float, pairs: Iterator[tuple]) -> Itera
     # A polygon of this radius has the area of the disc.
     radius = math.tan(radius_m / EARTH_RADIUS_M) * math.sqrt(angle / math.sin(angle))
     disc = radius * np.exp(1j * angle * np.arange(_DISC_SIDES))
-    for (lon, lat), others in groupby(pairs, key=itemgetter(0, 1)):
-        so_far = next(others)[-1]
-        corners = convex.cut_by_rivals(np.array(so_far).view(complex) if so_far else disc, others)
-        if 2 * np.abs(corners).max(initial=0) * EARTH_RADIUS_M <= reach_m:
-            yield lon, lat, None, [[_in_degrees(corners.tolist() or [0j], lon, lat)]]
+    for rows in _whole_sites(batches):
+        pairs = np.array([column.to_numpy() for column in rows.columns[:5]])
+        (lon, lat), so_far = pairs[:2, pairs[-1] < 0], rows["corners"].filter(pairs[-1] < 0)
+        sites = np.arange(n_sites := len(lon))
+        if not len(so_far.flatten()):
+            corners, sizes = np.tile(disc, n_sites), _DISC_SIDES
         else:
-            yield lon, lat, corners.view(float).tolist(), None
+            corners, sizes = so_far.flatten().to_numpy().view(complex), so_far.value_lengths().to_numpy() // 2
+        corners, owner = convex.cut_all_by_rivals(corners, sites.repeat(sizes), pairs)
+
+        is_open = np.bincount(owner, 2 * np.abs(corners) * EARTH_RADIUS_M > reach_m, n_sites) > 0
+        waits, vanished = is_open[owner], np.setdiff1d(sites, owner)
+        so_far = flat.nest(corners[waits].view(float), owner[waits].repeat(2), n_sites)
+        places = owner[~waits].searchsorted(vanished)
+        rings = _in_degrees(np.insert(corners[~waits], places, 0), np.insert(owner[~waits], places, vanished), lon, lat)
+        cells = flat.nest(flat.nest(rings, sites, n_sites), sites, n_sites)
+        so_far, cells = so_far.take(pa.array(sites, mask=~is_open)), cells.take(pa.array(sites, mask=is_open))
+        yield pa.record_batch({"site_lon": lon, "site_lat": lat, "corners": so_far, "geometry": cells})
 
 
-def _in_degrees(corners: list[complex], lon: float, lat: float) -> list[list[float]]:
-    """The closed ring on the sphere, by the inverse gnomonic projection."""
-    points = []
-    for a, b in zip(corners, corners[1:] + corners[:1]):
-        n_steps = int(abs(b - a) * EARTH_RADIUS_M / _LONGEST_EDGE_M) + 1
-        points += [a + (b - a) * step / n_steps for step in range(n_steps)]
-    plane, sine, cosine = np.array(points + points[:1]), math.sin(math.radians(lat)), math.cos(math.radians(lat))
+def _in_degrees(corners: np.ndarray, owner: np.ndarray, lon: np.ndarray, lat: np.ndarray) -> pa.ListArray:
+    """Each site's closed ring on the sphere, by the inverse gnomonic projection."""
+    sides = corners[flat.following(owner)] - corners
+    n_steps = (np.abs(sides) * EARTH_RADIUS_M / _LONGEST_EDGE_M).astype(int) + 1
+    side, step = flat.ranges(0 * n_steps, n_steps)
+    plane, owner = flat.closed(corners[side] + sides[side] * step / n_steps[side], owner[side], np.ones(len(lon)))
+    sine, cosine = np.sin(np.radians(lat))[owner], np.cos(np.radians(lat))[owner]
     outward, up = cosine - plane.imag * sine, sine + plane.imag * cosine
-    angles = np.arctan2(plane.real, outward), np.arctan2(up, np.hypot(plane.real, outward))
-    return (np.degrees(np.column_stack(angles)) + [lon, 0]).tolist()
+    east, north = np.degrees([np.arctan2(plane.real, outward), np.arctan2(up, np.hypot(plane.real, outward))])
+    return flat.nest(flat.as_vertices(east + lon[owner] + 1j * north), owner, len(lon))

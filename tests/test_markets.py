@@ -6,9 +6,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from geocensus.operators import convex, proximity
+from geocensus.operators import convex, proximity, trade_areas
 from geocensus.operators.territories import divide_into_territories
 from geocensus.operators.trade_areas import nearest_ground
 from geocensus.plans import markets
@@ -105,6 +106,18 @@ def test_the_rim_of_a_crowd_does_not_meet_its_inside(spark, monkeypatch):
     assert areas[: 38 * 38] == pytest.approx([1e-8] * 38 * 38, rel=1e-4)
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_cells_are_cut_together_wherever_batches_end(spark, monkeypatch, batch_rows):
+    grid = spark.range(36).selectExpr("1e-3 * (id % 6) AS site_lon", "1e-3 * (id DIV 6) AS site_lat")
+    sites = grid.selectExpr("*", "cast(NULL AS array<double>) AS corners")
+    rows = convex.followed_by_rivals(sites, convex.near_pairs(sites, sites, 400)).toArrow()
+    monkeypatch.delattr(convex, "cut_by_rivals")
+    cells = pa.Table.from_batches(trade_areas._cut_cells(1_000, 400, rows.to_batches(batch_rows))).to_pylist()
+    areas = [planar.signed_area(cell["geometry"][0][0]) for cell in cells if cell["corners"] is None]
+    assert areas == pytest.approx([1e-6] * 16, rel=1e-4)
+    assert len(cells) == 36 and sum(cell["geometry"] is None for cell in cells) == 20
+
+
 def area_by_all_bisectors(site: np.ndarray, sites: np.ndarray, radius_m: float) -> float:
     """The area of a cell on a flat map in metres, from a disc of many sides that every other site cuts."""
     corners = (radius_m * np.exp(2j * np.pi * np.arange(720) / 720)).tolist()
