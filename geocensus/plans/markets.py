@@ -95,15 +95,26 @@ def store_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     without another store are `sole`. The rest would spread evenly over the ward's other stores: `own_chain` or
     `rivals`. The network is never rebuilt; each ward keeps a running count of the stores that it reaches.
     """
-    tables, asked = Tables(spark, data_dir), [*_SITE, "chain", "moment"]
+    tables, asked = Tables(spark, data_dir), [*_SITE, "chain", "changed_at", "is_after"]
     wards = with_centroid_in_degrees(atlas(tables, centroid=geometry.equal_area_centroid).where("density IS NOT NULL"))
+    centres = wards.groupBy("lon", "lat").agg(F.sum("total").alias("residents")).dropna()
+    # Numbered from west to east, the wards of a store mostly share a task, which adds up its shares before a shuffle.
     origins, steps = materialize_all(
-        wards.groupBy("lon", "lat").agg(F.sum("total").alias("residents")).dropna(), _network_steps(tables)
+        centres.orderBy("lon", "lat").withColumn("origin_no", F.monotonically_increasing_id()), _network_steps(tables)
+    )
+    # The counts include all changes that tie with a row, so an opening and its change can be one row.
+    steps = steps.withColumns({"changed_at": F.col("moment.updated_at"), "is_after": F.col("moment.phase") > _BEFORE})
+    moves = steps.groupBy(*asked).agg(F.sum("change").alias("change"), F.expr("count(event) > 0 AS is_judged"))
+    felt = proximity.within_distance(origins, materialize(moves), CATCHMENT_M).drop("lon", "lat", "distance_m")
+    counted = scan_in_order(
+        felt,
+        ["origin_no"],
+        ["changed_at", "is_after"],
+        {"n_stores": "change", "n_in_chain": "change"},
+        alike={"n_in_chain": "chain"},
+        inclusive=True,
+        mostly_small=True,
     )
-    reached = proximity.within_distance(origins, steps.select(*_SITE).distinct(), CATCHMENT_M).drop("distance_m")
-    felt = materialize(join_alike(steps.groupBy(*asked).agg(F.sum("change").alias("change")), reached, _SITE))
-    of_all = materialize(scan_in_order(felt, ["lon", "lat"], ["moment"], {"n_stores": "change"}))
-    counted = scan_in_order(of_all, ["lon", "lat", "chain"], ["moment"], {"n_in_chain": "change"})
     per_other = "coalesce(try_divide(residents / n_stores, n_stores - 1), 0D)"
     parts = {
         "customers": "residents / n_stores",
@@ -112,10 +123,10 @@ def store_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
         "rivals": f"{per_other} * (n_stores - 1 - n_sisters)",
     }
     effects = (
-        counted.where(f"moment.phase != {_CHANGE}")
+        counted.where("is_judged")
         .withColumn("n_sisters", F.expr("if(chain IS NULL, 0, n_in_chain - 1)"))
         .groupBy(*asked)
         .agg(*(F.expr(f"sum({part}) AS {name}") for name, part in parts.items()))
     )
     events = join_alike(steps.where("event IS NOT NULL"), effects, asked, "left").fillna(0.0, list(parts))
-    return events.selectExpr("store_id", "moment.updated_at AS changed_at", "event", "chain", *parts)
+    return events.select("store_id", "changed_at", "event", "chain", *parts)

@@ -1,14 +1,14 @@
 """The operators that work on groups of any size, against brute force on groups that span partitions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 from statistics import mean
 
 import pytest
 
 from geocensus.levels import WARD
-from geocensus.operators import graphs, linkage, pivots
+from geocensus.operators import graphs, linkage, ordering, pivots
 from geocensus.operators.cleaning import with_plain_keys
 from geocensus.operators.coverage import choose_sites
 from geocensus.operators.ordering import dense_ordinals, scan_in_order
@@ -58,6 +58,33 @@ def test_scans_carry_across_slices(spark):
     assert {row[0]: row[1:] for row in scanned.select("i", "before", "previous.i", "next.i").collect()} == expected
 
 
+@pytest.mark.parametrize("mostly_small", [False, True])
+def test_sums_take_ties_and_like_rows_in_small_and_large_groups(spark, monkeypatch, mostly_small):
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_TASK", 10)
+    rng = random.Random(3)
+    groups = [rng.choice(["hot"] * 4 + [None, f"rare {i % 40}", f"rare {i % 50}"]) for i in range(400)]
+    rows = [(group, rng.choice([None, *range(12)]), rng.choice(["a", "b", None]), rng.randrange(9)) for group in groups]
+    rows += rows[:50]
+
+    def expected(group, turn, kind, _):
+        so_far = [row for row in rows if row[0] == group and (row[1] is None or turn is not None and row[1] <= turn)]
+        return sum(row[3] for row in so_far), sum(row[3] for row in so_far if row[2] == kind)
+
+    frame, sums = spark.createDataFrame(rows, "g string, i int, k string, w int"), {"of_all": "w", "of_kind": "w"}
+    options = {"alike": {"of_kind": "k"}, "inclusive": True, "mostly_small": mostly_small}
+    scanned = scan_in_order(frame, ["g"], ["i"], sums, **options).select(*frame.columns, *sums)
+    assert Counter(map(tuple, scanned.collect())) == Counter((*row, *expected(*row)) for row in rows)
+
+
+def test_a_large_group_among_small_ones_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_TASK", 10)
+    rows = spark.range(10_000).selectExpr("if(id % 2 = 0, -1, id % 999) AS g", "id")
+    scanned = scan_in_order(rows, ["g"], ["id"], {"before": "1L"}, mostly_small=True)
+    hot = scanned.selectExpr("g", "id", "before", "spark_partition_id() AS task").where("g = -1").collect()
+    assert [row.before for row in sorted(hot)] == list(range(5_000))
+    assert max(Counter(row.task for row in hot).values()) < 2_500
+
+
 def test_ordinals_follow_code_points(spark):
     labels = words(random.Random(2), 300, [0, 1, 2, 3], "aZđ\N{FULLWIDTH TILDE}\N{GRINNING FACE}")
     rows = spark.createDataFrame([(label,) for label in [*labels, None] * 2], "label string")

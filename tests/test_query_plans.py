@@ -10,7 +10,7 @@ from geocensus.levels import WARD
 from geocensus.operators import linkage
 from geocensus.operators.cleaning import with_plain_keys
 from geocensus.operators.grouping import broadcast_if_small, join_alike
-from geocensus.plans import atlas, files, matching, shapes
+from geocensus.plans import atlas, files, markets, matching, shapes
 from geocensus.plans.boundaries import mapped_units, measured_units
 from geocensus.plans.publish import WARD_POPULATION
 from geocensus.sources.tables import Tables
@@ -64,6 +64,12 @@ def test_the_top_wards_are_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(atlas.densest_wards(spark, awkward_dir)))
 
 
+def test_the_stores_of_a_ward_and_of_each_chain_are_counted_after_one_shuffle(spark, awkward_dir):
+    plan = plan_of(markets.store_cannibalisation(spark, awkward_dir))
+    above_shuffle = plan[plan.index("Window") :].partition("Exchange")[0]
+    assert above_shuffle.count("Window [") == 2
+
+
 def test_costly_expressions_are_evaluated_once(spark, awkward_dir):
     plan = plan_of(files.scan_geojson(spark, awkward_dir))
     # The file, a collection's members, and the coordinates of a plain shape and of a member.
