@@ -79,16 +79,18 @@ def overlapping_boxes(left: DataFrame, left_id: str, right: DataFrame, right_id:
         at_home = f"struct('{side}' AS host, cell_size AS grid)"
         visiting = f"transform({grids_to_visit}, size -> struct('{other_side}' AS host, size AS grid))"
         cells = _in_cells(boxes.selectExpr("*", f"inline(concat(array({at_home}), {visiting}))"))
-        return cells.select(boxes.columns[0], F.struct(*_BOX).alias(side), "host", *_CELL)
+        # Spark normalises a join key that is a double, and would shuffle both sides once more for that.
+        grid_no = F.expr(f"array_position(concat({left_sizes}, {right_sizes}), grid) AS grid_no")
+        return cells.select(boxes.columns[0], F.struct(*_BOX, "grid").alias(side), "host", grid_no, "cell_x", "cell_y")
 
     left_cells = filed(left_boxes, "l", "r", f"filter({right_sizes}, size -> size > cell_size)")
     right_cells = filed(right_boxes, "r", "l", f"filter({left_sizes}, size -> size >= cell_size)")
     return (
-        salted_join(left_cells, right_cells, ["host", *_CELL])
+        salted_join(left_cells, right_cells, ["host", "grid_no", "cell_x", "cell_y"], is_stored=True)
         .where(
             """l.min_x <= r.max_x AND r.min_x <= l.max_x AND l.min_y <= r.max_y AND r.min_y <= l.max_y
-               AND cell_x = floor(greatest(l.min_x, r.min_x) / grid)
-               AND cell_y = floor(greatest(l.min_y, r.min_y) / grid)"""
+               AND cell_x = floor(greatest(l.min_x, r.min_x) / l.grid)
+               AND cell_y = floor(greatest(l.min_y, r.min_y) / l.grid)"""
         )
         .select(left_id, right_id)
     )

@@ -1,15 +1,17 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
-from geocensus.functions.geometry import area_sqm
+from geocensus.functions.geometry import GEOMETRY_TYPE, area_sqm
 from geocensus.levels import WARD
-from geocensus.operators import linkage
+from geocensus.operators import grouping, linkage
 from geocensus.operators.cleaning import with_plain_keys
-from geocensus.operators.grouping import broadcast_if_small, join_alike
+from geocensus.operators.grouping import broadcast_if_small, join_alike, salted_join
+from geocensus.operators.spatial_join import overlapping_boxes
 from geocensus.plans import atlas, files, markets, matching, shapes
 from geocensus.plans.boundaries import mapped_units, measured_units
 from geocensus.plans.publish import WARD_POPULATION
@@ -70,6 +72,24 @@ def test_the_stores_of_a_ward_and_of_each_chain_are_counted_after_one_shuffle(sp
     assert above_shuffle.count("Window [") == 2
 
 
+def test_boxes_are_shuffled_once_and_pair_up_with_null_or_repeated_ids(spark):
+    small, huge = ([[[[106.0, 10.0], [106.0 + size, 10.0 + size]]]] for size in (0.01, 3.0))
+    rows = [("a", small), ("a", small), (None, huge), ("b", None), ("c", [[[]]])]
+    left, right = (spark.createDataFrame(rows, f"{name} string, geometry {GEOMETRY_TYPE}") for name in "ij")
+    pairs = overlapping_boxes(left, "i", right, "j")
+    assert plan_of(pairs).count("Exchange hashpartitioning") == 2
+    assert Counter(map(tuple, pairs.collect())) == {("a", "a"): 4, ("a", None): 2, (None, "a"): 2, (None, None): 1}
+
+
+@pytest.mark.parametrize("max_keys, is_broadcast", [(3, True), (2, False)])
+def test_only_few_large_keys_are_broadcast_to_salt_a_join(spark, monkeypatch, max_keys, is_broadcast):
+    monkeypatch.setattr(grouping, "BROADCAST_KEYS", max_keys)
+    left, right = (spark.range(30).selectExpr(f"id AS {name}", "id % 3 AS k") for name in "ij")
+    pairs = salted_join(left, right, ["k"], rows_per_salt=4, is_stored=True).select("i", "j")
+    assert ("Broadcast" in plan_of(pairs)) == is_broadcast
+    assert sorted(pairs.collect()) == [(i, j) for i in range(30) for j in range(i % 3, 30, 3)]
+
+
 def test_costly_expressions_are_evaluated_once(spark, awkward_dir):
     plan = plan_of(files.scan_geojson(spark, awkward_dir))
     # The file, a collection's members, and the coordinates of a plain shape and of a member.
